@@ -1,0 +1,176 @@
+"""Upserts and incremental aggregates on versioned Parquet tables."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from skystrata.operators.joins import Lookup
+from skystrata.operators.newest import newest_per_key
+from skystrata.schema import TEXT
+from skystrata.session import BROADCAST_BYTES
+from skystrata.sources.versioned_tables import Partitioning, Version, VersionedTable
+
+INSERTED, UPDATED, KEPT, UNTOUCHED = "inserted", "updated", "kept", "untouched"
+_BROADCAST_BYTES_PER_KEY = 32
+
+
+@dataclass(frozen=True)
+class MergeReport:
+    """How many keys were new, were replaced, and kept their stored row against an older one."""
+
+    inserted: int = 0
+    updated: int = 0
+    kept: int = 0
+
+
+class KeyedTable(VersionedTable):
+    """A table with one row per key. All versions of a key must fall in the same partition."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], partitioning: Partitioning
+    ):
+        super().__init__(spark, path, partitioning)
+        self.key = list(key)
+
+    def merge(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        tiebreak: Sequence[str] = (),
+        ties_replace: bool = False,
+    ) -> MergeReport:
+        """Upsert ``rows``, all or nothing, rewriting only the partitions they fall in.
+
+        For each key the row that is greatest in ``order`` survives. In a tie that is the stored
+        row, unless ``ties_replace``. The ``tiebreak`` columns decide between tied incoming rows
+        and are not stored. Merging is therefore idempotent and indifferent to batching.
+
+        Unless the table is empty, ``rows`` is read more than once: cache it if it is costly.
+        """
+        base = self.ensure_columns(rows.drop(*tiebreak).schema)
+        if base.notes.get("key", self.key) != self.key:
+            raise ValueError(f"the table is keyed by {base.notes['key']}, not by {self.key}")
+        partitions, row_count = range(self.partitioning.count), None
+        if base.folders:
+            touched = F.collect_set(self.partitioning.column())
+            partitions, row_count = rows.agg(touched, F.count("*")).first()
+            if not row_count:
+                return MergeReport()
+
+        contested, bystanders = self._split_stored(self.read(base, partitions), rows, row_count)
+        merged = self._resolve(contested, rows, order, tiebreak, ties_replace).unionByName(
+            bystanders.withColumn("outcome", F.lit(UNTOUCHED))
+        )
+        counts = Observation()
+        outcome = F.col("outcome")
+        merged = merged.observe(
+            counts, *(F.count_if(outcome == name).alias(name) for name in (INSERTED, UPDATED, KEPT))
+        )
+        self.replace_partitions(
+            merged, partitions, base, ["outcome"], key=self.key, last_merge=base.number + 1
+        )
+        return MergeReport(**counts.get)
+
+    def read_outcomes(self, before: Version) -> DataFrame:
+        """All rows, with the ``outcome`` for each of the one merge that followed ``before``."""
+        current = self.version()
+        rewritten = _rewritten_partitions(before, current)
+        others = set(range(self.partitioning.count)) - rewritten
+        return self.read(current, rewritten, outcome=TEXT).unionByName(
+            self.read(current, others).withColumn("outcome", F.lit(UNTOUCHED))
+        )
+
+    def changes(self, before: Version, after: Version) -> DataFrame | None:
+        """The rows that merges inserted or replaced between two versions.
+
+        ``None`` if the table was also rewritten in another way, which leaves no such record.
+        """
+        versions = [before, *map(self.version, range(before.number + 1, after.number + 1))]
+        parts = [self.read(after, partitions=())]
+        for earlier, later in zip(versions, versions[1:]):
+            rewritten = _rewritten_partitions(earlier, later)
+            if rewritten and later.notes.get("last_merge") != later.number:
+                return None
+            written = self.read(later, rewritten, outcome=TEXT)
+            parts.append(written.where(F.col("outcome").isin(INSERTED, UPDATED)).drop("outcome"))
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+    def _split_stored(
+        self, stored: DataFrame, rows: DataFrame, row_count: int | None
+    ) -> tuple[DataFrame, DataFrame]:
+        """Stored rows that may share a key with ``rows``, and those that can skip the shuffle."""
+        limit = BROADCAST_BYTES.value(self.spark) // _BROADCAST_BYTES_PER_KEY
+        if row_count is None or row_count > limit:
+            return stored, stored.limit(0)
+        incoming = F.broadcast(rows.select(F.xxhash64(*self.key).alias("_incoming")))
+        same_hash = F.xxhash64(*self.key) == F.col("_incoming")
+        return stored.join(incoming, same_hash, "semi"), stored.join(incoming, same_hash, "anti")
+
+    def _resolve(
+        self,
+        stored: DataFrame,
+        rows: DataFrame,
+        order: Sequence[str],
+        tiebreak: Sequence[str],
+        ties_replace: bool,
+    ) -> DataFrame:
+        candidates = stored.withColumn("_wins_ties", F.lit(not ties_replace)).unionByName(
+            rows.withColumn("_wins_ties", F.lit(ties_replace)), allowMissingColumns=True
+        )
+        winners = newest_per_key(
+            candidates,
+            self.key,
+            [*order, "_wins_ties", *tiebreak],
+            _on_both_sides=F.min("_wins_ties") != F.max("_wins_ties"),
+        )
+        is_incoming, on_both_sides = F.col("_wins_ties") == ties_replace, F.col("_on_both_sides")
+        outcome = (
+            F.when(is_incoming & on_both_sides, UPDATED)
+            .when(is_incoming, INSERTED)
+            .when(on_both_sides, KEPT)
+            .otherwise(UNTOUCHED)
+        )
+        return winners.select(*stored.columns, outcome.alias("outcome"))
+
+
+def refresh_aggregate(
+    target: VersionedTable,
+    source: KeyedTable,
+    group: Sequence[str],
+    aggregate: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Bring ``target`` up to ``aggregate(source)`` by recomputing only the groups that changed.
+
+    ``group`` must be part of the source's key, and both tables partitioned alike. The target
+    remembers the source version it reflects, so a refresh can follow any number of merges, and
+    repeating it does nothing. A row's ``source_version`` says when it was last computed.
+    """
+    if not set(group) <= set(source.key) or target.partitioning != source.partitioning:
+        raise ValueError("the aggregate must group by key columns and be partitioned as its source")
+    base, current = target.version(), source.version()
+    reflected = base.notes.get("source_version")
+    if reflected == current.number:
+        return
+
+    def compute(rows: DataFrame) -> DataFrame:
+        return aggregate(rows).withColumn("source_version", F.lit(current.number))
+
+    before = source.version(reflected) if reflected else None
+    changes = source.changes(before, current) if before else None
+    if changes is None:
+        target.replace(compute(source.read(current)), source_version=current.number)
+        return
+    partitions = _rewritten_partitions(before, current)
+    changed = Lookup(changes.select(*group).distinct(), group)
+    fresh = compute(changed.join(source.read(current, partitions), "semi"))
+    unchanged = changed.join(target.read(base, partitions), "anti")
+    target.replace_partitions(
+        unchanged.unionByName(fresh), partitions, base, source_version=current.number
+    )
+
+
+def _rewritten_partitions(before: Version, after: Version) -> set[int]:
+    return {int(name) for name, folder in after.folders.items() if before.folders.get(name) != folder}

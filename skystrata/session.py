@@ -1,0 +1,90 @@
+"""The Spark session, the library's settings, and control over the jobs a session runs."""
+
+import threading
+import time
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+_CANCEL_INTERVAL_SECONDS = 0.2
+_deadline: ContextVar[float | None] = ContextVar("deadline", default=None)
+
+
+@dataclass(frozen=True)
+class Setting:
+    """A size at which an operator changes its plan. No setting changes a result."""
+
+    name: str
+    default: int
+
+    def value(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
+BROADCAST_BYTES = Setting("spark.skystrata.broadcastBytes", 64 * 1024 * 1024)
+HOT_GROUP_ROWS = Setting("spark.skystrata.hotGroupRows", 200_000)
+GRAPH_BLOCK_EDGES = Setting("spark.skystrata.graphBlockEdges", 500_000)
+
+
+def build_session(app_name: str = "skystrata") -> SparkSession:
+    """A session for command-line runs; master and resources come from ``spark-submit``."""
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.session.timeZone", "UTC")
+        # Unlike the default INT96, this type has statistics, so time filters skip files.
+        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        .getOrCreate()
+    )
+
+
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Submit independent Spark actions together, so that small ones share the cluster."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in running]
+
+
+@contextmanager
+def time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
+    """Cancel the Spark jobs and streams of the block after ``seconds``; raise ``TimeoutError``."""
+    context = spark.sparkContext
+    tag = f"time-limit-{uuid.uuid4().hex}"
+    finished = threading.Event()
+
+    def cancel_when_due() -> None:
+        finished.wait(seconds)
+        while not finished.is_set():
+            context.cancelJobsWithTag(tag)
+            finished.wait(_CANCEL_INTERVAL_SECONDS)
+
+    token = _deadline.set(time.monotonic() + seconds)
+    context.addJobTag(tag)
+    threading.Thread(target=cancel_when_due, daemon=True).start()
+    try:
+        yield
+    except Exception as error:
+        if seconds_left() <= 0:
+            raise TimeoutError(f"not finished within {seconds:g} seconds") from error
+        raise
+    finally:
+        finished.set()
+        context.removeJobTag(tag)
+        _deadline.reset(token)
+
+
+def seconds_left() -> float | None:
+    """What remains of the enclosing ``time_limit``, or ``None`` outside of one."""
+    deadline = _deadline.get()
+    return None if deadline is None else deadline - time.monotonic()

@@ -1,0 +1,97 @@
+"""Tables that only grow: Parquet batches for data, JSON files for operational records."""
+
+import json
+import uuid
+from collections.abc import Iterable, Mapping
+from datetime import datetime
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from skystrata.sources.datasets import stream_parquet
+from skystrata.sources.filesystem import Location
+
+
+class AppendTable:
+    """Parquet batches that each appear whole, and once.
+
+    A batch is written aside and then renamed into the table under its name. A name is accepted
+    only once, which makes a stream that replays a micro-batch after a restart exactly-once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path
+        self.schema = schema
+        self._root = Location(spark, path)
+        self._batches = self._root / "batches"
+        self._snapshot_link = self._root / "snapshot.txt"
+
+    def start_from(self, snapshot_path: str) -> None:
+        """Begin with the rows of existing Parquet data, which is neither copied nor changed."""
+        self._snapshot_link.create_text(snapshot_path)
+
+    def read(self) -> DataFrame:
+        """The rows committed so far; the DataFrame does not see later batches."""
+        return self._read(*self._paths())
+
+    def read_with_origin(self) -> DataFrame:
+        """All rows; ``appended`` is false for those that the table started from."""
+        parts = [
+            self._read(path).withColumn("appended", F.lit(path == self._batches.path))
+            for path in self._paths()
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
+    def stream(self, files_per_batch: int | None = None) -> DataFrame:
+        parts = [
+            stream_parquet(self.spark, path, self.schema, files_per_batch) for path in self._paths()
+        ]
+        return reduce(DataFrame.unionByName, parts)
+
+    def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
+        """Add the table's columns of ``rows`` as one batch, and return that batch as stored.
+
+        A batch whose name is taken is computed all the same, because a stateful stream advances
+        its state only by running the batch.
+        """
+        draft = (self._root / "drafts").unique_child()
+        rows.select(*self.schema.names).write.parquet(draft.path)
+        batch = self._batches / (name or uuid.uuid4().hex)
+        if not batch.exists():
+            self._commit(draft, batch)
+        return self._read(batch.path)
+
+    def _commit(self, draft: Location, batch: Location) -> None:
+        self._batches.make_folder()
+        draft.rename(batch)
+
+    def _paths(self) -> list[str]:
+        self._batches.make_folder()
+        snapshot = [self._snapshot_link.read_text()] if self._snapshot_link.exists() else []
+        return [*snapshot, self._batches.path]
+
+    def _read(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+
+
+class Journal:
+    """A log of a few records at a time. Writing starts no Spark job, so it works when jobs fail."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.schema = schema
+        self._root = Location(spark, path)
+
+    def record(self, records: Iterable[Mapping[str, object]], name: str | None = None) -> None:
+        """Add an entry, unless one of this name is there already."""
+        entry = self._root / f"{name or uuid.uuid4().hex}.json"
+        if not entry.exists():
+            lines = (json.dumps(record, default=datetime.isoformat) for record in records)
+            entry.create_text("\n".join(lines))
+
+    def read(self) -> DataFrame:
+        self._root.make_folder()
+        return self.spark.read.schema(self.schema).json(self._root.path)

@@ -1,0 +1,73 @@
+"""Small-file and folder operations on whatever file system Spark itself can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on a Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def unique_child(self, prefix: str = "") -> "Location":
+        return self / f"{prefix}{uuid.uuid4().hex}"
+
+    def exists(self) -> bool:
+        system, path = self._resolve()
+        return system.exists(path)
+
+    def make_folder(self) -> None:
+        system, path = self._resolve()
+        system.mkdirs(path)
+
+    def make_temporary_folder(self, prefix: str) -> "Location":
+        """Make a new subfolder, which is removed when the application ends."""
+        child = self.unique_child(prefix)
+        system, path = child._resolve()
+        system.mkdirs(path)
+        system.deleteOnExit(path)
+        return child
+
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches a glob pattern."""
+        system, path = (self / pattern)._resolve()
+        matches = system.globStatus(path)
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self) -> str:
+        system, path = self._resolve()
+        stream = system.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create this file in one step, so that readers see all of it or none."""
+        parent, _, name = self.path.rpartition("/")
+        draft = Location(self.spark, parent).unique_child(f"_{name}.")
+        system, path = draft._resolve()
+        stream = system.create(path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.rename(self)
+
+    def rename(self, target: "Location") -> None:
+        """Rename atomically; raise ``FileExistsError`` rather than replace the target."""
+        system, destination = target._resolve()
+        if system.exists(destination):
+            raise FileExistsError(target.path)
+        if not system.rename(self._resolve()[1], destination):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+
+    def _resolve(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -1,0 +1,42 @@
+"""Intermediate results, kept where they outlive the executors that computed them."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skystrata.sources.filesystem import Location
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
+    return Location(spark, _shared_folder(spark)).make_temporary_folder("skystrata-").path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to shared storage and read them back: computed once, lineage cut."""
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for a block that runs several actions on them."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="skystrata-"))
+    return context.getCheckpointDir()

@@ -1,0 +1,64 @@
+"""Runs a stream until it has consumed what is available, as scheduled refreshes need it."""
+
+import json
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skystrata.session import seconds_left
+from skystrata.sources.filesystem import Location
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_SHORTEST_WAIT_SECONDS = 0.01
+
+
+def drain(
+    stream: DataFrame,
+    checkpoint: str,
+    write_batch: Callable[[DataFrame, str], object],
+    output_mode: str = "append",
+) -> None:
+    """Pass each new micro-batch to ``write_batch``, and return when there is no more input.
+
+    ``write_batch`` also gets a name for the batch. A batch replayed after a restart has the same
+    name, and no batch of another checkpoint does, so sinks can use it to write exactly once.
+    """
+    spark = stream.sparkSession
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        stream_id = json.loads((Location(spark, checkpoint) / "metadata").read_text())["id"]
+        write_batch(batch, f"{stream_id}-{batch_id:010d}")
+
+    writer = stream.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
+    with _state_defaults(spark, stateful=output_mode != "append"):
+        query = writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
+    try:
+        limit = seconds_left()
+        if limit is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(max(limit, _SHORTEST_WAIT_SECONDS)):
+            raise TimeoutError(f"the stream at {checkpoint} ran out of time")
+    finally:
+        query.stop()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession, stateful: bool) -> Iterator[None]:
+    """Start a stateful stream with off-heap state and a state partition per core.
+
+    A stream copies the session's settings as it starts. Settings made by the user are respected.
+    """
+    defaults = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+    }
+    unset = [name for name in defaults if stateful and spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
