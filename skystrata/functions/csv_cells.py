@@ -1,68 +1,59 @@
 """CSV lines as JSON events, for files that each bring their own header.
 
-Spark's CSV reader wants one schema for all files, cannot tell an empty cell from a missing one
-and drops surplus cells. Events have to preserve all three, so lines are split here.
+Spark's CSV reader wants one schema for all files, cannot tell an empty cell from a missing one and drops
+surplus cells. Events have to preserve all three, so lines are split here.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from skystrata.functions.sql import quoted
 from skystrata.schema import ROW_NUMBER
 
-SURPLUS_MEMBER = "null"
+_SURPLUS_MEMBER = quoted("null")
+_ROW_NUMBER_MEMBER = quoted(ROW_NUMBER.source)
 
-# One RFC 4180 cell and its comma; the group leaves out enclosing quotes. Possessive quantifiers
-# keep the match linear and off the stack, so lines of megabytes are safe.
+# One RFC 4180 cell and its comma; the group leaves out enclosing quotes. Possessive quantifiers keep the
+# match linear and off the stack, so lines of megabytes are safe.
 _QUOTED = r'(?<=")[^"]*+(?:""[^"]*+)*+(?=",)'
 _BARE = r'(?<!")[^,]*+'
-_CELL = f'"?({_QUOTED}|{_BARE})"?,'
+_CELL = quoted(f'"?({_QUOTED}|{_BARE})"?,')
 
 
-def split_cells(line: Column) -> Column:
+def split_cells(line: str) -> str:
     """The unquoted cells of a line."""
-    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL), 1)
-    unescaped = F.transform(cells, lambda cell: F.replace(cell, F.lit('""'), F.lit('"')))
-    return F.when(line.contains('""'), unescaped).otherwise(cells)
-
-
-def header_members(names: Column) -> Column:
-    """Pairs of ``name`` and cell ``position`` for a header; of a repeated name the last counts."""
-    members = F.transform(names, lambda name, at: F.struct(name.alias("name"), at.alias("position")))
+    cells = f"regexp_extract_all({line} || ',', {_CELL}, 1)"
+    return f"""if(contains({line}, '""'), transform({cells}, cell -> replace(cell, '""', '"')), {cells})"""
 
-    def counts(member: Column) -> Column:
-        later = F.slice(names, member["position"] + 2, F.size(names))
-        return ~F.array_contains(later, member["name"]) & (member["name"] != ROW_NUMBER.source)
 
-    return F.filter(members, counts)
+def header_members(names: str) -> str:
+    """Pairs of ``name`` and cell ``place`` for a header's names; of a repeated name the last counts."""
+    later_names = f"slice({names}, member.place + 2, size({names}))"
+    return f"""filter(
+        transform({names}, (name, place) -> named_struct('name', name, 'place', place)),
+        member -> member.name != {_ROW_NUMBER_MEMBER} AND NOT array_contains({later_names}, member.name)
+    )"""
 
 
-def event_json(cells: Column, members: Column, width: Column, row_num: Column) -> Column:
+def event_json(cells: str, members: str, width: str, row_num: str) -> str:
     """A record as a JSON object, given the ``members`` of a header of ``width`` cells.
 
     Missing cells become explicit nulls, and surplus cells one list named "null".
     """
-    has_surplus = F.size(cells) > width
-    named = F.when(
-        has_surplus, F.filter(members, lambda member: member["name"] != SURPLUS_MEMBER)
-    ).otherwise(members)
-    values = F.transform(named["position"], lambda position: F.get(cells, position))
-    text_members = F.to_json(F.map_from_arrays(named["name"], values))
-    other_members = F.to_json(
-        F.struct(
-            F.when(has_surplus, F.slice(cells, width + 1, F.size(cells))).alias(SURPLUS_MEMBER),
-            row_num.alias(ROW_NUMBER.source),
-        ),
-        {"ignoreNullFields": "true"},
-    )
-    body = F.concat_ws(",", F.when(F.size(named) > 0, _inside(text_members)), _inside(other_members))
-    return F.concat(F.lit("{"), body, F.lit("}"))
-
-
-def event_bytes_at_most(line_bytes: Column, header_bytes: Column) -> Column:
+    has_surplus = f"size({cells}) > {width}"
+    surplus = f"if({has_surplus}, slice({cells}, {width} + 1, size({cells})), NULL)"
+    kept = f"if({has_surplus}, filter({members}, member -> member.name != {_SURPLUS_MEMBER}), {members})"
+    texts = f"to_json(map_from_arrays({kept}.name, transform({kept}.place, place -> get({cells}, place))))"
+    others = f"""to_json(
+        named_struct({_SURPLUS_MEMBER}, {surplus}, {_ROW_NUMBER_MEMBER}, {row_num}),
+        map('ignoreNullFields', 'true')
+    )"""
+    both = f"concat_ws(',', if(size({kept}) > 0, {_inside(texts)}, NULL), {_inside(others)})"
+    return f"'{{' || {both} || '}}'"
+
+
+def event_bytes_at_most(line_bytes: str, header_bytes: str) -> str:
     """An upper bound on the size of ``event_json``: no input byte turns into more than eight."""
-    return 8 * (line_bytes.cast("bigint") + header_bytes) + 64
+    return f"(8L * {line_bytes} + 8L * {header_bytes} + 64)"
 
 
-def _inside(json_object: Column) -> Column:
+def _inside(json_object: str) -> str:
     """The members of a JSON object that holds no other object, without its braces."""
-    return F.btrim(json_object, F.lit("{}"))
+    return f"btrim({json_object}, '{{}}')"

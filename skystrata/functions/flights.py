@@ -1,38 +1,13 @@
 """What the reports mean by flown, cancelled, late and on time."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+# A flight whose ``cancelled`` is null is neither flown nor cancelled.
+IS_FLOWN = "(cancelled = 0)"
+IS_CANCELLED = "(cancelled = 1)"
 
-LATE_MINUTES = 15
+# A flight whose delay is null is neither late nor on time.
+IS_LATE = "(dep_delay_minutes >= 15)"
+IS_ON_TIME = f"({IS_FLOWN} AND NOT {IS_LATE})"
+HAS_KNOWN_DELAY = f"({IS_FLOWN} AND dep_delay_minutes IS NOT NULL)"
 
-
-def is_flown() -> Column:
-    """A flight whose ``cancelled`` is null is neither flown nor cancelled."""
-    return F.col("cancelled") == 0
-
-
-def is_cancelled() -> Column:
-    return F.col("cancelled") == 1
-
-
-def has_known_delay() -> Column:
-    """Flown, with a recorded departure delay."""
-    return is_flown() & F.col("dep_delay_minutes").isNotNull()
-
-
-def is_late() -> Column:
-    return F.col("dep_delay_minutes") >= LATE_MINUTES
-
-
-def is_on_time() -> Column:
-    """Flown and not late; an unknown delay does not count as on time."""
-    return is_flown() & ~is_late()
-
-
-def flown_delay() -> Column:
-    """The departure delay of a flown flight, and null for any other."""
-    return F.when(is_flown(), F.col("dep_delay_minutes"))
-
-
-def route_label() -> Column:
-    return F.concat("origin_code", F.lit("-"), "dest_code").alias("route")
+FLOWN_DELAY = f"if({IS_FLOWN}, dep_delay_minutes, NULL)"
+ROUTE_LABEL = "concat(origin_code, '-', dest_code)"

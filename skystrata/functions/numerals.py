@@ -1,31 +1,29 @@
 """Typing of event text. Nothing here raises on bad input, with or without ANSI mode."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
+from skystrata.functions.sql import quoted
 from skystrata.schema import TEXT, Field
 
-_DECIMAL_NUMERAL = r"^ *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
+_DECIMAL_NUMERAL = quoted(r"^ *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z")
 
 
-def typed(field: Field, text: Column | None = None) -> Column:
+def typed(field: Field, text: str | None = None) -> str:
     """A field's text, by default its Bronze column, as its Silver type.
 
-    Text stays as it is. An integer takes a decimal numeral with the fraction cut off, so "0800"
-    is 800 and " 14.75 " is 14. Other text, and numbers beyond the type, give null.
+    Text stays as it is. An integer takes a decimal numeral with the fraction cut off, so "0800" is 800 and
+    " 14.75 " is 14. Other text, and numbers beyond the type, give null.
     """
-    text = F.col(field.bronze) if text is None else text
+    text = text or field.bronze
     if field.data_type == TEXT:
         return text
-    whole_part = F.substring_index(text, ".", 1)
-    return F.when(text.rlike(_DECIMAL_NUMERAL), whole_part.try_cast(field.data_type.simpleString()))
+    whole_part = f"try_cast(substring_index({text}, '.', 1) AS {field.data_type.simpleString()})"
+    return f"CASE WHEN {text} RLIKE {_DECIMAL_NUMERAL} THEN {whole_part} END"
 
 
-def is_blank(field: Field) -> Column:
+def is_blank(field: Field) -> str:
     """Whether a field's Bronze text is null, empty or only spaces."""
-    return F.coalesce(F.trim(field.bronze), F.lit("")) == ""
+    return f"({field.bronze} IS NULL OR trim({field.bronze}) = '')"
 
 
-def is_mismatch(field: Field) -> Column:
+def is_mismatch(field: Field) -> str:
     """Whether a field's Bronze text types to null although it is not blank."""
-    return ~is_blank(field) & typed(field).isNull()
+    return f"(NOT {is_blank(field)} AND {typed(field)} IS NULL)"

@@ -1,45 +1,41 @@
 """Ratios of whole numbers, rounded exactly to two decimals with halves away from zero.
 
-Rounding a floating-point quotient goes wrong at halves such as 1.005, and the error then decides
-rankings. These functions stay in integers until the last step.
+Rounding a floating-point quotient goes wrong at halves such as 1.005, and the error then decides rankings.
+These expressions stay in integers until the last step.
 """
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-
-def exact(number: Column) -> Column:
+def exact(number: str) -> str:
     """A whole number in a type wide enough to multiply sums by counts."""
-    return number.cast("decimal(38,0)")
+    return f"CAST({number} AS DECIMAL(38, 0))"
 
 
-def hundredths(numerator: Column, denominator: Column) -> Column:
+def hundredths(numerator: str, denominator: str) -> str:
     """The ratio as a whole number of hundredths; null unless the denominator is positive."""
     top, bottom = exact(numerator), exact(denominator)
-    half = F.when(top < 0, -bottom).otherwise(bottom)
-    return F.call_function("div", top * 200 + half, F.when(bottom > 0, bottom * 2))
+    return f"(({top} * 200 + if({top} < 0, -1, 1) * {bottom}) DIV if({bottom} > 0, {bottom} * 2, NULL))"
 
 
-def rounded_ratio(numerator: Column, denominator: Column) -> Column:
+def rounded_ratio(numerator: str, denominator: str) -> str:
     """The ratio to two decimals, as a double."""
-    return hundredths(numerator, denominator) / 100
+    return f"({hundredths(numerator, denominator)} / 100)"
 
 
-def rounded_percent(part: Column, whole: Column) -> Column:
+def rounded_percent(part: str, whole: str) -> str:
     """``part`` as a percentage of ``whole``, to two decimals."""
-    return rounded_ratio(exact(part) * 100, whole)
+    return rounded_ratio(f"{exact(part)} * 100", whole)
 
 
-def mean_hundredths(value: Column | str) -> Column:
+def mean_hundredths(value: str) -> str:
     """Aggregate: the mean of the non-null whole numbers, in hundredths."""
-    return hundredths(F.sum(value), F.count(value))
+    return hundredths(f"sum({value})", f"count({value})")
 
 
-def rounded_mean(value: Column | str) -> Column:
+def rounded_mean(value: str) -> str:
     """Aggregate: the mean of the non-null whole numbers, to two decimals."""
-    return mean_hundredths(value) / 100
+    return f"({mean_hundredths(value)} / 100)"
 
 
-def percent(part: Column, whole: Column) -> Column:
+def percent(part: str, whole: str) -> str:
     """``part`` as an unrounded percentage of ``whole``; null if ``whole`` is zero."""
-    return F.try_divide(part * 100.0, whole)
+    return f"try_divide(({part}) * 100D, {whole})"

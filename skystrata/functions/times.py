@@ -1,36 +1,46 @@
 """Dates and durations. Days are UTC days whatever the session's time zone."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from datetime import UTC, datetime, timedelta
+
+from skystrata.functions.sql import text_array
 
-MICROS_PER_SECOND = 1_000_000
-SECONDS_PER_DAY = 86_400
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
 
-def utc_day_number(instant: Column | str) -> Column:
-    """Days from 1970-01-01 to the instant's UTC date."""
-    return F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int")
+def micros(duration: timedelta) -> int:
+    return duration // timedelta(microseconds=1)
+
+
+def instant(moment: datetime) -> str:
+    """A timestamp literal. The moment must have a time zone, or its meaning would depend on the machine."""
+    if moment.tzinfo is None:
+        raise ValueError(f"{moment} has no time zone")
+    return f"timestamp_micros({micros(moment - datetime.fromtimestamp(0, UTC))})"
+
 
+def utc_day_number(timestamp: str) -> str:
+    """Days from 1970-01-01 to the timestamp's UTC date."""
+    return f"CAST(floor(unix_seconds({timestamp}) / 86400) AS INT)"
 
-def utc_date(instant: Column | str) -> Column:
-    """The instant's UTC date."""
-    return F.date_from_unix_date(utc_day_number(instant))
 
+def utc_date(timestamp: str) -> str:
+    return f"date_from_unix_date({utc_day_number(timestamp)})"
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
+
+def seconds_between(start: str, end: str) -> str:
     """``end`` minus ``start`` in seconds, with fractions."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND
+    return f"((unix_micros({end}) - unix_micros({start})) / 1000000)"
 
 
-def scheduled_date(year: int) -> Column:
+def scheduled_date(year: int) -> str:
     """A flight's date in ``year``, which events do not carry; null for an impossible date."""
-    midnight = [F.lit(0)] * 3
-    day = F.try_make_timestamp_ntz(F.lit(year), F.col("month_num"), F.col("day_of_month"), *midnight)
-    return day.cast("date")
+    return f"CAST(try_make_timestamp_ntz({year:d}, month_num, day_of_month, 0, 0, 0) AS DATE)"
 
 
-def day_name(day_of_week: Column) -> Column:
+def day_name(day_of_week: str) -> str:
     """'Monday' for 1 through 'Sunday' for 7, and 'Unknown' for anything else."""
-    names = F.array(*map(F.lit, DAY_NAMES))
-    return F.when(day_of_week.between(1, 7), F.get(names, day_of_week - 1)).otherwise("Unknown")
+    return f"if({day_of_week} BETWEEN 1 AND 7, get({text_array(DAY_NAMES)}, {day_of_week} - 1), 'Unknown')"
+
+
+ENQUEUE_DATE = utc_date("eh_enqueued_time")
+INGEST_DATE = utc_date("ingest_ts")

@@ -5,10 +5,11 @@ the feed's size. The model is the median and the median absolute deviation on th
 outages and floods that it should flag do not widen its own bounds.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from skystrata.functions.sql import by_name
 from skystrata.monitoring.quality import feed_volumes
+from skystrata.operators.days import with_every_day
 from skystrata.sources.scratch import materialize
 
 _FEED = "op_unique_carrier"
@@ -19,63 +20,60 @@ _MAD_TO_STANDARD_DEVIATION = 1.4826
 def flag_implausible_days(events: DataFrame, deviations: float = 3.0) -> DataFrame:
     """One row per feed and day from the feed's first day on, with the learnt bounds and verdicts.
 
-    ``volume_verdict`` is 'low', 'high' or 'normal'. A day without rows is judged like any other.
+    ``volume_verdict`` is 'low', 'high' or 'normal'; a day without rows is judged like any other.
     ``quarantine_high`` says that the quarantine share exceeds the bound for a day of its size.
     """
-    feed = Window.partitionBy(_FEED)
-    rows, share = F.col("raw_rows"), F.col("quarantine_share")
-    expected_rows, expected_quarantined = F.col("expected_rows"), F.col("expected_share") * rows
-    learnt = (
-        _every_day(materialize(feed_volumes(events)))
-        .withColumn("quarantine_share", F.try_divide("quarantined_rows", rows))
-        .withColumn("expected_rows", F.median(rows).over(feed))
-        .withColumn("expected_share", F.median(share).over(feed))
-        .withColumn("rows_margin", deviations * _spread(rows, expected_rows, feed))
-        .withColumn("share_margin", deviations * _spread(share * rows, expected_quarantined, feed))
+    volumes = materialize(feed_volumes(events))
+    last_day = volumes.selectExpr("max(ingest_date)").scalar()
+    centres = by_name(expected_rows=_typical("raw_rows"), expected_share=_typical("quarantine_share"))
+    margins = by_name(
+        rows_margin=_margin("raw_rows", "expected_rows", deviations),
+        quarantine_margin=_margin("quarantine_share * raw_rows", "expected_share * raw_rows", deviations),
     )
-    least = _shifted(expected_rows, -F.col("rows_margin"))
-    most = _shifted(expected_rows, F.col("rows_margin"))
-    # Expecting at least one quarantined row keeps a few strays on a clean feed from being flagged.
-    most_quarantined = _shifted(F.greatest(expected_quarantined, F.lit(1.0)), F.col("share_margin"))
-    verdict = F.when(rows < least, "low").when(rows > most, "high").otherwise("normal")
-    quarantine_high = F.col("quarantined_rows") > most_quarantined
-    return learnt.select(
-        _FEED,
-        "ingest_date",
-        rows,
-        expected_rows,
-        least.alias("min_plausible_rows"),
-        most.alias("max_plausible_rows"),
-        verdict.alias("volume_verdict"),
-        "quarantined_rows",
-        share,
-        F.try_divide(F.least(most_quarantined, rows), rows).alias("max_plausible_share"),
-        quarantine_high.alias("quarantine_high"),
-        ((verdict != "normal") | quarantine_high).alias("flagged"),
+    bounds = by_name(
+        min_plausible_rows=_shifted("expected_rows", "-rows_margin"),
+        max_plausible_rows=_shifted("expected_rows", "rows_margin"),
+        # Expecting at least one quarantined row keeps a few strays on a clean feed from being flagged.
+        max_quarantined=_shifted("greatest(expected_share * raw_rows, 1)", "quarantine_margin"),
     )
-
-
-def _every_day(volumes: DataFrame) -> DataFrame:
-    """Add the days without rows, up to the last day on which any feed had some."""
-    last_day = volumes.agg(F.max("ingest_date")).scalar()
-    next_day = F.lead("ingest_date").over(Window.partitionBy(_FEED).orderBy("ingest_date"))
-    days = F.posexplode(F.sequence("ingest_date", "until")).alias("days_after", "day")
-    counts = [
-        F.when(F.col("days_after") == 0, F.col(name)).otherwise(0).alias(name)
-        for name in ("raw_rows", "quarantined_rows")
-    ]
     return (
-        volumes.withColumn("until", F.coalesce(F.date_sub(next_day, 1), last_day))
-        .select("*", days)
-        .select(_FEED, F.col("day").alias("ingest_date"), *counts)
+        with_every_day(volumes, [_FEED], "ingest_date", last_day)
+        .fillna(0)
+        .selectExpr("*", "try_divide(quarantined_rows, raw_rows) AS quarantine_share")
+        .withColumns(centres)
+        .withColumns(margins)
+        .withColumns(bounds)
+        .selectExpr(
+            _FEED,
+            "ingest_date",
+            "raw_rows",
+            "expected_rows",
+            "min_plausible_rows",
+            "max_plausible_rows",
+            """CASE
+                WHEN raw_rows < min_plausible_rows THEN 'low'
+                WHEN raw_rows > max_plausible_rows THEN 'high'
+                ELSE 'normal'
+            END AS volume_verdict""",
+            "quarantined_rows",
+            "quarantine_share",
+            "expected_share",
+            "try_divide(least(max_quarantined, raw_rows), raw_rows) AS max_plausible_share",
+            "quarantined_rows > max_quarantined AS quarantine_high",
+        )
+        .selectExpr("*", "volume_verdict != 'normal' OR quarantine_high AS flagged")
     )
 
 
-def _spread(count: Column, expected: Column, feed: WindowSpec) -> Column:
-    deviation = F.median(F.abs(F.sqrt(count) - F.sqrt(expected))).over(feed)
-    return F.greatest(deviation * _MAD_TO_STANDARD_DEVIATION, F.lit(_CHANCE_SPREAD))
+def _typical(value: str) -> str:
+    return f"median({value}) OVER (PARTITION BY {_FEED})"
+
+
+def _margin(count: str, expected: str, deviations: float) -> str:
+    deviation = _typical(f"abs(sqrt({count}) - sqrt({expected}))")
+    return f"{deviations} * greatest({_MAD_TO_STANDARD_DEVIATION} * {deviation}, {_CHANCE_SPREAD})"
 
 
-def _shifted(count: Column, margin: Column) -> Column:
+def _shifted(count: str, margin: str) -> str:
     """The count that lies ``margin`` away on the square-root scale."""
-    return F.pow(F.greatest(F.sqrt(count) + margin, F.lit(0.0)), 2)
+    return f"pow(greatest(sqrt({count}) + {margin}, 0), 2)"

@@ -13,12 +13,23 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skystrata.functions.flights import route_label
+from skystrata.functions.flights import ROUTE_LABEL
+from skystrata.functions.sql import named
 from skystrata.sources.scratch import materialize
 
+# Everything that a model may know of a flight. None of it depends on how the flight went.
+CATEGORIES = {
+    "carrier": "carrier_code",
+    "origin": "origin_code",
+    "dest": "dest_code",
+    "route": ROUTE_LABEL,
+    "hour": "crs_dep_time DIV 100",
+    "weekday": "day_of_week",
+    "distance": "distance_miles DIV 500",
+}
 DELAY_CATEGORIES = ("carrier", "origin", "dest", "route", "hour", "weekday")
 CANCELLATION_CATEGORIES = ("carrier", "origin", "route", "hour", "distance")
 
@@ -46,18 +57,16 @@ class OutcomeModel:
         self._pipeline = pipeline
 
     @classmethod
-    def fit(cls, flights: DataFrame, outcome: Column, categories: Sequence[str]) -> "OutcomeModel":
+    def fit(cls, flights: DataFrame, outcome: str, categories: Sequence[str]) -> "OutcomeModel":
         """Learn the probability that the boolean ``outcome`` is true."""
         inputs = [f"_{name}" for name in categories]
         patterns = (
-            flights.withColumns(_categories())
-            .groupBy(*inputs, outcome.cast("double").alias("label"))
-            .agg(F.count("*").alias("weight"))
+            _with_categories(flights)
+            .groupBy(*inputs, *named(label=f"double({outcome})"))
+            .agg(*named(weight="count(*)"))
         )
         # Half a flight of each outcome keeps the fit defined where one outcome never occurs.
-        prior = flights.sparkSession.range(2, numPartitions=1).select(
-            F.col("id").cast("double").alias("label"), F.lit(0.5).alias("weight")
-        )
+        prior = flights.sparkSession.sql("VALUES (0D, 0.5D), (1D, 0.5D) AS prior(label, weight)").coalesce(1)
         patterns = materialize(patterns.unionByName(prior, allowMissingColumns=True))
         regression = LogisticRegression(
             weightCol="weight",
@@ -80,42 +89,34 @@ class OutcomeModel:
 
     def score(self, flights: DataFrame, name: str) -> DataFrame:
         """Add the probability, strictly between 0 and 1, as the column ``name``."""
-        probability = vector_to_array(F.col("probability"))[1]
-        bounded = _LEAST_PROBABILITY + (1 - 2 * _LEAST_PROBABILITY) * probability
-        scored = self._pipeline.transform(flights.withColumns(_categories()))
-        return scored.select(*flights.columns, bounded.alias(name))
+        scored = self._pipeline.transform(_with_categories(flights))
+        bounded = f"least(greatest(_both[1], {_LEAST_PROBABILITY}), 1 - {_LEAST_PROBABILITY}) AS {name}"
+        return scored.withColumn("_both", vector_to_array(F.col("probability"))).selectExpr(*flights.columns, bounded)
 
 
-def evaluate(scored: DataFrame, outcome: Column, probability: Column) -> Quality:
+def evaluate(scored: DataFrame, outcome: str, probability: str) -> Quality:
     """Measure scores in one pass. For the ROC curve they are put into a fixed number of bins."""
-    likelihood = F.when(outcome, probability).otherwise(1 - probability)
-    bins = scored.groupBy(F.floor(probability * _SCORE_BINS).alias("bin")).agg(
-        F.count_if(outcome).alias("hits"),
-        F.count_if(~outcome).alias("misses"),
-        F.sum(probability).alias("expected"),
-        F.sum(-F.log(likelihood)).alias("loss"),
+    tallies = named(
+        flights="count(*)",
+        hits=f"count_if({outcome})",
+        misses=f"count_if(NOT {outcome})",
+        expected=f"sum({probability})",
+        loss=f"sum(-ln(if({outcome}, {probability}, 1 - {probability})))",
     )
-    outranked = F.sum("misses").over(Window.orderBy("bin")) - F.col("misses") / 2
-    hits, misses = F.sum("hits"), F.sum("misses")
-    figures = bins.withColumn("outranked", outranked).agg(
-        F.coalesce(hits + misses, F.lit(0)),
-        hits / (hits + misses),
-        F.sum("expected") / (hits + misses),
-        F.sum("loss") / (hits + misses),
-        F.try_divide(F.sum(F.col("hits") * F.col("outranked")), hits.cast("double") * misses),
+    figures = (
+        scored.groupBy(*named(bin=f"floor({probability} * {_SCORE_BINS})"))
+        .agg(*tallies)
+        .selectExpr("*", "sum(misses) OVER (ORDER BY bin) - misses / 2 AS outranked")
+        .selectExpr(
+            "coalesce(sum(flights), 0) AS flights",
+            "sum(hits) / sum(flights) AS outcome_share",
+            "sum(expected) / sum(flights) AS mean_probability",
+            "sum(loss) / sum(flights) AS log_loss",
+            "try_divide(sum(hits * outranked), double(sum(hits)) * sum(misses)) AS area_under_roc",
+        )
     )
-    return Quality(*figures.first())
-
-
-def _categories() -> dict[str, Column]:
-    """Everything that a model may know of a flight. None of it depends on how the flight went."""
-    categories = {
-        "carrier": F.col("carrier_code"),
-        "origin": F.col("origin_code"),
-        "dest": F.col("dest_code"),
-        "route": route_label(),
-        "hour": F.floor(F.col("crs_dep_time") / 100),
-        "weekday": F.col("day_of_week"),
-        "distance": F.floor(F.col("distance_miles") / 500),
-    }
-    return {f"_{name}": value.cast("string") for name, value in categories.items()}
+    return Quality(**figures.first().asDict())
+
+
+def _with_categories(flights: DataFrame) -> DataFrame:
+    return flights.selectExpr("*", *(f"string({value}) AS _{name}" for name, value in CATEGORIES.items()))

@@ -3,10 +3,9 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from skystrata.functions.flights import has_known_delay, is_cancelled, is_flown, is_late
+from skystrata.functions.flights import HAS_KNOWN_DELAY, IS_CANCELLED, IS_FLOWN, IS_LATE
 from skystrata.models import ingest_volume, outcomes, route_clusters
 from skystrata.schema import BUSINESS_KEY
 from skystrata.sources.datasets import BRONZE_EVENTS, SILVER_FLIGHTS
@@ -19,15 +18,15 @@ logger = logging.getLogger(__name__)
 
 def departure_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn late departures from the first half of the year, and score the later flights."""
-    flights = SILVER_FLIGHTS.read(spark, data_dir).where(has_known_delay())
-    scored = _fit_and_score(flights, is_late(), outcomes.DELAY_CATEGORIES, "late_probability")
-    return scored.select(*BUSINESS_KEY, is_late().alias("is_late"), "late_probability")
+    flights = SILVER_FLIGHTS.read(spark, data_dir).where(HAS_KNOWN_DELAY)
+    scored = _fit_and_score(flights, IS_LATE, outcomes.DELAY_CATEGORIES, "late_probability")
+    return scored.selectExpr(*BUSINESS_KEY, f"{IS_LATE} AS is_late", "late_probability")
 
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn cancellations from the first half of the year, and score the later flights."""
-    flights = SILVER_FLIGHTS.read(spark, data_dir).where(is_flown() | is_cancelled())
-    scored = _fit_and_score(flights, is_cancelled(), outcomes.CANCELLATION_CATEGORIES, "cancel_probability")
+    flights = SILVER_FLIGHTS.read(spark, data_dir).where(f"{IS_FLOWN} OR {IS_CANCELLED}")
+    scored = _fit_and_score(flights, IS_CANCELLED, outcomes.CANCELLATION_CATEGORIES, "cancel_probability")
     return scored.select(*BUSINESS_KEY, "cancelled", "cancel_probability")
 
 
@@ -44,10 +43,10 @@ def ingest_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_volume.flag_implausible_days(BRONZE_EVENTS.read(spark, data_dir))
 
 
-def _fit_and_score(flights: DataFrame, outcome: Column, categories: Sequence[str], name: str) -> DataFrame:
+def _fit_and_score(flights: DataFrame, outcome: str, categories: Sequence[str], name: str) -> DataFrame:
     is_training = F.col("month_num") <= LAST_TRAINING_MONTH
     path = f"{scratch_folder(flights.sparkSession)}/model"
     outcomes.OutcomeModel.fit(flights.where(is_training), outcome, categories).save(path)
     scored = outcomes.OutcomeModel.load(path).score(flights.where(~is_training), name)
-    logger.info("%s saved at %s: %s", name, path, outcomes.evaluate(scored, outcome, F.col(name)))
+    logger.info("%s saved at %s: %s", name, path, outcomes.evaluate(scored, outcome, name))
     return scored

@@ -1,9 +1,9 @@
 """Cohorts of routes that behave alike, learnt instead of cut by fixed distances."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skystrata.functions.flights import flown_delay, is_cancelled, is_on_time
+from skystrata.functions.flights import FLOWN_DELAY, IS_CANCELLED, IS_ON_TIME
+from skystrata.functions.sql import named
 from skystrata.operators.kmeans import with_clusters
 from skystrata.schema import ROUTE
 from skystrata.sources.scratch import materialize
@@ -13,19 +13,15 @@ FEATURES = ("avg_delay", "on_time_share", "cancelled_share", "avg_distance")
 
 def route_features(flights: DataFrame, min_flights: int = 30) -> DataFrame:
     """The features of each route that has a distance and enough flown flights with a known delay."""
-    delays = F.count(flown_delay())
-    return (
-        flights.groupBy(*ROUTE)
-        .agg(
-            delays.alias("delays"),
-            F.avg(flown_delay()).alias("avg_delay"),
-            F.try_divide(F.count_if(is_on_time()), delays).alias("on_time_share"),
-            (F.count_if(is_cancelled()) / F.count("*")).alias("cancelled_share"),
-            F.avg("distance_miles").alias("avg_distance"),
-        )
-        .where((F.col("delays") >= min_flights) & F.col("avg_distance").isNotNull())
-        .drop("delays")
+    figures = named(
+        delays=f"count({FLOWN_DELAY})",
+        avg_delay=f"avg({FLOWN_DELAY})",
+        on_time_share=f"try_divide(count_if({IS_ON_TIME}), count({FLOWN_DELAY}))",
+        cancelled_share=f"count_if({IS_CANCELLED}) / count(*)",
+        avg_distance="avg(distance_miles)",
     )
+    routes = flights.groupBy(*ROUTE).agg(*figures)
+    return routes.where(f"delays >= {min_flights} AND avg_distance IS NOT NULL").drop("delays")
 
 
 def cluster_routes(flights: DataFrame, clusters: int = 4) -> DataFrame:
@@ -35,5 +31,5 @@ def cluster_routes(flights: DataFrame, clusters: int = 4) -> DataFrame:
 
 def describe_clusters(clustered: DataFrame) -> DataFrame:
     """Each cluster's number of routes, and its centre in the features' own units."""
-    centre = [F.avg(name).alias(name) for name in FEATURES]
-    return clustered.groupBy("cluster_id").agg(F.count("*").alias("routes"), *centre)
+    centre = {name: f"avg({name})" for name in FEATURES}
+    return clustered.groupBy("cluster_id").agg(*named(routes="count(*)", **centre))

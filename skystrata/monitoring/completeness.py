@@ -4,13 +4,13 @@ from collections.abc import Mapping
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from skystrata.functions.ratios import percent
-from skystrata.functions.times import scheduled_date, seconds_between, utc_date
-from skystrata.operators.events import is_usable, usable_flights, with_computed_once
-from skystrata.operators.expectations import BRONZE_EXPECTATIONS
+from skystrata.functions.sql import listed, named, text_array
+from skystrata.functions.times import ENQUEUE_DATE, instant, scheduled_date, seconds_between, utc_date
+from skystrata.operators.events import IS_USABLE, usable_flights, with_computed_once
+from skystrata.operators.expectations import IS_VALID
 from skystrata.operators.joins import Lookup, null_safe_join
 from skystrata.operators.newest import group_by_key
 from skystrata.operators.ordered import OrderedGroups
@@ -18,48 +18,35 @@ from skystrata.schema import BUSINESS_KEY, KEY_FIELDS, LINEAGE, MESSAGE_ID, RECE
 from skystrata.sources.scratch import materialize
 
 _PARTITION = "eh_partition_id"
-_FULL_WORD = -1
 
 
 def layer_freshness_and_lag(
     layers: Mapping[str, DataFrame], as_of: datetime, max_age: timedelta = timedelta(hours=24)
 ) -> DataFrame:
     """Per layer and partition: its newest message, and how far it is behind the layer before it."""
-    numbered = [rows.select(F.lit(at).alias("layer"), *LINEAGE) for at, rows in enumerate(layers.values())]
-    rows, key = reduce(DataFrame.unionByName, numbered), ["layer", _PARTITION]
-    found = materialize(
-        rows.groupBy(*key).agg(
-            F.count("*").alias("row_count"),
-            F.max("eh_enqueued_time").alias("newest_enqueued"),
-            F.max("eh_offset").alias("last_offset"),
-        )
-    )
-    offered = rows.withColumn("layer", F.col("layer") + 1).where(F.col("layer") < len(layers))
-    unconsumed = (
-        Lookup(found.select(*key, "last_offset"), key)
-        .join(offered, "left")
-        .where(F.col("last_offset").isNull() | (F.col("eh_offset") > F.col("last_offset")))
-    )
-    pending = _offset_words(unconsumed, *key).groupBy(*key).agg(F.sum(F.bit_count("bits")).alias("pending"))
-
-    every_layer = F.posexplode(F.lit(list(layers))).alias("layer", "layer_name")
-    newest = F.col("newest_enqueued")
-    upstream_newest = F.lag(newest).over(Window.partitionBy(_PARTITION).orderBy("layer"))
+    numbered = (rows.selectExpr(f"{at} AS layer", *LINEAGE) for at, rows in enumerate(layers.values()))
+    messages, key = reduce(DataFrame.unionByName, numbered), ["layer", _PARTITION]
+    extent = named(row_count="count(*)", newest_enqueued="max(eh_enqueued_time)", last_offset="max(eh_offset)")
+    found = Lookup(messages.groupBy(*key).agg(*extent), key)
+
+    offered = messages.selectExpr("layer + 1 AS layer", *MESSAGE_ID).where(f"layer < {len(layers)}")
+    unconsumed = found.join(offered, "left").where("last_offset IS NULL OR eh_offset > last_offset")
+    pending = _offset_words(unconsumed, *key).groupBy(*key).agg(*named(pending="sum(bit_count(bits))"))
+
+    every_layer = f"posexplode({text_array(layers)}) AS (layer, layer_name)"
+    grid = found.table.select(_PARTITION).distinct().selectExpr(_PARTITION, every_layer)
+    upstream_newest = f"lag(newest_enqueued) OVER (PARTITION BY {_PARTITION} ORDER BY layer)"
     return (
-        found.select(_PARTITION)
-        .distinct()
-        .select(_PARTITION, every_layer)
-        .join(found, key, "left")
+        found.join(grid, "left")
         .join(pending, key, "left")
-        .fillna(0, ["row_count", "pending"])
-        .select(
+        .selectExpr(
             "layer_name",
             _PARTITION,
-            "row_count",
-            newest,
-            F.coalesce(newest >= as_of - max_age, F.lit(False)).alias("is_fresh"),
-            seconds_between(newest, upstream_newest).alias("lag_seconds"),
-            F.when(F.col("layer") > 0, F.col("pending")).alias("pending_messages"),
+            "coalesce(row_count, 0) AS row_count",
+            "newest_enqueued",
+            f"(newest_enqueued >= {instant(as_of - max_age)}) IS TRUE AS is_fresh",
+            f"{seconds_between('newest_enqueued', upstream_newest)} AS lag_seconds",
+            "if(layer > 0, coalesce(pending, 0), NULL) AS pending_messages",
         )
     )
 
@@ -67,43 +54,36 @@ def layer_freshness_and_lag(
 def layer_count_reconciliation(events: DataFrame, silver: DataFrame) -> DataFrame:
     """What became of each day's Bronze rows. Stale or missing flights call for a backfill.
 
-    A valid row is unusable, superseded, or the newest of its flight. The newest is current, stale
-    or missing in Silver.
+    A valid row is unusable, superseded, or the newest of its flight. The newest is current, stale or missing
+    in Silver.
     """
-    version, in_bronze, in_silver = F.struct(*RECENCY), F.col("in_bronze"), F.col("in_silver")
-    sightings = (
-        usable_flights(events, KEY_FIELDS)
-        .select(*BUSINESS_KEY, version.alias("in_bronze"))
-        .unionByName(silver.select(*BUSINESS_KEY, version.alias("in_silver")), allowMissingColumns=True)
-    )
+    version = f"struct({listed(RECENCY)})"
+    in_bronze = usable_flights(events, KEY_FIELDS).selectExpr(*BUSINESS_KEY, f"{version} AS sent", "NULL AS held")
+    in_silver = silver.selectExpr(*BUSINESS_KEY, "NULL AS sent", f"{version} AS held")
     states = {
-        "current_in_silver": in_silver >= in_bronze,
-        "stale_in_silver": in_silver < in_bronze,
-        "missing_in_silver": in_silver.isNull(),
+        "current_in_silver": "count_if(held >= sent)",
+        "stale_in_silver": "count_if(held < sent)",
+        "missing_in_silver": "count_if(held IS NULL)",
     }
     winners = (
-        group_by_key(sightings, BUSINESS_KEY)
-        .agg(F.max(in_bronze).alias("in_bronze"), F.max(in_silver).alias("in_silver"))
-        .where(in_bronze.isNotNull())
-        .groupBy(utc_date("in_bronze.eh_enqueued_time").alias("enqueue_date"))
-        .agg(*(F.count_if(state).alias(name) for name, state in states.items()))
-    )
-    daily = events.groupBy(utc_date("eh_enqueued_time").alias("enqueue_date")).agg(
-        F.count("*").alias("raw_rows"),
-        F.count_if(BRONZE_EXPECTATIONS.all_met()).alias("valid_rows"),
-        F.count_if(is_usable()).alias("usable_rows"),
+        group_by_key(in_bronze.unionByName(in_silver), BUSINESS_KEY)
+        .agg(*named(sent="max(sent)", held="max(held)"))
+        .where("sent IS NOT NULL")
+        .groupBy(*named(enqueue_date=utc_date("sent.eh_enqueued_time")))
+        .agg(*named(winners="count(*)", **states))
     )
-    raw, valid, usable = map(F.col, ("raw_rows", "valid_rows", "usable_rows"))
     return (
-        daily.join(winners, "enqueue_date", "left")
-        .fillna(0, list(states))
-        .select(
+        events.groupBy(*named(enqueue_date=ENQUEUE_DATE))
+        .agg(*named(raw_rows="count(*)", valid_rows=f"count_if({IS_VALID})", usable=f"count_if({IS_USABLE})"))
+        .join(winners, "enqueue_date", "left")
+        .fillna(0)
+        .selectExpr(
             "enqueue_date",
-            raw,
-            valid,
-            (raw - valid).alias("quarantined_rows"),
-            (valid - usable).alias("unusable_rows"),
-            (usable - sum(map(F.col, states))).alias("superseded_rows"),
+            "raw_rows",
+            "valid_rows",
+            "raw_rows - valid_rows AS quarantined_rows",
+            "valid_rows - usable AS unusable_rows",
+            "usable - winners AS superseded_rows",
             *states,
         )
     )
@@ -112,68 +92,50 @@ def layer_count_reconciliation(events: DataFrame, silver: DataFrame) -> DataFram
 def offset_gaps(*layers: DataFrame) -> DataFrame:
     """The ranges of offsets that none of the layers has, between offsets that some layer has.
 
-    Offsets are packed into bit sets before the shuffle. Only the two messages that border a gap are
-    then looked up for their times.
+    Offsets are packed into bit sets before the shuffle. Only the two messages that border a gap are then
+    looked up for their times.
     """
-    messages = reduce(DataFrame.unionByName, (layer.select(*LINEAGE) for layer in layers))
-    bits, first_offset = F.col("bits"), F.shiftleft("word", 6)
-    last_offset = first_offset + (F.length(F.bin(bits)) - 1)
-    present = F.filter(F.sequence(first_offset, first_offset + 63), lambda _, bit: F.getbit(bits, bit) == 1)
-    below = F.when(F.col("at") == 0, F.col("word_before")).otherwise(F.get("present", F.col("at") - 1))
-    gaps = materialize(
-        OrderedGroups.of(materialize(_offset_words(messages, _PARTITION)), [_PARTITION], ["word"])
-        .previous(word_before=last_offset)
+    messages = reduce(DataFrame.unionByName, (layer.selectExpr(*LINEAGE) for layer in layers))
+    words = materialize(_offset_words(messages, _PARTITION))
+    present = "filter(sequence(base, base + 63), (candidate, bit) -> getbit(bits, bit) = 1)"
+    gaps = (
+        OrderedGroups.of(words, [_PARTITION], ["base"])
+        .previous(last_before="base + (length(bin(bits)) - 1)")
         .rows()
-        .where((bits != _FULL_WORD) | (F.col("word_before") + 1 < first_offset))
-        .withColumn("present", present)
-        .select("*", F.posexplode_outer("present").alias("at", "above"))
-        .select(_PARTITION, below.alias("below"), "above")
-        .where(F.col("below") + 1 < F.col("above"))
+        .where("bit_count(bits) < 64 OR last_before + 1 < base")
+        .selectExpr(_PARTITION, "last_before", f"{present} AS present")
+        .selectExpr("*", "posexplode_outer(present) AS (place, above)")
+        .selectExpr(_PARTITION, "coalesce(get(present, place - 1), last_before) AS below", "above")
+        .where("below + 1 < above")
     )
-    borders = Lookup(gaps.withColumn("eh_offset", F.explode(F.array("below", "above"))), MESSAGE_ID)
-    offset, enqueued = F.col("eh_offset"), F.col("eh_enqueued_time")
-    return (
-        borders.join(messages)
-        .groupBy(
-            _PARTITION,
-            (F.col("below") + 1).alias("first_missing"),
-            (F.col("above") - 1).alias("last_missing"),
-            (F.col("above") - F.col("below") - 1).alias("missing_messages"),
-        )
-        .agg(
-            F.max(F.when(offset == F.col("below"), enqueued)).alias("before_time"),
-            F.min(F.when(offset == F.col("above"), enqueued)).alias("after_time"),
-        )
+    extent = named(first_missing="below + 1", last_missing="above - 1", missing_messages="above - below - 1")
+    times = named(
+        before_time="max(eh_enqueued_time) FILTER (WHERE eh_offset = below)",
+        after_time="min(eh_enqueued_time) FILTER (WHERE eh_offset = above)",
     )
+    borders = Lookup(gaps.selectExpr("*", "explode(array(below, above)) AS eh_offset"), MESSAGE_ID)
+    return borders.join(messages).groupBy(_PARTITION, *extent).agg(*times)
 
 
 def late_arrival_profile(events: DataFrame, silver: DataFrame, year: int) -> DataFrame:
-    """Events and flights by the days from the flight to its event, and how many Silver holds."""
-    days_late = F.datediff(utc_date("eh_enqueued_time"), scheduled_date(year))
+    """Events and flights by the days from the flight to its event, and how many of them Silver holds."""
+    days_late = f"datediff({ENQUEUE_DATE}, {scheduled_date(year)})"
     arrivals = (
         with_computed_once(usable_flights(events, KEY_FIELDS), "days_late", days_late)
-        .where(F.col("days_late").isNotNull())
+        .where("days_late IS NOT NULL")
         .groupBy(*BUSINESS_KEY, "days_late")
-        .agg(F.count("*").alias("event_rows"))
+        .count()
     )
-    held = silver.select(*BUSINESS_KEY, F.lit(True).alias("in_silver"))
-    so_far = Window.orderBy("days_late")
-    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    rows = F.sum("event_rows")
+    share = percent("sum(event_rows) OVER (ORDER BY days_late)", "sum(event_rows) OVER ()")
     return (
-        null_safe_join(arrivals, held, BUSINESS_KEY, "left")
+        null_safe_join(arrivals, silver.selectExpr(*BUSINESS_KEY, "true AS held"), BUSINESS_KEY, "left")
         .groupBy("days_late")
-        .agg(
-            rows.alias("event_rows"),
-            F.count("*").alias("flights"),
-            F.count("in_silver").alias("flights_in_silver"),
-        )
-        .withColumn("cumulative_pct", percent(rows.over(so_far), rows.over(overall)))
+        .agg(*named(event_rows="sum(count)", flights="count(*)", flights_in_silver="count(held)"))
+        .selectExpr("*", f"{share} AS cumulative_pct")
     )
 
 
 def _offset_words(messages: DataFrame, *key: str) -> DataFrame:
-    """The distinct offsets per key, 64 to a row: bit i of ``bits`` is offset 64 * ``word`` + i."""
-    bit = F.expr("shiftleft(1L, CAST(eh_offset & 63 AS INT))")
-    words = messages.groupBy(*key, F.shiftright("eh_offset", 6).alias("word"))
-    return words.agg(F.bit_or(bit).alias("bits"))
+    """The distinct offsets per key, 64 to a row: bit i of ``bits`` stands for the offset ``base`` + i."""
+    words = messages.groupBy(*key, *named(base="eh_offset & ~63L"))
+    return words.agg(*named(bits="bit_or(shiftleft(1L, int(eh_offset & 63)))"))

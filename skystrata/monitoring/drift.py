@@ -1,185 +1,174 @@
 """Schema drift: how the messages that arrive differ from the fields that Silver expects.
 
-A message is first reduced to its shape: the unknown names it has, the expected ones it lacks and
-the values that do not type. Only shapes are shuffled, never payloads, and a message counts once
-however often it was delivered.
+A message is first reduced to its shape: the unknown names it has, the expected ones it lacks and the values
+that do not type. Only shapes are shuffled, never payloads, and a message counts once however often it was
+delivered.
 """
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from skystrata.functions.numerals import is_blank, is_mismatch
-from skystrata.functions.times import utc_date
-from skystrata.monitoring.quality import ingest_date
+from skystrata.functions.sql import listed, named, quoted, text_array
+from skystrata.functions.times import ENQUEUE_DATE, INGEST_DATE
 from skystrata.operators.events import parse_messages, with_computed_once
 from skystrata.operators.newest import most_frequent
-from skystrata.schema import (
-    INTEGER_FIELDS,
-    LINEAGE,
-    MESSAGE_ID,
-    REQUIRED_FIELDS,
-    ROW_NUMBER,
-    SOURCE_FIELDS,
-    TEXT,
-    Field,
-)
+from skystrata.schema import LINEAGE, MESSAGE_ID, REQUIRED_FIELDS, ROW_NUMBER, SOURCE_FIELDS, TEXT, Field
 from skystrata.sources.scratch import materialize
 
 NO_DRIFT, ADDITIVE, BREAKING = "none", "additive", "breaking"
 
 
-def message_shapes(
-    messages: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS, with_values: bool = True
-) -> DataFrame:
-    """Each delivery's lineage, ``readable``, and arrays of names that are null if it is not.
+def name_shapes(messages: DataFrame, fields: Sequence[Field], values: Sequence[Field] = ()) -> DataFrame:
+    """Events with the text of ``values``, and arrays of their ``unknown`` and ``absent`` names.
 
-    ``unknown`` and ``absent`` compare names. With values, ``null_required`` lists the required
-    fields that are null, and ``blank`` and ``mismatched`` the integer fields that do not type.
+    Both arrays are null if the payload is not ``readable``. A field sent under an alias is not absent.
     """
-    integers = [field for field in fields if field.data_type != TEXT]
-    events = parse_messages(messages, list(dict.fromkeys([*REQUIRED_FIELDS, *integers])) if with_values else [])
-    named = with_computed_once(events, "names", F.when(F.col("readable"), F.json_object_keys("payload")))
-
-    known = [name for field in (*fields, ROW_NUMBER) for name in (field.source, *field.aliases)]
+    known = text_array(name for field in (*fields, ROW_NUMBER) for name in field.member_names)
     renamed = _sources_where(
         [field for field in fields if field.aliases],
-        lambda field: F.arrays_overlap("names", F.lit(list(field.aliases))),
+        lambda field: f"arrays_overlap(names, {text_array(field.aliases)})",
+    )
+    events = parse_messages(messages, values)
+    return with_computed_once(events, "names", "if(readable, json_object_keys(payload), NULL)").selectExpr(
+        "*",
+        f"array_except(names, {known}) AS unknown",
+        f"array_except({_sources(fields)}, names || {renamed}) AS absent",
     )
-    shape = {
-        "unknown": F.array_except("names", F.lit(known)),
-        "absent": F.array_except(F.lit([field.source for field in fields]), F.concat("names", renamed)),
-    }
-    if with_values:
-        shape["null_required"] = _sources_where(REQUIRED_FIELDS, lambda field: F.isnull(field.bronze))
-        shape["blank"] = _sources_where(integers, is_blank)
-        shape["mismatched"] = _sources_where(integers, is_mismatch)
-    lists = [F.when(F.col("readable"), names).alias(kind) for kind, names in shape.items()]
-    return named.select(*LINEAGE, "readable", *lists)
 
 
-def reason_codes(messages: DataFrame) -> DataFrame:
+def reason_codes(messages: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
     """One row per message and finding, so that operators can tell kinds of fault apart."""
-    findings = {
-        "parse_failure": F.when(~F.col("readable"), F.array(F.lit(None).cast(TEXT))),
-        "missing_required_field": F.col("null_required"),
-        "type_mismatch": F.col("mismatched"),
-        "contract_drift": F.col("unknown"),
-    }
-    by_reason = [
-        F.struct(F.lit(code).alias("reason_code"), names.alias("names")) for code, names in findings.items()
-    ]
+    null_required = _sources_where(REQUIRED_FIELDS, lambda field: f"readable AND {field.bronze} IS NULL")
+    findings = f"""stack(
+        4,
+        'parse_failure', if(readable, NULL, array(string(NULL))),
+        'missing_required_field', {null_required},
+        'type_mismatch', mismatched,
+        'contract_drift', unknown
+    ) AS (reason_code, field_names)"""
     return (
-        message_shapes(messages)
-        .select(*MESSAGE_ID, F.inline(F.array(*by_reason)))
-        .select(*MESSAGE_ID, "reason_code", F.explode("names").alias("field_name"))
+        name_shapes(messages, fields, [*REQUIRED_FIELDS, *_integers(fields)])
+        .selectExpr("*", f"{_sources_where(_integers(fields), is_mismatch)} AS mismatched")
+        .selectExpr(*MESSAGE_ID, findings)
+        .selectExpr(*MESSAGE_ID, "reason_code", "explode(field_names) AS field_name")
         .distinct()
     )
 
 
-def new_fields(messages: DataFrame) -> DataFrame:
+def new_fields(messages: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
     """Additive drift: each unknown top-level name, and when and how often it was sent."""
+    sightings = named(
+        messages="count(*)",
+        first_seen="min(eh_enqueued_time)",
+        last_seen="max(eh_enqueued_time)",
+        days_seen=f"count(DISTINCT {ENQUEUE_DATE})",
+    )
     return (
-        message_shapes(messages, with_values=False)
-        .select(*LINEAGE, F.explode_outer("unknown").alias("field_name"))
-        .where(F.col("field_name").isNotNull())
+        name_shapes(messages, fields)
+        .selectExpr(*LINEAGE, "explode_outer(unknown) AS field_name")
+        .where("field_name IS NOT NULL")
         .distinct()
         .groupBy("field_name")
-        .agg(
-            F.count("*").alias("messages"),
-            F.min("eh_enqueued_time").alias("first_seen"),
-            F.max("eh_enqueued_time").alias("last_seen"),
-            F.count_distinct(utc_date("eh_enqueued_time")).alias("days_seen"),
-        )
+        .agg(*sightings)
     )
 
 
-def missing_fields(messages: DataFrame) -> DataFrame:
+def missing_fields(messages: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
     """Per day, the source fields that some messages lack, and the name that may have replaced each.
 
-    A name is a candidate for a field if no message at all has both.
+    A name is a candidate for a field if every message that carries the name lacks the field.
     """
-    shapes = materialize(_daily_shapes(message_shapes(messages, with_values=False), "unknown", "absent"))
-    count = F.sum("messages")
-    each_absent = F.explode("absent").alias("field_name")
-    each_unknown = shapes.withColumn("name", F.explode("unknown"))
-
-    with_name = each_unknown.groupBy("name").agg(count.alias("carrying"))
-    without_field = each_unknown.select("*", each_absent).groupBy("name", "field_name")
-    candidates = without_field.agg(count.alias("carrying")).join(with_name, ["name", "carrying"], "semi")
+    shapes = materialize(_count_daily(name_shapes(messages, fields), "unknown", "absent"))
+    each_absent = "explode(absent) AS field_name"
+    each_unknown = shapes.selectExpr("*", "explode(unknown) AS name")
+
+    def count_by(rows: DataFrame, *key: str) -> DataFrame:
+        return rows.groupBy(*key).agg(*named(messages="sum(messages)"))
+
+    candidates = (
+        count_by(each_unknown.selectExpr("*", each_absent), "name", "field_name")
+        .join(count_by(each_unknown, "name"), ["name", "messages"], "semi")
+        .drop("messages")
+    )
     suggestions = (
-        each_unknown.groupBy("enqueue_date", "name")
-        .agg(count.alias("messages"))
+        count_by(each_unknown, "enqueue_date", "name")
         .join(candidates, "name")
         .groupBy("enqueue_date", "field_name")
-        .agg(most_frequent("name", "messages").alias("rename_candidate"))
+        .agg(*named(rename_candidate=most_frequent("name", "messages")))
     )
     return (
-        shapes.select("*", each_absent)
-        .groupBy("enqueue_date", "field_name")
-        .agg(count.alias("absent_messages"))
-        .join(shapes.groupBy("enqueue_date").agg(count.alias("messages")), "enqueue_date")
+        count_by(shapes.selectExpr("*", each_absent), "enqueue_date", "field_name")
+        .withColumnRenamed("messages", "absent_messages")
+        .join(count_by(shapes, "enqueue_date"), "enqueue_date")
         .join(suggestions, ["enqueue_date", "field_name"], "left")
-        .withColumn("vanished", F.col("absent_messages") == F.col("messages"))
-        .select("enqueue_date", "field_name", "messages", "absent_messages", "vanished", "rename_candidate")
+        .selectExpr(
+            "enqueue_date",
+            "field_name",
+            "messages",
+            "absent_messages",
+            "absent_messages = messages AS vanished",
+            "rename_candidate",
+        )
     )
 
 
-def type_mismatches(events: DataFrame) -> DataFrame:
+def type_mismatches(events: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
     """Type drift: per day and integer column of Bronze, the values that typing turns into null."""
-    columns = [field.bronze for field in INTEGER_FIELDS]
-    offending = [F.when(is_mismatch(field), F.col(field.bronze)) for field in INTEGER_FIELDS]
-    filled = [F.count_if(~is_blank(field)) for field in INTEGER_FIELDS]
-    # Grouping by the offending values folds all of a day's clean rows into one before unpivoting.
-    combinations = events.groupBy(
-        ingest_date(), *(value.alias(f"bad_{name}") for name, value in zip(columns, offending))
-    ).agg(F.count("*").alias("rows"), F.array(*filled).alias("filled"))
-    per_column = F.arrays_zip(
-        F.lit(columns).alias("column_name"),
-        F.array(*(f"bad_{name}" for name in columns)).alias("value"),
-        "filled",
+    integers = _integers(fields)
+    offending = {f"bad_{field.bronze}": f"if({is_mismatch(field)}, {field.bronze}, NULL)" for field in integers}
+    per_column = listed(
+        f"struct('{field.bronze}' AS column_name, {bad} AS value, count_if(NOT {is_blank(field)}) AS filled)"
+        for field, bad in zip(integers, offending)
+    )
+    figures = named(
+        filled_values="sum(filled)",
+        mismatches="sum(filled) FILTER (WHERE value IS NOT NULL)",
+        distinct_mismatches="count(DISTINCT value)",
+        example_value="min(value)",
     )
+    # Grouping by the offending values folds all of a day's clean rows into one before unpivoting.
     return (
-        combinations.select("ingest_date", "rows", F.inline(per_column))
-        .groupBy("ingest_date", "column_name", "value")
-        .agg(F.sum("rows").alias("rows"), F.sum("filled").alias("filled"))
+        events.select("*", *named(ingest_date=INGEST_DATE, **offending))
+        .groupBy("ingest_date", *offending)
+        .agg(*named(per_column=f"array({per_column})"))
+        .selectExpr("ingest_date", "inline_outer(per_column)")
         .groupBy("ingest_date", "column_name")
-        .agg(
-            F.sum("filled").alias("filled_values"),
-            F.sum(F.when(F.col("value").isNotNull(), F.col("rows"))).alias("mismatches"),
-            F.count("value").alias("distinct_mismatches"),
-            F.min("value").alias("example_value"),
-        )
-        .where(F.col("distinct_mismatches") > 0)
+        .agg(*figures)
+        .where("mismatches > 0")
     )
 
 
 def daily_schema(messages: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
     """The schema observed on each day: one row per expected field and per unknown name seen.
 
-    ``carrying`` counts the readable messages that have the name, and ``lacking`` those without an
-    expected one. ``typed_values`` and ``mismatches`` are zero for fields that are not integers.
+    ``carrying`` counts the readable messages that have the name, and ``lacking`` those without an expected
+    one. ``typed_values`` and ``mismatches`` are zero for fields that are not integers.
     """
-    expected = [field.source for field in fields]
-    name, count = F.col("field_name"), F.col("messages")
-    is_integer = name.isin([field.source for field in fields if field.data_type != TEXT])
-    absent, blank, mismatched = (F.array_contains(kind, name) for kind in ("absent", "blank", "mismatched"))
+    integers = _integers(fields)
+    shapes = name_shapes(messages, fields, integers).selectExpr(
+        "*",
+        f"{_sources_where(integers, is_blank)} AS blank",
+        f"{_sources_where(integers, is_mismatch)} AS mismatched",
+    )
 
-    def messages_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, count).otherwise(0))
+    def listing_it(names: str) -> str:
+        return f"sum(if(array_contains({names}, field_name), messages, 0))"
 
+    figures = named(
+        expected=f"array_contains({_sources(fields)}, field_name)",
+        carrying=f"sum(messages) - {listing_it('absent')}",
+        lacking=listing_it("absent"),
+        typed_values=listing_it("well_typed"),
+        mismatches=listing_it("mismatched"),
+    )
     return (
-        _daily_shapes(message_shapes(messages, fields), "unknown", "absent", "blank", "mismatched")
-        .withColumn("field_name", F.explode(F.concat(F.lit(expected), "unknown")))
+        _count_daily(shapes, "unknown", "absent", "blank", "mismatched")
+        .selectExpr("*", f"array_except({_sources(integers)}, blank || mismatched) AS well_typed")
+        .selectExpr("*", f"explode({_sources(fields)} || unknown) AS field_name")
         .groupBy("enqueue_date", "field_name")
-        .agg(
-            name.isin(expected).alias("expected"),
-            messages_where(~absent).alias("carrying"),
-            messages_where(absent).alias("lacking"),
-            messages_where(is_integer & ~blank & ~mismatched).alias("typed_values"),
-            messages_where(mismatched).alias("mismatches"),
-        )
+        .agg(*figures)
     )
 
 
@@ -188,41 +177,46 @@ def daily_verdicts(observed: DataFrame) -> DataFrame:
 
     A day is ``propagated`` if neither it nor an earlier day is breaking.
     """
-    findings = {
-        "new_fields": ~F.col("expected"),
-        "missing_fields": F.col("carrying") == 0,
-        "retyped_fields": F.col("mismatches") > F.col("typed_values"),
-    }
-    listings = [
-        F.array_join(F.sort_array(F.collect_list(F.when(found, F.col("field_name")))), ",").alias(kind)
-        for kind, found in findings.items()
-    ]
-    verdict = (
-        F.when(F.bool_or(findings["missing_fields"] | findings["retyped_fields"]), BREAKING)
-        .when(F.bool_or(findings["new_fields"]), ADDITIVE)
-        .otherwise(NO_DRIFT)
-    )
-    broken = F.bool_or(F.col("verdict") == BREAKING).over(Window.orderBy("enqueue_date"))
-    messages = F.max(F.col("carrying") + F.col("lacking"))
-    return (
-        observed.groupBy("enqueue_date")
-        .agg(messages.alias("messages"), *listings, verdict.alias("verdict"))
-        .withColumn("propagated", ~broken)
+    is_new, is_missing, is_retyped = "NOT expected", "carrying = 0", "mismatches > typed_values"
+
+    def names_where(condition: str) -> str:
+        return f"array_join(sort_array(collect_list(field_name) FILTER (WHERE {condition})), ',')"
+
+    figures = named(
+        messages="max(carrying + lacking)",
+        new_fields=names_where(is_new),
+        missing_fields=names_where(is_missing),
+        retyped_fields=names_where(is_retyped),
+        verdict=f"""CASE
+            WHEN bool_or({is_missing} OR {is_retyped}) THEN '{BREAKING}'
+            WHEN bool_or({is_new}) THEN '{ADDITIVE}'
+            ELSE '{NO_DRIFT}'
+        END""",
     )
+    propagated = f"bool_and(verdict != '{BREAKING}') OVER (ORDER BY enqueue_date) AS propagated"
+    return observed.groupBy("enqueue_date").agg(*figures).selectExpr("*", propagated)
 
 
-def _daily_shapes(shapes: DataFrame, *kinds: str) -> DataFrame:
-    """How many distinct readable messages had each shape on each day."""
+def _count_daily(shapes: DataFrame, *lists: str) -> DataFrame:
+    """How many distinct readable messages had each combination of ``lists`` on each day."""
     return (
         shapes.where("readable")
-        .select(*MESSAGE_ID, utc_date("eh_enqueued_time").alias("enqueue_date"), *kinds)
+        .selectExpr(*MESSAGE_ID, f"{ENQUEUE_DATE} AS enqueue_date", *lists)
         .distinct()
-        .groupBy("enqueue_date", *kinds)
-        .agg(F.count("*").alias("messages"))
+        .groupBy("enqueue_date", *lists)
+        .agg(*named(messages="count(*)"))
     )
 
 
-def _sources_where(fields: Sequence[Field], test: Callable[[Field], Column]) -> Column:
+def _integers(fields: Sequence[Field]) -> list[Field]:
+    return [field for field in fields if field.data_type != TEXT]
+
+
+def _sources(fields: Sequence[Field]) -> str:
+    return text_array(field.source for field in fields)
+
+
+def _sources_where(fields: Sequence[Field], test: Callable[[Field], str]) -> str:
     """The source names of the fields that pass a test."""
-    names = F.array(*(F.when(test(field), field.source) for field in fields))
-    return F.array_compact(names.cast("array<string>"))
+    names = listed(f"if({test(field)}, {quoted(field.source)}, NULL)" for field in fields)
+    return f"array_compact(CAST(array({names}) AS ARRAY<STRING>))"

@@ -1,10 +1,10 @@
 """Resends and corrections: how often flights and files arrive again, and what changed."""
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from skystrata.functions.ratios import exact
-from skystrata.monitoring.quality import ingest_date
+from skystrata.functions.sql import listed, named
+from skystrata.functions.times import INGEST_DATE
 from skystrata.operators.events import usable_flights
 from skystrata.operators.joins import Lookup
 from skystrata.operators.newest import group_by_key
@@ -19,16 +19,11 @@ _FINGERPRINT_LANES = 3
 
 def duplicate_profile(events: DataFrame) -> DataFrame:
     """Flights by their number of usable Bronze rows, and how many of them changed between rows."""
-    copies = F.col("copies")
     return (
         group_by_key(_versions(events), BUSINESS_KEY)
-        .agg(F.count("*").alias("copies"), (F.min("content") != F.max("content")).alias("changed"))
-        .groupBy(copies)
-        .agg(
-            F.count("*").alias("flights"),
-            F.sum(copies - 1).alias("surplus_rows"),
-            F.count_if("changed").alias("changed_flights"),
-        )
+        .agg(*named(copies="count(*)", changed="min(content) != max(content)"))
+        .groupBy("copies")
+        .agg(*named(flights="count(*)", surplus_rows="sum(copies - 1)", changed_flights="count_if(changed)"))
     )
 
 
@@ -36,19 +31,19 @@ def flight_version_history(events: DataFrame) -> DataFrame:
     """Each flight's versions with the time each was in force. An unchanged resend opens none."""
     return (
         OrderedGroups.of(_versions(events), BUSINESS_KEY, BRONZE_RECENCY, ignore_copies=True)
-        .previous(content_before=F.col("content"))
-        .where(~F.col("content").eqNullSafe(F.col("content_before")))
-        .running_sum(version_no=F.lit(1))
-        .following(valid_to=F.col("eh_enqueued_time"))
+        .previous(content_before="content")
+        .where("content IS DISTINCT FROM content_before")
+        .running_sum(version_no="1")
+        .following(valid_to="eh_enqueued_time")
         .rows()
-        .select(
+        .selectExpr(
             *BUSINESS_KEY,
-            F.col("version_no").cast("int"),
+            "int(version_no) AS version_no",
             "content.dep_delay_minutes",
             "content.arr_delay_minutes",
             "content.cancelled",
             *MESSAGE_ID,
-            F.col("eh_enqueued_time").alias("valid_from"),
+            "eh_enqueued_time AS valid_from",
             "valid_to",
         )
     )
@@ -57,17 +52,16 @@ def flight_version_history(events: DataFrame) -> DataFrame:
 def estimated_flights(events: DataFrame) -> DataFrame:
     """Distinct flights per day and to date from HyperLogLog sketches: Silver's expected size."""
     # Spark's hashes skip nulls, so which columns are null has to be hashed as well.
-    key_hash = F.xxhash64(*BUSINESS_KEY, *map(F.isnull, BUSINESS_KEY))
-    to_date = F.hll_union_agg("sketch").over(Window.orderBy("ingest_date"))
+    key_hash = f"xxhash64({listed(f'{name}, {name} IS NULL' for name in BUSINESS_KEY)})"
     return (
         usable_flights(events, KEY_FIELDS, keep=["ingest_ts"])
-        .groupBy(ingest_date())
-        .agg(F.count("*").alias("usable_rows"), F.hll_sketch_agg(key_hash, _SKETCH_SIZE_LOG2).alias("sketch"))
-        .select(
+        .groupBy(*named(ingest_date=INGEST_DATE))
+        .agg(*named(usable_rows="count(*)", sketch=f"hll_sketch_agg({key_hash}, {_SKETCH_SIZE_LOG2})"))
+        .selectExpr(
             "ingest_date",
             "usable_rows",
-            F.hll_sketch_estimate("sketch").alias("estimated_flights"),
-            F.hll_sketch_estimate(to_date).alias("estimated_flights_to_date"),
+            "hll_sketch_estimate(sketch) AS estimated_flights",
+            "hll_sketch_estimate(hll_union_agg(sketch) OVER (ORDER BY ingest_date)) AS estimated_flights_to_date",
         )
     )
 
@@ -75,51 +69,43 @@ def estimated_flights(events: DataFrame) -> DataFrame:
 def resent_files(lines: DataFrame) -> DataFrame:
     """Per CSV export: how many records an earlier file had, and the earliest file it is a copy of.
 
-    Records are compared by their SHA-256 digest, and files by sums over those digests, which ignore
-    the order of records but not their repeats. No two files are ever compared as a pair.
+    Records are compared by their SHA-256 digest, and files by sums over those digests, which ignore the
+    order of records but not their repeats. No two files are ever compared as a pair.
     """
-    headers = Lookup(lines.groupBy("file_id").agg(F.min("line_no").alias("header_no")), ["file_id"])
-    is_record = F.col("line_no") > F.col("header_no")
+    headers = Lookup(lines.groupBy("file_id").agg(*named(header_no="min(line_no)")), ["file_id"])
     digests = materialize(
         headers.join(lines)
-        .where(~is_record | (F.col("line_text") != ""))
-        .select("file_id", is_record.alias("is_record"), F.unhex(F.sha2("line_text", 256)).alias("digest"))
+        .where("line_no = header_no OR line_text != ''")
+        .selectExpr("file_id", "line_no > header_no AS is_record", "unhex(sha2(line_text, 256)) AS digest")
     )
-    lanes = [_digest_sum(lane) for lane in range(_FINGERPRINT_LANES)]
+    lanes = listed(f"sum({exact(f'xxhash64({lane}, is_record, digest)')})" for lane in range(_FINGERPRINT_LANES))
     files = materialize(
-        digests.groupBy("file_id").agg(
-            F.count_if("is_record").alias("record_count"), F.concat_ws(":", *lanes).alias("fingerprint")
-        )
+        digests.groupBy("file_id").agg(*named(record_count="count_if(is_record)", fingerprint=f"array({lanes})"))
     )
     first_sent = (
         digests.where("is_record")
         .groupBy("digest", "file_id")
-        .agg(F.count("*").alias("records"))
+        .count()
         .groupBy("digest")
-        .agg(F.min("file_id").alias("file_id"), F.min_by("records", "file_id").alias("records"))
+        .agg(*named(file_id="min(file_id)", records="min_by(count, file_id)"))
         .groupBy("file_id")
-        .agg(F.sum("records").alias("new_records"))
+        .agg(*named(new_records="sum(records)"))
     )
-    originals = files.groupBy("fingerprint").agg(F.min("file_id").alias("original"))
     return (
-        Lookup(originals, ["fingerprint"])
+        Lookup(files.groupBy("fingerprint").agg(*named(original="min(file_id)")), ["fingerprint"])
         .join(files)
         .join(first_sent, "file_id", "left")
-        .select(
+        .selectExpr(
             "file_id",
             "record_count",
-            (F.col("record_count") - F.coalesce("new_records", F.lit(0))).alias("records_seen_before"),
-            F.nullif("original", "file_id").alias("copy_of"),
+            "record_count - coalesce(new_records, 0) AS records_seen_before",
+            "nullif(original, file_id) AS copy_of",
         )
     )
 
 
 def _versions(events: DataFrame) -> DataFrame:
     """The usable rows as business key, recency and the other typed fields as ``content``."""
-    content = [field.silver for field in SOURCE_FIELDS if field.silver not in BUSINESS_KEY]
+    content = listed(field.silver for field in SOURCE_FIELDS if field.silver not in BUSINESS_KEY)
     flights = usable_flights(events, keep=BRONZE_RECENCY)
-    return flights.select(*BUSINESS_KEY, *BRONZE_RECENCY, F.struct(*content).alias("content"))
-
-
-def _digest_sum(lane: int) -> Column:
-    return F.sum(exact(F.xxhash64(F.lit(lane), "is_record", "digest")))
+    return flights.selectExpr(*BUSINESS_KEY, *BRONZE_RECENCY, f"struct({content}) AS content")

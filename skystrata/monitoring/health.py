@@ -5,17 +5,26 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skystrata.functions.times import utc_date
+from skystrata.functions.sql import listed, named
+from skystrata.functions.times import INGEST_DATE, utc_date
 from skystrata.monitoring.quality import is_unexpected_growth
+from skystrata.monitoring.runs import is_success_of
 from skystrata.operators.events import usable_flights
-from skystrata.operators.expectations import BRONZE_EXPECTATIONS
-from skystrata.schema import BUSINESS_KEY, GOLD_TASK, KEY_FIELDS, SILVER_TASK, SUCCESS, TASKS
+from skystrata.operators.expectations import IS_VALID
+from skystrata.schema import BUSINESS_KEY, GOLD_TASK, KEY_FIELDS, SILVER_TASK, TASKS
 from skystrata.sources.versioned_tables import VersionedTable
 
-_DAY = "check_date"
+# Conditions on the state at the end of a day. One that is null, for lack of rows to judge by, fails.
+CHECKS = {
+    "run_ok": "completed_on <= check_date",
+    "counts_ok": "bronze_rows > 0 AND flight_rows > 0",
+    "fresh_ok": "new_rows > 0",
+    "quarantine_ok": f"NOT {is_unexpected_growth('quarantined_rows', 'quarantined_day_before')}",
+    "order_ok": "gold_started >= silver_ended",
+}
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +43,8 @@ class Health:
 
 def check(events: DataFrame, task_runs: DataFrame, report: VersionedTable) -> Health:
     """Write the health report, and tell how the latest day fared."""
-    latest = report.read(report.replace(daily_health(events, task_runs))).orderBy(F.desc(_DAY)).first()
+    version = report.replace(daily_health(events, task_runs))
+    latest = report.read(version).orderBy(F.desc("check_date")).first()
     health = Health(latest.check_date, latest.failed_checks) if latest else Health(None, ["run_ok"])
     if not health.healthy:
         logger.warning("failed checks on %s: %s", health.check_date, ", ".join(health.failed_checks))
@@ -47,86 +57,58 @@ def daily_health(events: DataFrame, task_runs: DataFrame) -> DataFrame:
     The last run succeeded, the layers are filled, Bronze got rows, quarantine did not jump, and
     Gold was refreshed after Silver. ``failed_checks`` names those that do not hold.
     """
-    checks = {
-        "run_ok": F.col("completed_on") <= F.col(_DAY),
-        "counts_ok": (F.col("bronze_rows") > 0) & (F.col("flight_rows") > 0),
-        "fresh_ok": F.col("new_rows") > 0,
-        "quarantine_ok": ~is_unexpected_growth(F.col("quarantined_rows"), F.col("quarantined_day_before")),
-        "order_ok": F.col("gold_started") >= F.col("silver_ended"),
-    }
-    failed = F.array_compact(F.array(*(F.when(~F.col(name), name) for name in checks)))
+    verdicts = [f"({condition}) IS TRUE AS {name}" for name, condition in CHECKS.items()]
+    failures = listed(f"if({name}, NULL, '{name}')" for name in CHECKS)
     return (
         _state_at_end_of_day(events, task_runs)
-        .where("task_started")
+        .where("tasks_started > 0")
         .join(_completed_runs(task_runs), "run_id", "left")
-        .withColumns({name: F.coalesce(holds, F.lit(False)) for name, holds in checks.items()})
-        .select(_DAY, "bronze_rows", "flight_rows", "quarantined_rows", *checks)
-        .withColumns({"healthy": F.size(failed) == 0, "failed_checks": failed})
+        .selectExpr("check_date", "bronze_rows", "flight_rows", "quarantined_rows", *verdicts)
+        .selectExpr("*", f"{' AND '.join(CHECKS)} AS healthy", f"array_compact(array({failures})) AS failed_checks")
     )
 
 
 def _state_at_end_of_day(events: DataFrame, task_runs: DataFrame) -> DataFrame:
     """One row per day on which anything happened; the window runs over those days only."""
-    by_day = Window.orderBy(_DAY)
-    follows_directly = F.lag(_DAY).over(by_day) == F.date_sub(_DAY, 1)
-    daily = [_ingestion(events), _new_flights(events), _task_starts(task_runs), _task_ends(task_runs)]
-    return (
-        reduce(lambda left, right: left.join(right, _DAY, "full"), daily)
-        .fillna(0, ["new_rows", "new_flights", "quarantined_rows"])
-        .withColumns(
-            {
-                "bronze_rows": F.sum("new_rows").over(by_day),
-                "flight_rows": F.sum("new_flights").over(by_day),
-                "quarantined_day_before": F.when(follows_directly, F.lag("quarantined_rows").over(by_day)),
-                "run_id": F.max("last_task").over(by_day)["run_id"],
-                "gold_started": F.max("gold_started").over(by_day),
-                "silver_ended": F.max("silver_ended").over(by_day),
-            }
-        )
-    )
-
-
-def _ingestion(events: DataFrame) -> DataFrame:
-    return events.groupBy(utc_date("ingest_ts").alias(_DAY)).agg(
-        F.count("*").alias("new_rows"),
-        F.count_if(~BRONZE_EXPECTATIONS.all_met()).alias("quarantined_rows"),
+    so_far = "OVER (ORDER BY check_date)"
+    follows_directly = f"lag(check_date) {so_far} = check_date - 1"
+    return _daily_activity(events, task_runs).selectExpr(
+        "check_date",
+        "tasks_started",
+        "new_rows",
+        "quarantined_rows",
+        f"sum(new_rows) {so_far} AS bronze_rows",
+        f"sum(new_flights) {so_far} AS flight_rows",
+        f"if({follows_directly}, lag(quarantined_rows) {so_far}, 0) AS quarantined_day_before",
+        f"(max(last_task) {so_far}).run_id AS run_id",
+        f"max(gold_started) {so_far} AS gold_started",
+        f"max(silver_ended) {so_far} AS silver_ended",
     )
 
 
-def _new_flights(events: DataFrame) -> DataFrame:
-    return (
-        usable_flights(events, KEY_FIELDS, keep=["ingest_ts"])
-        .groupBy(*BUSINESS_KEY)
-        .agg(utc_date(F.min("ingest_ts")).alias(_DAY))
-        .groupBy(_DAY)
-        .agg(F.count("*").alias("new_flights"))
-    )
-
+def _daily_activity(events: DataFrame, task_runs: DataFrame) -> DataFrame:
+    def per_day(rows: DataFrame, day: str, **figures: str) -> DataFrame:
+        return rows.groupBy(*named(check_date=day)).agg(*named(**figures))
 
-def _task_starts(task_runs: DataFrame) -> DataFrame:
-    return task_runs.select(utc_date("started_at").alias(_DAY), F.lit(True).alias("task_started")).distinct()
-
-
-def _task_ends(task_runs: DataFrame) -> DataFrame:
-    successful_task = F.when(F.col("result_state") == SUCCESS, F.col("task_name"))
-    return (
-        task_runs.where(F.col("ended_at").isNotNull())
-        .groupBy(utc_date("ended_at").alias(_DAY))
-        .agg(
-            F.max(F.struct("ended_at", "task_run_id", "run_id")).alias("last_task"),
-            F.max(F.when(successful_task == GOLD_TASK, F.col("started_at"))).alias("gold_started"),
-            F.max(F.when(successful_task == SILVER_TASK, F.col("ended_at"))).alias("silver_ended"),
-        )
-    )
+    flights = usable_flights(events, KEY_FIELDS, keep=["ingest_ts"])
+    first_sightings = flights.groupBy(*BUSINESS_KEY).agg(*named(ingest_ts="min(ingest_ts)"))
+    activities = [
+        per_day(events, INGEST_DATE, new_rows="count(*)", quarantined_rows=f"count_if(NOT {IS_VALID})"),
+        per_day(first_sightings, INGEST_DATE, new_flights="count(*)"),
+        per_day(task_runs, utc_date("started_at"), tasks_started="count(*)"),
+        per_day(
+            task_runs.where("ended_at IS NOT NULL"),
+            utc_date("ended_at"),
+            last_task="max(struct(ended_at, task_run_id, run_id))",
+            gold_started=f"max(started_at) FILTER (WHERE {is_success_of(GOLD_TASK)})",
+            silver_ended=f"max(ended_at) FILTER (WHERE {is_success_of(SILVER_TASK)})",
+        ),
+    ]
+    return reduce(lambda left, right: left.join(right, "check_date", "full"), activities).fillna(0)
 
 
 def _completed_runs(task_runs: DataFrame) -> DataFrame:
     """The runs in which every task succeeded, with the day by which that was so."""
-    return (
-        task_runs.where((F.col("result_state") == SUCCESS) & F.col("task_name").isin(*TASKS))
-        .groupBy("run_id", "task_name")
-        .agg(F.min("ended_at").alias("succeeded_at"))
-        .groupBy("run_id")
-        .agg(F.count("succeeded_at").alias("tasks"), utc_date(F.max("succeeded_at")).alias("completed_on"))
-        .where(F.col("tasks") == len(TASKS))
-    )
+    first_successes = {task: f"min(ended_at) FILTER (WHERE {is_success_of(task)})" for task in TASKS}
+    completed = task_runs.groupBy("run_id").agg(*named(**first_successes)).dropna()
+    return completed.selectExpr("run_id", f"{utc_date(f'greatest({listed(TASKS)})')} AS completed_on")

@@ -1,23 +1,20 @@
 """Data quality of Bronze, by day of ingestion. Repeated rows count each time."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skystrata.functions.ratios import percent
-from skystrata.functions.times import utc_date
-from skystrata.operators.expectations import BRONZE_EXPECTATIONS, PROPOSED_EXPECTATIONS, Expectations
+from skystrata.functions.sql import listed, named, quoted
+from skystrata.functions.times import INGEST_DATE
+from skystrata.operators.expectations import IS_VALID, PROPOSED_EXPECTATIONS, Expectations
 from skystrata.schema import MESSAGE_ID, SOURCE_FIELDS
 
-GROWTH_FACTOR = 2
-
-
-def ingest_date() -> Column:
-    return utc_date("ingest_ts").alias("ingest_date")
-
 
-def is_unexpected_growth(count: Column, previous: Column) -> Column:
+def is_unexpected_growth(count: str, previous: str) -> str:
     """Whether a count more than doubled; a previous count of none is taken as one."""
-    return count > GROWTH_FACTOR * F.greatest(previous, F.lit(1))
+    return f"({count} > 2 * greatest({previous}, 1))"
 
 
 def bronze_preview(events: DataFrame, rows: int = 5) -> DataFrame:
@@ -27,56 +24,63 @@ def bronze_preview(events: DataFrame, rows: int = 5) -> DataFrame:
 
 def expectation_metrics(events: DataFrame, expectations: Expectations = PROPOSED_EXPECTATIONS) -> DataFrame:
     """Passes and failures per day and rule; ``failed_only`` counts rows that fail no other rule."""
-    failures = sum((~expectations.met(rule)).cast("int") for rule in expectations.rules)
-    metrics = [
-        F.struct(
-            F.lit(rule).alias("rule_name"),
-            F.count_if(expectations.met(rule)).alias("passed"),
-            F.count_if(~expectations.met(rule)).alias("failed"),
-            F.count_if(~expectations.met(rule) & (failures == 1)).alias("failed_only"),
-        )
-        for rule in expectations.rules
-    ]
-    daily = events.groupBy(ingest_date()).agg(F.array(*metrics).alias("metrics"))
-    return daily.select("ingest_date", F.inline("metrics"))
+    checks = {rule: expectations.met(rule) for rule in expectations.rules}
+    failures = " + ".join(f"int(NOT {met})" for met in checks.values())
+    metrics = (
+        f"""struct(
+            {quoted(rule)} AS rule_name,
+            count_if({met}) AS passed,
+            count_if(NOT {met}) AS failed,
+            count_if(NOT {met} AND {failures} = 1) AS failed_only
+        )"""
+        for rule, met in checks.items()
+    )
+    return _daily_rows(events, metrics)
 
 
 def feed_volumes(events: DataFrame) -> DataFrame:
     """All and quarantined rows per carrier and day; rows without a carrier are a feed too."""
-    return events.groupBy("op_unique_carrier", ingest_date()).agg(
-        F.count("*").alias("raw_rows"),
-        F.count_if(~BRONZE_EXPECTATIONS.all_met()).alias("quarantined_rows"),
-    )
+    feeds = events.groupBy("op_unique_carrier", *named(ingest_date=INGEST_DATE))
+    return feeds.agg(*named(raw_rows="count(*)", quarantined_rows=f"count_if(NOT {IS_VALID})"))
 
 
 def quarantine_growth(events: DataFrame) -> DataFrame:
     """Each carrier's quarantine day by day, flagging sudden rises, to find the feed that broke."""
-    by_day = Window.partitionBy("op_unique_carrier").orderBy("ingest_date")
-    today, previous = F.col("quarantined_rows"), F.col("previous_quarantined")
+    by_day = "OVER (PARTITION BY op_unique_carrier ORDER BY ingest_date)"
+    grew = is_unexpected_growth("quarantined_rows", "previous_quarantined")
     return (
         feed_volumes(events)
-        .withColumn("quarantine_total", F.sum(today).over(by_day))
-        .withColumn("previous_quarantined", F.lag(today).over(by_day))
-        .withColumn("unexpected_growth", previous.isNotNull() & is_unexpected_growth(today, previous))
+        .selectExpr(
+            "*",
+            f"sum(quarantined_rows) {by_day} AS quarantine_total",
+            f"lag(quarantined_rows) {by_day} AS previous_quarantined",
+        )
+        .selectExpr("*", f"previous_quarantined IS NOT NULL AND {grew} AS unexpected_growth")
     )
 
 
 def null_growth_profile(events: DataFrame) -> DataFrame:
     """Null and empty values per day and source field, beside the null share of the day before."""
-    profiles = [
-        F.struct(
-            F.lit(field.bronze).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(field.bronze)).alias("null_rows"),
-            F.count_if(F.col(field.bronze) == "").alias("empty_rows"),
-        )
+    profiles = (
+        f"""struct(
+            '{field.bronze}' AS column_name,
+            count(*) AS row_count,
+            count(*) - count({field.bronze}) AS null_rows,
+            count_if({field.bronze} = '') AS empty_rows
+        )"""
         for field in SOURCE_FIELDS
-    ]
-    by_day = Window.partitionBy("column_name").orderBy("ingest_date")
+    )
+    return (
+        _daily_rows(events, profiles)
+        .selectExpr("*", f"{percent('null_rows', 'row_count')} AS null_pct")
+        .selectExpr("*", "lag(null_pct) OVER (PARTITION BY column_name ORDER BY ingest_date) AS previous_null_pct")
+    )
+
+
+def _daily_rows(events: DataFrame, structs: Iterable[str]) -> DataFrame:
+    """One row per day and struct of aggregates. Unpivoting comes after aggregating, not before."""
     return (
-        events.groupBy(ingest_date())
-        .agg(F.array(*profiles).alias("profiles"))
-        .select("ingest_date", F.inline("profiles"))
-        .withColumn("null_pct", percent(F.col("null_rows"), F.col("row_count")))
-        .withColumn("previous_null_pct", F.lag("null_pct").over(by_day))
+        events.groupBy(*named(ingest_date=INGEST_DATE))
+        .agg(*named(figures=f"array({listed(structs)})"))
+        .selectExpr("ingest_date", "inline_outer(figures)")
     )

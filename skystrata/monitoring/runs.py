@@ -1,16 +1,16 @@
 """Audits of the workflow's log, alone and against what Bronze received.
 
-The log grows with the schedule and not with the data, by a few rows per run, so it is windowed
-freely. Bronze meets it only through ``span_join``.
+The log grows with the schedule and not with the data, by a few rows per run, so it is windowed freely.
+Bronze meets it only through ``span_join``.
 """
 
-from datetime import timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skystrata.functions.times import seconds_between, utc_date
-from skystrata.operators.expectations import BRONZE_EXPECTATIONS
+from skystrata.functions.sql import named
+from skystrata.functions.times import ENQUEUE_DATE, seconds_between
+from skystrata.operators.expectations import IS_VALID
 from skystrata.operators.joins import span_join
 from skystrata.schema import (
     BRONZE_TASK,
@@ -25,135 +25,115 @@ from skystrata.schema import (
     TASKS,
 )
 
-_INSTANT = timedelta(microseconds=1)
+
+def is_success_of(task: str) -> str:
+    """Whether a log row is a finished, successful attempt of the task."""
+    return f"(task_name = '{task}' AND result_state = '{SUCCESS}' AND ended_at IS NOT NULL)"
 
 
 def run_order_audit(task_runs: DataFrame, limit_seconds: float = TASK_LIMIT_SECONDS) -> DataFrame:
     """Whether each attempt ran too long, or started before its run's upstream task had succeeded."""
-    task, run = F.col("task_name"), Window.partitionBy("run_id")
-    out_of_order = F.lit(False)
-    for upstream, downstream in zip(TASKS, TASKS[1:]):
-        succeeded = (task == upstream) & (F.col("result_state") == SUCCESS)
-        ready_at = F.min(F.when(succeeded, F.col("ended_at"))).over(run)
-        out_of_order |= (task == downstream) & F.coalesce(ready_at > F.col("started_at"), F.lit(True))
+
+    def started_early(upstream: str, task: str) -> str:
+        ready_at = f"min(if({is_success_of(upstream)}, ended_at, NULL)) OVER (PARTITION BY run_id)"
+        return f"task_name = '{task}' AND ({ready_at} <= started_at) IS NOT TRUE"
+
     duration = seconds_between("started_at", "ended_at")
-    return task_runs.where(~F.col("result_state").eqNullSafe(SKIPPED)).select(
+    return task_runs.where(f"result_state IS DISTINCT FROM '{SKIPPED}'").selectExpr(
         "task_run_id",
         "run_id",
         "task_name",
-        duration.alias("duration_seconds"),
-        (duration > limit_seconds).alias("over_limit"),
-        out_of_order.alias("out_of_order"),
+        f"{duration} AS duration_seconds",
+        f"{duration} > {limit_seconds} AS over_limit",
+        f"{' OR '.join(started_early(*pair) for pair in pairwise(TASKS))} AS out_of_order",
     )
 
 
 def runs_without_new_data(task_runs: DataFrame, events: DataFrame) -> DataFrame:
-    """For each successful ingest, the rows it captured and the messages it captured first."""
-    ingests = _successes(task_runs, BRONZE_TASK)
-    first_captures = events.groupBy(*MESSAGE_ID).agg(F.min("ingest_ts").alias("ingest_ts"))
-    captures = (
-        events.groupBy("ingest_ts")
-        .agg(F.count("*").alias("rows_ingested"))
-        .unionByName(
-            first_captures.groupBy("ingest_ts").agg(F.count("*").alias("new_messages")),
-            allowMissingColumns=True,
-        )
-    )
-    spans = ingests.select(
-        "task_run_id", F.col("started_at").alias("span_start"), (F.col("ended_at") + _INSTANT).alias("span_end")
-    )
-    counts = ["rows_ingested", "new_messages"]
+    """For each successful ingest, the rows it captured and the messages it was the first to capture."""
+    ingests = task_runs.where(is_success_of(BRONZE_TASK))
+    spans = ingests.selectExpr("task_run_id", "started_at AS span_start", f"{_just_after('ended_at')} AS span_end")
+    captures = events.selectExpr("ingest_ts", "false AS is_first")
+    first_captures = events.groupBy(*MESSAGE_ID).agg(*named(ingest_ts="min(ingest_ts)", is_first="true"))
     totals = (
-        span_join(captures, "ingest_ts", spans)
+        span_join(captures.unionByName(first_captures.drop(*MESSAGE_ID)), "ingest_ts", spans)
         .groupBy("task_run_id")
-        .agg(*(F.sum(name).alias(name) for name in counts))
+        .agg(*named(rows_ingested="count_if(NOT is_first)", new_messages="count_if(is_first)"))
     )
     return (
         ingests.select("task_run_id", "run_id", "started_at")
         .join(totals, "task_run_id", "left")
-        .fillna(0, counts)
-        .withColumn("no_new_data", F.col("new_messages") == 0)
+        .fillna(0)
+        .selectExpr("*", "new_messages = 0 AS no_new_data")
     )
 
 
 def workflow_incidents(task_runs: DataFrame, events: DataFrame) -> DataFrame:
     """Each unbroken series of a task's failures, and the messages enqueued until it recovered."""
-    failed = F.col("result_state") != SUCCESS
-    earlier = (
-        Window.partitionBy("task_name")
-        .orderBy("started_at", "task_run_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
     # A series of failures and the success that ends it have the same number of earlier successes.
+    series = """count_if(NOT failed) OVER (
+        PARTITION BY task_name ORDER BY started_at, task_run_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    )"""
+    figures = {
+        "started_at": "min(started_at)",
+        "recovered_at": "max(ended_at) FILTER (WHERE NOT failed)",
+        "failed_attempts": "count_if(failed)",
+        "runs_affected": "count(DISTINCT if(failed, run_id, NULL))",
+    }
     incidents = (
-        task_runs.where(F.col("ended_at").isNotNull() & F.col("result_state").isin(SUCCESS, FAILED, CANCELED))
-        .withColumn("earlier_successes", F.count_if(~failed).over(earlier))
-        .groupBy("task_name", "earlier_successes")
-        .agg(
-            F.min_by("task_run_id", F.struct("started_at", "task_run_id")).alias("first_task_run_id"),
-            F.min("started_at").alias("started_at"),
-            F.max(F.when(~failed, F.col("ended_at"))).alias("recovered_at"),
-            F.count_if(failed).alias("failed_attempts"),
-            F.count_distinct(F.when(failed, F.col("run_id"))).alias("runs_affected"),
-        )
-        .where(F.col("failed_attempts") > 0)
-        .drop("earlier_successes")
-    )
-    spans = incidents.select(
-        "first_task_run_id", F.col("started_at").alias("span_start"), F.col("recovered_at").alias("span_end")
+        task_runs.where(f"ended_at IS NOT NULL AND result_state IN ('{SUCCESS}', '{FAILED}', '{CANCELED}')")
+        .selectExpr("*", f"result_state != '{SUCCESS}' AS failed")
+        .selectExpr("*", f"{series} AS series")
+        .groupBy("task_name", "series")
+        .agg(*named(first_task_run_id="min_by(task_run_id, struct(started_at, task_run_id))", **figures))
+        .where("failed_attempts > 0")
+        .select("first_task_run_id", "task_name", *figures)
     )
+    spans = incidents.selectExpr("first_task_run_id", "started_at AS span_start", "recovered_at AS span_end")
     held = (
         span_join(events, "eh_enqueued_time", spans)
         .groupBy("first_task_run_id")
-        .agg(F.count_distinct(*MESSAGE_ID).alias("messages_held"))
+        .agg(*named(messages_held="count(DISTINCT eh_partition_id, eh_offset)"))
     )
-    return incidents.join(held, "first_task_run_id", "left").fillna(0, ["messages_held"])
+    return incidents.join(held, "first_task_run_id", "left").fillna(0)
 
 
 def event_to_gold_latency(task_runs: DataFrame, events: DataFrame) -> DataFrame:
     """Per day of enqueueing, how long valid messages took to reach Gold, and how many still wait.
 
-    A message counts by its first capture. It is in Silver when the first merge started since has
-    ended, and in Gold when the first refresh started after that has ended.
+    A message counts by its first capture. It is in Silver when the first merge started since has ended, and
+    in Gold when the first refresh started after that has ended.
     """
     merges = _finish_times(task_runs, SILVER_TASK).toDF("captured_from", "captured_until", "silver_time")
-    paths = span_join(merges, "silver_time", _finish_times(task_runs, GOLD_TASK)).select(
-        F.col("captured_from").alias("span_start"),
-        F.col("captured_until").alias("span_end"),
-        F.col("finish_time").alias("gold_time"),
+    paths = span_join(merges, "silver_time", _finish_times(task_runs, GOLD_TASK)).selectExpr(
+        "captured_from AS span_start", "captured_until AS span_end", "finish_time AS gold_time"
     )
-    messages = (
-        events.groupBy(*MESSAGE_ID)
-        .agg(
-            F.min("ingest_ts").alias("captured_at"),
-            F.min_by("eh_enqueued_time", "ingest_ts").alias("enqueued_at"),
-            F.min_by(BRONZE_EXPECTATIONS.all_met(), "ingest_ts").alias("valid"),
-        )
-        .where("valid")
+    first_capture = named(
+        captured_at="min(ingest_ts)",
+        eh_enqueued_time="min_by(eh_enqueued_time, ingest_ts)",
+        valid=f"min_by({IS_VALID}, ingest_ts)",
     )
-    latency = seconds_between("enqueued_at", "gold_time")
-    return (
-        span_join(messages, "captured_at", paths, "left")
-        .groupBy(utc_date("enqueued_at").alias("enqueue_date"))
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_if(F.col("gold_time").isNull()).alias("pending_messages"),
-            F.avg(latency).alias("avg_latency_seconds"),
-            F.max(latency).alias("max_latency_seconds"),
-        )
+    latency = seconds_between("eh_enqueued_time", "gold_time")
+    figures = named(
+        messages="count(*)",
+        pending_messages="count_if(gold_time IS NULL)",
+        avg_latency_seconds=f"avg({latency})",
+        max_latency_seconds=f"max({latency})",
     )
-
-
-def _successes(task_runs: DataFrame, task: str) -> DataFrame:
-    succeeded = (F.col("result_state") == SUCCESS) & F.col("ended_at").isNotNull()
-    return task_runs.where((F.col("task_name") == task) & succeeded)
+    messages = events.groupBy(*MESSAGE_ID).agg(*first_capture).where("valid")
+    traced = span_join(messages, "captured_at", paths, "left")
+    return traced.groupBy(*named(enqueue_date=ENQUEUE_DATE)).agg(*figures)
 
 
 def _finish_times(task_runs: DataFrame, task: str) -> DataFrame:
     """Disjoint spans of time, each with the earliest end of a success that starts then or later."""
-    latest_first = Window.partitionBy("task_name").orderBy(F.desc("started_at"))
-    return _successes(task_runs, task).select(
-        (F.lead("started_at").over(latest_first) + _INSTANT).alias("span_start"),
-        (F.col("started_at") + _INSTANT).alias("span_end"),
-        F.min("ended_at").over(latest_first).alias("finish_time"),
+    latest_first = "OVER (PARTITION BY task_name ORDER BY started_at DESC)"
+    return task_runs.where(is_success_of(task)).selectExpr(
+        f"lead({_just_after('started_at')}) {latest_first} AS span_start",
+        f"{_just_after('started_at')} AS span_end",
+        f"min(ended_at) {latest_first} AS finish_time",
     )
+
+
+def _just_after(timestamp: str) -> str:
+    return f"timestamp_micros(unix_micros({timestamp}) + 1)"

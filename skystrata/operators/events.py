@@ -3,17 +3,16 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
 from skystrata.functions.numerals import typed
-from skystrata.operators.expectations import BRONZE_EXPECTATIONS
+from skystrata.functions.sql import listed, quoted
+from skystrata.operators.expectations import IS_VALID
 from skystrata.schema import (
     BOOLEAN,
     EVENT_FIELDS,
     LINEAGE,
-    MESSAGE_SCHEMA,
     REQUIRED_FIELDS,
     SOURCE_FIELDS,
     TEXT,
@@ -22,82 +21,73 @@ from skystrata.schema import (
     schema_of,
 )
 
+# Only usable events reach Silver: the valid ones whose month is a number.
+IS_USABLE = f"({IS_VALID} AND {typed(*fields_named('month_num'))} IS NOT NULL)"
+
 # A member name that no producer can know.
 _MARK = f"m{uuid.uuid4().hex[:16]}"
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "damage",
-}
+_STRICT_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'damage'
+)"""
 
 
-def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+def with_computed_once(rows: DataFrame, name: str, value: str) -> DataFrame:
     """Add a costly column that Catalyst must not copy into the filters and lambdas that use it."""
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.selectExpr("*", f"explode(array({value})) AS {name}")
 
 
 def with_members(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Parse each payload once, adding ``readable`` and the members that ``field_text`` reads.
 
-    A payload is readable if it is exactly one well-formed JSON object. ``from_json`` alone ignores
-    whatever follows the first value, so the payload is parsed as the first of two array elements
-    and is readable only if the second comes back too. Of a repeated member the last counts.
+    A payload is readable if it is exactly one well-formed JSON object. ``from_json`` alone ignores whatever
+    follows the first value, so the payload is parsed as the first of two array elements, and is readable
+    only if the second comes back too. Of a repeated member the last counts.
     """
-    names = dict.fromkeys(name for field in fields for name in (field.source, *field.aliases))
+    names = dict.fromkeys(name for field in fields for name in field.member_names)
     element = schema_of(**dict.fromkeys(names, TEXT), **{_MARK: BOOLEAN})
     envelope = schema_of(**{_MARK: ArrayType(element)}, damage=TEXT)
-    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), "payload", F.lit(f',{{"{_MARK}":true}}]}}'))
-    parsed = with_computed_once(messages, "_parsed", F.from_json(wrapped, envelope, _STRICT_JSON))
+    opening, closing = f'{{"{_MARK}":[', f',{{"{_MARK}":true}}]}}'
+    parse = f"from_json('{opening}' || payload || '{closing}', {quoted(envelope.json())}, {_STRICT_JSON})"
 
-    elements, damage = F.col("_parsed")[_MARK], F.col("_parsed.damage")
-    intact = damage.isNull() & F.get(elements, 0).isNotNull() & F.get(elements, 1)[_MARK]
-    event = F.when(F.col("readable"), F.slice(elements, 1, 1))
+    elements = f"parsed.{_MARK}"
+    intact = f"parsed.damage IS NULL AND get({elements}, 0) IS NOT NULL AND get({elements}, 1).{_MARK}"
+    members = listed(map(_member_column, [*names, _MARK]))
     return (
-        parsed.withColumn("readable", F.coalesce(intact, F.lit(False)))
-        .select("*", F.inline_outer(event).alias(*map(_member_column, names), _MARK))
-        .drop("_parsed", _MARK)
+        with_computed_once(messages.selectExpr(*LINEAGE, "payload"), "parsed", parse)
+        .selectExpr("*", f"coalesce({intact}, false) AS readable")
+        .selectExpr("*", f"inline_outer(if(readable, slice({elements}, 1, 1), NULL)) AS ({members})")
     )
 
 
-def field_text(field: Field) -> Column:
+def field_text(field: Field) -> str:
     """A field's text in the result of ``with_members``, after aliases and spellings."""
-    text = F.coalesce(*map(_member_column, (field.source, *field.aliases)))
+    text = f"coalesce({listed(map(_member_column, field.member_names))})"
     if not field.spellings:
         return text
-    meanings = F.create_map(*(F.lit(word) for pair in field.spellings for word in pair))
-    return F.coalesce(F.try_element_at(meanings, text), text)
+    meanings = " ".join(f"WHEN {quoted(sent)} THEN {quoted(meant)}" for sent, meant in field.spellings)
+    return f"CASE {text} {meanings} ELSE {text} END"
 
 
 def parse_messages(messages: DataFrame, fields: Sequence[Field] = EVENT_FIELDS) -> DataFrame:
     """Messages as events: lineage, ``payload``, ``readable`` and each field under its Bronze name.
 
-    A field is a string member's content or another value's JSON text. It is null if the member is
-    null or absent, or the payload unreadable.
+    A field is a string member's content or another value's JSON text. It is null if the member is null or
+    absent, or the payload unreadable.
     """
-    texts = [field_text(field).alias(field.bronze) for field in fields]
-    message = MESSAGE_SCHEMA.names
-    return with_members(messages.select(*message), fields).select(*message, "readable", *texts)
-
-
-def is_usable() -> Column:
-    """Whether an event may enter Silver: it meets the expectations and its month is a number."""
-    (month,) = fields_named("month_num")
-    return BRONZE_EXPECTATIONS.all_met() & typed(month).isNotNull()
+    texts = {field.bronze: f"{field_text(field)} AS {field.bronze}" for field in fields}
+    return with_members(messages, fields).selectExpr(*LINEAGE, "payload", "readable", *texts.values())
 
 
 def usable_flights(
     events: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS, keep: Sequence[str] = LINEAGE
 ) -> DataFrame:
     """The usable events, with ``fields`` typed and named as in Silver and ``keep`` unchanged."""
-    return events.where(is_usable()).select(
-        *(typed(field).alias(field.silver) for field in fields), *keep
-    )
+    return events.where(IS_USABLE).selectExpr(*(f"{typed(field)} AS {field.silver}" for field in fields), *keep)
 
 
 def message_flights(messages: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
     """The usable messages as typed flights with their lineage, parsing only what is needed."""
-    needed = {field.source: field for field in (*REQUIRED_FIELDS, *fields)}
-    return usable_flights(parse_messages(messages, list(needed.values())), fields)
+    return usable_flights(parse_messages(messages, [*REQUIRED_FIELDS, *fields]), fields)
 
 
 def _member_column(name: str) -> str:

@@ -1,12 +1,11 @@
 """Named row-level rules that decide between the valid path and quarantine."""
 
-import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
+
+from skystrata.functions.sql import by_name, quoted
 
 
 @dataclass(frozen=True)
@@ -16,21 +15,20 @@ class Expectations:
     rules: Mapping[str, str]
     reason: str
 
-    def met(self, rule: str) -> Column:
-        """Whether a row meets one rule. A null condition fails, so every row has one route."""
-        return F.coalesce(F.expr(self.rules[rule]), F.lit(False))
+    def met(self, rule: str) -> str:
+        """Whether a row meets one rule. A null condition fails, so every row has exactly one route."""
+        return f"coalesce({self.rules[rule]}, false)"
 
-    def all_met(self) -> Column:
-        return reduce(operator.and_, map(self.met, self.rules))
+    def all_met(self) -> str:
+        return f"({' AND '.join(map(self.met, self.rules))})"
 
     def valid(self, rows: DataFrame) -> DataFrame:
         return rows.where(self.all_met())
 
     def quarantined(self, rows: DataFrame) -> DataFrame:
         """The rows that ``valid`` leaves out, with the reason and the time of routing."""
-        return rows.where(~self.all_met()).withColumns(
-            {"quarantine_reason": F.lit(self.reason), "quarantine_ts": F.current_timestamp()}
-        )
+        explanation = by_name(quarantine_reason=quoted(self.reason), quarantine_ts="current_timestamp()")
+        return rows.where(f"NOT {self.all_met()}").withColumns(explanation)
 
 
 # Structural checks only: empty or non-numeric text is not null, and passes.
@@ -42,6 +40,7 @@ BRONZE_EXPECTATIONS = Expectations(
     },
     reason="Failed bronze validation: null MONTH, ORIGIN, or DEST",
 )
+IS_VALID = BRONZE_EXPECTATIONS.all_met()
 
 # Measured but not enforced, to show what demanding a day would add to quarantine.
 PROPOSED_EXPECTATIONS = Expectations(

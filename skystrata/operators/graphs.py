@@ -11,9 +11,10 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skystrata.functions.sql import named
 from skystrata.operators.joins import Lookup
 from skystrata.session import GRAPH_BLOCK_EDGES
 from skystrata.sources.scratch import materialize
@@ -21,9 +22,7 @@ from skystrata.sources.scratch import materialize
 Settle = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
-def walk_shares(
-    nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-11
-) -> DataFrame:
+def walk_shares(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-11) -> DataFrame:
     """Add to each ``node`` its long-run ``share`` of a random walk with jumps (PageRank).
 
     An edge has a ``source``, a ``target`` and the ``weight`` with which the source chooses it.
@@ -39,19 +38,14 @@ def walk_shares(
                 return updated
             visits = updated
 
-    visits = _spread(
-        nodes.withColumn("value", F.lit(1.0)),
-        edges.withColumn("weight", F.col("weight") * damping),
-        message=F.col("value") * F.col("weight"),
-        combine=F.sum,
-        settle=settle,
-        tolerance=tolerance,
-    )
-    total = visits.agg(F.sum("value")).scalar()
-    return _attach(nodes, visits, "share", F.col("value") / total)
+    seeded = nodes.selectExpr("node", "1D AS value")
+    damped = edges.selectExpr("source", "target", f"weight * {damping}D AS weight")
+    visits = _spread(seeded, damped, "value * weight", "sum", settle, tolerance)
+    shares = visits.withColumn("total", visits.agg(F.sum("value")).scalar())
+    return _attach(nodes, shares, "value / total AS share")
 
 
-def hop_counts(nodes: DataFrame, edges: DataFrame, is_start: Column) -> DataFrame:
+def hop_counts(nodes: DataFrame, edges: DataFrame, is_start: str) -> DataFrame:
     """Add to each ``node`` the fewest ``hops`` from a start node, null if there is no path."""
 
     def settle(start, source, target, weight):
@@ -60,30 +54,20 @@ def hop_counts(nodes: DataFrame, edges: DataFrame, is_start: Column) -> DataFram
             np.minimum.at(hops, target[shorter], hops[source[shorter]] + weight[shorter])
         return hops
 
-    hops = _spread(
-        nodes.withColumn("value", F.when(is_start, 0.0).otherwise(math.inf)),
-        edges.withColumn("weight", F.lit(1.0)),
-        message=F.col("value") + F.col("weight"),
-        combine=F.min,
-        settle=settle,
-        tolerance=0.0,
-    )
-    return _attach(nodes, hops, "hops", F.when(F.col("value") < math.inf, F.col("value")).cast("int"))
+    seeded = nodes.selectExpr("node", f"if({is_start}, 0D, double('inf')) AS value")
+    steps = edges.selectExpr("source", "target", "1D AS weight")
+    hops = _spread(seeded, steps, "value + weight", "min", settle, tolerance=0.0)
+    return _attach(nodes, hops, "try_cast(value AS INT) AS hops")
 
 
 def _spread(
-    nodes: DataFrame,
-    edges: DataFrame,
-    message: Column,
-    combine: Callable[[str], Column],
-    settle: Settle,
-    tolerance: float,
+    nodes: DataFrame, edges: DataFrame, message: str, combine: str, settle: Settle, tolerance: float
 ) -> DataFrame:
-    """The ``value`` per node ``label`` at which combining seeds and messages changes nothing."""
+    """The ``value`` per node ``label`` at which combining its seed and its messages changes nothing."""
     blocks = max(1, math.ceil(edges.count() / GRAPH_BLOCK_EDGES.value(edges.sparkSession)))
 
-    def block_of(label: str) -> Column:
-        return F.pmod(F.xxhash64(label), blocks)
+    def block_of(label: str) -> str:
+        return f"pmod(xxhash64({label}), {blocks})"
 
     def settle_block(starts: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
         position = pd.Index(starts["label"]).get_indexer
@@ -91,37 +75,30 @@ def _spread(
         values = settle(starts["value"].to_numpy(), source, target, links["weight"].to_numpy(float))
         return starts.assign(value=values)
 
-    seeds = nodes.select(_label("node").alias("label"), "value")
-    edges = edges.select(_label("source").alias("source"), _label("target").alias("target"), "weight")
-    is_inner = block_of("source") == block_of("target")
-    inner = edges.where(is_inner).groupBy(block_of("target"))
+    seeds = nodes.selectExpr(f"{_label('node')} AS label", "value")
+    edges = edges.selectExpr(f"{_label('source')} AS source", f"{_label('target')} AS target", "weight")
+    inner = edges.where(f"{block_of('source')} = {block_of('target')}")
+    crossing = edges.where(f"{block_of('source')} != {block_of('target')}")
 
     def sweep(starts: DataFrame) -> DataFrame:
-        paired = starts.groupBy(block_of("label")).cogroup(inner)
+        paired = starts.groupBy(F.expr(block_of("label"))).cogroup(inner.groupBy(F.expr(block_of("target"))))
         return materialize(paired.applyInPandas(settle_block, "label string, value double"))
 
     values = sweep(seeds)
     settled = blocks == 1
     while not settled:
-        crossing = Lookup(values, ["label"]).join(edges.where(~is_inner), on=["source"])
-        inflow = crossing.select(F.col("target").alias("label"), message.alias("value"))
-        starts = seeds.unionByName(inflow).groupBy("label").agg(combine("value").alias("value"))
+        inflow = Lookup(values, ["label"]).join(crossing, on=["source"]).selectExpr("target", message)
+        starts = seeds.union(inflow).groupBy("label").agg(*named(value=f"{combine}(value)"))
         earlier, values = values, sweep(starts)
-        settled = _agree(earlier, values, tolerance)
+        moved = f"value != earlier AND abs(value - earlier) > {tolerance}D * value"
+        settled = values.join(earlier.toDF("label", "earlier"), "label").where(moved).isEmpty()
     return values
 
 
-def _agree(earlier: DataFrame, later: DataFrame, tolerance: float) -> bool:
-    value, before = F.col("value"), F.col("before")
-    moved = (value != before) & (F.abs(value - before) > tolerance * value)
-    return later.join(earlier.withColumnRenamed("value", "before"), "label").where(moved).isEmpty()
-
-
-def _label(node: str) -> Column:
+def _label(node: str) -> str:
     """A node of any type as text, which pandas can index."""
-    return F.to_json(F.array(node))
+    return f"to_json(array({node}))"
 
 
-def _attach(nodes: DataFrame, values: DataFrame, name: str, result: Column) -> DataFrame:
-    joined = nodes.join(values, _label("node") == F.col("label"))
-    return joined.select(*nodes.columns, result.alias(name))
+def _attach(nodes: DataFrame, values: DataFrame, result: str) -> DataFrame:
+    return nodes.join(values, F.expr(f"{_label('node')} = label")).selectExpr(*nodes.columns, result)

@@ -7,24 +7,22 @@ n / (counters + 1) below it, however the rows were batched.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skystrata.functions.sql import named
 
-def add_to_summary(
-    summary: DataFrame, rows: DataFrame, key: Sequence[str], counters: int
-) -> DataFrame:
+
+def add_to_summary(summary: DataFrame, rows: DataFrame, key: Sequence[str], counters: int) -> DataFrame:
     """A summary of ``key`` and ``estimated_rows`` after also counting ``rows``."""
-    largest = (
-        rows.select(*key, F.lit(1).cast("bigint").alias("estimated_rows"))
+    toll = f"if(count(*) OVER () > {counters}, min(counted) OVER (), 0)"
+    return (
+        rows.selectExpr(*key, "1L AS estimated_rows")
         .unionByName(summary)
         .groupBy(*key)
-        .agg(F.sum("estimated_rows").alias("estimated_rows"))
-        .orderBy(F.desc("estimated_rows"), *key)
+        .agg(*named(counted="sum(estimated_rows)"))
+        .orderBy(F.desc("counted"), *key)
         .limit(counters + 1)
+        .selectExpr(*key, f"counted - {toll} AS estimated_rows")
+        .where("estimated_rows > 0")
     )
-    kept = Window.partitionBy()
-    overflows = F.count("*").over(kept) > counters
-    toll = F.when(overflows, F.min("estimated_rows").over(kept)).otherwise(0)
-    reduced = largest.withColumn("estimated_rows", F.col("estimated_rows") - toll)
-    return reduced.where(F.col("estimated_rows") > 0)

@@ -1,13 +1,12 @@
 """Joins in which null keys match and no single key can overload a task."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
+from skystrata.functions.sql import named
 from skystrata.functions.times import utc_day_number
 from skystrata.session import BROADCAST_BYTES
 from skystrata.sources.scratch import materialize
@@ -18,75 +17,63 @@ _SPAN_BUCKETS = 512
 
 
 def null_safe_join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    condition: Column | None = None,
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", condition: str = "true"
 ) -> DataFrame:
     """Join on equally named columns, null matching null, and keep the left side's key columns."""
-    renamed = {name: f"_right_{name}" for name in on}
-    tests = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in renamed.items()]
-    if condition is not None:
-        tests.append(condition)
-    joined = left.join(right.withColumnsRenamed(renamed), reduce(operator.and_, tests), how)
-    return joined.drop(*renamed.values())
+    twins = {name: f"_right_{name}" for name in on}
+    same_key = " AND ".join(f"{name} <=> {twin}" for name, twin in twins.items())
+    joined = left.join(right.withColumnsRenamed(twins), F.expr(f"{same_key} AND ({condition})"), how)
+    return joined.drop(*twins.values())
 
 
 class Lookup:
     """A table to be joined to many rows, of which a large share may have the same key.
 
-    It is computed once and measured. If it is within the broadcast limit, the rows are never
-    shuffled. If not, the join is salted, which spreads each key over many tasks.
+    It is computed once and measured. If it is within the broadcast limit, the rows are never shuffled. If
+    not, the join is salted, which spreads each key over many tasks.
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
         size = Observation()
-        row_bytes = sum(map(_bytes_of, table.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("bigint"))
-        self.table = materialize(table.observe(size, F.sum(row_bytes).alias("bytes")))
-        self._key = list(key)
-        self._fits = (size.get["bytes"] or 0) <= BROADCAST_BYTES.value(table.sparkSession)
+        row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_bytes_of, table.schema)])
+        self.table = materialize(table.observe(size, *named(bytes=f"coalesce(sum({row_bytes}), 0)")))
+        self._key = key
+        self._fits = size.get["bytes"] <= BROADCAST_BYTES.value(table.sparkSession)
 
     def join(
-        self,
-        rows: DataFrame,
-        how: str = "inner",
-        on: Sequence[str] | None = None,
-        condition: Column | None = None,
+        self, rows: DataFrame, how: str = "inner", on: Sequence[str] | None = None, condition: str = "true"
     ) -> DataFrame:
         """Join batch or streaming ``rows``, as the left side; ``on`` is their name for the key."""
-        on = list(on or self._key)
+        on = on or self._key
         table = self.table.withColumnsRenamed(dict(zip(self._key, on)))
         if self._fits:
             return null_safe_join(rows, F.broadcast(table), on, how, condition)
-        salted = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-        joined = null_safe_join(salted, copies.hint("merge"), [*on, "_salt"], how, condition)
-        return joined.drop("_salt")
+        salted = rows.selectExpr("*", f"spark_partition_id() % {_SALTS} AS _salt")
+        copies = table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+        return null_safe_join(salted, copies.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
 
 
 def span_join(rows: DataFrame, time: str, spans: DataFrame, how: str = "inner") -> DataFrame:
     """Join each row to the spans with ``span_start <= time < span_end``; a null bound is open.
 
-    Spans are listed under each day they cover, which turns the range join into an equi-join. Days
-    wrap around a fixed number of buckets, so an open or very long span has a bounded cost.
+    Spans are listed under each day they cover, which turns the range join into an equi-join. Days wrap
+    around a fixed number of buckets, so an open or very long span has a bounded cost.
     """
-    start, end = F.col("span_start"), F.col("span_end")
-    first_day = F.coalesce(utc_day_number(start), F.lit(0))
-    more_days = F.least(utc_day_number(end) - utc_day_number(start), F.lit(_SPAN_BUCKETS - 1))
-    days = F.when(more_days >= 0, F.sequence(first_day, first_day + more_days))
-    buckets = F.transform(days, lambda day: F.pmod(day, _SPAN_BUCKETS))
-    listed = Lookup(spans.withColumn("_bucket", F.explode(buckets)), ["_bucket"])
-
-    inside = (start.isNull() | (start <= F.col(time))) & (end.isNull() | (F.col(time) < end))
-    bucketed = rows.withColumn("_bucket", F.pmod(utc_day_number(time), _SPAN_BUCKETS))
-    return listed.join(bucketed, how, condition=inside).drop("_bucket", "span_start", "span_end")
-
-
-def _bytes_of(column: StructField) -> Column:
+    first_day, last_day = utc_day_number("span_start"), utc_day_number("span_end")
+    more_days = f"greatest(least({last_day} - {first_day}, {_SPAN_BUCKETS - 1}), 0)"
+    by_day = spans.selectExpr("*", f"explode(sequence(0, {more_days})) AS _day").selectExpr(
+        *spans.columns, f"pmod(coalesce({first_day}, 0) + _day, {_SPAN_BUCKETS}) AS _bucket"
+    )
+    bucketed = rows.selectExpr("*", f"pmod({utc_day_number(time)}, {_SPAN_BUCKETS}) AS _bucket")
+    inside = f"(span_start IS NULL OR span_start <= {time}) AND (span_end IS NULL OR {time} < span_end)"
+    joined = Lookup(by_day, ["_bucket"]).join(bucketed, how, condition=inside)
+    return joined.drop("_bucket", "span_start", "span_end")
+
+
+def _bytes_of(column: StructField) -> str:
     """Roughly the memory that a column's value takes in a row."""
     if isinstance(column.dataType, (StringType, BinaryType)):
-        return 16 + F.coalesce(F.octet_length(column.name), F.lit(0))
+        return f"16 + coalesce(octet_length({column.name}), 0)"
     if isinstance(column.dataType, AtomicType):
-        return F.lit(8)
-    return 16 + F.coalesce(F.octet_length(F.to_json(column.name)), F.lit(0))
+        return "8"
+    return f"16 + coalesce(octet_length(to_json({column.name})), 0)"

@@ -8,9 +8,11 @@ points. Nothing depends on partitioning or row order.
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skystrata.functions.sql import listed, named
+
 _SKETCH_POINTS = 4_000
 _RESTARTS = 40
 _MAX_ITERATIONS = 100
@@ -27,45 +29,34 @@ def with_clusters(rows: DataFrame, features: Sequence[str], clusters: int, seed:
     count, point = _standardized(rows, features)
     if not count:
         return rows.withColumn("cluster_id", F.lit(0))
-    points = rows.withColumn("_point", point)
-    sketch, weights = _sketch(points, count, len(features), seed)
+    points = rows.selectExpr("*", f"{point} AS _point")
+    sketch, weights = _sketch(points, len(features), seed)
     centres = _best_centres(sketch, weights, min(clusters, len(sketch)), np.random.default_rng(seed))
     for _ in range(_MAX_ITERATIONS):
         centres, earlier = _recentred(points, centres), centres
         if np.abs(centres - earlier).max() < _SETTLED_SHIFT:
             break
-    return points.withColumn("cluster_id", _nearest(centres)).drop("_point")
+    return points.selectExpr(*rows.columns, f"{_nearest(centres)} AS cluster_id")
 
 
-def _standardized(rows: DataFrame, features: Sequence[str]) -> tuple[int, Column]:
+def _standardized(rows: DataFrame, features: Sequence[str]) -> tuple[int, str]:
     """The row count, and the features at mean 0 and variance 1; a constant feature is all 0."""
-    moments = [
-        F.struct(F.avg(name), F.when(F.min(name) < F.max(name), F.stddev_pop(name)))
-        for name in features
-    ]
-    count, *scales = rows.agg(F.count("*"), *moments).first()
-    coordinates = [
-        (F.col(name) - _significant(mean)) / _significant(deviation) if deviation else F.lit(0.0)
+    moments = [f"array(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))" for name in features]
+    count, *scales = rows.selectExpr("count(*)", *moments).first()
+    coordinates = (
+        f"({name} - ({mean:.{_DECIMALS}e})) / {deviation:.{_DECIMALS}e}" if deviation else "0D"
         for name, (mean, deviation) in zip(features, scales)
-    ]
-    return count, F.array(*coordinates)
-
-
-def _significant(value: float) -> float:
-    return float(f"{value:.{_DECIMALS}e}")
+    )
+    return count, f"array({listed(coordinates)})"
 
 
-def _sketch(
-    points: DataFrame, count: int, dimensions: int, seed: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _sketch(points: DataFrame, dimensions: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct points drawn by priority sampling, far ones first, and the rows each stands for."""
-    uniform = (F.pmod(F.xxhash64("_point", F.lit(seed)), 2**40) + 1) / 2**40
-    remoteness = _squared_distance(np.zeros(dimensions)) / dimensions
+    uniform = f"(pmod(xxhash64(_point, {seed}), {2**40}) + 1) / {2**40}"
+    importance = f"count(*) * ({dimensions} + {_squared_distance(np.zeros(dimensions))})"
     drawn = (
         points.groupBy("_point")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("importance", F.col("copies") * (1 + remoteness) / count)
-        .withColumn("priority", F.col("importance") / uniform)
+        .agg(*named(copies="count(*)", importance=importance, priority=f"{importance} / ({uniform})"))
         .orderBy(F.desc("priority"), "_point")
         .limit(_SKETCH_POINTS)
         .collect()
@@ -102,18 +93,17 @@ def _best_centres(
 
 def _recentred(points: DataFrame, centres: np.ndarray) -> np.ndarray:
     """One Lloyd step over all points. A centre without points stays where it is."""
-    mean = F.array(*(F.avg(F.col("_point")[at]) for at in range(centres.shape[1])))
+    mean = f"array({listed(f'avg(_point[{at}])' for at in range(centres.shape[1]))})"
     moved = centres.copy()
-    for cluster, centre in points.groupBy(_nearest(centres)).agg(mean).collect():
+    for cluster, centre in points.groupBy(F.expr(_nearest(centres))).agg(F.expr(mean)).collect():
         moved[cluster] = centre
     return moved.round(_DECIMALS)
 
 
-def _nearest(centres: np.ndarray) -> Column:
-    distances = F.array(*map(_squared_distance, centres))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+def _nearest(centres: np.ndarray) -> str:
+    distances = f"array({listed(map(_squared_distance, centres))})"
+    return f"int(array_position({distances}, array_min({distances})) - 1)"
 
 
-def _squared_distance(centre: np.ndarray) -> Column:
-    offsets = [F.col("_point")[at] - value for at, value in enumerate(centre.tolist())]
-    return sum(offset * offset for offset in offsets)
+def _squared_distance(centre: np.ndarray) -> str:
+    return " + ".join(f"pow(_point[{at}] - ({value}D), 2)" for at, value in enumerate(centre.tolist()))

@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skystrata.functions.sql import named
+
+# The number of the file that holds a row, for rows read straight from the output of one Spark write.
+FILE_NUMBER = "int(split_part(_metadata.file_name, '-', 2))"
+
 _SAMPLE_ROWS = 10_000
 
 
-def cluster(
-    rows: DataFrame, columns: Sequence[str], files: int, key: Sequence[str]
-) -> DataFrame:
+def cluster(rows: DataFrame, columns: Sequence[str], files: int, key: Sequence[str]) -> DataFrame:
     """Arrange rows in ``files`` equal partitions that each cover a narrow range of every column.
 
     This is sort-tile packing: each column but the last is cut into bands of equal weight, and
@@ -27,17 +30,8 @@ def cluster(
 
 def file_ranges(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each file's row count and its least and greatest value of every column."""
-    bounds = [
-        bound(name).alias(f"{label}_{name}")
-        for name in columns
-        for label, bound in (("min", F.min), ("max", F.max))
-    ]
-    return stored.groupBy(file_number()).agg(F.count("*").alias("row_count"), *bounds)
-
-
-def file_number() -> Column:
-    """The number of the file that holds a row, for rows read straight from one Spark write."""
-    return F.split_part(F.col("_metadata.file_name"), F.lit("-"), F.lit(2)).cast("int").alias("file_no")
+    bounds = {f"{bound}_{name}": f"{bound}({name})" for name in columns for bound in ("min", "max")}
+    return stored.groupBy(*named(file_no=FILE_NUMBER)).agg(*named(row_count="count(*)", **bounds))
 
 
 def _band(name: str, sampled: list, bands: int) -> Column:

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skystrata.functions.sql import listed, named
 from skystrata.operators.joins import Lookup
 from skystrata.operators.newest import newest_per_key
 from skystrata.schema import TEXT
@@ -55,8 +56,7 @@ class KeyedTable(VersionedTable):
             raise ValueError(f"the table is keyed by {base.notes['key']}, not by {self.key}")
         partitions, row_count = range(self.partitioning.count), None
         if base.folders:
-            touched = F.collect_set(self.partitioning.column())
-            partitions, row_count = rows.agg(touched, F.count("*")).first()
+            partitions, row_count = rows.selectExpr(f"collect_set({self.partitioning.number})", "count(*)").first()
             if not row_count:
                 return MergeReport()
 
@@ -65,13 +65,9 @@ class KeyedTable(VersionedTable):
             bystanders.withColumn("outcome", F.lit(UNTOUCHED))
         )
         counts = Observation()
-        outcome = F.col("outcome")
-        merged = merged.observe(
-            counts, *(F.count_if(outcome == name).alias(name) for name in (INSERTED, UPDATED, KEPT))
-        )
-        self.replace_partitions(
-            merged, partitions, base, ["outcome"], key=self.key, last_merge=base.number + 1
-        )
+        tallies = {name: f"count_if(outcome = '{name}')" for name in (INSERTED, UPDATED, KEPT)}
+        merged = merged.observe(counts, *named(**tallies))
+        self.replace_partitions(merged, partitions, base, ["outcome"], key=self.key, last_merge=base.number + 1)
         return MergeReport(**counts.get)
 
     def read_outcomes(self, before: Version) -> DataFrame:
@@ -95,7 +91,7 @@ class KeyedTable(VersionedTable):
             if rewritten and later.notes.get("last_merge") != later.number:
                 return None
             written = self.read(later, rewritten, outcome=TEXT)
-            parts.append(written.where(F.col("outcome").isin(INSERTED, UPDATED)).drop("outcome"))
+            parts.append(written.where(f"outcome IN ('{INSERTED}', '{UPDATED}')").drop("outcome"))
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
     def _split_stored(
@@ -105,8 +101,9 @@ class KeyedTable(VersionedTable):
         limit = BROADCAST_BYTES.value(self.spark) // _BROADCAST_BYTES_PER_KEY
         if row_count is None or row_count > limit:
             return stored, stored.limit(0)
-        incoming = F.broadcast(rows.select(F.xxhash64(*self.key).alias("_incoming")))
-        same_hash = F.xxhash64(*self.key) == F.col("_incoming")
+        key_hash = f"xxhash64({listed(self.key)})"
+        incoming = F.broadcast(rows.selectExpr(f"{key_hash} AS _incoming"))
+        same_hash = F.expr(f"{key_hash} = _incoming")
         return stored.join(incoming, same_hash, "semi"), stored.join(incoming, same_hash, "anti")
 
     def _resolve(
@@ -120,20 +117,13 @@ class KeyedTable(VersionedTable):
         candidates = stored.withColumn("_wins_ties", F.lit(not ties_replace)).unionByName(
             rows.withColumn("_wins_ties", F.lit(ties_replace)), allowMissingColumns=True
         )
-        winners = newest_per_key(
-            candidates,
-            self.key,
-            [*order, "_wins_ties", *tiebreak],
-            _on_both_sides=F.min("_wins_ties") != F.max("_wins_ties"),
-        )
-        is_incoming, on_both_sides = F.col("_wins_ties") == ties_replace, F.col("_on_both_sides")
-        outcome = (
-            F.when(is_incoming & on_both_sides, UPDATED)
-            .when(is_incoming, INSERTED)
-            .when(on_both_sides, KEPT)
-            .otherwise(UNTOUCHED)
-        )
-        return winners.select(*stored.columns, outcome.alias("outcome"))
+        rank = [*order, "_wins_ties", *tiebreak]
+        winners = newest_per_key(candidates, self.key, rank, _on_both_sides="min(_wins_ties) != max(_wins_ties)")
+        outcome = f"""CASE
+            WHEN _wins_ties = {ties_replace} THEN if(_on_both_sides, '{UPDATED}', '{INSERTED}')
+            ELSE if(_on_both_sides, '{KEPT}', '{UNTOUCHED}')
+        END AS outcome"""
+        return winners.selectExpr(*stored.columns, outcome)
 
 
 def refresh_aggregate(

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
+
+from skystrata.functions.sql import listed, named
 
 
 def group_by_key(rows: DataFrame, key: Sequence[str]) -> GroupedData:
@@ -11,25 +12,20 @@ def group_by_key(rows: DataFrame, key: Sequence[str]) -> GroupedData:
 
     A hash leads the grouping columns, so nearly every comparison is settled by one number.
     """
-    return rows.groupBy(F.xxhash64(*key).alias("_key_hash"), *key)
+    return rows.groupBy(*named(_key_hash=f"xxhash64({listed(key)})"), *key)
 
 
-def newest_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: Column
-) -> DataFrame:
+def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
     """For each key the whole row that is greatest in ``order``, and ``aggregates`` over its rows.
 
     Null key values equal each other. The result does not depend on the order of the input.
     """
     others = [name for name in rows.columns if name not in (*key, *order)]
-    grouped = group_by_key(rows, key).agg(
-        F.max(F.struct(*order, *others)).alias("_newest"),
-        *(value.alias(name) for name, value in aggregates.items()),
-    )
+    newest = f"max(struct({listed([*order, *others])}))"
     columns = [name if name in key else f"_newest.{name}" for name in rows.columns]
-    return grouped.select(*columns, *aggregates)
+    return group_by_key(rows, key).agg(*named(_newest=newest, **aggregates)).selectExpr(*columns, *aggregates)
 
 
-def most_frequent(value: str, count: str) -> Column:
+def most_frequent(value: str, count: str) -> str:
     """Aggregate over counted values: the non-null one counted most, the smallest among ties."""
-    return F.min_by(value, F.when(F.col(value).isNotNull(), F.struct(-F.col(count), value)))
+    return f"min_by({value}, struct(-{count}, {value})) FILTER (WHERE {value} IS NOT NULL)"

@@ -1,19 +1,20 @@
 """Window functions over ordered groups, for groups that may be too large for one task.
 
-A plain window sends each group to one task. Here, groups found to be hot are range-partitioned
-into blocks of consecutive rows instead. Each block gets its own window, plus one carried value
-that sums up the other blocks of its group. All other groups take the plain window. Results are
-exact either way; the sample that finds hot groups only chooses the plan.
+A plain window sends each group to one task. Here, groups found to be hot are range-partitioned into blocks
+of consecutive rows instead. Each block gets its own window, plus one carried value that sums up the other
+blocks of its group. All other groups take the plain window. Results are exact either way; the sample that
+finds hot groups only chooses the plan.
 """
 
 import math
-import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skystrata.functions.sql import by_name, listed, named
 from skystrata.operators.joins import Lookup
 from skystrata.session import HOT_GROUP_ROWS
 from skystrata.sources.scratch import materialize
@@ -24,44 +25,38 @@ _MAX_HOT_GROUPS = 2_000
 _MAX_BLOCKS = 50_000
 
 
-@dataclass(frozen=True)
-class _Scan:
-    """How to compute a window function block by block.
+class _Scan(NamedTuple):
+    """How to compute a window function block by block, as SQL templates.
 
     ``within`` is the function itself. ``summary`` reduces a block to one value, ``carry`` turns the
-    summaries of a group into what each block needs, and ``combine`` adds that to ``within``.
+    summaries of a group into what each block needs, and ``combined`` adds that to ``within``.
     """
 
-    within: Callable[[str, WindowSpec], Column]
-    summary: Callable[[str, Column], Column]
-    carry: Callable[[str, WindowSpec], Column]
-    combine: Callable[[Column, Column], Column]
-
-
-def _sum_until(offset: int) -> Callable[[str, WindowSpec], Column]:
-    return lambda name, window: F.coalesce(
-        F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, offset)), F.lit(0)
-    )
-
-
-def _nearest(function: str, pick: Callable[[str, Column], Column]) -> _Scan:
-    def neighbour(name: str, window: WindowSpec) -> Column:
-        return F.expr(f"{function}(`{name}`) IGNORE NULLS").over(window)
+    within: str
+    summary: str
+    carry: str
+    combined: str
 
-    def outermost(name: str, position: Column) -> Column:
-        return pick(name, F.when(F.col(name).isNotNull(), position))
 
-    return _Scan(neighbour, outermost, neighbour, F.coalesce)
+def _nearest(neighbour: str, outermost: str) -> _Scan:
+    within = neighbour + "({value}) IGNORE NULLS OVER ({window})"
+    summary = outermost + "({value}, struct({order})) FILTER (WHERE {value} IS NOT NULL)"
+    return _Scan(within, summary, carry=within, combined="coalesce({within}, {carry})")
 
 
-_RUNNING_SUM = _Scan(_sum_until(0), lambda name, _: F.sum(name), _sum_until(-1), operator.add)
-_PREVIOUS = _nearest("lag", F.max_by)
-_FOLLOWING = _nearest("lead", F.min_by)
+_PREVIOUS = _nearest("lag", "max_by")
+_FOLLOWING = _nearest("lead", "min_by")
+_RUNNING_SUM = _Scan(
+    within="sum(coalesce({value}, 0)) OVER ({window} ROWS UNBOUNDED PRECEDING)",
+    summary="sum({value})",
+    carry="sum({value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+    combined="{within} + coalesce({carry}, 0)",
+)
 
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by ``key`` and sorted by ``order``, ascending with nulls first."""
+    """Rows grouped by ``key`` and sorted by ``order``, ascending with nulls first. Values are SQL text."""
 
     key: Sequence[str]
     order: Sequence[str]
@@ -69,21 +64,18 @@ class OrderedGroups:
     _hot: DataFrame | None
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], ignore_copies: bool = False
-    ) -> "OrderedGroups":
-        """Find the hot groups of ``rows``, which are read more than once and should be cheap.
+    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], ignore_copies: bool = False) -> Self:
+        """Find the hot groups of ``rows``, which are read more than once and should be cheap to read.
 
-        ``order`` must tell the rows of a group apart. Exact copies cannot be split into blocks,
-        so a caller to whom they make no difference sets ``ignore_copies``, and hot groups lose them.
+        ``order`` must tell the rows of a group apart. Exact copies cannot be split into blocks, so a caller
+        to whom they make no difference sets ``ignore_copies``, and hot groups lose them.
         """
-        group = F.xxhash64(F.lit(0), *key)
+        group = f"xxhash64({listed(['0', *key])})"
         hot_rows = HOT_GROUP_ROWS.value(rows.sparkSession)
-        sizes = _hot_group_sizes(rows, group, hot_rows)
         hot = None
-        if sizes:
-            is_hot = group.isin(list(sizes))
-            hot, rows = rows.where(is_hot), rows.where(~is_hot)
+        if sizes := _hot_group_sizes(rows, group, hot_rows):
+            is_hot = f"{group} IN ({listed(map(str, sizes))})"
+            hot, rows = rows.where(is_hot), rows.where(f"NOT {is_hot}")
             blocks = min(math.ceil(2 * sum(sizes.values()) / hot_rows), _MAX_BLOCKS)
             hot = (hot.distinct() if ignore_copies else hot).repartitionByRange(blocks, *key, *order)
             hot = materialize(hot.withColumn(_BLOCK, F.spark_partition_id()))
@@ -91,72 +83,61 @@ class OrderedGroups:
 
     def rows(self) -> DataFrame:
         """All rows with the columns added so far, in no particular order."""
-        if self._hot is None:
-            return self._ordinary
-        return self._ordinary.unionByName(self._hot.drop(_BLOCK))
+        return self._ordinary if self._hot is None else self._ordinary.unionByName(self._hot.drop(_BLOCK))
 
-    def with_columns(self, **values: Column) -> "OrderedGroups":
-        return self._transform(lambda rows: rows.withColumns(values))
+    def with_columns(self, **values: str) -> Self:
+        return self._transform(lambda rows: rows.withColumns(by_name(**values)))
 
-    def where(self, condition: Column) -> "OrderedGroups":
+    def where(self, condition: str) -> Self:
         return self._transform(lambda rows: rows.where(condition))
 
-    def running_sum(self, **values: Column) -> "OrderedGroups":
+    def running_sum(self, **values: str) -> Self:
         """Add each value's sum over the group up to and including the row; nulls add nothing."""
-        return self._scan(_RUNNING_SUM, values)
+        return self.with_columns(**values)._scan(_RUNNING_SUM, list(values))
 
-    def previous(self, **values: Column) -> "OrderedGroups":
+    def previous(self, **values: str) -> Self:
         """Add each value as it is in the nearest earlier row where it is not null."""
-        return self._scan(_PREVIOUS, values)
+        return self.with_columns(**values)._scan(_PREVIOUS, list(values))
 
-    def following(self, **values: Column) -> "OrderedGroups":
+    def following(self, **values: str) -> Self:
         """Add each value as it is in the nearest later row where it is not null."""
-        return self._scan(_FOLLOWING, values)
+        return self.with_columns(**values)._scan(_FOLLOWING, list(values))
 
-    def fill_forward(self, **values: Column) -> "OrderedGroups":
+    def fill_forward(self, **values: str) -> Self:
         """Add each value, taking it from ``previous`` where it is null."""
-        filled = {name: F.coalesce(value, name) for name, value in values.items()}
+        filled = {name: f"coalesce({value}, {name})" for name, value in values.items()}
         return self.previous(**values).with_columns(**filled)
 
-    def _transform(self, step: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":
-        hot = None if self._hot is None else step(self._hot)
-        return replace(self, _ordinary=step(self._ordinary), _hot=hot)
+    def _transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
+        return replace(self, _ordinary=step(self._ordinary), _hot=None if self._hot is None else step(self._hot))
 
-    def _scan(self, scan: _Scan, values: dict[str, Column]) -> "OrderedGroups":
+    def _scan(self, scan: _Scan, names: list[str]) -> Self:
         # Sorting by a hash first settles nearly every comparison with one number.
-        hashed_key = [F.xxhash64(*self.key), *self.key] if self.key else []
-        window = Window.partitionBy(*hashed_key).orderBy(*self.order)
-        ordinary = self._ordinary.withColumns(values).withColumns(
-            {name: scan.within(name, window) for name in values}
-        )
-        hot = None if self._hot is None else self._scan_blocks(scan, values)
-        return replace(self, _ordinary=ordinary, _hot=hot)
-
-    def _scan_blocks(self, scan: _Scan, values: dict[str, Column]) -> DataFrame:
-        rows, block = self._hot.withColumns(values), [_BLOCK, *self.key]
-        carried = {name: f"_carried_{name}" for name in values}
-        across = Window.partitionBy(*self.key).orderBy(_BLOCK)
-        carries = (
-            rows.groupBy(*block)
-            .agg(*(scan.summary(name, F.struct(*self.order)).alias(name) for name in values))
-            .select(*block, *(scan.carry(name, across).alias(carried[name]) for name in values))
-        )
-        window = Window.partitionBy(*block).orderBy(*self.order)
-        results = {
-            name: scan.combine(scan.within(name, window), F.col(carried[name])) for name in values
-        }
-        return Lookup(carries, block).join(rows).withColumns(results).drop(*carried.values())
-
-
-def _hot_group_sizes(rows: DataFrame, group: Column, hot_rows: int) -> dict[int, float]:
+        hashed_key = [f"xxhash64({listed(self.key)})", *self.key] if self.key else []
+        window = _window(hashed_key, self.order)
+        results = {name: scan.within.format(value=name, window=window) for name in names}
+        hot = None if self._hot is None else self._scan_blocks(scan, names)
+        return replace(self, _ordinary=self._ordinary.withColumns(by_name(**results)), _hot=hot)
+
+    def _scan_blocks(self, scan: _Scan, names: list[str]) -> DataFrame:
+        block = [_BLOCK, *self.key]
+        summaries, carries, results = {}, {}, {}
+        for name in names:
+            within = scan.within.format(value=name, window=_window(block, self.order))
+            summaries[name] = scan.summary.format(value=name, order=listed(self.order))
+            carries[f"_carried_{name}"] = scan.carry.format(value=name, window=_window(self.key, [_BLOCK]))
+            results[name] = scan.combined.format(within=within, carry=f"_carried_{name}")
+        carried = self._hot.groupBy(*block).agg(*named(**summaries)).select(*block, *named(**carries))
+        return Lookup(carried, block).join(self._hot).withColumns(by_name(**results)).drop(*carries)
+
+
+def _window(key: Sequence[str], order: Sequence[str]) -> str:
+    return (f"PARTITION BY {listed(key)} " if key else "") + f"ORDER BY {listed(order)}"
+
+
+def _hot_group_sizes(rows: DataFrame, group: str, hot_rows: int) -> dict[int, float]:
     """Estimated sizes of the largest groups with ``hot_rows`` or more, by their hash."""
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / hot_rows)
-    largest = (
-        rows.sample(fraction, seed=1)
-        .groupBy(group)
-        .agg((F.count("*") / fraction).alias("size"))
-        .where(F.col("size") >= hot_rows)
-        .orderBy(F.desc("size"))
-        .limit(_MAX_HOT_GROUPS)
-    )
-    return dict(map(tuple, largest.collect()))
+    sampled = rows.sample(fraction, seed=1).groupBy(F.expr(group)).count()
+    largest = sampled.where(f"count >= {hot_rows * fraction}").orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS)
+    return {group_hash: count / fraction for group_hash, count in largest.collect()}

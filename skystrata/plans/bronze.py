@@ -3,9 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skystrata.functions.sql import named
 from skystrata.operators.events import parse_messages
 from skystrata.operators.expectations import BRONZE_EXPECTATIONS, Expectations
 from skystrata.operators.joins import Lookup
@@ -25,11 +25,8 @@ class ReconciliationError(Exception):
 
 def capture(messages: DataFrame, fields: Sequence[Field] = EVENT_FIELDS) -> DataFrame:
     """Messages as Bronze rows, with the columns of both forms of Bronze. Nothing is dropped."""
-    return parse_messages(messages, fields).withColumns(
-        {
-            "ingest_ts": F.current_timestamp(),
-            "corrupt_record": F.when(~F.col("readable"), F.col("payload")),
-        }
+    return parse_messages(messages, fields).selectExpr(
+        "*", "current_timestamp() AS ingest_ts", "if(readable, NULL, payload) AS corrupt_record"
     )
 
 
@@ -46,11 +43,9 @@ def resume(messages: DataFrame, bronze: AppendTable, checkpoint: str) -> None:
     """
     positions = VersionedTable(bronze.spark, f"{checkpoint}/positions")
     if not positions.version().number:
-        partitions = bronze.read().groupBy("eh_partition_id")
-        positions.replace(partitions.agg(F.max("eh_offset").alias("position")))
+        positions.replace(bronze.read().groupBy("eh_partition_id").agg(*named(last_offset="max(eh_offset)")))
     placed = Lookup(positions.read(), ["eh_partition_id"]).join(messages, "left")
-    unseen = placed.where(F.col("position").isNull() | (F.col("eh_offset") > F.col("position")))
-    ingest(unseen.drop("position"), bronze, f"{checkpoint}/stream")
+    ingest(placed.where("last_offset IS NULL OR eh_offset > last_offset"), bronze, f"{checkpoint}/stream")
 
 
 class Router:
@@ -81,17 +76,12 @@ class Router:
         expectations, observed = self._expectations, Observation()
         checks = {rule: expectations.met(rule) for rule in expectations.rules}
         checks[ALL_RULES] = expectations.all_met()
-        counted = rows.observe(
-            observed,
-            *(F.array(F.count_if(met), F.count_if(~met)).alias(rule) for rule, met in checks.items()),
-        )
+        tallies = {rule: f"array(count_if({met}), count_if(NOT {met}))" for rule, met in checks.items()}
         routes = {
             self.valid: expectations.valid(rows),
-            self.quarantine: expectations.quarantined(counted),
+            self.quarantine: expectations.quarantined(rows.observe(observed, *named(**tallies))),
         }
-        stored = map_concurrently(
-            self.valid.spark, lambda table: table.append(routes[table], name).count(), routes
-        )
+        stored = map_concurrently(self.valid.spark, lambda table: table.append(routes[table], name).count(), routes)
         counts = observed.get
         if stored != list(counts[ALL_RULES]):
             raise ReconciliationError(

@@ -14,6 +14,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skystrata.functions.sql import named
+from skystrata.functions.times import instant
 from skystrata.operators.events import usable_flights
 from skystrata.operators.joins import null_safe_join
 from skystrata.plans import bronze
@@ -84,12 +86,8 @@ def probe_events(spark: SparkSession) -> DataFrame:
         json.dumps(filler | dict.fromkeys(missing) | {ROW_NUMBER.source: tag})
         for tag, missing in PROBES.items()
     ]
-    number = (F.col("pos") + 1).cast(BIGINT)
-    return spark.tvf.posexplode(F.lit(payloads)).select(
-        F.lit(PROBE_FILE_ID).cast(BIGINT).alias("file_id"),
-        number.alias("row_num"),
-        number.alias("sequence"),
-        F.col("col").alias("payload"),
+    return spark.tvf.posexplode(F.lit(payloads)).selectExpr(
+        f"{PROBE_FILE_ID}L AS file_id", "pos + 1L AS row_num", "pos + 1L AS sequence", "col AS payload"
     )
 
 
@@ -102,26 +100,29 @@ def bad_events(hub: FolderHub, lakehouse: Lakehouse) -> DataFrame:
     hub.send(probe_events(spark))
     lakehouse.ingest(hub.stream())
 
-    sent = hub.table.read().where(F.col("file_id") == PROBE_FILE_ID)
-    probes = sent.orderBy(F.desc("eh_offset")).limit(len(PROBES)).select(
-        *MESSAGE_ID, F.get_json_object("payload", f"$.{ROW_NUMBER.source}").alias("tag")
+    probes = (
+        hub.table.read()
+        .where(f"file_id = {PROBE_FILE_ID}")
+        .orderBy(F.desc("eh_offset"))
+        .limit(len(PROBES))
+        .selectExpr(*MESSAGE_ID, f"get_json_object(payload, '$.{ROW_NUMBER.source}') AS tag")
     )
-    captured = lakehouse.raw.read().withColumn("routed_to", F.lit("raw"))
+    captured = lakehouse.raw.read().selectExpr("*", "'raw' AS routed_to")
     stored = captured.unionByName(lakehouse.router.read(), allowMissingColumns=True)
     every_tag = spark.tvf.explode(F.lit([*PROBES, TRAFFIC])).toDF("tag")
-    table = F.col("routed_to")
+    counts = named(
+        raw_rows="count_if(routed_to = 'raw')",
+        valid_rows="count_if(routed_to = 'valid')",
+        quarantined_rows="count_if(routed_to = 'quarantine')",
+        null_month="count_if(routed_to = 'raw' AND month_num IS NULL)",
+        null_origin="count_if(routed_to = 'raw' AND origin IS NULL)",
+        null_dest="count_if(routed_to = 'raw' AND dest IS NULL)",
+    )
     return (
         stored.join(F.broadcast(probes), list(MESSAGE_ID), "left")
         .unionByName(every_tag, allowMissingColumns=True)
-        .groupBy(F.coalesce("tag", F.lit(TRAFFIC)).alias("source_tag"))
-        .agg(
-            F.count_if(table == "raw").alias("raw_rows"),
-            F.count_if(table == "valid").alias("valid_rows"),
-            F.count_if(table == "quarantine").alias("quarantined_rows"),
-            F.count_if((table == "raw") & F.col("month_num").isNull()).alias("null_month"),
-            F.count_if((table == "raw") & F.col("origin").isNull()).alias("null_origin"),
-            F.count_if((table == "raw") & F.col("dest").isNull()).alias("null_dest"),
-        )
+        .groupBy(*named(source_tag=f"coalesce(tag, '{TRAFFIC}')"))
+        .agg(*counts)
     )
 
 
@@ -142,7 +143,7 @@ def double_send(exports: Exports, spark: SparkSession, root: str) -> DataFrame:
     if not _same_rows(first, second):
         raise ReconciliationError("sending the same exports again changed the fact")
     events = usable_flights(lakehouse.router.valid.read(), KEY_FIELDS)
-    counts = events.groupBy(*BUSINESS_KEY).agg(F.count("*").alias("event_count"))
+    counts = events.groupBy(*BUSINESS_KEY).agg(*named(event_count="count(*)"))
     return null_safe_join(second, counts, BUSINESS_KEY)
 
 
@@ -172,7 +173,7 @@ def failed_refresh(messages: DataFrame, failure_from: datetime, root: str) -> Da
     """
     spark = messages.sparkSession
     hub, lakehouse = FolderHub(spark, f"{root}/hub"), Lakehouse(spark, root)
-    is_early = F.col("eh_enqueued_time") < failure_from
+    is_early = f"eh_enqueued_time < {instant(failure_from)}"
 
     def observed_run(run_no: int, runner: Lakehouse) -> list[DataFrame]:
         states = runner.try_refresh(hub.stream)
@@ -182,10 +183,10 @@ def failed_refresh(messages: DataFrame, failure_from: datetime, root: str) -> Da
             GOLD_TASK: lakehouse.gold.read()[FACT],
         }
         return [
-            table_totals(rows).select(
-                F.lit(run_no).alias("run_no"),
-                F.lit(task).alias("task_name"),
-                F.lit(states[task]).alias("result_state"),
+            table_totals(rows).selectExpr(
+                f"{run_no} AS run_no",
+                f"'{task}' AS task_name",
+                f"'{states[task]}' AS result_state",
                 "row_count",
                 "delay_minutes",
             )
@@ -194,13 +195,12 @@ def failed_refresh(messages: DataFrame, failure_from: datetime, root: str) -> Da
 
     hub.deliver(messages.where(is_early))
     findings = observed_run(1, lakehouse)
-    hub.deliver(messages.where(~is_early))
+    hub.deliver(messages.where(f"NOT {is_early}"))
     findings += observed_run(2, _LakehouseWithFailingSilver(spark, root))
     findings += observed_run(3, lakehouse)
     return reduce(DataFrame.unionByName, findings)
 
 
 def _same_rows(left: DataFrame, right: DataFrame) -> bool:
-    signed = left.withColumn("_sign", F.lit(1)).unionByName(right.withColumn("_sign", F.lit(-1)))
-    balances = signed.groupBy(*left.columns).agg(F.sum("_sign").alias("_balance"))
-    return balances.where(F.col("_balance") != 0).isEmpty()
+    signed = left.selectExpr("*", "1 AS sign").unionByName(right.selectExpr("*", "-1 AS sign"))
+    return signed.groupBy(*left.columns).agg(*named(balance="sum(sign)")).where("balance != 0").isEmpty()

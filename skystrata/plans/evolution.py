@@ -5,10 +5,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skystrata.functions.numerals import typed
-from skystrata.functions.times import utc_date
+from skystrata.functions.times import ENQUEUE_DATE
 from skystrata.monitoring import drift
 from skystrata.operators.events import field_text, message_flights, with_members
 from skystrata.operators.merge import MergeReport
@@ -29,20 +28,20 @@ def gate(messages: DataFrame, silver: SilverTable, records: TableSet) -> DataFra
     """
     observed = materialize(drift.daily_schema(messages, silver.fields))
     verdicts = materialize(drift.daily_verdicts(observed))
-    breaking = verdicts.where(F.col("verdict") == drift.BREAKING)
-    first_breaking_day = breaking.agg(F.min("enqueue_date")).first()[0]
-    is_held = F.coalesce(utc_date("eh_enqueued_time") >= F.lit(first_breaking_day), F.lit(False))
+    breaking = verdicts.where(f"verdict = '{drift.BREAKING}'")
+    (first_breaking_day,) = breaking.selectExpr("min(enqueue_date)").first()
+    is_held = f"{ENQUEUE_DATE} >= DATE '{first_breaking_day}'" if first_breaking_day else "false"
 
-    alerts = verdicts.where(F.col("verdict") != drift.NO_DRIFT)
+    alerts = verdicts.where(f"verdict != '{drift.NO_DRIFT}'")
     records.replace(
         {
             "observed_schema": lambda: observed,
             "verdicts": lambda: verdicts,
-            "alerts": lambda: alerts.withColumn("raised_at", F.current_timestamp()),
+            "alerts": lambda: alerts.selectExpr("*", "current_timestamp() AS raised_at"),
             "held_messages": lambda: messages.where(is_held),
         }
     )
-    silver.merge_messages(messages.where(~is_held))
+    silver.merge_messages(messages.where(f"NOT ({is_held})"))
     return records.read()["verdicts"]
 
 
@@ -56,7 +55,7 @@ def adopt_field(
     """
     fields = silver.fields if field in silver.fields else (*silver.fields, field)
     with cached(message_flights(messages, fields)) as flights:
-        if not flights.agg(F.count(field.silver)).first()[0]:
+        if not flights.selectExpr(f"count({field.silver})").first()[0]:
             if required:
                 raise ValueError(f"no incoming event carries {field.source}")
             logger.warning("adopting %s although no incoming event carries it", field.source)
@@ -92,10 +91,11 @@ def reprocess(
     stored row that came from the same message, but never a newer one.
     """
     changes = _checked_changes(silver, fields)
-    differs = F.lit(False)
-    for old, new in changes:
-        differs |= ~typed(old, field_text(old)).eqNullSafe(typed(new, field_text(new)))
-    affected = with_members(messages, [field for pair in changes for field in pair]).where(differs)
+    differences = [
+        f"{typed(old, field_text(old))} IS DISTINCT FROM {typed(new, field_text(new))}" for old, new in changes
+    ]
+    remapped = [field for pair in changes for field in pair]
+    affected = with_members(messages, remapped).where(" OR ".join(differences) or "false")
     with cached(message_flights(affected, fields)) as corrected:
         report = silver.merge(corrected, RECENCY, ties_replace=True)
     silver.fields = tuple(fields)

@@ -3,10 +3,10 @@
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skystrata.functions.flights import flown_delay, is_cancelled
+from skystrata.functions.flights import FLOWN_DELAY, IS_CANCELLED
+from skystrata.functions.sql import listed, named
 from skystrata.functions.times import day_name
 from skystrata.operators import layout
 from skystrata.operators.joins import Lookup
@@ -20,49 +20,33 @@ FACT = "fact_flights"
 DATE = ("month_num", "day_of_month")
 ROUTE_DAY = (*ROUTE, *DATE)
 
+_BOTH_AIRPORTS = [f"{end}_{part}" for end in ("origin", "dest") for part in ("code", "airport_id", "city_name")]
+
 
 def fact_flights(flights: DataFrame) -> DataFrame:
     """Every flight with the columns that reports need and any that Silver has adopted since."""
     adopted = [name for name in flights.columns if name not in SILVER_SCHEMA.names]
-    return flights.select(*FACT_COLUMNS, *adopted)
+    return flights.selectExpr(*FACT_COLUMNS, *adopted)
 
 
 def dim_carrier(flights: DataFrame) -> DataFrame:
     """The distinct carrier codes; a flight without one gives no row."""
-    return flights.select("carrier_code").where(F.col("carrier_code").isNotNull()).distinct()
+    return flights.select("carrier_code").dropna().distinct()
 
 
 def airport_mentions(flights: DataFrame, *keep: str) -> DataFrame:
     """Both ends of each flight as ``airport_code``, ``airport_id`` and ``city_name``."""
-    ends = [
-        F.struct(
-            F.col(f"{end}_code").alias("airport_code"),
-            F.col(f"{end}_airport_id").alias("airport_id"),
-            F.col(f"{end}_city_name").alias("city_name"),
-        )
-        for end in ("origin", "dest")
-    ]
-    return flights.select(F.inline(F.array(*ends)), *keep)
+    return flights.selectExpr(f"stack(2, {listed(_BOTH_AIRPORTS)}) AS (airport_code, airport_id, city_name)", *keep)
 
 
 def dim_airport(flights: DataFrame) -> DataFrame:
     """Each airport code with the id and the non-empty city name it was last mentioned with."""
-
-    def newest(name: str, known: Column) -> Column:
-        return F.max(F.when(known, F.struct("recency", name)))[name].alias(name)
-
-    spelling = [
-        f"{end}_{part}" for end in ("origin", "dest") for part in ("code", "airport_id", "city_name")
-    ]
-    routes = group_by_key(flights, spelling).agg(F.max(F.struct(*RECENCY)).alias("recency"))
-    return (
-        airport_mentions(routes, "recency")
-        .groupBy("airport_code")
-        .agg(
-            newest("airport_id", F.col("airport_id").isNotNull()),
-            newest("city_name", F.col("city_name") != ""),
-        )
+    routes = group_by_key(flights, _BOTH_AIRPORTS).agg(*named(recency=f"max(struct({listed(RECENCY)}))"))
+    latest = named(
+        airport_id="max_by(airport_id, struct(recency, airport_id)) FILTER (WHERE airport_id IS NOT NULL)",
+        city_name="max_by(city_name, struct(recency, city_name)) FILTER (WHERE city_name != '')",
     )
+    return airport_mentions(routes, "recency").groupBy("airport_code").agg(*latest)
 
 
 def dim_date(flights: DataFrame) -> DataFrame:
@@ -70,14 +54,13 @@ def dim_date(flights: DataFrame) -> DataFrame:
 
     Flights have no year, so the weekday cannot be computed and impossible dates stay.
     """
-    weekday = F.col("day_of_week")
     return (
-        flights.where(F.col("day_of_month").isNotNull())
-        .groupBy(*DATE, F.when(weekday.between(1, 7), weekday).alias("day_of_week"))
-        .agg(F.count("*").alias("flights"))
+        flights.where("day_of_month IS NOT NULL")
+        .groupBy(*DATE, *named(weekday="if(day_of_week BETWEEN 1 AND 7, day_of_week, NULL)"))
+        .count()
         .groupBy(*DATE)
-        .agg(most_frequent("day_of_week", "flights").alias("day_of_week"))
-        .withColumn("day_name", day_name(weekday))
+        .agg(*named(day_of_week=most_frequent("weekday", "count")))
+        .selectExpr("*", f"{day_name('day_of_week')} AS day_name")
     )
 
 
@@ -112,9 +95,11 @@ def described_flights(star: Mapping[str, DataFrame]) -> DataFrame:
 def daily_route_totals(flights: DataFrame) -> DataFrame:
     """Flights, cancellations and the flown flights' delay minutes per route and day."""
     return flights.groupBy(*ROUTE_DAY).agg(
-        F.count("*").alias("flights"),
-        F.count_if(is_cancelled()).alias("cancelled_flights"),
-        F.coalesce(F.sum(flown_delay()), F.lit(0)).alias("delay_minutes"),
+        *named(
+            flights="count(*)",
+            cancelled_flights=f"count_if({IS_CANCELLED})",
+            delay_minutes=f"coalesce(sum({FLOWN_DELAY}), 0)",
+        )
     )
 
 
@@ -127,10 +112,10 @@ def publish_reports(fact: DataFrame, target: TableSet) -> DataFrame:
     """Replace the ten stored reports together; return each one's row count and headline figure."""
     target.replace({name: partial(report.build, fact) for name, report in REPORT_PACK.items()})
     summaries = [
-        rows.agg(
-            F.lit(name).alias("report_name"),
-            F.count("*").alias("row_count"),
-            F.max(REPORT_PACK[name].headline).cast("double").alias("headline"),
+        rows.selectExpr(
+            f"'{name}' AS report_name",
+            "count(*) AS row_count",
+            f"double(max({REPORT_PACK[name].headline})) AS headline",
         )
         for name, rows in target.read().items()
     ]

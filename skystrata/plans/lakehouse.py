@@ -2,13 +2,15 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skystrata.functions.flights import is_cancelled
+from skystrata.functions.flights import IS_CANCELLED
+from skystrata.functions.sql import named
+from skystrata.functions.times import instant
 from skystrata.plans.bronze import Router, capture
 from skystrata.plans.gold import FACT, refresh_star
 from skystrata.plans.silver import SilverTable, merge_stream
@@ -113,13 +115,10 @@ class Lakehouse:
             "silver": self.silver.read(),
             **self.gold.read(),
         }
-        totals = [
-            table_totals(rows).select(F.lit(name).alias("table_name"), "*")
-            for name, rows in tables.items()
-        ]
+        totals = [table_totals(rows).selectExpr(f"'{name}' AS table_name", "*") for name, rows in tables.items()]
         counts = materialize(reduce(DataFrame.unionByName, totals))
         size = dict(map(tuple, counts.select("table_name", "row_count").collect()))
-        recent = tables["bronze_raw"].where(F.col("ingest_ts") >= F.current_timestamp() - max_age)
+        recent = tables["bronze_raw"].where(f"ingest_ts >= {instant(datetime.now(UTC) - max_age)}")
         faults = {
             "a layer is empty": not (size["bronze_raw"] and size["silver"] and size[FACT]),
             "valid and quarantined rows do not add up to raw": (
@@ -137,12 +136,11 @@ class Lakehouse:
 
 def table_totals(rows: DataFrame) -> DataFrame:
     """A table's row count and, if it holds flights, their delay minutes and cancellations."""
-    delay_minutes = cancelled_flights = F.lit(None).cast(BIGINT)
-    if "dep_delay_minutes" in rows.columns:
-        delay_minutes = F.coalesce(F.sum("dep_delay_minutes"), F.lit(0))
-        cancelled_flights = F.count_if(is_cancelled())
+    holds_flights = "dep_delay_minutes" in rows.columns
     return rows.agg(
-        F.count("*").alias("row_count"),
-        delay_minutes.alias("delay_minutes"),
-        cancelled_flights.alias("cancelled_flights"),
+        *named(
+            row_count="count(*)",
+            delay_minutes="coalesce(sum(dep_delay_minutes), 0)" if holds_flights else "bigint(NULL)",
+            cancelled_flights=f"count_if({IS_CANCELLED})" if holds_flights else "bigint(NULL)",
+        )
     )

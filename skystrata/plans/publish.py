@@ -2,15 +2,10 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from skystrata.functions.csv_cells import (
-    event_bytes_at_most,
-    event_json,
-    header_members,
-    split_cells,
-)
+from pyspark.sql import DataFrame
+
+from skystrata.functions.csv_cells import event_bytes_at_most, event_json, header_members, split_cells
+from skystrata.functions.sql import named
 from skystrata.operators.events import with_computed_once
 from skystrata.operators.ordered import OrderedGroups
 from skystrata.schema import BIGINT, TEXT, schema_of
@@ -22,6 +17,7 @@ MAX_EVENT_BYTES = 1_048_576
 REJECT_SCHEMA = schema_of(file_id=BIGINT, row_num=BIGINT, reason=TEXT)
 
 _BLOCK = ("file_id", "block")
+_EVENT_BYTES = "octet_length(payload)"
 
 
 @dataclass(frozen=True)
@@ -38,16 +34,11 @@ class Exports:
     """
 
     def __init__(self, lines: DataFrame, block_lines: int = 32_768):
-        self._lines = lines.select(
-            "file_id",
-            F.call_function("div", F.col("line_no"), F.lit(block_lines)).alias("block"),
-            "line_no",
-            "line_text",
-        )
+        self._lines = lines.selectExpr("file_id", f"line_no DIV {block_lines} AS block", "line_no", "line_text")
         self._blocks = materialize(_describe_blocks(self._lines))
 
     def record_count(self) -> int:
-        return self._blocks.agg(F.sum("records")).first()[0] or 0
+        return self._blocks.selectExpr("sum(records)").first()[0] or 0
 
     def events(self) -> DataFrame:
         """One event per record: ``file_id``, ``row_num``, ``sequence`` and ``payload``.
@@ -58,24 +49,22 @@ class Exports:
 
     def events_larger_than(self, size: int) -> DataFrame:
         """The events of more than ``size`` bytes; blocks that cannot hold one are not encoded."""
-        bound = event_bytes_at_most(F.col("longest_line_bytes"), F.col("header_bytes"))
-        suspects = self._events_of(self._blocks.where(bound > size))
-        return suspects.where(F.octet_length("payload") > size)
+        bound = event_bytes_at_most("longest_line_bytes", "header_bytes")
+        return self._events_of(self._blocks.where(f"{bound} > {size}")).where(f"{_EVENT_BYTES} > {size}")
 
     def _events_of(self, blocks: DataFrame) -> DataFrame:
-        # Counting from the block's end makes no exception for the header at its start.
-        later_lines = F.row_number().over(Window.partitionBy(*_BLOCK).orderBy(F.desc("line_no"))) - 1
+        # Counting from the block's end needs no exception for a header at its start.
+        later_lines = "row_number() OVER (PARTITION BY file_id, block ORDER BY line_no DESC) - 1"
         records = (
-            self._lines.where(F.col("line_text") != "")
-            .withColumn("later_lines", later_lines)
+            self._lines.where("line_text != ''")
+            .selectExpr("*", f"{later_lines} AS later_lines")
             .join(blocks, list(_BLOCK))
-            .where(F.col("line_no") > F.col("header_line_no"))
-            .withColumn("sequence", F.col("last_sequence") - F.col("later_lines"))
-            .withColumn("row_num", F.col("sequence") - F.col("records_before_file") + 1)
+            .where("line_no > header_line_no")
+            .selectExpr("*", "last_sequence - later_lines AS sequence")
+            .selectExpr("*", "sequence - records_before_file + 1 AS row_num")
         )
-        split = with_computed_once(records, "cells", split_cells(F.col("line_text")))
-        payload = event_json(F.col("cells"), F.col("members"), F.col("width"), F.col("row_num"))
-        events = with_computed_once(split, "payload", payload)
+        split = with_computed_once(records, "cells", split_cells("line_text"))
+        events = with_computed_once(split, "payload", event_json("cells", "members", "width", "row_num"))
         return events.select("file_id", "row_num", "sequence", "payload")
 
 
@@ -83,44 +72,40 @@ def publish(
     exports: Exports, hub: Hub, rejects: AppendTable, max_event_bytes: int = MAX_EVENT_BYTES
 ) -> PublishReport:
     """Send every record to the hub. Oversized ones go to ``rejects`` and hold up nothing else."""
-    size = F.octet_length("payload")
-    reason = F.format_string(f"event of %d bytes exceeds the limit of {max_event_bytes}", size)
-    rejected = rejects.append(exports.events_larger_than(max_event_bytes).withColumn("reason", reason))
-    hub.send(exports.events().where(size <= max_event_bytes))
-    failed = rejected.count()
+    reason = f"format_string('event of %d bytes exceeds the limit of {max_event_bytes}', {_EVENT_BYTES})"
+    oversized = exports.events_larger_than(max_event_bytes)
+    failed = rejects.append(oversized.selectExpr("*", f"{reason} AS reason")).count()
+    hub.send(exports.events().where(f"{_EVENT_BYTES} <= {max_event_bytes}"))
     return PublishReport(published=exports.record_count() - failed, failed=failed)
 
 
 def _describe_blocks(lines: DataFrame) -> DataFrame:
     """One row per block, with its file's header and its place in the sequence of all records."""
     blocks = lines.groupBy(*_BLOCK).agg(
-        F.min(F.struct("line_no", "line_text")).alias("first"),
-        F.count_if(F.col("line_text") != "").alias("filled_lines"),
-        F.max(F.octet_length("line_text")).alias("longest_line_bytes"),
-    )
-    opens_file = ~F.col("file_id").eqNullSafe(F.col("previous_file_id"))
-    holds_header = opens_file & (F.col("first.line_text") != "")
-    file_start = F.struct(
-        "first.line_no",
-        "first.line_text",
-        (F.col("last_sequence") - F.col("records")).alias("records_before"),
+        *named(
+            top="min(struct(line_no, line_text))",
+            filled_lines="count_if(line_text != '')",
+            longest_line_bytes="max(octet_length(line_text))",
+        )
     )
+    file_start = "struct(top.line_no, top.line_text, last_sequence - records AS records_before)"
     placed = (
         OrderedGroups.of(materialize(blocks), [], _BLOCK)
-        .previous(previous_file_id=F.col("file_id"))
-        .with_columns(records=F.col("filled_lines") - holds_header.cast("int"))
-        .running_sum(last_sequence=F.col("records"))
-        .fill_forward(header=F.when(opens_file, file_start))
+        .previous(previous_file_id="file_id")
+        .with_columns(opens_file="file_id IS DISTINCT FROM previous_file_id")
+        .with_columns(records="filled_lines - int(opens_file AND top.line_text != '')")
+        .running_sum(last_sequence="records")
+        .fill_forward(header=f"if(opens_file, {file_start}, NULL)")
         .rows()
     )
-    return with_computed_once(placed, "names", split_cells(F.col("header.line_text"))).select(
+    return with_computed_once(placed, "names", split_cells("header.line_text")).selectExpr(
         *_BLOCK,
         "records",
         "last_sequence",
         "longest_line_bytes",
-        F.col("header.records_before").alias("records_before_file"),
-        F.col("header.line_no").alias("header_line_no"),
-        F.octet_length("header.line_text").alias("header_bytes"),
-        F.size("names").alias("width"),
-        header_members(F.col("names")).alias("members"),
+        "header.records_before AS records_before_file",
+        "header.line_no AS header_line_no",
+        "octet_length(header.line_text) AS header_bytes",
+        "size(names) AS width",
+        f"{header_members('names')} AS members",
     )

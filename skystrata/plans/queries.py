@@ -10,10 +10,9 @@ from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skystrata.operators.expectations import BRONZE_EXPECTATIONS
-from skystrata.operators.layout import file_number
+from skystrata.operators.layout import FILE_NUMBER
 from skystrata.operators.merge import UPDATED
 from skystrata.plans import bronze, drills, evolution, gold, repair
 from skystrata.plans.lakehouse import Lakehouse
@@ -49,22 +48,18 @@ def publish_csv_events(spark: SparkSession, data_dir: str) -> DataFrame:
     rejects = AppendTable(spark, scratch_folder(spark), REJECT_SCHEMA)
     logger.info("%s", publish(Exports(CSV_LINES.read(spark, data_dir)), hub, rejects))
 
-    members = F.col("members")
-    published = (
-        hub.table.read()
-        .withColumn("members", F.from_json("payload", "map<string,string>"))
-        .select(
-            "file_id",
-            "row_num",
-            F.lit(True).alias("published"),
-            "payload",
-            F.size(members).alias("member_count"),
-            F.size(F.filter(F.map_values(members), F.isnull)).alias("null_members"),
-            members["ORIGIN_CITY_NAME"].alias("origin_city_name"),
-            members["DEP_DELAY_NEW"].alias("dep_delay_new"),
-        )
+    events = hub.table.read().selectExpr("*", "from_json(payload, 'map<string,string>') AS members")
+    published = events.selectExpr(
+        "file_id",
+        "row_num",
+        "true AS published",
+        "payload",
+        "size(members) AS member_count",
+        "size(members) - size(array_compact(map_values(members))) AS null_members",
+        "members['ORIGIN_CITY_NAME'] AS origin_city_name",
+        "members['DEP_DELAY_NEW'] AS dep_delay_new",
     )
-    rejected = rejects.read().select("file_id", "row_num", F.lit(False).alias("published"))
+    rejected = rejects.read().selectExpr("file_id", "row_num", "false AS published")
     return published.unionByName(rejected, allowMissingColumns=True)
 
 
@@ -163,8 +158,7 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     built_from = silver.version().number
     silver.merge_events(BRONZE_EVENTS.read(spark, data_dir))
     gold.refresh_route_mart(silver, mart)
-    refreshed = F.col("source_version") > built_from
-    return mart.read().withColumn("refreshed", refreshed).drop("source_version")
+    return mart.read().selectExpr("*", f"source_version > {built_from} AS refreshed").drop("source_version")
 
 
 def gold_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +174,7 @@ def fact_clustered_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     clustered = VersionedTable(spark, scratch_folder(spark))
     ranges = gold.cluster_fact(fact, clustered, ["month_num", "origin_code"], files)
     VersionedTable(spark, f"{clustered.path}/file_ranges").replace(ranges)
-    return clustered.read().select("*", file_number())
+    return clustered.read().selectExpr("*", f"{FILE_NUMBER} AS file_no")
 
 
 def workflow_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,9 +242,8 @@ def silver_recover_breaking_drift(spark: SparkSession, data_dir: str) -> DataFra
         spellings={"CANCELLED": {"true": "1", "false": "0"}},
     )
     evolution.reprocess(messages, fields, silver, TableSet(spark, scratch_folder(spark)))
-    repaired = (F.col("outcome") == UPDATED).alias("repaired")
-    return silver.read_outcomes(before).select(
-        *BUSINESS_KEY, "dep_delay_minutes", "cancelled", *LINEAGE, repaired
+    return silver.read_outcomes(before).selectExpr(
+        *BUSINESS_KEY, "dep_delay_minutes", "cancelled", *LINEAGE, f"outcome = '{UPDATED}' AS repaired"
     )
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skystrata.functions.numerals import typed
-from skystrata.operators.events import is_usable
+from skystrata.functions.sql import named
+from skystrata.operators.events import IS_USABLE
 from skystrata.operators.joins import Lookup, null_safe_join
 from skystrata.operators.newest import most_frequent, newest_per_key
 from skystrata.plans.gold import airport_mentions
@@ -20,21 +21,24 @@ def airport_codes(flights: DataFrame) -> DataFrame:
     """For each ``airport_id``, the non-empty ``airport_code`` most often paired with it."""
     return (
         airport_mentions(flights)
-        .where(F.col("airport_id").isNotNull() & (F.col("airport_code") != ""))
+        .where("airport_id IS NOT NULL AND airport_code != ''")
         .groupBy("airport_id", "airport_code")
-        .agg(F.count("*").alias("mentions"))
+        .count()
         .groupBy("airport_id")
-        .agg(most_frequent("airport_code", "mentions").alias("airport_code"))
+        .agg(*named(airport_code=most_frequent("airport_code", "count")))
     )
 
 
 def fill_airports(events: DataFrame, codes: DataFrame) -> DataFrame:
     """Fill a null origin or destination from that end's airport id; change nothing else."""
-    lookup, columns = Lookup(codes, ["airport_id"]), events.columns
+    lookup = Lookup(codes, ["airport_id"])
     for end in ("origin", "dest"):
-        (airport_id,) = fields_named(f"{end}_airport_id")
-        identified = lookup.join(events.withColumn("airport_id", typed(airport_id)), "left")
-        events = identified.withColumn(end, F.coalesce(end, "airport_code")).select(*columns)
+        airport_id = typed(*fields_named(f"{end}_airport_id"))
+        events = (
+            lookup.join(events.selectExpr("*", f"{airport_id} AS airport_id"), "left")
+            .withColumn(end, F.coalesce(end, "airport_code"))
+            .drop("airport_id", "airport_code")
+        )
     return events
 
 
@@ -49,7 +53,7 @@ def repair_quarantine(
     repaired = materialize(fill_airports(quarantine.distinct(), codes))
     before = silver.version()
     silver.merge_events(repaired)
-    remaining.replace(repaired.where(~is_usable()))
+    remaining.replace(repaired.where(f"NOT {IS_USABLE}"))
 
     candidates = silver.flights_of(repaired).select(*silver.key, *BRONZE_RECENCY)
     winners = null_safe_join(
@@ -58,11 +62,9 @@ def repair_quarantine(
         silver.key,
         "semi",
     )
-    marked = repaired.join(winners.select(*_CAPTURE_ID, F.lit(True).alias("won")), _CAPTURE_ID, "left")
-    outcome = F.when(F.col("won"), "merged").when(is_usable(), "superseded").otherwise("unrepairable")
-    return marked.select(
+    return repaired.join(winners.selectExpr(*_CAPTURE_ID, "true AS won"), _CAPTURE_ID, "left").selectExpr(
         *_CAPTURE_ID,
-        F.col("origin").alias("origin_code"),
-        F.col("dest").alias("dest_code"),
-        outcome.alias("outcome"),
+        "origin AS origin_code",
+        "dest AS dest_code",
+        f"CASE WHEN won THEN 'merged' WHEN {IS_USABLE} THEN 'superseded' ELSE 'unrepairable' END AS outcome",
     )

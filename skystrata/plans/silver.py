@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skystrata.operators.events import is_usable, message_flights, usable_flights
+from skystrata.functions.sql import listed
+from skystrata.functions.times import instant
+from skystrata.operators.events import IS_USABLE, message_flights, usable_flights
 from skystrata.operators.merge import KeyedTable, MergeReport
 from skystrata.operators.newest import newest_per_key
 from skystrata.schema import BRONZE_RECENCY, BUSINESS_KEY, LINEAGE, RECENCY, SOURCE_FIELDS, Field
@@ -26,7 +27,7 @@ class SilverTable(KeyedTable):
         key: Sequence[str] = BUSINESS_KEY,
         fields: Sequence[Field] = SOURCE_FIELDS,
     ):
-        by_hash = Partitioning(f"xxhash64({', '.join(key)})", BY_MONTH.count)
+        by_hash = Partitioning(f"xxhash64({listed(key)})", BY_MONTH.count)
         super().__init__(spark, path, key, BY_MONTH if "month_num" in key else by_hash)
         self.fields = tuple(fields)
 
@@ -61,10 +62,10 @@ def merge_stream(events: DataFrame, silver: SilverTable, checkpoint: str) -> Non
 
 def backfill(events: DataFrame, silver: SilverTable, start: datetime, end: datetime) -> MergeReport:
     """Replay the Bronze rows enqueued from ``start`` until before ``end``; newer data stays."""
-    if start.tzinfo is None or end.tzinfo is None or start > end:
-        raise ValueError("a backfill window needs ordered bounds with a time zone")
-    enqueued = F.col("eh_enqueued_time")
-    return silver.merge_events(events.where((enqueued >= start) & (enqueued < end)))
+    in_window = f"eh_enqueued_time >= {instant(start)} AND eh_enqueued_time < {instant(end)}"
+    if start > end:
+        raise ValueError(f"the window starts at {start}, after its end at {end}")
+    return silver.merge_events(events.where(in_window))
 
 
 def rebuild(events: DataFrame, silver: SilverTable) -> RebuildReport:
@@ -72,10 +73,8 @@ def rebuild(events: DataFrame, silver: SilverTable) -> RebuildReport:
 
     The number of events behind each flight is stored as the audit column ``event_count``.
     """
-    flights = newest_per_key(
-        silver.flights_of(events), silver.key, BRONZE_RECENCY, event_count=F.count("*")
-    )
+    flights = newest_per_key(silver.flights_of(events), silver.key, BRONZE_RECENCY, event_count="count(*)")
     version = silver.replace(flights.drop("ingest_ts"), audit_columns=["event_count"], key=silver.key)
-    read, usable = events.agg(F.count("*"), F.count_if(is_usable())).first()
+    read, usable = events.selectExpr("count(*)", f"count_if({IS_USABLE})").first()
     written = silver.read(version).count()
     return RebuildReport(read, rejected=read - usable, superseded=usable - written, written=written)

@@ -1,9 +1,9 @@
 """Airports as nodes of the network of flown routes."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skystrata.functions.flights import is_flown
+from skystrata.functions.flights import IS_FLOWN
+from skystrata.functions.sql import named
 from skystrata.operators.graphs import hop_counts, walk_shares
 from skystrata.operators.joins import Lookup
 from skystrata.operators.newest import most_frequent
@@ -15,43 +15,32 @@ def airport_hub_rank(flights: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each airport's ``hub_score``: the share of time that a traveller on random flights is there."""
     legs = _legs(flights)
     airports = Lookup(_traffic(legs), ["airport_code"])
-    edges = airports.join(legs, on=["origin_code"]).select(
-        F.col("origin_code").alias("source"),
-        F.col("dest_code").alias("target"),
-        (F.col("flights") / F.col("departures")).alias("weight"),
+    nodes = airports.table.selectExpr("*", "airport_code AS node")
+    edges = airports.join(legs, on=["origin_code"]).selectExpr(
+        "origin_code AS source", "dest_code AS target", "flights / departures AS weight"
     )
-    ranked = walk_shares(airports.table.withColumn("node", F.col("airport_code")), edges, damping)
-    return ranked.select("airport_code", "departures", "arrivals", F.col("share").alias("hub_score"))
+    ranked = walk_shares(nodes, edges, damping)
+    return ranked.selectExpr("airport_code", "departures", "arrivals", "share AS hub_score")
 
 
 def airport_min_legs(flights: DataFrame) -> DataFrame:
     """Per carrier, the fewest legs from its busiest origin to each of its airports; null if cut off."""
-    legs = _legs(flights.where(F.col("carrier_code").isNotNull()), "carrier_code")
+    legs = _legs(flights.where("carrier_code IS NOT NULL"), "carrier_code")
     airports = _traffic(legs, "carrier_code")
-    hubs = airports.groupBy("carrier_code").agg(
-        most_frequent("airport_code", "departures").alias("hub_code")
-    )
-    nodes = Lookup(hubs, ["carrier_code"]).join(
-        airports.withColumn("node", F.array("carrier_code", "airport_code"))
-    )
-    edges = legs.select(
-        F.array("carrier_code", "origin_code").alias("source"),
-        F.array("carrier_code", "dest_code").alias("target"),
-    )
-    reached = hop_counts(nodes, edges, is_start=F.col("airport_code") == F.col("hub_code"))
-    return reached.select("carrier_code", "airport_code", "hub_code", F.col("hops").alias("min_legs"))
+    hubs = airports.groupBy("carrier_code").agg(*named(hub_code=most_frequent("airport_code", "departures")))
+    nodes = Lookup(hubs, ["carrier_code"]).join(airports.selectExpr("*", "array(carrier_code, airport_code) AS node"))
+    edges = legs.selectExpr("array(carrier_code, origin_code) AS source", "array(carrier_code, dest_code) AS target")
+    reached = hop_counts(nodes, edges, is_start="airport_code = hub_code")
+    return reached.selectExpr("carrier_code", "airport_code", "hub_code", "hops AS min_legs")
 
 
 def _legs(flights: DataFrame, *network: str) -> DataFrame:
     """Flown flights per route; the only pass over the flights."""
-    routes = flights.where(is_flown()).groupBy(*network, *ROUTE)
-    return materialize(routes.agg(F.count("*").alias("flights")))
+    return materialize(flights.where(IS_FLOWN).groupBy(*network, *ROUTE).agg(*named(flights="count(*)")))
 
 
 def _traffic(legs: DataFrame, *network: str) -> DataFrame:
     """``departures`` and ``arrivals`` of each airport at either end of a leg."""
-    ends = legs.select(*network, "flights", F.posexplode(F.array(*ROUTE)).alias("end", "airport_code"))
-    return ends.groupBy(*network, "airport_code").agg(
-        F.sum(F.when(F.col("end") == 0, F.col("flights")).otherwise(0)).alias("departures"),
-        F.sum(F.when(F.col("end") == 1, F.col("flights")).otherwise(0)).alias("arrivals"),
-    )
+    ends = "stack(2, origin_code, flights, 0L, dest_code, 0L, flights) AS (airport_code, leaving, arriving)"
+    totals = named(departures="sum(leaving)", arrivals="sum(arriving)")
+    return legs.selectExpr(*network, ends).groupBy(*network, "airport_code").agg(*totals)

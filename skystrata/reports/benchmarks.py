@@ -1,14 +1,15 @@
 """Routes against the network.
 
-Each report sums the flights up per route once and stores that. The network's figure is a scalar
+Each report sums the flights up per route once and checkpoints that. The network's figure is a scalar
 subquery over it, so routes are never gathered in one task.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skystrata.functions.flights import flown_delay, has_known_delay, is_cancelled, route_label
-from skystrata.functions.ratios import exact, hundredths, rounded_percent, rounded_ratio
+from skystrata.functions.flights import FLOWN_DELAY, HAS_KNOWN_DELAY, ROUTE_LABEL
+from skystrata.functions.ratios import exact, hundredths, mean_hundredths, rounded_ratio
+from skystrata.functions.sql import listed, named
 from skystrata.reports import cancellations
 from skystrata.schema import ROUTE
 from skystrata.sources.scratch import materialize
@@ -20,162 +21,131 @@ _SAME_MINUTES = 1e-10
 
 def routes_worse_than_network(flights: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataFrame:
     """The routes with a worse mean delay than the typical route, where each route weighs the same."""
-    routes = materialize(_route_delays(flights).where(F.col("total_flights") >= min_flights))
+    figures = ["route_avg_delay", "network_avg_delay", "minutes_worse_than_network", "total_flights"]
     return (
-        _against_typical_route(routes)
+        _against_typical_route(_route_delays(flights, min_flights))
         .where("worse_by_mean")
-        .select(
-            route_label(),
-            *ROUTE,
-            "route_avg_delay",
-            "network_avg_delay",
-            "minutes_worse_than_network",
-            "total_flights",
-        )
+        .selectExpr(f"{ROUTE_LABEL} AS route", *ROUTE, *figures)
         .orderBy(F.desc("route_avg_delay"), *ROUTE)
     )
 
 
 def route_weighted_benchmark(flights: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataFrame:
     """The routes with a worse mean delay than a random flight has."""
-    routes = _with_network(
-        materialize(_route_delays(flights)),
-        minutes=F.sum("delay_minutes"),
-        flights=F.sum("total_flights"),
-    )
-    minutes, count = exact(F.col("delay_minutes")), exact(F.col("total_flights"))
-    all_minutes, all_count = F.col("network.minutes"), F.col("network.flights")
-    excess = minutes * all_count - all_minutes * count
-    return routes.where((count >= min_flights) & (excess > 0)).select(
-        *ROUTE,
-        "total_flights",
-        rounded_ratio(minutes, count).alias("route_avg_delay"),
-        rounded_ratio(all_minutes, all_count).alias("weighted_network_avg_delay"),
-        rounded_ratio(excess, count * all_count).alias("minutes_worse_than_network"),
+    excess = f"{exact('delay_minutes')} * network.flights - {exact('network.minutes')} * total_flights"
+    figures = named(
+        route_avg_delay="mean_hundredths / 100",
+        weighted_network_avg_delay=rounded_ratio("network.minutes", "network.flights"),
+        minutes_worse_than_network=rounded_ratio(excess, f"{exact('total_flights')} * network.flights"),
     )
+    routes = _with_network(_route_delays(flights), minutes="sum(delay_minutes)", flights="sum(total_flights)")
+    worse = routes.where(f"total_flights >= {min_flights} AND {excess} > 0")
+    return worse.select(*ROUTE, "total_flights", *figures)
 
 
 def route_median_benchmark(flights: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataFrame:
     """Each route's mean and exact median delay, each against the network's, to expose outliers."""
-    minutes = F.sum(F.col("dep_delay_minutes") * F.col("flights"))
-    routes = materialize(
-        flights.where(has_known_delay())
-        .groupBy(*ROUTE, "dep_delay_minutes")
-        .agg(F.count("*").alias("flights"))
-        .groupBy(*ROUTE)
-        .agg(
-            F.sum("flights").alias("total_flights"),
-            hundredths(minutes, F.sum("flights")).alias("mean_hundredths"),
-            F.percentile("dep_delay_minutes", 0.5, F.col("flights")).alias("route_median_delay"),
-        )
-        .where(F.col("total_flights") >= min_flights)
+    histograms = flights.where(HAS_KNOWN_DELAY).groupBy(*ROUTE, "dep_delay_minutes").count()
+    figures = named(
+        total_flights="sum(count)",
+        mean_hundredths=hundredths("sum(dep_delay_minutes * count)", "sum(count)"),
+        route_median_delay="percentile(dep_delay_minutes, 0.5, count)",
     )
-    return _against_typical_route(routes, median=F.median("route_median_delay")).select(
+    routes = materialize(histograms.groupBy(*ROUTE).agg(*figures).where(f"total_flights >= {min_flights}"))
+    return _against_typical_route(routes, median="median(route_median_delay)").selectExpr(
         *ROUTE,
         "total_flights",
         "route_avg_delay",
         "route_median_delay",
         "network_avg_delay",
-        F.col("network.median").alias("network_median_delay"),
+        "network.median AS network_median_delay",
         "worse_by_mean",
-        (F.col("route_median_delay") > F.col("network.median")).alias("worse_by_median"),
+        "route_median_delay > network.median AS worse_by_median",
     )
 
 
 def route_outlier_impact(flights: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataFrame:
     """Whether a route is worse than the typical route only because of its one worst flight."""
-    minutes, count, worst = map(F.col, ("delay_minutes", "total_flights", "worst_delay_minutes"))
-    routes = materialize(_route_delays(flights).where(count >= min_flights))
-    mean, without_worst = minutes / count, F.try_divide(minutes - worst, count - 1)
-    benchmark = F.col("network.mean") + _SAME_MINUTES
-    return _with_network(routes, mean=F.avg(mean)).select(
+    routes = _route_delays(flights, min_flights).selectExpr(
         *ROUTE,
-        count,
-        worst,
-        mean.alias("avg_delay"),
-        without_worst.alias("avg_delay_without_worst"),
-        F.col("network.mean").alias("network_avg_delay"),
-        ((mean > benchmark) & (without_worst <= benchmark)).alias("outlier_driven"),
+        "total_flights",
+        "worst_delay_minutes",
+        "delay_minutes / total_flights AS avg_delay",
+        "try_divide(delay_minutes - worst_delay_minutes, total_flights - 1) AS avg_delay_without_worst",
+    )
+    benchmark = f"network.mean + {_SAME_MINUTES}"
+    return _with_network(routes, mean="avg(avg_delay)").selectExpr(
+        *routes.columns,
+        "network.mean AS network_avg_delay",
+        f"avg_delay > {benchmark} AND avg_delay_without_worst <= {benchmark} AS outlier_driven",
     )
 
 
 def problem_route_scorecard(flights: DataFrame, top: int = 10) -> DataFrame:
     """The routes that stand out by volume, cancellation rate or delay; all three mark a problem."""
-    delays = F.count(flown_delay())
-    routes = materialize(
-        flights.groupBy(*ROUTE).agg(
-            F.count("*").alias("total_flights"),
-            rounded_percent(F.count_if(is_cancelled()), F.count("*")).alias("cancellation_rate_pct"),
-            hundredths(F.sum(flown_delay()), F.when(delays >= MIN_FLIGHTS, delays)).alias(
-                "mean_hundredths"
-            ),
-        )
+    figures = named(
+        total_flights="count(*)",
+        cancellation_rate_pct=cancellations.CANCELLATION_RATE,
+        mean_hundredths=f"if(count({FLOWN_DELAY}) >= {MIN_FLIGHTS}, {mean_hundredths(FLOWN_DELAY)}, NULL)",
     )
-    frequent = routes.where(F.col("total_flights") >= cancellations.MIN_FLIGHTS)
+    routes = materialize(flights.groupBy(*ROUTE).agg(*figures))
+    frequent = routes.where(f"total_flights >= {cancellations.MIN_FLIGHTS}")
     flags = {
         "high_volume": _is_among_top(routes, "total_flights", top),
         "high_cancellation": _is_among_top(frequent, "cancellation_rate_pct", top),
-        "worse_delay": F.coalesce("worse_by_mean", F.lit(False)),
+        "worse_delay": F.expr("worse_by_mean IS TRUE"),
     }
     return (
         _against_typical_route(routes)
         .withColumns(flags)
-        .select(*ROUTE, "total_flights", "cancellation_rate_pct", "route_avg_delay", *flags)
-        .withColumn("flag_count", sum(F.col(flag).cast("int") for flag in flags))
-        .where(F.col("flag_count") > 0)
+        .selectExpr(*ROUTE, "total_flights", "cancellation_rate_pct", "route_avg_delay", *flags)
+        .selectExpr("*", "int(high_volume) + int(high_cancellation) + int(worse_delay) AS flag_count")
+        .where("flag_count > 0")
     )
 
 
 def route_delay_percentiles(flights: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Each route's estimated median, 90th and 99th percentile of delay, from a bounded sketch."""
-    percentiles = (50, 90, 99)
-    estimates = F.percentile_approx(
-        "dep_delay_minutes", [level / 100 for level in percentiles], int(1 / rank_error)
-    )
-    return (
-        flights.where(has_known_delay())
-        .groupBy(*ROUTE)
-        .agg(
-            F.count("*").alias("flights"),
-            *(estimates[at].alias(f"p{level}_minutes") for at, level in enumerate(percentiles)),
-        )
+    estimates = f"percentile_approx(dep_delay_minutes, array(0.5, 0.9, 0.99), {int(1 / rank_error)})"
+    figures = named(
+        flights="count(*)",
+        p50_minutes=f"{estimates}[0]",
+        p90_minutes=f"{estimates}[1]",
+        p99_minutes=f"{estimates}[2]",
     )
+    return flights.where(HAS_KNOWN_DELAY).groupBy(*ROUTE).agg(*figures)
 
 
-def _route_delays(flights: DataFrame) -> DataFrame:
-    return (
-        flights.where(has_known_delay())
-        .groupBy(*ROUTE)
-        .agg(
-            F.count("*").alias("total_flights"),
-            F.sum("dep_delay_minutes").alias("delay_minutes"),
-            F.max("dep_delay_minutes").alias("worst_delay_minutes"),
-        )
-        .withColumn("mean_hundredths", hundredths(F.col("delay_minutes"), F.col("total_flights")))
+def _route_delays(flights: DataFrame, min_flights: int = 1) -> DataFrame:
+    figures = named(
+        total_flights="count(*)",
+        delay_minutes="sum(dep_delay_minutes)",
+        worst_delay_minutes="max(dep_delay_minutes)",
+        mean_hundredths=mean_hundredths("dep_delay_minutes"),
     )
+    routes = flights.where(HAS_KNOWN_DELAY).groupBy(*ROUTE).agg(*figures)
+    return materialize(routes.where(f"total_flights >= {min_flights}"))
 
 
-def _with_network(routes: DataFrame, /, **figures: Column) -> DataFrame:
+def _with_network(routes: DataFrame, /, **figures: str) -> DataFrame:
     """Add the struct ``network`` of aggregates over all routes."""
-    network = routes.agg(F.struct(*(value.alias(name) for name, value in figures.items())))
-    return routes.withColumn("network", network.scalar())
+    return routes.withColumn("network", routes.agg(*named(**figures)).selectExpr("struct(*)").scalar())
 
 
-def _against_typical_route(routes: DataFrame, **more_figures: Column) -> DataFrame:
+def _against_typical_route(routes: DataFrame, **more_figures: str) -> DataFrame:
     """Compare each rounded route mean, exactly, with the unrounded mean of those means."""
-    mean, total, count = map(F.col, ("mean_hundredths", "network.total", "network.routes"))
-    excess = exact(mean) * count - total
-    return _with_network(routes, total=F.sum(mean), routes=F.count(mean), **more_figures).withColumns(
-        {
-            "route_avg_delay": mean / 100,
-            "network_avg_delay": rounded_ratio(total, count * 100),
-            "minutes_worse_than_network": rounded_ratio(excess, count * 100),
-            "worse_by_mean": excess > 0,
-        }
+    excess = f"{exact('mean_hundredths')} * network.routes - network.total"
+    comparison = named(
+        route_avg_delay="mean_hundredths / 100",
+        network_avg_delay=rounded_ratio("network.total", "network.routes * 100"),
+        minutes_worse_than_network=rounded_ratio(excess, "network.routes * 100"),
+        worse_by_mean=f"{excess} > 0",
     )
+    figures = {"total": "sum(mean_hundredths)", "routes": "count(mean_hundredths)"}
+    return _with_network(routes, **figures, **more_figures).select("*", *comparison)
 
 
 def _is_among_top(routes: DataFrame, measure: str, top: int) -> Column:
-    route = F.struct(*ROUTE)
-    leaders = cancellations.top_routes(routes, measure, top).agg(F.collect_list(route))
-    return F.array_contains(leaders.scalar(), route)
+    route = f"struct({listed(ROUTE)})"
+    leaders = cancellations.top_routes(routes, measure, top).selectExpr(f"collect_list({route})")
+    return F.array_contains(leaders.scalar(), F.expr(route))

@@ -2,35 +2,34 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skystrata.functions.flights import is_cancelled, route_label
+from skystrata.functions.flights import IS_CANCELLED, ROUTE_LABEL
 from skystrata.functions.ratios import rounded_percent
+from skystrata.functions.sql import named, quoted
 from skystrata.schema import ROUTE
 
 MIN_FLIGHTS = 20
 CANCELLATION_CODES = {"by_carrier": "A", "by_weather": "B", "by_nas": "C", "by_security": "D"}
 
+_CANCELLATIONS = f"count_if({IS_CANCELLED})"
+CANCELLATION_RATE = rounded_percent(_CANCELLATIONS, "count(*)")
+
 
 def top_routes_by_volume(flights: DataFrame, top: int = 10) -> DataFrame:
     """The routes with the most flights, cancelled or not."""
-    volumes = flights.groupBy(*ROUTE).agg(F.count("*").alias("flight_count"))
-    return top_routes(volumes, "flight_count", top).select(route_label(), "*")
+    volumes = flights.groupBy(*ROUTE).agg(*named(flight_count="count(*)"))
+    return top_routes(volumes, "flight_count", top).selectExpr(f"{ROUTE_LABEL} AS route", "*")
 
 
-def route_cancellation_rates(
-    flights: DataFrame, min_flights: int = MIN_FLIGHTS, top: int = 10
-) -> DataFrame:
+def route_cancellation_rates(flights: DataFrame, min_flights: int = MIN_FLIGHTS, top: int = 10) -> DataFrame:
     """The routes with the highest cancellation rate, leaving out those too rare to judge."""
-    rate = rounded_percent(F.col("cancelled_flights"), F.col("total_flights"))
-    rates = (
-        flights.groupBy(*ROUTE)
-        .agg(F.count("*").alias("total_flights"), F.count_if(is_cancelled()).alias("cancelled_flights"))
-        .where(F.col("total_flights") >= min_flights)
-        .withColumn("cancellation_rate_pct", rate)
+    figures = named(
+        total_flights="count(*)", cancelled_flights=_CANCELLATIONS, cancellation_rate_pct=CANCELLATION_RATE
     )
-    return top_routes(rates, "cancellation_rate_pct", top).select(route_label(), "*")
+    rates = flights.groupBy(*ROUTE).agg(*figures).where(f"total_flights >= {min_flights}")
+    return top_routes(rates, "cancellation_rate_pct", top).selectExpr(f"{ROUTE_LABEL} AS route", "*")
 
 
 def route_running_cancellations(
@@ -44,42 +43,43 @@ def route_running_cancellations(
         busiest = top_routes_by_volume(flights, top).select(*ROUTE)
         chosen = flights.join(F.broadcast(busiest), list(ROUTE), "semi")
     else:
-        is_chosen = F.lit(False)
-        for origin, dest in routes:
-            is_chosen |= (F.col("origin_code") == origin) & (F.col("dest_code") == dest)
-        chosen = flights.where(is_chosen)
+        matches = [f"origin_code = {quoted(origin)} AND dest_code = {quoted(dest)}" for origin, dest in routes]
+        chosen = flights.where(" OR ".join(matches) or "false")
 
-    so_far = Window.partitionBy(*ROUTE).orderBy("day_of_month")
-    rate = rounded_percent(F.col("cumulative_cancelled"), F.col("cumulative_flights"))
+    so_far = "OVER (PARTITION BY origin_code, dest_code ORDER BY day_of_month)"
+    rate = rounded_percent("cumulative_cancelled", "cumulative_flights")
     return (
         chosen.groupBy(*ROUTE, "day_of_month")
-        .agg(F.count("*").alias("daily_flights"), F.count_if(is_cancelled()).alias("daily_cancelled"))
-        .withColumn("cumulative_flights", F.sum("daily_flights").over(so_far))
-        .withColumn("cumulative_cancelled", F.sum("daily_cancelled").over(so_far))
-        .select(route_label(), "*", rate.alias("rolling_cancellation_rate_pct"))
+        .agg(*named(daily_flights="count(*)", daily_cancelled=_CANCELLATIONS))
+        .selectExpr(
+            f"{ROUTE_LABEL} AS route",
+            "*",
+            f"sum(daily_flights) {so_far} AS cumulative_flights",
+            f"sum(daily_cancelled) {so_far} AS cumulative_cancelled",
+        )
+        .selectExpr("*", f"{rate} AS rolling_cancellation_rate_pct")
         .orderBy(*ROUTE, "day_of_month")
     )
 
 
 def route_cancellation_causes(flights: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataFrame:
     """Each route's cancellations by cause, and how many of them fell on its worst day."""
-    counts = {"total_flights": F.count("*"), "cancelled_flights": F.count_if(is_cancelled())}
+    counts = {"total_flights": "count(*)", "cancelled_flights": _CANCELLATIONS}
     for name, code in CANCELLATION_CODES.items():
-        counts[name] = F.count_if(is_cancelled() & (F.col("cancellation_code") == code))
+        counts[name] = f"count_if({IS_CANCELLED} AND cancellation_code = '{code}')"
+    totals = named(
+        **{name: f"sum({name})" for name in counts},
+        by_unknown=f"sum(cancelled_flights - {' - '.join(CANCELLATION_CODES)})",
+        worst_day_cancellations="max(if(day IS NULL, 0, cancelled_flights))",
+    )
     # Only cancellations are told apart by day; all other flights of a route form one group.
-    month, day = (F.when(is_cancelled(), F.col(name)) for name in ("month_num", "day_of_month"))
-    on_one_day = F.when(F.col("day").isNotNull(), F.col("cancelled_flights")).otherwise(0)
-    unknown = F.col("cancelled_flights") - sum(map(F.col, CANCELLATION_CODES))
+    day = named(month=f"if({IS_CANCELLED}, month_num, NULL)", day=f"if({IS_CANCELLED}, day_of_month, NULL)")
     return (
-        flights.groupBy(*ROUTE, month, day.alias("day"))
-        .agg(*(count.alias(name) for name, count in counts.items()))
+        flights.groupBy(*ROUTE, *day)
+        .agg(*named(**counts))
         .groupBy(*ROUTE)
-        .agg(
-            *(F.sum(name).alias(name) for name in counts),
-            F.sum(unknown).alias("by_unknown"),
-            F.max(on_one_day).alias("worst_day_cancellations"),
-        )
-        .where((F.col("total_flights") >= min_flights) & (F.col("cancelled_flights") > 0))
+        .agg(*totals)
+        .where(f"total_flights >= {min_flights} AND cancelled_flights > 0")
     )
 
 

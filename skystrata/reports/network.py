@@ -2,11 +2,12 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skystrata.functions.flights import flown_delay, is_cancelled, is_flown, is_late, is_on_time
+from skystrata.functions.flights import FLOWN_DELAY, IS_CANCELLED, IS_FLOWN, IS_LATE, IS_ON_TIME
 from skystrata.functions.ratios import percent, rounded_mean, rounded_percent
+from skystrata.functions.sql import named, text_array
 from skystrata.functions.times import day_name
 from skystrata.operators.joins import Lookup
 from skystrata.schema import DELAY_CAUSES
@@ -25,12 +26,9 @@ HAULS = (
 def top_carriers_by_delay(flights: DataFrame, top: int = 5) -> DataFrame:
     """The carriers whose flown flights have the worst mean departure delay."""
     return (
-        flights.where(is_flown())
+        flights.where(IS_FLOWN)
         .groupBy("carrier_code")
-        .agg(
-            rounded_mean("dep_delay_minutes").alias("avg_delay_minutes"),
-            F.count("*").alias("total_flights"),
-        )
+        .agg(*named(avg_delay_minutes=rounded_mean("dep_delay_minutes"), total_flights="count(*)"))
         .orderBy(F.desc("avg_delay_minutes"), "carrier_code")
         .limit(top)
     )
@@ -38,144 +36,126 @@ def top_carriers_by_delay(flights: DataFrame, top: int = 5) -> DataFrame:
 
 def weekday_delay_pattern(flights: DataFrame) -> DataFrame:
     """The mean departure delay of flown flights per stored weekday, worst first."""
-    return (
-        flights.where(is_flown())
-        .groupBy("day_of_week")
-        .agg(
-            day_name(F.col("day_of_week")).alias("day_name"),
-            rounded_mean("dep_delay_minutes").alias("avg_dep_delay_minutes"),
-            F.count("*").alias("flight_count"),
-        )
-        .orderBy(F.desc("avg_dep_delay_minutes"), "day_of_week")
+    figures = named(
+        day_name=day_name("day_of_week"),
+        avg_dep_delay_minutes=rounded_mean("dep_delay_minutes"),
+        flight_count="count(*)",
     )
+    weekdays = flights.where(IS_FLOWN).groupBy("day_of_week").agg(*figures)
+    return weekdays.orderBy(F.desc("avg_dep_delay_minutes"), "day_of_week")
 
 
 def delay_cause_shares(flights: DataFrame) -> DataFrame:
     """The minutes attributed to each cause on late departures, and their share of all."""
-    totals = flights.where(is_late()).agg(
-        *(_attributed_minutes([cause]).alias(cause) for cause in DELAY_CAUSES),
-        _attributed_minutes(DELAY_CAUSES).alias("all_causes"),
-    )
-    minutes = F.col("total_delay_minutes")
+    by_cause = {cause: _attributed_minutes([cause]) for cause in DELAY_CAUSES}
+    share = rounded_percent("total_delay_minutes", "all_causes")
     return (
-        totals.unpivot("all_causes", list(DELAY_CAUSES), "delay_type", "total_delay_minutes")
-        .where(minutes > 0)
-        .withColumn("pct_of_total_delay", rounded_percent(minutes, F.col("all_causes")))
-        .drop("all_causes")
-        .orderBy(minutes.desc(), "delay_type")
+        flights.where(IS_LATE)
+        .agg(*named(**by_cause, all_causes=_attributed_minutes(DELAY_CAUSES)))
+        .unpivot("all_causes", list(by_cause), "delay_type", "total_delay_minutes")
+        .where("total_delay_minutes > 0")
+        .selectExpr("delay_type", "total_delay_minutes", f"{share} AS pct_of_total_delay")
+        .orderBy(F.desc("total_delay_minutes"), "delay_type")
     )
 
 
 def carrier_controllable_delay(flights: DataFrame) -> DataFrame:
     """Per carrier and month, the share of attributed delay that was the carrier's own doing."""
-    month = Window.partitionBy("month_num")
-    controllable, attributed = F.col("controllable_minutes"), F.col("attributed_minutes")
-    network_share = rounded_percent(F.sum(controllable).over(month), F.sum(attributed).over(month))
-    return (
-        flights.where(is_late())
-        .groupBy("carrier_code", "month_num")
-        .agg(
-            F.count("*").alias("delayed_flights"),
-            _attributed_minutes(DELAY_CAUSES).alias("attributed_minutes"),
-            _attributed_minutes(CONTROLLABLE_CAUSES).alias("controllable_minutes"),
-        )
-        .withColumn("controllable_pct", rounded_percent(controllable, attributed))
-        .withColumn("network_controllable_pct", network_share)
+    totals = named(
+        delayed_flights="count(*)",
+        attributed_minutes=_attributed_minutes(DELAY_CAUSES),
+        controllable_minutes=_attributed_minutes(CONTROLLABLE_CAUSES),
+    )
+    shares = named(
+        controllable_pct=rounded_percent("controllable_minutes", "attributed_minutes"),
+        network_controllable_pct=rounded_percent("month_controllable", "month_attributed"),
+    )
+    carriers = flights.where(IS_LATE).groupBy("carrier_code", "month_num").agg(*totals)
+    with_month = carriers.selectExpr(
+        "*",
+        "sum(controllable_minutes) OVER (PARTITION BY month_num) AS month_controllable",
+        "sum(attributed_minutes) OVER (PARTITION BY month_num) AS month_attributed",
     )
+    return with_month.select(*carriers.columns, *shares)
 
 
-def distance_cohorts(
-    flights: DataFrame, hauls: Sequence[tuple[str, int | None]] = HAULS
-) -> DataFrame:
+def distance_cohorts(flights: DataFrame, hauls: Sequence[tuple[str, int | None]] = HAULS) -> DataFrame:
     """Delay and punctuality of flown flights, and cancellations of all, by length of haul."""
     labels, limits = zip(*hauls)
-    distance = F.col("distance_miles")
-    haul = sum(((distance >= limit).cast("int") for limit in limits[:-1]), F.lit(0))
-    return (
-        flights.where(distance.isNotNull())
-        .groupBy(haul.alias("haul"))
-        .agg(
-            F.count("*").alias("total_flights"),
-            rounded_mean(flown_delay()).alias("avg_delay_minutes"),
-            F.count_if(is_flown()).alias("flown"),
-            F.count_if(is_on_time()).alias("on_time"),
-            F.count_if(is_cancelled()).alias("cancelled"),
-        )
-        .orderBy("haul")
-        .select(
-            F.get(F.lit(list(labels)), "haul").alias("distance_bucket"),
-            "total_flights",
-            "avg_delay_minutes",
-            rounded_percent(F.col("on_time"), F.col("flown")).alias("on_time_rate_pct"),
-            rounded_percent(F.col("cancelled"), F.col("total_flights")).alias("cancellation_rate_pct"),
-        )
+    haul = " + ".join(["0", *(f"int(distance_miles >= {limit})" for limit in limits[:-1])])
+    figures = named(
+        distance_bucket=f"{text_array(labels)}[haul]",
+        total_flights="count(*)",
+        avg_delay_minutes=rounded_mean(FLOWN_DELAY),
+        on_time_rate_pct=rounded_percent(f"count_if({IS_ON_TIME})", f"count_if({IS_FLOWN})"),
+        cancellation_rate_pct=rounded_percent(f"count_if({IS_CANCELLED})", "count(*)"),
     )
+    measured = flights.where("distance_miles IS NOT NULL").selectExpr("*", f"{haul} AS haul")
+    return measured.groupBy("haul").agg(*figures).orderBy("haul").drop("haul")
 
 
 def distance_performance_correlation(flights: DataFrame) -> DataFrame:
     """Per carrier, how distance correlates with departure delay and with cancellation."""
-    distance, delay, cancelled = F.col("distance_miles"), flown_delay(), F.col("cancelled")
-    delayed_distance = F.when(delay.isNotNull(), distance)
-    slope = F.try_divide(F.covar_pop(delayed_distance, delay), F.var_pop(delayed_distance))
+    slope = "try_divide(covar_pop(flown_miles, delay), var_pop(flown_miles))"
+    figures = named(
+        flights="count(*)",
+        delay_flights="count(delay)",
+        delay_correlation=_correlation("flown_miles", "delay"),
+        minutes_per_1000_miles=f"if({_varies('flown_miles')}, 1000 * {slope}, NULL)",
+        cancellation_correlation=_correlation("distance_miles", "cancelled"),
+    )
     return (
-        flights.where(distance.isNotNull() & cancelled.isin(0, 1))
+        flights.where(f"distance_miles IS NOT NULL AND ({IS_FLOWN} OR {IS_CANCELLED})")
+        .selectExpr("*", f"{FLOWN_DELAY} AS delay")
+        .selectExpr("*", "if(delay IS NULL, NULL, distance_miles) AS flown_miles")
         .groupBy("carrier_code")
-        .agg(
-            F.count("*").alias("flights"),
-            F.count(delay).alias("delay_flights"),
-            _correlation(delayed_distance, delay).alias("delay_correlation"),
-            F.when(_varies(delayed_distance), slope * 1000).alias("minutes_per_1000_miles"),
-            _correlation(distance, cancelled).alias("cancellation_correlation"),
-        )
+        .agg(*figures)
     )
 
 
 def star_kpi_rollup(fact: DataFrame, dim_airport: DataFrame) -> DataFrame:
     """Key figures by departure city, carrier and month, with subtotals.
 
-    ``detail_level`` counts the columns that a row is grouped by, and so tells subtotals from real
-    nulls. The fact is summed up before it meets the dimension.
+    ``detail_level`` counts the columns that a row is grouped by, and so tells subtotals from real nulls.
+    The fact is summed up before it meets the dimension.
     """
-    measures = {
-        "total_flights": F.count("*"),
-        "flown": F.count_if(is_flown()),
-        "on_time": F.count_if(is_on_time()),
-        "cancelled": F.count_if(is_cancelled()),
-        "delays": F.count(flown_delay()),
-        "delay_minutes": F.sum(flown_delay()),
-    }
-    levels = ["city_name", "carrier_code", "month_num"]
     by_airport = fact.groupBy("origin_code", "carrier_code", "month_num").agg(
-        *(measure.alias(name) for name, measure in measures.items())
+        *named(
+            flights="count(*)",
+            flown=f"count_if({IS_FLOWN})",
+            on_time=f"count_if({IS_ON_TIME})",
+            cancellations=f"count_if({IS_CANCELLED})",
+            delays=f"count({FLOWN_DELAY})",
+            delay_minutes=f"sum({FLOWN_DELAY})",
+        )
     )
-    cities = Lookup(dim_airport.select("airport_code", "city_name"), ["airport_code"])
-    detail_level = len(levels) - sum(F.grouping(name).cast("int") for name in levels)
+    levels = ["city_name", "carrier_code", "month_num"]
+    figures = {
+        "total_flights": "sum(flights)",
+        "avg_delay_minutes": "try_divide(sum(delay_minutes), sum(delays))",
+        "on_time_rate_pct": percent("sum(on_time)", "sum(flown)"),
+        "cancellation_rate_pct": percent("sum(cancellations)", "sum(flights)"),
+    }
     return (
-        cities.join(by_airport, "left", on=["origin_code"])
+        Lookup(dim_airport.select("airport_code", "city_name"), ["airport_code"])
+        .join(by_airport, "left", on=["origin_code"])
         .rollup(*levels)
-        .agg(detail_level.alias("detail_level"), *(F.sum(name).alias(name) for name in measures))
-        .select(
-            "detail_level",
-            *levels,
-            "total_flights",
-            F.try_divide("delay_minutes", "delays").alias("avg_delay_minutes"),
-            percent(F.col("on_time"), F.col("flown")).alias("on_time_rate_pct"),
-            percent(F.col("cancelled"), F.col("total_flights")).alias("cancellation_rate_pct"),
-        )
+        .agg(*named(detail_level=f"{len(levels)} - bit_count(grouping_id())", **figures))
+        .select("detail_level", *levels, *figures)
     )
 
 
-def _attributed_minutes(causes: Iterable[str]) -> Column:
+def _attributed_minutes(causes: Iterable[str]) -> str:
     """Aggregate: the positive minutes recorded for these causes."""
-    return sum(F.sum(F.greatest(DELAY_CAUSES[cause], F.lit(0))) for cause in causes)
+    return " + ".join(f"sum(greatest({DELAY_CAUSES[cause]}, 0))" for cause in causes)
 
 
-def _varies(value: Column) -> Column:
+def _varies(value: str) -> str:
     """Aggregate: exact, where a variance might be a speck above zero."""
-    return F.min(value) < F.max(value)
+    return f"min({value}) < max({value})"
 
 
-def _correlation(x: Column, y: Column) -> Column:
+def _correlation(x: str, y: str) -> str:
     """Aggregate: Pearson's r; null, where Spark's ``corr`` would raise, if a side is constant."""
-    spread = F.sqrt(F.var_pop(x) * F.var_pop(y))
-    return F.when(_varies(x) & _varies(y), F.try_divide(F.covar_pop(x, y), spread))
+    pearson = f"try_divide(covar_pop({x}, {y}), sqrt(var_pop({x}) * var_pop({y})))"
+    return f"if({_varies(x)} AND {_varies(y)}, {pearson}, NULL)"

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from skystrata.functions.flights import has_known_delay, is_flown, is_late, route_label
+from skystrata.functions.flights import HAS_KNOWN_DELAY, IS_FLOWN, IS_LATE, ROUTE_LABEL
+from skystrata.functions.sql import listed, named
 from skystrata.operators.joins import Lookup
 from skystrata.operators.ordered import OrderedGroups
 from skystrata.schema import BUSINESS_KEY, ROUTE
@@ -19,116 +19,94 @@ _AIRCRAFT_DAY = ("tail_num", "month_num", "day_of_month")
 
 def route_top_delay_tiers(flights: DataFrame, tiers: int = 3) -> DataFrame:
     """The flights with one of their route's greatest distinct delays; tied flights share a rank."""
-    flown = flights.where(has_known_delay()).select(route_label(), "day_of_month", "flight_num", _DELAY)
-    ranks = _top_delays(flown, ["route"], tiers).select("route", _DELAY, F.col("tier").alias("delay_rank"))
+    flown = flights.where(HAS_KNOWN_DELAY).selectExpr(f"{ROUTE_LABEL} AS route", "day_of_month", "flight_num", _DELAY)
+    ranks = _top_delays(flown, ["route"], tiers).selectExpr("route", _DELAY, "tier AS delay_rank")
     return Lookup(ranks, ["route", _DELAY]).join(flown)
 
 
 def route_top_delays_ranked(flights: DataFrame, top: int = 3) -> DataFrame:
     """Each route's most delayed flights, under two policies for ties.
 
-    ``delay_rank`` is shared by tied flights and leaves gaps. ``delay_position`` is strict: ties are
-    broken by the rest of the business key.
+    ``delay_rank`` is shared by tied flights and leaves gaps. ``delay_position`` is strict: ties are broken
+    by the rest of the business key.
     """
-    flown = flights.where(has_known_delay()).select(*BUSINESS_KEY, _DELAY)
-    worst_first = Window.partitionBy(*ROUTE).orderBy(F.desc(_DELAY))
-    rank = F.sum("flights").over(worst_first) - F.col("flights") + 1
+    flown = flights.where(HAS_KNOWN_DELAY).selectExpr(*BUSINESS_KEY, _DELAY)
     tie = [*ROUTE, _DELAY]
-    ranks = _top_delays(flown, ROUTE, top).select(*tie, rank.alias("rank")).where(F.col("rank") <= top)
+    rank = f"sum(count) OVER (PARTITION BY origin_code, dest_code ORDER BY {_DELAY} DESC) - count + 1"
+    ranks = _top_delays(flown, ROUTE, top).selectExpr(*tie, f"{rank} AS rank").where(f"rank <= {top}")
     ranked = materialize(Lookup(ranks, tie).join(flown))
-    tiebreak = [name for name in BUSINESS_KEY if name not in ROUTE]
     return (
-        OrderedGroups.of(ranked, tie, tiebreak)
-        .running_sum(place_in_tie=F.lit(1))
+        OrderedGroups.of(ranked, tie, order=[name for name in BUSINESS_KEY if name not in ROUTE])
+        .running_sum(place_in_tie="1")
         .rows()
-        .select(
-            *BUSINESS_KEY,
-            _DELAY,
-            F.col("rank").cast("int").alias("delay_rank"),
-            (F.col("rank") + F.col("place_in_tie") - 1).cast("int").alias("delay_position"),
-        )
+        .selectExpr(*flown.columns, "int(rank) AS delay_rank", "int(rank + place_in_tie - 1) AS delay_position")
     )
 
 
 def recurring_problem_flights(flights: DataFrame) -> DataFrame:
     """For each scheduled service that was ever late: how often, and how many times in a row."""
     flown = (
-        flights.where(has_known_delay())
-        .dropna(subset=["carrier_code", "flight_num", "day_of_month"])
-        .select(*_SERVICE, *_DEPARTURE, _DELAY)
+        flights.where(HAS_KNOWN_DELAY)
+        .where("carrier_code IS NOT NULL AND flight_num IS NOT NULL AND day_of_month IS NOT NULL")
+        .selectExpr(*_SERVICE, *_DEPARTURE, _DELAY)
     )
     # The late flights of one streak have the same number of punctual flights before them.
     streaks = (
         OrderedGroups.of(flown, _SERVICE, _DEPARTURE)
-        .running_sum(punctual_so_far=(~is_late()).cast("int"))
+        .running_sum(punctual_so_far=f"int(NOT {IS_LATE})")
         .rows()
         .groupBy(*_SERVICE, "punctual_so_far")
-        .agg(F.count("*").alias("flights"), F.count_if(is_late()).alias("late"), F.max(_DELAY).alias(_DELAY))
+        .agg(*named(flown="count(*)", late=f"count_if({IS_LATE})", worst=f"max({_DELAY})"))
     )
-    late = F.col("late_flights")
-    is_recurring = (late >= 3) & (late * 2 >= F.col("flights"))
-    pattern = F.when(late == 1, "one_off").when(is_recurring, "recurring").otherwise("occasional")
-    return (
-        streaks.groupBy(*_SERVICE)
-        .agg(
-            F.sum("flights").alias("flights"),
-            F.sum("late").alias("late_flights"),
-            F.max("late").alias("longest_late_streak"),
-            F.max(_DELAY).alias("worst_delay_minutes"),
-        )
-        .where(late > 0)
-        .withColumn("delay_pattern", pattern)
+    figures = named(
+        flights="sum(flown)",
+        late_flights="sum(late)",
+        longest_late_streak="max(late)",
+        worst_delay_minutes="max(worst)",
+        delay_pattern="""CASE
+            WHEN sum(late) = 1 THEN 'one_off'
+            WHEN sum(late) >= 3 AND 2 * sum(late) >= sum(flown) THEN 'recurring'
+            ELSE 'occasional'
+        END""",
     )
+    return streaks.groupBy(*_SERVICE).agg(*figures).where("late_flights > 0")
 
 
 def delay_cascade_roots(flights: DataFrame) -> DataFrame:
     """Each flight that inherited a delay, with the flight at which its aircraft's cascade began.
 
-    A flight inherits from the aircraft's previous flight of the day if it has late-aircraft minutes,
-    and that flight arrived late at its origin. A cascade is an unbroken stretch of the aircraft's
-    day, so depth and minutes are differences of running sums and need no iteration.
+    A flight inherits from the aircraft's previous flight of the day if it has late-aircraft minutes, and
+    that flight arrived late at its origin. A cascade is an unbroken stretch of the aircraft's day, so depth
+    and minutes are differences of running sums and need no iteration.
     """
-    inherited = F.col("late_aircraft_delay_minutes")
-    legs = (
-        flights.where(is_flown() & (F.col("tail_num") != ""))
-        .dropna(subset=["day_of_month", "crs_dep_time"])
-        .select(*BUSINESS_KEY, "tail_num", "arr_delay_minutes", inherited)
-    )
-    inherits = (
-        (inherited > 0)
-        & (F.col("inbound.dest_code") == F.col("origin_code"))
-        & (F.col("inbound.arr_delay_minutes") > 0)
-    )
-    as_root = F.struct("flight_num", "origin_code", "crs_dep_time", "leg_no", "minutes_so_far")
+    legs = flights.where(
+        f"{IS_FLOWN} AND tail_num != '' AND day_of_month IS NOT NULL AND crs_dep_time IS NOT NULL"
+    ).selectExpr(*BUSINESS_KEY, "tail_num", "arr_delay_minutes", "late_aircraft_delay_minutes AS inherited")
+    as_root = "struct(flight_num, origin_code, crs_dep_time, leg_no, minutes_so_far)"
     return (
         OrderedGroups.of(legs, _AIRCRAFT_DAY, ["crs_dep_time", *_SERVICE])
-        .previous(inbound=F.struct("dest_code", "arr_delay_minutes"))
-        .running_sum(leg_no=F.lit(1), minutes_so_far=inherited)
-        .with_columns(inherits=F.coalesce(inherits, F.lit(False)))
-        .previous(root=F.when(~F.col("inherits"), as_root))
+        .previous(inbound="struct(dest_code, arr_delay_minutes)")
+        .running_sum(leg_no="1", minutes_so_far="inherited")
+        .with_columns(inherits="inherited > 0 AND inbound.dest_code = origin_code AND inbound.arr_delay_minutes > 0")
+        .previous(root=f"if(inherits, NULL, {as_root})")
         .rows()
         .where("inherits")
-        .select(
+        .selectExpr(
             *BUSINESS_KEY,
             "tail_num",
-            F.col("root.flight_num").alias("root_flight_num"),
-            F.col("root.origin_code").alias("root_origin_code"),
-            F.col("root.crs_dep_time").alias("root_crs_dep_time"),
-            (F.col("leg_no") - F.col("root.leg_no")).cast("int").alias("cascade_depth"),
-            (F.col("minutes_so_far") - F.col("root.minutes_so_far")).alias("cascade_minutes"),
+            "root.flight_num AS root_flight_num",
+            "root.origin_code AS root_origin_code",
+            "root.crs_dep_time AS root_crs_dep_time",
+            "int(leg_no - root.leg_no) AS cascade_depth",
+            "minutes_so_far - root.minutes_so_far AS cascade_minutes",
         )
     )
 
 
 def _top_delays(flown: DataFrame, group: Sequence[str], tiers: int) -> DataFrame:
-    """Each group's greatest distinct delays, with their ``tier`` and number of ``flights``.
+    """Each group's greatest distinct delays, with their ``tier`` and ``count`` of flights.
 
     Ranking these counts instead of the flights keeps a route's ties, however many, out of one task.
     """
-    worst_first = Window.partitionBy(*group).orderBy(F.desc(_DELAY))
-    return (
-        flown.groupBy(*group, _DELAY)
-        .agg(F.count("*").alias("flights"))
-        .withColumn("tier", F.row_number().over(worst_first))
-        .where(F.col("tier") <= tiers)
-    )
+    tier = f"row_number() OVER (PARTITION BY {listed(group)} ORDER BY {_DELAY} DESC)"
+    return flown.groupBy(*group, _DELAY).count().selectExpr("*", f"{tier} AS tier").where(f"tier <= {tiers}")

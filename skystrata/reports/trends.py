@@ -2,23 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skystrata.functions.flights import has_known_delay, route_label
+from skystrata.functions.flights import HAS_KNOWN_DELAY, ROUTE_LABEL
 from skystrata.functions.ratios import mean_hundredths
+from skystrata.functions.sql import named
 from skystrata.functions.times import scheduled_date
+from skystrata.operators.days import with_every_day
 from skystrata.schema import ROUTE
 
 
 def route_delay_jumps(flights: DataFrame, top: int = 15) -> DataFrame:
     """The largest rises from one flown day of the month to the next, however few flights it had."""
-    return route_delay_jumps_min_volume(flights, min_flights=1, top=top).select(
-        route_label(),
+    return route_delay_jumps_min_volume(flights, min_flights=1, top=top).selectExpr(
+        f"{ROUTE_LABEL} AS route",
         *ROUTE,
         "day_of_month",
         "avg_delay_today",
-        F.col("avg_delay_previous").alias("avg_delay_yesterday"),
+        "avg_delay_previous AS avg_delay_yesterday",
         "delay_change",
     )
 
@@ -28,21 +30,20 @@ def route_delay_jumps_min_volume(flights: DataFrame, min_flights: int = 3, top:
 
     Months fall together, and the day before is the nearest that qualifies, however far back.
     """
-    by_day = Window.partitionBy(*ROUTE).orderBy("day_of_month")
-    today, previous = F.col("mean"), F.lag("mean").over(by_day)
+    by_day = "OVER (PARTITION BY origin_code, dest_code ORDER BY day_of_month)"
     return (
         _daily_delays(flights, ["day_of_month"])
-        .where(F.col("flights") >= min_flights)
-        .select(
+        .where(f"flights >= {min_flights}")
+        .selectExpr(
             *ROUTE,
             "day_of_month",
-            F.lag("day_of_month").over(by_day).alias("previous_day"),
-            F.col("flights").alias("flights_today"),
-            (today / 100).alias("avg_delay_today"),
-            (previous / 100).alias("avg_delay_previous"),
-            ((today - previous) / 100).alias("delay_change"),
+            f"lag(day_of_month) {by_day} AS previous_day",
+            "flights AS flights_today",
+            "mean / 100 AS avg_delay_today",
+            f"lag(mean) {by_day} / 100 AS avg_delay_previous",
+            f"(mean - lag(mean) {by_day}) / 100 AS delay_change",
         )
-        .where(F.col("previous_day").isNotNull())
+        .where("previous_day IS NOT NULL")
         .orderBy(F.desc("delay_change"), *ROUTE, "day_of_month")
         .limit(top)
     )
@@ -50,36 +51,23 @@ def route_delay_jumps_min_volume(flights: DataFrame, min_flights: int = 3, top:
 
 def route_calendar_delay_change(flights: DataFrame, year: int) -> DataFrame:
     """Each route's mean delay against the true day before; days without flights appear as gaps."""
-    by_date = Window.partitionBy(*ROUTE).orderBy("flown_date")
-    flown_date, mean = F.col("flown_date"), F.col("mean")
-    follows_directly = F.lag(flown_date).over(by_date) == F.date_sub(flown_date, 1)
-    last_gap_date = F.coalesce(F.date_sub(F.lead(flown_date).over(by_date), 1), flown_date)
-    # Each flown date also stands for the dates without flights that follow it.
-    calendar = (
-        _daily_delays(flights, ["month_num", "day_of_month"])
-        .withColumn("flown_date", scheduled_date(year))
-        .where(flown_date.isNotNull())
-        .withColumn("mean_before", F.when(follows_directly, F.lag(mean).over(by_date)))
-        .withColumn("last_gap_date", last_gap_date)
-        .select("*", F.posexplode(F.sequence(flown_date, "last_gap_date")).alias("gap", "flight_date"))
-    )
-    gap = F.col("gap")
-    today = F.when(gap == 0, mean)
-    yesterday = F.when(gap == 0, F.col("mean_before")).when(gap == 1, mean)
-    return calendar.select(
+    daily = _daily_delays(flights, ["month_num", "day_of_month"])
+    dated = daily.selectExpr(*ROUTE, f"{scheduled_date(year)} AS flight_date", "flights", "mean")
+    yesterday = "lag(mean) OVER (PARTITION BY origin_code, dest_code ORDER BY flight_date)"
+    return with_every_day(dated, ROUTE, "flight_date").selectExpr(
         *ROUTE,
         "flight_date",
-        F.when(gap == 0, F.col("flights")).otherwise(0).alias("flights"),
-        (today / 100).alias("avg_delay_today"),
-        (yesterday / 100).alias("avg_delay_yesterday"),
-        ((today - yesterday) / 100).alias("delay_change"),
+        "coalesce(flights, 0) AS flights",
+        "mean / 100 AS avg_delay_today",
+        f"{yesterday} / 100 AS avg_delay_yesterday",
+        f"(mean - {yesterday}) / 100 AS delay_change",
     )
 
 
 def _daily_delays(flights: DataFrame, day: Sequence[str]) -> DataFrame:
     """Per route and day, the flown flights with a known delay and their mean in hundredths."""
     return (
-        flights.where(has_known_delay() & F.col("day_of_month").isNotNull())
+        flights.where(f"{HAS_KNOWN_DELAY} AND day_of_month IS NOT NULL")
         .groupBy(*ROUTE, *day)
-        .agg(F.count("*").alias("flights"), mean_hundredths("dep_delay_minutes").alias("mean"))
+        .agg(*named(flights="count(*)", mean=mean_hundredths("dep_delay_minutes")))
     )

@@ -1,5 +1,6 @@
 """The fields of a flight event and the shape they take in each layer."""
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -40,7 +41,11 @@ class Field:
     @property
     def bronze(self) -> str:
         """The name of the Bronze column that holds the member as text."""
-        return _IRREGULAR_BRONZE_NAMES.get(self.source, self.source.lower())
+        return _IRREGULAR_BRONZE_NAMES.get(self.source) or re.sub(r"[^a-z0-9]", "_", self.source.lower())
+
+    @property
+    def member_names(self) -> tuple[str, ...]:
+        return (self.source, *self.aliases)
 
 
 # The columns of the public on-time performance export, in export order.
@@ -80,7 +85,6 @@ SOURCE_FIELDS = (
 )
 ROW_NUMBER = Field("_row_num", "row_num")
 EVENT_FIELDS = (*SOURCE_FIELDS, ROW_NUMBER)
-INTEGER_FIELDS = tuple(field for field in SOURCE_FIELDS if field.data_type != TEXT)
 
 BUSINESS_KEY = (
     "month_num",

@@ -43,6 +43,7 @@ def build_session(app_name: str = "skystrata") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         # Unlike the default INT96, this type has statistics, so time filters skip files.
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
 

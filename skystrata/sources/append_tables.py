@@ -58,7 +58,7 @@ class AppendTable:
         its state only by running the batch.
         """
         draft = (self._root / "drafts").unique_child()
-        rows.select(*self.schema.names).write.parquet(draft.path)
+        rows.selectExpr(*self.schema.names).write.parquet(draft.path)
         batch = self._batches / (name or uuid.uuid4().hex)
         if not batch.exists():
             self._commit(draft, batch)

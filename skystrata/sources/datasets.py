@@ -46,3 +46,4 @@ HUB_MESSAGES = Dataset("hub_messages", schema.MESSAGE_SCHEMA)
 BRONZE_EVENTS = Dataset("bronze_events", schema.BRONZE_SCHEMA)
 SILVER_FLIGHTS = Dataset("silver_flights", schema.SILVER_SCHEMA)
 TASK_RUNS = Dataset("task_runs", schema.TASK_RUN_SCHEMA)
+ALL = (CSV_LINES, HUB_MESSAGES, BRONZE_EVENTS, SILVER_FLIGHTS, TASK_RUNS)

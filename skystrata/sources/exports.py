@@ -1,7 +1,6 @@
 """CSV export files as a table of lines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skystrata.operators.joins import Lookup
 from skystrata.operators.ordered import OrderedGroups
@@ -18,20 +17,15 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     the order of a file's lines but has gaps.
     """
     lines = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            (F.monotonically_increasing_id() % _ROWS_PER_TASK).alias("position"),
-            F.col("value").alias("line_text"),
+        spark.read.text(path).selectExpr(
+            "_metadata.file_path",
+            "_metadata.file_block_start AS split_start",
+            f"monotonically_increasing_id() % {_ROWS_PER_TASK} AS place",
+            "value AS line_text",
         )
     )
     split = ["file_path", "split_start"]
-    numbered = OrderedGroups.of(materialize(lines.select(*split).distinct()), [], split).running_sum(
-        file_id=(F.col("split_start") == 0).cast("int"), split_no=F.lit(1)
-    )
-    line_no = F.col("split_no") * _ROWS_PER_TASK + F.col("position")
-    return (
-        Lookup(numbered.rows(), split)
-        .join(lines)
-        .select("file_id", line_no.alias("line_no"), "line_text", "file_path")
-    )
+    splits = OrderedGroups.of(materialize(lines.select(*split).distinct()), [], split)
+    numbered = splits.running_sum(file_id="int(split_start = 0)", split_no="1").rows()
+    line_no = f"split_no * {_ROWS_PER_TASK} + place AS line_no"
+    return Lookup(numbered, split).join(lines).selectExpr("file_id", line_no, "line_text", "file_path")

@@ -1,7 +1,9 @@
 """Small-file and folder operations on whatever file system Spark itself can reach."""
 
 import uuid
+from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -19,29 +21,29 @@ class Location:
         return self / f"{prefix}{uuid.uuid4().hex}"
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self._hadoop
         return system.exists(path)
 
     def make_folder(self) -> None:
-        system, path = self._resolve()
+        system, path = self._hadoop
         system.mkdirs(path)
 
     def make_temporary_folder(self, prefix: str) -> "Location":
         """Make a new subfolder, which is removed when the application ends."""
         child = self.unique_child(prefix)
-        system, path = child._resolve()
+        system, path = child._hadoop
         system.mkdirs(path)
         system.deleteOnExit(path)
         return child
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern."""
-        system, path = (self / pattern)._resolve()
+        system, path = (self / pattern)._hadoop
         matches = system.globStatus(path)
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
     def read_text(self) -> str:
-        system, path = self._resolve()
+        system, path = self._hadoop
         stream = system.open(path)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -52,7 +54,7 @@ class Location:
         """Create this file in one step, so that readers see all of it or none."""
         parent, _, name = self.path.rpartition("/")
         draft = Location(self.spark, parent).unique_child(f"_{name}.")
-        system, path = draft._resolve()
+        system, path = draft._hadoop
         stream = system.create(path, False)
         try:
             stream.write(text.encode())
@@ -62,12 +64,14 @@ class Location:
 
     def rename(self, target: "Location") -> None:
         """Rename atomically; raise ``FileExistsError`` rather than replace the target."""
-        system, destination = target._resolve()
+        system, destination = target._hadoop
         if system.exists(destination):
             raise FileExistsError(target.path)
-        if not system.rename(self._resolve()[1], destination):
+        if not system.rename(self._hadoop[1], destination):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 
-    def _resolve(self):
+    @cached_property
+    def _hadoop(self) -> tuple[JavaObject, JavaObject]:
+        """The JVM's ``FileSystem`` and ``Path`` for this location."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

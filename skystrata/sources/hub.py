@@ -9,8 +9,8 @@ from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from skystrata.functions.sql import by_name, named
 from skystrata.schema import BIGINT, MESSAGE_SCHEMA, schema_of
 from skystrata.sources.append_tables import AppendTable
 
@@ -38,23 +38,21 @@ class FolderHub:
 
     def send(self, events: DataFrame) -> None:
         """Enqueue events behind all earlier messages, each newer than the one before it."""
-        in_partition = F.col("eh_partition_id") == _SENDING_PARTITION
-        last_offset, last_micros = self.table.read().agg(
-            F.coalesce(F.max(F.when(in_partition, F.col("eh_offset"))), F.lit(-1)),
-            F.coalesce(F.unix_micros(F.max("eh_enqueued_time")), F.lit(0)),
-        ).first()
-        enqueued_micros = max(time.time_ns() // 1000, last_micros + 1)
-        lineage = {
-            "eh_offset": (F.col("sequence") + last_offset).cast(BIGINT),
-            "eh_partition_id": F.lit(_SENDING_PARTITION).cast(BIGINT),
-            "eh_enqueued_time": F.timestamp_micros(F.lit(enqueued_micros)),
-        }
+        latest = named(
+            offset=f"coalesce(max(eh_offset) FILTER (WHERE eh_partition_id = {_SENDING_PARTITION}), -1)",
+            micros="coalesce(unix_micros(max(eh_enqueued_time)), 0)",
+        )
+        last_offset, last_micros = self.table.read().agg(*latest).first()
+        lineage = by_name(
+            eh_offset=f"sequence + {last_offset}L",
+            eh_partition_id=f"{_SENDING_PARTITION}L",
+            eh_enqueued_time=f"timestamp_micros({max(time.time_ns() // 1000, last_micros + 1)})",
+        )
         self.table.append(events.withColumns(lineage))
 
     def deliver(self, messages: DataFrame) -> None:
         """Add messages that already have their lineage, such as those held back for replay."""
-        untraced = F.lit(None).cast(BIGINT)
-        self.table.append(messages.withColumns({"file_id": untraced, "row_num": untraced}))
+        self.table.append(messages.withColumns(by_name(file_id="bigint(NULL)", row_num="bigint(NULL)")))
 
 
 class KafkaHub:
@@ -74,15 +72,15 @@ class KafkaHub:
         return kafka_messages(self.spark.readStream.format("kafka").options(**options).load())
 
     def send(self, events: DataFrame) -> None:
-        writer = events.select(F.col("payload").alias("value")).write.format("kafka")
+        writer = events.selectExpr("payload AS value").write.format("kafka")
         writer.options(**self._options).option("topic", self._topic).save()
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Kafka records as hub messages."""
-    return records.select(
-        F.col("offset").alias("eh_offset"),
-        F.col("partition").cast(BIGINT).alias("eh_partition_id"),
-        F.col("timestamp").alias("eh_enqueued_time"),
-        F.col("value").cast("string").alias("payload"),
+    return records.selectExpr(
+        "`offset` AS eh_offset",
+        "bigint(`partition`) AS eh_partition_id",
+        "`timestamp` AS eh_enqueued_time",
+        "string(value) AS payload",
     )

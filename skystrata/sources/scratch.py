@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,15 +11,14 @@ from skystrata.sources.filesystem import Location
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    return Location(spark, _shared_folder(spark)).make_temporary_folder("skystrata-").path
+    """An unused path under ``spark.checkpoint.dir``, whose content lasts as long as the application."""
+    return _application_folder(spark, _shared_folder(spark)).unique_child().path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to shared storage and read them back: computed once, lineage cut."""
-    path = f"{scratch_folder(rows.sparkSession)}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Compute ``rows`` now and checkpoint them in ``spark.checkpoint.dir``, which cuts their lineage."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 @contextmanager
@@ -31,12 +31,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@lru_cache(maxsize=1)
+def _application_folder(spark: SparkSession, shared_folder: str) -> Location:
+    return Location(spark, shared_folder).make_temporary_folder("skystrata-")
+
+
 def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names, made known to the context. Only local runs may do without one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="skystrata-"))
-    return context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
+    if not folder:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="skystrata-")
+    if not in_use:
+        context.setCheckpointDir(folder)
+    return folder

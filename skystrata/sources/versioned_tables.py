@@ -10,10 +10,10 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
+from skystrata.functions.sql import listed
 from skystrata.schema import INT, schema_of
 from skystrata.session import map_concurrently
 from skystrata.sources.filesystem import Location
@@ -69,8 +69,9 @@ class Partitioning:
     expression: str = "0"
     count: int = 1
 
-    def column(self) -> Column:
-        return F.expr(f"CAST(pmod(coalesce({self.expression}, 0), {self.count}) AS INT)")
+    @property
+    def number(self) -> str:
+        return f"CAST(pmod(coalesce({self.expression}, 0), {self.count}) AS INT)"
 
 
 BY_MONTH = Partitioning("month_num", 12)
@@ -129,8 +130,7 @@ class VersionedTable(_Versioned):
     ) -> Version:
         """Commit the successor of ``base`` in which ``partitions`` hold exactly ``rows``."""
         folder = self._new_folder().path
-        partitioned = rows.withColumn(_PARTITION, self.partitioning.column())
-        partitioned.write.partitionBy(_PARTITION).parquet(folder)
+        self._with_partition(rows).write.partitionBy(_PARTITION).parquet(folder)
         folders = base.folders | dict.fromkeys(map(str, partitions), folder)
         schema = rows.drop(*audit_columns).schema.jsonValue()
         return self._commit(Version(base.number + 1, folders, schema, base.notes | notes))
@@ -149,14 +149,16 @@ class VersionedTable(_Versioned):
         self, folder: str, schema: StructType, partitions: list[int], is_snapshot: bool
     ) -> DataFrame:
         if is_snapshot:
-            rows = self.spark.read.schema(schema).parquet(folder)
-            rows = rows.withColumn(_PARTITION, self.partitioning.column())
+            rows = self._with_partition(self.spark.read.schema(schema).parquet(folder))
         else:
             rows = self.spark.read.schema(schema_of(schema, **{_PARTITION: INT})).parquet(folder)
         if len(partitions) < self.partitioning.count:
-            rows = rows.where(F.col(_PARTITION).isin(partitions))
+            rows = rows.where(f"{_PARTITION} IN ({listed(map(str, partitions))})")
         return rows.drop(_PARTITION)
 
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("*", f"{self.partitioning.number} AS {_PARTITION}")
+
 
 class TableSet(_Versioned):
     """Several named tables that are replaced together."""

@@ -1,12 +1,14 @@
 """Plain DuckDB SQL that states what the queries return, for checking them with a second engine.
 
 Each package keeps a ``sql`` folder with one file per query. ``NAME.sql`` states the whole result.
-``NAME.partial.sql`` states only the columns that are fixed, leaving out clock times, estimates and
-the like. A statement reads the input tables by name, and may use the relations defined in the
-top-level ``sql`` folder.
+``NAME.partial.sql`` states only the columns that are fixed, leaving out clock times, estimates and the like.
+
+A statement reads the input tables by name. It may also read other queries and the relations in the top-level
+``sql`` folder, where ``usable.template.sql`` defines ``usable_X`` for any relation X, and so on.
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _ROOT = Path(__file__).parent
@@ -15,27 +17,40 @@ _PARTIAL = ".partial"
 
 def whole_result_statements() -> dict[str, str]:
     """Self-contained SQL by query name, for the queries that SQL can state completely."""
-    return {name: sql for name, sql in _statements().items() if not name.endswith(_PARTIAL)}
+    return {name: sql for name, sql in _query_statements().items() if not name.endswith(_PARTIAL)}
 
 
 def partial_statements() -> dict[str, str]:
     """Self-contained SQL by query name, for the queries of which SQL can state some columns."""
-    statements = _statements().items()
+    statements = _query_statements().items()
     return {name.removesuffix(_PARTIAL): sql for name, sql in statements if name.endswith(_PARTIAL)}
 
 
-def _statements() -> dict[str, str]:
-    queries = {path.stem: path.read_text() for path in sorted(_ROOT.glob("*/sql/*.sql"))}
-    relations = queries | {path.stem: path.read_text() for path in _ROOT.glob("sql/*.sql")}
-    return {name: _with_definitions(sql, relations) for name, sql in queries.items()}
+def self_contained(sql: str) -> str:
+    """A statement together with the definitions of all relations that it reads."""
+    definitions = ",\n".join(f"{name} AS (\n{body})" for name, body in _relations_of(sql).items())
+    return f"WITH {definitions}\nSELECT * FROM (\n{sql})" if definitions else sql
+
 
+def _query_statements() -> dict[str, str]:
+    return {path.stem: self_contained(path.read_text()) for path in sorted(_ROOT.glob("*/sql/*.sql"))}
 
-def _with_definitions(sql: str, relations: dict[str, str]) -> str:
-    definitions = ",\n".join(f"{name} AS (\n{relations[name]})" for name in _used(sql, relations))
-    return f"WITH {definitions}\nSELECT * FROM (\n{sql})" if definitions else sql
+
+def _relations_of(sql: str) -> dict[str, str]:
+    """The definitions that a statement needs, each after those that it needs itself."""
+    relations: dict[str, str] = {}
+    for name in dict.fromkeys(re.findall(r"\b(?:FROM|JOIN) (\w+)", sql)):
+        if body := _definition(name):
+            relations |= _relations_of(body) | {name: body}
+    return relations
+
+
+def _definition(name: str) -> str | None:
+    files = _files()
+    template, _, argument = name.partition("_")
+    return files.get(name) or files.get(f"{template}.template", "").replace("$events", argument) or None
 
 
-def _used(sql: str, relations: dict[str, str]) -> list[str]:
-    """The relations that a statement needs, each after those that it needs itself."""
-    direct = [name for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql) if name in relations]
-    return list(dict.fromkeys(used for name in direct for used in (*_used(relations[name], relations), name)))
+@cache
+def _files() -> dict[str, str]:
+    return {path.stem: path.read_text() for path in _ROOT.rglob("*.sql")}

@@ -1,16 +1,9 @@
 """Live views of flights: their latest state, daily carrier figures and delay alerts."""
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-from skystrata.functions.flights import (
-    flown_delay,
-    has_known_delay,
-    is_cancelled,
-    is_flown,
-    is_late,
-    is_on_time,
-)
+from pyspark.sql import DataFrame
+
+from skystrata.functions.flights import FLOWN_DELAY, HAS_KNOWN_DELAY, IS_CANCELLED, IS_FLOWN, IS_LATE, IS_ON_TIME
+from skystrata.functions.sql import named
 from skystrata.operators.events import message_flights
 from skystrata.operators.joins import Lookup
 from skystrata.operators.merge import KeyedTable, refresh_aggregate
@@ -48,10 +41,12 @@ def track_flight_states(messages: DataFrame, path: str) -> AppendTable:
 def carrier_daily_figures(flights: DataFrame) -> DataFrame:
     """Volume, cancellations, punctuality and mean delay per carrier and day."""
     return flights.groupBy(*_CARRIER_DAY).agg(
-        F.count("*").alias("flights"),
-        F.count_if(is_cancelled()).alias("cancelled_flights"),
-        F.count_if(is_on_time()).alias("on_time_flights"),
-        F.avg(flown_delay()).alias("avg_delay_minutes"),
+        *named(
+            flights="count(*)",
+            cancelled_flights=f"count_if({IS_CANCELLED})",
+            on_time_flights=f"count_if({IS_ON_TIME})",
+            avg_delay_minutes=f"avg({FLOWN_DELAY})",
+        )
     )
 
 
@@ -82,17 +77,18 @@ def delay_thresholds(history: DataFrame, percentile: int = 95, min_flights: int
 
     The windows run over a route's distinct delays, not over its flights.
     """
-    route = Window.partitionBy(*ROUTE)
     return (
-        history.where(has_known_delay())
+        history.where(HAS_KNOWN_DELAY)
         .groupBy(*ROUTE, "dep_delay_minutes")
-        .agg(F.count("*").alias("flights"))
-        .withColumn("covered", F.sum("flights").over(route.orderBy("dep_delay_minutes")))
-        .withColumn("total", F.sum("flights").over(route))
-        .where(F.col("total") >= min_flights)
-        .where(F.col("covered") * 100 >= F.col("total") * percentile)
+        .count()
+        .selectExpr(
+            "*",
+            "sum(count) OVER (PARTITION BY origin_code, dest_code ORDER BY dep_delay_minutes) AS covered",
+            "sum(count) OVER (PARTITION BY origin_code, dest_code) AS flights",
+        )
+        .where(f"flights >= {min_flights} AND covered * 100 >= flights * {percentile}")
         .groupBy(*ROUTE)
-        .agg(F.min("dep_delay_minutes").alias("threshold_minutes"))
+        .agg(*named(threshold_minutes="min(dep_delay_minutes)"))
     )
 
 
@@ -102,11 +98,8 @@ def raise_delay_alerts(messages: DataFrame, thresholds: DataFrame, path: str) ->
     schema = schema_of(columns, threshold_minutes=INT)
     alerts = AppendTable(messages.sparkSession, f"{path}/alerts", schema)
     flights = message_flights(messages, fields_named(*_ALERT_COLUMNS, "cancelled"))
-    exceptional = (
-        Lookup(thresholds, ROUTE)
-        .join(flights.where(is_flown() & is_late()))
-        .where(F.col("dep_delay_minutes") > F.col("threshold_minutes"))
-    )
+    late = flights.where(f"{IS_FLOWN} AND {IS_LATE}")
+    exceptional = Lookup(thresholds, ROUTE).join(late, condition="dep_delay_minutes > threshold_minutes")
     first_deliveries = emit_when_newer(exceptional, MESSAGE_ID, order=[])
     drain(first_deliveries, f"{path}/checkpoint", alerts.append, "update")
     return alerts

@@ -3,11 +3,10 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from skystrata.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
+from skystrata.functions.times import micros
 from skystrata.operators.events import parse_messages
-from skystrata.operators.expectations import BRONZE_EXPECTATIONS
+from skystrata.operators.expectations import IS_VALID
 from skystrata.operators.joins import Lookup
 from skystrata.operators.merge import KeyedTable
 from skystrata.operators.ordered import OrderedGroups
@@ -21,7 +20,7 @@ from skystrata.streaming.runner import drain
 _RECORD_FIELDS = fields_named("row_num", "carrier_code", "flight_num")
 _RECORD = [field.bronze for field in _RECORD_FIELDS]
 
-_BY_WEEK = Partitioning(f"enqueued_micros DIV {7 * SECONDS_PER_DAY * MICROS_PER_SECOND}", 52)
+_BY_WEEK = Partitioning(f"enqueued_micros DIV {micros(timedelta(weeks=1))}", 52)
 _MATCH_SCHEMA = schema_of(
     eh_partition_id=BIGINT,
     eh_offset=BIGINT,
@@ -41,27 +40,26 @@ def track_resends(
     narrow trace of the messages is stored, and each batch decides anew only the invalid messages
     that were enqueued close enough to it to be affected.
     """
-    spark, reach = messages.sparkSession, patience // timedelta(microseconds=1)
-    is_identified = F.concat(*_RECORD).isNotNull()
+    spark, reach = messages.sparkSession, micros(patience)
+    is_identified = " AND ".join(f"{name} IS NOT NULL" for name in _RECORD)
     traces = (
         parse_messages(messages, [*REQUIRED_FIELDS, *_RECORD_FIELDS])
-        .withColumn("invalid", ~BRONZE_EXPECTATIONS.all_met())
-        .withColumn("enqueued_micros", F.unix_micros("eh_enqueued_time"))
-        .where(F.col("invalid") | is_identified)
-        .select(*_RECORD, "enqueued_micros", "invalid", *MESSAGE_ID)
+        .selectExpr(
+            *_RECORD, *MESSAGE_ID, "unix_micros(eh_enqueued_time) AS enqueued_micros", f"NOT {IS_VALID} AS invalid"
+        )
+        .where(f"invalid OR {is_identified}")
     )
     seen = AppendTable(spark, f"{path}/traces", traces.schema)
     matches = KeyedTable(spark, f"{path}/matches", MESSAGE_ID, _BY_WEEK)
     matches.ensure_columns(_MATCH_SCHEMA)
 
     def update(batch: DataFrame, name: str) -> None:
-        enqueued = F.col("enqueued_micros")
-        first, last = seen.append(batch, name).agg(F.min(enqueued), F.max(enqueued)).first()
+        first, last = seen.append(batch, name).selectExpr("min(enqueued_micros)", "max(enqueued_micros)").first()
         if first is None:
             return
-        nearby = seen.read().where(enqueued.between(first - reach, last + reach))
-        affected = nearby.where(F.col("invalid") & (enqueued <= last))
-        decided = earliest_resends(affected, nearby.where(~F.col("invalid")), reach)
+        nearby = seen.read().where(f"enqueued_micros BETWEEN {first - reach} AND {last + reach}")
+        affected = nearby.where(f"invalid AND enqueued_micros <= {last}")
+        decided = earliest_resends(affected, nearby.where("NOT invalid"), reach)
         matches.merge(decided, order=[], ties_replace=True)
 
     drain(traces, f"{path}/checkpoint", update)
@@ -74,18 +72,16 @@ def earliest_resends(invalid: DataFrame, valid: DataFrame, reach_micros: int) ->
     traces = materialize(invalid.unionByName(candidates).distinct())
     # At equal times valid traces sort first, so only strictly later ones follow an invalid one.
     timeline = OrderedGroups.of(traces, _RECORD, ["enqueued_micros", "invalid", *MESSAGE_ID])
-    as_resend = F.when(~F.col("invalid"), F.struct("enqueued_micros", *MESSAGE_ID))
-    in_time = F.col("next_valid.enqueued_micros") - F.col("enqueued_micros") <= reach_micros
-    resend = F.when(in_time, F.col("next_valid"))
     return (
-        timeline.following(next_valid=as_resend)
+        timeline.following(next_valid="if(invalid, NULL, struct(enqueued_micros, eh_partition_id, eh_offset))")
+        .with_columns(resend=f"if(next_valid.enqueued_micros - enqueued_micros <= {reach_micros}, next_valid, NULL)")
         .rows()
         .where("invalid")
-        .select(
+        .selectExpr(
             *MESSAGE_ID,
             "enqueued_micros",
-            resend["eh_partition_id"].alias("resend_partition_id"),
-            resend["eh_offset"].alias("resend_offset"),
-            F.timestamp_micros(resend["enqueued_micros"]).alias("resent_at"),
+            "resend.eh_partition_id AS resend_partition_id",
+            "resend.eh_offset AS resend_offset",
+            "timestamp_micros(resend.enqueued_micros) AS resent_at",
         )
     )

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skystrata.operators.newest import newest_per_key
 
@@ -16,6 +15,6 @@ def emit_when_newer(stream: DataFrame, key: Sequence[str], order: Sequence[str])
     stamp pass. Spark logs that time, so a replayed batch emits the same rows. There is no
     watermark: no row is too late.
     """
-    stamp = -F.unix_micros(F.current_timestamp())
-    newest = newest_per_key(stream.withColumn("_stamp", stamp), key, [*order, "_stamp"])
-    return newest.where(F.col("_stamp") == stamp).drop("_stamp")
+    stamp = "-unix_micros(current_timestamp())"
+    newest = newest_per_key(stream.selectExpr("*", f"{stamp} AS _stamp"), key, [*order, "_stamp"])
+    return newest.where(f"_stamp = {stamp}").drop("_stamp")

@@ -6,11 +6,13 @@ by partitions times elapsed time, or by a fixed number of counters.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skystrata.functions.sql import named
+from skystrata.functions.times import micros
 from skystrata.operators.events import parse_messages
-from skystrata.operators.expectations import BRONZE_EXPECTATIONS
+from skystrata.operators.expectations import IS_VALID
 from skystrata.operators.heavy_hitters import add_to_summary
 from skystrata.schema import BIGINT, REQUIRED_FIELDS, ROUTE, schema_of
 from skystrata.sources.scratch import cached
@@ -20,16 +22,17 @@ from skystrata.streaming.runner import drain
 
 def track_hourly_quality(messages: DataFrame, path: str) -> VersionedTable:
     """Keep volume, parse failures and quarantined rows per partition and hour of enqueueing."""
+    counts = {
+        "raw_rows": "count(*)",
+        "unreadable_rows": "count_if(NOT readable)",
+        "quarantined_rows": f"count_if(NOT {IS_VALID})",
+        "payload_bytes": "sum(coalesce(octet_length(payload), 0))",
+    }
     windows = (
         parse_messages(messages, REQUIRED_FIELDS)
-        .groupBy("eh_partition_id", F.window("eh_enqueued_time", "1 hour").alias("window_start"))
-        .agg(
-            F.count("*").alias("raw_rows"),
-            F.count_if(~F.col("readable")).alias("unreadable_rows"),
-            F.count_if(~BRONZE_EXPECTATIONS.all_met()).alias("quarantined_rows"),
-            F.sum(F.coalesce(F.octet_length("payload"), F.lit(0))).alias("payload_bytes"),
-        )
-        .withColumn("window_start", F.col("window_start.start"))
+        .groupBy("eh_partition_id", F.window("eh_enqueued_time", "1 hour"))
+        .agg(*named(**counts))
+        .selectExpr("eh_partition_id", "window.start AS window_start", *counts)
     )
     metrics = VersionedTable(messages.sparkSession, f"{path}/metrics")
     metrics.ensure_columns(windows.schema)
@@ -46,13 +49,15 @@ def track_send_sessions(
     up in fixed slots as long as the pause. No session can end inside a slot, so joining
     neighbouring slots gives the exact sessions, also when a late message unites two.
     """
-    slot = F.window("eh_enqueued_time", f"{pause // timedelta(microseconds=1)} microseconds")
+    slot = F.window("eh_enqueued_time", f"{micros(pause)} microseconds")
     slots = messages.groupBy("eh_partition_id", slot).agg(
-        F.min("eh_enqueued_time").alias("session_start"),
-        F.max("eh_enqueued_time").alias("session_end"),
-        F.min("eh_offset").alias("first_offset"),
-        F.max("eh_offset").alias("last_offset"),
-        F.count("*").alias("delivered_rows"),
+        *named(
+            session_start="min(eh_enqueued_time)",
+            session_end="max(eh_enqueued_time)",
+            first_offset="min(eh_offset)",
+            last_offset="max(eh_offset)",
+            delivered_rows="count(*)",
+        )
     )
     sessions = VersionedTable(messages.sparkSession, f"{path}/sessions")
     sessions.ensure_columns(slots.drop("window").schema)
@@ -70,8 +75,7 @@ def track_busy_routes(messages: DataFrame, path: str, counters: int = 1_000) ->
     The summary, the exact total and the batch's name are committed together, so a replayed batch
     is not counted twice.
     """
-    valid = BRONZE_EXPECTATIONS.valid(parse_messages(messages, REQUIRED_FIELDS))
-    routes = valid.select("origin", "dest").toDF(*ROUTE)
+    routes = parse_messages(messages, REQUIRED_FIELDS).where(IS_VALID).select("origin", "dest").toDF(*ROUTE)
     summary = VersionedTable(messages.sparkSession, f"{path}/summary")
     summary.ensure_columns(schema_of(routes.schema, estimated_rows=BIGINT))
 
@@ -95,24 +99,24 @@ def busy_routes(summary: VersionedTable, min_share: float = 0.0075) -> DataFrame
     with 1 percent of the messages is then listed, and none with less than 0.75 percent.
     """
     version = summary.version()
-    total_rows = F.lit(version.notes.get("total_rows", 0)).cast(BIGINT)
-    busy = summary.read(version).where(F.col("estimated_rows") >= total_rows * min_share)
-    return busy.withColumn("total_rows", total_rows)
+    estimates = summary.read(version).selectExpr("*", f"{version.notes.get('total_rows', 0)}L AS total_rows")
+    return estimates.where(f"estimated_rows >= total_rows * {min_share}")
 
 
 def _join_slots(slots: DataFrame, pause: timedelta) -> DataFrame:
-    in_time = Window.partitionBy("eh_partition_id").orderBy("session_start")
-    silence = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(in_time))
+    in_time = "OVER (PARTITION BY eh_partition_id ORDER BY session_start)"
     return (
-        slots.withColumn("opens", silence > pause // timedelta(microseconds=1))
-        .withColumn("session", F.count_if("opens").over(in_time))
-        .groupBy("eh_partition_id", "session")
+        slots.selectExpr("*", f"unix_micros(session_start) - unix_micros(lag(session_end) {in_time}) AS silence")
+        .selectExpr("*", f"count_if(silence > {micros(pause)}) {in_time} AS session_no")
+        .groupBy("eh_partition_id", "session_no")
         .agg(
-            F.min("session_start").alias("session_start"),
-            F.max("session_end").alias("session_end"),
-            F.min("first_offset").alias("first_offset"),
-            F.max("last_offset").alias("last_offset"),
-            F.sum("delivered_rows").alias("delivered_rows"),
+            *named(
+                session_start="min(session_start)",
+                session_end="max(session_end)",
+                first_offset="min(first_offset)",
+                last_offset="max(last_offset)",
+                delivered_rows="sum(delivered_rows)",
+            )
         )
-        .drop("session")
+        .drop("session_no")
     )
