@@ -44,9 +44,9 @@ def ingest_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fit_and_score(flights: DataFrame, outcome: str, categories: Sequence[str], name: str) -> DataFrame:
-    is_training = F.col("month_num") <= LAST_TRAINING_MONTH
+    is_training = f"month_num <= {LAST_TRAINING_MONTH}"
     path = f"{scratch_folder(flights.sparkSession)}/model"
     outcomes.OutcomeModel.fit(flights.where(is_training), outcome, categories).save(path)
-    scored = outcomes.OutcomeModel.load(path).score(flights.where(~is_training), name)
+    scored = outcomes.OutcomeModel.load(path).score(flights.where(f"NOT {is_training}"), name)
     logger.info("%s saved at %s: %s", name, path, outcomes.evaluate(scored, outcome, name))
     return scored

@@ -41,13 +41,12 @@ def name_shapes(messages: DataFrame, fields: Sequence[Field], values: Sequence[F
 def reason_codes(messages: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
     """One row per message and finding, so that operators can tell kinds of fault apart."""
     null_required = _sources_where(REQUIRED_FIELDS, lambda field: f"readable AND {field.bronze} IS NULL")
-    findings = f"""stack(
-        4,
+    findings = f"""explode(map(
         'parse_failure', if(readable, NULL, array(string(NULL))),
         'missing_required_field', {null_required},
         'type_mismatch', mismatched,
         'contract_drift', unknown
-    ) AS (reason_code, field_names)"""
+    )) AS (reason_code, field_names)"""
     return (
         name_shapes(messages, fields, [*REQUIRED_FIELDS, *_integers(fields)])
         .selectExpr("*", f"{_sources_where(_integers(fields), is_mismatch)} AS mismatched")

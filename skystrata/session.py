@@ -40,6 +40,7 @@ def build_session(app_name: str = "skystrata") -> SparkSession:
     """A session for command-line runs; master and resources come from ``spark-submit``."""
     return (
         SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         # Unlike the default INT96, this type has statistics, so time filters skip files.
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
