@@ -20,6 +20,11 @@ def listed(expressions: Iterable[str]) -> str:
     return ", ".join(expressions)
 
 
+def hash_of(columns: Iterable[str]) -> str:
+    """A 64-bit hash of any number of columns, even of none. Equal values hash alike only in equal types."""
+    return f"xxhash64({listed(columns) or 0})"
+
+
 def quoted(text: str) -> str:
     """Any text as a string literal."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skystrata.monitoring import completeness, drift, duplicates, health, quality, runs
-from skystrata.sources.datasets import BRONZE_EVENTS, CSV_LINES, HUB_MESSAGES, SILVER_FLIGHTS, TASK_RUNS
+from skystrata.sources.datasets import BRONZE_EVENTS, CSV_LINES, HUB_LINEAGE, HUB_MESSAGES, SILVER_FLIGHTS, TASK_RUNS
 from skystrata.sources.scratch import scratch_folder
 from skystrata.sources.versioned_tables import VersionedTable
 
@@ -55,7 +55,7 @@ def layer_freshness_and_lag(
 ) -> DataFrame:
     """How fresh the hub, Bronze and Silver are per partition, and how far each lags."""
     layers = {
-        "hub": HUB_MESSAGES.read(spark, data_dir),
+        "hub": HUB_LINEAGE.read(spark, data_dir),
         "bronze": BRONZE_EVENTS.read(spark, data_dir),
         "silver": SILVER_FLIGHTS.read(spark, data_dir),
     }
@@ -71,7 +71,7 @@ def layer_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offset ranges that are neither in Bronze nor still on the hub."""
-    return completeness.offset_gaps(BRONZE_EVENTS.read(spark, data_dir), HUB_MESSAGES.read(spark, data_dir))
+    return completeness.offset_gaps(BRONZE_EVENTS.read(spark, data_dir), HUB_LINEAGE.read(spark, data_dir))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:

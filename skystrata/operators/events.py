@@ -36,7 +36,7 @@ def with_computed_once(rows: DataFrame, name: str, value: str) -> DataFrame:
     return rows.selectExpr("*", f"explode(array({value})) AS {name}")
 
 
-def with_members(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def with_members(messages: DataFrame, fields: Sequence[Field], keep: Sequence[str] = LINEAGE) -> DataFrame:
     """Parse each payload once, adding ``readable`` and the members that ``field_text`` reads.
 
     A payload is readable if it is exactly one well-formed JSON object. ``from_json`` alone ignores whatever
@@ -53,7 +53,7 @@ def with_members(messages: DataFrame, fields: Sequence[Field]) -> DataFrame:
     intact = f"parsed.damage IS NULL AND get({elements}, 0) IS NOT NULL AND get({elements}, 1).{_MARK}"
     members = listed(map(_member_column, [*names, _MARK]))
     return (
-        with_computed_once(messages.selectExpr(*LINEAGE, "payload"), "parsed", parse)
+        with_computed_once(messages.selectExpr(*keep, "payload"), "parsed", parse)
         .selectExpr("*", f"coalesce({intact}, false) AS readable")
         .selectExpr("*", f"inline_outer(if(readable, slice({elements}, 1, 1), NULL)) AS ({members})")
     )
@@ -68,14 +68,16 @@ def field_text(field: Field) -> str:
     return f"CASE {text} {meanings} ELSE {text} END"
 
 
-def parse_messages(messages: DataFrame, fields: Sequence[Field] = EVENT_FIELDS) -> DataFrame:
-    """Messages as events: lineage, ``payload``, ``readable`` and each field under its Bronze name.
+def parse_messages(
+    messages: DataFrame, fields: Sequence[Field] = EVENT_FIELDS, keep: Sequence[str] = LINEAGE
+) -> DataFrame:
+    """Messages as events: ``keep``, ``payload``, ``readable`` and each field under its Bronze name.
 
     A field is a string member's content or another value's JSON text. It is null if the member is null or
     absent, or the payload unreadable.
     """
     texts = {field.bronze: f"{field_text(field)} AS {field.bronze}" for field in fields}
-    return with_members(messages, fields).selectExpr(*LINEAGE, "payload", "readable", *texts.values())
+    return with_members(messages, fields, keep).selectExpr(*keep, "payload", "readable", *texts.values())
 
 
 def usable_flights(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from skystrata.functions.sql import named
 from skystrata.operators.joins import Lookup
-from skystrata.session import GRAPH_BLOCK_EDGES
+from skystrata.settings import GRAPH_BLOCK_EDGES
 from skystrata.sources.scratch import materialize
 
 Settle = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]

@@ -1,28 +1,46 @@
-"""Joins in which null keys match and no single key can overload a task."""
+"""Joins in which null keys match, only measured tables are broadcast, and no key can overload a task."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from skystrata.functions.sql import named
+from skystrata.functions.sql import hash_of, named
 from skystrata.functions.times import utc_day_number
-from skystrata.session import BROADCAST_BYTES
+from skystrata.operators.skew import find_hot_keys
+from skystrata.settings import BROADCAST_BYTES
 from skystrata.sources.scratch import materialize
 
-_SALTS = 32
+_MAX_SALTS = 4_096
+_STREAM_SALTS = 32
 _ROW_OVERHEAD_BYTES = 32
 _SPAN_BUCKETS = 512
 
 
+def total_bytes(columns: Iterable[StructField]) -> str:
+    """Aggregate: roughly the memory that these columns of all rows take."""
+    return f"coalesce(sum({' + '.join([f'{_ROW_OVERHEAD_BYTES}L', *map(_bytes_of, columns)])}), 0)"
+
+
+def sized(rows: DataFrame, measured_bytes: int) -> DataFrame:
+    """One side of a join: broadcast if it is within the limit, and never otherwise."""
+    return rows.hint("broadcast" if measured_bytes <= BROADCAST_BYTES.value(rows.sparkSession) else "merge")
+
+
 def null_safe_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", condition: str = "true"
 ) -> DataFrame:
-    """Join on equally named columns, null matching null, and keep the left side's key columns."""
+    """Join on columns of equal name and type, null matching null, and keep the left side's key columns."""
+    if unlike := [name for name in on if left.schema[name].simpleString() != right.schema[name].simpleString()]:
+        raise TypeError(f"the two sides have different types for {unlike}")
     twins = {name: f"_right_{name}" for name in on}
-    same_key = " AND ".join(f"{name} <=> {twin}" for name, twin in twins.items())
-    joined = left.join(right.withColumnsRenamed(twins), F.expr(f"{same_key} AND ({condition})"), how)
+    same_key = [f"{name} <=> {twin}" for name, twin in twins.items()]
+    if len(on) > 2:
+        # With a hash in front, one number settles nearly every comparison of a sort-merge join.
+        same_key.insert(0, f"{hash_of(on)} = {hash_of(twins.values())}")
+    joined = left.join(right.withColumnsRenamed(twins), F.expr(" AND ".join([*same_key, f"({condition})"])), how)
     return joined.drop(*twins.values())
 
 
@@ -30,13 +48,12 @@ class Lookup:
     """A table to be joined to many rows, of which a large share may have the same key.
 
     It is computed once and measured. If it is within the broadcast limit, the rows are never shuffled. If
-    not, the join is salted, which spreads each key over many tasks.
+    not, the rows' hot keys are salted, which spreads each of them over many tasks.
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
         size = Observation()
-        row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_bytes_of, table.schema)])
-        self.table = materialize(table.observe(size, *named(bytes=f"coalesce(sum({row_bytes}), 0)")))
+        self.table = materialize(table.observe(size, *named(bytes=total_bytes(table.schema))))
         self._key = key
         self._fits = size.get["bytes"] <= BROADCAST_BYTES.value(table.sparkSession)
 
@@ -48,8 +65,9 @@ class Lookup:
         table = self.table.withColumnsRenamed(dict(zip(self._key, on)))
         if self._fits:
             return null_safe_join(rows, F.broadcast(table), on, how, condition)
-        salted = rows.selectExpr("*", f"spark_partition_id() % {_SALTS} AS _salt")
-        copies = table.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS _salt")
+        salts = _salts_per_key(rows, on)
+        salted = rows.selectExpr("*", f"spark_partition_id() % {salts} AS _salt")
+        copies = table.selectExpr("*", f"explode(sequence(0, {salts} - 1)) AS _salt")
         return null_safe_join(salted, copies.hint("merge"), [*on, "_salt"], how, condition).drop("_salt")
 
 
@@ -70,8 +88,16 @@ def span_join(rows: DataFrame, time: str, spans: DataFrame, how: str = "inner")
     return joined.drop("_bucket", "span_start", "span_end")
 
 
+def _salts_per_key(rows: DataFrame, key: Sequence[str]) -> str:
+    """Over how many tasks to spread a row's key. A stream cannot be sampled, so there every key is spread."""
+    if rows.isStreaming:
+        return str(_STREAM_SALTS)
+    hot = find_hot_keys(rows, key)
+    salts = min(math.ceil(max(hot.tasks.values(), default=1)), _MAX_SALTS)
+    return f"if({hot.include(key)}, {salts}, 1)"
+
+
 def _bytes_of(column: StructField) -> str:
-    """Roughly the memory that a column's value takes in a row."""
     if isinstance(column.dataType, (StringType, BinaryType)):
         return f"16 + coalesce(octet_length({column.name}), 0)"
     if isinstance(column.dataType, AtomicType):

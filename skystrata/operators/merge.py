@@ -1,166 +1,245 @@
-"""Upserts and incremental aggregates on versioned Parquet tables."""
+"""Upserts and incremental aggregates on Parquet, which has no MERGE.
+
+Corrections arrive months late, so nearly every batch touches every part of a table, and rewriting what it
+touches would mean rewriting everything. A merge therefore writes only its own batch, plus the keys of the
+rows that lost to another version. Readers leave those out with an anti-join, which needs no shuffle while the
+list is small enough to broadcast. After a number of batches the table is compacted and the list starts anew.
+"""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from skystrata.functions.sql import listed, named
-from skystrata.operators.joins import Lookup
+from skystrata.operators.joins import Lookup, null_safe_join, sized, total_bytes
 from skystrata.operators.newest import newest_per_key
-from skystrata.schema import TEXT
-from skystrata.session import BROADCAST_BYTES
-from skystrata.sources.versioned_tables import Partitioning, Version, VersionedTable
+from skystrata.schema import INT, schema_of
+from skystrata.settings import BATCHES_PER_COMPACTION
+from skystrata.sources.versioned_tables import Versioned
 
 INSERTED, UPDATED, KEPT, UNTOUCHED = "inserted", "updated", "kept", "untouched"
-_BROADCAST_BYTES_PER_KEY = 32
+# Stored with every row: the number of the version that brought it.
+WRITTEN_IN = "written_in"
+
+
+@dataclass(frozen=True)
+class KeyedVersion:
+    """One state of a keyed table: the rows of ``snapshot`` and ``batches`` that ``superseded`` does not list.
+
+    ``batches`` are pairs of the version that wrote a folder and that folder. ``rebuilt_in`` is the last
+    version that replaced all content. ``notes`` are the writers' bookkeeping, committed with the data.
+    """
+
+    number: int = 0
+    key: list[str] | None = None
+    schema: dict | None = None
+    snapshot: str | None = None
+    batches: Sequence[tuple[int, str]] = ()
+    superseded: Sequence[str] = ()
+    superseded_bytes: int = 0
+    rebuilt_in: int = 0
+    notes: dict = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class MergeReport:
-    """How many keys were new, were replaced, and kept their stored row against an older one."""
+    """How many keys were new, were replaced, and kept their stored row against one that was no newer.
+
+    The other members say where ``KeyedTable.read_outcomes`` finds which keys those were.
+    """
 
     inserted: int = 0
     updated: int = 0
     kept: int = 0
+    version_before: int = field(default=0, compare=False, repr=False)
+    losers: Sequence[str] = field(default=(), compare=False, repr=False)
+    losers_bytes: int = field(default=0, compare=False, repr=False)
+
 
+class KeyedTable(Versioned[KeyedVersion]):
+    """A table with one row per key, null equal to null. It starts empty, with the columns of ``schema``.
 
-class KeyedTable(VersionedTable):
-    """A table with one row per key. All versions of a key must fall in the same partition."""
+    Files are skipped by the first key column, so that one should follow time.
+    """
+
+    version_type = KeyedVersion
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], partitioning: Partitioning
-    ):
-        super().__init__(spark, path, partitioning)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType):
+        super().__init__(spark, path)
         self.key = list(key)
+        self._declared = schema
+
+    def version(self) -> KeyedVersion:
+        version = super().version()
+        if version.key not in (None, self.key):
+            raise ValueError(f"{self.path} is keyed by {version.key}, not by {self.key}")
+        return replace(version, key=self.key, schema=version.schema or self._declared.jsonValue())
+
+    def start_from(self, snapshot_path: str) -> None:
+        """Begin with existing Parquet data of one row per key, which is neither copied nor changed."""
+        self._commit(replace(self.version(), number=1, snapshot=snapshot_path, rebuilt_in=1))
+
+    def read(self, version: KeyedVersion | None = None, **audit_columns: DataType) -> DataFrame:
+        """The rows of a version. ``audit_columns`` are those stored beside the table's own, such as ``written_in``."""
+        version = version or self.version()
+        rows = self._live(self._stored(version, **audit_columns), version)
+        return rows if WRITTEN_IN in audit_columns else rows.drop(WRITTEN_IN)
+
+    def read_changes(self, since: int, version: KeyedVersion | None = None) -> DataFrame:
+        """The rows that were inserted or replaced after version ``since``; older folders are not opened."""
+        version = version or self.version()
+        recent = [(number, folder) for number, folder in version.batches if number > since]
+        stored = self._stored(replace(version, batches=recent, snapshot=None if since else version.snapshot))
+        return self._live(stored.where(f"{WRITTEN_IN} > {since}"), version).drop(WRITTEN_IN)
+
+    def read_groups(self, groups: DataFrame, version: KeyedVersion) -> DataFrame:
+        """The rows that agree with a row of ``groups``, whose columns are key columns, the first among them."""
+        wanted = Lookup(groups.distinct(), groups.columns)
+        nearby = self._in_range(*wanted.table.selectExpr(f"min({self.key[0]})", f"max({self.key[0]})").first())
+        return self._live(wanted.join(self._stored(version).where(nearby), "semi"), version).drop(WRITTEN_IN)
+
+    def read_outcomes(self, merge: MergeReport) -> DataFrame:
+        """All rows, with the ``outcome`` that the latest merge had for each."""
+        contested = self._losers(merge.losers, merge.losers_bytes).selectExpr(*self.key, "true AS contested")
+        outcome = f"""CASE
+            WHEN {WRITTEN_IN} > {merge.version_before} THEN if(contested, '{UPDATED}', '{INSERTED}')
+            ELSE if(contested, '{KEPT}', '{UNTOUCHED}')
+        END AS outcome"""
+        rows = null_safe_join(self.read(written_in=INT), contested, self.key, "left")
+        return rows.selectExpr("*", outcome).drop(WRITTEN_IN, "contested")
 
     def merge(
-        self,
-        rows: DataFrame,
-        order: Sequence[str],
-        tiebreak: Sequence[str] = (),
-        ties_replace: bool = False,
+        self, rows: DataFrame, order: Sequence[str], tiebreak: Sequence[str] = (), ties_replace: bool = False
     ) -> MergeReport:
-        """Upsert ``rows``, all or nothing, rewriting only the partitions they fall in.
-
-        For each key the row that is greatest in ``order`` survives. In a tie that is the stored
-        row, unless ``ties_replace``. The ``tiebreak`` columns decide between tied incoming rows
-        and are not stored. Merging is therefore idempotent and indifferent to batching.
+        """Merge ``rows``, all or nothing, so that each key keeps the row that is greatest in ``order``.
 
-        Unless the table is empty, ``rows`` is read more than once: cache it if it is costly.
+        In a tie that is the stored row, unless ``ties_replace``. The ``tiebreak`` columns decide between tied
+        incoming rows and are not stored. Merging is therefore idempotent and indifferent to batching.
         """
-        base = self.ensure_columns(rows.drop(*tiebreak).schema)
-        if base.notes.get("key", self.key) != self.key:
-            raise ValueError(f"the table is keyed by {base.notes['key']}, not by {self.key}")
-        partitions, row_count = range(self.partitioning.count), None
-        if base.folders:
-            partitions, row_count = rows.selectExpr(f"collect_set({self.partitioning.number})", "count(*)").first()
-            if not row_count:
-                return MergeReport()
-
-        contested, bystanders = self._split_stored(self.read(base, partitions), rows, row_count)
-        merged = self._resolve(contested, rows, order, tiebreak, ties_replace).unionByName(
-            bystanders.withColumn("outcome", F.lit(UNTOUCHED))
+        return self._apply(newest_per_key(rows, self.key, [*order, *tiebreak]), order, ties_replace, notes={})
+
+    def upsert(self, rows: DataFrame, **notes: object) -> MergeReport:
+        """Insert ``rows``, which have distinct keys, in place of any stored rows with those keys."""
+        return self._apply(rows, order=[], ties_replace=True, notes=notes)
+
+    def rebuild(self, rows: DataFrame, **notes: object) -> KeyedVersion:
+        """Make ``rows``, which have distinct keys, the whole content. Further columns are kept as audit columns."""
+        base = self.version()
+        stamped = rows.selectExpr("*", f"{base.number + 1} AS {WRITTEN_IN}")
+        return self._rewrite(stamped, replace(base, rebuilt_in=base.number + 1, notes=base.notes | notes))
+
+    def compact(self) -> KeyedVersion:
+        """Rewrite the current rows in key order, without the superseded ones."""
+        base = self.version()
+        rows = self.read(base, written_in=INT)
+        return self._rewrite(rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key), base)
+
+    def _rewrite(self, rows: DataFrame, base: KeyedVersion) -> KeyedVersion:
+        number, folder = base.number + 1, self._new_folder()
+        rows.write.parquet(folder)
+        return self._commit(
+            replace(base, number=number, snapshot=None, batches=[(number, folder)], superseded=(), superseded_bytes=0)
+        )
+
+    def _apply(self, rows: DataFrame, order: Sequence[str], ties_replace: bool, notes: dict) -> MergeReport:
+        base = self.version()
+        number, folder, columns = base.number + 1, self._new_folder(), StructType.fromJson(base.schema)
+        batch = _write_measured(
+            rows.selectExpr(*columns.names, f"{number} AS {WRITTEN_IN}"),
+            folder,
+            keys="count(*)",
+            key_bytes=total_bytes(columns[name] for name in (*self.key, *order)),
+            low=f"min({self.key[0]})",
+            high=f"max({self.key[0]})",
         )
-        counts = Observation()
-        tallies = {name: f"count_if(outcome = '{name}')" for name in (INSERTED, UPDATED, KEPT)}
-        merged = merged.observe(counts, *named(**tallies))
-        self.replace_partitions(merged, partitions, base, ["outcome"], key=self.key, last_merge=base.number + 1)
-        return MergeReport(**counts.get)
-
-    def read_outcomes(self, before: Version) -> DataFrame:
-        """All rows, with the ``outcome`` for each of the one merge that followed ``before``."""
-        current = self.version()
-        rewritten = _rewritten_partitions(before, current)
-        others = set(range(self.partitioning.count)) - rewritten
-        return self.read(current, rewritten, outcome=TEXT).unionByName(
-            self.read(current, others).withColumn("outcome", F.lit(UNTOUCHED))
+        report = MergeReport(inserted=batch["keys"], version_before=base.number)
+        if batch["keys"] and (base.snapshot or base.batches):
+            offered = sized(self.spark.read.schema(columns).parquet(folder), batch["key_bytes"])
+            stored = self._stored(base).where(self._in_range(batch["low"], batch["high"]))
+            report = self._record_losers(self._contests(offered, stored, order, base), ties_replace, report)
+        if report.inserted or report.updated or notes:
+            merged = replace(
+                base,
+                number=number,
+                batches=[*base.batches, (number, folder)],
+                superseded=[*base.superseded, *report.losers],
+                superseded_bytes=base.superseded_bytes + report.losers_bytes,
+                notes=base.notes | notes,
+            )
+            if len(self._commit(merged).batches) > BATCHES_PER_COMPACTION.value(self.spark):
+                self.compact()
+        return report
+
+    def _contests(self, offered: DataFrame, stored: DataFrame, order: Sequence[str], base: KeyedVersion) -> DataFrame:
+        """The keys that are on both sides, with each side's rank. No other column is read."""
+        rank = f"struct({listed(['0', *order])})"
+        offered = offered.selectExpr(*self.key, f"{rank} AS offered")
+        stored = stored.selectExpr(*self.key, f"{rank} AS stored", WRITTEN_IN)
+        return self._live(null_safe_join(offered, stored, self.key), base)
+
+    def _record_losers(self, contests: DataFrame, ties_replace: bool, report: MergeReport) -> MergeReport:
+        number, folder = report.version_before + 1, self._new_folder()
+        offer_wins = "offered >= stored" if ties_replace else "offered > stored"
+        counts = _write_measured(
+            contests.selectExpr(*self.key, f"if({offer_wins}, {WRITTEN_IN}, {number}) AS {WRITTEN_IN}"),
+            folder,
+            updated=f"count_if({WRITTEN_IN} < {number})",
+            kept=f"count_if({WRITTEN_IN} = {number})",
+            losers_bytes=total_bytes(self._identity()),
         )
+        return replace(report, inserted=report.inserted - counts["updated"] - counts["kept"], losers=[folder], **counts)
 
-    def changes(self, before: Version, after: Version) -> DataFrame | None:
-        """The rows that merges inserted or replaced between two versions.
+    def _stored(self, version: KeyedVersion, **audit_columns: DataType) -> DataFrame:
+        """All rows in a version's folders, superseded or not."""
+        columns = schema_of(StructType.fromJson(version.schema), **audit_columns | {WRITTEN_IN: INT})
+        rows = self.spark.read.schema(columns).parquet(*(folder for _, folder in version.batches))
+        if version.snapshot is None:
+            return rows
+        snapshot = self.spark.read.schema(columns).parquet(version.snapshot).withColumn(WRITTEN_IN, F.lit(1))
+        return snapshot.unionByName(rows) if version.batches else snapshot
 
-        ``None`` if the table was also rewritten in another way, which leaves no such record.
-        """
-        versions = [before, *map(self.version, range(before.number + 1, after.number + 1))]
-        parts = [self.read(after, partitions=())]
-        for earlier, later in zip(versions, versions[1:]):
-            rewritten = _rewritten_partitions(earlier, later)
-            if rewritten and later.notes.get("last_merge") != later.number:
-                return None
-            written = self.read(later, rewritten, outcome=TEXT)
-            parts.append(written.where(f"outcome IN ('{INSERTED}', '{UPDATED}')").drop("outcome"))
-        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-    def _split_stored(
-        self, stored: DataFrame, rows: DataFrame, row_count: int | None
-    ) -> tuple[DataFrame, DataFrame]:
-        """Stored rows that may share a key with ``rows``, and those that can skip the shuffle."""
-        limit = BROADCAST_BYTES.value(self.spark) // _BROADCAST_BYTES_PER_KEY
-        if row_count is None or row_count > limit:
-            return stored, stored.limit(0)
-        key_hash = f"xxhash64({listed(self.key)})"
-        incoming = F.broadcast(rows.selectExpr(f"{key_hash} AS _incoming"))
-        same_hash = F.expr(f"{key_hash} = _incoming")
-        return stored.join(incoming, same_hash, "semi"), stored.join(incoming, same_hash, "anti")
-
-    def _resolve(
-        self,
-        stored: DataFrame,
-        rows: DataFrame,
-        order: Sequence[str],
-        tiebreak: Sequence[str],
-        ties_replace: bool,
-    ) -> DataFrame:
-        candidates = stored.withColumn("_wins_ties", F.lit(not ties_replace)).unionByName(
-            rows.withColumn("_wins_ties", F.lit(ties_replace)), allowMissingColumns=True
-        )
-        rank = [*order, "_wins_ties", *tiebreak]
-        winners = newest_per_key(candidates, self.key, rank, _on_both_sides="min(_wins_ties) != max(_wins_ties)")
-        outcome = f"""CASE
-            WHEN _wins_ties = {ties_replace} THEN if(_on_both_sides, '{UPDATED}', '{INSERTED}')
-            ELSE if(_on_both_sides, '{KEPT}', '{UNTOUCHED}')
-        END AS outcome"""
-        return winners.selectExpr(*stored.columns, outcome)
+    def _live(self, stored: DataFrame, version: KeyedVersion) -> DataFrame:
+        if not version.superseded_bytes:
+            return stored
+        superseded = self._losers(version.superseded, version.superseded_bytes)
+        return null_safe_join(stored, superseded, superseded.columns, "anti")
+
+    def _losers(self, folders: Sequence[str], measured_bytes: int) -> DataFrame:
+        return sized(self.spark.read.schema(self._identity()).parquet(*folders), measured_bytes)
+
+    def _identity(self) -> StructType:
+        """The columns that tell one stored row from all others."""
+        return schema_of((self._declared[name] for name in self.key), **{WRITTEN_IN: INT})
 
+    def _in_range(self, low: object, high: object) -> Column:
+        """A filter on the first key column that reaches the Parquet reader."""
+        leading = F.col(self.key[0])
+        return leading.isNull() | leading.between(low, high)
 
-def refresh_aggregate(
-    target: VersionedTable,
-    source: KeyedTable,
-    group: Sequence[str],
-    aggregate: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Bring ``target`` up to ``aggregate(source)`` by recomputing only the groups that changed.
 
-    ``group`` must be part of the source's key, and both tables partitioned alike. The target
-    remembers the source version it reflects, so a refresh can follow any number of merges, and
-    repeating it does nothing. A row's ``source_version`` says when it was last computed.
+def refresh_aggregate(target: KeyedTable, source: KeyedTable, aggregate: Callable[[DataFrame], DataFrame]) -> None:
+    """Bring ``target`` up to ``aggregate(source)`` by computing and writing only the groups that changed.
+
+    ``aggregate`` groups by the target's key. The target remembers the source version it reflects, so a
+    refresh can follow any number of merges, and repeating it does nothing.
     """
-    if not set(group) <= set(source.key) or target.partitioning != source.partitioning:
-        raise ValueError("the aggregate must group by key columns and be partitioned as its source")
-    base, current = target.version(), source.version()
-    reflected = base.notes.get("source_version")
+    if source.key[0] not in target.key or not set(target.key) <= set(source.key):
+        raise ValueError(f"the groups must be made of the key columns {source.key}, the first among them")
+    current, reflected = source.version(), target.version().notes.get("source_version", 0)
     if reflected == current.number:
         return
-
-    def compute(rows: DataFrame) -> DataFrame:
-        return aggregate(rows).withColumn("source_version", F.lit(current.number))
-
-    before = source.version(reflected) if reflected else None
-    changes = source.changes(before, current) if before else None
-    if changes is None:
-        target.replace(compute(source.read(current)), source_version=current.number)
+    if not reflected or reflected < current.rebuilt_in:
+        target.rebuild(aggregate(source.read(current)), source_version=current.number)
         return
-    partitions = _rewritten_partitions(before, current)
-    changed = Lookup(changes.select(*group).distinct(), group)
-    fresh = compute(changed.join(source.read(current, partitions), "semi"))
-    unchanged = changed.join(target.read(base, partitions), "anti")
-    target.replace_partitions(
-        unchanged.unionByName(fresh), partitions, base, source_version=current.number
-    )
+    changed = source.read_changes(reflected, current).select(*target.key)
+    target.upsert(aggregate(source.read_groups(changed, current)), source_version=current.number)
 
 
-def _rewritten_partitions(before: Version, after: Version) -> set[int]:
-    return {int(name) for name, folder in after.folders.items() if before.folders.get(name) != folder}
+def _write_measured(rows: DataFrame, folder: str, /, **figures: str) -> dict:
+    """Write Parquet, and return aggregates over the rows from the same pass."""
+    observation = Observation()
+    rows.observe(observation, *named(**figures)).write.parquet(folder)
+    return observation.get

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, GroupedData
 
-from skystrata.functions.sql import listed, named
+from skystrata.functions.sql import hash_of, listed, named
 
 
 def group_by_key(rows: DataFrame, key: Sequence[str]) -> GroupedData:
@@ -12,7 +12,7 @@ def group_by_key(rows: DataFrame, key: Sequence[str]) -> GroupedData:
 
     A hash leads the grouping columns, so nearly every comparison is settled by one number.
     """
-    return rows.groupBy(*named(_key_hash=f"xxhash64({listed(key)})"), *key)
+    return rows.groupBy(*named(_key_hash=hash_of(key)), *key)
 
 
 def newest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:

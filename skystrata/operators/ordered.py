@@ -14,14 +14,12 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skystrata.functions.sql import by_name, listed, named
+from skystrata.functions.sql import by_name, hash_of, listed, named
 from skystrata.operators.joins import Lookup
-from skystrata.session import HOT_GROUP_ROWS
+from skystrata.operators.skew import find_hot_keys
 from skystrata.sources.scratch import materialize
 
 _BLOCK = "_block"
-_SAMPLED_ROWS_PER_HOT_GROUP = 100
-_MAX_HOT_GROUPS = 2_000
 _MAX_BLOCKS = 50_000
 
 
@@ -70,13 +68,10 @@ class OrderedGroups:
         ``order`` must tell the rows of a group apart. Exact copies cannot be split into blocks, so a caller
         to whom they make no difference sets ``ignore_copies``, and hot groups lose them.
         """
-        group = f"xxhash64({listed(['0', *key])})"
-        hot_rows = HOT_GROUP_ROWS.value(rows.sparkSession)
         hot = None
-        if sizes := _hot_group_sizes(rows, group, hot_rows):
-            is_hot = f"{group} IN ({listed(map(str, sizes))})"
-            hot, rows = rows.where(is_hot), rows.where(f"NOT {is_hot}")
-            blocks = min(math.ceil(2 * sum(sizes.values()) / hot_rows), _MAX_BLOCKS)
+        if hot_keys := find_hot_keys(rows, key):
+            hot, rows = rows.where(hot_keys.include(key)), rows.where(f"NOT {hot_keys.include(key)}")
+            blocks = min(math.ceil(2 * sum(hot_keys.tasks.values())), _MAX_BLOCKS)
             hot = (hot.distinct() if ignore_copies else hot).repartitionByRange(blocks, *key, *order)
             hot = materialize(hot.withColumn(_BLOCK, F.spark_partition_id()))
         return cls(key, order, rows.repartition(*key) if key else rows, hot)
@@ -113,7 +108,7 @@ class OrderedGroups:
 
     def _scan(self, scan: _Scan, names: list[str]) -> Self:
         # Sorting by a hash first settles nearly every comparison with one number.
-        hashed_key = [f"xxhash64({listed(self.key)})", *self.key] if self.key else []
+        hashed_key = [hash_of(self.key), *self.key] if self.key else []
         window = _window(hashed_key, self.order)
         results = {name: scan.within.format(value=name, window=window) for name in names}
         hot = None if self._hot is None else self._scan_blocks(scan, names)
@@ -133,11 +128,3 @@ class OrderedGroups:
 
 def _window(key: Sequence[str], order: Sequence[str]) -> str:
     return (f"PARTITION BY {listed(key)} " if key else "") + f"ORDER BY {listed(order)}"
-
-
-def _hot_group_sizes(rows: DataFrame, group: str, hot_rows: int) -> dict[int, float]:
-    """Estimated sizes of the largest groups with ``hot_rows`` or more, by their hash."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_GROUP / hot_rows)
-    sampled = rows.sample(fraction, seed=1).groupBy(F.expr(group)).count()
-    largest = sampled.where(f"count >= {hot_rows * fraction}").orderBy(F.desc("count")).limit(_MAX_HOT_GROUPS)
-    return {group_hash: count / fraction for group_hash, count in largest.collect()}

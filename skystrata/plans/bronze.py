@@ -11,7 +11,7 @@ from skystrata.operators.events import parse_messages
 from skystrata.operators.expectations import BRONZE_EXPECTATIONS, Expectations
 from skystrata.operators.joins import Lookup
 from skystrata.schema import BIGINT, EVENT_FIELDS, TEXT, TIMESTAMP, Field, schema_of
-from skystrata.session import map_concurrently
+from skystrata.session import run_together
 from skystrata.sources.append_tables import AppendTable, Journal
 from skystrata.sources.versioned_tables import VersionedTable
 from skystrata.streaming.runner import drain
@@ -78,11 +78,12 @@ class Router:
         checks = {rule: expectations.met(rule) for rule in expectations.rules}
         checks[ALL_RULES] = expectations.all_met()
         tallies = {rule: f"array(count_if({met}), count_if(NOT {met}))" for rule, met in checks.items()}
-        routes = {
-            self.valid: expectations.valid(rows),
-            self.quarantine: expectations.quarantined(rows.observe(observed, *named(**tallies))),
-        }
-        stored = map_concurrently(self.valid.spark, lambda table: table.append(routes[table], name).count(), routes)
+        quarantined = expectations.quarantined(rows.observe(observed, *named(**tallies)))
+        stored = run_together(
+            self.valid.spark,
+            lambda: self.valid.append(expectations.valid(rows), name).count(),
+            lambda: self.quarantine.append(quarantined, name).count(),
+        )
         counts = observed.get
         if stored != list(counts[ALL_RULES]):
             raise ReconciliationError(

@@ -7,6 +7,7 @@ can run beside production on the same storage.
 import json
 from collections.abc import Callable
 from contextlib import suppress
+from copy import copy
 from datetime import datetime
 from functools import reduce
 
@@ -23,23 +24,19 @@ from skystrata.plans.bronze import ReconciliationError
 from skystrata.plans.gold import FACT
 from skystrata.plans.lakehouse import Lakehouse, table_totals
 from skystrata.plans.publish import REJECT_SCHEMA, Exports, publish
-from skystrata.plans.silver import SilverTable
 from skystrata.schema import (
-    BIGINT,
     BRONZE_SCHEMA,
     BRONZE_TASK,
     BUSINESS_KEY,
     GOLD_TASK,
     KEY_FIELDS,
     MESSAGE_ID,
-    MESSAGE_SCHEMA,
     ROW_NUMBER,
     SILVER_TASK,
     SOURCE_FIELDS,
     TEXT,
 )
 from skystrata.sources.append_tables import AppendTable
-from skystrata.sources.datasets import stream_parquet
 from skystrata.sources.hub import FolderHub
 
 # Each probe's tag, and the required fields that it leaves null.
@@ -57,26 +54,9 @@ class InducedFailure(Exception):
     """The fault that a drill causes on purpose."""
 
 
-class _CrashesBeforeCommit:
-    """Makes a table write its files and then fail, as a job does that dies at the worst moment."""
-
-    def _commit(self, *_written: object) -> None:
-        raise InducedFailure("stopped after writing and before committing")
-
-
-class _CrashingAppendTable(_CrashesBeforeCommit, AppendTable):
-    pass
-
-
-class _CrashingSilver(_CrashesBeforeCommit, SilverTable):
-    pass
-
-
-class _LakehouseWithFailingSilver(Lakehouse):
-    def merge_silver(self) -> None:
-        self.silver = _CrashingSilver(self.silver.spark, self.silver.path)
-        super().merge_silver()
-        raise InducedFailure("failed although there was nothing to write")
+def crash() -> None:
+    """As a table's ``before_commit``: die at the worst moment, with the files written and nothing published."""
+    raise InducedFailure("stopped before committing")
 
 
 def probe_events(spark: SparkSession) -> DataFrame:
@@ -155,9 +135,11 @@ def source_outage(
     table.start_from(bronze_path)
     checkpoint = f"{root}/checkpoint"
     with suppress(FileNotFoundError):
-        bronze.resume(stream_parquet(spark, f"{root}/unreachable", MESSAGE_SCHEMA), table, checkpoint)
+        bronze.resume(FolderHub(spark, f"{root}/unreachable").stream(), table, checkpoint)
+    dying = copy(table)
+    dying.before_commit = crash
     try:
-        bronze.resume(open_stream(), _CrashingAppendTable(spark, table.path, table.schema), checkpoint)
+        bronze.resume(open_stream(), dying, checkpoint)
     except StreamingQueryException as error:
         if InducedFailure.__name__ not in str(error):
             raise
@@ -175,8 +157,14 @@ def failed_refresh(messages: DataFrame, failure_from: datetime, root: str) -> Da
     hub, lakehouse = FolderHub(spark, f"{root}/hub"), Lakehouse(spark, root)
     is_early = f"eh_enqueued_time < {instant(failure_from)}"
 
-    def observed_run(run_no: int, runner: Lakehouse) -> list[DataFrame]:
-        states = runner.try_refresh(hub.stream)
+    def failing_merge() -> None:
+        broken = Lakehouse(spark, root)
+        broken.silver.before_commit = crash
+        broken.merge_silver()
+        raise InducedFailure("failed although there was nothing to commit")
+
+    def observed_run(run_no: int, **replaced_tasks: Callable[[], None]) -> list[DataFrame]:
+        states = lakehouse.workflow.run(lakehouse.tasks(hub.stream) | replaced_tasks)
         tables = {
             BRONZE_TASK: lakehouse.raw.read(),
             SILVER_TASK: lakehouse.silver.read(),
@@ -194,10 +182,10 @@ def failed_refresh(messages: DataFrame, failure_from: datetime, root: str) -> Da
         ]
 
     hub.deliver(messages.where(is_early))
-    findings = observed_run(1, lakehouse)
+    findings = observed_run(1)
     hub.deliver(messages.where(f"NOT {is_early}"))
-    findings += observed_run(2, _LakehouseWithFailingSilver(spark, root))
-    findings += observed_run(3, lakehouse)
+    findings += observed_run(2, **{SILVER_TASK: failing_merge})
+    findings += observed_run(3)
     return reduce(DataFrame.unionByName, findings)
 
 

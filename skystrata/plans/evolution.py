@@ -7,14 +7,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from skystrata.functions.numerals import typed
+from skystrata.functions.sql import quoted
 from skystrata.functions.times import ENQUEUE_DATE
 from skystrata.monitoring import drift
 from skystrata.operators.events import field_text, message_flights, with_members
 from skystrata.operators.merge import MergeReport
 from skystrata.plans.gold import refresh_star
 from skystrata.plans.silver import SilverTable
-from skystrata.schema import RECENCY, REQUIRED_FIELDS, Field
-from skystrata.sources.scratch import cached, materialize
+from skystrata.schema import RECENCY, REQUIRED_FIELDS, Field, silver_schema
+from skystrata.session import run_together
+from skystrata.sources.scratch import materialize
 from skystrata.sources.versioned_tables import TableSet
 
 logger = logging.getLogger(__name__)
@@ -23,89 +25,86 @@ logger = logging.getLogger(__name__)
 def gate(messages: DataFrame, silver: SilverTable, records: TableSet) -> DataFrame:
     """Merge the messages enqueued before the first day of breaking drift; return the daily verdicts.
 
-    ``records`` receives the tables 'observed_schema', 'verdicts', 'alerts' and 'held_messages'.
-    The last can be replayed once the mapping is fixed.
+    ``records`` receives the tables 'observed_schema', 'verdicts', 'alerts' and 'held_messages'. Once the
+    mapping is fixed, the held messages can be passed through the gate again.
     """
     observed = materialize(drift.daily_schema(messages, silver.fields))
     verdicts = materialize(drift.daily_verdicts(observed))
-    breaking = verdicts.where(f"verdict = '{drift.BREAKING}'")
-    (first_breaking_day,) = breaking.selectExpr("min(enqueue_date)").first()
-    is_held = f"{ENQUEUE_DATE} >= DATE '{first_breaking_day}'" if first_breaking_day else "false"
-
-    alerts = verdicts.where(f"verdict != '{drift.NO_DRIFT}'")
-    records.replace(
-        {
-            "observed_schema": lambda: observed,
-            "verdicts": lambda: verdicts,
-            "alerts": lambda: alerts.selectExpr("*", "current_timestamp() AS raised_at"),
-            "held_messages": lambda: messages.where(is_held),
-        }
-    )
-    silver.merge_messages(messages.where(f"NOT ({is_held})"))
+    breaking = verdicts.where(f"verdict = '{drift.BREAKING}'").orderBy("enqueue_date").first()
+    is_held = f"{ENQUEUE_DATE} >= DATE '{breaking.enqueue_date}'" if breaking else "false"
+    if breaking:
+        logger.warning("breaking drift; holding back all messages from this day on: %s", breaking.asDict())
+    tables = {
+        "observed_schema": observed,
+        "verdicts": verdicts,
+        "alerts": verdicts.where(f"verdict != '{drift.NO_DRIFT}'").selectExpr("*", "current_timestamp() AS raised_at"),
+        "held_messages": messages.where(is_held),
+    }
+    passed = messages.where(f"NOT ({is_held})")
+    run_together(silver.spark, lambda: records.replace(tables), lambda: silver.merge_messages(passed))
     return records.read()["verdicts"]
 
 
+def is_carried(messages: DataFrame, field: Field) -> bool:
+    """Whether any message has a value for the field. Only payloads that may spell its name are parsed."""
+    may_name_it = " OR ".join(f"contains(payload, {quoted(text)})" for text in (*field.member_names, "\\"))
+    return not with_members(messages.where(may_name_it), [field]).where(f"{field_text(field)} IS NOT NULL").isEmpty()
+
+
 def adopt_field(
     messages: DataFrame, field: Field, silver: SilverTable, gold: TableSet, required: bool = True
 ) -> MergeReport:
-    """Extend Silver's contract by ``field``, merge ``messages`` under it and refresh Gold.
+    """Extend Silver by ``field``, merge ``messages`` with it and refresh Gold.
 
-    Stored flights are not reprocessed; they read the new column as null. If no event has a value
-    for the field, that is an error if it is ``required`` and a warning otherwise.
+    Stored flights are not reprocessed; they read the new column as null. If no event has a value for the
+    field, that is an error if it is ``required`` and a warning otherwise.
     """
-    fields = silver.fields if field in silver.fields else (*silver.fields, field)
-    with cached(message_flights(messages, fields)) as flights:
-        if not flights.selectExpr(f"count({field.silver})").first()[0]:
-            if required:
-                raise ValueError(f"no incoming event carries {field.source}")
-            logger.warning("adopting %s although no incoming event carries it", field.source)
-        report = silver.merge(flights, RECENCY)
-    silver.fields = fields
+    if not is_carried(messages, field):
+        if required:
+            raise ValueError(f"no incoming event carries {field.source}")
+        logger.warning("adopting %s although no incoming event carries it", field.source)
+    if field not in silver.fields:
+        silver.set_fields([*silver.fields, field])
+    report = silver.merge_messages(messages)
     refresh_star(silver, gold)
     return report
 
 
 def remap(
-    fields: Sequence[Field],
-    renames: Mapping[str, str],
-    spellings: Mapping[str, Mapping[str, str]],
+    fields: Sequence[Field], renames: Mapping[str, str], spellings: Mapping[str, Mapping[str, str]]
 ) -> tuple[Field, ...]:
     """The fields with a new member name, or new spellings of values, for some source fields."""
     if unknown := {*renames, *spellings} - {field.source for field in fields}:
         raise ValueError(f"not source fields: {sorted(unknown)}")
 
     def updated(field: Field) -> Field:
-        alias = (renames[field.source],) if field.source in renames else ()
+        names = dict.fromkeys([*field.member_names, renames.get(field.source, field.source)])
         meanings = dict(field.spellings) | dict(spellings.get(field.source, {}))
-        return replace(field, aliases=field.aliases + alias, spellings=tuple(meanings.items()))
+        return replace(field, aliases=tuple(names)[1:], spellings=tuple(meanings.items()))
 
     return tuple(map(updated, fields))
 
 
-def reprocess(
-    messages: DataFrame, fields: Sequence[Field], silver: SilverTable, gold: TableSet
-) -> MergeReport:
-    """Correct the flights whose event reads differently under ``fields``, then refresh Gold.
+def reprocess(messages: DataFrame, fields: Sequence[Field], silver: SilverTable, gold: TableSet) -> MergeReport:
+    """Correct the flights whose event reads differently under ``fields``, adopt that mapping and refresh Gold.
 
-    A first pass parses only the remapped fields to find the affected messages. They replace a
-    stored row that came from the same message, but never a newer one.
+    A first pass parses only the remapped fields to find the affected messages. They replace a stored row that
+    came from the same message, but never a newer one. The mapping is saved after the correction, so a run
+    that fails in between can simply be repeated.
     """
     changes = _checked_changes(silver, fields)
-    differences = [
-        f"{typed(old, field_text(old))} IS DISTINCT FROM {typed(new, field_text(new))}" for old, new in changes
-    ]
+    differs = (f"{typed(old, field_text(old))} IS DISTINCT FROM {typed(new, field_text(new))}" for old, new in changes)
     remapped = [field for pair in changes for field in pair]
-    affected = with_members(messages, remapped).where(" OR ".join(differences) or "false")
-    with cached(message_flights(affected, fields)) as corrected:
-        report = silver.merge(corrected, RECENCY, ties_replace=True)
-    silver.fields = tuple(fields)
+    affected = with_members(messages, remapped).where(" OR ".join(differs) or "false")
+    report = silver.merge(message_flights(affected, fields), RECENCY, ties_replace=True)
+    silver.set_fields(fields)
     refresh_star(silver, gold)
     return report
 
 
 def _checked_changes(silver: SilverTable, fields: Sequence[Field]) -> list[tuple[Field, Field]]:
     """Pairs of old and new field where they differ, provided that a correction in place is sound."""
-    if [(f.silver, f.data_type) for f in fields] != [(f.silver, f.data_type) for f in silver.fields]:
+    if silver_schema(fields) != silver_schema(silver.fields):
         raise ValueError("the updated mapping changes the Silver schema")
     changes = [(old, new) for old, new in zip(silver.fields, fields) if old != new]
     decisive = {*silver.key, *(field.silver for field in REQUIRED_FIELDS)}

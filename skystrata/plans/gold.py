@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skystrata.functions.flights import FLOWN_DELAY, IS_CANCELLED
 from skystrata.functions.sql import listed, named
@@ -13,8 +13,9 @@ from skystrata.operators.joins import Lookup
 from skystrata.operators.merge import KeyedTable, refresh_aggregate
 from skystrata.operators.newest import group_by_key, most_frequent
 from skystrata.reports.pack import REPORT_PACK
-from skystrata.schema import BUSINESS_KEY, FACT_COLUMNS, RECENCY, ROUTE, SILVER_SCHEMA
-from skystrata.sources.versioned_tables import TableSet, Version, VersionedTable
+from skystrata.schema import BIGINT, BUSINESS_KEY, FACT_COLUMNS, RECENCY, ROUTE, SILVER_SCHEMA, schema_of
+from skystrata.session import run_together
+from skystrata.sources.versioned_tables import TableSet, VersionedTable
 
 FACT = "fact_flights"
 DATE = ("month_num", "day_of_month")
@@ -64,22 +65,20 @@ def dim_date(flights: DataFrame) -> DataFrame:
     )
 
 
-STAR = {
-    FACT: fact_flights,
-    "dim_carrier": dim_carrier,
-    "dim_airport": dim_airport,
-    "dim_date": dim_date,
-}
-
-
-def refresh_star(silver: VersionedTable, gold: TableSet) -> Version:
-    """Rebuild the fact and its dimensions from one version of Silver, and publish them together."""
+def refresh_star(silver: KeyedTable, gold: TableSet) -> None:
+    """Rebuild the fact and its dimensions from one version of Silver, publish them together and name them for SQL."""
     source = silver.version()
     flights = silver.read(source)
-    builders = {name: partial(build, flights) for name, build in STAR.items()}
-    version = gold.replace(builders, silver_version=source.number)
+    with gold.release(silver_version=source.number) as write:
+
+        def write_fact_and_derived() -> None:
+            fact = write(FACT, fact_flights(flights))
+            run_together(
+                gold.spark, lambda: write("dim_carrier", dim_carrier(fact)), lambda: write("dim_date", dim_date(fact))
+            )
+
+        run_together(gold.spark, write_fact_and_derived, lambda: write("dim_airport", dim_airport(flights)))
     gold.register_views()
-    return version
 
 
 def described_flights(star: Mapping[str, DataFrame]) -> DataFrame:
@@ -103,14 +102,26 @@ def daily_route_totals(flights: DataFrame) -> DataFrame:
     )
 
 
-def refresh_route_mart(silver: KeyedTable, mart: VersionedTable) -> None:
+def route_mart(spark: SparkSession, path: str) -> KeyedTable:
+    """The table that holds ``daily_route_totals``."""
+    groups = (SILVER_SCHEMA[name] for name in ROUTE_DAY)
+    columns = schema_of(groups, flights=BIGINT, cancelled_flights=BIGINT, delay_minutes=BIGINT)
+    return KeyedTable(spark, path, [*DATE, *ROUTE], columns)
+
+
+def refresh_route_mart(silver: KeyedTable, mart: KeyedTable) -> None:
     """Build the daily route mart, or update the route-days whose flights changed since."""
-    refresh_aggregate(mart, silver, ROUTE_DAY, daily_route_totals)
+    refresh_aggregate(mart, silver, daily_route_totals)
 
 
 def publish_reports(fact: DataFrame, target: TableSet) -> DataFrame:
     """Replace the ten stored reports together; return each one's row count and headline figure."""
-    target.replace({name: partial(report.build, fact) for name, report in REPORT_PACK.items()})
+    with target.release() as write:
+
+        def build_and_write(name: str) -> None:
+            write(name, REPORT_PACK[name].build(fact))
+
+        run_together(target.spark, *(partial(build_and_write, name) for name in REPORT_PACK))
     summaries = [
         rows.selectExpr(
             f"'{name}' AS report_name",
@@ -122,9 +133,7 @@ def publish_reports(fact: DataFrame, target: TableSet) -> DataFrame:
     return reduce(DataFrame.unionByName, summaries)
 
 
-def cluster_fact(
-    fact: DataFrame, target: VersionedTable, columns: Sequence[str], files: int
-) -> DataFrame:
+def cluster_fact(fact: DataFrame, target: VersionedTable, columns: Sequence[str], files: int) -> DataFrame:
     """Rewrite the fact as ``files`` files clustered by ``columns``; return each file's ranges."""
     version = target.replace(layout.cluster(fact, columns, files, BUSINESS_KEY))
     return layout.file_ranges(target.read(version), columns)

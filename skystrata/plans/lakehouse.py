@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 from skystrata.functions.flights import IS_CANCELLED
 from skystrata.functions.sql import named
 from skystrata.functions.times import instant
+from skystrata.operators.events import parse_messages
 from skystrata.plans.bronze import Router, capture
 from skystrata.plans.gold import FACT, refresh_star
 from skystrata.plans.silver import SilverTable, merge_stream
 from skystrata.plans.workflow import Workflow
 from skystrata.schema import (
-    BIGINT,
+    BRONZE_LINEAGE,
     BRONZE_TASK,
+    BUSINESS_KEY,
     GOLD_TASK,
+    MESSAGE_SCHEMA,
     ROW_NUMBER,
-    SILVER_SCHEMA,
     SILVER_TASK,
-    SOURCE_FIELDS,
     SUCCESS,
     TASK_LIMIT_SECONDS,
     Field,
@@ -48,36 +49,54 @@ class Validation:
 
 
 class Lakehouse:
-    """Bronze, Silver and Gold with their stream checkpoints and the workflow's log."""
+    """Bronze, Silver and Gold with their stream checkpoints and the workflow's log.
+
+    Bronze has a column for each field of Silver's mapping, so it follows when a field is adopted.
+    """
 
     def __init__(
         self,
         spark: SparkSession,
         root: str,
-        fields: Sequence[Field] = SOURCE_FIELDS,
+        key: Sequence[str] = BUSINESS_KEY,
         task_limit_seconds: float = TASK_LIMIT_SECONDS,
     ):
+        self.spark = spark
         self.root = root
-        self._event_fields = (*fields, ROW_NUMBER)
-        raw_schema = raw_bronze_schema(self._event_fields)
-        self.raw = AppendTable(spark, f"{root}/bronze/raw", raw_schema)
-        # Payloads stay in the raw table and in quarantine; the valid table needs no second copy.
-        self.router = Router(spark, f"{root}/bronze", raw_schema, event_schema(self._event_fields))
-        self.silver = SilverTable(spark, f"{root}/silver", fields=fields)
+        self.silver = SilverTable(spark, f"{root}/silver", key)
         self.gold = TableSet(spark, f"{root}/gold")
         self.workflow = Workflow(spark, f"{root}/workflow", task_limit_seconds)
 
+    @property
+    def raw(self) -> AppendTable:
+        """Every delivery, with its payload."""
+        return AppendTable(self.spark, f"{self.root}/bronze/raw", raw_bronze_schema(self._event_fields()))
+
+    @property
+    def router(self) -> Router:
+        """The valid and quarantine tables. The valid one needs no second copy of the payloads."""
+        fields = self._event_fields()
+        return Router(self.spark, f"{self.root}/bronze", raw_bronze_schema(fields), event_schema(fields))
+
+    def messages(self) -> DataFrame:
+        """All captured messages as the hub delivered them."""
+        return self.raw.read().select(*MESSAGE_SCHEMA.names)
+
+    def replayed(self, captured: DataFrame) -> DataFrame:
+        """Raw or quarantined rows read anew from their payloads, as the mapping may have changed since."""
+        return parse_messages(captured, self._event_fields(), keep=BRONZE_LINEAGE)
+
     def ingest(self, messages: DataFrame) -> None:
         """Capture the stream's new messages, and route each batch as it was stored."""
+        raw, router = self.raw, self.router
 
         def store(batch: DataFrame, name: str) -> None:
-            self.router.route_batch(self.raw.append(batch, name), name)
+            router.route_batch(raw.append(batch, name), name)
 
-        drain(capture(messages, self._event_fields), f"{self.root}/checkpoints/bronze", store)
+        drain(capture(messages, self._event_fields()), f"{self.root}/checkpoints/bronze", store)
 
     def merge_silver(self) -> None:
         """Merge the valid Bronze rows that Silver has not seen."""
-        self.silver.ensure_columns(SILVER_SCHEMA)
         merge_stream(self.router.valid.stream(), self.silver, f"{self.root}/checkpoints/silver")
 
     def refresh_gold(self) -> None:
@@ -85,33 +104,31 @@ class Lakehouse:
         if not self._gold_is_current():
             refresh_star(self.silver, self.gold)
 
-    def try_refresh(
-        self, open_stream: Callable[[], DataFrame], trigger_type: str = "MANUAL"
-    ) -> dict[str, str]:
-        """Run the three tasks in dependency order, and return the state of each.
+    def tasks(self, open_stream: Callable[[], DataFrame]) -> dict[str, Callable[[], None]]:
+        """The tasks of a refresh in dependency order.
 
         The stream is opened inside the first task, so an unreachable source is a logged failure.
         """
-        tasks = {
+        return {
             BRONZE_TASK: lambda: self.ingest(open_stream()),
             SILVER_TASK: self.merge_silver,
             GOLD_TASK: self.refresh_gold,
         }
-        return self.workflow.run(tasks, trigger_type)
 
     def refresh(self, open_stream: Callable[[], DataFrame], trigger_type: str = "MANUAL") -> None:
-        """Like ``try_refresh``, but raise ``RefreshError`` unless every task succeeds."""
-        states = self.try_refresh(open_stream, trigger_type)
+        """Run the tasks through the workflow; raise ``RefreshError`` unless every one succeeds."""
+        states = self.workflow.run(self.tasks(open_stream), trigger_type)
         if set(states.values()) != {SUCCESS}:
             alert = self.workflow.alerts.read().orderBy(F.desc("run_id")).first()
             raise RefreshError(f"{alert.task_name} failed: {alert.error_message}")
 
     def validate(self, max_age: timedelta = timedelta(hours=24)) -> Validation:
         """Check after a refresh that the layers are filled, add up and are fresh."""
+        router = self.router
         tables = {
             "bronze_raw": self.raw.read(),
-            "bronze_valid": self.router.valid.read(),
-            "quarantine": self.router.quarantine.read(),
+            "bronze_valid": router.valid.read(),
+            "quarantine": router.quarantine.read(),
             "silver": self.silver.read(),
             **self.gold.read(),
         }
@@ -130,6 +147,9 @@ class Lakehouse:
         }
         return Validation(counts, [problem for problem, found in faults.items() if found])
 
+    def _event_fields(self) -> tuple[Field, ...]:
+        return (*self.silver.fields, ROW_NUMBER)
+
     def _gold_is_current(self) -> bool:
         return self.gold.version().notes.get("silver_version") == self.silver.version().number
 

@@ -13,26 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skystrata.operators.expectations import BRONZE_EXPECTATIONS
 from skystrata.operators.layout import FILE_NUMBER
-from skystrata.operators.merge import UPDATED
+from skystrata.operators.merge import WRITTEN_IN
 from skystrata.plans import bronze, drills, evolution, gold, repair
 from skystrata.plans.lakehouse import Lakehouse
 from skystrata.plans.publish import REJECT_SCHEMA, Exports, publish
 from skystrata.plans.silver import SilverTable, backfill, merge_stream, rebuild
-from skystrata.schema import (
-    BIGINT,
-    BRONZE_SCHEMA,
-    BUSINESS_KEY,
-    INT,
-    LINEAGE,
-    SILVER_SCHEMA,
-    Field,
-    raw_bronze_schema,
-)
+from skystrata.schema import BIGINT, BRONZE_SCHEMA, BUSINESS_KEY, INT, LINEAGE, Field, raw_bronze_schema
 from skystrata.sources.append_tables import AppendTable
 from skystrata.sources.datasets import BRONZE_EVENTS, CSV_LINES, HUB_MESSAGES, SILVER_FLIGHTS
 from skystrata.sources.hub import FolderHub
 from skystrata.sources.scratch import scratch_folder
-from skystrata.sources.versioned_tables import BY_MONTH, TableSet, VersionedTable
+from skystrata.sources.versioned_tables import TableSet, VersionedTable
 
 YEAR = Field("YEAR", "flight_year", INT)
 
@@ -121,9 +112,9 @@ def silver_backfill_window(
 ) -> DataFrame:
     """Replay a window of Bronze into Silver, and show what that did to each flight."""
     silver = _existing_silver(spark, data_dir)
-    before = silver.version()
-    logger.info("%s", backfill(BRONZE_EVENTS.read(spark, data_dir), silver, start, end))
-    return silver.read_outcomes(before).select(
+    report = backfill(BRONZE_EVENTS.read(spark, data_dir), silver, start, end)
+    logger.info("%s", report)
+    return silver.read_outcomes(report).select(
         *BUSINESS_KEY, "dep_delay_minutes", "arr_delay_minutes", "cancelled", *LINEAGE, "outcome"
     )
 
@@ -153,12 +144,12 @@ def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily route mart, merge Bronze into Silver, and refresh only what changed."""
     silver = _existing_silver(spark, data_dir)
-    mart = VersionedTable(spark, scratch_folder(spark), BY_MONTH)
+    mart = gold.route_mart(spark, scratch_folder(spark))
     gold.refresh_route_mart(silver, mart)
-    built_from = silver.version().number
+    first_build = mart.version().number
     silver.merge_events(BRONZE_EVENTS.read(spark, data_dir))
     gold.refresh_route_mart(silver, mart)
-    return mart.read().selectExpr("*", f"source_version > {built_from} AS refreshed").drop("source_version")
+    return mart.read(written_in=INT).selectExpr("*", f"{WRITTEN_IN} > {first_build} AS refreshed").drop(WRITTEN_IN)
 
 
 def gold_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,7 +171,7 @@ def fact_clustered_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
 def workflow_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh from the message stream through to Gold, and validate every table's counts."""
     lakehouse = Lakehouse(spark, scratch_folder(spark))
-    lakehouse.silver.start_from(SILVER_FLIGHTS.path(data_dir), SILVER_SCHEMA)
+    lakehouse.silver.start_from(SILVER_FLIGHTS.path(data_dir))
     lakehouse.refresh(lambda: HUB_MESSAGES.stream(spark, data_dir))
     validation = lakehouse.validate()
     for problem in validation.problems:
@@ -235,21 +226,19 @@ def silver_recover_breaking_drift(spark: SparkSession, data_dir: str) -> DataFra
     """Correct Silver after producers renamed the delay and began to send CANCELLED as a boolean."""
     messages, silver = HUB_MESSAGES.read(spark, data_dir), SilverTable(spark, scratch_folder(spark))
     silver.merge_messages(messages)
-    before = silver.version()
     fields = evolution.remap(
         silver.fields,
         renames={"DEP_DELAY_NEW": "DEP_DELAY_MINUTES"},
         spellings={"CANCELLED": {"true": "1", "false": "0"}},
     )
-    evolution.reprocess(messages, fields, silver, TableSet(spark, scratch_folder(spark)))
-    return silver.read_outcomes(before).selectExpr(
-        *BUSINESS_KEY, "dep_delay_minutes", "cancelled", *LINEAGE, f"outcome = '{UPDATED}' AS repaired"
-    )
+    report = evolution.reprocess(messages, fields, silver, TableSet(spark, scratch_folder(spark)))
+    repaired = f"{WRITTEN_IN} > {report.version_before} AS repaired"
+    return silver.read(written_in=INT).selectExpr(*BUSINESS_KEY, "dep_delay_minutes", "cancelled", *LINEAGE, repaired)
 
 
 def _existing_silver(spark: SparkSession, data_dir: str) -> SilverTable:
     silver = SilverTable(spark, scratch_folder(spark))
-    silver.start_from(SILVER_FLIGHTS.path(data_dir), SILVER_SCHEMA)
+    silver.start_from(SILVER_FLIGHTS.path(data_dir))
     return silver
 
 

@@ -11,6 +11,7 @@ from skystrata.operators.newest import most_frequent, newest_per_key
 from skystrata.plans.gold import airport_mentions
 from skystrata.plans.silver import SilverTable
 from skystrata.schema import BRONZE_RECENCY, MESSAGE_ID, fields_named
+from skystrata.session import run_together
 from skystrata.sources.scratch import materialize
 from skystrata.sources.versioned_tables import VersionedTable
 
@@ -51,14 +52,14 @@ def repair_quarantine(
     'unrepairable', 'merged', or 'superseded' if a newer version of the flight won.
     """
     repaired = materialize(fill_airports(quarantine.distinct(), codes))
-    before = silver.version()
-    silver.merge_events(repaired)
-    remaining.replace(repaired.where(f"NOT {IS_USABLE}"))
+    before = silver.version().number
+    unrepairable = repaired.where(f"NOT {IS_USABLE}")
+    run_together(silver.spark, lambda: silver.merge_events(repaired), lambda: remaining.replace(unrepairable))
 
     candidates = silver.flights_of(repaired).select(*silver.key, *BRONZE_RECENCY)
     winners = null_safe_join(
         newest_per_key(candidates, silver.key, BRONZE_RECENCY),
-        silver.changes(before, silver.version()).select(*silver.key),
+        silver.read_changes(since=before).select(*silver.key),
         silver.key,
         "semi",
     )

@@ -1,39 +1,55 @@
 """Silver: one typed row per flight, holding its newest version."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skystrata.functions.sql import listed
 from skystrata.functions.times import instant
-from skystrata.operators.events import IS_USABLE, message_flights, usable_flights
+from skystrata.operators.events import message_flights, usable_flights
 from skystrata.operators.merge import KeyedTable, MergeReport
 from skystrata.operators.newest import newest_per_key
-from skystrata.schema import BRONZE_RECENCY, BUSINESS_KEY, LINEAGE, RECENCY, SOURCE_FIELDS, Field
-from skystrata.sources.scratch import cached
-from skystrata.sources.versioned_tables import BY_MONTH, Partitioning
+from skystrata.schema import (
+    BIGINT,
+    BRONZE_LINEAGE,
+    BRONZE_RECENCY,
+    BUSINESS_KEY,
+    RECENCY,
+    SILVER_SCHEMA,
+    SOURCE_FIELDS,
+    Field,
+    silver_schema,
+)
+from skystrata.session import run_together
 from skystrata.streaming.runner import drain
 
 
 class SilverTable(KeyedTable):
-    """Flights by business key; ``fields`` is the contract under which events are typed."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = BUSINESS_KEY,
-        fields: Sequence[Field] = SOURCE_FIELDS,
-    ):
-        by_hash = Partitioning(f"xxhash64({listed(key)})", BY_MONTH.count)
-        super().__init__(spark, path, key, BY_MONTH if "month_num" in key else by_hash)
-        self.fields = tuple(fields)
+    """Flights by business key."""
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = BUSINESS_KEY):
+        super().__init__(spark, path, key, SILVER_SCHEMA)
+
+    @property
+    def fields(self) -> tuple[Field, ...]:
+        """The mapping from events to columns. It is stored with the table, so every later job follows a change."""
+        saved = self.version().notes.get("fields")
+        return tuple(map(Field.from_json, saved)) if saved else SOURCE_FIELDS
+
+    def set_fields(self, fields: Sequence[Field]) -> None:
+        """Change the mapping. Columns can only be added; stored rows are not rewritten and read them as null."""
+        base, columns = self.version(), silver_schema(fields)
+        if lost := [column.name for column in silver_schema(self.fields) if column not in columns]:
+            raise ValueError(f"the mapping drops or retypes the Silver columns {lost}")
+        if len({name.lower() for name in columns.names}) < len(columns):
+            raise ValueError("the mapping gives two Silver columns the same name")
+        notes = base.notes | {"fields": [field.to_json() for field in fields]}
+        self._commit(replace(base, number=base.number + 1, schema=columns.jsonValue(), notes=notes))
 
     def flights_of(self, events: DataFrame) -> DataFrame:
-        """The usable Bronze rows under this table's contract, with their ``ingest_ts``."""
-        return usable_flights(events, self.fields, keep=(*LINEAGE, "ingest_ts"))
+        """The usable Bronze rows under this table's mapping, with their ``ingest_ts``."""
+        return usable_flights(events, self.fields, keep=BRONZE_LINEAGE)
 
     def merge_events(self, events: DataFrame) -> MergeReport:
         """Merge Bronze rows. However late an event is, it wins exactly if it is newer."""
@@ -41,8 +57,7 @@ class SilverTable(KeyedTable):
 
     def merge_messages(self, messages: DataFrame) -> MergeReport:
         """Merge hub messages directly, by the same rules."""
-        with cached(message_flights(messages, self.fields)) as flights:
-            return self.merge(flights, RECENCY)
+        return self.merge(message_flights(messages, self.fields), RECENCY)
 
 
 @dataclass(frozen=True)
@@ -69,12 +84,12 @@ def backfill(events: DataFrame, silver: SilverTable, start: datetime, end: datet
 
 
 def rebuild(events: DataFrame, silver: SilverTable) -> RebuildReport:
-    """Replace Silver by a replay of all of Bronze.
+    """Replace Silver by a replay of all of Bronze; until that is complete, readers see the earlier Silver.
 
     The number of events behind each flight is stored as the audit column ``event_count``.
     """
     flights = newest_per_key(silver.flights_of(events), silver.key, BRONZE_RECENCY, event_count="count(*)")
-    version = silver.replace(flights.drop("ingest_ts"), audit_columns=["event_count"], key=silver.key)
-    read, usable = events.selectExpr("count(*)", f"count_if({IS_USABLE})").first()
-    written = silver.read(version).count()
+    version, read = run_together(silver.spark, lambda: silver.rebuild(flights.drop("ingest_ts")), events.count)
+    stored = silver.read(version, event_count=BIGINT)
+    written, usable = stored.selectExpr("count(*)", "coalesce(sum(event_count), 0)").first()
     return RebuildReport(read, rejected=read - usable, superseded=usable - written, written=written)

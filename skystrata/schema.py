@@ -20,6 +20,7 @@ INT = IntegerType()
 BIGINT = LongType()
 BOOLEAN = BooleanType()
 TIMESTAMP = TimestampType()
+FIELD_TYPES = {kind.simpleString(): kind for kind in (TEXT, INT, BIGINT)}
 
 _IRREGULAR_BRONZE_NAMES = {"MONTH": "month_num", "_row_num": "row_num"}
 
@@ -47,6 +48,14 @@ class Field:
     def member_names(self) -> tuple[str, ...]:
         return (self.source, *self.aliases)
 
+    def to_json(self) -> dict:
+        return vars(self) | {"data_type": self.data_type.simpleString()}
+
+    @classmethod
+    def from_json(cls, saved: dict) -> "Field":
+        aliases, spellings = tuple(saved["aliases"]), tuple(map(tuple, saved["spellings"]))
+        return cls(saved["source"], saved["silver"], FIELD_TYPES[saved["data_type"]], aliases, spellings)
+
 
 # The columns of the public on-time performance export, in export order.
 SOURCE_FIELDS = (
@@ -98,6 +107,7 @@ BUSINESS_KEY = (
 ROUTE = ("origin_code", "dest_code")
 MESSAGE_ID = ("eh_partition_id", "eh_offset")
 LINEAGE = ("eh_offset", "eh_partition_id", "eh_enqueued_time")
+BRONZE_LINEAGE = (*LINEAGE, "ingest_ts")
 
 # Of two versions of a flight, the one that is greater in these columns, in this order, is newer.
 RECENCY = ("eh_enqueued_time", "eh_partition_id", "eh_offset")
@@ -143,6 +153,11 @@ def raw_bronze_schema(fields: Iterable[Field] = EVENT_FIELDS) -> StructType:
     return schema_of(event_schema(fields), readable=BOOLEAN, payload=TEXT)
 
 
+def silver_schema(fields: Iterable[Field] = SOURCE_FIELDS) -> StructType:
+    """Each field typed, and the lineage of the message that supplied the row."""
+    return StructType([*(StructField(field.silver, field.data_type) for field in fields), *LINEAGE_SCHEMA])
+
+
 REQUIRED_FIELDS = fields_named("month_num", "origin_code", "dest_code")
 KEY_FIELDS = fields_named(*BUSINESS_KEY)
 
@@ -150,9 +165,7 @@ LINEAGE_SCHEMA = schema_of(eh_offset=BIGINT, eh_partition_id=BIGINT, eh_enqueued
 MESSAGE_SCHEMA = schema_of(LINEAGE_SCHEMA, payload=TEXT)
 # The leaner form of Bronze, which keeps a payload only if it is unreadable.
 BRONZE_SCHEMA = schema_of(event_schema(), corrupt_record=TEXT)
-SILVER_SCHEMA = schema_of(
-    [*(StructField(field.silver, field.data_type) for field in SOURCE_FIELDS), *LINEAGE_SCHEMA]
-)
+SILVER_SCHEMA = silver_schema()
 EXPORT_LINE_SCHEMA = schema_of(file_id=BIGINT, line_no=BIGINT, line_text=TEXT)
 TASK_RUN_SCHEMA = schema_of(
     task_run_id=BIGINT,

@@ -1,60 +1,42 @@
-"""The Spark session, the library's settings, and control over the jobs a session runs."""
+"""The Spark session, and control over the jobs that it runs."""
 
 import threading
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 _CANCEL_INTERVAL_SECONDS = 0.2
 _deadline: ContextVar[float | None] = ContextVar("deadline", default=None)
 
 
-@dataclass(frozen=True)
-class Setting:
-    """A size at which an operator changes its plan. No setting changes a result."""
-
-    name: str
-    default: int
-
-    def value(self, spark: SparkSession) -> int:
-        return int(spark.conf.get(self.name, str(self.default)))
-
-
-BROADCAST_BYTES = Setting("spark.skystrata.broadcastBytes", 64 * 1024 * 1024)
-HOT_GROUP_ROWS = Setting("spark.skystrata.hotGroupRows", 200_000)
-GRAPH_BLOCK_EDGES = Setting("spark.skystrata.graphBlockEdges", 500_000)
-
-
-def build_session(app_name: str = "skystrata") -> SparkSession:
-    """A session for command-line runs; master and resources come from ``spark-submit``."""
+def session_builder() -> SparkSession.Builder:
+    """The recommended settings. Master, resources and ``spark.checkpoint.dir`` come from ``spark-submit``."""
     return (
-        SparkSession.builder.appName(app_name)
+        SparkSession.builder.appName("skystrata")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         # Unlike the default INT96, this type has statistics, so time filters skip files.
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # A refresh generates more classes than the default cache holds, and every micro-batch needs them again.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
     )
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Submit independent Spark actions together, so that small ones share the cluster."""
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Submit independent Spark actions at once, so that small ones share the cluster."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
 
 

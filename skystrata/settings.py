@@ -1,0 +1,26 @@
+"""The sizes at which operators change their plan. They are Spark settings, and none changes a result."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Setting:
+    name: str
+    default: int
+
+    def value(self, spark: SparkSession) -> int:
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
+# The largest measured size in memory at which one side of a join is broadcast.
+BROADCAST_BYTES = Setting("spark.skystrata.broadcastBytes", 64 * 1024**2)
+# The number of rows from which a key is shared among several tasks.
+HOT_KEY_ROWS = Setting("spark.skystrata.hotKeyRows", 100_000)
+# The number of graph edges that one task works on in memory.
+GRAPH_BLOCK_EDGES = Setting("spark.skystrata.graphBlockEdges", 500_000)
+# The input that a file stream takes into one micro-batch, and so the work that a failure can cost.
+BATCH_BYTES = Setting("spark.skystrata.batchBytes", 256 * 1024**3)
+# The number of merged batches after which a keyed table is compacted.
+BATCHES_PER_COMPACTION = Setting("spark.skystrata.batchesPerCompaction", 32)

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from functools import reduce
 
@@ -17,14 +17,16 @@ from skystrata.sources.filesystem import Location
 class AppendTable:
     """Parquet batches that each appear whole, and once.
 
-    A batch is written aside and then renamed into the table under its name. A name is accepted
-    only once, which makes a stream that replays a micro-batch after a restart exactly-once.
+    A batch is written aside and then renamed into the table under its name. A name is accepted only once,
+    which makes a stream that replays a micro-batch after a restart exactly-once. ``before_commit`` runs when a
+    batch's files are complete; if it raises, the batch does not appear.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.before_commit: Callable[[], None] = lambda: None
         self._root = Location(spark, path)
         self._batches = self._root / "batches"
         self._snapshot_link = self._root / "snapshot.txt"
@@ -33,45 +35,48 @@ class AppendTable:
         """Begin with the rows of existing Parquet data, which is neither copied nor changed."""
         self._snapshot_link.create_text(snapshot_path)
 
+    def exists(self) -> bool:
+        return self._root.exists()
+
+    def data_paths(self) -> list[str]:
+        """Where the rows are now."""
+        return [*self._snapshot_paths(), *self._batch_paths()]
+
     def read(self) -> DataFrame:
         """The rows committed so far; the DataFrame does not see later batches."""
-        return self._read(*self._paths())
+        return self._read(*self.data_paths())
 
     def read_with_origin(self) -> DataFrame:
         """All rows; ``appended`` is false for those that the table started from."""
-        parts = [
-            self._read(path).withColumn("appended", F.lit(path == self._batches.path))
-            for path in self._paths()
-        ]
-        return reduce(DataFrame.unionByName, parts)
-
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        parts = [
-            stream_parquet(self.spark, path, self.schema, files_per_batch) for path in self._paths()
-        ]
-        return reduce(DataFrame.unionByName, parts)
+        initial = self._read(*self._snapshot_paths()).withColumn("appended", F.lit(False))
+        return initial.unionByName(self._read(*self._batch_paths()).withColumn("appended", F.lit(True)))
+
+    def stream(self) -> DataFrame:
+        self._batches.make_folder()
+        folders = [*self._snapshot_paths(), self._batches.path]
+        return reduce(DataFrame.unionByName, (stream_parquet(self.spark, path, self.schema) for path in folders))
 
     def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add the table's columns of ``rows`` as one batch, and return that batch as stored.
 
-        A batch whose name is taken is computed all the same, because a stateful stream advances
-        its state only by running the batch.
+        A batch whose name is taken is computed all the same, because a stateful stream advances its state
+        only by running the batch.
         """
         draft = (self._root / "drafts").unique_child()
         rows.selectExpr(*self.schema.names).write.parquet(draft.path)
         batch = self._batches / (name or uuid.uuid4().hex)
         if not batch.exists():
-            self._commit(draft, batch)
+            self.before_commit()
+            self._batches.make_folder()
+            draft.rename(batch)
         return self._read(batch.path)
 
-    def _commit(self, draft: Location, batch: Location) -> None:
-        self._batches.make_folder()
-        draft.rename(batch)
+    def _snapshot_paths(self) -> list[str]:
+        return [self._snapshot_link.read_text()] if self._snapshot_link.exists() else []
 
-    def _paths(self) -> list[str]:
-        self._batches.make_folder()
-        snapshot = [self._snapshot_link.read_text()] if self._snapshot_link.exists() else []
-        return [*snapshot, self._batches.path]
+    def _batch_paths(self) -> list[str]:
+        """A glob and not the parent folder: Spark takes scans of one path for equal, even if it grew in between."""
+        return [f"{self._batches.path}/*"] if self._batches.last_name("*") else []
 
     def _read(self, *paths: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)

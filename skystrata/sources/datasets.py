@@ -1,5 +1,6 @@
-"""The five input tables of a data folder, each stored as ``<name>.parquet``."""
+"""Parquet data as batches and streams, and the five input tables of a data folder."""
 
+import math
 import re
 from dataclasses import dataclass
 
@@ -7,26 +8,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skystrata import schema
+from skystrata.settings import BATCH_BYTES
 from skystrata.sources.filesystem import Location
 
+_STORED_PAYLOAD_BYTES_PER_TASK = 256 * 1024
 
-def stream_parquet(
-    spark: SparkSession, path: str, columns: StructType, files_per_batch: int | None = None
-) -> DataFrame:
+
+def stream_parquet(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
     """Stream a Parquet file, or all files below a folder; fail at once if it is not there."""
     location = Location(spark, path)
     if not location.exists():
         raise FileNotFoundError(f"the stream source {path} cannot be reached")
-    reader = spark.readStream.schema(columns).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(columns).option("maxBytesPerTrigger", BATCH_BYTES.value(spark))
     # A file stream takes a folder or a glob but not a file; the glob "{name}" serves for both.
-    return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", location.path))
+    return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", location.path), recursiveFileLookup=True)
+
+
+def spread_messages(messages: DataFrame, *paths: str) -> DataFrame:
+    """Share the messages stored at ``paths`` among more tasks, if reading them would leave cores idle.
+
+    Payloads compress about fifteenfold and are costly to parse, so Spark, which sizes tasks by stored bytes,
+    gives a small backlog too few. A backlog that fills the cluster anyway is not shuffled.
+    """
+    spark = messages.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    splits = spark.read.schema(messages.schema).parquet(*paths, recursiveFileLookup=True).rdd.getNumPartitions()
+    if splits >= cores:
+        return messages
+    stored_bytes = sum(Location(spark, path).size() for path in paths)
+    tasks = min(math.ceil(stored_bytes / _STORED_PAYLOAD_BYTES_PER_TASK), cores)
+    return messages.repartition(tasks) if tasks > splits else messages
 
 
 @dataclass(frozen=True)
 class Dataset:
-    """A named input with a declared schema, so that reading it needs no inference job."""
+    """An input stored as ``<name>.parquet``. Its schema is declared, so reading it needs no inference job."""
 
     name: str
     columns: StructType
@@ -35,10 +51,13 @@ class Dataset:
         return f"{data_dir}/{self.name}.parquet"
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return spark.read.schema(self.columns).parquet(self.path(data_dir))
+        return self._spread(spark.read.schema(self.columns).parquet(self.path(data_dir)), data_dir)
 
     def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        return stream_parquet(spark, self.path(data_dir), self.columns)
+        return self._spread(stream_parquet(spark, self.path(data_dir), self.columns), data_dir)
+
+    def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
+        return spread_messages(rows, self.path(data_dir)) if "payload" in self.columns.names else rows
 
 
 CSV_LINES = Dataset("csv_lines", schema.EXPORT_LINE_SCHEMA)
@@ -47,3 +66,6 @@ BRONZE_EVENTS = Dataset("bronze_events", schema.BRONZE_SCHEMA)
 SILVER_FLIGHTS = Dataset("silver_flights", schema.SILVER_SCHEMA)
 TASK_RUNS = Dataset("task_runs", schema.TASK_RUN_SCHEMA)
 ALL = (CSV_LINES, HUB_MESSAGES, BRONZE_EVENTS, SILVER_FLIGHTS, TASK_RUNS)
+
+# The messages without their payloads.
+HUB_LINEAGE = Dataset(HUB_MESSAGES.name, schema.LINEAGE_SCHEMA)

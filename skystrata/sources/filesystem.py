@@ -24,6 +24,11 @@ class Location:
         system, path = self._hadoop
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        system, path = self._hadoop
+        return system.getContentSummary(path).getLength()
+
     def make_folder(self) -> None:
         system, path = self._hadoop
         system.mkdirs(path)

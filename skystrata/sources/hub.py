@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skystrata.functions.sql import by_name, named
 from skystrata.schema import BIGINT, MESSAGE_SCHEMA, schema_of
 from skystrata.sources.append_tables import AppendTable
+from skystrata.sources.datasets import spread_messages
 
 _SENT_SCHEMA = schema_of(MESSAGE_SCHEMA, file_id=BIGINT, row_num=BIGINT)
 _SENDING_PARTITION = 0
@@ -29,12 +30,14 @@ class Hub(Protocol):
 class FolderHub:
     """Messages as Parquet batches in a folder. Each send is atomic and keeps its order."""
 
-    def __init__(self, spark: SparkSession, path: str, files_per_batch: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.table = AppendTable(spark, path, _SENT_SCHEMA)
-        self._files_per_batch = files_per_batch
 
     def stream(self) -> DataFrame:
-        return self.table.stream(self._files_per_batch).select(*MESSAGE_SCHEMA.names)
+        """Fails at once if the folder is not there, rather than passing a wrong path off as a quiet hub."""
+        if not self.table.exists():
+            raise FileNotFoundError(f"the hub at {self.table.path} cannot be reached")
+        return spread_messages(self.table.stream().select(*MESSAGE_SCHEMA.names), *self.table.data_paths())
 
     def send(self, events: DataFrame) -> None:
         """Enqueue events behind all earlier messages, each newer than the one before it."""
@@ -68,8 +71,17 @@ class KafkaHub:
         self._options = dict(options)
 
     def stream(self) -> DataFrame:
-        options = {"subscribe": self._topic, "startingOffsets": "earliest"} | self._options
-        return kafka_messages(self.spark.readStream.format("kafka").options(**options).load())
+        return kafka_messages(self.spark.readStream.format("kafka").options(**self.read_options()).load())
+
+    def read_options(self) -> dict[str, str]:
+        """Read from the start, split the few partitions among all cores, and give up soon on a dead broker."""
+        defaults = {
+            "subscribe": self._topic,
+            "startingOffsets": "earliest",
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "fetchOffset.numRetries": "1",
+        }
+        return defaults | self._options
 
     def send(self, events: DataFrame) -> None:
         writer = events.selectExpr("payload AS value").write.format("kafka")

@@ -1,187 +1,121 @@
-"""Parquet tables that are replaced without readers ever seeing half a write.
+"""Parquet tables that change without readers ever seeing half a write.
 
-Every write goes to a new folder. Only then is a small numbered file created that says which
-folders make up the table. Nothing is overwritten or removed, so a failed job leaves the last good
-version in place, and a DataFrame keeps reading the version it started with.
+Every write goes to a new folder. Only then is a small numbered file created that says which folders make up
+the table. Nothing is overwritten or removed, so a failed job leaves the last good version in place, and a
+DataFrame keeps reading the version it started with.
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import reduce
+from functools import partial
+from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import StructType
 
-from skystrata.functions.sql import listed
-from skystrata.schema import INT, schema_of
-from skystrata.session import map_concurrently
+from skystrata.session import run_together
 from skystrata.sources.filesystem import Location
 
-_PARTITION = "table_partition"
+State = TypeVar("State")
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table or table set; number 0 is the state before the first write.
+class Versioned(Generic[State]):
+    """A folder with a log of versions, each a dataclass whose ``number`` is 0 before the first write.
 
-    ``folders`` maps each partition of a table, or each table of a set, to its folder.
-    ``notes`` are the writer's bookkeeping, committed together with the data.
+    ``before_commit`` runs when a version's files are complete. If it raises, the version is not published.
     """
 
-    number: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
-    schema: dict = field(default_factory=dict)
-    notes: dict = field(default_factory=dict)
-
+    version_type: type[State]
 
-class _Versioned:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self.before_commit: Callable[[], None] = lambda: None
         self._root = Location(spark, path)
         self._log = self._root / "versions"
 
-    def version(self, number: int | None = None) -> Version:
-        """The version with this number, by default the current one."""
-        name = self._log.last_name("*.json") if number is None else f"{number:012d}.json"
-        return Version(**json.loads((self._log / name).read_text())) if name else Version()
+    def version(self) -> State:
+        """The current version."""
+        name = self._log.last_name("*.json")
+        return self.version_type(**json.loads((self._log / name).read_text()) if name else {})
 
-    def _written_version(self, version: Version | None) -> Version:
-        version = version or self.version()
-        if not version.number:
-            raise FileNotFoundError(f"nothing has been written to {self._root.path}")
-        return version
-
-    def _commit(self, version: Version) -> Version:
+    def _commit(self, version: State) -> State:
         """Publish a version; raises ``FileExistsError`` if another writer took its number."""
+        self.before_commit()
         (self._log / f"{version.number:012d}.json").create_text(json.dumps(asdict(version)))
         return version
 
-    def _new_folder(self) -> Location:
-        return self._root.unique_child("data-")
+    def _new_folder(self) -> str:
+        return self._root.unique_child("data-").path
 
 
 @dataclass(frozen=True)
-class Partitioning:
-    """Splits a table into ``count`` partitions by the remainder of an integer SQL expression."""
+class Version:
+    """One state of a table or table set. ``notes`` are the writer's bookkeeping, committed with the data."""
 
-    expression: str = "0"
-    count: int = 1
+    number: int = 0
+    folder: str | None = None
+    schema: dict = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
+
+
+class VersionedTable(Versioned[Version]):
+    """One table that is replaced as a whole. With a declared ``schema`` it reads as empty until it is written."""
 
-    @property
-    def number(self) -> str:
-        return f"CAST(pmod(coalesce({self.expression}, 0), {self.count}) AS INT)"
+    version_type = Version
 
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+        super().__init__(spark, path)
+        self._declared = schema
 
-BY_MONTH = Partitioning("month_num", 12)
+    def read(self, version: Version | None = None) -> DataFrame:
+        version = version or self.version()
+        if version.folder:
+            return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(version.folder)
+        if self._declared is None:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
+        return self.spark.read.schema(self._declared).parquet()
 
+    def replace(self, rows: DataFrame, **notes: object) -> Version:
+        """Make ``rows`` the content of the table."""
+        number, folder = self.version().number + 1, self._new_folder()
+        rows.write.parquet(folder)
+        return self._commit(Version(number, folder, rows.schema.jsonValue(), notes))
 
-class VersionedTable(_Versioned):
-    """One table, replaced as a whole or some partitions at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, partitioning: Partitioning = Partitioning()):
-        super().__init__(spark, path)
-        self.partitioning = partitioning
-
-    def start_from(self, snapshot_path: str, schema: StructType) -> Version:
-        """Begin with the rows of existing Parquet data, which is neither copied nor changed."""
-        folders = dict.fromkeys(map(str, range(self.partitioning.count)), snapshot_path)
-        return self._commit(Version(1, folders, schema.jsonValue(), {"snapshot": snapshot_path}))
-
-    def read(
-        self,
-        version: Version | None = None,
-        partitions: Collection[int] | None = None,
-        **audit_columns: DataType,
-    ) -> DataFrame:
-        """The rows of a version, or of some of its partitions.
-
-        ``audit_columns`` were stored beside the table's own; they are null in files without them.
-        """
-        version = self._written_version(version)
-        schema = schema_of(StructType.fromJson(version.schema), **audit_columns)
-        wanted: dict[str, list[int]] = {}
-        for partition, folder in version.folders.items():
-            if partitions is None or int(partition) in partitions:
-                wanted.setdefault(folder, []).append(int(partition))
-        parts = [
-            self._read_folder(folder, schema, live, folder == version.notes.get("snapshot"))
-            for folder, live in wanted.items()
-        ]
-        if not parts:
-            return self.spark.read.schema(schema).parquet()
-        return reduce(DataFrame.unionByName, parts)
-
-    def replace(
-        self, rows: DataFrame, audit_columns: Collection[str] = (), **notes: object
-    ) -> Version:
-        """Make ``rows`` the whole content of the table."""
-        everything = range(self.partitioning.count)
-        return self.replace_partitions(rows, everything, self.version(), audit_columns, **notes)
-
-    def replace_partitions(
-        self,
-        rows: DataFrame,
-        partitions: Collection[int],
-        base: Version,
-        audit_columns: Collection[str] = (),
-        **notes: object,
-    ) -> Version:
-        """Commit the successor of ``base`` in which ``partitions`` hold exactly ``rows``."""
-        folder = self._new_folder().path
-        self._with_partition(rows).write.partitionBy(_PARTITION).parquet(folder)
-        folders = base.folders | dict.fromkeys(map(str, partitions), folder)
-        schema = rows.drop(*audit_columns).schema.jsonValue()
-        return self._commit(Version(base.number + 1, folders, schema, base.notes | notes))
-
-    def ensure_columns(self, columns: StructType) -> Version:
-        """Create the table empty, or add the columns it lacks. Stored rows read them as null."""
-        base = self.version()
-        schema = StructType.fromJson(base.schema) if base.number else StructType()
-        missing = [column for column in columns if column.name not in schema.names]
-        if not missing:
-            return base
-        extended = StructType([*schema, *missing]).jsonValue()
-        return self._commit(Version(base.number + 1, base.folders, extended, base.notes))
-
-    def _read_folder(
-        self, folder: str, schema: StructType, partitions: list[int], is_snapshot: bool
-    ) -> DataFrame:
-        if is_snapshot:
-            rows = self._with_partition(self.spark.read.schema(schema).parquet(folder))
-        else:
-            rows = self.spark.read.schema(schema_of(schema, **{_PARTITION: INT})).parquet(folder)
-        if len(partitions) < self.partitioning.count:
-            rows = rows.where(f"{_PARTITION} IN ({listed(map(str, partitions))})")
-        return rows.drop(_PARTITION)
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("*", f"{self.partitioning.number} AS {_PARTITION}")
-
-
-class TableSet(_Versioned):
+class TableSet(Versioned[Version]):
     """Several named tables that are replaced together."""
 
-    def replace(self, builders: Mapping[str, Callable[[], DataFrame]], **notes: object) -> Version:
-        """Build and write all tables concurrently, and publish them once all are complete."""
-        base, folder = self.version(), self._new_folder()
-        folders = {name: (folder / name).path for name in builders}
+    version_type = Version
+
+    @contextmanager
+    def release(self, **notes: object) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
+        """Give a function that writes one table and reads it back; publish them all if the block succeeds."""
+        number, folder, schemas = self.version().number + 1, self._new_folder(), {}
+
+        def write(name: str, rows: DataFrame) -> DataFrame:
+            rows.write.parquet(f"{folder}/{name}")
+            schemas[name] = rows.schema.jsonValue()
+            return self.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
-        def write(name: str) -> dict:
-            rows = builders[name]()
-            rows.write.parquet(folders[name])
-            return rows.schema.jsonValue()
+        yield write
+        self._commit(Version(number, folder, dict(sorted(schemas.items())), notes))
 
-        schemas = dict(zip(builders, map_concurrently(self.spark, write, builders)))
-        return self._commit(Version(base.number + 1, folders, schemas, notes))
+    def replace(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write these tables side by side, and publish them once all are complete."""
+        with self.release() as write:
+            run_together(self.spark, *(partial(write, name, rows) for name, rows in tables.items()))
 
-    def read(self, version: Version | None = None) -> dict[str, DataFrame]:
-        """All tables of one version, by name."""
-        version = self._written_version(version)
+    def read(self) -> dict[str, DataFrame]:
+        """All tables of the current version, by name."""
+        version = self.version()
+        if not version.folder:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
         return {
-            name: self.spark.read.schema(StructType.fromJson(version.schema[name])).parquet(folder)
-            for name, folder in version.folders.items()
+            name: self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{version.folder}/{name}")
+            for name, schema in version.schema.items()
         }
 
     def register_views(self) -> None:

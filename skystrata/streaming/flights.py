@@ -7,20 +7,8 @@ from skystrata.functions.sql import named
 from skystrata.operators.events import message_flights
 from skystrata.operators.joins import Lookup
 from skystrata.operators.merge import KeyedTable, refresh_aggregate
-from skystrata.schema import (
-    BUSINESS_KEY,
-    INT,
-    LINEAGE,
-    MESSAGE_ID,
-    RECENCY,
-    ROUTE,
-    SILVER_SCHEMA,
-    fields_named,
-    schema_of,
-)
+from skystrata.schema import BUSINESS_KEY, LINEAGE, MESSAGE_ID, RECENCY, ROUTE, fields_named
 from skystrata.sources.append_tables import AppendTable
-from skystrata.sources.scratch import cached
-from skystrata.sources.versioned_tables import BY_MONTH, VersionedTable
 from skystrata.streaming.runner import drain
 from skystrata.streaming.state import emit_when_newer
 
@@ -50,7 +38,7 @@ def carrier_daily_figures(flights: DataFrame) -> DataFrame:
     )
 
 
-def track_carrier_figures(messages: DataFrame, path: str) -> VersionedTable:
+def track_carrier_figures(messages: DataFrame, path: str) -> KeyedTable:
     """Keep ``carrier_daily_figures`` current, counting each flight once, by its newest version.
 
     Spark cannot chain two updating aggregates. So each batch is merged into a narrow table of
@@ -58,15 +46,13 @@ def track_carrier_figures(messages: DataFrame, path: str) -> VersionedTable:
     back whatever a replaced version had contributed.
     """
     spark = messages.sparkSession
-    flights = KeyedTable(spark, f"{path}/flights", BUSINESS_KEY, BY_MONTH)
-    figures = VersionedTable(spark, f"{path}/figures", BY_MONTH)
     events = message_flights(messages, fields_named(*BUSINESS_KEY, "dep_delay_minutes", "cancelled"))
-    figures.ensure_columns(carrier_daily_figures(events).schema)
+    flights = KeyedTable(spark, f"{path}/flights", BUSINESS_KEY, events.schema)
+    figures = KeyedTable(spark, f"{path}/figures", _CARRIER_DAY, carrier_daily_figures(events).schema)
 
     def update(batch: DataFrame, _name: str) -> None:
-        with cached(batch):
-            flights.merge(batch, RECENCY)
-        refresh_aggregate(figures, flights, _CARRIER_DAY, carrier_daily_figures)
+        flights.merge(batch, RECENCY)
+        refresh_aggregate(figures, flights, carrier_daily_figures)
 
     drain(events, f"{path}/checkpoint", update)
     return figures
@@ -94,12 +80,10 @@ def delay_thresholds(history: DataFrame, percentile: int = 95, min_flights: int
 
 def raise_delay_alerts(messages: DataFrame, thresholds: DataFrame, path: str) -> AppendTable:
     """Log one alert per message whose flight left late and above its route's threshold."""
-    columns = [SILVER_SCHEMA[name] for name in (*LINEAGE, *_ALERT_COLUMNS)]
-    schema = schema_of(columns, threshold_minutes=INT)
-    alerts = AppendTable(messages.sparkSession, f"{path}/alerts", schema)
     flights = message_flights(messages, fields_named(*_ALERT_COLUMNS, "cancelled"))
-    late = flights.where(f"{IS_FLOWN} AND {IS_LATE}")
+    late = flights.where(f"{IS_FLOWN} AND {IS_LATE}").select(*LINEAGE, *_ALERT_COLUMNS)
     exceptional = Lookup(thresholds, ROUTE).join(late, condition="dep_delay_minutes > threshold_minutes")
+    alerts = AppendTable(messages.sparkSession, f"{path}/alerts", exceptional.schema)
     first_deliveries = emit_when_newer(exceptional, MESSAGE_ID, order=[])
     drain(first_deliveries, f"{path}/checkpoint", alerts.append, "update")
     return alerts

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skystrata.operators.newest import newest_per_key
 from skystrata.schema import BUSINESS_KEY, RECENCY
-from skystrata.sources.datasets import HUB_MESSAGES, SILVER_FLIGHTS
+from skystrata.sources.datasets import HUB_LINEAGE, HUB_MESSAGES, SILVER_FLIGHTS
 from skystrata.sources.scratch import scratch_folder
 from skystrata.streaming import flights, resends, traffic
 
@@ -22,8 +22,7 @@ def stream_latest_flight_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_carrier_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily carrier figures in which a correction replaces what its flight had contributed."""
     messages = HUB_MESSAGES.stream(spark, data_dir)
-    figures = flights.track_carrier_figures(messages, scratch_folder(spark))
-    return figures.read().drop("source_version")
+    return flights.track_carrier_figures(messages, scratch_folder(spark)).read()
 
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +40,7 @@ def stream_ingest_quality_windows(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_send_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's sending sessions, which a pause of over 30 minutes separates."""
-    messages = HUB_MESSAGES.stream(spark, data_dir)
+    messages = HUB_LINEAGE.stream(spark, data_dir)
     return traffic.track_send_sessions(messages, scratch_folder(spark)).read()
 
 
@@ -54,4 +53,4 @@ def stream_busy_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quarantine_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invalid message with the corrected resend that followed within a day, if any."""
     messages = HUB_MESSAGES.stream(spark, data_dir)
-    return resends.track_resends(messages, scratch_folder(spark)).read().drop("enqueued_micros")
+    return resends.track_resends(messages, scratch_folder(spark)).read()

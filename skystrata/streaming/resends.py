@@ -13,21 +13,14 @@ from skystrata.operators.ordered import OrderedGroups
 from skystrata.schema import BIGINT, MESSAGE_ID, REQUIRED_FIELDS, TIMESTAMP, fields_named, schema_of
 from skystrata.sources.append_tables import AppendTable
 from skystrata.sources.scratch import materialize
-from skystrata.sources.versioned_tables import Partitioning
 from skystrata.streaming.runner import drain
 
 # The texts by which a resend is recognized as the same record.
 _RECORD_FIELDS = fields_named("row_num", "carrier_code", "flight_num")
 _RECORD = [field.bronze for field in _RECORD_FIELDS]
 
-_BY_WEEK = Partitioning(f"enqueued_micros DIV {micros(timedelta(weeks=1))}", 52)
 _MATCH_SCHEMA = schema_of(
-    eh_partition_id=BIGINT,
-    eh_offset=BIGINT,
-    enqueued_micros=BIGINT,
-    resend_partition_id=BIGINT,
-    resend_offset=BIGINT,
-    resent_at=TIMESTAMP,
+    eh_partition_id=BIGINT, eh_offset=BIGINT, resend_partition_id=BIGINT, resend_offset=BIGINT, resent_at=TIMESTAMP
 )
 
 
@@ -50,8 +43,7 @@ def track_resends(
         .where(f"invalid OR {is_identified}")
     )
     seen = AppendTable(spark, f"{path}/traces", traces.schema)
-    matches = KeyedTable(spark, f"{path}/matches", MESSAGE_ID, _BY_WEEK)
-    matches.ensure_columns(_MATCH_SCHEMA)
+    matches = KeyedTable(spark, f"{path}/matches", ["eh_offset", "eh_partition_id"], _MATCH_SCHEMA)
 
     def update(batch: DataFrame, name: str) -> None:
         first, last = seen.append(batch, name).selectExpr("min(enqueued_micros)", "max(enqueued_micros)").first()
@@ -59,8 +51,7 @@ def track_resends(
             return
         nearby = seen.read().where(f"enqueued_micros BETWEEN {first - reach} AND {last + reach}")
         affected = nearby.where(f"invalid AND enqueued_micros <= {last}")
-        decided = earliest_resends(affected, nearby.where("NOT invalid"), reach)
-        matches.merge(decided, order=[], ties_replace=True)
+        matches.upsert(earliest_resends(affected, nearby.where("NOT invalid"), reach))
 
     drain(traces, f"{path}/checkpoint", update)
     return matches
@@ -79,7 +70,6 @@ def earliest_resends(invalid: DataFrame, valid: DataFrame, reach_micros: int) ->
         .where("invalid")
         .selectExpr(
             *MESSAGE_ID,
-            "enqueued_micros",
             "resend.eh_partition_id AS resend_partition_id",
             "resend.eh_offset AS resend_offset",
             "timestamp_micros(resend.enqueued_micros) AS resent_at",

@@ -14,13 +14,14 @@ from skystrata.functions.times import micros
 from skystrata.operators.events import parse_messages
 from skystrata.operators.expectations import IS_VALID
 from skystrata.operators.heavy_hitters import add_to_summary
+from skystrata.operators.merge import KeyedTable
 from skystrata.schema import BIGINT, REQUIRED_FIELDS, ROUTE, schema_of
 from skystrata.sources.scratch import cached
 from skystrata.sources.versioned_tables import VersionedTable
 from skystrata.streaming.runner import drain
 
 
-def track_hourly_quality(messages: DataFrame, path: str) -> VersionedTable:
+def track_hourly_quality(messages: DataFrame, path: str) -> KeyedTable:
     """Keep volume, parse failures and quarantined rows per partition and hour of enqueueing."""
     counts = {
         "raw_rows": "count(*)",
@@ -34,9 +35,8 @@ def track_hourly_quality(messages: DataFrame, path: str) -> VersionedTable:
         .agg(*named(**counts))
         .selectExpr("eh_partition_id", "window.start AS window_start", *counts)
     )
-    metrics = VersionedTable(messages.sparkSession, f"{path}/metrics")
-    metrics.ensure_columns(windows.schema)
-    drain(windows, f"{path}/checkpoint", lambda batch, _name: metrics.replace(batch), "complete")
+    metrics = KeyedTable(messages.sparkSession, f"{path}/metrics", ["eh_partition_id", "window_start"], windows.schema)
+    drain(windows, f"{path}/checkpoint", lambda changed_hours, _name: metrics.upsert(changed_hours), "update")
     return metrics
 
 
@@ -59,8 +59,7 @@ def track_send_sessions(
             delivered_rows="count(*)",
         )
     )
-    sessions = VersionedTable(messages.sparkSession, f"{path}/sessions")
-    sessions.ensure_columns(slots.drop("window").schema)
+    sessions = VersionedTable(messages.sparkSession, f"{path}/sessions", slots.drop("window").schema)
 
     def update(all_slots: DataFrame, _name: str) -> None:
         sessions.replace(_join_slots(all_slots, pause))
@@ -76,8 +75,7 @@ def track_busy_routes(messages: DataFrame, path: str, counters: int = 1_000) ->
     is not counted twice.
     """
     routes = parse_messages(messages, REQUIRED_FIELDS).where(IS_VALID).select("origin", "dest").toDF(*ROUTE)
-    summary = VersionedTable(messages.sparkSession, f"{path}/summary")
-    summary.ensure_columns(schema_of(routes.schema, estimated_rows=BIGINT))
+    summary = VersionedTable(messages.sparkSession, f"{path}/summary", schema_of(routes.schema, estimated_rows=BIGINT))
 
     def update(batch: DataFrame, name: str) -> None:
         notes = summary.version().notes
