@@ -25,9 +25,9 @@ class Location:
         return system.exists(path)
 
     def size(self) -> int:
-        """The bytes of this file, or of all files below this folder."""
+        """The bytes of all files at or below this path, which may be a glob pattern."""
         system, path = self._hadoop
-        return system.getContentSummary(path).getLength()
+        return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(path) or ())
 
     def make_folder(self) -> None:
         system, path = self._hadoop
