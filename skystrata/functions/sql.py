@@ -25,6 +25,11 @@ def hash_of(columns: Iterable[str]) -> str:
     return f"xxhash64({listed(columns) or 0})"
 
 
+def fingerprint_of(columns: Iterable[str]) -> str:
+    """A 64-bit hash that tells values apart wherever their nulls are, which Spark's own hash skips."""
+    return hash_of(f"{name}, {name} IS NULL" for name in columns)
+
+
 def quoted(text: str) -> str:
     """Any text as a string literal."""
     escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")

@@ -1,23 +1,26 @@
 """The probability of a flight's outcome, from what its schedule says in advance.
 
-The model is a logistic regression on hashed categories. Its ridge penalty is worth a fixed number
-of flights, so a thin route stays close to what its carrier and airports suggest, and a busy one
-speaks for itself. Flights that share all categories are counted up first, so the iterations run
-over schedule patterns and not over flights.
+The model is a logistic regression on hashed categories. Its ridge penalty is worth a fixed number of flights,
+so a thin route stays close to what its carrier and airports suggest, and a busy one speaks for itself. Flights
+that share all categories are counted up first, so the iterations run over schedule patterns and not over flights.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import logging
+from dataclasses import asdict, dataclass
+from datetime import UTC, datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skystrata.functions.flights import ROUTE_LABEL
+from skystrata.functions.flights import HAS_KNOWN_DELAY, IS_CANCELLED, IS_FLOWN, IS_LATE, ROUTE_LABEL
 from skystrata.functions.sql import named
+from skystrata.schema import BIGINT, DOUBLE, TEXT, TIMESTAMP, schema_of
+from skystrata.sources.append_tables import Journal
+from skystrata.sources.filesystem import Location
 from skystrata.sources.scratch import materialize
 
 # Everything that a model may know of a flight. None of it depends on how the flight went.
@@ -30,13 +33,45 @@ CATEGORIES = {
     "weekday": "day_of_week",
     "distance": "distance_miles DIV 500",
 }
-DELAY_CATEGORIES = ("carrier", "origin", "dest", "route", "hour", "weekday")
-CANCELLATION_CATEGORIES = ("carrier", "origin", "route", "hour", "distance")
 
 _HASH_BUCKETS = 2**15
 _PRIOR_PRECISION = 10.0
+# Further iterations move the held-out loss by less than half a percent.
+_MAX_ITERATIONS = 20
 _LEAST_PROBABILITY = 1e-6
 _SCORE_BINS = 100_000
+_TRAINING_SCHEMA = schema_of(
+    trained_at=TIMESTAMP,
+    model_path=TEXT,
+    flights=BIGINT,
+    outcome_share=DOUBLE,
+    mean_probability=DOUBLE,
+    log_loss=DOUBLE,
+    area_under_roc=DOUBLE,
+)
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """What a model predicts: the condition ``happened``, learnt from the flights where it is ``known``."""
+
+    known: str
+    happened: str
+    categories: tuple[str, ...]
+    probability_column: str
+
+
+LATE_DEPARTURE = Outcome(
+    HAS_KNOWN_DELAY, IS_LATE, ("carrier", "origin", "dest", "route", "hour", "weekday"), "late_probability"
+)
+CANCELLATION = Outcome(
+    f"({IS_FLOWN} OR {IS_CANCELLED})",
+    IS_CANCELLED,
+    ("carrier", "origin", "route", "hour", "distance"),
+    "cancel_probability",
+)
 
 
 @dataclass(frozen=True)
@@ -50,58 +85,71 @@ class Quality:
     area_under_roc: float | None
 
 
-class OutcomeModel:
-    """A fitted model that scores any flight, also with null or unseen categories."""
-
-    def __init__(self, pipeline: PipelineModel):
-        self._pipeline = pipeline
-
-    @classmethod
-    def fit(cls, flights: DataFrame, outcome: str, categories: Sequence[str]) -> "OutcomeModel":
-        """Learn the probability that the boolean ``outcome`` is true."""
-        inputs = [f"_{name}" for name in categories]
-        patterns = (
-            _with_categories(flights)
-            .groupBy(*inputs, *named(label=f"double({outcome})"))
-            .agg(*named(weight="count(*)"))
-        )
-        # Half a flight of each outcome keeps the fit defined where one outcome never occurs.
-        prior = flights.sparkSession.sql("VALUES (0D, 0.5D), (1D, 0.5D) AS prior(label, weight)").coalesce(1)
-        patterns = materialize(patterns.unionByName(prior, allowMissingColumns=True))
-        regression = LogisticRegression(
-            weightCol="weight",
-            regParam=_PRIOR_PRECISION / patterns.agg(F.sum("weight")).first()[0],
-            standardization=False,
-            family="binomial",
-            tol=1e-5,
-            predictionCol="",
-            rawPredictionCol="",
-        )
-        hasher = FeatureHasher(numFeatures=_HASH_BUCKETS, inputCols=inputs, outputCol="features")
-        return cls(Pipeline(stages=[hasher, regression]).fit(patterns))
-
-    @classmethod
-    def load(cls, path: str) -> "OutcomeModel":
-        return cls(PipelineModel.load(path))
+class StoredModel:
+    """The fitted models of one outcome. ``trainings`` logs each with its quality on held-out flights."""
+
+    def __init__(self, spark: SparkSession, path: str, outcome: Outcome):
+        self.outcome = outcome
+        self.trainings = Journal(spark, f"{path}/trainings", _TRAINING_SCHEMA)
+        self._fitted = Location(spark, f"{path}/fitted")
+
+    def train(self, flights: DataFrame, last_training_month: int = 6) -> DataFrame:
+        """Fit on the flights up to a month and save the model; judge it on the later ones, and return their scores."""
+        known, is_training = flights.where(self.outcome.known), f"month_num <= {last_training_month:d}"
+        folder = self._fitted.unique_child().path
+        fit(known.where(is_training), self.outcome).save(folder)
+        # A freshly fitted model holds its training summary and with it the session, which tasks cannot take along.
+        scored = score(known.where(f"NOT {is_training}"), PipelineModel.load(folder), self.outcome)
+        quality = evaluate(scored, self.outcome)
+        self.trainings.record([{"trained_at": datetime.now(UTC), "model_path": folder, **asdict(quality)}])
+        logger.info("saved a model of %s at %s: %s", self.outcome.probability_column, folder, quality)
+        return scored
+
+    def score(self, flights: DataFrame) -> DataFrame:
+        """Add the latest model's probability to any flights, also those that have not yet flown."""
+        latest = self.trainings.read().orderBy(F.desc("trained_at")).first()
+        if latest is None:
+            raise FileNotFoundError(f"no model has been saved in {self._fitted.path}")
+        return score(flights, PipelineModel.load(latest.model_path), self.outcome)
+
+
+def fit(flights: DataFrame, outcome: Outcome) -> PipelineModel:
+    """Learn from flights whose outcome is known."""
+    inputs = [f"_{name}" for name in outcome.categories]
+    label = named(label=f"double({outcome.happened})")
+    patterns = _with_categories(flights).groupBy(*inputs, *label).agg(*named(weight="count(*)"))
+    # Half a flight of each outcome keeps the fit defined where one outcome never occurs.
+    prior = flights.sparkSession.range(2, numPartitions=1).selectExpr("double(id) AS label", "0.5D AS weight")
+    patterns = materialize(patterns.unionByName(prior, allowMissingColumns=True))
+    regression = LogisticRegression(
+        weightCol="weight",
+        regParam=_PRIOR_PRECISION / patterns.agg(F.sum("weight")).first()[0],
+        standardization=False,
+        family="binomial",
+        maxIter=_MAX_ITERATIONS,
+        predictionCol="",
+        rawPredictionCol="",
+    )
+    hasher = FeatureHasher(numFeatures=_HASH_BUCKETS, inputCols=inputs, outputCol="features")
+    return Pipeline(stages=[hasher, regression]).fit(patterns)
 
-    def save(self, path: str) -> None:
-        self._pipeline.save(path)
 
-    def score(self, flights: DataFrame, name: str) -> DataFrame:
-        """Add the probability, strictly between 0 and 1, as the column ``name``."""
-        scored = self._pipeline.transform(_with_categories(flights))
-        bounded = f"least(greatest(_both[1], {_LEAST_PROBABILITY}), 1 - {_LEAST_PROBABILITY}) AS {name}"
-        return scored.withColumn("_both", vector_to_array(F.col("probability"))).selectExpr(*flights.columns, bounded)
+def score(flights: DataFrame, model: PipelineModel, outcome: Outcome) -> DataFrame:
+    """Add the probability, which is strictly between 0 and 1 also for null or unseen categories."""
+    scored = model.transform(_with_categories(flights)).withColumn("_both", vector_to_array(F.col("probability")))
+    bounded = f"least(greatest(_both[1], {_LEAST_PROBABILITY}), 1 - {_LEAST_PROBABILITY})"
+    return scored.selectExpr(*flights.columns, f"{bounded} AS {outcome.probability_column}")
 
 
-def evaluate(scored: DataFrame, outcome: str, probability: str) -> Quality:
+def evaluate(scored: DataFrame, outcome: Outcome) -> Quality:
     """Measure scores in one pass. For the ROC curve they are put into a fixed number of bins."""
+    happened, probability = outcome.happened, outcome.probability_column
     tallies = named(
         flights="count(*)",
-        hits=f"count_if({outcome})",
-        misses=f"count_if(NOT {outcome})",
+        hits=f"count_if({happened})",
+        misses=f"count_if(NOT {happened})",
         expected=f"sum({probability})",
-        loss=f"sum(-ln(if({outcome}, {probability}, 1 - {probability})))",
+        loss=f"sum(-ln(if({happened}, {probability}, 1 - {probability})))",
     )
     figures = (
         scored.groupBy(*named(bin=f"floor({probability} * {_SCORE_BINS})"))

@@ -1,32 +1,28 @@
 """The models as functions of a session and a data folder. Fitted models go to scratch storage."""
 
 import logging
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skystrata.functions.flights import HAS_KNOWN_DELAY, IS_CANCELLED, IS_FLOWN, IS_LATE
-from skystrata.models import ingest_volume, outcomes, route_clusters
+from skystrata.functions.flights import IS_LATE
+from skystrata.models import ingest_volume, route_clusters
+from skystrata.models.outcomes import CANCELLATION, LATE_DEPARTURE, StoredModel
 from skystrata.schema import BUSINESS_KEY
 from skystrata.sources.datasets import BRONZE_EVENTS, SILVER_FLIGHTS
 from skystrata.sources.scratch import scratch_folder
 
-LAST_TRAINING_MONTH = 6
-
 logger = logging.getLogger(__name__)
 
 
 def departure_delay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn late departures from the first half of the year, and score the later flights."""
-    flights = SILVER_FLIGHTS.read(spark, data_dir).where(HAS_KNOWN_DELAY)
-    scored = _fit_and_score(flights, IS_LATE, outcomes.DELAY_CATEGORIES, "late_probability")
+    scored = StoredModel(spark, scratch_folder(spark), LATE_DEPARTURE).train(SILVER_FLIGHTS.read(spark, data_dir))
     return scored.selectExpr(*BUSINESS_KEY, f"{IS_LATE} AS is_late", "late_probability")
 
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn cancellations from the first half of the year, and score the later flights."""
-    flights = SILVER_FLIGHTS.read(spark, data_dir).where(f"{IS_FLOWN} OR {IS_CANCELLED}")
-    scored = _fit_and_score(flights, IS_CANCELLED, outcomes.CANCELLATION_CATEGORIES, "cancel_probability")
+    scored = StoredModel(spark, scratch_folder(spark), CANCELLATION).train(SILVER_FLIGHTS.read(spark, data_dir))
     return scored.select(*BUSINESS_KEY, "cancelled", "cancel_probability")
 
 
@@ -41,12 +37,3 @@ def route_performance_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's plausible daily volume and quarantine share, with the days outside them flagged."""
     return ingest_volume.flag_implausible_days(BRONZE_EVENTS.read(spark, data_dir))
-
-
-def _fit_and_score(flights: DataFrame, outcome: str, categories: Sequence[str], name: str) -> DataFrame:
-    is_training = f"month_num <= {LAST_TRAINING_MONTH}"
-    path = f"{scratch_folder(flights.sparkSession)}/model"
-    outcomes.OutcomeModel.fit(flights.where(is_training), outcome, categories).save(path)
-    scored = outcomes.OutcomeModel.load(path).score(flights.where(f"NOT {is_training}"), name)
-    logger.info("%s saved at %s: %s", name, path, outcomes.evaluate(scored, outcome, name))
-    return scored

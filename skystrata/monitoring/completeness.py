@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from skystrata.functions.flights import FLOWN_DELAY
 from skystrata.functions.ratios import percent
 from skystrata.functions.sql import listed, named, text_array
 from skystrata.functions.times import ENQUEUE_DATE, instant, scheduled_date, seconds_between, utc_date
@@ -14,7 +15,7 @@ from skystrata.operators.expectations import IS_VALID
 from skystrata.operators.joins import Lookup, null_safe_join
 from skystrata.operators.newest import group_by_key
 from skystrata.operators.ordered import OrderedGroups
-from skystrata.schema import BUSINESS_KEY, KEY_FIELDS, LINEAGE, MESSAGE_ID, RECENCY
+from skystrata.schema import BRONZE_RECENCY, BUSINESS_KEY, KEY_FIELDS, LINEAGE, MESSAGE_ID, RECENCY, fields_named
 from skystrata.sources.scratch import materialize
 
 _PARTITION = "eh_partition_id"
@@ -58,17 +59,15 @@ def layer_count_reconciliation(events: DataFrame, silver: DataFrame) -> DataFram
     in Silver.
     """
     version = f"struct({listed(RECENCY)})"
-    in_bronze = usable_flights(events, KEY_FIELDS).selectExpr(*BUSINESS_KEY, f"{version} AS sent", "NULL AS held")
-    in_silver = silver.selectExpr(*BUSINESS_KEY, "NULL AS sent", f"{version} AS held")
+    in_bronze = group_by_key(usable_flights(events, KEY_FIELDS), BUSINESS_KEY).agg(*named(sent=f"max({version})"))
+    in_silver = silver.selectExpr(*BUSINESS_KEY, f"{version} AS held")
     states = {
         "current_in_silver": "count_if(held >= sent)",
         "stale_in_silver": "count_if(held < sent)",
         "missing_in_silver": "count_if(held IS NULL)",
     }
     winners = (
-        group_by_key(in_bronze.unionByName(in_silver), BUSINESS_KEY)
-        .agg(*named(sent="max(sent)", held="max(held)"))
-        .where("sent IS NOT NULL")
+        null_safe_join(in_bronze, in_silver, BUSINESS_KEY, "left")
         .groupBy(*named(enqueue_date=utc_date("sent.eh_enqueued_time")))
         .agg(*named(winners="count(*)", **states))
     )
@@ -135,6 +134,30 @@ def late_arrival_profile(events: DataFrame, silver: DataFrame, year: int) -> Dat
     )
 
 
+def late_data_restatement(events: DataFrame, published_at: datetime) -> DataFrame:
+    """How each carrier's monthly figures have moved since they were published from what Bronze held then.
+
+    Flights that were first reported later raise ``flights_now``; ``corrected_flights`` were known, and have
+    since changed their departure delay or cancellation.
+    """
+    fields = fields_named(*BUSINESS_KEY, "dep_delay_minutes", "cancelled")
+    outcome = f"struct(dep_delay_minutes, cancelled, {FLOWN_DELAY} AS flown_delay)"
+    newest = f"max_by({outcome}, struct({listed(BRONZE_RECENCY)}))"
+    figures = named(
+        flights_then="count(published)",
+        flights_now="count(*)",
+        corrected_flights="count_if(published != latest)",
+        avg_delay_then="avg(published.flown_delay)",
+        avg_delay_now="avg(latest.flown_delay)",
+    )
+    return (
+        group_by_key(usable_flights(events, fields, keep=BRONZE_RECENCY), BUSINESS_KEY)
+        .agg(*named(latest=newest, published=f"{newest} FILTER (WHERE ingest_ts < {instant(published_at)})"))
+        .groupBy("carrier_code", "month_num")
+        .agg(*figures)
+    )
+
+
 def _offset_words(messages: DataFrame, *key: str) -> DataFrame:
     """The distinct offsets per key, 64 to a row: bit i of ``bits`` stands for the offset ``base`` + i."""
     words = messages.groupBy(*key, *named(base="eh_offset & ~63L"))

@@ -30,11 +30,12 @@ def name_shapes(messages: DataFrame, fields: Sequence[Field], values: Sequence[F
         [field for field in fields if field.aliases],
         lambda field: f"arrays_overlap(names, {text_array(field.aliases)})",
     )
+    as_expected = f"names = {_sources([*fields, ROW_NUMBER])}"
     events = parse_messages(messages, values)
     return with_computed_once(events, "names", "if(readable, json_object_keys(payload), NULL)").selectExpr(
         "*",
-        f"array_except(names, {known}) AS unknown",
-        f"array_except({_sources(fields)}, names || {renamed}) AS absent",
+        f"if({as_expected}, array(), array_except(names, {known})) AS unknown",
+        f"if({as_expected}, array(), array_except({_sources(fields)}, names || {renamed})) AS absent",
     )
 
 
@@ -217,5 +218,5 @@ def _sources(fields: Sequence[Field]) -> str:
 
 def _sources_where(fields: Sequence[Field], test: Callable[[Field], str]) -> str:
     """The source names of the fields that pass a test."""
-    names = listed(f"if({test(field)}, {quoted(field.source)}, NULL)" for field in fields)
-    return f"array_compact(CAST(array({names}) AS ARRAY<STRING>))"
+    names = listed(f"if({test(field)}, {quoted(field.source)}, '')" for field in fields)
+    return f"array_remove(CAST(array({names}) AS ARRAY<STRING>), '')"

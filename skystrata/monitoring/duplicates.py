@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 
 from skystrata.functions.ratios import exact
-from skystrata.functions.sql import listed, named
+from skystrata.functions.sql import fingerprint_of, listed, named
 from skystrata.functions.times import INGEST_DATE
 from skystrata.operators.events import usable_flights
 from skystrata.operators.joins import Lookup
-from skystrata.operators.newest import group_by_key
 from skystrata.operators.ordered import OrderedGroups
 from skystrata.schema import BRONZE_RECENCY, BUSINESS_KEY, KEY_FIELDS, MESSAGE_ID, SOURCE_FIELDS
 from skystrata.sources.scratch import materialize
@@ -15,12 +14,14 @@ from skystrata.sources.scratch import materialize
 # 2 ** 15 registers give a standard error of about 0.6 percent.
 _SKETCH_SIZE_LOG2 = 15
 _FINGERPRINT_LANES = 3
+_OUTCOME = ("dep_delay_minutes", "arr_delay_minutes", "cancelled")
 
 
 def duplicate_profile(events: DataFrame) -> DataFrame:
     """Flights by their number of usable Bronze rows, and how many of them changed between rows."""
     return (
-        group_by_key(_versions(events), BUSINESS_KEY)
+        _versions(events)
+        .groupBy(*BUSINESS_KEY)
         .agg(*named(copies="count(*)", changed="min(content) != max(content)"))
         .groupBy("copies")
         .agg(*named(flights="count(*)", surplus_rows="sum(copies - 1)", changed_flights="count_if(changed)"))
@@ -39,9 +40,7 @@ def flight_version_history(events: DataFrame) -> DataFrame:
         .selectExpr(
             *BUSINESS_KEY,
             "int(version_no) AS version_no",
-            "content.dep_delay_minutes",
-            "content.arr_delay_minutes",
-            "content.cancelled",
+            *_OUTCOME,
             *MESSAGE_ID,
             "eh_enqueued_time AS valid_from",
             "valid_to",
@@ -51,8 +50,7 @@ def flight_version_history(events: DataFrame) -> DataFrame:
 
 def estimated_flights(events: DataFrame) -> DataFrame:
     """Distinct flights per day and to date from HyperLogLog sketches: Silver's expected size."""
-    # Spark's hashes skip nulls, so which columns are null has to be hashed as well.
-    key_hash = f"xxhash64({listed(f'{name}, {name} IS NULL' for name in BUSINESS_KEY)})"
+    key_hash = fingerprint_of(BUSINESS_KEY)
     return (
         usable_flights(events, KEY_FIELDS, keep=["ingest_ts"])
         .groupBy(*named(ingest_date=INGEST_DATE))
@@ -105,7 +103,10 @@ def resent_files(lines: DataFrame) -> DataFrame:
 
 
 def _versions(events: DataFrame) -> DataFrame:
-    """The usable rows as business key, recency and the other typed fields as ``content``."""
-    content = listed(field.silver for field in SOURCE_FIELDS if field.silver not in BUSINESS_KEY)
+    """The usable rows with a fingerprint of their typed ``content``, so that the fields need not be shuffled.
+
+    Fingerprints are compared only within one flight, where 64 bits leave no practical chance of a collision.
+    """
+    content = fingerprint_of(field.silver for field in SOURCE_FIELDS if field.silver not in BUSINESS_KEY)
     flights = usable_flights(events, keep=BRONZE_RECENCY)
-    return flights.selectExpr(*BUSINESS_KEY, *BRONZE_RECENCY, f"struct({content}) AS content")
+    return flights.selectExpr(*BUSINESS_KEY, *BRONZE_RECENCY, *_OUTCOME, f"{content} AS content")

@@ -1,15 +1,16 @@
-"""Data quality of Bronze, by day of ingestion. Repeated rows count each time."""
+"""Data quality: of Bronze by day of ingestion, where repeated rows count each time, and of Silver by month."""
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skystrata.functions.flights import IS_CANCELLED, IS_FLOWN
 from skystrata.functions.ratios import percent
 from skystrata.functions.sql import listed, named, quoted
-from skystrata.functions.times import INGEST_DATE
+from skystrata.functions.times import INGEST_DATE, scheduled_date
 from skystrata.operators.expectations import IS_VALID, PROPOSED_EXPECTATIONS, Expectations
-from skystrata.schema import MESSAGE_ID, SOURCE_FIELDS
+from skystrata.schema import DELAY_CAUSES, MESSAGE_ID, SOURCE_FIELDS
 
 
 def is_unexpected_growth(count: str, previous: str) -> str:
@@ -18,8 +19,13 @@ def is_unexpected_growth(count: str, previous: str) -> str:
 
 
 def bronze_preview(events: DataFrame, rows: int = 5) -> DataFrame:
-    """The most recently captured rows, to confirm that ingestion works."""
-    return events.orderBy(*map(F.desc, ("ingest_ts", *MESSAGE_ID))).limit(rows)
+    """The most recently captured rows, to confirm that ingestion works.
+
+    Their time is found from that one column, and then lets Parquet skip all older data.
+    """
+    since = events.select("ingest_ts").orderBy(F.desc("ingest_ts")).limit(rows).agg(F.min("ingest_ts"))
+    recent = events.where(F.col("ingest_ts") >= since.scalar())
+    return recent.orderBy(*map(F.desc, ("ingest_ts", *MESSAGE_ID))).limit(rows)
 
 
 def expectation_metrics(events: DataFrame, expectations: Expectations = PROPOSED_EXPECTATIONS) -> DataFrame:
@@ -77,6 +83,34 @@ def null_growth_profile(events: DataFrame) -> DataFrame:
     )
 
 
+def silver_value_audit(flights: DataFrame, year: int) -> DataFrame:
+    """Per month and rule, the flights whose values are well typed and still cannot be right.
+
+    Bronze's expectations are only structural, so these flights reach the reports. Nothing is filtered here.
+    """
+    date = scheduled_date(year)
+    causes = DELAY_CAUSES.values()
+    attributed = " + ".join(f"coalesce({minutes}, 0L)" for minutes in causes)
+    airport = quoted(r"^[A-Z0-9]{3}\z")
+    violations = {
+        "real_date": f"{date} IS NULL",
+        "weekday_matches_date": f"weekday({date}) + 1 != coalesce(day_of_week, 0)",
+        "well_formed_airports": f"NOT (origin_code RLIKE {airport} AND dest_code RLIKE {airport})",
+        "flown_or_cancelled": f"({IS_FLOWN} OR {IS_CANCELLED}) IS NOT TRUE",
+        "delay_known_if_flown": f"{IS_FLOWN} AND dep_delay_minutes IS NULL",
+        "no_delay_if_cancelled": f"{IS_CANCELLED} AND dep_delay_minutes IS NOT NULL",
+        "delay_within_a_day": "dep_delay_minutes < 0 OR dep_delay_minutes >= 24 * 60",
+        "causes_add_up": f"coalesce({listed(causes)}) IS NOT NULL AND {attributed} != arr_delay_minutes",
+    }
+    counts = {rule: f"count_if({violated})" for rule, violated in violations.items()}
+    return (
+        flights.groupBy("month_num")
+        .agg(*named(flights="count(*)", **counts))
+        .unpivot(["month_num", "flights"], list(counts), "rule_name", "failed")
+        .selectExpr("month_num", "rule_name", "flights - failed AS passed", "failed")
+    )
+
+
 def _daily_rows(events: DataFrame, structs: Iterable[str]) -> DataFrame:
     """One row per day and struct of aggregates. Unpivoting comes after aggregating, not before."""
     return (

@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skystrata.monitoring import completeness, drift, duplicates, health, quality, runs
+from skystrata.monitoring import capacity, completeness, drift, duplicates, health, quality, runs
 from skystrata.sources.datasets import BRONZE_EVENTS, CSV_LINES, HUB_LINEAGE, HUB_MESSAGES, SILVER_FLIGHTS, TASK_RUNS
 from skystrata.sources.scratch import scratch_folder
 from skystrata.sources.versioned_tables import VersionedTable
@@ -30,6 +30,11 @@ def null_growth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.null_growth_profile(BRONZE_EVENTS.read(spark, data_dir))
 
 
+def silver_value_audit(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+    """The flights in Silver whose values cannot be right, by month and rule."""
+    return quality.silver_value_audit(SILVER_FLIGHTS.read(spark, data_dir), year)
+
+
 def quarantine_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What exactly is wrong with each faulty message."""
     return drift.reason_codes(HUB_MESSAGES.read(spark, data_dir))
@@ -81,6 +86,13 @@ def late_arrival_profile(spark: SparkSession, data_dir: str, year: int = 2025) -
     )
 
 
+def late_data_restatement(
+    spark: SparkSession, data_dir: str, published_at: datetime = datetime(2025, 10, 1, tzinfo=UTC)
+) -> DataFrame:
+    """How late reports and corrections have moved the monthly figures since they were published."""
+    return completeness.late_data_restatement(BRONZE_EVENTS.read(spark, data_dir), published_at)
+
+
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many copies flights have in Bronze, and how many of them changed."""
     return duplicates.duplicate_profile(BRONZE_EVENTS.read(spark, data_dir))
@@ -121,6 +133,21 @@ def event_to_gold_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.event_to_gold_latency(TASK_RUNS.read(spark, data_dir), BRONZE_EVENTS.read(spark, data_dir))
 
 
+def hub_capacity_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's busiest second on the hub, and the capacity it needs."""
+    return capacity.hub_capacity_peaks(HUB_MESSAGES.read(spark, data_dir))
+
+
+def hub_retention_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close each day's messages came to expiring from a hub that keeps them for one day."""
+    return capacity.hub_retention_risk(BRONZE_EVENTS.read(spark, data_dir))
+
+
+def workflow_compute_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's task time, and the share of it that achieved nothing."""
+    return capacity.workflow_compute_costs(TASK_RUNS.read(spark, data_dir), BRONZE_EVENTS.read(spark, data_dir))
+
+
 def daily_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the five operator checks for every day on which a task started."""
     report = VersionedTable(spark, scratch_folder(spark))

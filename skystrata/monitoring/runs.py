@@ -31,6 +31,16 @@ def is_success_of(task: str) -> str:
     return f"(task_name = '{task}' AND result_state = '{SUCCESS}' AND ended_at IS NOT NULL)"
 
 
+def first_captures(events: DataFrame) -> DataFrame:
+    """Each message once: when it was first ``captured_at``, when it was enqueued, and whether it was ``valid``."""
+    first = named(
+        captured_at="min(ingest_ts)",
+        eh_enqueued_time="min_by(eh_enqueued_time, ingest_ts)",
+        valid=f"min_by({IS_VALID}, ingest_ts)",
+    )
+    return events.groupBy(*MESSAGE_ID).agg(*first)
+
+
 def run_order_audit(task_runs: DataFrame, limit_seconds: float = TASK_LIMIT_SECONDS) -> DataFrame:
     """Whether each attempt ran too long, or started before its run's upstream task had succeeded."""
 
@@ -54,9 +64,9 @@ def runs_without_new_data(task_runs: DataFrame, events: DataFrame) -> DataFrame:
     ingests = task_runs.where(is_success_of(BRONZE_TASK))
     spans = ingests.selectExpr("task_run_id", "started_at AS span_start", f"{_just_after('ended_at')} AS span_end")
     captures = events.selectExpr("ingest_ts", "false AS is_first")
-    first_captures = events.groupBy(*MESSAGE_ID).agg(*named(ingest_ts="min(ingest_ts)", is_first="true"))
+    firsts = first_captures(events).selectExpr("captured_at AS ingest_ts", "true AS is_first")
     totals = (
-        span_join(captures.unionByName(first_captures.drop(*MESSAGE_ID)), "ingest_ts", spans)
+        span_join(captures.unionByName(firsts), "ingest_ts", spans)
         .groupBy("task_run_id")
         .agg(*named(rows_ingested="count_if(NOT is_first)", new_messages="count_if(is_first)"))
     )
@@ -108,11 +118,6 @@ def event_to_gold_latency(task_runs: DataFrame, events: DataFrame) -> DataFrame:
     paths = span_join(merges, "silver_time", _finish_times(task_runs, GOLD_TASK)).selectExpr(
         "captured_from AS span_start", "captured_until AS span_end", "finish_time AS gold_time"
     )
-    first_capture = named(
-        captured_at="min(ingest_ts)",
-        eh_enqueued_time="min_by(eh_enqueued_time, ingest_ts)",
-        valid=f"min_by({IS_VALID}, ingest_ts)",
-    )
     latency = seconds_between("eh_enqueued_time", "gold_time")
     figures = named(
         messages="count(*)",
@@ -120,8 +125,7 @@ def event_to_gold_latency(task_runs: DataFrame, events: DataFrame) -> DataFrame:
         avg_latency_seconds=f"avg({latency})",
         max_latency_seconds=f"max({latency})",
     )
-    messages = events.groupBy(*MESSAGE_ID).agg(*first_capture).where("valid")
-    traced = span_join(messages, "captured_at", paths, "left")
+    traced = span_join(first_captures(events).where("valid"), "captured_at", paths, "left")
     return traced.groupBy(*named(enqueue_date=ENQUEUE_DATE)).agg(*figures)
 
 

@@ -65,10 +65,8 @@ class KeyedTable(Versioned[KeyedVersion]):
     Files are skipped by the first key column, so that one should follow time.
     """
 
-    version_type = KeyedVersion
-
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType):
-        super().__init__(spark, path)
+        super().__init__(spark, path, KeyedVersion)
         self.key = list(key)
         self._declared = schema
 
@@ -220,6 +218,11 @@ class KeyedTable(Versioned[KeyedVersion]):
         return leading.isNull() | leading.between(low, high)
 
 
+def stored_key(spark: SparkSession, path: str) -> list[str] | None:
+    """The key of the keyed table at ``path``, if there is one."""
+    return Versioned(spark, path, KeyedVersion).version().key
+
+
 def refresh_aggregate(target: KeyedTable, source: KeyedTable, aggregate: Callable[[DataFrame], DataFrame]) -> None:
     """Bring ``target`` up to ``aggregate(source)`` by computing and writing only the groups that changed.
 

@@ -117,7 +117,7 @@ def double_send(exports: Exports, spark: SparkSession, root: str) -> DataFrame:
     def send_and_refresh() -> DataFrame:
         publish(exports, hub, rejects)
         lakehouse.refresh(hub.stream)
-        return lakehouse.gold.read()[FACT]
+        return lakehouse.gold.table(FACT)
 
     first, second = send_and_refresh(), send_and_refresh()
     if not _same_rows(first, second):
@@ -168,7 +168,7 @@ def failed_refresh(messages: DataFrame, failure_from: datetime, root: str) -> Da
         tables = {
             BRONZE_TASK: lakehouse.raw.read(),
             SILVER_TASK: lakehouse.silver.read(),
-            GOLD_TASK: lakehouse.gold.read()[FACT],
+            GOLD_TASK: lakehouse.gold.table(FACT),
         }
         return [
             table_totals(rows).selectExpr(

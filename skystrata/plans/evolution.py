@@ -34,15 +34,17 @@ def gate(messages: DataFrame, silver: SilverTable, records: TableSet) -> DataFra
     is_held = f"{ENQUEUE_DATE} >= DATE '{breaking.enqueue_date}'" if breaking else "false"
     if breaking:
         logger.warning("breaking drift; holding back all messages from this day on: %s", breaking.asDict())
-    tables = {
-        "observed_schema": observed,
-        "verdicts": verdicts,
-        "alerts": verdicts.where(f"verdict != '{drift.NO_DRIFT}'").selectExpr("*", "current_timestamp() AS raised_at"),
-        "held_messages": messages.where(is_held),
-    }
-    passed = messages.where(f"NOT ({is_held})")
-    run_together(silver.spark, lambda: records.replace(tables), lambda: silver.merge_messages(passed))
-    return records.read()["verdicts"]
+    alerts = verdicts.where(f"verdict != '{drift.NO_DRIFT}'").selectExpr("*", "current_timestamp() AS raised_at")
+    with records.release() as write:
+        run_together(
+            silver.spark,
+            lambda: write("observed_schema", observed),
+            lambda: write("verdicts", verdicts),
+            lambda: write("alerts", alerts),
+            lambda: write("held_messages", messages.where(is_held)),
+            lambda: silver.merge_messages(messages.where(f"NOT ({is_held})")),
+        )
+    return records.table("verdicts")
 
 
 def is_carried(messages: DataFrame, field: Field) -> bool:
@@ -52,12 +54,18 @@ def is_carried(messages: DataFrame, field: Field) -> bool:
 
 
 def adopt_field(
-    messages: DataFrame, field: Field, silver: SilverTable, gold: TableSet, required: bool = True
+    messages: DataFrame,
+    field: Field,
+    silver: SilverTable,
+    gold: TableSet,
+    required: bool = True,
+    fill_stored: bool = False,
 ) -> MergeReport:
     """Extend Silver by ``field``, merge ``messages`` with it and refresh Gold.
 
-    Stored flights are not reprocessed; they read the new column as null. If no event has a value for the
-    field, that is an error if it is ``required`` and a warning otherwise.
+    Stored flights read the new column as null, unless ``fill_stored`` and their own message is among
+    ``messages``. If no event has a value for the field, that is an error if it is ``required`` and a warning
+    otherwise.
     """
     if not is_carried(messages, field):
         if required:
@@ -65,7 +73,7 @@ def adopt_field(
         logger.warning("adopting %s although no incoming event carries it", field.source)
     if field not in silver.fields:
         silver.set_fields([*silver.fields, field])
-    report = silver.merge_messages(messages)
+    report = silver.merge_messages(messages, ties_replace=fill_stored)
     refresh_star(silver, gold)
     return report
 

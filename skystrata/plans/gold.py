@@ -116,12 +116,7 @@ def refresh_route_mart(silver: KeyedTable, mart: KeyedTable) -> None:
 
 def publish_reports(fact: DataFrame, target: TableSet) -> DataFrame:
     """Replace the ten stored reports together; return each one's row count and headline figure."""
-    with target.release() as write:
-
-        def build_and_write(name: str) -> None:
-            write(name, REPORT_PACK[name].build(fact))
-
-        run_together(target.spark, *(partial(build_and_write, name) for name in REPORT_PACK))
+    target.build({name: partial(report.build, fact) for name, report in REPORT_PACK.items()})
     summaries = [
         rows.selectExpr(
             f"'{name}' AS report_name",

@@ -1,5 +1,6 @@
 """All layers under one folder, and the refresh that carries new messages through them."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
@@ -19,7 +20,6 @@ from skystrata.plans.workflow import Workflow
 from skystrata.schema import (
     BRONZE_LINEAGE,
     BRONZE_TASK,
-    BUSINESS_KEY,
     GOLD_TASK,
     MESSAGE_SCHEMA,
     ROW_NUMBER,
@@ -35,6 +35,8 @@ from skystrata.sources.scratch import materialize
 from skystrata.sources.versioned_tables import TableSet
 from skystrata.streaming.runner import drain
 
+logger = logging.getLogger(__name__)
+
 
 class RefreshError(Exception):
     """A task of the refresh did not succeed."""
@@ -58,7 +60,7 @@ class Lakehouse:
         self,
         spark: SparkSession,
         root: str,
-        key: Sequence[str] = BUSINESS_KEY,
+        key: Sequence[str] | None = None,
         task_limit_seconds: float = TASK_LIMIT_SECONDS,
     ):
         self.spark = spark
@@ -78,9 +80,21 @@ class Lakehouse:
         fields = self._event_fields()
         return Router(self.spark, f"{self.root}/bronze", raw_bronze_schema(fields), event_schema(fields))
 
-    def messages(self) -> DataFrame:
-        """All captured messages as the hub delivered them."""
-        return self.raw.read().select(*MESSAGE_SCHEMA.names)
+    def tables(self) -> dict[str, DataFrame]:
+        """The tables of all layers as they are now, by name."""
+        router = self.router
+        return {
+            "bronze_raw": self.raw.read(),
+            "bronze_valid": router.valid.read(),
+            "quarantine": router.quarantine.read(),
+            "silver": self.silver.read(),
+            **self.gold.read(),
+        }
+
+    def messages(self, since: datetime | None = None) -> DataFrame:
+        """The captured messages as the hub delivered them, from an enqueue time on."""
+        messages = self.raw.read().select(*MESSAGE_SCHEMA.names)
+        return messages.where(f"eh_enqueued_time >= {instant(since)}") if since else messages
 
     def replayed(self, captured: DataFrame) -> DataFrame:
         """Raw or quarantined rows read anew from their payloads, as the mapping may have changed since."""
@@ -124,28 +138,24 @@ class Lakehouse:
 
     def validate(self, max_age: timedelta = timedelta(hours=24)) -> Validation:
         """Check after a refresh that the layers are filled, add up and are fresh."""
-        router = self.router
-        tables = {
-            "bronze_raw": self.raw.read(),
-            "bronze_valid": router.valid.read(),
-            "quarantine": router.quarantine.read(),
-            "silver": self.silver.read(),
-            **self.gold.read(),
-        }
+        tables = self.tables()
         totals = [table_totals(rows).selectExpr(f"'{name}' AS table_name", "*") for name, rows in tables.items()]
         counts = materialize(reduce(DataFrame.unionByName, totals))
         size = dict(map(tuple, counts.select("table_name", "row_count").collect()))
         recent = tables["bronze_raw"].where(f"ingest_ts >= {instant(datetime.now(UTC) - max_age)}")
         faults = {
-            "a layer is empty": not (size["bronze_raw"] and size["silver"] and size[FACT]),
+            "a layer is empty": not (size["bronze_raw"] and size["silver"] and size.get(FACT)),
             "valid and quarantined rows do not add up to raw": (
                 size["bronze_valid"] + size["quarantine"] != size["bronze_raw"]
             ),
-            "the fact and Silver differ in size": size[FACT] != size["silver"],
+            "the fact and Silver differ in size": size.get(FACT) != size["silver"],
             "Gold is older than Silver": not self._gold_is_current(),
             f"nothing was ingested within {max_age}": recent.isEmpty(),
         }
-        return Validation(counts, [problem for problem, found in faults.items() if found])
+        problems = [problem for problem, found in faults.items() if found]
+        if problems:
+            logger.warning("the refresh left problems: %s", "; ".join(problems))
+        return Validation(counts, problems)
 
     def _event_fields(self) -> tuple[Field, ...]:
         return (*self.silver.fields, ROW_NUMBER)

@@ -2,11 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from skystrata.functions.csv_cells import event_bytes_at_most, event_json, header_members, split_cells
 from skystrata.functions.sql import named
 from skystrata.operators.events import with_computed_once
+from skystrata.operators.joins import Lookup
 from skystrata.operators.ordered import OrderedGroups
 from skystrata.schema import BIGINT, TEXT, schema_of
 from skystrata.sources.append_tables import AppendTable
@@ -14,9 +15,10 @@ from skystrata.sources.hub import Hub
 from skystrata.sources.scratch import materialize
 
 MAX_EVENT_BYTES = 1_048_576
-REJECT_SCHEMA = schema_of(file_id=BIGINT, row_num=BIGINT, reason=TEXT)
+REJECT_SCHEMA = schema_of(file_id=BIGINT, file_path=TEXT, row_num=BIGINT, reason=TEXT)
 
 _BLOCK = ("file_id", "block")
+_RECORDS_PER_TASK = 1_000_000
 _EVENT_BYTES = "octet_length(payload)"
 
 
@@ -27,45 +29,51 @@ class PublishReport:
 
 
 class Exports:
-    """The records of CSV exports, given as ``file_id``, ``line_no`` and ``line_text``.
+    """The records of CSV exports, given as ``file_id``, ``line_no``, ``line_text`` and perhaps ``file_path``.
 
     A file's first line is its header, and each later non-empty line a record. Records are numbered
     in blocks of neighbouring lines, so a file of any size is shared among tasks.
     """
 
     def __init__(self, lines: DataFrame, block_lines: int = 32_768):
-        self._lines = lines.selectExpr("file_id", f"line_no DIV {block_lines} AS block", "line_no", "line_text")
-        self._blocks = materialize(_describe_blocks(self._lines))
-
-    def record_count(self) -> int:
-        return self._blocks.selectExpr("sum(records)").first()[0] or 0
+        file_path = "file_path" if "file_path" in lines.columns else "string(NULL) AS file_path"
+        lines = lines.selectExpr("file_id", file_path, f"line_no DIV {block_lines} AS block", "line_no", "line_text")
+        self._lines = lines.drop("file_path")
+        totals = Observation()
+        blocks = _describe_blocks(lines).observe(totals, *named(records="coalesce(sum(records), 0)"))
+        self._blocks = materialize(blocks)
+        self.record_count: int = totals.get["records"]
 
     def events(self) -> DataFrame:
-        """One event per record: ``file_id``, ``row_num``, ``sequence`` and ``payload``.
+        """One event per record: ``file_id``, ``file_path``, ``row_num``, ``sequence`` and ``payload``.
 
         ``row_num`` is 2 for a file's first record. ``sequence`` numbers all files' records from 1.
         """
-        return self._events_of(self._blocks)
+        return self._events_of(self._lines)
 
     def events_larger_than(self, size: int) -> DataFrame:
         """The events of more than ``size`` bytes; blocks that cannot hold one are not encoded."""
         bound = event_bytes_at_most("longest_line_bytes", "header_bytes")
-        return self._events_of(self._blocks.where(f"{bound} > {size}")).where(f"{_EVENT_BYTES} > {size}")
+        suspects = Lookup(self._blocks.where(f"{bound} > {size}").select(*_BLOCK), _BLOCK)
+        return self._events_of(suspects.join(self._lines, "semi")).where(f"{_EVENT_BYTES} > {size}")
 
-    def _events_of(self, blocks: DataFrame) -> DataFrame:
+    def _events_of(self, lines: DataFrame) -> DataFrame:
+        # Encoding costs far more than the lines' size suggests, so Spark is not left to choose the task count.
+        tasks = max(lines.sparkSession.sparkContext.defaultParallelism, self.record_count // _RECORDS_PER_TASK)
         # Counting from the block's end needs no exception for a header at its start.
         later_lines = "row_number() OVER (PARTITION BY file_id, block ORDER BY line_no DESC) - 1"
         records = (
-            self._lines.where("line_text != ''")
+            lines.where("line_text != ''")
+            .repartition(tasks, *_BLOCK)
             .selectExpr("*", f"{later_lines} AS later_lines")
-            .join(blocks, list(_BLOCK))
+            .join(self._blocks.hint("merge"), list(_BLOCK))
             .where("line_no > header_line_no")
             .selectExpr("*", "last_sequence - later_lines AS sequence")
             .selectExpr("*", "sequence - records_before_file + 1 AS row_num")
         )
         split = with_computed_once(records, "cells", split_cells("line_text"))
         events = with_computed_once(split, "payload", event_json("cells", "members", "width", "row_num"))
-        return events.select("file_id", "row_num", "sequence", "payload")
+        return events.select("file_id", "file_path", "row_num", "sequence", "payload")
 
 
 def publish(
@@ -76,14 +84,14 @@ def publish(
     oversized = exports.events_larger_than(max_event_bytes)
     failed = rejects.append(oversized.selectExpr("*", f"{reason} AS reason")).count()
     hub.send(exports.events().where(f"{_EVENT_BYTES} <= {max_event_bytes}"))
-    return PublishReport(published=exports.record_count() - failed, failed=failed)
+    return PublishReport(published=exports.record_count - failed, failed=failed)
 
 
 def _describe_blocks(lines: DataFrame) -> DataFrame:
     """One row per block, with its file's header and its place in the sequence of all records."""
     blocks = lines.groupBy(*_BLOCK).agg(
         *named(
-            top="min(struct(line_no, line_text))",
+            top="min(struct(line_no, line_text, file_path))",
             filled_lines="count_if(line_text != '')",
             longest_line_bytes="max(octet_length(line_text))",
         )
@@ -100,6 +108,7 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
     )
     return with_computed_once(placed, "names", split_cells("header.line_text")).selectExpr(
         *_BLOCK,
+        "top.file_path",
         "records",
         "last_sequence",
         "longest_line_bytes",

@@ -173,10 +173,7 @@ def workflow_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     lakehouse = Lakehouse(spark, scratch_folder(spark))
     lakehouse.silver.start_from(SILVER_FLIGHTS.path(data_dir))
     lakehouse.refresh(lambda: HUB_MESSAGES.stream(spark, data_dir))
-    validation = lakehouse.validate()
-    for problem in validation.problems:
-        logger.warning("validation: %s", problem)
-    return validation.counts
+    return lakehouse.validate().counts
 
 
 def workflow_restart_after_failure(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skystrata.functions.times import instant
 from skystrata.operators.events import message_flights, usable_flights
-from skystrata.operators.merge import KeyedTable, MergeReport
+from skystrata.operators.merge import KeyedTable, MergeReport, stored_key
 from skystrata.operators.newest import newest_per_key
 from skystrata.schema import (
     BIGINT,
@@ -26,10 +26,10 @@ from skystrata.streaming.runner import drain
 
 
 class SilverTable(KeyedTable):
-    """Flights by business key."""
+    """Flights by ``key``: by default the key that the table was made with, or else the business key."""
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = BUSINESS_KEY):
-        super().__init__(spark, path, key, SILVER_SCHEMA)
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] | None = None):
+        super().__init__(spark, path, key or stored_key(spark, path) or BUSINESS_KEY, SILVER_SCHEMA)
 
     @property
     def fields(self) -> tuple[Field, ...]:
@@ -55,9 +55,9 @@ class SilverTable(KeyedTable):
         """Merge Bronze rows. However late an event is, it wins exactly if it is newer."""
         return self.merge(self.flights_of(events), RECENCY, tiebreak=["ingest_ts"])
 
-    def merge_messages(self, messages: DataFrame) -> MergeReport:
+    def merge_messages(self, messages: DataFrame, ties_replace: bool = False) -> MergeReport:
         """Merge hub messages directly, by the same rules."""
-        return self.merge(message_flights(messages, self.fields), RECENCY)
+        return self.merge(message_flights(messages, self.fields), RECENCY, ties_replace=ties_replace)
 
 
 @dataclass(frozen=True)

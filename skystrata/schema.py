@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -18,6 +19,7 @@ from pyspark.sql.types import (
 TEXT = StringType()
 INT = IntegerType()
 BIGINT = LongType()
+DOUBLE = DoubleType()
 BOOLEAN = BooleanType()
 TIMESTAMP = TimestampType()
 FIELD_TYPES = {kind.simpleString(): kind for kind in (TEXT, INT, BIGINT)}

@@ -17,6 +17,7 @@ from skystrata.sources.datasets import spread_messages
 
 _SENT_SCHEMA = schema_of(MESSAGE_SCHEMA, file_id=BIGINT, row_num=BIGINT)
 _SENDING_PARTITION = 0
+_KAFKA_SCHEME = "kafka://"
 
 
 class Hub(Protocol):
@@ -88,6 +89,16 @@ class KafkaHub:
         writer.options(**self._options).option("topic", self._topic).save()
 
 
+def open_hub(spark: SparkSession, address: str, options: Mapping[str, str] | None = None) -> Hub:
+    """The hub at ``kafka://HOST:PORT/TOPIC``, where several hosts are separated by commas, or in a folder."""
+    if not address.startswith(_KAFKA_SCHEME):
+        return FolderHub(spark, address)
+    servers, _, topic = address.removeprefix(_KAFKA_SCHEME).partition("/")
+    if not servers or not topic:
+        raise ValueError(f"{address} is not of the form {_KAFKA_SCHEME}HOST:PORT/TOPIC")
+    return KafkaHub(spark, topic, {"kafka.bootstrap.servers": servers, **(options or {})})
+
+
 def kafka_messages(records: DataFrame) -> DataFrame:
     """Kafka records as hub messages."""
     return records.selectExpr(

@@ -27,19 +27,18 @@ class Versioned(Generic[State]):
     ``before_commit`` runs when a version's files are complete. If it raises, the version is not published.
     """
 
-    version_type: type[State]
-
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, version_type: type[State]):
         self.spark = spark
         self.path = path
         self.before_commit: Callable[[], None] = lambda: None
+        self._version_type = version_type
         self._root = Location(spark, path)
         self._log = self._root / "versions"
 
     def version(self) -> State:
         """The current version."""
         name = self._log.last_name("*.json")
-        return self.version_type(**json.loads((self._log / name).read_text()) if name else {})
+        return self._version_type(**json.loads((self._log / name).read_text()) if name else {})
 
     def _commit(self, version: State) -> State:
         """Publish a version; raises ``FileExistsError`` if another writer took its number."""
@@ -64,10 +63,8 @@ class Version:
 class VersionedTable(Versioned[Version]):
     """One table that is replaced as a whole. With a declared ``schema`` it reads as empty until it is written."""
 
-    version_type = Version
-
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        super().__init__(spark, path)
+        super().__init__(spark, path, Version)
         self._declared = schema
 
     def read(self, version: Version | None = None) -> DataFrame:
@@ -88,7 +85,8 @@ class VersionedTable(Versioned[Version]):
 class TableSet(Versioned[Version]):
     """Several named tables that are replaced together."""
 
-    version_type = Version
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, Version)
 
     @contextmanager
     def release(self, **notes: object) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
@@ -103,16 +101,24 @@ class TableSet(Versioned[Version]):
         yield write
         self._commit(Version(number, folder, dict(sorted(schemas.items())), notes))
 
-    def replace(self, tables: Mapping[str, DataFrame]) -> None:
-        """Write these tables side by side, and publish them once all are complete."""
+    def build(self, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
+        """Build and write these tables side by side, and publish them once all are complete."""
         with self.release() as write:
-            run_together(self.spark, *(partial(write, name, rows) for name, rows in tables.items()))
+
+            def build_and_write(name: str) -> None:
+                write(name, builders[name]())
+
+            run_together(self.spark, *(partial(build_and_write, name) for name in builders))
+
+    def table(self, name: str) -> DataFrame:
+        tables = self.read()
+        if name not in tables:
+            raise FileNotFoundError(f"no table {name} has been written to {self.path}")
+        return tables[name]
 
     def read(self) -> dict[str, DataFrame]:
         """All tables of the current version, by name."""
         version = self.version()
-        if not version.folder:
-            raise FileNotFoundError(f"nothing has been written to {self.path}")
         return {
             name: self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{version.folder}/{name}")
             for name, schema in version.schema.items()
