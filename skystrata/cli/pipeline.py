@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from skystrata.cli.options import HUB, HUB_OPTIONS, ROOT, Commands, option
+from skystrata.cli.options import HUB, HUB_OPTIONS, OUTPUT, ROOT, Commands, deliver, option
 from skystrata.plans.gold import FACT, cluster_fact, publish_reports, refresh_route_mart, route_mart
 from skystrata.plans.lakehouse import Lakehouse
 from skystrata.plans.publish import REJECT_SCHEMA, Exports
@@ -17,13 +17,15 @@ from skystrata.sources.hub import open_hub
 from skystrata.sources.versioned_tables import TableSet, VersionedTable
 from skystrata.streaming import flights, resends, traffic
 
+# Each updates a view from the message stream, given its folder and the flights in Silver, and returns its rows.
 _LIVE_VIEWS = {
-    "flight-states": flights.track_flight_states,
-    "carrier-figures": flights.track_carrier_figures,
-    "hourly-quality": traffic.track_hourly_quality,
-    "send-sessions": traffic.track_send_sessions,
-    "busy-routes": traffic.track_busy_routes,
-    "resends": resends.track_resends,
+    "flight-updates": lambda messages, path, _: flights.track_flight_states(messages, path).read(),
+    "carrier-figures": lambda messages, path, _: flights.track_carrier_figures(messages, path).read(),
+    "hourly-quality": lambda messages, path, _: traffic.track_hourly_quality(messages, path).read(),
+    "send-sessions": lambda messages, path, _: traffic.track_send_sessions(messages, path).read(),
+    "busy-routes": lambda messages, path, _: traffic.busy_routes(traffic.track_busy_routes(messages, path)),
+    "resends": lambda messages, path, _: resends.track_resends(messages, path).read(),
+    "delay-alerts": lambda messages, path, history: flights.raise_delay_alerts(messages, history, path).read(),
 }
 
 commands = Commands()
@@ -111,14 +113,8 @@ def compact(spark: SparkSession, root: str) -> None:
     Lakehouse(spark, root).silver.compact()
 
 
-@commands.add(option("view", "the view to update", choices=_LIVE_VIEWS), ROOT, HUB, HUB_OPTIONS)
-def live(spark: SparkSession, view: str, root: str, hub: str, hub_options: dict | None) -> None:
-    """Bring a view of the message stream, kept in ROOT/live/VIEW, up to date."""
-    _LIVE_VIEWS[view](open_hub(spark, hub, hub_options).stream(), f"{root}/live/{view}")
-
-
-@commands.add(ROOT, HUB, HUB_OPTIONS)
-def alerts(spark: SparkSession, root: str, hub: str, hub_options: dict | None) -> None:
-    """Append to ROOT/live/delay-alerts the new delays that are exceptional against their route's history."""
-    thresholds = flights.delay_thresholds(Lakehouse(spark, root).silver.read())
-    flights.raise_delay_alerts(open_hub(spark, hub, hub_options).stream(), thresholds, f"{root}/live/delay-alerts")
+@commands.add(option("view", "the view to update", choices=_LIVE_VIEWS), ROOT, HUB, HUB_OPTIONS, OUTPUT)
+def live(spark: SparkSession, view: str, root: str, hub: str, hub_options: dict | None, output: str | None) -> None:
+    """Bring a view of the message stream, kept in ROOT/live/VIEW, up to date and show it."""
+    messages = open_hub(spark, hub, hub_options).stream()
+    deliver(_LIVE_VIEWS[view](messages, f"{root}/live/{view}", Lakehouse(spark, root).silver.read()), output)

@@ -78,11 +78,12 @@ def delay_thresholds(history: DataFrame, percentile: int = 95, min_flights: int
     )
 
 
-def raise_delay_alerts(messages: DataFrame, thresholds: DataFrame, path: str) -> AppendTable:
-    """Log one alert per message whose flight left late and above its route's threshold."""
+def raise_delay_alerts(messages: DataFrame, history: DataFrame, path: str) -> AppendTable:
+    """Log one alert per message whose flight left late and above its route's threshold in ``history``."""
     flights = message_flights(messages, fields_named(*_ALERT_COLUMNS, "cancelled"))
     late = flights.where(f"{IS_FLOWN} AND {IS_LATE}").select(*LINEAGE, *_ALERT_COLUMNS)
-    exceptional = Lookup(thresholds, ROUTE).join(late, condition="dep_delay_minutes > threshold_minutes")
+    thresholds = Lookup(delay_thresholds(history), ROUTE)
+    exceptional = thresholds.join(late, condition="dep_delay_minutes > threshold_minutes")
     alerts = AppendTable(messages.sparkSession, f"{path}/alerts", exceptional.schema)
     first_deliveries = emit_when_newer(exceptional, MESSAGE_ID, order=[])
     drain(first_deliveries, f"{path}/checkpoint", alerts.append, "update")

@@ -27,9 +27,8 @@ def stream_carrier_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for each departure delay above the 95th percentile of its route's history."""
-    messages = HUB_MESSAGES.stream(spark, data_dir)
-    thresholds = flights.delay_thresholds(SILVER_FLIGHTS.read(spark, data_dir))
-    return flights.raise_delay_alerts(messages, thresholds, scratch_folder(spark)).read()
+    messages, history = HUB_MESSAGES.stream(spark, data_dir), SILVER_FLIGHTS.read(spark, data_dir)
+    return flights.raise_delay_alerts(messages, history, scratch_folder(spark)).read()
 
 
 def stream_ingest_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Comparison of Spark results with DuckDB's, and with expected rows."""
 
+import io
+from contextlib import redirect_stdout
+
 import duckdb
 import pyarrow as pa
 import pytest
@@ -20,6 +23,12 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def plan_of(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def in_order(rows) -> list[tuple]:
     """Rows sorted with nulls first. Floats decide last, since they may differ in their last digits."""
 

@@ -1,0 +1,109 @@
+import random
+from collections import Counter
+
+import pytest
+from pyspark.sql import functions as F
+
+from skystrata.operators.merge import KeyedTable, MergeReport, refresh_aggregate
+from skystrata.plans.drills import InducedFailure, crash
+from skystrata.schema import BIGINT, INT, TEXT, schema_of
+from skystrata.settings import BATCHES_PER_COMPACTION, BROADCAST_BYTES
+from tests.builders import add_file, frame
+from tests.comparing import in_order, plan_of, rows_of
+
+COLUMNS = schema_of(day=INT, code=TEXT, stamp=INT, value=INT)
+KEY = ["day", "code"]
+
+
+@pytest.fixture
+def table(spark, tmp_path):
+    return KeyedTable(spark, str(tmp_path / "table"), KEY, COLUMNS)
+
+
+def merge(table, *rows, **options):
+    return table.merge(frame(table.spark, rows, COLUMNS), ["stamp"], **options)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1_000_000])
+def test_any_series_of_merges_and_compactions_behaves_like_a_dictionary(configure, table, broadcast_bytes):
+    configure(BROADCAST_BYTES, broadcast_bytes)
+    configure(BATCHES_PER_COMPACTION, 3)
+    rng, expected = random.Random(1), {}
+    for batch_no in range(6):
+        days = [None, batch_no, batch_no + 1, 0]
+        rows = [(rng.choice(days), rng.choice(["a", "A", "", None]), rng.randrange(6), batch_no) for _ in range(15)]
+        outcomes = dict.fromkeys(expected, "untouched")
+        for key, row in {row[:2]: row for row in sorted(rows, key=lambda row: row[2])}.items():
+            outcomes[key] = "inserted" if key not in expected else "updated" if row[2] > expected[key][2] else "kept"
+            if outcomes[key] != "kept":
+                expected[key] = row
+
+        report, counts = merge(table, *rows), Counter(outcomes.values())
+        assert report == MergeReport(counts["inserted"], counts["updated"], counts["kept"])
+        assert rows_of(table.read_outcomes(report)) == in_order((*row, outcomes[key]) for key, row in expected.items())
+    assert len(table.version().batches) <= 3
+
+
+def test_a_replayed_batch_commits_nothing(table):
+    merge(table, (1, "a", 5, 10))
+    before = table.version()
+    assert merge(table, (1, "a", 5, 99), (1, "a", 4, 99)) == MergeReport(kept=1)
+    assert merge(table) == MergeReport()
+    assert table.version() == before
+
+
+def test_ties_replace_on_request_but_older_rows_never_do(table):
+    merge(table, (1, "a", 5, 10), (1, "b", 5, 10))
+    assert merge(table, (1, "a", 5, None), (1, "b", 4, 20), ties_replace=True) == MergeReport(updated=1, kept=1)
+    assert rows_of(table.read()) == [(1, "a", 5, None), (1, "b", 5, 10)]
+
+
+def test_a_merge_writes_its_batch_and_not_the_table(spark, tmp_path, table):
+    table.start_from(add_file(tmp_path / "snapshot", [(day, "a", 1, 0) for day in range(1000)], COLUMNS))
+    merge(table, (3, "a", 2, 7), (2000, "a", 1, 7))
+    version = table.version()
+    assert spark.read.parquet(*(folder for _, folder in version.batches)).count() == 2
+    assert spark.read.parquet(*version.superseded).count() == 1
+    assert rows_of(table.read().selectExpr("count(*)", "sum(value)")) == [(1001, 14)]
+    assert "hashpartitioning" not in plan_of(table.read())
+
+
+def test_a_failed_merge_changes_nothing(table):
+    merge(table, (1, "a", 1, 10))
+    table.before_commit = crash
+    with pytest.raises(InducedFailure):
+        merge(table, (1, "a", 2, 20), (2, "a", 2, 20))
+    assert rows_of(table.read()) == [(1, "a", 1, 10)]
+
+
+def test_changes_can_still_be_read_after_a_compaction(table):
+    merge(table, (1, "a", 1, 10), (2, "a", 1, 10), (3, "a", 1, 10))
+    seen = table.version().number
+    merge(table, (1, "a", 2, 20), (2, "a", 0, 20), (4, "a", 1, 20))
+    merge(table, (1, "a", 3, 30))
+    changed = [(1, "a", 3, 30), (4, "a", 1, 20)]
+    assert rows_of(table.read_changes(seen)) == changed
+    table.compact()
+    assert rows_of(table.read_changes(seen)) == changed
+
+
+def test_a_table_cannot_be_opened_under_another_key(spark, table):
+    merge(table, (1, "a", 1, 10))
+    with pytest.raises(ValueError, match="keyed by"):
+        KeyedTable(spark, table.path, ["day"], COLUMNS).read()
+
+
+def test_an_aggregate_is_rewritten_only_where_its_source_changed(spark, tmp_path, table):
+    totals = KeyedTable(spark, str(tmp_path / "totals"), ["day"], schema_of(day=INT, total=BIGINT))
+
+    def refreshed():
+        refresh_aggregate(totals, table, lambda rows: rows.groupBy("day").agg(F.sum("value").alias("total")))
+        return rows_of(totals.read(written_in=INT))
+
+    merge(table, (None, "a", 1, 1), (1, "a", 1, 10), (1, "b", 1, 10), (2, "a", 1, 100))
+    assert refreshed() == [(None, 1, 1), (1, 20, 1), (2, 100, 1)]
+    merge(table, (1, "a", 2, 5), (2, "a", 0, 0))
+    merge(table, (None, "b", 1, 1))
+    assert refreshed() == refreshed() == [(None, 2, 2), (1, 15, 2), (2, 100, 1)]
+    table.rebuild(frame(spark, [(7, "a", 1, 7)], COLUMNS))
+    assert refreshed() == [(7, 7, 3)]
