@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from skystrata.cli import analysis, pipeline, recovery
 from skystrata.plans.bronze import ReconciliationError
 from skystrata.plans.lakehouse import RefreshError
-from skystrata.session import session_builder
+from skystrata.runtime.session import session_builder
 
 logger = logging.getLogger("skystrata")
 

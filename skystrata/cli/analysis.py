@@ -8,11 +8,12 @@ from pyspark.sql import SparkSession
 from skystrata.catalog import QUERIES
 from skystrata.cli.options import OUTPUT, ROOT, Commands, deliver, option
 from skystrata.models.outcomes import CANCELLATION, LATE_DEPARTURE, StoredModel
+from skystrata.models.route_clusters import publish_clusters
 from skystrata.monitoring.health import check
-from skystrata.plans.gold import FACT
 from skystrata.plans.lakehouse import Lakehouse
 from skystrata.plans.monitor import monitoring_reports
-from skystrata.sources.versioned_tables import TableSet, VersionedTable
+from skystrata.reports.star import FACT
+from skystrata.tables.versioned import TableSet, VersionedTable
 
 _OUTCOMES = {"late-departure": LATE_DEPARTURE, "cancellation": CANCELLATION}
 _OUTCOME = option("outcome", "what the model predicts", choices=_OUTCOMES)
@@ -46,7 +47,7 @@ def sql(spark: SparkSession, statement: str, root: str, output: str | None) -> N
 
     The tables are bronze_raw, bronze_valid, quarantine, silver, fact_flights, dim_carrier, dim_airport and dim_date.
     """
-    stored = (TableSet(spark, f"{root}/{folder}").read() for folder in ("reports", "monitoring", "drift"))
+    stored = (TableSet(spark, f"{root}/{folder}").read() for folder in ("reports", "monitoring", "drift", "cohorts"))
     for tables in (Lakehouse(spark, root).tables(), *stored):
         for name, rows in tables.items():
             rows.createOrReplaceTempView(name)
@@ -67,6 +68,14 @@ def score(spark: SparkSession, outcome: str, root: str, flights: str, output: st
     deliver(model.score(spark.read.parquet(flights)), output)
 
 
+@commands.add(ROOT, option("--clusters", "the number of cohorts", type=int, default=4))
+def cohorts(spark: SparkSession, root: str, clusters: int) -> None:
+    """Group the routes that behave alike, store the groups in ROOT/cohorts and show their centres."""
+    stored = TableSet(spark, f"{root}/cohorts")
+    publish_clusters(Lakehouse(spark, root).gold.table(FACT), stored, clusters)
+    stored.table("cluster_centres").orderBy("cluster_id").show(clusters)
+
+
 @commands.add(
     option("name", "one of: %(choices)s", choices=QUERIES, metavar="NAME"),
     option("--data", "a folder with the five input tables", required=True),

@@ -6,16 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from skystrata.cli.options import HUB, HUB_OPTIONS, OUTPUT, ROOT, Commands, deliver, option
-from skystrata.plans.gold import FACT, cluster_fact, publish_reports, refresh_route_mart, route_mart
+from skystrata.plans.gold import cluster_fact, publish_reports, refresh_route_mart, route_mart
 from skystrata.plans.lakehouse import Lakehouse
 from skystrata.plans.publish import REJECT_SCHEMA, Exports
 from skystrata.plans.publish import publish as publish_exports
+from skystrata.reports.star import FACT
 from skystrata.schema import TASK_LIMIT_SECONDS
-from skystrata.sources.append_tables import AppendTable
 from skystrata.sources.exports import read_export_lines
 from skystrata.sources.hub import open_hub
-from skystrata.sources.versioned_tables import TableSet, VersionedTable
 from skystrata.streaming import flights, resends, traffic
+from skystrata.tables.append import AppendTable
+from skystrata.tables.versioned import TableSet
 
 # Each updates a view from the message stream, given its folder and the flights in Silver, and returns its rows.
 _LIVE_VIEWS = {
@@ -102,9 +103,9 @@ def reports(spark: SparkSession, root: str) -> None:
     option("--files", "the number of files to write", type=int, required=True),
 )
 def cluster(spark: SparkSession, root: str, columns: Sequence[str], files: int) -> None:
-    """Rewrite the fact as ROOT/clustered_fact, so that filters on any of the columns skip most files."""
-    fact = Lakehouse(spark, root).gold.table(FACT)
-    cluster_fact(fact, VersionedTable(spark, f"{root}/clustered_fact"), columns, files).orderBy("file_no").show(files)
+    """Rewrite Gold's fact so that filters on any of the columns skip most files."""
+    star = Lakehouse(spark, root).gold
+    cluster_fact(star.table(FACT), star, columns, files).orderBy("file_no").show(files)
 
 
 @commands.add(ROOT)

@@ -12,7 +12,7 @@ from skystrata.plans.lakehouse import Lakehouse
 from skystrata.plans.repair import airport_codes, repair_quarantine
 from skystrata.schema import FIELD_TYPES, Field
 from skystrata.sources.hub import open_hub
-from skystrata.sources.versioned_tables import TableSet, VersionedTable
+from skystrata.tables.versioned import TableSet, VersionedTable
 
 _SINCE = option("--since", "leave out the messages enqueued before this time", type=moment)
 

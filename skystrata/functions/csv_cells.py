@@ -4,56 +4,54 @@ Spark's CSV reader wants one schema for all files, cannot tell an empty cell fro
 surplus cells. Events have to preserve all three, so lines are split here.
 """
 
+import json
+
 from skystrata.functions.sql import quoted
 from skystrata.schema import ROW_NUMBER
 
-_SURPLUS_MEMBER = quoted("null")
-_ROW_NUMBER_MEMBER = quoted(ROW_NUMBER.source)
+_SURPLUS_NAME = quoted(json.dumps("null"))
+_ROW_NUMBER_NAME = quoted(json.dumps(ROW_NUMBER.source))
 
 # One RFC 4180 cell and its comma; the group leaves out enclosing quotes. Possessive quantifiers keep the
 # match linear and off the stack, so lines of megabytes are safe.
 _QUOTED = r'(?<=")[^"]*+(?:""[^"]*+)*+(?=",)'
 _BARE = r'(?<!")[^,]*+'
 _CELL = quoted(f'"?({_QUOTED}|{_BARE})"?,')
+_WITHOUT_BACKSLASH_OR_CONTROL = quoted(r"^[^\\\x00-\x1f]*+\z")
 
 
-def split_cells(line: str) -> str:
-    """The unquoted cells of a line."""
+def json_cells(line: str) -> str:
+    """The cells of a line, each as a JSON string. Most lines need no escaping, and skip the encoder."""
     cells = f"regexp_extract_all({line} || ',', {_CELL}, 1)"
-    return f"""if(contains({line}, '""'), transform({cells}, cell -> replace(cell, '""', '"')), {cells})"""
+    is_plain = f"""NOT contains({line}, '""') AND {line} RLIKE {_WITHOUT_BACKSLASH_OR_CONTROL}"""
+    enclosed = """concat('"', cell, '"')"""
+    encoded = """btrim(to_json(array(replace(cell, '""', '"'))), '[]')"""
+    return f"if({is_plain}, transform({cells}, cell -> {enclosed}), transform({cells}, cell -> {encoded}))"
 
 
-def header_members(names: str) -> str:
-    """Pairs of ``name`` and cell ``place`` for a header's names; of a repeated name the last counts."""
-    later_names = f"slice({names}, member.place + 2, size({names}))"
-    return f"""filter(
-        transform({names}, (name, place) -> named_struct('name', name, 'place', place)),
-        member -> member.name != {_ROW_NUMBER_MEMBER} AND NOT array_contains({later_names}, member.name)
-    )"""
+def member_names(header_cells: str) -> str:
+    """A header's ``json_cells``, with null for each name that a later column or the row number overrides."""
+    later_names = f"array_append(slice({header_cells}, place + 2, size({header_cells})), {_ROW_NUMBER_NAME})"
+    return f"transform({header_cells}, (name, place) -> if(array_contains({later_names}, name), NULL, name))"
 
 
-def event_json(cells: str, members: str, width: str, row_num: str) -> str:
-    """A record as a JSON object, given the ``members`` of a header of ``width`` cells.
+def event_json(names: str, cells: str, row_num: str) -> str:
+    """A record's ``json_cells`` as a JSON object under its header's ``member_names``.
 
     Missing cells become explicit nulls, and surplus cells one list named "null".
     """
-    has_surplus = f"size({cells}) > {width}"
-    surplus = f"if({has_surplus}, slice({cells}, {width} + 1, size({cells})), NULL)"
-    kept = f"if({has_surplus}, filter({members}, member -> member.name != {_SURPLUS_MEMBER}), {members})"
-    texts = f"to_json(map_from_arrays({kept}.name, transform({kept}.place, place -> get({cells}, place))))"
-    others = f"""to_json(
-        named_struct({_SURPLUS_MEMBER}, {surplus}, {_ROW_NUMBER_MEMBER}, {row_num}),
-        map('ignoreNullFields', 'true')
+    has_surplus = f"size({cells}) > size({names})"
+    surplus = f"array_join(slice({cells}, size({names}) + 1, size({cells})), ',')"
+    free_names = f"if({has_surplus}, transform({names}, name -> if(name = {_SURPLUS_NAME}, NULL, name)), {names})"
+    members = f"""concat_ws(
+        ',',
+        zip_with({free_names}, {cells}, (name, cell) -> concat(name, ':', coalesce(cell, 'null'))),
+        if({has_surplus}, concat({_SURPLUS_NAME}, ':[', {surplus}, ']'), NULL),
+        concat({_ROW_NUMBER_NAME}, ':', {row_num})
     )"""
-    both = f"concat_ws(',', if(size({kept}) > 0, {_inside(texts)}, NULL), {_inside(others)})"
-    return f"'{{' || {both} || '}}'"
+    return f"concat('{{', {members}, '}}')"
 
 
 def event_bytes_at_most(line_bytes: str, header_bytes: str) -> str:
     """An upper bound on the size of ``event_json``: no input byte turns into more than eight."""
     return f"(8L * {line_bytes} + 8L * {header_bytes} + 64)"
-
-
-def _inside(json_object: str) -> str:
-    """The members of a JSON object that holds no other object, without its braces."""
-    return f"btrim({json_object}, '{{}}')"

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from skystrata.functions.sql import by_name
 from skystrata.monitoring.quality import feed_volumes
 from skystrata.operators.days import with_every_day
-from skystrata.sources.scratch import materialize
+from skystrata.runtime.scratch import materialize
 
 _FEED = "op_unique_carrier"
 _CHANCE_SPREAD = 0.5

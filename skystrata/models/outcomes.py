@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from skystrata.functions.flights import HAS_KNOWN_DELAY, IS_CANCELLED, IS_FLOWN, IS_LATE, ROUTE_LABEL
 from skystrata.functions.sql import named
+from skystrata.runtime.filesystem import Location
+from skystrata.runtime.scratch import materialize
 from skystrata.schema import BIGINT, DOUBLE, TEXT, TIMESTAMP, schema_of
-from skystrata.sources.append_tables import Journal
-from skystrata.sources.filesystem import Location
-from skystrata.sources.scratch import materialize
+from skystrata.tables.append import Journal
 
 # Everything that a model may know of a flight. None of it depends on how the flight went.
 CATEGORIES = {

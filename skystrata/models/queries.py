@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from skystrata.functions.flights import IS_LATE
 from skystrata.models import ingest_volume, route_clusters
 from skystrata.models.outcomes import CANCELLATION, LATE_DEPARTURE, StoredModel
+from skystrata.runtime.scratch import scratch_folder
 from skystrata.schema import BUSINESS_KEY
 from skystrata.sources.datasets import BRONZE_EVENTS, SILVER_FLIGHTS
-from skystrata.sources.scratch import scratch_folder
+from skystrata.tables.versioned import TableSet
 
 logger = logging.getLogger(__name__)
 
@@ -28,10 +29,10 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_performance_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four cohorts of routes by distance, delay, punctuality and cancellations."""
-    clustered = route_clusters.cluster_routes(SILVER_FLIGHTS.read(spark, data_dir))
-    for cluster in route_clusters.describe_clusters(clustered).collect():
-        logger.info("%s", cluster.asDict())
-    return clustered
+    stored = TableSet(spark, scratch_folder(spark))
+    route_clusters.publish_clusters(SILVER_FLIGHTS.read(spark, data_dir), stored)
+    logger.info("centres and sizes: %s", stored.table("cluster_centres").collect())
+    return stored.table("route_clusters")
 
 
 def ingest_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame
 from skystrata.functions.flights import FLOWN_DELAY, IS_CANCELLED, IS_ON_TIME
 from skystrata.functions.sql import named
 from skystrata.operators.kmeans import with_clusters
+from skystrata.runtime.scratch import materialize
 from skystrata.schema import ROUTE
-from skystrata.sources.scratch import materialize
+from skystrata.tables.versioned import TableSet
 
 FEATURES = ("avg_delay", "on_time_share", "cancelled_share", "avg_distance")
 
@@ -33,3 +34,9 @@ def describe_clusters(clustered: DataFrame) -> DataFrame:
     """Each cluster's number of routes, and its centre in the features' own units."""
     centre = {name: f"avg({name})" for name in FEATURES}
     return clustered.groupBy("cluster_id").agg(*named(routes="count(*)", **centre))
+
+
+def publish_clusters(flights: DataFrame, target: TableSet, clusters: int = 4) -> None:
+    """Store 'route_clusters', with each route's cluster, and 'cluster_centres', which describes the clusters."""
+    clustered = cluster_routes(flights, clusters)
+    target.build({"route_clusters": lambda: clustered, "cluster_centres": lambda: describe_clusters(clustered)})

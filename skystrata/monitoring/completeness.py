@@ -10,13 +10,14 @@ from skystrata.functions.flights import FLOWN_DELAY
 from skystrata.functions.ratios import percent
 from skystrata.functions.sql import listed, named, text_array
 from skystrata.functions.times import ENQUEUE_DATE, instant, scheduled_date, seconds_between, utc_date
-from skystrata.operators.events import IS_USABLE, usable_flights, with_computed_once
+from skystrata.operators.columns import with_computed_once
+from skystrata.operators.events import IS_USABLE, usable_flights
 from skystrata.operators.expectations import IS_VALID
 from skystrata.operators.joins import Lookup, null_safe_join
 from skystrata.operators.newest import group_by_key
-from skystrata.operators.ordered import OrderedGroups
+from skystrata.operators.ordered import OrderedGroups, previous
+from skystrata.runtime.scratch import materialize
 from skystrata.schema import BRONZE_RECENCY, BUSINESS_KEY, KEY_FIELDS, LINEAGE, MESSAGE_ID, RECENCY, fields_named
-from skystrata.sources.scratch import materialize
 
 _PARTITION = "eh_partition_id"
 
@@ -99,7 +100,7 @@ def offset_gaps(*layers: DataFrame) -> DataFrame:
     present = "filter(sequence(base, base + 63), (candidate, bit) -> getbit(bits, bit) = 1)"
     gaps = (
         OrderedGroups.of(words, [_PARTITION], ["base"])
-        .previous(last_before="base + (length(bin(bits)) - 1)")
+        .scan(last_before=previous("base + (length(bin(bits)) - 1)"))
         .rows()
         .where("bit_count(bits) < 64 OR last_before + 1 < base")
         .selectExpr(_PARTITION, "last_before", f"{present} AS present")

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 from skystrata.functions.numerals import is_blank, is_mismatch
 from skystrata.functions.sql import listed, named, quoted, text_array
 from skystrata.functions.times import ENQUEUE_DATE, INGEST_DATE
-from skystrata.operators.events import parse_messages, with_computed_once
+from skystrata.operators.columns import with_computed_once
+from skystrata.operators.events import parse_messages
 from skystrata.operators.newest import most_frequent
+from skystrata.runtime.scratch import materialize
 from skystrata.schema import LINEAGE, MESSAGE_ID, REQUIRED_FIELDS, ROW_NUMBER, SOURCE_FIELDS, TEXT, Field
-from skystrata.sources.scratch import materialize
 
 NO_DRIFT, ADDITIVE, BREAKING = "none", "additive", "breaking"
 

@@ -7,9 +7,9 @@ from skystrata.functions.sql import fingerprint_of, listed, named
 from skystrata.functions.times import INGEST_DATE
 from skystrata.operators.events import usable_flights
 from skystrata.operators.joins import Lookup
-from skystrata.operators.ordered import OrderedGroups
+from skystrata.operators.ordered import OrderedGroups, following, previous, running_sum
+from skystrata.runtime.scratch import materialize
 from skystrata.schema import BRONZE_RECENCY, BUSINESS_KEY, KEY_FIELDS, MESSAGE_ID, SOURCE_FIELDS
-from skystrata.sources.scratch import materialize
 
 # 2 ** 15 registers give a standard error of about 0.6 percent.
 _SKETCH_SIZE_LOG2 = 15
@@ -32,10 +32,9 @@ def flight_version_history(events: DataFrame) -> DataFrame:
     """Each flight's versions with the time each was in force. An unchanged resend opens none."""
     return (
         OrderedGroups.of(_versions(events), BUSINESS_KEY, BRONZE_RECENCY, ignore_copies=True)
-        .previous(content_before="content")
+        .scan(content_before=previous("content"))
         .where("content IS DISTINCT FROM content_before")
-        .running_sum(version_no="1")
-        .following(valid_to="eh_enqueued_time")
+        .scan(version_no=running_sum("1"), valid_to=following("eh_enqueued_time"))
         .rows()
         .selectExpr(
             *BUSINESS_KEY,

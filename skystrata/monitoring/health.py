@@ -15,7 +15,7 @@ from skystrata.monitoring.runs import is_success_of
 from skystrata.operators.events import usable_flights
 from skystrata.operators.expectations import IS_VALID
 from skystrata.schema import BUSINESS_KEY, GOLD_TASK, KEY_FIELDS, SILVER_TASK, TASKS
-from skystrata.sources.versioned_tables import VersionedTable
+from skystrata.tables.versioned import VersionedTable
 
 # Conditions on the state at the end of a day. One that is null, for lack of rows to judge by, fails.
 CHECKS = {

@@ -5,9 +5,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skystrata.monitoring import capacity, completeness, drift, duplicates, health, quality, runs
+from skystrata.runtime.scratch import scratch_folder
 from skystrata.sources.datasets import BRONZE_EVENTS, CSV_LINES, HUB_LINEAGE, HUB_MESSAGES, SILVER_FLIGHTS, TASK_RUNS
-from skystrata.sources.scratch import scratch_folder
-from skystrata.sources.versioned_tables import VersionedTable
+from skystrata.tables.versioned import VersionedTable
 
 
 def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:

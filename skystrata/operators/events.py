@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType
 
 from skystrata.functions.numerals import typed
 from skystrata.functions.sql import listed, quoted
+from skystrata.operators.columns import with_computed_once
 from skystrata.operators.expectations import IS_VALID
 from skystrata.schema import (
     BOOLEAN,
@@ -31,11 +32,6 @@ _STRICT_JSON = """map(
 )"""
 
 
-def with_computed_once(rows: DataFrame, name: str, value: str) -> DataFrame:
-    """Add a costly column that Catalyst must not copy into the filters and lambdas that use it."""
-    return rows.selectExpr("*", f"explode(array({value})) AS {name}")
-
-
 def with_members(messages: DataFrame, fields: Sequence[Field], keep: Sequence[str] = LINEAGE) -> DataFrame:
     """Parse each payload once, adding ``readable`` and the members that ``field_text`` reads.
 

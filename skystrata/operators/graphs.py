@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from skystrata.functions.sql import named
 from skystrata.operators.joins import Lookup
-from skystrata.settings import GRAPH_BLOCK_EDGES
-from skystrata.sources.scratch import materialize
+from skystrata.runtime.scratch import materialize
+from skystrata.runtime.settings import GRAPH_BLOCK_EDGES
 
 Settle = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 

@@ -10,8 +10,8 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 from skystrata.functions.sql import hash_of, named
 from skystrata.functions.times import utc_day_number
 from skystrata.operators.skew import find_hot_keys
-from skystrata.settings import BROADCAST_BYTES
-from skystrata.sources.scratch import materialize
+from skystrata.runtime.scratch import materialize
+from skystrata.runtime.settings import BROADCAST_BYTES
 
 _MAX_SALTS = 4_096
 _STREAM_SALTS = 32

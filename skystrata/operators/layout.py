@@ -22,10 +22,10 @@ def cluster(rows: DataFrame, columns: Sequence[str], files: int, key: Sequence[s
     """
     *banded, last = columns
     bands = max(1, round(files ** (1 / len(columns))))
-    spread = F.xxhash64(*key)
-    sample = rows.orderBy(spread).select(*banded).limit(_SAMPLE_ROWS).collect() if banded else []
+    fraction = _SAMPLE_ROWS / max(rows.count(), _SAMPLE_ROWS)
+    sample = rows.select(*banded).sample(fraction, seed=1).collect() if banded else []
     tile = [_band(name, [row[name] for row in sample], bands) for name in banded]
-    return rows.repartitionByRange(files, *tile, last, spread).sortWithinPartitions(last, *banded)
+    return rows.repartitionByRange(files, *tile, last, F.xxhash64(*key)).sortWithinPartitions(last, *banded)
 
 
 def file_ranges(stored: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -1,13 +1,15 @@
 """Window functions over ordered groups, for groups that may be too large for one task.
 
-A plain window sends each group to one task. Here, groups found to be hot are range-partitioned into blocks
-of consecutive rows instead. Each block gets its own window, plus one carried value that sums up the other
-blocks of its group. All other groups take the plain window. Results are exact either way; the sample that
-finds hot groups only chooses the plan.
+A plain window sends each group to one task. Here, groups found to be hot are range-partitioned into blocks of
+consecutive rows instead. Each block gets its own window, plus one carried value that sums up the other blocks of
+its group. All other groups take the plain window. Results are exact either way; the sample that finds hot groups
+only chooses the plan.
+
+    OrderedGroups.of(legs, key=["tail_num"], order=["crs_dep_time"]).scan(leg_no=running_sum("1")).rows()
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
@@ -17,39 +19,55 @@ from pyspark.sql import functions as F
 from skystrata.functions.sql import by_name, hash_of, listed, named
 from skystrata.operators.joins import Lookup
 from skystrata.operators.skew import find_hot_keys
-from skystrata.sources.scratch import materialize
+from skystrata.runtime.scratch import materialize
 
 _BLOCK = "_block"
 _MAX_BLOCKS = 50_000
 
 
-class _Scan(NamedTuple):
-    """How to compute a window function block by block, as SQL templates.
+class Scan(NamedTuple):
+    """A window function of ``value``, and how to compute it block by block, as SQL templates.
 
-    ``within`` is the function itself. ``summary`` reduces a block to one value, ``carry`` turns the
-    summaries of a group into what each block needs, and ``combined`` adds that to ``within``.
+    ``within`` is the function itself. ``summary`` reduces a block to one value, ``carry`` turns the summaries of a
+    group into what each block needs, and ``combined`` adds that to ``within``.
     """
 
+    value: str
     within: str
     summary: str
     carry: str
-    combined: str
+    combined: str = "coalesce({within}, {carry})"
+
+
+def running_sum(value: str) -> Scan:
+    """The sum over the group up to and including the row; nulls add nothing."""
+    return Scan(
+        value,
+        within="sum(coalesce({value}, 0)) OVER ({window} ROWS UNBOUNDED PRECEDING)",
+        summary="sum({value})",
+        carry="sum({value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
+        combined="{within} + coalesce({carry}, 0)",
+    )
 
 
-def _nearest(neighbour: str, outermost: str) -> _Scan:
-    within = neighbour + "({value}) IGNORE NULLS OVER ({window})"
-    summary = outermost + "({value}, struct({order})) FILTER (WHERE {value} IS NOT NULL)"
-    return _Scan(within, summary, carry=within, combined="coalesce({within}, {carry})")
+def previous(value: str) -> Scan:
+    """The value in the nearest earlier row where it is not null."""
+    before = "lag({value}) IGNORE NULLS OVER ({window})"
+    last = "max_by({value}, struct({order})) FILTER (WHERE {value} IS NOT NULL)"
+    return Scan(value, within=before, summary=last, carry=before)
 
 
-_PREVIOUS = _nearest("lag", "max_by")
-_FOLLOWING = _nearest("lead", "min_by")
-_RUNNING_SUM = _Scan(
-    within="sum(coalesce({value}, 0)) OVER ({window} ROWS UNBOUNDED PRECEDING)",
-    summary="sum({value})",
-    carry="sum({value}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)",
-    combined="{within} + coalesce({carry}, 0)",
-)
+def following(value: str) -> Scan:
+    """The value in the nearest later row where it is not null."""
+    after = "lead({value}) IGNORE NULLS OVER ({window})"
+    first = "min_by({value}, struct({order})) FILTER (WHERE {value} IS NOT NULL)"
+    return Scan(value, within=after, summary=first, carry=after)
+
+
+def filled_forward(value: str) -> Scan:
+    """The value itself, or the ``previous`` one where it is null."""
+    scan = previous(value)
+    return scan._replace(within=f"coalesce({{value}}, {scan.within})")
 
 
 @dataclass(frozen=True)
@@ -65,15 +83,16 @@ class OrderedGroups:
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], ignore_copies: bool = False) -> Self:
         """Find the hot groups of ``rows``, which are read more than once and should be cheap to read.
 
-        ``order`` must tell the rows of a group apart. Exact copies cannot be split into blocks, so a caller
-        to whom they make no difference sets ``ignore_copies``, and hot groups lose them.
+        ``order`` must tell the rows of a group apart. Exact copies cannot be split into blocks, so a caller to whom
+        they make no difference sets ``ignore_copies``, and hot groups lose them.
         """
         hot = None
         if hot_keys := find_hot_keys(rows, key):
             hot, rows = rows.where(hot_keys.include(key)), rows.where(f"NOT {hot_keys.include(key)}")
             blocks = min(math.ceil(2 * sum(hot_keys.tasks.values())), _MAX_BLOCKS)
             hot = (hot.distinct() if ignore_copies else hot).repartitionByRange(blocks, *key, *order)
-            hot = materialize(hot.withColumn(_BLOCK, F.spark_partition_id()))
+            # The ranges come from a sample, so they are fixed by a checkpoint before anything relies on them.
+            hot = materialize(hot.withColumn(_BLOCK, F.spark_partition_id())).repartitionById(blocks, _BLOCK)
         return cls(key, order, rows.repartition(*key) if key else rows, hot)
 
     def rows(self) -> DataFrame:
@@ -86,38 +105,22 @@ class OrderedGroups:
     def where(self, condition: str) -> Self:
         return self._transform(lambda rows: rows.where(condition))
 
-    def running_sum(self, **values: str) -> Self:
-        """Add each value's sum over the group up to and including the row; nulls add nothing."""
-        return self.with_columns(**values)._scan(_RUNNING_SUM, list(values))
-
-    def previous(self, **values: str) -> Self:
-        """Add each value as it is in the nearest earlier row where it is not null."""
-        return self.with_columns(**values)._scan(_PREVIOUS, list(values))
-
-    def following(self, **values: str) -> Self:
-        """Add each value as it is in the nearest later row where it is not null."""
-        return self.with_columns(**values)._scan(_FOLLOWING, list(values))
-
-    def fill_forward(self, **values: str) -> Self:
-        """Add each value, taking it from ``previous`` where it is null."""
-        filled = {name: f"coalesce({value}, {name})" for name, value in values.items()}
-        return self.previous(**values).with_columns(**filled)
+    def scan(self, **scans: Scan) -> Self:
+        """Add the result of each scan under its name. They share one pass, so none can use another's result."""
+        groups = self.with_columns(**{name: scan.value for name, scan in scans.items()})
+        # Sorting by a hash first settles nearly every comparison with one number.
+        window = _window([hash_of(self.key), *self.key] if self.key else [], self.order)
+        results = {name: scan.within.format(value=name, window=window) for name, scan in scans.items()}
+        hot = None if self._hot is None else groups._scan_blocks(scans)
+        return replace(self, _ordinary=groups._ordinary.withColumns(by_name(**results)), _hot=hot)
 
     def _transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         return replace(self, _ordinary=step(self._ordinary), _hot=None if self._hot is None else step(self._hot))
 
-    def _scan(self, scan: _Scan, names: list[str]) -> Self:
-        # Sorting by a hash first settles nearly every comparison with one number.
-        hashed_key = [hash_of(self.key), *self.key] if self.key else []
-        window = _window(hashed_key, self.order)
-        results = {name: scan.within.format(value=name, window=window) for name in names}
-        hot = None if self._hot is None else self._scan_blocks(scan, names)
-        return replace(self, _ordinary=self._ordinary.withColumns(by_name(**results)), _hot=hot)
-
-    def _scan_blocks(self, scan: _Scan, names: list[str]) -> DataFrame:
+    def _scan_blocks(self, scans: Mapping[str, Scan]) -> DataFrame:
         block = [_BLOCK, *self.key]
         summaries, carries, results = {}, {}, {}
-        for name in names:
+        for name, scan in scans.items():
             within = scan.within.format(value=name, window=_window(block, self.order))
             summaries[name] = scan.summary.format(value=name, order=listed(self.order))
             carries[f"_carried_{name}"] = scan.carry.format(value=name, window=_window(self.key, [_BLOCK]))

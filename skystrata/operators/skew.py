@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skystrata.functions.sql import hash_of, listed
-from skystrata.settings import HOT_KEY_ROWS
+from skystrata.runtime.settings import HOT_KEY_ROWS
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 # A key that is not among this many largest ones holds less than 0.05 percent of the rows.

@@ -10,11 +10,11 @@ from skystrata.functions.sql import named
 from skystrata.operators.events import parse_messages
 from skystrata.operators.expectations import BRONZE_EXPECTATIONS, Expectations
 from skystrata.operators.joins import Lookup
+from skystrata.runtime.session import run_together
+from skystrata.runtime.streams import drain
 from skystrata.schema import BIGINT, EVENT_FIELDS, TEXT, TIMESTAMP, Field, schema_of
-from skystrata.session import run_together
-from skystrata.sources.append_tables import AppendTable, Journal
-from skystrata.sources.versioned_tables import VersionedTable
-from skystrata.streaming.runner import drain
+from skystrata.tables.append import AppendTable, Journal
+from skystrata.tables.versioned import VersionedTable
 
 ALL_RULES = "all_rules"
 _METRIC_SCHEMA = schema_of(batch_name=TEXT, rule_name=TEXT, passed=BIGINT, failed=BIGINT)

@@ -21,9 +21,9 @@ from skystrata.operators.events import usable_flights
 from skystrata.operators.joins import null_safe_join
 from skystrata.plans import bronze
 from skystrata.plans.bronze import ReconciliationError
-from skystrata.plans.gold import FACT
 from skystrata.plans.lakehouse import Lakehouse, table_totals
 from skystrata.plans.publish import REJECT_SCHEMA, Exports, publish
+from skystrata.reports.star import FACT
 from skystrata.schema import (
     BRONZE_SCHEMA,
     BRONZE_TASK,
@@ -36,8 +36,8 @@ from skystrata.schema import (
     SOURCE_FIELDS,
     TEXT,
 )
-from skystrata.sources.append_tables import AppendTable
 from skystrata.sources.hub import FolderHub
+from skystrata.tables.append import AppendTable
 
 # Each probe's tag, and the required fields that it leaves null.
 PROBES = {

@@ -11,13 +11,13 @@ from skystrata.functions.sql import quoted
 from skystrata.functions.times import ENQUEUE_DATE
 from skystrata.monitoring import drift
 from skystrata.operators.events import field_text, message_flights, with_members
-from skystrata.operators.merge import MergeReport
 from skystrata.plans.gold import refresh_star
 from skystrata.plans.silver import SilverTable
+from skystrata.runtime.scratch import materialize
+from skystrata.runtime.session import run_together
 from skystrata.schema import RECENCY, REQUIRED_FIELDS, Field, silver_schema
-from skystrata.session import run_together
-from skystrata.sources.scratch import materialize
-from skystrata.sources.versioned_tables import TableSet
+from skystrata.tables.keyed import MergeReport
+from skystrata.tables.versioned import TableSet
 
 logger = logging.getLogger(__name__)
 

@@ -1,68 +1,26 @@
-"""Gold: the star schema, the daily route mart and the stored reports."""
+"""Gold: publishing the star schema, the daily route mart and the stored reports."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skystrata.functions.flights import FLOWN_DELAY, IS_CANCELLED
-from skystrata.functions.sql import listed, named
-from skystrata.functions.times import day_name
 from skystrata.operators import layout
-from skystrata.operators.joins import Lookup
-from skystrata.operators.merge import KeyedTable, refresh_aggregate
-from skystrata.operators.newest import group_by_key, most_frequent
 from skystrata.reports.pack import REPORT_PACK
-from skystrata.schema import BIGINT, BUSINESS_KEY, FACT_COLUMNS, RECENCY, ROUTE, SILVER_SCHEMA, schema_of
-from skystrata.session import run_together
-from skystrata.sources.versioned_tables import TableSet, VersionedTable
-
-FACT = "fact_flights"
-DATE = ("month_num", "day_of_month")
-ROUTE_DAY = (*ROUTE, *DATE)
-
-_BOTH_AIRPORTS = [f"{end}_{part}" for end in ("origin", "dest") for part in ("code", "airport_id", "city_name")]
-
-
-def fact_flights(flights: DataFrame) -> DataFrame:
-    """Every flight with the columns that reports need and any that Silver has adopted since."""
-    adopted = [name for name in flights.columns if name not in SILVER_SCHEMA.names]
-    return flights.selectExpr(*FACT_COLUMNS, *adopted)
-
-
-def dim_carrier(flights: DataFrame) -> DataFrame:
-    """The distinct carrier codes; a flight without one gives no row."""
-    return flights.select("carrier_code").dropna().distinct()
-
-
-def airport_mentions(flights: DataFrame, *keep: str) -> DataFrame:
-    """Both ends of each flight as ``airport_code``, ``airport_id`` and ``city_name``."""
-    return flights.selectExpr(f"stack(2, {listed(_BOTH_AIRPORTS)}) AS (airport_code, airport_id, city_name)", *keep)
-
-
-def dim_airport(flights: DataFrame) -> DataFrame:
-    """Each airport code with the id and the non-empty city name it was last mentioned with."""
-    routes = group_by_key(flights, _BOTH_AIRPORTS).agg(*named(recency=f"max(struct({listed(RECENCY)}))"))
-    latest = named(
-        airport_id="max_by(airport_id, struct(recency, airport_id)) FILTER (WHERE airport_id IS NOT NULL)",
-        city_name="max_by(city_name, struct(recency, city_name)) FILTER (WHERE city_name != '')",
-    )
-    return airport_mentions(routes, "recency").groupBy("airport_code").agg(*latest)
-
-
-def dim_date(flights: DataFrame) -> DataFrame:
-    """Each month and day that has flights, with the weekday that most of them carry.
-
-    Flights have no year, so the weekday cannot be computed and impossible dates stay.
-    """
-    return (
-        flights.where("day_of_month IS NOT NULL")
-        .groupBy(*DATE, *named(weekday="if(day_of_week BETWEEN 1 AND 7, day_of_week, NULL)"))
-        .count()
-        .groupBy(*DATE)
-        .agg(*named(day_of_week=most_frequent("weekday", "count")))
-        .selectExpr("*", f"{day_name('day_of_week')} AS day_name")
-    )
+from skystrata.reports.star import (
+    DATE,
+    FACT,
+    ROUTE_DAY,
+    daily_route_totals,
+    dim_airport,
+    dim_carrier,
+    dim_date,
+    fact_flights,
+)
+from skystrata.runtime.session import run_together
+from skystrata.schema import BIGINT, BUSINESS_KEY, ROUTE, SILVER_SCHEMA, schema_of
+from skystrata.tables.keyed import KeyedTable, refresh_aggregate
+from skystrata.tables.versioned import TableSet
 
 
 def refresh_star(silver: KeyedTable, gold: TableSet) -> None:
@@ -81,27 +39,6 @@ def refresh_star(silver: KeyedTable, gold: TableSet) -> None:
     gold.register_views()
 
 
-def described_flights(star: Mapping[str, DataFrame]) -> DataFrame:
-    """The fact with ``origin_city``, ``dest_city`` and ``day_name`` from its dimensions."""
-    cities = Lookup(star["dim_airport"].select("airport_code", "city_name"), ["airport_code"])
-    flights = star[FACT]
-    for end in ("origin", "dest"):
-        flights = cities.join(flights, "left", on=[f"{end}_code"])
-        flights = flights.withColumnRenamed("city_name", f"{end}_city")
-    return Lookup(star["dim_date"].select(*DATE, "day_name"), DATE).join(flights, "left")
-
-
-def daily_route_totals(flights: DataFrame) -> DataFrame:
-    """Flights, cancellations and the flown flights' delay minutes per route and day."""
-    return flights.groupBy(*ROUTE_DAY).agg(
-        *named(
-            flights="count(*)",
-            cancelled_flights=f"count_if({IS_CANCELLED})",
-            delay_minutes=f"coalesce(sum({FLOWN_DELAY}), 0)",
-        )
-    )
-
-
 def route_mart(spark: SparkSession, path: str) -> KeyedTable:
     """The table that holds ``daily_route_totals``."""
     groups = (SILVER_SCHEMA[name] for name in ROUTE_DAY)
@@ -128,7 +65,12 @@ def publish_reports(fact: DataFrame, target: TableSet) -> DataFrame:
     return reduce(DataFrame.unionByName, summaries)
 
 
-def cluster_fact(fact: DataFrame, target: VersionedTable, columns: Sequence[str], files: int) -> DataFrame:
-    """Rewrite the fact as ``files`` files clustered by ``columns``; return each file's ranges."""
-    version = target.replace(layout.cluster(fact, columns, files, BUSINESS_KEY))
-    return layout.file_ranges(target.read(version), columns)
+def cluster_fact(fact: DataFrame, gold: TableSet, columns: Sequence[str], files: int) -> DataFrame:
+    """Republish Gold with ``fact`` in ``files`` files clustered by ``columns``; return each file's ranges.
+
+    Readers keep the old layout until the new one is complete.
+    """
+    tables = gold.read() | {FACT: layout.cluster(fact, columns, files, BUSINESS_KEY)}
+    with gold.release(**gold.version().notes) as write:
+        run_together(gold.spark, *(partial(write, name, rows) for name, rows in tables.items()))
+    return layout.file_ranges(gold.table(FACT), columns)

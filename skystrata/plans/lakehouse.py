@@ -14,9 +14,12 @@ from skystrata.functions.sql import named
 from skystrata.functions.times import instant
 from skystrata.operators.events import parse_messages
 from skystrata.plans.bronze import Router, capture
-from skystrata.plans.gold import FACT, refresh_star
+from skystrata.plans.gold import refresh_star
 from skystrata.plans.silver import SilverTable, merge_stream
 from skystrata.plans.workflow import Workflow
+from skystrata.reports.star import FACT
+from skystrata.runtime.scratch import materialize
+from skystrata.runtime.streams import drain
 from skystrata.schema import (
     BRONZE_LINEAGE,
     BRONZE_TASK,
@@ -30,10 +33,8 @@ from skystrata.schema import (
     event_schema,
     raw_bronze_schema,
 )
-from skystrata.sources.append_tables import AppendTable
-from skystrata.sources.scratch import materialize
-from skystrata.sources.versioned_tables import TableSet
-from skystrata.streaming.runner import drain
+from skystrata.tables.append import AppendTable
+from skystrata.tables.versioned import TableSet
 
 logger = logging.getLogger(__name__)
 

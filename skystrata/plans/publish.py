@@ -4,15 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 
-from skystrata.functions.csv_cells import event_bytes_at_most, event_json, header_members, split_cells
+from skystrata.functions.csv_cells import event_bytes_at_most, event_json, json_cells, member_names
 from skystrata.functions.sql import named
-from skystrata.operators.events import with_computed_once
+from skystrata.operators.columns import with_computed_once
 from skystrata.operators.joins import Lookup
-from skystrata.operators.ordered import OrderedGroups
+from skystrata.operators.ordered import OrderedGroups, filled_forward, previous, running_sum
+from skystrata.runtime.scratch import materialize
+from skystrata.runtime.session import run_together
 from skystrata.schema import BIGINT, TEXT, schema_of
-from skystrata.sources.append_tables import AppendTable
 from skystrata.sources.hub import Hub
-from skystrata.sources.scratch import materialize
+from skystrata.tables.append import AppendTable
 
 MAX_EVENT_BYTES = 1_048_576
 REJECT_SCHEMA = schema_of(file_id=BIGINT, file_path=TEXT, row_num=BIGINT, reason=TEXT)
@@ -71,8 +72,8 @@ class Exports:
             .selectExpr("*", "last_sequence - later_lines AS sequence")
             .selectExpr("*", "sequence - records_before_file + 1 AS row_num")
         )
-        split = with_computed_once(records, "cells", split_cells("line_text"))
-        events = with_computed_once(split, "payload", event_json("cells", "members", "width", "row_num"))
+        split = with_computed_once(records, "cells", json_cells("line_text"))
+        events = with_computed_once(split, "payload", event_json("names", "cells", "row_num"))
         return events.select("file_id", "file_path", "row_num", "sequence", "payload")
 
 
@@ -81,9 +82,9 @@ def publish(
 ) -> PublishReport:
     """Send every record to the hub. Oversized ones go to ``rejects`` and hold up nothing else."""
     reason = f"format_string('event of %d bytes exceeds the limit of {max_event_bytes}', {_EVENT_BYTES})"
-    oversized = exports.events_larger_than(max_event_bytes)
-    failed = rejects.append(oversized.selectExpr("*", f"{reason} AS reason")).count()
-    hub.send(exports.events().where(f"{_EVENT_BYTES} <= {max_event_bytes}"))
+    oversized = exports.events_larger_than(max_event_bytes).selectExpr("*", f"{reason} AS reason")
+    sendable = exports.events().where(f"{_EVENT_BYTES} <= {max_event_bytes}")
+    failed, _ = run_together(rejects.spark, lambda: rejects.append(oversized).count(), lambda: hub.send(sendable))
     return PublishReport(published=exports.record_count - failed, failed=failed)
 
 
@@ -99,14 +100,14 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
     file_start = "struct(top.line_no, top.line_text, last_sequence - records AS records_before)"
     placed = (
         OrderedGroups.of(materialize(blocks), [], _BLOCK)
-        .previous(previous_file_id="file_id")
+        .scan(previous_file_id=previous("file_id"))
         .with_columns(opens_file="file_id IS DISTINCT FROM previous_file_id")
         .with_columns(records="filled_lines - int(opens_file AND top.line_text != '')")
-        .running_sum(last_sequence="records")
-        .fill_forward(header=f"if(opens_file, {file_start}, NULL)")
+        .scan(last_sequence=running_sum("records"))
+        .scan(header=filled_forward(f"if(opens_file, {file_start}, NULL)"))
         .rows()
     )
-    return with_computed_once(placed, "names", split_cells("header.line_text")).selectExpr(
+    return with_computed_once(placed, "header_cells", json_cells("header.line_text")).selectExpr(
         *_BLOCK,
         "top.file_path",
         "records",
@@ -115,6 +116,5 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
         "header.records_before AS records_before_file",
         "header.line_no AS header_line_no",
         "octet_length(header.line_text) AS header_bytes",
-        "size(names) AS width",
-        f"{header_members('names')} AS members",
+        f"{member_names('header_cells')} AS names",
     )

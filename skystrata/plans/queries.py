@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skystrata.operators.expectations import BRONZE_EXPECTATIONS
 from skystrata.operators.layout import FILE_NUMBER
-from skystrata.operators.merge import WRITTEN_IN
 from skystrata.plans import bronze, drills, evolution, gold, repair
 from skystrata.plans.lakehouse import Lakehouse
 from skystrata.plans.publish import REJECT_SCHEMA, Exports, publish
 from skystrata.plans.silver import SilverTable, backfill, merge_stream, rebuild
+from skystrata.reports.star import FACT, described_flights, dim_airport, dim_carrier, dim_date, fact_flights
+from skystrata.runtime.scratch import scratch_folder
 from skystrata.schema import BIGINT, BRONZE_SCHEMA, BUSINESS_KEY, INT, LINEAGE, Field, raw_bronze_schema
-from skystrata.sources.append_tables import AppendTable
 from skystrata.sources.datasets import BRONZE_EVENTS, CSV_LINES, HUB_MESSAGES, SILVER_FLIGHTS
 from skystrata.sources.hub import FolderHub
-from skystrata.sources.scratch import scratch_folder
-from skystrata.sources.versioned_tables import TableSet, VersionedTable
+from skystrata.tables.append import AppendTable
+from skystrata.tables.keyed import WRITTEN_IN
+from skystrata.tables.versioned import TableSet, VersionedTable
 
 YEAR = Field("YEAR", "flight_year", INT)
 
@@ -123,22 +124,22 @@ def gold_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star schema, and read the fact back through its dimensions."""
     star = TableSet(spark, scratch_folder(spark))
     gold.refresh_star(_existing_silver(spark, data_dir), star)
-    return gold.described_flights(star.read())
+    return described_flights(star.read())
 
 
 def gold_dim_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the carrier dimension."""
-    return _stored_dimension(spark, data_dir, gold.dim_carrier)
+    return _stored_dimension(spark, data_dir, dim_carrier)
 
 
 def gold_dim_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the airport dimension, with each airport's latest id and city name."""
-    return _stored_dimension(spark, data_dir, gold.dim_airport)
+    return _stored_dimension(spark, data_dir, dim_airport)
 
 
 def gold_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the date dimension, with one weekday per date even where flights disagree."""
-    return _stored_dimension(spark, data_dir, gold.dim_date)
+    return _stored_dimension(spark, data_dir, dim_date)
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,18 +155,18 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the ten business reports; one row per report with its size and headline figure."""
-    fact = gold.fact_flights(SILVER_FLIGHTS.read(spark, data_dir))
+    fact = fact_flights(SILVER_FLIGHTS.read(spark, data_dir))
     return gold.publish_reports(fact, TableSet(spark, scratch_folder(spark)))
 
 
 def fact_clustered_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the fact by month and origin; each flight with the number of its new file."""
-    fact = gold.fact_flights(SILVER_FLIGHTS.read(spark, data_dir))
+    fact = fact_flights(SILVER_FLIGHTS.read(spark, data_dir))
     files = max(_MIN_FACT_FILES, math.ceil(fact.count() / _FACT_ROWS_PER_FILE))
-    clustered = VersionedTable(spark, scratch_folder(spark))
-    ranges = gold.cluster_fact(fact, clustered, ["month_num", "origin_code"], files)
-    VersionedTable(spark, f"{clustered.path}/file_ranges").replace(ranges)
-    return clustered.read().selectExpr("*", f"{FILE_NUMBER} AS file_no")
+    star = TableSet(spark, scratch_folder(spark))
+    ranges = gold.cluster_fact(fact, star, ["month_num", "origin_code"], files)
+    VersionedTable(spark, f"{star.path}/file_ranges").replace(ranges)
+    return star.table(FACT).selectExpr("*", f"{FILE_NUMBER} AS file_no")
 
 
 def workflow_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

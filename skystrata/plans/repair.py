@@ -8,12 +8,12 @@ from skystrata.functions.sql import named
 from skystrata.operators.events import IS_USABLE
 from skystrata.operators.joins import Lookup, null_safe_join
 from skystrata.operators.newest import most_frequent, newest_per_key
-from skystrata.plans.gold import airport_mentions
 from skystrata.plans.silver import SilverTable
+from skystrata.reports.star import airport_mentions
+from skystrata.runtime.scratch import materialize
+from skystrata.runtime.session import run_together
 from skystrata.schema import BRONZE_RECENCY, MESSAGE_ID, fields_named
-from skystrata.session import run_together
-from skystrata.sources.scratch import materialize
-from skystrata.sources.versioned_tables import VersionedTable
+from skystrata.tables.versioned import VersionedTable
 
 _CAPTURE_ID = [*MESSAGE_ID, "ingest_ts"]
 

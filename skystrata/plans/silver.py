@@ -8,21 +8,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skystrata.functions.times import instant
 from skystrata.operators.events import message_flights, usable_flights
-from skystrata.operators.merge import KeyedTable, MergeReport, stored_key
 from skystrata.operators.newest import newest_per_key
+from skystrata.runtime.session import run_together
+from skystrata.runtime.streams import drain
 from skystrata.schema import (
     BIGINT,
     BRONZE_LINEAGE,
     BRONZE_RECENCY,
     BUSINESS_KEY,
     RECENCY,
+    ROW_NUMBER,
     SILVER_SCHEMA,
     SOURCE_FIELDS,
     Field,
+    raw_bronze_schema,
     silver_schema,
 )
-from skystrata.session import run_together
-from skystrata.streaming.runner import drain
+from skystrata.tables.keyed import KeyedTable, MergeReport, stored_key
 
 
 class SilverTable(KeyedTable):
@@ -42,8 +44,8 @@ class SilverTable(KeyedTable):
         base, columns = self.version(), silver_schema(fields)
         if lost := [column.name for column in silver_schema(self.fields) if column not in columns]:
             raise ValueError(f"the mapping drops or retypes the Silver columns {lost}")
-        if len({name.lower() for name in columns.names}) < len(columns):
-            raise ValueError("the mapping gives two Silver columns the same name")
+        _check_names(columns.names)
+        _check_names([*raw_bronze_schema([ROW_NUMBER]).names, *(field.bronze for field in fields)])
         notes = base.notes | {"fields": [field.to_json() for field in fields]}
         self._commit(replace(base, number=base.number + 1, schema=columns.jsonValue(), notes=notes))
 
@@ -93,3 +95,10 @@ def rebuild(events: DataFrame, silver: SilverTable) -> RebuildReport:
     stored = silver.read(version, event_count=BIGINT)
     written, usable = stored.selectExpr("count(*)", "coalesce(sum(event_count), 0)").first()
     return RebuildReport(read, rejected=read - usable, superseded=usable - written, written=written)
+
+
+def _check_names(names: Sequence[str]) -> None:
+    if unusable := [name for name in names if not (name.isascii() and name.isidentifier())]:
+        raise ValueError(f"{unusable} cannot be column names")
+    if len({name.lower() for name in names}) < len(names):
+        raise ValueError("the mapping gives two columns the same name")

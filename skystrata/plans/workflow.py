@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from skystrata.runtime.session import time_limit
 from skystrata.schema import (
     BIGINT,
     FAILED,
@@ -18,8 +19,7 @@ from skystrata.schema import (
     TIMESTAMP,
     schema_of,
 )
-from skystrata.session import time_limit
-from skystrata.sources.append_tables import Journal
+from skystrata.tables.append import Journal
 
 _ALERT_SCHEMA = schema_of(run_id=BIGINT, task_name=TEXT, ended_at=TIMESTAMP, error_message=TEXT)
 

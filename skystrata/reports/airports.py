@@ -7,8 +7,8 @@ from skystrata.functions.sql import named
 from skystrata.operators.graphs import hop_counts, walk_shares
 from skystrata.operators.joins import Lookup
 from skystrata.operators.newest import most_frequent
+from skystrata.runtime.scratch import materialize
 from skystrata.schema import ROUTE
-from skystrata.sources.scratch import materialize
 
 
 def airport_hub_rank(flights: DataFrame, damping: float = 0.85) -> DataFrame:

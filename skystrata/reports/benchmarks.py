@@ -11,8 +11,8 @@ from skystrata.functions.flights import FLOWN_DELAY, HAS_KNOWN_DELAY, ROUTE_LABE
 from skystrata.functions.ratios import exact, hundredths, mean_hundredths, rounded_ratio
 from skystrata.functions.sql import listed, named
 from skystrata.reports import cancellations
+from skystrata.runtime.scratch import materialize
 from skystrata.schema import ROUTE
-from skystrata.sources.scratch import materialize
 
 MIN_FLIGHTS = 30
 # Unrounded means closer than this are equal; they differ only by floating-point noise.

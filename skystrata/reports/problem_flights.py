@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame
 from skystrata.functions.flights import HAS_KNOWN_DELAY, IS_FLOWN, IS_LATE, ROUTE_LABEL
 from skystrata.functions.sql import listed, named
 from skystrata.operators.joins import Lookup
-from skystrata.operators.ordered import OrderedGroups
+from skystrata.operators.ordered import OrderedGroups, previous, running_sum
+from skystrata.runtime.scratch import materialize
 from skystrata.schema import BUSINESS_KEY, ROUTE
-from skystrata.sources.scratch import materialize
 
 _DELAY = "dep_delay_minutes"
 _SERVICE = ("carrier_code", "flight_num", *ROUTE)
@@ -37,7 +37,7 @@ def route_top_delays_ranked(flights: DataFrame, top: int = 3) -> DataFrame:
     ranked = materialize(Lookup(ranks, tie).join(flown))
     return (
         OrderedGroups.of(ranked, tie, order=[name for name in BUSINESS_KEY if name not in ROUTE])
-        .running_sum(place_in_tie="1")
+        .scan(place_in_tie=running_sum("1"))
         .rows()
         .selectExpr(*flown.columns, "int(rank) AS delay_rank", "int(rank + place_in_tie - 1) AS delay_position")
     )
@@ -53,7 +53,7 @@ def recurring_problem_flights(flights: DataFrame) -> DataFrame:
     # The late flights of one streak have the same number of punctual flights before them.
     streaks = (
         OrderedGroups.of(flown, _SERVICE, _DEPARTURE)
-        .running_sum(punctual_so_far=f"int(NOT {IS_LATE})")
+        .scan(punctual_so_far=running_sum(f"int(NOT {IS_LATE})"))
         .rows()
         .groupBy(*_SERVICE, "punctual_so_far")
         .agg(*named(flown="count(*)", late=f"count_if({IS_LATE})", worst=f"max({_DELAY})"))
@@ -85,10 +85,13 @@ def delay_cascade_roots(flights: DataFrame) -> DataFrame:
     as_root = "struct(flight_num, origin_code, crs_dep_time, leg_no, minutes_so_far)"
     return (
         OrderedGroups.of(legs, _AIRCRAFT_DAY, ["crs_dep_time", *_SERVICE])
-        .previous(inbound="struct(dest_code, arr_delay_minutes)")
-        .running_sum(leg_no="1", minutes_so_far="inherited")
+        .scan(
+            inbound=previous("struct(dest_code, arr_delay_minutes)"),
+            leg_no=running_sum("1"),
+            minutes_so_far=running_sum("inherited"),
+        )
         .with_columns(inherits="inherited > 0 AND inbound.dest_code = origin_code AND inbound.arr_delay_minutes > 0")
-        .previous(root=f"if(inherits, NULL, {as_root})")
+        .scan(root=previous(f"if(inherits, NULL, {as_root})"))
         .rows()
         .where("inherits")
         .selectExpr(

@@ -2,8 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skystrata.plans import gold
-from skystrata.reports import airports, benchmarks, cancellations, network, problem_flights, trends
+from skystrata.reports import airports, benchmarks, cancellations, network, problem_flights, star, trends
 from skystrata.sources.datasets import SILVER_FLIGHTS
 
 
@@ -40,7 +39,7 @@ def distance_performance_correlation(spark: SparkSession, data_dir: str) -> Data
 def star_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key figures by departure city, carrier and month, with subtotals."""
     flights = SILVER_FLIGHTS.read(spark, data_dir)
-    return network.star_kpi_rollup(gold.fact_flights(flights), gold.dim_airport(flights))
+    return network.star_kpi_rollup(star.fact_flights(flights), star.dim_airport(flights))
 
 
 def top_routes_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:

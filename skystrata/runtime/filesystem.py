@@ -24,6 +24,13 @@ class Location:
         system, path = self._hadoop
         return system.exists(path)
 
+    def resolve(self) -> str:
+        """The full address of something that exists, which stays right in any working directory."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
+        system, path = self._hadoop
+        return system.makeQualified(path).toString()
+
     def size(self) -> int:
         """The bytes of all files at or below this path, which may be a glob pattern."""
         system, path = self._hadoop
@@ -71,7 +78,7 @@ class Location:
         """Rename atomically; raise ``FileExistsError`` rather than replace the target."""
         system, destination = target._hadoop
         if system.exists(destination):
-            raise FileExistsError(target.path)
+            raise FileExistsError(f"{target.path} exists already")
         if not system.rename(self._hadoop[1], destination):
             raise OSError(f"cannot rename {self.path} to {target.path}")
 

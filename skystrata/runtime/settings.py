@@ -20,7 +20,7 @@ BROADCAST_BYTES = Setting("spark.skystrata.broadcastBytes", 64 * 1024**2)
 HOT_KEY_ROWS = Setting("spark.skystrata.hotKeyRows", 100_000)
 # The number of graph edges that one task works on in memory.
 GRAPH_BLOCK_EDGES = Setting("spark.skystrata.graphBlockEdges", 500_000)
-# The input that a file stream takes into one micro-batch, and so the work that a failure can cost.
-BATCH_BYTES = Setting("spark.skystrata.batchBytes", 256 * 1024**3)
+# The input per core that a file stream takes into one micro-batch, and so the work that a failure can cost.
+BATCH_BYTES_PER_CORE = Setting("spark.skystrata.batchBytesPerCore", 1024**3)
 # The number of merged batches after which a keyed table is compacted.
 BATCHES_PER_COMPACTION = Setting("spark.skystrata.batchesPerCompaction", 32)

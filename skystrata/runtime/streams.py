@@ -1,18 +1,32 @@
-"""Runs a stream until it has consumed what is available, as scheduled refreshes need it."""
+"""Streams that run until they have consumed what is available, as scheduled refreshes need it."""
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from skystrata.session import seconds_left
-from skystrata.sources.filesystem import Location
+from skystrata.runtime.filesystem import Location
+from skystrata.runtime.session import seconds_left
+from skystrata.runtime.settings import BATCH_BYTES_PER_CORE
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SHORTEST_WAIT_SECONDS = 0.01
 
 
+def stream_parquet(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
+    """Stream a Parquet file, or all files below a folder; fail at once if it is not there."""
+    location = Location(spark, path)
+    if not location.exists():
+        raise FileNotFoundError(f"the stream source {path} cannot be reached")
+    batch_bytes = BATCH_BYTES_PER_CORE.value(spark) * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(columns).option("maxBytesPerTrigger", batch_bytes)
+    # A file stream takes a folder or a glob but not a file; the glob "{name}" serves for both.
+    return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", location.path), recursiveFileLookup=True)
+
+
 def drain(
     stream: DataFrame,
     checkpoint: str,

@@ -1 +1 @@
-"""Where data comes from and where it is kept."""
+"""Where data comes from: CSV exports, the message hub and data folders."""

@@ -1,29 +1,18 @@
-"""Parquet data as batches and streams, and the five input tables of a data folder."""
+"""The five input tables of a data folder, as batches and as streams."""
 
 import math
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skystrata import schema
-from skystrata.settings import BATCH_BYTES
-from skystrata.sources.filesystem import Location
+from skystrata.runtime.filesystem import Location
+from skystrata.runtime.streams import stream_parquet
 
 _STORED_PAYLOAD_BYTES_PER_TASK = 256 * 1024
 
 
-def stream_parquet(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
-    """Stream a Parquet file, or all files below a folder; fail at once if it is not there."""
-    location = Location(spark, path)
-    if not location.exists():
-        raise FileNotFoundError(f"the stream source {path} cannot be reached")
-    reader = spark.readStream.schema(columns).option("maxBytesPerTrigger", BATCH_BYTES.value(spark))
-    # A file stream takes a folder or a glob but not a file; the glob "{name}" serves for both.
-    return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", location.path), recursiveFileLookup=True)
-
-
 def spread_messages(messages: DataFrame, *paths: str) -> DataFrame:
     """Share the messages stored at ``paths`` among more tasks, if reading them would leave cores idle.
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skystrata.operators.joins import Lookup
-from skystrata.operators.ordered import OrderedGroups
-from skystrata.sources.scratch import materialize
+from skystrata.operators.ordered import OrderedGroups, running_sum
+from skystrata.runtime.scratch import materialize
 
 # Spark numbers the rows of a task in the low 33 bits of monotonically_increasing_id.
 _ROWS_PER_TASK = 2**33
@@ -26,6 +26,6 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     split = ["file_path", "split_start"]
     splits = OrderedGroups.of(materialize(lines.select(*split).distinct()), [], split)
-    numbered = splits.running_sum(file_id="int(split_start = 0)", split_no="1").rows()
+    numbered = splits.scan(file_id=running_sum("int(split_start = 0)"), split_no=running_sum("1")).rows()
     line_no = f"split_no * {_ROWS_PER_TASK} + place AS line_no"
     return Lookup(numbered, split).join(lines).selectExpr("file_id", line_no, "line_text", "file_path")

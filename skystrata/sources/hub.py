@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skystrata.functions.sql import by_name, named
 from skystrata.schema import BIGINT, MESSAGE_SCHEMA, schema_of
-from skystrata.sources.append_tables import AppendTable
 from skystrata.sources.datasets import spread_messages
+from skystrata.tables.append import AppendTable
 
 _SENT_SCHEMA = schema_of(MESSAGE_SCHEMA, file_id=BIGINT, row_num=BIGINT)
 _SENDING_PARTITION = 0

@@ -6,11 +6,11 @@ from skystrata.functions.flights import FLOWN_DELAY, HAS_KNOWN_DELAY, IS_CANCELL
 from skystrata.functions.sql import named
 from skystrata.operators.events import message_flights
 from skystrata.operators.joins import Lookup
-from skystrata.operators.merge import KeyedTable, refresh_aggregate
+from skystrata.runtime.streams import drain
 from skystrata.schema import BUSINESS_KEY, LINEAGE, MESSAGE_ID, RECENCY, ROUTE, fields_named
-from skystrata.sources.append_tables import AppendTable
-from skystrata.streaming.runner import drain
 from skystrata.streaming.state import emit_when_newer
+from skystrata.tables.append import AppendTable
+from skystrata.tables.keyed import KeyedTable, refresh_aggregate
 
 _STATE_COLUMNS = (*BUSINESS_KEY, "tail_num", "dep_delay_minutes", "arr_delay_minutes", "cancelled")
 _ALERT_COLUMNS = ("carrier_code", "flight_num", *ROUTE, "dep_delay_minutes")

@@ -6,9 +6,9 @@ Each streams the folder's messages into new scratch storage and returns the view
 from pyspark.sql import DataFrame, SparkSession
 
 from skystrata.operators.newest import newest_per_key
+from skystrata.runtime.scratch import scratch_folder
 from skystrata.schema import BUSINESS_KEY, RECENCY
 from skystrata.sources.datasets import HUB_LINEAGE, HUB_MESSAGES, SILVER_FLIGHTS
-from skystrata.sources.scratch import scratch_folder
 from skystrata.streaming import flights, resends, traffic
 
 

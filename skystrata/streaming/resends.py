@@ -8,12 +8,12 @@ from skystrata.functions.times import micros
 from skystrata.operators.events import parse_messages
 from skystrata.operators.expectations import IS_VALID
 from skystrata.operators.joins import Lookup
-from skystrata.operators.merge import KeyedTable
-from skystrata.operators.ordered import OrderedGroups
+from skystrata.operators.ordered import OrderedGroups, following
+from skystrata.runtime.scratch import materialize
+from skystrata.runtime.streams import drain
 from skystrata.schema import BIGINT, MESSAGE_ID, REQUIRED_FIELDS, TIMESTAMP, fields_named, schema_of
-from skystrata.sources.append_tables import AppendTable
-from skystrata.sources.scratch import materialize
-from skystrata.streaming.runner import drain
+from skystrata.tables.append import AppendTable
+from skystrata.tables.keyed import KeyedTable
 
 # The texts by which a resend is recognized as the same record.
 _RECORD_FIELDS = fields_named("row_num", "carrier_code", "flight_num")
@@ -64,7 +64,7 @@ def earliest_resends(invalid: DataFrame, valid: DataFrame, reach_micros: int) ->
     # At equal times valid traces sort first, so only strictly later ones follow an invalid one.
     timeline = OrderedGroups.of(traces, _RECORD, ["enqueued_micros", "invalid", *MESSAGE_ID])
     return (
-        timeline.following(next_valid="if(invalid, NULL, struct(enqueued_micros, eh_partition_id, eh_offset))")
+        timeline.scan(next_valid=following("if(invalid, NULL, struct(enqueued_micros, eh_partition_id, eh_offset))"))
         .with_columns(resend=f"if(next_valid.enqueued_micros - enqueued_micros <= {reach_micros}, next_valid, NULL)")
         .rows()
         .where("invalid")

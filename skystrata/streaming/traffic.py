@@ -14,11 +14,11 @@ from skystrata.functions.times import micros
 from skystrata.operators.events import parse_messages
 from skystrata.operators.expectations import IS_VALID
 from skystrata.operators.heavy_hitters import add_to_summary
-from skystrata.operators.merge import KeyedTable
+from skystrata.runtime.scratch import cached
+from skystrata.runtime.streams import drain
 from skystrata.schema import BIGINT, REQUIRED_FIELDS, ROUTE, schema_of
-from skystrata.sources.scratch import cached
-from skystrata.sources.versioned_tables import VersionedTable
-from skystrata.streaming.runner import drain
+from skystrata.tables.keyed import KeyedTable
+from skystrata.tables.versioned import VersionedTable
 
 
 def track_hourly_quality(messages: DataFrame, path: str) -> KeyedTable:

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skystrata.sources.datasets import stream_parquet
-from skystrata.sources.filesystem import Location
+from skystrata.runtime.filesystem import Location
+from skystrata.runtime.streams import stream_parquet
 
 
 class AppendTable:
@@ -33,7 +33,7 @@ class AppendTable:
 
     def start_from(self, snapshot_path: str) -> None:
         """Begin with the rows of existing Parquet data, which is neither copied nor changed."""
-        self._snapshot_link.create_text(snapshot_path)
+        self._snapshot_link.create_text(Location(self.spark, snapshot_path).resolve())
 
     def exists(self) -> bool:
         return self._root.exists()

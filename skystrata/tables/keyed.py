@@ -9,16 +9,17 @@ list is small enough to broadcast. After a number of batches the table is compac
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from skystrata.functions.sql import listed, named
+from skystrata.functions.sql import listed
 from skystrata.operators.joins import Lookup, null_safe_join, sized, total_bytes
 from skystrata.operators.newest import newest_per_key
+from skystrata.runtime.filesystem import Location
+from skystrata.runtime.settings import BATCHES_PER_COMPACTION
 from skystrata.schema import INT, schema_of
-from skystrata.settings import BATCHES_PER_COMPACTION
-from skystrata.sources.versioned_tables import Versioned
+from skystrata.tables.versioned import Versioned
 
 INSERTED, UPDATED, KEPT, UNTOUCHED = "inserted", "updated", "kept", "untouched"
 # Stored with every row: the number of the version that brought it.
@@ -67,6 +68,8 @@ class KeyedTable(Versioned[KeyedVersion]):
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType):
         super().__init__(spark, path, KeyedVersion)
+        if unknown := [name for name in key if name not in schema.names]:
+            raise ValueError(f"the key names columns that the table lacks: {unknown}")
         self.key = list(key)
         self._declared = schema
 
@@ -78,7 +81,8 @@ class KeyedTable(Versioned[KeyedVersion]):
 
     def start_from(self, snapshot_path: str) -> None:
         """Begin with existing Parquet data of one row per key, which is neither copied nor changed."""
-        self._commit(replace(self.version(), number=1, snapshot=snapshot_path, rebuilt_in=1))
+        snapshot = Location(self.spark, snapshot_path).resolve()
+        self._commit(replace(self.version(), number=1, snapshot=snapshot, rebuilt_in=1))
 
     def read(self, version: KeyedVersion | None = None, **audit_columns: DataType) -> DataFrame:
         """The rows of a version. ``audit_columns`` are those stored beside the table's own, such as ``written_in``."""
@@ -137,7 +141,7 @@ class KeyedTable(Versioned[KeyedVersion]):
 
     def _rewrite(self, rows: DataFrame, base: KeyedVersion) -> KeyedVersion:
         number, folder = base.number + 1, self._new_folder()
-        rows.write.parquet(folder)
+        self._write_folder(rows, folder)
         return self._commit(
             replace(base, number=number, snapshot=None, batches=[(number, folder)], superseded=(), superseded_bytes=0)
         )
@@ -145,7 +149,7 @@ class KeyedTable(Versioned[KeyedVersion]):
     def _apply(self, rows: DataFrame, order: Sequence[str], ties_replace: bool, notes: dict) -> MergeReport:
         base = self.version()
         number, folder, columns = base.number + 1, self._new_folder(), StructType.fromJson(base.schema)
-        batch = _write_measured(
+        batch = self._write_folder(
             rows.selectExpr(*columns.names, f"{number} AS {WRITTEN_IN}"),
             folder,
             keys="count(*)",
@@ -155,7 +159,7 @@ class KeyedTable(Versioned[KeyedVersion]):
         )
         report = MergeReport(inserted=batch["keys"], version_before=base.number)
         if batch["keys"] and (base.snapshot or base.batches):
-            offered = sized(self.spark.read.schema(columns).parquet(folder), batch["key_bytes"])
+            offered = sized(self._read_folders(columns, folder), batch["key_bytes"])
             stored = self._stored(base).where(self._in_range(batch["low"], batch["high"]))
             report = self._record_losers(self._contests(offered, stored, order, base), ties_replace, report)
         if report.inserted or report.updated or notes:
@@ -181,7 +185,7 @@ class KeyedTable(Versioned[KeyedVersion]):
     def _record_losers(self, contests: DataFrame, ties_replace: bool, report: MergeReport) -> MergeReport:
         number, folder = report.version_before + 1, self._new_folder()
         offer_wins = "offered >= stored" if ties_replace else "offered > stored"
-        counts = _write_measured(
+        counts = self._write_folder(
             contests.selectExpr(*self.key, f"if({offer_wins}, {WRITTEN_IN}, {number}) AS {WRITTEN_IN}"),
             folder,
             updated=f"count_if({WRITTEN_IN} < {number})",
@@ -193,7 +197,7 @@ class KeyedTable(Versioned[KeyedVersion]):
     def _stored(self, version: KeyedVersion, **audit_columns: DataType) -> DataFrame:
         """All rows in a version's folders, superseded or not."""
         columns = schema_of(StructType.fromJson(version.schema), **audit_columns | {WRITTEN_IN: INT})
-        rows = self.spark.read.schema(columns).parquet(*(folder for _, folder in version.batches))
+        rows = self._read_folders(columns, *(folder for _, folder in version.batches))
         if version.snapshot is None:
             return rows
         snapshot = self.spark.read.schema(columns).parquet(version.snapshot).withColumn(WRITTEN_IN, F.lit(1))
@@ -206,7 +210,7 @@ class KeyedTable(Versioned[KeyedVersion]):
         return null_safe_join(stored, superseded, superseded.columns, "anti")
 
     def _losers(self, folders: Sequence[str], measured_bytes: int) -> DataFrame:
-        return sized(self.spark.read.schema(self._identity()).parquet(*folders), measured_bytes)
+        return sized(self._read_folders(self._identity(), *folders), measured_bytes)
 
     def _identity(self) -> StructType:
         """The columns that tell one stored row from all others."""
@@ -239,10 +243,3 @@ def refresh_aggregate(target: KeyedTable, source: KeyedTable, aggregate: Callabl
         return
     changed = source.read_changes(reflected, current).select(*target.key)
     target.upsert(aggregate(source.read_groups(changed, current)), source_version=current.number)
-
-
-def _write_measured(rows: DataFrame, folder: str, /, **figures: str) -> dict:
-    """Write Parquet, and return aggregates over the rows from the same pass."""
-    observation = Observation()
-    rows.observe(observation, *named(**figures)).write.parquet(folder)
-    return observation.get

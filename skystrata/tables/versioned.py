@@ -6,17 +6,19 @@ DataFrame keeps reading the version it started with.
 """
 
 import json
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Generic, TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import StructType
 
-from skystrata.session import run_together
-from skystrata.sources.filesystem import Location
+from skystrata.functions.sql import named
+from skystrata.runtime.filesystem import Location
+from skystrata.runtime.session import run_together
 
 State = TypeVar("State")
 
@@ -47,7 +49,17 @@ class Versioned(Generic[State]):
         return version
 
     def _new_folder(self) -> str:
-        return self._root.unique_child("data-").path
+        """An unused name below the table. Versions hold names and not paths, so that a table can be moved."""
+        return f"data-{uuid.uuid4().hex}"
+
+    def _read_folders(self, schema: StructType, *folders: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*((self._root / folder).path for folder in folders))
+
+    def _write_folder(self, rows: DataFrame, folder: str, /, **figures: str) -> dict:
+        """Write Parquet, and return the named aggregates over the rows from the same pass."""
+        observation = Observation()
+        (rows.observe(observation, *named(**figures)) if figures else rows).write.parquet((self._root / folder).path)
+        return observation.get if figures else {}
 
 
 @dataclass(frozen=True)
@@ -70,15 +82,15 @@ class VersionedTable(Versioned[Version]):
     def read(self, version: Version | None = None) -> DataFrame:
         version = version or self.version()
         if version.folder:
-            return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(version.folder)
+            return self._read_folders(StructType.fromJson(version.schema), version.folder)
         if self._declared is None:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self.spark.read.schema(self._declared).parquet()
+        return self._read_folders(self._declared)
 
     def replace(self, rows: DataFrame, **notes: object) -> Version:
         """Make ``rows`` the content of the table."""
         number, folder = self.version().number + 1, self._new_folder()
-        rows.write.parquet(folder)
+        self._write_folder(rows, folder)
         return self._commit(Version(number, folder, rows.schema.jsonValue(), notes))
 
 
@@ -94,9 +106,9 @@ class TableSet(Versioned[Version]):
         number, folder, schemas = self.version().number + 1, self._new_folder(), {}
 
         def write(name: str, rows: DataFrame) -> DataFrame:
-            rows.write.parquet(f"{folder}/{name}")
+            self._write_folder(rows, f"{folder}/{name}")
             schemas[name] = rows.schema.jsonValue()
-            return self.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+            return self._read_folders(rows.schema, f"{folder}/{name}")
 
         yield write
         self._commit(Version(number, folder, dict(sorted(schemas.items())), notes))
@@ -120,7 +132,7 @@ class TableSet(Versioned[Version]):
         """All tables of the current version, by name."""
         version = self.version()
         return {
-            name: self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{version.folder}/{name}")
+            name: self._read_folders(StructType.fromJson(schema), f"{version.folder}/{name}")
             for name, schema in version.schema.items()
         }
 

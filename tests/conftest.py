@@ -4,8 +4,8 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from skystrata.session import session_builder
-from skystrata.settings import Setting
+from skystrata.runtime.session import session_builder
+from skystrata.runtime.settings import Setting
 
 pytest.register_assert_rewrite("tests.comparing")
 

@@ -3,10 +3,10 @@ from pyspark.errors import StreamingQueryException
 
 from skystrata.plans import bronze
 from skystrata.plans.drills import crash
+from skystrata.runtime.settings import BATCH_BYTES_PER_CORE
+from skystrata.runtime.streams import stream_parquet
 from skystrata.schema import BRONZE_SCHEMA, MESSAGE_SCHEMA, raw_bronze_schema
-from skystrata.settings import BATCH_BYTES
-from skystrata.sources.append_tables import AppendTable
-from skystrata.sources.datasets import stream_parquet
+from skystrata.tables.append import AppendTable
 from tests.builders import add_file, bronze_of, bronze_row, lineage, message
 from tests.comparing import rows_of
 from tests.restarts import forget_last_commit
@@ -32,7 +32,7 @@ def test_every_delivery_is_captured_once_across_reruns_and_restarts(spark, tmp_p
 
 
 def test_resuming_keeps_its_starting_positions_when_stopped_midway(spark, configure, tmp_path):
-    configure(BATCH_BYTES, 1)
+    configure(BATCH_BYTES_PER_CORE, 1)
     table = AppendTable(spark, str(tmp_path / "bronze"), BRONZE_SCHEMA)
     table.start_from(add_file(tmp_path / "existing", [bronze_row(5)], BRONZE_SCHEMA))
 

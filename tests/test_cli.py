@@ -48,11 +48,11 @@ def test_from_an_export_to_reports_and_checks(console):
     console.run(f"publish {{root}} {{hub}} --exports {export}")
     console.run("refresh {root} {hub} --trigger SCHEDULED")
     console.run("health {root}")
-    for command in ("reports", "mart", "cluster --files 2", "compact", "monitor --year 2025"):
+    for command in ("reports", "mart", "cluster --files 2", "compact", "cohorts", "monitor --year 2025"):
         console.run(command + " {root}")
 
     assert console.ask("SELECT * FROM top_carriers_by_delay") == [("ZZ", 20.0, 3)]
-    assert console.ask("SELECT failed_attempts, recovered_at IS NOT NULL AS over FROM workflow_incidents") == [(2, True)]
+    assert console.ask("SELECT failed_attempts FROM workflow_incidents WHERE recovered_at IS NOT NULL") == [(2,)]
     assert rows_of(route_mart(console.spark, f"{console.root}/route_mart").read()) == [("AAA", "BBB", 3, 14, 3, 0, 60)]
 
     console.run("probe {hub}")

@@ -3,10 +3,10 @@ from dataclasses import replace
 import pytest
 
 from skystrata.plans import evolution
-from skystrata.plans.gold import FACT
 from skystrata.plans.silver import SilverTable
+from skystrata.reports.star import FACT
 from skystrata.schema import INT, SOURCE_FIELDS, TEXT, Field
-from skystrata.sources.versioned_tables import TableSet
+from skystrata.tables.versioned import TableSet
 from tests.builders import ABSENT, message, messages_of
 from tests.comparing import rows_of
 
@@ -35,7 +35,8 @@ def test_breaking_drift_is_held_back_until_the_mapping_is_fixed(spark, tmp_path,
     verdicts = evolution.gate(messages, silver, records).orderBy("enqueue_date").collect()
     assert [row.verdict for row in verdicts] == ["none", "additive", "breaking", "none"]
     assert [row.propagated for row in verdicts] == [True, True, False, False]
-    assert rows_of(records.table("alerts"), "new_fields", "missing_fields") == [("DELAY", "DEP_DELAY_NEW"), ("YEAR", "")]
+    alerts = rows_of(records.table("alerts"), "new_fields", "missing_fields")
+    assert alerts == [("DELAY", "DEP_DELAY_NEW"), ("YEAR", "")]
     assert rows_of(silver.read(), "flight_num") == [(0,), (1,)]
 
     silver.set_fields(evolution.remap(silver.fields, {"DEP_DELAY_NEW": "DELAY"}, {}))
@@ -80,6 +81,9 @@ def test_unsound_mappings_are_refused(spark, silver, gold):
         evolution.remap(SOURCE_FIELDS, {"UNHEARD_OF": "OTHER"}, {})
     with pytest.raises(ValueError, match="drops or retypes"):
         silver.set_fields(SOURCE_FIELDS[:-1])
-    with pytest.raises(ValueError, match="same name"):
-        silver.set_fields([*SOURCE_FIELDS, Field("YEAR", "Month_Num", INT)])
+    for clashing in (Field("YEAR", "Month_Num"), Field("origin", "other_origin"), Field("PAYLOAD", "cargo")):
+        with pytest.raises(ValueError, match="same name"):
+            silver.set_fields([*SOURCE_FIELDS, clashing])
+    with pytest.raises(ValueError, match="cannot be column names"):
+        silver.set_fields([*SOURCE_FIELDS, Field("YEAR", "flight year")])
     assert silver.version().number == 0

@@ -3,8 +3,9 @@ import pytest
 from skystrata.plans import gold
 from skystrata.plans.silver import SilverTable
 from skystrata.reports.pack import REPORT_PACK
+from skystrata.reports.star import dim_airport, dim_date, fact_flights
 from skystrata.sources.datasets import SILVER_FLIGHTS
-from skystrata.sources.versioned_tables import TableSet, VersionedTable
+from skystrata.tables.versioned import TableSet
 from tests.builders import flight, flights_of, lineage
 from tests.comparing import rows_of
 
@@ -16,13 +17,13 @@ def test_an_airport_takes_its_newest_id_and_name_from_either_end(spark):
         flight(2, origin_code="", dest_code="AAA", dest_airport_id=11, dest_city_name="Alby", **lineage(1)),
         flight(3, origin_airport_id=None, origin_city_name="", **lineage(2)),
     )
-    assert rows_of(gold.dim_airport(flights)) == [("", 10, None), ("AAA", 11, "Alby"), ("BBB", 20, None)]
+    assert rows_of(dim_airport(flights)) == [("", 10, None), ("AAA", 11, "Alby"), ("BBB", 20, None)]
 
 
 def test_a_date_takes_the_weekday_that_most_of_its_flights_carry(spark):
     weekdays = {1: [3, 3, 2, 9, 9, 9], 2: [5, 4], 30: [None, 0], None: [1]}
     rows = [flight(month_num=2, day_of_month=day, day_of_week=one) for day, many in weekdays.items() for one in many]
-    assert rows_of(gold.dim_date(flights_of(spark, *rows))) == [
+    assert rows_of(dim_date(flights_of(spark, *rows))) == [
         (2, 1, 3, "Wednesday"),
         (2, 2, 4, "Thursday"),
         (2, 30, None, "Unknown"),
@@ -44,7 +45,7 @@ def test_nothing_of_an_earlier_star_survives_and_the_tables_have_names(spark, tm
 
 def test_empty_reports_are_stored_too(spark, tmp_path):
     stored = TableSet(spark, str(tmp_path))
-    summary = gold.publish_reports(gold.fact_flights(flights_of(spark, flight())), stored)
+    summary = gold.publish_reports(fact_flights(flights_of(spark, flight())), stored)
     assert set(stored.read()) == set(REPORT_PACK)
     assert {("route_delay_jumps", 0, None), ("top_routes_by_volume", 1, 1.0)} < set(rows_of(summary))
 
@@ -52,8 +53,8 @@ def test_empty_reports_are_stored_too(spark, tmp_path):
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 @pytest.mark.parametrize("files", [16, 40])
 def test_clustered_files_are_even_and_can_be_skipped_by_either_column(spark, data_root, tmp_path, scale, files):
-    fact, columns = gold.fact_flights(SILVER_FLIGHTS.read(spark, f"{data_root}/{scale}")), ["month_num", "origin_code"]
-    ranges = gold.cluster_fact(fact, VersionedTable(spark, str(tmp_path)), columns, files).collect()
+    fact, columns = fact_flights(SILVER_FLIGHTS.read(spark, f"{data_root}/{scale}")), ["month_num", "origin_code"]
+    ranges = gold.cluster_fact(fact, TableSet(spark, str(tmp_path)), columns, files).collect()
 
     assert len(ranges) == files
     assert sum(file.row_count for file in ranges) == fact.count()
@@ -65,7 +66,7 @@ def test_clustered_files_are_even_and_can_be_skipped_by_either_column(spark, dat
 
 
 def test_one_hot_airport_and_month_still_fills_files_evenly(spark, tmp_path):
-    fact = gold.fact_flights(flights_of(spark, *map(flight, range(1600))))
-    ranges = gold.cluster_fact(fact, VersionedTable(spark, str(tmp_path)), ["month_num", "origin_code"], 16).collect()
+    fact = fact_flights(flights_of(spark, *map(flight, range(1600))))
+    ranges = gold.cluster_fact(fact, TableSet(spark, str(tmp_path)), ["month_num", "origin_code"], 16).collect()
     assert len(ranges) == 16
     assert max(file.row_count for file in ranges) <= 200

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from skystrata.reports.airports import airport_hub_rank, airport_min_legs
-from skystrata.settings import GRAPH_BLOCK_EDGES
+from skystrata.runtime.settings import GRAPH_BLOCK_EDGES
 from tests.builders import flight, flights_of
 from tests.comparing import rows_of
 

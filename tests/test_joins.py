@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skystrata.operators.joins import Lookup, null_safe_join, span_join
 from skystrata.operators.skew import find_hot_keys
-from skystrata.settings import BROADCAST_BYTES, HOT_KEY_ROWS
+from skystrata.runtime.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.builders import at, frame
 from tests.comparing import in_order, plan_of, rows_of
 
@@ -51,11 +51,9 @@ def test_a_span_join_finds_the_same_pairs_as_comparing_all(spark):
     times = [at(rng.randrange(-40, 40) * day * rng.choice([0.5, 16])) for _ in range(150)]
     bounds = [None, *times[:30]]
     spans = [(None, None), *((rng.choice(bounds), rng.choice(bounds)) for _ in range(40))]
-    joined = span_join(
-        frame(spark, enumerate(times), "row_no int, moment timestamp"),
-        "moment",
-        frame(spark, [(no, *span) for no, span in enumerate(spans)], "no int, span_start timestamp, span_end timestamp"),
-    )
+    numbered = [(no, *span) for no, span in enumerate(spans)]
+    rows = frame(spark, enumerate(times), "row_no int, moment timestamp")
+    joined = span_join(rows, "moment", frame(spark, numbered, "no int, span_start timestamp, span_end timestamp"))
     assert rows_of(joined, "row_no", "no") == in_order(
         (row_no, no)
         for row_no, moment in enumerate(times)

@@ -4,10 +4,10 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from skystrata.operators.merge import KeyedTable, MergeReport, refresh_aggregate
 from skystrata.plans.drills import InducedFailure, crash
+from skystrata.runtime.settings import BATCHES_PER_COMPACTION, BROADCAST_BYTES
 from skystrata.schema import BIGINT, INT, TEXT, schema_of
-from skystrata.settings import BATCHES_PER_COMPACTION, BROADCAST_BYTES
+from skystrata.tables.keyed import KeyedTable, MergeReport, refresh_aggregate
 from tests.builders import add_file, frame
 from tests.comparing import in_order, plan_of, rows_of
 
@@ -62,8 +62,8 @@ def test_a_merge_writes_its_batch_and_not_the_table(spark, tmp_path, table):
     table.start_from(add_file(tmp_path / "snapshot", [(day, "a", 1, 0) for day in range(1000)], COLUMNS))
     merge(table, (3, "a", 2, 7), (2000, "a", 1, 7))
     version = table.version()
-    assert spark.read.parquet(*(folder for _, folder in version.batches)).count() == 2
-    assert spark.read.parquet(*version.superseded).count() == 1
+    assert spark.read.parquet(*(f"{table.path}/{folder}" for _, folder in version.batches)).count() == 2
+    assert spark.read.parquet(*(f"{table.path}/{folder}" for folder in version.superseded)).count() == 1
     assert rows_of(table.read().selectExpr("count(*)", "sum(value)")) == [(1001, 14)]
     assert "hashpartitioning" not in plan_of(table.read())
 
@@ -87,6 +87,13 @@ def test_changes_can_still_be_read_after_a_compaction(table):
     assert rows_of(table.read_changes(seen)) == changed
 
 
+def test_a_table_can_be_moved(spark, tmp_path, table):
+    merge(table, (1, "a", 1, 10))
+    merge(table, (1, "a", 2, 20))
+    moved = (tmp_path / "table").rename(tmp_path / "elsewhere")
+    assert rows_of(KeyedTable(spark, str(moved), KEY, COLUMNS).read()) == [(1, "a", 2, 20)]
+
+
 def test_a_table_cannot_be_opened_under_another_key(spark, table):
     merge(table, (1, "a", 1, 10))
     with pytest.raises(ValueError, match="keyed by"):

@@ -4,7 +4,7 @@ from datetime import date
 
 from skystrata.monitoring import capacity, completeness, drift, duplicates, health, runs
 from skystrata.schema import EXPORT_LINE_SCHEMA, TASK_RUN_SCHEMA, TASKS
-from skystrata.sources.versioned_tables import VersionedTable
+from skystrata.tables.versioned import VersionedTable
 from tests.builders import ABSENT, at, bronze_of, bronze_row, export_lines, frame, lineage, message, messages_of
 from tests.comparing import rows_of
 

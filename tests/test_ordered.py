@@ -4,8 +4,8 @@ from datetime import date
 import pytest
 
 from skystrata.operators.days import with_every_day
-from skystrata.operators.ordered import OrderedGroups
-from skystrata.settings import HOT_KEY_ROWS
+from skystrata.operators.ordered import OrderedGroups, filled_forward, following, previous, running_sum
+from skystrata.runtime.settings import HOT_KEY_ROWS
 from tests.builders import frame
 from tests.comparing import in_order, rows_of
 
@@ -27,14 +27,14 @@ def test_scans_are_exact_whether_or_not_groups_are_split(spark, configure, hot_r
     # The stretch without values is longer than a block, so values have to be carried across whole blocks.
     rows = [(rng.choice(keys), at, None if 60 < at < 160 else rng.choice([None, 1, -5, 7])) for at in range(220)]
     groups = OrderedGroups.of(frame(spark, rows, "key string, place int, value bigint"), ["key"], ["place"])
-    scanned = groups.running_sum(total="value").previous(before="value").following(after="value")
-    assert rows_of(scanned.fill_forward(filled="value").rows()) == in_order(scanned_one_by_one(rows))
+    scanned = groups.scan(total=running_sum("value"), before=previous("value"), after=following("value"))
+    assert rows_of(scanned.scan(filled=filled_forward("value")).rows()) == in_order(scanned_one_by_one(rows))
 
 
 def test_filtering_between_scans_renumbers_a_split_group(spark, configure):
     configure(HOT_KEY_ROWS, 20)
     groups = OrderedGroups.of(spark.range(200), [], ["id"])
-    numbered = groups.where("id < 3 OR id > 197").running_sum(no="1").rows()
+    numbered = groups.where("id < 3 OR id > 197").scan(no=running_sum("1")).rows()
     assert rows_of(numbered) == [(0, 1), (1, 2), (2, 3), (198, 4), (199, 5)]
 
 

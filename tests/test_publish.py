@@ -6,9 +6,9 @@ import random
 import pytest
 
 from skystrata.plans.publish import REJECT_SCHEMA, Exports, PublishReport, publish
-from skystrata.sources.append_tables import AppendTable
 from skystrata.sources.exports import read_export_lines
 from skystrata.sources.hub import FolderHub, KafkaHub, kafka_messages, open_hub
+from skystrata.tables.append import AppendTable
 from tests.builders import at, export_lines, frame
 from tests.comparing import rows_of
 

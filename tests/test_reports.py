@@ -3,6 +3,8 @@
 from datetime import date
 
 from skystrata.reports import benchmarks, cancellations, network, problem_flights, trends
+from skystrata.schema import ROUTE
+from skystrata.sources.datasets import SILVER_FLIGHTS
 from tests.builders import flight, flights_of
 from tests.comparing import rows_of
 
@@ -77,6 +79,14 @@ def test_the_day_before_is_the_last_flown_day_or_the_calendar_day(spark):
     ]
 
 
+def test_looking_back_with_a_window_equals_a_self_join_on_the_day_before(spark, data_root):
+    days = trends.route_calendar_delay_change(SILVER_FLIGHTS.read(spark, f"{data_root}/sf0.001"), 2025)
+    shifted = days.selectExpr(*ROUTE, "flight_date + 1 AS flight_date", "avg_delay_today AS joined")
+    compared = days.join(shifted, [*ROUTE, "flight_date"], "left")
+    assert compared.where("avg_delay_yesterday IS DISTINCT FROM joined").isEmpty()
+    assert not compared.where("joined IS NOT NULL").isEmpty()
+
+
 def test_the_typical_route_and_the_typical_flight_are_different_benchmarks(spark):
     routes = [*delayed(*[0] * 8, dest_code="BUSY"), *delayed(10, dest_code="MEAN"), *delayed(20, dest_code="BAD")]
     flights = flights_of(spark, *routes)

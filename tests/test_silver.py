@@ -1,12 +1,12 @@
 import pytest
 
 from skystrata.operators.expectations import BRONZE_EXPECTATIONS
-from skystrata.operators.merge import MergeReport
 from skystrata.plans.repair import airport_codes, repair_quarantine
 from skystrata.plans.silver import RebuildReport, SilverTable, backfill, merge_stream, rebuild
+from skystrata.runtime.streams import stream_parquet
 from skystrata.schema import BRONZE_SCHEMA
-from skystrata.sources.datasets import stream_parquet
-from skystrata.sources.versioned_tables import VersionedTable
+from skystrata.tables.keyed import MergeReport
+from skystrata.tables.versioned import VersionedTable
 from tests.builders import add_file, at, bronze_of, bronze_row, flight, flights_of
 from tests.comparing import rows_of
 from tests.restarts import forget_last_commit

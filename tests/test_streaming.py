@@ -3,8 +3,8 @@ from collections import Counter
 
 import pytest
 
+from skystrata.runtime.streams import stream_parquet
 from skystrata.schema import MESSAGE_SCHEMA
-from skystrata.sources.datasets import stream_parquet
 from skystrata.streaming import flights, resends, traffic
 from tests.builders import add_file, at, flight, flights_of, lineage, message
 from tests.comparing import rows_of

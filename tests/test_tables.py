@@ -4,10 +4,10 @@ from types import SimpleNamespace
 import pytest
 
 from skystrata.plans.drills import InducedFailure, crash
+from skystrata.runtime.scratch import materialize, scratch_folder
 from skystrata.schema import BIGINT, TEXT, TIMESTAMP, schema_of
-from skystrata.sources.append_tables import AppendTable, Journal
-from skystrata.sources.scratch import materialize, scratch_folder
-from skystrata.sources.versioned_tables import TableSet, VersionedTable
+from skystrata.tables.append import AppendTable, Journal
+from skystrata.tables.versioned import TableSet, VersionedTable
 from tests.builders import at
 from tests.comparing import rows_of
 

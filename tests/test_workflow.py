@@ -6,11 +6,10 @@ import pytest
 from skystrata.plans.drills import crash
 from skystrata.plans.lakehouse import Lakehouse, RefreshError
 from skystrata.plans.workflow import Workflow
+from skystrata.runtime.session import run_together, time_limit
+from skystrata.runtime.streams import drain, stream_parquet
 from skystrata.schema import MESSAGE_SCHEMA
-from skystrata.session import run_together, time_limit
-from skystrata.sources.datasets import stream_parquet
 from skystrata.sources.hub import FolderHub
-from skystrata.streaming.runner import drain
 from tests.builders import add_file, message, messages_of
 from tests.comparing import rows_of
 
