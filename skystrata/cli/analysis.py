@@ -45,7 +45,8 @@ def monitor(spark: SparkSession, root: str, year: int, only: Sequence[str] | Non
 def sql(spark: SparkSession, statement: str, root: str, output: str | None) -> None:
     """Run SQL on the lakehouse's tables, and on the stored business and monitoring reports, by name.
 
-    The tables are bronze_raw, bronze_valid, quarantine, silver, fact_flights, dim_carrier, dim_airport and dim_date.
+    The tables are bronze_raw, bronze_valid, quarantine, silver, fact_flights, dim_carrier, dim_airport and
+    dim_date.
     """
     stored = (TableSet(spark, f"{root}/{folder}").read() for folder in ("reports", "monitoring", "drift", "cohorts"))
     for tables in (Lakehouse(spark, root).tables(), *stored):

@@ -1,5 +1,5 @@
 """Expressions, as Spark SQL text.
 
-Text goes straight into ``where`` and ``selectExpr``, and reaches the JVM in one call. Building the same
-32-field projections from ``Column`` operators takes thousands of calls, again for every micro-batch.
+Text goes straight into ``where`` and ``selectExpr``, and reaches the JVM in one call. Building the same 32-field
+projections from ``Column`` operators takes thousands of calls, again for every micro-batch.
 """

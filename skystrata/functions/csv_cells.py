@@ -1,7 +1,7 @@
 """CSV lines as JSON events, for files that each bring their own header.
 
-Spark's CSV reader wants one schema for all files, cannot tell an empty cell from a missing one and drops
-surplus cells. Events have to preserve all three, so lines are split here.
+Spark's CSV reader wants one schema for all files, cannot tell an empty cell from a missing one and drops surplus
+cells. Events have to preserve all three, so lines are split here.
 """
 
 import json

@@ -9,8 +9,8 @@ _DECIMAL_NUMERAL = quoted(r"^ *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z")
 def typed(field: Field, text: str | None = None) -> str:
     """A field's text, by default its Bronze column, as its Silver type.
 
-    Text stays as it is. An integer takes a decimal numeral with the fraction cut off, so "0800" is 800 and
-    " 14.75 " is 14. Other text, and numbers beyond the type, give null.
+    Text stays as it is. An integer takes a decimal numeral with the fraction cut off, so "0800" is 800 and " 14.75
+    " is 14. Other text, and numbers beyond the type, give null.
     """
     text = text or field.bronze
     if field.data_type == TEXT:

@@ -1,7 +1,7 @@
 """Ratios of whole numbers, rounded exactly to two decimals with halves away from zero.
 
-Rounding a floating-point quotient goes wrong at halves such as 1.005, and the error then decides rankings.
-These expressions stay in integers until the last step.
+Rounding a floating-point quotient goes wrong at halves such as 1.005, and the error then decides rankings. These
+expressions stay in integers until the last step.
 """
 
 

@@ -21,8 +21,8 @@ def listed(expressions: Iterable[str]) -> str:
 
 
 def hash_of(columns: Iterable[str]) -> str:
-    """A 64-bit hash of any number of columns, even of none. Equal values hash alike only in equal types."""
-    return f"xxhash64({listed(columns) or 0})"
+    """A 64-bit hash. Equal values hash alike only in equal types."""
+    return f"xxhash64({listed(columns)})"
 
 
 def fingerprint_of(columns: Iterable[str]) -> str:

@@ -1,8 +1,8 @@
 """What a plausible day looks like for each carrier's feed, and which days were not.
 
-Counts are judged on a square-root scale, where chance alone spreads them by about one half whatever
-the feed's size. The model is the median and the median absolute deviation on that scale, so the
-outages and floods that it should flag do not widen its own bounds.
+Counts are judged on a square-root scale, where chance alone spreads them by about one half whatever the feed's
+size. The model is the median and the median absolute deviation on that scale, so the outages and floods that it
+should flag do not widen its own bounds.
 """
 
 from pyspark.sql import DataFrame

@@ -1,8 +1,8 @@
 """The probability of a flight's outcome, from what its schedule says in advance.
 
-The model is a logistic regression on hashed categories. Its ridge penalty is worth a fixed number of flights,
-so a thin route stays close to what its carrier and airports suggest, and a busy one speaks for itself. Flights
-that share all categories are counted up first, so the iterations run over schedule patterns and not over flights.
+The model is a logistic regression on hashed categories. Its ridge penalty is worth a fixed number of flights, so a
+thin route stays close to what its carrier and airports suggest, and a busy one speaks for itself. Flights that
+share all categories are counted up first, so the iterations run over schedule patterns and not over flights.
 """
 
 import logging

@@ -13,8 +13,8 @@ from skystrata.schema import CANCELED, FAILED, LINEAGE, SKIPPED, SUCCESS
 def hub_capacity_peaks(messages: DataFrame, unit_messages: int = 1_000, unit_bytes: int = 1024**2) -> DataFrame:
     """Each day's traffic, its busiest second, and the capacity units that would carry that second.
 
-    One unit takes ``unit_messages`` messages and ``unit_bytes`` bytes per second. A message entered the hub
-    once, however often it was delivered.
+    One unit takes ``unit_messages`` messages and ``unit_bytes`` bytes per second. A message entered the hub once,
+    however often it was delivered.
     """
     sent = messages.selectExpr(*LINEAGE, "coalesce(octet_length(payload), 0) AS bytes").distinct()
     units = f"ceil(greatest(messages / {unit_messages}, bytes / {unit_bytes}))"
@@ -36,8 +36,8 @@ def hub_capacity_peaks(messages: DataFrame, unit_messages: int = 1_000, unit_byt
 def hub_retention_risk(events: DataFrame, retention: timedelta = timedelta(days=1)) -> DataFrame:
     """Per day of enqueueing, how long messages waited for their first capture, against the hub's retention.
 
-    A hub with this retention would have dropped the ``expired_messages``. Those ``at_risk`` used up more
-    than half of it, so one more missed run could have lost them.
+    A hub with this retention would have dropped the ``expired_messages``. Those ``at_risk`` used up more than half
+    of it, so one more missed run could have lost them.
     """
     wait, limit = seconds_between("eh_enqueued_time", "captured_at"), retention.total_seconds()
     figures = named(

@@ -56,8 +56,8 @@ def layer_freshness_and_lag(
 def layer_count_reconciliation(events: DataFrame, silver: DataFrame) -> DataFrame:
     """What became of each day's Bronze rows. Stale or missing flights call for a backfill.
 
-    A valid row is unusable, superseded, or the newest of its flight. The newest is current, stale or missing
-    in Silver.
+    A valid row is unusable, superseded, or the newest of its flight. The newest is current, stale or missing in
+    Silver.
     """
     version = f"struct({listed(RECENCY)})"
     in_bronze = group_by_key(usable_flights(events, KEY_FIELDS), BUSINESS_KEY).agg(*named(sent=f"max({version})"))
@@ -92,8 +92,8 @@ def layer_count_reconciliation(events: DataFrame, silver: DataFrame) -> DataFram
 def offset_gaps(*layers: DataFrame) -> DataFrame:
     """The ranges of offsets that none of the layers has, between offsets that some layer has.
 
-    Offsets are packed into bit sets before the shuffle. Only the two messages that border a gap are then
-    looked up for their times.
+    Offsets are packed into bit sets before the shuffle. Only the two messages that border a gap are then looked up
+    for their times.
     """
     messages = reduce(DataFrame.unionByName, (layer.selectExpr(*LINEAGE) for layer in layers))
     words = materialize(_offset_words(messages, _PARTITION))
@@ -138,8 +138,8 @@ def late_arrival_profile(events: DataFrame, silver: DataFrame, year: int) -> Dat
 def late_data_restatement(events: DataFrame, published_at: datetime) -> DataFrame:
     """How each carrier's monthly figures have moved since they were published from what Bronze held then.
 
-    Flights that were first reported later raise ``flights_now``; ``corrected_flights`` were known, and have
-    since changed their departure delay or cancellation.
+    Flights that were first reported later raise ``flights_now``; ``corrected_flights`` were known, and have since
+    changed their departure delay or cancellation.
     """
     fields = fields_named(*BUSINESS_KEY, "dep_delay_minutes", "cancelled")
     outcome = f"struct(dep_delay_minutes, cancelled, {FLOWN_DELAY} AS flown_delay)"

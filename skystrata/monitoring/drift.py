@@ -1,8 +1,7 @@
 """Schema drift: how the messages that arrive differ from the fields that Silver expects.
 
-A message is first reduced to its shape: the unknown names it has, the expected ones it lacks and the values
-that do not type. Only shapes are shuffled, never payloads, and a message counts once however often it was
-delivered.
+A message is first reduced to its shape: the unknown names it has, the expected ones it lacks and the values that do
+not type. Only shapes are shuffled, never payloads, and a message counts once however often it was delivered.
 """
 
 from collections.abc import Callable, Sequence
@@ -26,17 +25,19 @@ def name_shapes(messages: DataFrame, fields: Sequence[Field], values: Sequence[F
 
     Both arrays are null if the payload is not ``readable``. A field sent under an alias is not absent.
     """
-    known = text_array(name for field in (*fields, ROW_NUMBER) for name in field.member_names)
+    sources = listed(quoted(field.source) for field in fields)
+    known = listed(quoted(name) for field in (*fields, ROW_NUMBER) for name in field.member_names)
     renamed = _sources_where(
         [field for field in fields if field.aliases],
         lambda field: f"arrays_overlap(names, {text_array(field.aliases)})",
     )
-    as_expected = f"names = {_sources([*fields, ROW_NUMBER])}"
+    # Set operations build a hash table for every row. Most messages have all fields in order, and can skip that.
+    is_complete = f"filter(names, name -> name IN ({sources})) = array({sources})"
     events = parse_messages(messages, values)
     return with_computed_once(events, "names", "if(readable, json_object_keys(payload), NULL)").selectExpr(
         "*",
-        f"if({as_expected}, array(), array_except(names, {known})) AS unknown",
-        f"if({as_expected}, array(), array_except({_sources(fields)}, names || {renamed})) AS absent",
+        f"array_distinct(filter(names, name -> name NOT IN ({known}))) AS unknown",
+        f"if({is_complete}, array(), array_except(array({sources}), names || {renamed})) AS absent",
     )
 
 
@@ -144,8 +145,8 @@ def type_mismatches(events: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS)
 def daily_schema(messages: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -> DataFrame:
     """The schema observed on each day: one row per expected field and per unknown name seen.
 
-    ``carrying`` counts the readable messages that have the name, and ``lacking`` those without an expected
-    one. ``typed_values`` and ``mismatches`` are zero for fields that are not integers.
+    ``carrying`` counts the readable messages that have the name, and ``lacking`` those without an expected one.
+    ``typed_values`` and ``mismatches`` are zero for fields that are not integers.
     """
     integers = _integers(fields)
     shapes = name_shapes(messages, fields, integers).selectExpr(

@@ -66,8 +66,8 @@ def estimated_flights(events: DataFrame) -> DataFrame:
 def resent_files(lines: DataFrame) -> DataFrame:
     """Per CSV export: how many records an earlier file had, and the earliest file it is a copy of.
 
-    Records are compared by their SHA-256 digest, and files by sums over those digests, which ignore the
-    order of records but not their repeats. No two files are ever compared as a pair.
+    Records are compared by their SHA-256 digest, and files by sums over those digests, which ignore the order of
+    records but not their repeats. No two files are ever compared as a pair.
     """
     headers = Lookup(lines.groupBy("file_id").agg(*named(header_no="min(line_no)")), ["file_id"])
     digests = materialize(

@@ -54,8 +54,8 @@ def check(events: DataFrame, task_runs: DataFrame, report: VersionedTable) -> He
 def daily_health(events: DataFrame, task_runs: DataFrame) -> DataFrame:
     """The checks for each day on which a task started, as they stood at the end of that day.
 
-    The last run succeeded, the layers are filled, Bronze got rows, quarantine did not jump, and
-    Gold was refreshed after Silver. ``failed_checks`` names those that do not hold.
+    The last run succeeded, the layers are filled, Bronze got rows, quarantine did not jump, and Gold was refreshed
+    after Silver. ``failed_checks`` names those that do not hold.
     """
     verdicts = [f"({condition}) IS TRUE AS {name}" for name, condition in CHECKS.items()]
     failures = listed(f"if({name}, NULL, '{name}')" for name in CHECKS)

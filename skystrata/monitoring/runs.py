@@ -1,7 +1,7 @@
 """Audits of the workflow's log, alone and against what Bronze received.
 
-The log grows with the schedule and not with the data, by a few rows per run, so it is windowed freely.
-Bronze meets it only through ``span_join``.
+The log grows with the schedule and not with the data, by a few rows per run, so it is windowed freely. Bronze meets
+it only through ``span_join``.
 """
 
 from itertools import pairwise
@@ -111,8 +111,8 @@ def workflow_incidents(task_runs: DataFrame, events: DataFrame) -> DataFrame:
 def event_to_gold_latency(task_runs: DataFrame, events: DataFrame) -> DataFrame:
     """Per day of enqueueing, how long valid messages took to reach Gold, and how many still wait.
 
-    A message counts by its first capture. It is in Silver when the first merge started since has ended, and
-    in Gold when the first refresh started after that has ended.
+    A message counts by its first capture. It is in Silver when the first merge started since has ended, and in Gold
+    when the first refresh started after that has ended.
     """
     merges = _finish_times(task_runs, SILVER_TASK).toDF("captured_from", "captured_until", "silver_time")
     paths = span_join(merges, "silver_time", _finish_times(task_runs, GOLD_TASK)).selectExpr(

@@ -35,9 +35,9 @@ _STRICT_JSON = """map(
 def with_members(messages: DataFrame, fields: Sequence[Field], keep: Sequence[str] = LINEAGE) -> DataFrame:
     """Parse each payload once, adding ``readable`` and the members that ``field_text`` reads.
 
-    A payload is readable if it is exactly one well-formed JSON object. ``from_json`` alone ignores whatever
-    follows the first value, so the payload is parsed as the first of two array elements, and is readable
-    only if the second comes back too. Of a repeated member the last counts.
+    A payload is readable if it is exactly one well-formed JSON object. ``from_json`` alone ignores whatever follows
+    the first value, so the payload is parsed as the first of two array elements, and is readable only if the second
+    comes back too. Of a repeated member the last counts.
     """
     names = dict.fromkeys(name for field in fields for name in field.member_names)
     element = schema_of(**dict.fromkeys(names, TEXT), **{_MARK: BOOLEAN})
@@ -69,8 +69,8 @@ def parse_messages(
 ) -> DataFrame:
     """Messages as events: ``keep``, ``payload``, ``readable`` and each field under its Bronze name.
 
-    A field is a string member's content or another value's JSON text. It is null if the member is null or
-    absent, or the payload unreadable.
+    A field is a string member's content or another value's JSON text. It is null if the member is null or absent,
+    or the payload unreadable.
     """
     texts = {field.bronze: f"{field_text(field)} AS {field.bronze}" for field in fields}
     return with_members(messages, fields, keep).selectExpr(*keep, "payload", "readable", *texts.values())

@@ -1,9 +1,9 @@
 """Values that spread along the edges of a graph until nothing changes.
 
-One Spark job per hop would spend nearly all its time on scheduling. Instead, nodes are hashed into
-blocks of a bounded number of edges. In each sweep every block settles its inner edges in memory,
-and a join carries values over the edges between blocks (block Jacobi iteration). The larger the
-graph, the more blocks; a graph of one block needs one sweep.
+One Spark job per hop would spend nearly all its time on scheduling. Instead, nodes are hashed into blocks of a
+bounded number of edges. In each sweep every block settles its inner edges in memory, and a join carries values over
+the edges between blocks (block Jacobi iteration). The larger the graph, the more blocks; a graph of one block needs
+one sweep.
 """
 
 import math
@@ -25,9 +25,9 @@ Settle = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 def walk_shares(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-11) -> DataFrame:
     """Add to each ``node`` its long-run ``share`` of a random walk with jumps (PageRank).
 
-    An edge has a ``source``, a ``target`` and the ``weight`` with which the source chooses it.
-    Jumps are uniform, also from nodes without edges, so the shares are proportional to the solution
-    of visits = 1 + damping * inflow(visits).
+    An edge has a ``source``, a ``target`` and the ``weight`` with which the source chooses it. Jumps are uniform,
+    also from nodes without edges, so the shares are proportional to the solution of visits = 1 + damping *
+    inflow(visits).
     """
 
     def settle(start, source, target, weight):

@@ -1,8 +1,8 @@
 """Frequent keys in a fixed number of counters.
 
-This is the Misra-Gries summary, merged as in Agarwal et al., "Mergeable Summaries" (2012). With
-``counters`` counters over n rows, a key's estimate is never above its true count, and at most
-n / (counters + 1) below it, however the rows were batched.
+This is the Misra-Gries summary, merged as in Agarwal et al., "Mergeable Summaries" (2012). With ``counters``
+counters over n rows, a key's estimate is never above its true count, and at most n / (counters + 1) below it,
+however the rows were batched.
 """
 
 from collections.abc import Sequence

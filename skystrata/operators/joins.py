@@ -47,8 +47,8 @@ def null_safe_join(
 class Lookup:
     """A table to be joined to many rows, of which a large share may have the same key.
 
-    It is computed once and measured. If it is within the broadcast limit, the rows are never shuffled. If
-    not, the rows' hot keys are salted, which spreads each of them over many tasks.
+    It is computed once and measured. If it is within the broadcast limit, the rows are never shuffled. If not, the
+    rows' hot keys are salted, which spreads each of them over many tasks.
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
@@ -74,8 +74,8 @@ class Lookup:
 def span_join(rows: DataFrame, time: str, spans: DataFrame, how: str = "inner") -> DataFrame:
     """Join each row to the spans with ``span_start <= time < span_end``; a null bound is open.
 
-    Spans are listed under each day they cover, which turns the range join into an equi-join. Days wrap
-    around a fixed number of buckets, so an open or very long span has a bounded cost.
+    Spans are listed under each day they cover, which turns the range join into an equi-join. Days wrap around a
+    fixed number of buckets, so an open or very long span has a bounded cost.
     """
     first_day, last_day = utc_day_number("span_start"), utc_day_number("span_end")
     more_days = f"greatest(least({last_day} - {first_day}, {_SPAN_BUCKETS - 1}), 0)"

@@ -1,8 +1,8 @@
 """Repeatable k-means that gets the quality of many restarts for the price of one.
 
-Starting centres are the best of many restarts on a bounded, weighted sketch of the points (a
-lightweight coreset; Bachem, Lucic and Krause, 2018). Lloyd's iteration then runs in Spark over all
-points. Nothing depends on partitioning or row order.
+Starting centres are the best of many restarts on a bounded, weighted sketch of the points (a lightweight coreset;
+Bachem, Lucic and Krause, 2018). Lloyd's iteration then runs in Spark over all points. Nothing depends on
+partitioning or row order.
 """
 
 from collections.abc import Sequence
@@ -66,9 +66,7 @@ def _sketch(points: DataFrame, dimensions: int, seed: int) -> tuple[np.ndarray,
     return sketch, copies * np.maximum(1.0, threshold / importance)
 
 
-def _best_centres(
-    sketch: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> np.ndarray:
+def _best_centres(sketch: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
     def distances(centres: np.ndarray) -> np.ndarray:
         return sum((axis - centres[:, [at]]) ** 2 for at, axis in enumerate(sketch.T))
 

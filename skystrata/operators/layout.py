@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skystrata.functions.sql import named
 
 # The number of the file that holds a row, for rows read straight from the output of one Spark write.
-FILE_NUMBER = "int(split_part(_metadata.file_name, '-', 2))"
+FILE_NUMBER = "int(substring_index(substring_index(_metadata.file_name, '-', 2), '-', -1))"
 
 _SAMPLE_ROWS = 10_000
 
@@ -16,9 +16,9 @@ _SAMPLE_ROWS = 10_000
 def cluster(rows: DataFrame, columns: Sequence[str], files: int, key: Sequence[str]) -> DataFrame:
     """Arrange rows in ``files`` equal partitions that each cover a narrow range of every column.
 
-    This is sort-tile packing: each column but the last is cut into bands of equal weight, and
-    rows are range-partitioned by their bands and then the last column. A hash of ``key`` ends the
-    order, so that a value with more rows than a file should hold spreads over several.
+    This is sort-tile packing: each column but the last is cut into bands of equal weight, and rows are
+    range-partitioned by their bands and then the last column. A hash of ``key`` ends the order, so that a value
+    with more rows than a file should hold spreads over several.
     """
     *banded, last = columns
     bands = max(1, round(files ** (1 / len(columns))))
@@ -31,7 +31,8 @@ def cluster(rows: DataFrame, columns: Sequence[str], files: int, key: Sequence[s
 def file_ranges(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each file's row count and its least and greatest value of every column."""
     bounds = {f"{bound}_{name}": f"{bound}({name})" for name in columns for bound in ("min", "max")}
-    return stored.groupBy(*named(file_no=FILE_NUMBER)).agg(*named(row_count="count(*)", **bounds))
+    values = stored.groupBy(*named(file_no=FILE_NUMBER), *columns).count()
+    return values.groupBy("file_no").agg(*named(row_count="sum(count)", **bounds))
 
 
 def _band(name: str, sampled: list, bands: int) -> Column:

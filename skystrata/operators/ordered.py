@@ -22,6 +22,7 @@ from skystrata.operators.skew import find_hot_keys
 from skystrata.runtime.scratch import materialize
 
 _BLOCK = "_block"
+_EVERY_ROW = "_every_row"
 _MAX_BLOCKS = 50_000
 
 
@@ -93,11 +94,17 @@ class OrderedGroups:
             hot = (hot.distinct() if ignore_copies else hot).repartitionByRange(blocks, *key, *order)
             # The ranges come from a sample, so they are fixed by a checkpoint before anything relies on them.
             hot = materialize(hot.withColumn(_BLOCK, F.spark_partition_id())).repartitionById(blocks, _BLOCK)
-        return cls(key, order, rows.repartition(*key) if key else rows, hot)
+        return cls(key, order, rows.repartition(*key), hot)
+
+    @classmethod
+    def of_all(cls, rows: DataFrame, order: Sequence[str]) -> Self:
+        """All rows as one group, which like any other is split into blocks if it is hot. They are computed once."""
+        return cls.of(materialize(rows.withColumn(_EVERY_ROW, F.lit(0))), [_EVERY_ROW], order)
 
     def rows(self) -> DataFrame:
         """All rows with the columns added so far, in no particular order."""
-        return self._ordinary if self._hot is None else self._ordinary.unionByName(self._hot.drop(_BLOCK))
+        rows = self._ordinary if self._hot is None else self._ordinary.unionByName(self._hot.drop(_BLOCK))
+        return rows.drop(_EVERY_ROW)
 
     def with_columns(self, **values: str) -> Self:
         return self._transform(lambda rows: rows.withColumns(by_name(**values)))
@@ -109,7 +116,7 @@ class OrderedGroups:
         """Add the result of each scan under its name. They share one pass, so none can use another's result."""
         groups = self.with_columns(**{name: scan.value for name, scan in scans.items()})
         # Sorting by a hash first settles nearly every comparison with one number.
-        window = _window([hash_of(self.key), *self.key] if self.key else [], self.order)
+        window = _window([hash_of(self.key), *self.key], self.order)
         results = {name: scan.within.format(value=name, window=window) for name, scan in scans.items()}
         hot = None if self._hot is None else groups._scan_blocks(scans)
         return replace(self, _ordinary=groups._ordinary.withColumns(by_name(**results)), _hot=hot)
@@ -130,4 +137,4 @@ class OrderedGroups:
 
 
 def _window(key: Sequence[str], order: Sequence[str]) -> str:
-    return (f"PARTITION BY {listed(key)} " if key else "") + f"ORDER BY {listed(order)}"
+    return f"PARTITION BY {listed(key)} ORDER BY {listed(order)}"

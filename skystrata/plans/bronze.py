@@ -39,8 +39,8 @@ def ingest(messages: DataFrame, bronze: AppendTable, checkpoint: str) -> None:
 def resume(messages: DataFrame, bronze: AppendTable, checkpoint: str) -> None:
     """Ingest into a Bronze table that this checkpoint did not fill, above its greatest offsets.
 
-    The positions are fixed at the first attempt and saved with the checkpoint. Taking them anew
-    after a partial run would skip messages that arrive out of order.
+    The positions are fixed at the first attempt and saved with the checkpoint. Taking them anew after a partial run
+    would skip messages that arrive out of order.
     """
     positions = VersionedTable(bronze.spark, f"{checkpoint}/positions")
     if not positions.version().number:
@@ -86,9 +86,7 @@ class Router:
         )
         counts = observed.get
         if stored != list(counts[ALL_RULES]):
-            raise ReconciliationError(
-                f"batch {name}: valid and quarantine hold {stored} rows, not {counts[ALL_RULES]}"
-            )
+            raise ReconciliationError(f"batch {name}: valid and quarantine hold {stored} rows, not {counts[ALL_RULES]}")
         metrics = (
             {"batch_name": name, "rule_name": rule, "passed": passed, "failed": failed}
             for rule, (passed, failed) in counts.items()

@@ -1,7 +1,7 @@
 """Operational drills: provoke a fault on real traffic, and show that the platform withstands it.
 
-An empty quarantine or a quiet log proves nothing. Each drill works in a folder of its own, so it
-can run beside production on the same storage.
+An empty quarantine or a quiet log proves nothing. Each drill works in a folder of its own, so it can run beside
+production on the same storage.
 """
 
 import json
@@ -150,8 +150,8 @@ def source_outage(
 def failed_refresh(messages: DataFrame, failure_from: datetime, root: str) -> DataFrame:
     """Three refreshes, and what a reader finds in each task's table after each of them.
 
-    The first gets the messages before ``failure_from``. The second gets the rest, and its Silver
-    task fails at every attempt. The third gets nothing new and has to catch up.
+    The first gets the messages before ``failure_from``. The second gets the rest, and its Silver task fails at
+    every attempt. The third gets nothing new and has to catch up.
     """
     spark = messages.sparkSession
     hub, lakehouse = FolderHub(spark, f"{root}/hub"), Lakehouse(spark, root)

@@ -25,8 +25,8 @@ logger = logging.getLogger(__name__)
 def gate(messages: DataFrame, silver: SilverTable, records: TableSet) -> DataFrame:
     """Merge the messages enqueued before the first day of breaking drift; return the daily verdicts.
 
-    ``records`` receives the tables 'observed_schema', 'verdicts', 'alerts' and 'held_messages'. Once the
-    mapping is fixed, the held messages can be passed through the gate again.
+    ``records`` receives the tables 'observed_schema', 'verdicts', 'alerts' and 'held_messages'. Once the mapping is
+    fixed, the held messages can be passed through the gate again.
     """
     observed = materialize(drift.daily_schema(messages, silver.fields))
     verdicts = materialize(drift.daily_verdicts(observed))
@@ -63,9 +63,8 @@ def adopt_field(
 ) -> MergeReport:
     """Extend Silver by ``field``, merge ``messages`` with it and refresh Gold.
 
-    Stored flights read the new column as null, unless ``fill_stored`` and their own message is among
-    ``messages``. If no event has a value for the field, that is an error if it is ``required`` and a warning
-    otherwise.
+    Stored flights read the new column as null, unless ``fill_stored`` and their own message is among ``messages``.
+    If no event has a value for the field, that is an error if it is ``required`` and a warning otherwise.
     """
     if not is_carried(messages, field):
         if required:
@@ -96,9 +95,9 @@ def remap(
 def reprocess(messages: DataFrame, fields: Sequence[Field], silver: SilverTable, gold: TableSet) -> MergeReport:
     """Correct the flights whose event reads differently under ``fields``, adopt that mapping and refresh Gold.
 
-    A first pass parses only the remapped fields to find the affected messages. They replace a stored row that
-    came from the same message, but never a newer one. The mapping is saved after the correction, so a run
-    that fails in between can simply be repeated.
+    A first pass parses only the remapped fields to find the affected messages. They replace a stored row that came
+    from the same message, but never a newer one. The mapping is saved after the correction, so a run that fails in
+    between can simply be repeated.
     """
     changes = _checked_changes(silver, fields)
     differs = (f"{typed(old, field_text(old))} IS DISTINCT FROM {typed(new, field_text(new))}" for old, new in changes)

@@ -32,8 +32,8 @@ class PublishReport:
 class Exports:
     """The records of CSV exports, given as ``file_id``, ``line_no``, ``line_text`` and perhaps ``file_path``.
 
-    A file's first line is its header, and each later non-empty line a record. Records are numbered
-    in blocks of neighbouring lines, so a file of any size is shared among tasks.
+    A file's first line is its header, and each later non-empty line a record. Records are numbered in blocks of
+    neighbouring lines, so a file of any size is shared among tasks.
     """
 
     def __init__(self, lines: DataFrame, block_lines: int = 32_768):
@@ -77,9 +77,7 @@ class Exports:
         return events.select("file_id", "file_path", "row_num", "sequence", "payload")
 
 
-def publish(
-    exports: Exports, hub: Hub, rejects: AppendTable, max_event_bytes: int = MAX_EVENT_BYTES
-) -> PublishReport:
+def publish(exports: Exports, hub: Hub, rejects: AppendTable, max_event_bytes: int = MAX_EVENT_BYTES) -> PublishReport:
     """Send every record to the hub. Oversized ones go to ``rejects`` and hold up nothing else."""
     reason = f"format_string('event of %d bytes exceeds the limit of {max_event_bytes}', {_EVENT_BYTES})"
     oversized = exports.events_larger_than(max_event_bytes).selectExpr("*", f"{reason} AS reason")
@@ -99,7 +97,7 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
     )
     file_start = "struct(top.line_no, top.line_text, last_sequence - records AS records_before)"
     placed = (
-        OrderedGroups.of(materialize(blocks), [], _BLOCK)
+        OrderedGroups.of_all(blocks, _BLOCK)
         .scan(previous_file_id=previous("file_id"))
         .with_columns(opens_file="file_id IS DISTINCT FROM previous_file_id")
         .with_columns(records="filled_lines - int(opens_file AND top.line_text != '')")

@@ -1,7 +1,7 @@
 """The pipeline jobs as functions of a session and a data folder.
 
-Each runs its job on the folder's tables, writing to new scratch storage, and returns what a reader
-finds there afterwards. The data folder is never changed.
+Each runs its job on the folder's tables, writing to new scratch storage, and returns what a reader finds there
+afterwards. The data folder is never changed.
 """
 
 import logging
@@ -240,8 +240,6 @@ def _existing_silver(spark: SparkSession, data_dir: str) -> SilverTable:
     return silver
 
 
-def _stored_dimension(
-    spark: SparkSession, data_dir: str, build: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
+def _stored_dimension(spark: SparkSession, data_dir: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
     table = VersionedTable(spark, scratch_folder(spark))
     return table.read(table.replace(build(SILVER_FLIGHTS.read(spark, data_dir))))

@@ -48,8 +48,8 @@ def repair_quarantine(
 ) -> DataFrame:
     """Merge the events that repair makes usable, and store the others in ``remaining``.
 
-    Returns each distinct quarantined row with its codes after repair and an ``outcome``:
-    'unrepairable', 'merged', or 'superseded' if a newer version of the flight won.
+    Returns each distinct quarantined row with its codes after repair and an ``outcome``: 'unrepairable', 'merged',
+    or 'superseded' if a newer version of the flight won.
     """
     repaired = materialize(fill_airports(quarantine.distinct(), codes))
     before = silver.version().number

@@ -29,8 +29,8 @@ logger = logging.getLogger(__name__)
 class Workflow:
     """Logs every attempt in ``task_runs``, the table that the run audits read.
 
-    Retries cannot fix a wrong setting, so there is only one by default, and the alert is recorded
-    at the first failure rather than when retries are used up.
+    Retries cannot fix a wrong setting, so there is only one by default, and the alert is recorded at the first
+    failure rather than when retries are used up.
     """
 
     def __init__(
@@ -46,9 +46,7 @@ class Workflow:
         self._task_limit_seconds = task_limit_seconds
         self._retries = retries
 
-    def run(
-        self, tasks: Mapping[str, Callable[[], object]], trigger_type: str = "MANUAL"
-    ) -> dict[str, str]:
+    def run(self, tasks: Mapping[str, Callable[[], object]], trigger_type: str = "MANUAL") -> dict[str, str]:
         """Run the tasks in the order given, and return the state each one ended in."""
         run = {"run_id": _new_id(), "trigger_type": trigger_type}
         states: dict[str, str] = {}
@@ -72,9 +70,7 @@ class Workflow:
                 return self._log(entry, attempt, started_at, SUCCESS)
         return FAILED
 
-    def _log(
-        self, entry: dict, attempt: int, started_at: datetime, state: str, error: str | None = None
-    ) -> str:
+    def _log(self, entry: dict, attempt: int, started_at: datetime, state: str, error: str | None = None) -> str:
         record = entry | {
             "task_run_id": _new_id(),
             "attempt": attempt,

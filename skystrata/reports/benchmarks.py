@@ -1,7 +1,7 @@
 """Routes against the network.
 
-Each report sums the flights up per route once and checkpoints that. The network's figure is a scalar
-subquery over it, so routes are never gathered in one task.
+Each report sums the flights up per route once and checkpoints that. The network's figure is a scalar subquery over
+it, so routes are never gathered in one task.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -25,9 +25,7 @@ def top_routes_by_volume(flights: DataFrame, top: int = 10) -> DataFrame:
 
 def route_cancellation_rates(flights: DataFrame, min_flights: int = MIN_FLIGHTS, top: int = 10) -> DataFrame:
     """The routes with the highest cancellation rate, leaving out those too rare to judge."""
-    figures = named(
-        total_flights="count(*)", cancelled_flights=_CANCELLATIONS, cancellation_rate_pct=CANCELLATION_RATE
-    )
+    figures = named(total_flights="count(*)", cancelled_flights=_CANCELLATIONS, cancellation_rate_pct=CANCELLATION_RATE)
     rates = flights.groupBy(*ROUTE).agg(*figures).where(f"total_flights >= {min_flights}")
     return top_routes(rates, "cancellation_rate_pct", top).selectExpr(f"{ROUTE_LABEL} AS route", "*")
 

@@ -116,8 +116,8 @@ def distance_performance_correlation(flights: DataFrame) -> DataFrame:
 def star_kpi_rollup(fact: DataFrame, dim_airport: DataFrame) -> DataFrame:
     """Key figures by departure city, carrier and month, with subtotals.
 
-    ``detail_level`` counts the columns that a row is grouped by, and so tells subtotals from real nulls.
-    The fact is summed up before it meets the dimension.
+    ``detail_level`` counts the columns that a row is grouped by, and so tells subtotals from real nulls. The fact
+    is summed up before it meets the dimension.
     """
     by_airport = fact.groupBy("origin_code", "carrier_code", "month_num").agg(
         *named(

@@ -27,8 +27,8 @@ def route_top_delay_tiers(flights: DataFrame, tiers: int = 3) -> DataFrame:
 def route_top_delays_ranked(flights: DataFrame, top: int = 3) -> DataFrame:
     """Each route's most delayed flights, under two policies for ties.
 
-    ``delay_rank`` is shared by tied flights and leaves gaps. ``delay_position`` is strict: ties are broken
-    by the rest of the business key.
+    ``delay_rank`` is shared by tied flights and leaves gaps. ``delay_position`` is strict: ties are broken by the
+    rest of the business key.
     """
     flown = flights.where(HAS_KNOWN_DELAY).selectExpr(*BUSINESS_KEY, _DELAY)
     tie = [*ROUTE, _DELAY]
@@ -75,9 +75,9 @@ def recurring_problem_flights(flights: DataFrame) -> DataFrame:
 def delay_cascade_roots(flights: DataFrame) -> DataFrame:
     """Each flight that inherited a delay, with the flight at which its aircraft's cascade began.
 
-    A flight inherits from the aircraft's previous flight of the day if it has late-aircraft minutes, and
-    that flight arrived late at its origin. A cascade is an unbroken stretch of the aircraft's day, so depth
-    and minutes are differences of running sums and need no iteration.
+    A flight inherits from the aircraft's previous flight of the day if it has late-aircraft minutes, and that
+    flight arrived late at its origin. A cascade is an unbroken stretch of the aircraft's day, so depth and minutes
+    are differences of running sums and need no iteration.
     """
     legs = flights.where(
         f"{IS_FLOWN} AND tail_num != '' AND day_of_month IS NOT NULL AND crs_dep_time IS NOT NULL"

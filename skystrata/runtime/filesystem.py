@@ -24,6 +24,10 @@ class Location:
         system, path = self._hadoop
         return system.exists(path)
 
+    def is_folder(self) -> bool:
+        system, path = self._hadoop
+        return system.getFileStatus(path).isDirectory()
+
     def resolve(self) -> str:
         """The full address of something that exists, which stays right in any working directory."""
         if not self.exists():
@@ -32,9 +36,9 @@ class Location:
         return system.makeQualified(path).toString()
 
     def size(self) -> int:
-        """The bytes of all files at or below this path, which may be a glob pattern."""
+        """The bytes of this file, or of all files below this folder."""
         system, path = self._hadoop
-        return sum(system.getContentSummary(match.getPath()).getLength() for match in system.globStatus(path) or ())
+        return system.getContentSummary(path).getLength()
 
     def make_folder(self) -> None:
         system, path = self._hadoop

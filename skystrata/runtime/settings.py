@@ -22,5 +22,7 @@ HOT_KEY_ROWS = Setting("spark.skystrata.hotKeyRows", 100_000)
 GRAPH_BLOCK_EDGES = Setting("spark.skystrata.graphBlockEdges", 500_000)
 # The input per core that a file stream takes into one micro-batch, and so the work that a failure can cost.
 BATCH_BYTES_PER_CORE = Setting("spark.skystrata.batchBytesPerCore", 1024**3)
+# The partitions of a stream's state, which are fixed at its first run; 0 stands for one per core.
+STATE_PARTITIONS = Setting("spark.skystrata.statePartitions", 0)
 # The number of merged batches after which a keyed table is compacted.
 BATCHES_PER_COMPACTION = Setting("spark.skystrata.batchesPerCompaction", 32)

@@ -1,30 +1,24 @@
 """Streams that run until they have consumed what is available, as scheduled refreshes need it."""
 
 import json
-import re
+import threading
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from skystrata.runtime.filesystem import Location
 from skystrata.runtime.session import seconds_left
-from skystrata.runtime.settings import BATCH_BYTES_PER_CORE
+from skystrata.runtime.settings import STATE_PARTITIONS
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _SHORTEST_WAIT_SECONDS = 0.01
 
-
-def stream_parquet(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
-    """Stream a Parquet file, or all files below a folder; fail at once if it is not there."""
-    location = Location(spark, path)
-    if not location.exists():
-        raise FileNotFoundError(f"the stream source {path} cannot be reached")
-    batch_bytes = BATCH_BYTES_PER_CORE.value(spark) * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(columns).option("maxBytesPerTrigger", batch_bytes)
-    # A file stream takes a folder or a glob but not a file; the glob "{name}" serves for both.
-    return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", location.path), recursiveFileLookup=True)
+_lending_settings = threading.Lock()
 
 
 def drain(
@@ -35,8 +29,8 @@ def drain(
 ) -> None:
     """Pass each new micro-batch to ``write_batch``, and return when there is no more input.
 
-    ``write_batch`` also gets a name for the batch. A batch replayed after a restart has the same
-    name, and no batch of another checkpoint does, so sinks can use it to write exactly once.
+    ``write_batch`` also gets a name for the batch. A batch replayed after a restart has the same name, and no batch
+    of another checkpoint does, so sinks can use it to write exactly once.
     """
     spark = stream.sparkSession
 
@@ -45,7 +39,7 @@ def drain(
         write_batch(batch, f"{stream_id}-{batch_id:010d}")
 
     writer = stream.writeStream.foreachBatch(on_batch).trigger(availableNow=True)
-    with _state_defaults(spark, stateful=output_mode != "append"):
+    with nullcontext() if output_mode == "append" else _state_settings(spark):
         query = writer.start(outputMode=output_mode, checkpointLocation=checkpoint)
     try:
         limit = seconds_left()
@@ -58,21 +52,27 @@ def drain(
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession, stateful: bool) -> Iterator[None]:
-    """Start a stateful stream with off-heap state and a state partition per core.
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend the session the settings of a stateful stream, which copies them as it starts.
 
-    A stream copies the session's settings as it starts. Settings made by the user are respected.
+    State is kept off the heap unless the user chose a store. Its partitions are never coalesced and each opens a
+    store of its own, so their number does not follow the session's, which is sized for the largest table.
     """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-    unset = [name for name in defaults if stateful and spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
+    partitions = STATE_PARTITIONS.value(spark) or spark.sparkContext.defaultParallelism
+    with _lending_settings:
+        lent = {name: spark.conf.get(name, value) for name, value in _STATE_STORE.items()}
+        lent["spark.sql.shuffle.partitions"] = str(partitions)
+        earlier = {name: spark.conf.get(name, None) for name in lent}
+        _apply_settings(spark, lent)
+        try:
+            yield
+        finally:
+            _apply_settings(spark, earlier)
+
+
+def _apply_settings(spark: SparkSession, settings: dict[str, str | None]) -> None:
+    for name, value in settings.items():
+        if value is None:
             spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)

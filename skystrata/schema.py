@@ -31,8 +31,8 @@ _IRREGULAR_BRONZE_NAMES = {"MONTH": "month_num", "_row_num": "row_num"}
 class Field:
     """One member of an event, and how it maps to Silver.
 
-    ``aliases`` are members that stand in, in order, where ``source`` is null or absent.
-    ``spellings`` are pairs of a text that producers send and the text it means.
+    ``aliases`` are members that stand in, in order, where ``source`` is null or absent. ``spellings`` are pairs of
+    a text that producers send and the text it means.
     """
 
     source: str

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from skystrata import schema
 from skystrata.runtime.filesystem import Location
-from skystrata.runtime.streams import stream_parquet
+from skystrata.runtime.parquet import read_parquet, stream_parquet
 
 _STORED_PAYLOAD_BYTES_PER_TASK = 256 * 1024
 
@@ -16,12 +16,12 @@ _STORED_PAYLOAD_BYTES_PER_TASK = 256 * 1024
 def spread_messages(messages: DataFrame, *paths: str) -> DataFrame:
     """Share the messages stored at ``paths`` among more tasks, if reading them would leave cores idle.
 
-    Payloads compress about fifteenfold and are costly to parse, so Spark, which sizes tasks by stored bytes,
-    gives a small backlog too few. A backlog that fills the cluster anyway is not shuffled.
+    Payloads compress about fifteenfold and are costly to parse, so Spark, which sizes tasks by stored bytes, gives
+    a small backlog too few. A backlog that fills the cluster anyway is not shuffled.
     """
     spark = messages.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    splits = spark.read.schema(messages.schema).parquet(*paths, recursiveFileLookup=True).rdd.getNumPartitions()
+    splits = read_parquet(spark, messages.schema, *paths).rdd.getNumPartitions()
     if splits >= cores:
         return messages
     stored_bytes = sum(Location(spark, path).size() for path in paths)

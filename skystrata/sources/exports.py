@@ -13,8 +13,8 @@ _ROWS_PER_TASK = 2**33
 def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_id``, ``line_no`` and ``line_text`` of the files at ``path``, with their ``file_path``.
 
-    Files are numbered in order of path. Large files are read by many tasks, so ``line_no`` keeps
-    the order of a file's lines but has gaps.
+    Files are numbered in order of path. Large files are read by many tasks, so ``line_no`` keeps the order of a
+    file's lines but has gaps.
     """
     lines = materialize(
         spark.read.text(path).selectExpr(
@@ -25,7 +25,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
         )
     )
     split = ["file_path", "split_start"]
-    splits = OrderedGroups.of(materialize(lines.select(*split).distinct()), [], split)
+    splits = OrderedGroups.of_all(lines.select(*split).distinct(), split)
     numbered = splits.scan(file_id=running_sum("int(split_start = 0)"), split_no=running_sum("1")).rows()
     line_no = f"split_no * {_ROWS_PER_TASK} + place AS line_no"
     return Lookup(numbered, split).join(lines).selectExpr("file_id", line_no, "line_text", "file_path")

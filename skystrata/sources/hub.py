@@ -1,7 +1,7 @@
 """The message hub between producers and Bronze: a Kafka topic, or a folder in its place.
 
-Both give a stream of ``payload`` with its lineage, and both take events as a DataFrame of
-``payload``, ``sequence`` (sending order, from 1), ``file_id`` and ``row_num``.
+Both give a stream of ``payload`` with its lineage, and both take events as a DataFrame of ``payload``, ``sequence``
+(sending order, from 1), ``file_id`` and ``row_num``.
 """
 
 import time
@@ -62,8 +62,8 @@ class FolderHub:
 class KafkaHub:
     """A topic on any Kafka-protocol broker. Needs the ``spark-sql-kafka`` connector.
 
-    ``options`` go to the connector as they are; they carry ``kafka.bootstrap.servers`` and any
-    credentials. The broker assigns lineage, so tasks that send in parallel keep no common order.
+    ``options`` go to the connector as they are; they carry ``kafka.bootstrap.servers`` and any credentials. The
+    broker assigns lineage, so tasks that send in parallel keep no common order.
     """
 
     def __init__(self, spark: SparkSession, topic: str, options: Mapping[str, str]):

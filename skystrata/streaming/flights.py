@@ -41,9 +41,9 @@ def carrier_daily_figures(flights: DataFrame) -> DataFrame:
 def track_carrier_figures(messages: DataFrame, path: str) -> KeyedTable:
     """Keep ``carrier_daily_figures`` current, counting each flight once, by its newest version.
 
-    Spark cannot chain two updating aggregates. So each batch is merged into a narrow table of
-    flights, and the carrier-days in which a flight changed are computed again from it. That takes
-    back whatever a replaced version had contributed.
+    Spark cannot chain two updating aggregates. So each batch is merged into a narrow table of flights, and the
+    carrier-days in which a flight changed are computed again from it. That takes back whatever a replaced version
+    had contributed.
     """
     spark = messages.sparkSession
     events = message_flights(messages, fields_named(*BUSINESS_KEY, "dep_delay_minutes", "cancelled"))

@@ -24,14 +24,12 @@ _MATCH_SCHEMA = schema_of(
 )
 
 
-def track_resends(
-    messages: DataFrame, path: str, patience: timedelta = timedelta(hours=24)
-) -> KeyedTable:
+def track_resends(messages: DataFrame, path: str, patience: timedelta = timedelta(hours=24)) -> KeyedTable:
     """Keep one row per invalid message, with its earliest resend within ``patience``, if any.
 
-    A stream-stream join would need a watermark, and either side may arrive arbitrarily late. So a
-    narrow trace of the messages is stored, and each batch decides anew only the invalid messages
-    that were enqueued close enough to it to be affected.
+    A stream-stream join would need a watermark, and either side may arrive arbitrarily late. So a narrow trace of
+    the messages is stored, and each batch decides anew only the invalid messages that were enqueued close enough to
+    it to be affected.
     """
     spark, reach = messages.sparkSession, micros(patience)
     is_identified = " AND ".join(f"{name} IS NOT NULL" for name in _RECORD)

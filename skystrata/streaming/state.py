@@ -10,10 +10,9 @@ from skystrata.operators.newest import newest_per_key
 def emit_when_newer(stream: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """In update mode: a key's newest row, whenever a batch brings one strictly greater in ``order``.
 
-    An aggregate in update mode emits every key a batch touches, changed or not. So each row is
-    stamped with its batch's time, the earlier stamp wins a tie, and only winners with the current
-    stamp pass. Spark logs that time, so a replayed batch emits the same rows. There is no
-    watermark: no row is too late.
+    An aggregate in update mode emits every key a batch touches, changed or not. So each row is stamped with its
+    batch's time, the earlier stamp wins a tie, and only winners with the current stamp pass. Spark logs that time,
+    so a replayed batch emits the same rows. There is no watermark: no row is too late.
     """
     stamp = "-unix_micros(current_timestamp())"
     newest = newest_per_key(stream.selectExpr("*", f"{stamp} AS _stamp"), key, [*order, "_stamp"])

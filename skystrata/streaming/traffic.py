@@ -1,7 +1,7 @@
 """Live views of the traffic itself: hourly quality, sending sessions and the busiest routes.
 
-None of them has a watermark, because late messages must count. Their state is bounded all the same:
-by partitions times elapsed time, or by a fixed number of counters.
+None of them has a watermark, because late messages must count. Their state is bounded all the same: by partitions
+times elapsed time, or by a fixed number of counters.
 """
 
 from datetime import timedelta
@@ -40,14 +40,12 @@ def track_hourly_quality(messages: DataFrame, path: str) -> KeyedTable:
     return metrics
 
 
-def track_send_sessions(
-    messages: DataFrame, path: str, pause: timedelta = timedelta(minutes=30)
-) -> VersionedTable:
+def track_send_sessions(messages: DataFrame, path: str, pause: timedelta = timedelta(minutes=30)) -> VersionedTable:
     """Keep each partition's sessions: stretches of traffic with no gap longer than ``pause``.
 
-    Spark's session windows would sort a whole partition in one task. Instead the stream is summed
-    up in fixed slots as long as the pause. No session can end inside a slot, so joining
-    neighbouring slots gives the exact sessions, also when a late message unites two.
+    Spark's session windows would sort a whole partition in one task. Instead the stream is summed up in fixed slots
+    as long as the pause. No session can end inside a slot, so joining neighbouring slots gives the exact sessions,
+    also when a late message unites two.
     """
     slot = F.window("eh_enqueued_time", f"{micros(pause)} microseconds")
     slots = messages.groupBy("eh_partition_id", slot).agg(
@@ -71,8 +69,8 @@ def track_send_sessions(
 def track_busy_routes(messages: DataFrame, path: str, counters: int = 1_000) -> VersionedTable:
     """Keep a fixed-size summary of the valid messages per route; ``busy_routes`` reads it.
 
-    The summary, the exact total and the batch's name are committed together, so a replayed batch
-    is not counted twice.
+    The summary, the exact total and the batch's name are committed together, so a replayed batch is not counted
+    twice.
     """
     routes = parse_messages(messages, REQUIRED_FIELDS).where(IS_VALID).select("origin", "dest").toDF(*ROUTE)
     summary = VersionedTable(messages.sparkSession, f"{path}/summary", schema_of(routes.schema, estimated_rows=BIGINT))
@@ -93,8 +91,8 @@ def track_busy_routes(messages: DataFrame, path: str, counters: int = 1_000) ->
 def busy_routes(summary: VersionedTable, min_share: float = 0.0075) -> DataFrame:
     """The routes whose estimate reaches ``min_share`` of all valid messages.
 
-    With the default counters an estimate is at most 0.1 percent of the total too low. Every route
-    with 1 percent of the messages is then listed, and none with less than 0.75 percent.
+    With the default counters an estimate is at most 0.1 percent of the total too low. Every route with 1 percent of
+    the messages is then listed, and none with less than 0.75 percent.
     """
     version = summary.version()
     estimates = summary.read(version).selectExpr("*", f"{version.notes.get('total_rows', 0)}L AS total_rows")

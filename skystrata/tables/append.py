@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skystrata.runtime.filesystem import Location
-from skystrata.runtime.streams import stream_parquet
+from skystrata.runtime.parquet import read_parquet, stream_parquet
 
 
 class AppendTable:
     """Parquet batches that each appear whole, and once.
 
-    A batch is written aside and then renamed into the table under its name. A name is accepted only once,
-    which makes a stream that replays a micro-batch after a restart exactly-once. ``before_commit`` runs when a
-    batch's files are complete; if it raises, the batch does not appear.
+    A batch is written aside and then renamed into the table under its name. A name is accepted only once, which
+    makes a stream that replays a micro-batch after a restart exactly-once. ``before_commit`` runs when a batch's
+    files are complete; if it raises, the batch does not appear.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -59,8 +59,8 @@ class AppendTable:
     def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add the table's columns of ``rows`` as one batch, and return that batch as stored.
 
-        A batch whose name is taken is computed all the same, because a stateful stream advances its state
-        only by running the batch.
+        A batch whose name is taken is computed all the same, because a stateful stream advances its state only by
+        running the batch.
         """
         draft = (self._root / "drafts").unique_child()
         rows.selectExpr(*self.schema.names).write.parquet(draft.path)
@@ -75,11 +75,10 @@ class AppendTable:
         return [self._snapshot_link.read_text()] if self._snapshot_link.exists() else []
 
     def _batch_paths(self) -> list[str]:
-        """A glob and not the parent folder: Spark takes scans of one path for equal, even if it grew in between."""
-        return [f"{self._batches.path}/*"] if self._batches.last_name("*") else []
+        return [self._batches.path] if self._batches.exists() else []
 
     def _read(self, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        return read_parquet(self.spark, self.schema, *paths)
 
 
 class Journal:

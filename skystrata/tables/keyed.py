@@ -1,9 +1,9 @@
 """Upserts and incremental aggregates on Parquet, which has no MERGE.
 
-Corrections arrive months late, so nearly every batch touches every part of a table, and rewriting what it
-touches would mean rewriting everything. A merge therefore writes only its own batch, plus the keys of the
-rows that lost to another version. Readers leave those out with an anti-join, which needs no shuffle while the
-list is small enough to broadcast. After a number of batches the table is compacted and the list starts anew.
+Corrections arrive months late, so nearly every batch touches every part of a table, and rewriting what it touches
+would mean rewriting everything. A merge therefore writes only its own batch, plus the keys of the rows that lost to
+another version. Readers leave those out with an anti-join, which needs no shuffle while the list is small enough to
+broadcast. After a number of batches the table is compacted and the list starts anew.
 """
 
 from collections.abc import Callable, Sequence
@@ -30,8 +30,8 @@ WRITTEN_IN = "written_in"
 class KeyedVersion:
     """One state of a keyed table: the rows of ``snapshot`` and ``batches`` that ``superseded`` does not list.
 
-    ``batches`` are pairs of the version that wrote a folder and that folder. ``rebuilt_in`` is the last
-    version that replaced all content. ``notes`` are the writers' bookkeeping, committed with the data.
+    ``batches`` are pairs of the version that wrote a folder and that folder. ``rebuilt_in`` is the last version
+    that replaced all content. ``notes`` are the writers' bookkeeping, committed with the data.
     """
 
     number: int = 0
@@ -230,8 +230,8 @@ def stored_key(spark: SparkSession, path: str) -> list[str] | None:
 def refresh_aggregate(target: KeyedTable, source: KeyedTable, aggregate: Callable[[DataFrame], DataFrame]) -> None:
     """Bring ``target`` up to ``aggregate(source)`` by computing and writing only the groups that changed.
 
-    ``aggregate`` groups by the target's key. The target remembers the source version it reflects, so a
-    refresh can follow any number of merges, and repeating it does nothing.
+    ``aggregate`` groups by the target's key. The target remembers the source version it reflects, so a refresh can
+    follow any number of merges, and repeating it does nothing.
     """
     if source.key[0] not in target.key or not set(target.key) <= set(source.key):
         raise ValueError(f"the groups must be made of the key columns {source.key}, the first among them")

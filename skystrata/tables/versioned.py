@@ -1,8 +1,8 @@
 """Parquet tables that change without readers ever seeing half a write.
 
-Every write goes to a new folder. Only then is a small numbered file created that says which folders make up
-the table. Nothing is overwritten or removed, so a failed job leaves the last good version in place, and a
-DataFrame keeps reading the version it started with.
+Every write goes to a new folder. Only then is a small numbered file created that says which folders make up the
+table. Nothing is overwritten or removed, so a failed job leaves the last good version in place, and a DataFrame
+keeps reading the version it started with.
 """
 
 import json
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from skystrata.functions.sql import named
 from skystrata.runtime.filesystem import Location
+from skystrata.runtime.parquet import read_parquet
 from skystrata.runtime.session import run_together
 
 State = TypeVar("State")
@@ -53,7 +54,7 @@ class Versioned(Generic[State]):
         return f"data-{uuid.uuid4().hex}"
 
     def _read_folders(self, schema: StructType, *folders: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*((self._root / folder).path for folder in folders))
+        return read_parquet(self.spark, schema, *((self._root / folder).path for folder in folders))
 
     def _write_folder(self, rows: DataFrame, folder: str, /, **figures: str) -> dict:
         """Write Parquet, and return the named aggregates over the rows from the same pass."""

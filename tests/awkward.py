@@ -1,7 +1,7 @@
 """A small data folder that is dense in what goes wrong: nulls, ties, repeats, late rows and broken payloads.
 
-Everything is made up for the tests, including the deliberately corrupted text. Values come from tiny pools, so
-keys collide and measures tie far more often than in real traffic.
+Everything is made up for the tests, including the deliberately corrupted text. Values come from tiny pools, so keys
+collide and measures tie far more often than in real traffic.
 """
 
 import csv

@@ -3,8 +3,8 @@ from pyspark.errors import StreamingQueryException
 
 from skystrata.plans import bronze
 from skystrata.plans.drills import crash
+from skystrata.runtime.parquet import stream_parquet
 from skystrata.runtime.settings import BATCH_BYTES_PER_CORE
-from skystrata.runtime.streams import stream_parquet
 from skystrata.schema import BRONZE_SCHEMA, MESSAGE_SCHEMA, raw_bronze_schema
 from skystrata.tables.append import AppendTable
 from tests.builders import add_file, bronze_of, bronze_row, lineage, message

@@ -33,7 +33,7 @@ def test_scans_are_exact_whether_or_not_groups_are_split(spark, configure, hot_r
 
 def test_filtering_between_scans_renumbers_a_split_group(spark, configure):
     configure(HOT_KEY_ROWS, 20)
-    groups = OrderedGroups.of(spark.range(200), [], ["id"])
+    groups = OrderedGroups.of_all(spark.range(200), ["id"])
     numbered = groups.where("id < 3 OR id > 197").scan(no=running_sum("1")).rows()
     assert rows_of(numbered) == [(0, 1), (1, 2), (2, 3), (198, 4), (199, 5)]
 

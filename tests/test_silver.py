@@ -3,7 +3,7 @@ import pytest
 from skystrata.operators.expectations import BRONZE_EXPECTATIONS
 from skystrata.plans.repair import airport_codes, repair_quarantine
 from skystrata.plans.silver import RebuildReport, SilverTable, backfill, merge_stream, rebuild
-from skystrata.runtime.streams import stream_parquet
+from skystrata.runtime.parquet import stream_parquet
 from skystrata.schema import BRONZE_SCHEMA
 from skystrata.tables.keyed import MergeReport
 from skystrata.tables.versioned import VersionedTable

@@ -3,7 +3,7 @@ from collections import Counter
 
 import pytest
 
-from skystrata.runtime.streams import stream_parquet
+from skystrata.runtime.parquet import stream_parquet
 from skystrata.schema import MESSAGE_SCHEMA
 from skystrata.streaming import flights, resends, traffic
 from tests.builders import add_file, at, flight, flights_of, lineage, message
@@ -69,6 +69,12 @@ def test_a_late_message_counts_in_its_own_hour(follow):
     assert counted == [(at(0), 3, 1, 2), (at(60), 1, 0, 0), (at(90 * DAY), 1, 0, 0)]
 
 
+def test_a_stateful_stream_leaves_the_sessions_settings_as_they_were(spark, follow):
+    before = spark.conf.getAll
+    follow(traffic.track_hourly_quality, [message(0)])
+    assert spark.conf.getAll == before
+
+
 def test_a_late_message_unites_two_sessions(follow):
     sessions = follow(
         traffic.track_send_sessions,

@@ -6,8 +6,9 @@ import pytest
 from skystrata.plans.drills import crash
 from skystrata.plans.lakehouse import Lakehouse, RefreshError
 from skystrata.plans.workflow import Workflow
+from skystrata.runtime.parquet import stream_parquet
 from skystrata.runtime.session import run_together, time_limit
-from skystrata.runtime.streams import drain, stream_parquet
+from skystrata.runtime.streams import drain
 from skystrata.schema import MESSAGE_SCHEMA
 from skystrata.sources.hub import FolderHub
 from tests.builders import add_file, message, messages_of
