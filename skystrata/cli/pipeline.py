@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from skystrata.cli.options import HUB, HUB_OPTIONS, OUTPUT, ROOT, Commands, deliver, option
+from skystrata.monitoring.duplicates import resent_files
 from skystrata.plans.gold import cluster_fact, publish_reports, refresh_route_mart, route_mart
 from skystrata.plans.lakehouse import Lakehouse
 from skystrata.plans.publish import REJECT_SCHEMA, Exports
@@ -18,6 +19,8 @@ from skystrata.streaming import flights, resends, traffic
 from skystrata.tables.append import AppendTable
 from skystrata.tables.versioned import TableSet
 
+_EXPORTS = option("--exports", "a CSV file, a folder of them or a glob", required=True)
+
 # Each updates a view from the message stream, given its folder and the flights in Silver, and returns its rows.
 _LIVE_VIEWS = {
     "flight-updates": lambda messages, path, _: flights.track_flight_states(messages, path).read(),
@@ -39,7 +42,15 @@ def init(spark: SparkSession, root: str, snapshot: str) -> None:
     Lakehouse(spark, root).silver.start_from(snapshot)
 
 
-@commands.add(ROOT, option("--exports", "a CSV file, a folder of them or a glob", required=True), HUB, HUB_OPTIONS)
+@commands.add(_EXPORTS, OUTPUT)
+def check_exports(spark: SparkSession, exports: str, output: str | None) -> None:
+    """Before publishing: show which CSV exports repeat earlier ones, wholly or in some records."""
+    lines = read_export_lines(spark, exports)
+    files = resent_files(lines).join(lines.select("file_id", "file_path").distinct(), "file_id")
+    deliver(files.orderBy("file_id"), output)
+
+
+@commands.add(ROOT, _EXPORTS, HUB, HUB_OPTIONS)
 def publish(spark: SparkSession, root: str, exports: str, hub: str, hub_options: dict | None) -> None:
     """Send each record of the CSV exports to the hub as a JSON event.
 
@@ -66,10 +77,12 @@ def refresh(spark: SparkSession, root: str, hub: str, hub_options: dict | None,
     return int(bool(validation.problems))
 
 
-@commands.add(ROOT, HUB, HUB_OPTIONS)
-def ingest(spark: SparkSession, root: str, hub: str, hub_options: dict | None) -> None:
+@commands.add(
+    ROOT, HUB, HUB_OPTIONS, option("--resume", "the checkpoint is lost: skip what Bronze holds", action="store_true")
+)
+def ingest(spark: SparkSession, root: str, hub: str, hub_options: dict | None, resume: bool) -> None:
     """The first task of a refresh alone: capture new messages and route them."""
-    Lakehouse(spark, root).ingest(open_hub(spark, hub, hub_options).stream())
+    Lakehouse(spark, root).ingest(open_hub(spark, hub, hub_options).stream(), resume)
 
 
 @commands.add(ROOT, option("--key", "the columns that identify a flight, for a new Silver table", nargs="+"))

@@ -5,7 +5,8 @@ IS_FLOWN = "(cancelled = 0)"
 IS_CANCELLED = "(cancelled = 1)"
 
 # A flight whose delay is null is neither late nor on time.
-IS_LATE = "(dep_delay_minutes >= 15)"
+LATE_MINUTES = 15
+IS_LATE = f"(dep_delay_minutes >= {LATE_MINUTES})"
 IS_ON_TIME = f"({IS_FLOWN} AND NOT {IS_LATE})"
 HAS_KNOWN_DELAY = f"({IS_FLOWN} AND dep_delay_minutes IS NOT NULL)"
 

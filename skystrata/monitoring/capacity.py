@@ -52,14 +52,17 @@ def hub_retention_risk(events: DataFrame, retention: timedelta = timedelta(days=
 def workflow_compute_costs(task_runs: DataFrame, events: DataFrame) -> DataFrame:
     """Each day's task time, and how much of it went to failed attempts or to runs that found nothing new."""
     ingests = runs_without_new_data(task_runs, events).select("task_run_id", "new_messages")
-    seconds = seconds_between("started_at", "ended_at")
+
+    def seconds_where(condition: str) -> str:
+        return f"(sum(if({condition}, unix_micros(ended_at) - unix_micros(started_at), 0)) / 1000000)"
+
     figures = named(
         attempts="count(*)",
-        compute_seconds=f"sum({seconds})",
-        failed_seconds=f"sum(if(result_state IN ('{FAILED}', '{CANCELED}'), {seconds}, 0))",
-        idle_seconds=f"sum(if(result_state = '{SUCCESS}' AND new_in_run = 0, {seconds}, 0))",
+        compute_seconds=seconds_where("true"),
+        failed_seconds=seconds_where(f"result_state IN ('{FAILED}', '{CANCELED}')"),
+        idle_seconds=seconds_where(f"result_state = '{SUCCESS}' AND new_in_run = 0"),
         new_messages="coalesce(sum(new_messages), 0)",
-        seconds_per_1000_messages=f"try_divide(1000 * sum({seconds}), sum(new_messages))",
+        seconds_per_1000_messages=f"try_divide(1000 * {seconds_where('true')}, sum(new_messages))",
     )
     return (
         task_runs.where(f"ended_at IS NOT NULL AND result_state IS DISTINCT FROM '{SKIPPED}'")

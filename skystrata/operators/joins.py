@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from skystrata.functions.sql import hash_of, named
+from skystrata.functions.sql import hash_of, listed, named
 from skystrata.functions.times import utc_day_number
 from skystrata.operators.skew import find_hot_keys
 from skystrata.runtime.scratch import materialize
 from skystrata.runtime.settings import BROADCAST_BYTES
 
+_WIDE_KEY_COLUMNS = 4
 _MAX_SALTS = 4_096
 _STREAM_SALTS = 32
 _ROW_OVERHEAD_BYTES = 32
@@ -36,11 +37,8 @@ def null_safe_join(
     if unlike := [name for name in on if left.schema[name].simpleString() != right.schema[name].simpleString()]:
         raise TypeError(f"the two sides have different types for {unlike}")
     twins = {name: f"_right_{name}" for name in on}
-    same_key = [f"{name} <=> {twin}" for name, twin in twins.items()]
-    if len(on) > 2:
-        # With a hash in front, one number settles nearly every comparison of a sort-merge join.
-        same_key.insert(0, f"{hash_of(on)} = {hash_of(twins.values())}")
-    joined = left.join(right.withColumnsRenamed(twins), F.expr(" AND ".join([*same_key, f"({condition})"])), how)
+    same_key = _same_values(on, list(twins.values()))
+    joined = left.join(right.withColumnsRenamed(twins), F.expr(f"{same_key} AND ({condition})"), how)
     return joined.drop(*twins.values())
 
 
@@ -88,6 +86,18 @@ def span_join(rows: DataFrame, time: str, spans: DataFrame, how: str = "inner")
     return joined.drop("_bucket", "span_start", "span_end")
 
 
+def _same_values(left: Sequence[str], right: Sequence[str]) -> str:
+    """A join condition for equal columns, null matching null.
+
+    For a wide key Spark is given only its hash to partition, sort and look up by. The values are still compared
+    exactly, by a BETWEEN that Spark does not take for a further join key.
+    """
+    if len(left) < _WIDE_KEY_COLUMNS:
+        return " AND ".join(f"{one} <=> {other}" for one, other in zip(left, right))
+    one, other = f"struct({listed(left)})", f"struct({listed(right)})"
+    return f"{hash_of(left)} = {hash_of(right)} AND {one} BETWEEN {other} AND {other}"
+
+
 def _salts_per_key(rows: DataFrame, key: Sequence[str]) -> str:
     """Over how many tasks to spread a row's key. A stream cannot be sampled, so there every key is spread."""
     if rows.isStreaming:

@@ -1,42 +1,38 @@
-"""Repeatable k-means that gets the quality of many restarts for the price of one.
-
-Starting centres are the best of many restarts on a bounded, weighted sketch of the points (a lightweight coreset;
-Bachem, Lucic and Krause, 2018). Lloyd's iteration then runs in Spark over all points. Nothing depends on
-partitioning or row order.
-"""
+"""Repeatable k-means: the best of several MLlib runs on standardized features."""
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
-import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skystrata.functions.sql import listed, named
-
-_SKETCH_POINTS = 4_000
-_RESTARTS = 40
-_MAX_ITERATIONS = 100
-_SETTLED_SHIFT = 1e-3
-# Sums differ in their last digits with the order of addition; results are cut to this precision.
-_DECIMALS = 9
+from skystrata.functions.sql import listed
+from skystrata.runtime.scratch import materialize
+from skystrata.runtime.session import run_together
 
+_POINTS_PER_TASK = 50_000
+# A run ends when no centre moves by more than this many standard deviations.
+_SETTLED = 0.05
+# Sums differ in their last digits with the order of addition, so they are cut to this precision.
+_DIGITS = 9
 
-def with_clusters(rows: DataFrame, features: Sequence[str], clusters: int, seed: int = 0) -> DataFrame:
-    """Add ``cluster_id`` by k-means on the standardized, non-null ``features``.
 
-    ``rows`` is read once per iteration, so it should be stored.
-    """
+def with_clusters(rows: DataFrame, features: Sequence[str], clusters: int, restarts: int = 4) -> DataFrame:
+    """Add ``cluster_id`` by k-means on the standardized, non-null ``features``. ``rows`` is read twice."""
     count, point = _standardized(rows, features)
     if not count:
-        return rows.withColumn("cluster_id", F.lit(0))
-    points = rows.selectExpr("*", f"{point} AS _point")
-    sketch, weights = _sketch(points, len(features), seed)
-    centres = _best_centres(sketch, weights, min(clusters, len(sketch)), np.random.default_rng(seed))
-    for _ in range(_MAX_ITERATIONS):
-        centres, earlier = _recentred(points, centres), centres
-        if np.abs(centres - earlier).max() < _SETTLED_SHIFT:
-            break
-    return points.selectExpr(*rows.columns, f"{_nearest(centres)} AS cluster_id")
+        return rows.selectExpr("*", "0 AS cluster_id")
+    # A seed picks starting points by their position, so positions are made to depend on the values alone.
+    points = rows.selectExpr("*", f"{point} AS _point").repartition(math.ceil(count / _POINTS_PER_TASK), "_point")
+    points = materialize(points.sortWithinPartitions("_point").withColumn("_point", array_to_vector(F.col("_point"))))
+    kmeans = KMeans(featuresCol="_point", predictionCol="cluster_id", k=clusters, initSteps=clusters, tol=_SETTLED)
+    runs = (partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in range(restarts))
+    models = run_together(rows.sparkSession, *runs)
+    best = min(models, key=lambda model: round(model.summary.trainingCost / count, _DIGITS))
+    return best.transform(points).drop("_point")
 
 
 def _standardized(rows: DataFrame, features: Sequence[str]) -> tuple[int, str]:
@@ -44,64 +40,7 @@ def _standardized(rows: DataFrame, features: Sequence[str]) -> tuple[int, str]:
     moments = [f"array(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), 0))" for name in features]
     count, *scales = rows.selectExpr("count(*)", *moments).first()
     coordinates = (
-        f"({name} - ({mean:.{_DECIMALS}e})) / {deviation:.{_DECIMALS}e}" if deviation else "0D"
+        f"({name} - ({mean:.{_DIGITS}e})) / {deviation:.{_DIGITS}e}" if deviation else "0D"
         for name, (mean, deviation) in zip(features, scales)
     )
     return count, f"array({listed(coordinates)})"
-
-
-def _sketch(points: DataFrame, dimensions: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct points drawn by priority sampling, far ones first, and the rows each stands for."""
-    uniform = f"(pmod(xxhash64(_point, {seed}), {2**40}) + 1) / {2**40}"
-    importance = f"count(*) * ({dimensions} + {_squared_distance(np.zeros(dimensions))})"
-    drawn = (
-        points.groupBy("_point")
-        .agg(*named(copies="count(*)", importance=importance, priority=f"{importance} / ({uniform})"))
-        .orderBy(F.desc("priority"), "_point")
-        .limit(_SKETCH_POINTS)
-        .collect()
-    )
-    sketch, copies, importance, priority = map(np.array, zip(*drawn))
-    threshold = priority[-1] if len(drawn) == _SKETCH_POINTS else 0.0
-    return sketch, copies * np.maximum(1.0, threshold / importance)
-
-
-def _best_centres(sketch: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator) -> np.ndarray:
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return sum((axis - centres[:, [at]]) ** 2 for at, axis in enumerate(sketch.T))
-
-    def restart() -> np.ndarray:
-        centres = sketch[[random.choice(len(sketch), p=weights / weights.sum())]]
-        while len(centres) < clusters:
-            pull = weights * distances(centres).min(axis=0)
-            centres = np.vstack([centres, sketch[random.choice(len(sketch), p=pull / pull.sum())]])
-        for _ in range(_MAX_ITERATIONS):
-            members = weights * (distances(centres).argmin(axis=0) == np.arange(clusters)[:, None])
-            if not members.any(axis=1).all():
-                break
-            centres, earlier = members @ sketch / members.sum(axis=1, keepdims=True), centres
-            if np.array_equal(centres, earlier):
-                break
-        return centres
-
-    attempts = (restart() for _ in range(_RESTARTS))
-    best = min(attempts, key=lambda centres: weights @ distances(centres).min(axis=0))
-    return best[np.lexsort(best.T[::-1])]
-
-
-def _recentred(points: DataFrame, centres: np.ndarray) -> np.ndarray:
-    """One Lloyd step over all points. A centre without points stays where it is."""
-    mean = f"array({listed(f'avg(_point[{at}])' for at in range(centres.shape[1]))})"
-    moved = centres.copy()
-    for cluster, centre in points.groupBy(F.expr(_nearest(centres))).agg(F.expr(mean)).collect():
-        moved[cluster] = centre
-    return moved.round(_DECIMALS)
-
-
-def _nearest(centres: np.ndarray) -> str:
-    distances = f"array({listed(map(_squared_distance, centres))})"
-    return f"int(array_position({distances}, array_min({distances})) - 1)"
-
-
-def _squared_distance(centre: np.ndarray) -> str:
-    return " + ".join(f"pow(_point[{at}] - ({value}D), 2)" for at, value in enumerate(centre.tolist()))

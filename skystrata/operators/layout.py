@@ -22,9 +22,7 @@ def cluster(rows: DataFrame, columns: Sequence[str], files: int, key: Sequence[s
     """
     *banded, last = columns
     bands = max(1, round(files ** (1 / len(columns))))
-    fraction = _SAMPLE_ROWS / max(rows.count(), _SAMPLE_ROWS)
-    sample = rows.select(*banded).sample(fraction, seed=1).collect() if banded else []
-    tile = [_band(name, [row[name] for row in sample], bands) for name in banded]
+    tile = [_rank_among(F.col(name), edges) for name, edges in _band_edges(rows, banded, bands).items()]
     return rows.repartitionByRange(files, *tile, last, F.xxhash64(*key)).sortWithinPartitions(last, *banded)
 
 
@@ -35,14 +33,20 @@ def file_ranges(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values.groupBy("file_no").agg(*named(row_count="sum(count)", **bounds))
 
 
-def _band(name: str, sampled: list, bands: int) -> Column:
-    """How many of the sample's quantiles lie at or below the value; nulls go to the first band."""
-    values = sorted(value for value in sampled if value is not None)
-    edges = {values[len(values) * step // bands] for step in range(1, bands) if values}
-    return _rank_among(F.col(name), sorted(edges), 0)
+def _band_edges(rows: DataFrame, columns: Sequence[str], bands: int) -> dict[str, list]:
+    """The values that cut each column, of any type, into bands. They are quantiles of a sample of fixed size."""
+    if not columns or bands == 1:
+        return {}
+    sample = rows.select(*columns).sample(_SAMPLE_ROWS / max(rows.count(), _SAMPLE_ROWS), seed=1)
+    in_order = sample.agg(*named(**{name: f"sort_array(collect_list({name}))" for name in columns}))
+    steps = f"sequence(1, {bands - 1})"
+    cuts = {name: f"transform({steps}, step -> get({name}, int(size({name}) * step / {bands})))" for name in columns}
+    edges = in_order.select(*named(**cuts)).first()
+    return {name: sorted(set(edges[name]) - {None}) for name in columns}
 
 
-def _rank_among(value: Column, edges: list, below: int) -> Column:
+def _rank_among(value: Column, edges: list, below: int = 0) -> Column:
+    """How many of the sorted edges lie at or below the value, by binary search; none for null."""
     if not edges:
         return F.lit(below)
     middle = len(edges) // 2

@@ -37,16 +37,29 @@ def ingest(messages: DataFrame, bronze: AppendTable, checkpoint: str) -> None:
 
 
 def resume(messages: DataFrame, bronze: AppendTable, checkpoint: str) -> None:
-    """Ingest into a Bronze table that this checkpoint did not fill, above its greatest offsets.
-
-    The positions are fixed at the first attempt and saved with the checkpoint. Taking them anew after a partial run
-    would skip messages that arrive out of order.
-    """
-    positions = VersionedTable(bronze.spark, f"{checkpoint}/positions")
-    if not positions.version().number:
-        positions.replace(bronze.read().groupBy("eh_partition_id").agg(*named(last_offset="max(eh_offset)")))
-    placed = Lookup(positions.read(), ["eh_partition_id"]).join(messages, "left")
-    ingest(placed.where("last_offset IS NULL OR eh_offset > last_offset"), bronze, f"{checkpoint}/stream")
+    """Ingest into a Bronze table that this checkpoint did not fill, above the greatest offsets it holds."""
+    positions = ResumePositions(bronze.spark, f"{checkpoint}/positions")
+    positions.take_from(bronze)
+    ingest(positions.skip_captured(messages), bronze, f"{checkpoint}/stream")
+
+
+class ResumePositions:
+    """The offset in each partition up to which Bronze was filled before the present stream took over."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._table = VersionedTable(spark, path)
+
+    def take_from(self, bronze: AppendTable) -> None:
+        """Save the positions, once. Taking them anew after a partial run would skip messages that come out of order."""
+        if not self._table.version().number:
+            self._table.replace(bronze.read().groupBy("eh_partition_id").agg(*named(last_offset="max(eh_offset)")))
+
+    def skip_captured(self, messages: DataFrame) -> DataFrame:
+        """The messages above their partition's position; all of them where none was saved."""
+        if not self._table.version().number:
+            return messages
+        placed = Lookup(self._table.read(), ["eh_partition_id"]).join(messages, "left")
+        return placed.where("last_offset IS NULL OR eh_offset > last_offset").drop("last_offset")
 
 
 class Router:

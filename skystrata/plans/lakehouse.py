@@ -13,7 +13,7 @@ from skystrata.functions.flights import IS_CANCELLED
 from skystrata.functions.sql import named
 from skystrata.functions.times import instant
 from skystrata.operators.events import parse_messages
-from skystrata.plans.bronze import Router, capture
+from skystrata.plans.bronze import ResumePositions, Router, capture
 from skystrata.plans.gold import refresh_star
 from skystrata.plans.silver import SilverTable, merge_stream
 from skystrata.plans.workflow import Workflow
@@ -101,14 +101,20 @@ class Lakehouse:
         """Raw or quarantined rows read anew from their payloads, as the mapping may have changed since."""
         return parse_messages(captured, self._event_fields(), keep=BRONZE_LINEAGE)
 
-    def ingest(self, messages: DataFrame) -> None:
-        """Capture the stream's new messages, and route each batch as it was stored."""
-        raw, router = self.raw, self.router
+    def ingest(self, messages: DataFrame, resume: bool = False) -> None:
+        """Capture the stream's new messages, and route each batch as it was stored.
+
+        After the loss of the checkpoint, ``resume`` skips what Bronze already holds, in this run and all later ones.
+        """
+        raw, router, checkpoint = self.raw, self.router, f"{self.root}/checkpoints/bronze"
+        positions = ResumePositions(self.spark, f"{checkpoint}/positions")
+        if resume:
+            positions.take_from(raw)
 
         def store(batch: DataFrame, name: str) -> None:
             router.route_batch(raw.append(batch, name), name)
 
-        drain(capture(messages, self._event_fields()), f"{self.root}/checkpoints/bronze", store)
+        drain(capture(positions.skip_captured(messages), self._event_fields()), f"{checkpoint}/stream", store)
 
     def merge_silver(self) -> None:
         """Merge the valid Bronze rows that Silver has not seen."""

@@ -15,6 +15,7 @@ def monitoring_reports(lakehouse: Lakehouse, as_of: datetime, year: int) -> dict
     """How to build each report from the lakehouse's tables as they are now; ``year`` is that of its flights."""
     events, messages, task_runs = lakehouse.raw.read(), lakehouse.messages(), lakehouse.workflow.task_runs.read()
     flights, fields = lakehouse.silver.read(), lakehouse.silver.fields
+    month_start = as_of.replace(day=1, hour=0, minute=0, second=0, microsecond=0)
     return {
         "bronze_preview": partial(quality.bronze_preview, events),
         "expectation_metrics": partial(quality.expectation_metrics, events),
@@ -32,6 +33,7 @@ def monitoring_reports(lakehouse: Lakehouse, as_of: datetime, year: int) -> dict
         "layer_count_reconciliation": partial(completeness.layer_count_reconciliation, events, flights),
         "offset_gap_audit": partial(completeness.offset_gaps, events),
         "late_arrival_profile": partial(completeness.late_arrival_profile, events, flights, year),
+        "late_data_restatement": partial(completeness.late_data_restatement, events, published_at=month_start),
         "duplicate_profile": partial(duplicates.duplicate_profile, events),
         "flight_version_history": partial(duplicates.flight_version_history, events),
         "distinct_flights_approx": partial(duplicates.estimated_flights, events),

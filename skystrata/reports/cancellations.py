@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skystrata.functions.flights import IS_CANCELLED, ROUTE_LABEL
 from skystrata.functions.ratios import rounded_percent
-from skystrata.functions.sql import named, quoted
+from skystrata.functions.sql import listed, named, quoted
 from skystrata.schema import ROUTE
 
 MIN_FLIGHTS = 20
@@ -31,11 +31,14 @@ def route_cancellation_rates(flights: DataFrame, min_flights: int = MIN_FLIGHTS,
 
 
 def route_running_cancellations(
-    flights: DataFrame, routes: Sequence[tuple[str, str]] | None = None, top: int = 3
+    flights: DataFrame,
+    routes: Sequence[tuple[str, str]] | None = None,
+    top: int = 3,
+    day: Sequence[str] = ("day_of_month",),
 ) -> DataFrame:
-    """Daily and running totals by day of month for the given routes, or else the ``top`` busiest.
+    """Daily and running totals for the given routes, or else the ``top`` busiest.
 
-    Months fall together, and flights without a day come first.
+    Months fall together unless ``day`` names the month too. Flights without a day come first.
     """
     if routes is None:
         busiest = top_routes_by_volume(flights, top).select(*ROUTE)
@@ -44,10 +47,10 @@ def route_running_cancellations(
         matches = [f"origin_code = {quoted(origin)} AND dest_code = {quoted(dest)}" for origin, dest in routes]
         chosen = flights.where(" OR ".join(matches) or "false")
 
-    so_far = "OVER (PARTITION BY origin_code, dest_code ORDER BY day_of_month)"
+    so_far = f"OVER (PARTITION BY origin_code, dest_code ORDER BY {listed(day)})"
     rate = rounded_percent("cumulative_cancelled", "cumulative_flights")
     return (
-        chosen.groupBy(*ROUTE, "day_of_month")
+        chosen.groupBy(*ROUTE, *day)
         .agg(*named(daily_flights="count(*)", daily_cancelled=_CANCELLATIONS))
         .selectExpr(
             f"{ROUTE_LABEL} AS route",
@@ -56,7 +59,7 @@ def route_running_cancellations(
             f"sum(daily_cancelled) {so_far} AS cumulative_cancelled",
         )
         .selectExpr("*", f"{rate} AS rolling_cancellation_rate_pct")
-        .orderBy(*ROUTE, "day_of_month")
+        .orderBy(*ROUTE, *day)
     )
 
 

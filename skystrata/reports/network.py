@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skystrata.functions.flights import FLOWN_DELAY, IS_CANCELLED, IS_FLOWN, IS_LATE, IS_ON_TIME
+from skystrata.functions.flights import FLOWN_DELAY, IS_CANCELLED, IS_FLOWN, IS_LATE, IS_ON_TIME, LATE_MINUTES
 from skystrata.functions.ratios import percent, rounded_mean, rounded_percent
 from skystrata.functions.sql import named, text_array
 from skystrata.functions.times import day_name
@@ -45,12 +45,12 @@ def weekday_delay_pattern(flights: DataFrame) -> DataFrame:
     return weekdays.orderBy(F.desc("avg_dep_delay_minutes"), "day_of_week")
 
 
-def delay_cause_shares(flights: DataFrame) -> DataFrame:
+def delay_cause_shares(flights: DataFrame, late_minutes: int = LATE_MINUTES) -> DataFrame:
     """The minutes attributed to each cause on late departures, and their share of all."""
     by_cause = {cause: _attributed_minutes([cause]) for cause in DELAY_CAUSES}
     share = rounded_percent("total_delay_minutes", "all_causes")
     return (
-        flights.where(IS_LATE)
+        flights.where(f"dep_delay_minutes >= {late_minutes}")
         .agg(*named(**by_cause, all_causes=_attributed_minutes(DELAY_CAUSES)))
         .unpivot("all_causes", list(by_cause), "delay_type", "total_delay_minutes")
         .where("total_delay_minutes > 0")

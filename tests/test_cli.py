@@ -45,6 +45,7 @@ def test_from_an_export_to_reports_and_checks(console):
 
     console.run("refresh {root} {hub}", status=1)
     console.run("health {root}", status=1)
+    console.run(f"check-exports --exports {export}")
     console.run(f"publish {{root}} {{hub}} --exports {export}")
     console.run("refresh {root} {hub} --trigger SCHEDULED")
     console.run("health {root}")
@@ -99,6 +100,17 @@ def test_recovering_rows_into_a_lakehouse_that_started_from_a_snapshot(console):
     assert console.ask("SELECT count(*) AS flights FROM fact_flights") == [(5,)]
 
 
+def test_resuming_without_the_checkpoint_captures_nothing_twice(console):
+    console.deliver(message(0), message(1))
+    console.run("ingest {root} {hub}")
+    (console.root / "checkpoints" / "bronze").rename(console.folder / "lost")
+    console.deliver(message(2))
+    console.run("ingest {root} {hub} --resume")
+    console.deliver(message(1), message(3))
+    console.run("ingest {root} {hub}")
+    assert console.ask("SELECT eh_offset FROM bronze_raw") == [(0,), (1,), (2,), (3,)]
+
+
 def test_live_views_and_named_queries_show_their_rows(console, data_root, capsys):
     console.deliver(message(0))
     console.run("live busy-routes {root} {hub}")

@@ -41,6 +41,14 @@ def test_only_keys_above_the_threshold_are_hot(configure, skewed):
     assert list(hot.tasks.values()) == [pytest.approx(5, rel=0.2)]
 
 
+def test_wide_keys_with_equal_hashes_match_only_if_their_values_do(spark):
+    # Spark's hash skips nulls, so all of these collide.
+    keys = [(1, None, None, None), (None, 1, None, None), (None, None, None, 1)]
+    rows = frame(spark, [(*key, no) for no, key in enumerate(keys)], "a int, b int, c int, d int, no int")
+    joined = null_safe_join(rows, rows.withColumnRenamed("no", "other_no"), list("abcd"))
+    assert rows_of(joined, "no", "other_no") == [(0, 0), (1, 1), (2, 2)]
+
+
 def test_keys_of_different_types_are_refused_because_they_hash_differently(spark, skewed):
     with pytest.raises(TypeError, match="key"):
         null_safe_join(skewed, frame(spark, [(1,)], "key int"), ["key"])

@@ -44,6 +44,7 @@ def test_only_positive_minutes_of_late_departures_are_shared_out(spark):
         flight(dep_delay_minutes=14, security_delay_minutes=99),
     )
     assert rows_of(network.delay_cause_shares(flights)) == [("carrier", 10, 33.33), ("nas", 20, 66.67)]
+    assert ("security", 99, 76.74) in rows_of(network.delay_cause_shares(flights, late_minutes=10))
 
 
 def test_running_totals_of_chosen_routes_start_with_the_flights_that_have_no_day(spark):
@@ -57,6 +58,8 @@ def test_running_totals_of_chosen_routes_start_with_the_flights_that_have_no_day
     running = cancellations.route_running_cancellations(flights, routes=[("AAA", "O'X")])
     totals = rows_of(running, "day_of_month", "cumulative_flights", "rolling_cancellation_rate_pct")
     assert totals == [(None, 1, 100.0), (2, 3, 33.33)]
+    by_date = cancellations.route_running_cancellations(flights, top=1, day=["month_num", "day_of_month"])
+    assert rows_of(by_date, "month_num", "day_of_month", "cumulative_flights") == [(3, None, 1), (3, 2, 2), (4, 2, 3)]
 
 
 def test_the_three_policies_for_tied_delays(spark):
