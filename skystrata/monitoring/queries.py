@@ -11,22 +11,22 @@ from skystrata.tables.versioned import VersionedTable
 
 
 def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five of the most recently captured Bronze rows."""
+    """Five of the most recently captured Bronze rows, to confirm that ingestion works."""
     return quality.bronze_preview(BRONZE_EVENTS.read(spark, data_dir))
 
 
 def expectation_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily passes and failures of the enforced and the proposed expectations."""
+    """Daily passes and failures of each expectation, and what also demanding a day would add to quarantine."""
     return quality.expectation_metrics(BRONZE_EVENTS.read(spark, data_dir))
 
 
 def quarantine_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantined rows per carrier and day, with sudden rises flagged."""
+    """Quarantined rows per carrier and day, with sudden rises flagged, to find the feed that broke."""
     return quality.quarantine_growth(BRONZE_EVENTS.read(spark, data_dir))
 
 
 def null_growth_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null and empty values of every source field per day."""
+    """Null and empty values of every source field per day, to catch a field that quietly stops being filled."""
     return quality.null_growth_profile(BRONZE_EVENTS.read(spark, data_dir))
 
 
@@ -36,17 +36,17 @@ def silver_value_audit(spark: SparkSession, data_dir: str, year: int = 2025) ->
 
 
 def quarantine_reason_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What exactly is wrong with each faulty message."""
+    """What is wrong with each faulty message: unreadable, a missing field, a bad number or an unknown name."""
     return drift.reason_codes(HUB_MESSAGES.read(spark, data_dir))
 
 
 def drift_new_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that producers send but Silver ignores."""
+    """The fields that producers send but Silver silently ignores, and since when."""
     return drift.new_fields(HUB_MESSAGES.read(spark, data_dir))
 
 
 def drift_missing_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source fields that messages lack, with a likely new name."""
+    """The source fields that each day's messages lack, with the new name where it looks like a rename."""
     return drift.missing_fields(HUB_MESSAGES.read(spark, data_dir))
 
 
@@ -68,19 +68,19 @@ def layer_freshness_and_lag(
 
 
 def layer_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every Bronze row accounted for down to Silver, day by day."""
+    """Every Bronze row accounted for down to Silver, day by day, to show which days need a backfill."""
     return completeness.layer_count_reconciliation(
         BRONZE_EVENTS.read(spark, data_dir), SILVER_FLIGHTS.read(spark, data_dir)
     )
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The offset ranges that are neither in Bronze nor still on the hub."""
+    """The offset ranges that are neither in Bronze nor still on the hub, and so may be lost."""
     return completeness.offset_gaps(BRONZE_EVENTS.read(spark, data_dir), HUB_LINEAGE.read(spark, data_dir))
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
-    """How many days after their flight events arrive."""
+    """How many days after their flight events arrive, which tells how long figures keep changing."""
     return completeness.late_arrival_profile(
         BRONZE_EVENTS.read(spark, data_dir), SILVER_FLIGHTS.read(spark, data_dir), year
     )
@@ -94,22 +94,22 @@ def late_data_restatement(
 
 
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many copies flights have in Bronze, and how many of them changed."""
+    """How many copies flights have in Bronze, and for how many flights they are corrections and not resends."""
     return duplicates.duplicate_profile(BRONZE_EVENTS.read(spark, data_dir))
 
 
 def flight_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each flight's history of changes."""
+    """Each flight's versions with the time each was in force, for audits of what Silver held when."""
     return duplicates.flight_version_history(BRONZE_EVENTS.read(spark, data_dir))
 
 
 def distinct_flights_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct flights in Bronze, per day and to date."""
+    """Estimated distinct flights in Bronze, per day and to date, as a cheap check on Silver's size."""
     return duplicates.estimated_flights(BRONZE_EVENTS.read(spark, data_dir))
 
 
 def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CSV exports that repeat earlier ones, wholly or in part."""
+    """The CSV exports that repeat earlier ones, wholly or in part, so that they need not be sent."""
     return duplicates.resent_files(CSV_LINES.read(spark, data_dir))
 
 
@@ -124,7 +124,7 @@ def runs_without_new_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workflow_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series of failures, its recovery and the messages it held up."""
+    """Each series of failures, its recovery and the messages it held up, as the timeline for a postmortem."""
     return runs.workflow_incidents(TASK_RUNS.read(spark, data_dir), BRONZE_EVENTS.read(spark, data_dir))
 
 

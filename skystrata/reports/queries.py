@@ -7,22 +7,22 @@ from skystrata.sources.datasets import SILVER_FLIGHTS
 
 
 def top_carriers_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five carriers with the worst mean departure delay."""
+    """The five carriers whose flown flights have the worst mean departure delay."""
     return network.top_carriers_by_delay(SILVER_FLIGHTS.read(spark, data_dir))
 
 
 def weekday_delay_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days of the week by mean departure delay."""
+    """The days of the week by mean departure delay, to show when the schedule is under most strain."""
     return network.weekday_delay_pattern(SILVER_FLIGHTS.read(spark, data_dir))
 
 
 def delay_cause_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delay minutes of late departures by cause."""
+    """The delay minutes of late departures by cause, each with its share, to show where time is lost."""
     return network.delay_cause_shares(SILVER_FLIGHTS.read(spark, data_dir))
 
 
 def carrier_controllable_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each carrier's monthly delay was within its control."""
+    """How much of each carrier's monthly delay was its own doing, beside the network's share."""
     return network.carrier_controllable_delay(SILVER_FLIGHTS.read(spark, data_dir))
 
 
@@ -32,48 +32,48 @@ def distance_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_performance_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How distance goes with delay and cancellation, per carrier."""
+    """Per carrier, whether longer flights leave later or are cancelled more often."""
     return network.distance_performance_correlation(SILVER_FLIGHTS.read(spark, data_dir))
 
 
 def star_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key figures by departure city, carrier and month, with subtotals."""
+    """Volume, delay, punctuality and cancellations by departure city, carrier and month, with subtotals."""
     flights = SILVER_FLIGHTS.read(spark, data_dir)
     return network.star_kpi_rollup(star.fact_flights(flights), star.dim_airport(flights))
 
 
 def top_routes_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten routes with the most flights."""
+    """The ten routes with the most flights, cancelled or not."""
     return cancellations.top_routes_by_volume(SILVER_FLIGHTS.read(spark, data_dir))
 
 
 def route_cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten highest cancellation rates among routes with at least 20 flights."""
+    """The ten highest cancellation rates among routes with the 20 flights that make a rate meaningful."""
     return cancellations.route_cancellation_rates(SILVER_FLIGHTS.read(spark, data_dir))
 
 
 def route_running_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running flights and cancellations through the month on the three busiest routes."""
+    """How flights and cancellations build up through the month on the three busiest routes."""
     return cancellations.route_running_cancellations(SILVER_FLIGHTS.read(spark, data_dir))
 
 
 def route_cancellation_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's cancellations by cause, and its worst day."""
+    """Each route's cancellations by cause and on its worst day, to tell a lasting problem from one storm."""
     return cancellations.route_cancellation_causes(SILVER_FLIGHTS.read(spark, data_dir))
 
 
 def routes_worse_than_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes with a worse mean delay than the typical route."""
+    """The routes with a worse mean delay than the typical route, where every route weighs the same."""
     return benchmarks.routes_worse_than_network(SILVER_FLIGHTS.read(spark, data_dir))
 
 
 def route_weighted_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes with a worse mean delay than a random flight."""
+    """The routes with a worse mean delay than a random flight, where busy routes weigh more."""
     return benchmarks.route_weighted_benchmark(SILVER_FLIGHTS.read(spark, data_dir))
 
 
 def route_median_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's mean and median delay against the network's."""
+    """Each route's mean and median delay against the network's, so that a few extremes do not mislead."""
     return benchmarks.route_median_benchmark(SILVER_FLIGHTS.read(spark, data_dir))
 
 
@@ -83,32 +83,32 @@ def route_outlier_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def problem_route_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The routes flagged by volume, cancellations or delay."""
+    """The routes that stand out by volume, cancellations or delay; one that does in all three needs attention."""
     return benchmarks.problem_route_scorecard(SILVER_FLIGHTS.read(spark, data_dir))
 
 
 def route_delay_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each route's estimated median and tail delays."""
+    """Each route's estimated median and tail delays, for dashboards that need no exact percentiles."""
     return benchmarks.route_delay_percentiles(SILVER_FLIGHTS.read(spark, data_dir))
 
 
 def route_delay_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen largest rises in a route's delay from one flown day to the next."""
+    """The fifteen largest rises in a route's mean delay from one flown day to the next, to find disruptions."""
     return trends.route_delay_jumps(SILVER_FLIGHTS.read(spark, data_dir))
 
 
 def route_delay_jumps_min_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen largest rises between days with at least three flights."""
+    """The fifteen largest rises between days with at least three flights, which one bad flight cannot fake."""
     return trends.route_delay_jumps_min_volume(SILVER_FLIGHTS.read(spark, data_dir))
 
 
 def route_calendar_delay_change(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
-    """Each route's delay against the previous calendar day, with gaps shown."""
+    """Each route's mean delay against the previous calendar day, with days without flights shown as gaps."""
     return trends.route_calendar_delay_change(SILVER_FLIGHTS.read(spark, data_dir), year)
 
 
 def route_top_delay_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flights in each route's three highest tiers of delay."""
+    """The flights with one of their route's three greatest delays; tied flights are all listed."""
     return problem_flights.route_top_delay_tiers(SILVER_FLIGHTS.read(spark, data_dir))
 
 
@@ -128,10 +128,10 @@ def delay_cascade_roots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def airport_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Airports by their importance as hubs."""
+    """Airports by their importance as hubs: the share of time that a traveller on random flights spends there."""
     return airports.airport_hub_rank(SILVER_FLIGHTS.read(spark, data_dir))
 
 
 def airport_min_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many legs each airport lies from its carrier's main hub."""
+    """How many legs each airport lies from its carrier's main hub, and which airports are cut off from it."""
     return airports.airport_min_legs(SILVER_FLIGHTS.read(spark, data_dir))

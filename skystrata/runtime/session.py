@@ -26,6 +26,8 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.sql.session.timeZone", "UTC")
         # Unlike the default INT96, this type has statistics, so time filters skip files.
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+        # A stream that hangs on its source must not also hang the task that stops it.
+        .config("spark.sql.streaming.stopTimeout", "60s")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # A refresh generates more classes than the default cache holds, and every micro-batch needs them again.
         .config("spark.sql.codegen.cache.maxEntries", "2000")
