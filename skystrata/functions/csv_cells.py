@@ -17,16 +17,17 @@ _ROW_NUMBER_NAME = quoted(json.dumps(ROW_NUMBER.source))
 _QUOTED = r'(?<=")[^"]*+(?:""[^"]*+)*+(?=",)'
 _BARE = r'(?<!")[^,]*+'
 _CELL = quoted(f'"?({_QUOTED}|{_BARE})"?,')
+_ESCAPED_QUOTE = quoted('\\"')
 _WITHOUT_BACKSLASH_OR_CONTROL = quoted(r"^[^\\\x00-\x1f]*+\z")
 
 
 def json_cells(line: str) -> str:
-    """The cells of a line, each as a JSON string. Most lines need no escaping, and skip the encoder."""
+    """The cells of a line, each as a JSON string. Most lines have only quotes to escape, and skip the encoder."""
     cells = f"regexp_extract_all({line} || ',', {_CELL}, 1)"
-    is_plain = f"""NOT contains({line}, '""') AND {line} RLIKE {_WITHOUT_BACKSLASH_OR_CONTROL}"""
-    enclosed = """concat('"', cell, '"')"""
-    encoded = """btrim(to_json(array(replace(cell, '""', '"'))), '[]')"""
-    return f"if({is_plain}, transform({cells}, cell -> {enclosed}), transform({cells}, cell -> {encoded}))"
+    text = """replace(cell, '""', '"')"""
+    enclosed = f"""transform({cells}, cell -> concat('"', replace({text}, '"', {_ESCAPED_QUOTE}), '"'))"""
+    encoded = f"transform({cells}, cell -> btrim(to_json(array({text})), '[]'))"
+    return f"if({line} RLIKE {_WITHOUT_BACKSLASH_OR_CONTROL}, {enclosed}, {encoded})"
 
 
 def member_names(header_cells: str) -> str:

@@ -1,4 +1,5 @@
 import json
+import random
 
 from skystrata.operators.events import message_flights, parse_messages
 from skystrata.operators.expectations import BRONZE_EXPECTATIONS, Expectations
@@ -64,6 +65,24 @@ def test_a_field_is_the_last_top_level_member_of_exactly_its_name(spark):
     assert [(row.readable, row.month_num) for row in events] == [(True, month) for month in MONTHS.values()]
 
 
+def test_randomly_damaged_payloads_are_readable_exactly_if_the_standard_parser_agrees(spark):
+    rng, intact = random.Random(0), json.dumps({"MONTH": "3", "X": {"a": [1, 2.5, None], "b": 'q"é'}, "DEST": True})
+
+    def damaged(text):
+        place = rng.randrange(len(text))
+        return text[:place] + rng.choice(["", *"{}[],:\"\\' \n0-.e/"]) + text[place + rng.choice([0, 1, 5, 99]) :]
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    # Deliberately corrupted payloads, made up for the test.
+    payloads = [damaged(intact) for _ in range(3000)]
+    assert [row.readable for row in parsed(spark, payloads)] == list(map(is_object, payloads))
+
+
 def test_aliases_and_spellings_stand_in_for_a_field(spark):
     field = Field("CANCELLED", "cancelled", INT, aliases=("cancelled",), spellings=(("true", "1"),))
     messages = messages_of(

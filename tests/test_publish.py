@@ -48,6 +48,15 @@ def test_events_equal_those_of_the_standard_csv_reader(spark, block_lines):
     assert published(Exports(frame(spark, lines, LINES), block_lines)) == expected
 
 
+def test_a_line_with_broken_quoting_still_gives_a_well_formed_event(spark):
+    # Deliberately corrupted lines, made up for the test.
+    rng = random.Random(0)
+    lines = ["A,B", '5" of snow,x', *("".join(rng.choices('""",,ab \\{', k=rng.randint(1, 9))) for _ in range(2000))]
+    events = published(Exports(frame(spark, export_lines(1, *lines), LINES)))
+    assert events[0] == {"A": '5" of snow', "B": "x", "_row_num": 2}
+    assert all(event.keys() - {"null"} == {"A", "B", "_row_num"} for event in events)
+
+
 def test_files_are_read_in_order_even_when_split_among_tasks(spark, tmp_path):
     files = {
         "a.csv": ["N,CITY", *(f'{number},"Alby, AA"' if number % 50 else "" for number in range(600))],
