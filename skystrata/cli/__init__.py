@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from skystrata.cli import analysis, pipeline, recovery
@@ -35,6 +36,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     run = options.pop("run")
     try:
         return run(spark or session_builder().getOrCreate(), **options) or 0
-    except (OSError, ReconciliationError, RefreshError, ValueError) as error:
+    except (AnalysisException, OSError, ReconciliationError, RefreshError, ValueError) as error:
         logger.error("%s", error)
         return 1

@@ -104,7 +104,8 @@ class Lakehouse:
     def ingest(self, messages: DataFrame, resume: bool = False) -> None:
         """Capture the stream's new messages, and route each batch as it was stored.
 
-        After the loss of the checkpoint, ``resume`` skips what Bronze already holds, in this run and all later ones.
+        After the loss of the checkpoint, ``resume`` skips what Bronze already holds, in this run and all later
+        ones.
         """
         raw, router, checkpoint = self.raw, self.router, f"{self.root}/checkpoints/bronze"
         positions = ResumePositions(self.spark, f"{checkpoint}/positions")

@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from skystrata.functions.flights import FLOWN_DELAY, IS_CANCELLED
+from skystrata.functions.ratios import exact
 from skystrata.functions.sql import listed, named
 from skystrata.functions.times import day_name
 from skystrata.operators.joins import Lookup
-from skystrata.operators.newest import group_by_key, most_frequent
-from skystrata.schema import FACT_COLUMNS, RECENCY, ROUTE, SILVER_SCHEMA
+from skystrata.operators.newest import most_frequent
+from skystrata.schema import FACT_COLUMNS, ROUTE, SILVER_SCHEMA
 
 FACT = "fact_flights"
 DATE = ("month_num", "day_of_month")
@@ -36,7 +37,10 @@ def airport_mentions(flights: DataFrame, *keep: str) -> DataFrame:
 
 def dim_airport(flights: DataFrame) -> DataFrame:
     """Each airport code with the id and the non-empty city name it was last mentioned with."""
-    routes = group_by_key(flights, _BOTH_AIRPORTS).agg(*named(recency=f"max(struct({listed(RECENCY)}))"))
+    # The greatest of a struct would make Spark sort all flights. With time and offset as one number, it hashes them.
+    time_and_offset = f"{exact('unix_micros(eh_enqueued_time)')} * {2**64} + eh_offset"
+    recency = f"struct(max(eh_enqueued_time), eh_partition_id, max({time_and_offset}))"
+    routes = flights.groupBy(*_BOTH_AIRPORTS, "eh_partition_id").agg(*named(recency=recency))
     latest = named(
         airport_id="max_by(airport_id, struct(recency, airport_id)) FILTER (WHERE airport_id IS NOT NULL)",
         city_name="max_by(city_name, struct(recency, city_name)) FILTER (WHERE city_name != '')",

@@ -58,9 +58,12 @@ class Versioned(Generic[State]):
 
     def _write_folder(self, rows: DataFrame, folder: str, /, **figures: str) -> dict:
         """Write Parquet, and return the named aggregates over the rows from the same pass."""
-        observation = Observation()
-        (rows.observe(observation, *named(**figures)) if figures else rows).write.parquet((self._root / folder).path)
-        return observation.get if figures else {}
+        path, observation = (self._root / folder).path, Observation()
+        if not figures:
+            rows.write.parquet(path)
+            return {}
+        rows.observe(observation, *named(**figures)).write.parquet(path)
+        return observation.get
 
 
 @dataclass(frozen=True)
@@ -123,19 +126,16 @@ class TableSet(Versioned[Version]):
 
             run_together(self.spark, *(partial(build_and_write, name) for name in builders))
 
-    def table(self, name: str) -> DataFrame:
-        tables = self.read()
-        if name not in tables:
+    def table(self, name: str, version: Version | None = None) -> DataFrame:
+        version = version or self.version()
+        if name not in version.schema:
             raise FileNotFoundError(f"no table {name} has been written to {self.path}")
-        return tables[name]
+        return self._read_folders(StructType.fromJson(version.schema[name]), f"{version.folder}/{name}")
 
     def read(self) -> dict[str, DataFrame]:
-        """All tables of the current version, by name."""
+        """All tables of the current version, by name; none before the first write."""
         version = self.version()
-        return {
-            name: self._read_folders(StructType.fromJson(schema), f"{version.folder}/{name}")
-            for name, schema in version.schema.items()
-        }
+        return {name: self.table(name, version) for name in version.schema}
 
     def register_views(self) -> None:
         """Make the current tables available to ``spark.sql`` under their names."""

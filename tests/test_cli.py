@@ -117,5 +117,6 @@ def test_live_views_and_named_queries_show_their_rows(console, data_root, capsys
     assert "BBB" in capsys.readouterr().out
     console.run("live delay-alerts {root} {hub}")
     assert "threshold_minutes" in capsys.readouterr().out
+    console.run('sql "SELECT * FROM no_such_table" {root}', status=1)
     console.run(f"query weekday_delay_pattern --data {data_root}/sf0.001")
     assert "Wednesday" in capsys.readouterr().out

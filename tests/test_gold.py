@@ -20,6 +20,21 @@ def test_an_airport_takes_its_newest_id_and_name_from_either_end(spark):
     assert rows_of(dim_airport(flights)) == [("", 10, None), ("AAA", 11, "Alby"), ("BBB", 20, None)]
 
 
+def test_mentions_are_ordered_by_time_then_partition_then_offset_however_large(spark):
+    newer_and_older = {
+        "time": (lineage(0, minute=1e-6 / 60), lineage(2**63 - 1, minute=0, partition=1)),
+        "partition": (lineage(0, minute=0, partition=1), lineage(2**63 - 1, minute=0)),
+        "offset": (lineage(2**63 - 1, minute=0), lineage(2**63 - 2, minute=0)),
+    }
+    rows = [
+        flight(origin_code=code, origin_airport_id=airport_id, **origin)
+        for code, pair in newer_and_older.items()
+        for airport_id, origin in enumerate(pair)
+    ]
+    airports = dim_airport(flights_of(spark, *rows)).where("airport_code != 'BBB'")
+    assert dict(rows_of(airports, "airport_code", "airport_id")) == dict.fromkeys(newer_and_older, 0)
+
+
 def test_a_date_takes_the_weekday_that_most_of_its_flights_carry(spark):
     weekdays = {1: [3, 3, 2, 9, 9, 9], 2: [5, 4], 30: [None, 0], None: [1]}
     rows = [flight(month_num=2, day_of_month=day, day_of_week=one) for day, many in weekdays.items() for one in many]

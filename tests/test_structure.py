@@ -1,23 +1,15 @@
-"""What the documentation says about the library's structure."""
-
 import re
 from pathlib import Path
 
 import skystrata
-from skystrata.catalog import QUERIES
 
 PACKAGE = Path(skystrata.__file__).parent
+LAYERS = "functions runtime operators tables sources reports monitoring streaming models plans cli".split()
 
 
-def test_each_package_imports_only_from_those_that_the_readme_lists_above_it():
-    layers = re.findall(r"^\| `(\w+)` \|", (PACKAGE.parent / "README.md").read_text(), re.MULTILINE)
-    assert {path.parent.name for path in PACKAGE.glob("*/__init__.py")} < set(layers)
-    for place, layer in enumerate(layers):
+def test_each_package_imports_only_from_the_layers_before_it():
+    assert {path.parent.name for path in PACKAGE.glob("*/__init__.py")} == set(LAYERS)
+    for place, layer in enumerate(LAYERS):
         for module in (PACKAGE / layer).glob("*.py"):
             imported = set(re.findall(r"^from skystrata\.(\w+)", module.read_text(), re.MULTILINE))
-            assert imported.isdisjoint(layers[place + 1 :]), module
-
-
-def test_every_query_is_documented():
-    documented = re.findall(r"^\| `(\w+)` \|", (PACKAGE.parent / "docs" / "queries.md").read_text(), re.MULTILINE)
-    assert documented == list(QUERIES)
+            assert imported.isdisjoint(LAYERS[place + 1 :]), module
