@@ -18,6 +18,7 @@ from skystrata.tables.append import AppendTable
 _SENT_SCHEMA = schema_of(MESSAGE_SCHEMA, file_id=BIGINT, row_num=BIGINT)
 _SENDING_PARTITION = 0
 _KAFKA_SCHEME = "kafka://"
+_BATCH_MESSAGES_PER_CORE = 2_000_000
 
 
 class Hub(Protocol):
@@ -75,11 +76,13 @@ class KafkaHub:
         return kafka_messages(self.spark.readStream.format("kafka").options(**self.read_options()).load())
 
     def read_options(self) -> dict[str, str]:
-        """Read from the start, split the few partitions among all cores, and give up soon on a dead broker."""
+        """Read from the start in bounded batches, use all cores, and give up soon on a dead broker."""
+        cores = self.spark.sparkContext.defaultParallelism
         defaults = {
             "subscribe": self._topic,
             "startingOffsets": "earliest",
-            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
+            "maxOffsetsPerTrigger": str(cores * _BATCH_MESSAGES_PER_CORE),
+            "minPartitions": str(cores),
             "fetchOffset.numRetries": "1",
         }
         return defaults | self._options

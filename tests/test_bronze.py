@@ -31,8 +31,18 @@ def test_every_delivery_is_captured_once_across_reruns_and_restarts(spark, tmp_p
     assert table.read().where("ingest_ts IS NULL").isEmpty()
 
 
-def test_resuming_keeps_its_starting_positions_when_stopped_midway(spark, configure, tmp_path):
+def test_a_backlog_is_taken_in_batches_so_that_a_failure_costs_only_the_last(spark, configure, tmp_path):
     configure(BATCH_BYTES_PER_CORE, 1)
+    table = AppendTable(spark, str(tmp_path / "bronze"), raw_bronze_schema())
+    table.before_commit = lambda: crash() if table.read().count() == 2 else None
+    for offset in range(3):
+        source = add_file(tmp_path / "hub", [message(offset)])
+    with pytest.raises(StreamingQueryException):
+        bronze.ingest(stream_parquet(spark, source, MESSAGE_SCHEMA), table, str(tmp_path / "progress"))
+    assert table.read().count() == 2
+
+
+def test_resuming_keeps_its_starting_positions_when_stopped_midway(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path / "bronze"), BRONZE_SCHEMA)
     table.start_from(add_file(tmp_path / "existing", [bronze_row(5)], BRONZE_SCHEMA))
 
