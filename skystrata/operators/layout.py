@@ -22,7 +22,7 @@ def cluster(rows: DataFrame, columns: Sequence[str], files: int, key: Sequence[s
     """
     *banded, last = columns
     bands = max(1, round(files ** (1 / len(columns))))
-    tile = [_rank_among(F.col(name), edges) for name, edges in _band_edges(rows, banded, bands).items()]
+    tile = [rank_among(F.col(name), edges) for name, edges in _band_edges(rows, banded, bands).items()]
     return rows.repartitionByRange(files, *tile, last, F.xxhash64(*key)).sortWithinPartitions(last, *banded)
 
 
@@ -45,10 +45,10 @@ def _band_edges(rows: DataFrame, columns: Sequence[str], bands: int) -> dict[str
     return {name: sorted(set(edges[name]) - {None}) for name in columns}
 
 
-def _rank_among(value: Column, edges: list, below: int = 0) -> Column:
+def rank_among(value: Column, edges: list, below: int = 0) -> Column:
     """How many of the sorted edges lie at or below the value, by binary search; none for null."""
     if not edges:
         return F.lit(below)
     middle = len(edges) // 2
-    upper = _rank_among(value, edges[middle + 1 :], below + middle + 1)
-    return F.when(value >= edges[middle], upper).otherwise(_rank_among(value, edges[:middle], below))
+    upper = rank_among(value, edges[middle + 1 :], below + middle + 1)
+    return F.when(value >= edges[middle], upper).otherwise(rank_among(value, edges[:middle], below))

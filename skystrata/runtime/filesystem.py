@@ -67,13 +67,16 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create this file in one step, so that readers see all of it or none."""
         parent, _, name = self.path.rpartition("/")
         draft = Location(self.spark, parent).unique_child(f"_{name}.")
         system, path = draft._hadoop
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.rename(self)

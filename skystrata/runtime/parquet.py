@@ -1,5 +1,6 @@
 """Reading Parquet under a declared schema, so that no job is spent on inference and added columns read as null."""
 
+import math
 import re
 import uuid
 
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 from skystrata.runtime.filesystem import Location
 from skystrata.runtime.settings import BATCH_BYTES_PER_CORE
 
+_COSTLY_BYTES_PER_TASK = 256 * 1024
+
 
 def read_parquet(spark: SparkSession, columns: StructType, *paths: str) -> DataFrame:
     """The files that are at or below the paths now; no rows if there are no paths."""
@@ -20,6 +23,22 @@ def read_parquet(spark: SparkSession, columns: StructType, *paths: str) -> DataF
     return reader.parquet(*paths, recursiveFileLookup=True)
 
 
+def spread(rows: DataFrame, *paths: str) -> DataFrame:
+    """Share the rows stored at ``paths`` among more tasks, if reading them would leave cores idle.
+
+    Spark sizes tasks by stored bytes, which gives too few to a small table of payloads or texts that are costly to
+    work on. A table that fills the cluster anyway is not shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    splits = read_parquet(spark, rows.schema, *paths).rdd.getNumPartitions()
+    if splits >= cores:
+        return rows
+    stored_bytes = sum(Location(spark, path).size() for path in paths)
+    tasks = min(math.ceil(stored_bytes / _COSTLY_BYTES_PER_TASK), cores)
+    return rows.repartition(tasks) if tasks > splits else rows
+
+
 def stream_parquet(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
     """Stream a Parquet file, or all files below a folder; fail at once if it is not there."""
     location = Location(spark, path)

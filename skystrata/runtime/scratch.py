@@ -21,6 +21,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as compressed Parquet: for wide rows of which some readers need only a few columns."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark)
+    rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block that runs several actions on them."""

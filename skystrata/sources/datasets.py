@@ -1,32 +1,12 @@
 """The five input tables of a data folder, as batches and as streams."""
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from skystrata import schema
-from skystrata.runtime.filesystem import Location
-from skystrata.runtime.parquet import read_parquet, stream_parquet
-
-_STORED_PAYLOAD_BYTES_PER_TASK = 256 * 1024
-
-
-def spread_messages(messages: DataFrame, *paths: str) -> DataFrame:
-    """Share the messages stored at ``paths`` among more tasks, if reading them would leave cores idle.
-
-    Payloads compress about fifteenfold and are costly to parse, so Spark, which sizes tasks by stored bytes, gives
-    a small backlog too few. A backlog that fills the cluster anyway is not shuffled.
-    """
-    spark = messages.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    splits = read_parquet(spark, messages.schema, *paths).rdd.getNumPartitions()
-    if splits >= cores:
-        return messages
-    stored_bytes = sum(Location(spark, path).size() for path in paths)
-    tasks = min(math.ceil(stored_bytes / _STORED_PAYLOAD_BYTES_PER_TASK), cores)
-    return messages.repartition(tasks) if tasks > splits else messages
+from skystrata.runtime.parquet import spread, stream_parquet
 
 
 @dataclass(frozen=True)
@@ -46,7 +26,7 @@ class Dataset:
         return self._spread(stream_parquet(spark, self.path(data_dir), self.columns), data_dir)
 
     def _spread(self, rows: DataFrame, data_dir: str) -> DataFrame:
-        return spread_messages(rows, self.path(data_dir)) if "payload" in self.columns.names else rows
+        return spread(rows, self.path(data_dir)) if "payload" in self.columns.names else rows
 
 
 CSV_LINES = Dataset("csv_lines", schema.EXPORT_LINE_SCHEMA)

@@ -11,8 +11,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from skystrata.functions.sql import by_name, named
+from skystrata.runtime.parquet import spread
 from skystrata.schema import BIGINT, MESSAGE_SCHEMA, schema_of
-from skystrata.sources.datasets import spread_messages
 from skystrata.tables.append import AppendTable
 
 _SENT_SCHEMA = schema_of(MESSAGE_SCHEMA, file_id=BIGINT, row_num=BIGINT)
@@ -39,7 +39,7 @@ class FolderHub:
         """Fails at once if the folder is not there, rather than passing a wrong path off as a quiet hub."""
         if not self.table.exists():
             raise FileNotFoundError(f"the hub at {self.table.path} cannot be reached")
-        return spread_messages(self.table.stream().select(*MESSAGE_SCHEMA.names), *self.table.data_paths())
+        return spread(self.table.stream().select(*MESSAGE_SCHEMA.names), *self.table.data_paths())
 
     def send(self, events: DataFrame) -> None:
         """Enqueue events behind all earlier messages, each newer than the one before it."""

@@ -5,11 +5,13 @@ import skystrata
 
 PACKAGE = Path(skystrata.__file__).parent
 LAYERS = "functions runtime operators tables sources reports monitoring streaming models plans cli".split()
+# The lakehouse must work without these.
+OPTIONAL = {"llm"}
 
 
 def test_each_package_imports_only_from_the_layers_before_it():
-    assert {path.parent.name for path in PACKAGE.glob("*/__init__.py")} == set(LAYERS)
+    assert {path.parent.name for path in PACKAGE.glob("*/__init__.py")} - OPTIONAL == set(LAYERS)
     for place, layer in enumerate(LAYERS):
         for module in (PACKAGE / layer).glob("*.py"):
             imported = set(re.findall(r"^from skystrata\.(\w+)", module.read_text(), re.MULTILINE))
-            assert imported.isdisjoint(LAYERS[place + 1 :]), module
+            assert imported.isdisjoint({*LAYERS[place + 1 :], *OPTIONAL}), module
