@@ -19,7 +19,7 @@ from skystrata.runtime.scratch import scratch_folder
 # The arrays derived from a slice take some tens of times its size.
 SLICE_BYTES = 2 * 1024**2
 
-_TEXT = "make_valid_utf8(coalesce(string(text), ''))"
+TEXT = "make_valid_utf8(coalesce(string(text), ''))"
 _PACKAGE = Path(__file__).parents[1]
 
 
@@ -41,7 +41,7 @@ def per_text(
         parts = (compute(texts[rows], *(column[rows] for column in beside)) for rows in slices(texts, slice_bytes))
         return pa.concat_arrays([record_batch(columns, schema).to_struct_array() for columns in parts])
 
-    return F.arrow_udf(over_batch, from_arrow_schema(schema))(F.expr(_TEXT), *others)
+    return F.arrow_udf(over_batch, from_arrow_schema(schema))(F.expr(TEXT), *others)
 
 
 def per_partition(
@@ -57,7 +57,7 @@ def per_partition(
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
-    return docs.selectExpr("bigint(doc_id) AS doc_id", f"{_TEXT} AS text")
+    return docs.selectExpr("bigint(doc_id) AS doc_id", f"{TEXT} AS text")
 
 
 def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:

@@ -5,8 +5,10 @@ from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
 from skystrata.functions.sql import by_name
+from skystrata.llm.tokenizing import read_tokenizer
 
 # The names of the operators' results and working columns.
 CLASHING_NAMES = (
@@ -32,6 +34,13 @@ def prose(seed: int, words: int = 120) -> str:
     return "".join(sentences).strip()
 
 
+def junk(seed: int) -> str:
+    """Shouting, a menu or one word over and over."""
+    words = prose(seed).replace(".", "").split()
+    menu = " | ".join(word for word in words if len(word) > 4)
+    return ("!! ".join(words).upper(), menu, f"{words[0]} " * 100)[seed % 3]
+
+
 def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
     """Null, empty, blank, very long and non-ASCII texts, equal texts, a repeated row and a row without an id."""
     texts = [None, "", " \t\n", "!!!", "one", "Two Words", "É😀 naïve ǅ é İ ΟΔΟΣ\0x\x1cy", "a" * 20_000]
@@ -46,6 +55,17 @@ def documents(spark: SparkSession, rows: Iterable[tuple], partitions: int = 3) -
     return docs.withColumns(by_name(n_chars="bigint(length(text))", **dict.fromkeys(CLASHING_NAMES, "'extra'")))
 
 
+def labels(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return table(spark, rows, doc_id=pa.int64(), label=pa.int32())
+
+
+def plain_ids(texts: Iterable[str | None], end_id: int, definition: str | None = None) -> list[list[int]]:
+    """What the tokenizer makes of each whole text, and the end id."""
+    tokenizer = Tokenizer.from_str(definition or read_tokenizer())
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    return [[*encoding.ids, end_id] for encoding in encodings]
+
+
 def table(spark: SparkSession, rows: Iterable[tuple], **columns: pa.DataType) -> DataFrame:
     records = [dict(zip(columns, row)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(columns)))

@@ -6,23 +6,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from tokenizers import Tokenizer
 
 from skystrata.llm import queries, tokenizing
 from skystrata.llm.token_shards import Shard, write_token_shards
 from skystrata.llm.tokenizing import TOKEN_ID, encode_documents, read_tokenizer
 from tests.comparing import in_order, rows_of
-from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.corpora import documents, odd_rows, plain_ids, prose
 
 ROWS = in_order([(3 * seed, prose(seed)) for seed in range(40)] + odd_rows())
 
 
-def plain_ids(texts, end_id, definition=None):
-    tokenizer = Tokenizer.from_str(definition or read_tokenizer())
-    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
-    return [[*encoding.ids, end_id] for encoding in encodings]
-
-
 def stored_form(rows):
     ids = plain_ids((text for _, text in rows), end_id=1)
     starts = accumulate(map(len, ids), initial=0)
