@@ -1,14 +1,38 @@
 """The operators applied to a corpus folder, with digests in place of their bulky outputs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skystrata.functions.sql import named
-from skystrata.llm import simhash
+from skystrata.llm import packing, secret_scan, simhash
 from skystrata.llm.corpus import read_documents, read_table
 from skystrata.llm.decontamination import Decontaminator
+from skystrata.llm.expressions import span_listing, spans_of_kinds
+from skystrata.llm.labels import Holdout
+from skystrata.llm.pii import PiiTagger
+from skystrata.llm.pii_patterns import PATTERN_KINDS
+from skystrata.llm.quality import QualityRanker
+from skystrata.llm.spot_signatures import SpotSigs
 from skystrata.llm.token_shards import write_token_shards
+from skystrata.llm.toxicity import TOXIC_SCORE, ToxicityModel
 from skystrata.runtime.scratch import scratch_folder
 
+TOXICITY_HOLDOUT = Holdout(folds=5, remainder=0)
+QUALITY_HOLDOUT = Holdout(folds=4, remainder=2)
+
+
+def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the smallest id among its near duplicates by spot signatures."""
+    return SpotSigs().classes(read_documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the labels of the held-out ones."""
+    labels = TOXICITY_HOLDOUT.training_labels(read_table(spark, data_dir, "labels"), "toxic")
+    docs = read_documents(spark, data_dir)
+    return _predictions(ToxicityModel.fit(docs, labels).score(docs), TOXICITY_HOLDOUT, f"score >= {TOXIC_SCORE}D")
+
 
 def wavelet_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as token shards, and read each document's place, length and checksum back from the files."""
@@ -16,12 +40,36 @@ def wavelet_token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shards.documents().selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of the kinds that have a fixed form."""
+    return _span_report(PiiTagger.default().find(read_documents(spark, data_dir)), PATTERN_KINDS)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each piece of each document with its checksum and its place in a training sequence."""
+    pieces = packing.cut_pieces(read_documents(spark, data_dir), end_id=0)
+    return packing.pack(pieces.selectExpr("doc_id", "piece", "start", "length", "crc32(ids) AS ids_crc32"))
+
+
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the smallest id among its near duplicates."""
     grouped = simhash.with_components(simhash.fingerprints(read_documents(spark, data_dir)))
     return grouped.selectExpr("doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of the held-out ones."""
+    labels = QUALITY_HOLDOUT.training_labels(read_table(spark, data_dir, "labels"), "quality")
+    docs = read_documents(spark, data_dir)
+    return _predictions(QualityRanker.fit(docs, labels).score(docs), QUALITY_HOLDOUT, "accepted")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds secrets, with counts and a digest of those that the base rules find."""
+    base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    return _span_report(secret_scan.scan(read_documents(spark, data_dir)), base_kinds)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in passages of the benchmark, and of which items."""
     found = Decontaminator(read_table(spark, data_dir, "benchmark")).find(read_documents(spark, data_dir))
@@ -29,3 +77,14 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         n_items="bigint(size(item_ids))", items_sha256="sha2(array_join(item_ids, ','), 256)", contaminated="n_hit > 0"
     )
     return found.select("doc_id", "n_words", "n_hit", *digests)
+
+
+def _predictions(scored: DataFrame, holdout: Holdout, is_positive: str) -> DataFrame:
+    held_out = holdout.contains().alias("held_out")
+    return scored.select("doc_id", held_out, "score", *named(predicted=f"int({is_positive})"))
+
+
+def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
+    counts = {f"n_{kind}": f"bigint(size({spans_of_kinds('spans', [kind])}))" for kind in base_kinds}
+    base_digest = f"sha2({span_listing(spans_of_kinds('spans', base_kinds))}, 256)"
+    return found.select("doc_id", *named(**counts, base_sha256=base_digest, spans=span_listing("spans")))
