@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType
 
+from skystrata.functions.json_text import may_be_respelt, with_values_quoted
 from skystrata.functions.numerals import typed
 from skystrata.functions.sql import listed, quoted
 from skystrata.operators.columns import with_computed_once
@@ -37,21 +38,25 @@ def with_members(messages: DataFrame, fields: Sequence[Field], keep: Sequence[st
 
     A payload is readable if it is exactly one well-formed JSON object. ``from_json`` alone ignores whatever follows
     the first value, so the payload is parsed as the first of two array elements, and is readable only if the second
-    comes back too. Of a repeated member the last counts.
+    comes back too. If the parser would respell a value, the members are taken from a third element, a copy with
+    such values quoted. Of a repeated member the last counts.
     """
     names = dict.fromkeys(name for field in fields for name in field.member_names)
     element = schema_of(**dict.fromkeys(names, TEXT), **{_MARK: BOOLEAN})
     envelope = schema_of(**{_MARK: ArrayType(element)}, damage=TEXT)
-    opening, closing = f'{{"{_MARK}":[', f',{{"{_MARK}":true}}]}}'
-    parse = f"from_json('{opening}' || payload || '{closing}', {quoted(envelope.json())}, {_STRICT_JSON})"
+    opening, mark = f'{{"{_MARK}":[', f',{{"{_MARK}":true}}'
+    as_sent = f"if({may_be_respelt('payload')}, ',' || {with_values_quoted('payload')}, '')"
+    document = f"'{opening}' || payload || '{mark}' || {as_sent} || ']}}'"
+    parse = f"from_json({document}, {quoted(envelope.json())}, {_STRICT_JSON})"
 
     elements = f"parsed.{_MARK}"
     intact = f"parsed.damage IS NULL AND get({elements}, 0) IS NOT NULL AND get({elements}, 1).{_MARK}"
+    chosen = f"slice({elements}, if(size({elements}) = 3, 3, 1), 1)"
     members = listed(map(_member_column, [*names, _MARK]))
     return (
         with_computed_once(messages.selectExpr(*keep, "payload"), "parsed", parse)
         .selectExpr("*", f"coalesce({intact}, false) AS readable")
-        .selectExpr("*", f"inline_outer(if(readable, slice({elements}, 1, 1), NULL)) AS ({members})")
+        .selectExpr("*", f"inline_outer(if(readable, {chosen}, NULL)) AS ({members})")
     )
 
 

@@ -1,10 +1,11 @@
 import json
 import random
 
+from skystrata.catalog import QUERIES
 from skystrata.operators.events import message_flights, parse_messages
 from skystrata.operators.expectations import BRONZE_EXPECTATIONS, Expectations
 from skystrata.schema import INT, Field
-from tests.builders import ABSENT, bronze_of, bronze_row, lineage, message, messages_of
+from tests.builders import ABSENT, add_file, bronze_of, bronze_row, event, lineage, message, messages_of
 from tests.comparing import rows_of
 
 # Deliberately corrupted payloads, made up for the test.
@@ -26,6 +27,9 @@ UNREADABLE = [
     "{'MONTH': '3'}",
     '{MONTH: "3"}',
     '{"MONTH": 03}',
+    '{"MONTH": 03.5}',
+    '{"MONTH": 3.}',
+    '{"MONTH": [1,]}',
     '{"MONTH": NaN}',
     '{"MONTH": "3", "NOTE": "raw\ttab"}',
     '{"MONTH": "3", "NOTE": "\\x"}',
@@ -39,6 +43,10 @@ MONTHS = {
     '{"MONTH": 3}': "3",
     '{"MONTH": 3.5}': "3.5",
     '{"MONTH": true}': "true",
+    **{f'{{"X": 1.0, "MONTH":{number}}}': number for number in ("5.00", "1e2", "1E+2", "0.0001", "12345678.0", "-0")},
+    '{"MONTH": { "a" : [1.50,\n"}\\"\\u00e4"] }, "X": "\\\\"}': '{ "a" : [1.50,\n"}\\"\\u00e4"] }',
+    '{"X": [[], {}], "MONTH": false}': "false",
+    '{"X": 2.50, "MONTH": "a: 1.0 [\\"b\\"]"}': 'a: 1.0 ["b"]',
     '{"MONTH": [1,{"a":null}]}': '[1,{"a":null}]',
     '{"month": "3"}': None,
     '{"inner": {"MONTH": "3"}}': None,
@@ -83,6 +91,21 @@ def test_randomly_damaged_payloads_are_readable_exactly_if_the_standard_parser_a
     assert [row.readable for row in parsed(spark, payloads)] == list(map(is_object, payloads))
 
 
+def test_numbers_keep_their_spelling_through_capture_findings_and_flight_states(spark, tmp_path):
+    sent = [("1", "5.00"), ("2", "1e2"), ("3", "0.0001"), ("12345678.0", "-0"), ("22345678.0", '{"a": [1.0]}')]
+    template = json.dumps(event(OP_CARRIER_FL_NUM="%s", DEP_DELAY_NEW="%s")).replace('"%s"', "%s")
+    rows = [lineage(offset) | {"payload": template % values} for offset, values in enumerate(sent)]
+    add_file(tmp_path / "hub_messages.parquet", rows)
+
+    def result(name, *columns):
+        return rows_of(QUERIES[name](spark, str(tmp_path)), *columns)
+
+    assert result("bronze_ingest_stream", "op_carrier_fl_num", "dep_delay_new") == sorted(sent)
+    assert result("quarantine_reason_codes", "eh_offset", "reason_code") == [(1, "type_mismatch"), (4, "type_mismatch")]
+    states = result("stream_latest_flight_state", "flight_num", "dep_delay_minutes")
+    assert states == [(1, 5), (2, None), (3, 0), (12345678, 0), (22345678, None)]
+
+
 def test_aliases_and_spellings_stand_in_for_a_field(spark):
     field = Field("CANCELLED", "cancelled", INT, aliases=("cancelled",), spellings=(("true", "1"),))
     messages = messages_of(
