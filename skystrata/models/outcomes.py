@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from skystrata.functions.flights import HAS_KNOWN_DELAY, IS_CANCELLED, IS_FLOWN, IS_LATE, ROUTE_LABEL
 from skystrata.functions.sql import named
+from skystrata.operators.convergence import require_converged
 from skystrata.runtime.filesystem import Location
 from skystrata.runtime.scratch import materialize
-from skystrata.schema import BIGINT, DOUBLE, TEXT, TIMESTAMP, schema_of
+from skystrata.schema import BIGINT, DOUBLE, FACT_COLUMNS, TEXT, TIMESTAMP, schema_of
 from skystrata.tables.append import Journal
 
 # Everything that a model may know of a flight. None of it depends on how the flight went.
@@ -36,8 +37,6 @@ CATEGORIES = {
 
 _HASH_BUCKETS = 2**15
 _PRIOR_PRECISION = 10.0
-# Further iterations move the held-out loss by less than half a percent.
-_MAX_ITERATIONS = 20
 _LEAST_PROBABILITY = 1e-6
 _SCORE_BINS = 100_000
 _TRAINING_SCHEMA = schema_of(
@@ -98,8 +97,9 @@ class StoredModel:
         known, is_training = flights.where(self.outcome.known), f"month_num <= {last_training_month:d}"
         folder = self._fitted.unique_child().path
         fit(known.where(is_training), self.outcome).save(folder)
+        held_out = known.where(f"NOT {is_training}").select(*FACT_COLUMNS)
         # A freshly fitted model holds its training summary and with it the session, which tasks cannot take along.
-        scored = score(known.where(f"NOT {is_training}"), PipelineModel.load(folder), self.outcome)
+        scored = materialize(score(held_out, PipelineModel.load(folder), self.outcome))
         quality = evaluate(scored, self.outcome)
         self.trainings.record([{"trained_at": datetime.now(UTC), "model_path": folder, **asdict(quality)}])
         logger.info("saved a model of %s at %s: %s", self.outcome.probability_column, folder, quality)
@@ -113,8 +113,11 @@ class StoredModel:
         return score(flights, PipelineModel.load(latest.model_path), self.outcome)
 
 
-def fit(flights: DataFrame, outcome: Outcome) -> PipelineModel:
-    """Learn from flights whose outcome is known."""
+def fit(flights: DataFrame, outcome: Outcome, tolerance: float = 1e-5, max_iterations: int = 1000) -> PipelineModel:
+    """Learn from flights whose outcome is known, until the loss moves by less than the share ``tolerance``.
+
+    Raises ``ConvergenceError`` rather than return a model that ``max_iterations`` have cut short.
+    """
     inputs = [f"_{name}" for name in outcome.categories]
     label = named(label=f"double({outcome.happened})")
     patterns = _with_categories(flights).groupBy(*inputs, *label).agg(*named(weight="count(*)"))
@@ -126,12 +129,15 @@ def fit(flights: DataFrame, outcome: Outcome) -> PipelineModel:
         regParam=_PRIOR_PRECISION / patterns.agg(F.sum("weight")).first()[0],
         standardization=False,
         family="binomial",
-        maxIter=_MAX_ITERATIONS,
+        maxIter=max_iterations,
+        tol=tolerance,
         predictionCol="",
         rawPredictionCol="",
     )
     hasher = FeatureHasher(numFeatures=_HASH_BUCKETS, inputCols=inputs, outputCol="features")
-    return Pipeline(stages=[hasher, regression]).fit(patterns)
+    model = Pipeline(stages=[hasher, regression]).fit(patterns)
+    require_converged(model.stages[-1].summary.totalIterations, max_iterations)
+    return model
 
 
 def score(flights: DataFrame, model: PipelineModel, outcome: Outcome) -> DataFrame:

@@ -10,28 +10,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skystrata.functions.sql import listed
+from skystrata.operators.convergence import require_converged
 from skystrata.runtime.scratch import materialize
 from skystrata.runtime.session import run_together
 
 _POINTS_PER_TASK = 50_000
-# A run ends when no centre moves by more than this many standard deviations.
-_SETTLED = 0.05
 # Sums differ in their last digits with the order of addition, so they are cut to this precision.
 _DIGITS = 9
 
 
-def with_clusters(rows: DataFrame, features: Sequence[str], clusters: int, restarts: int = 4) -> DataFrame:
-    """Add ``cluster_id`` by k-means on the standardized, non-null ``features``. ``rows`` is read twice."""
+def with_clusters(
+    rows: DataFrame,
+    features: Sequence[str],
+    clusters: int,
+    restarts: int = 4,
+    tolerance: float = 1e-4,
+    max_iterations: int = 1000,
+) -> DataFrame:
+    """Add ``cluster_id`` by k-means on the standardized, non-null ``features``. ``rows`` is read twice.
+
+    A run ends when no centre moves by more than ``tolerance`` standard deviations. Raises ``ConvergenceError`` if the
+    best one needs ``max_iterations`` for that.
+    """
     count, point = _standardized(rows, features)
     if not count:
         return rows.selectExpr("*", "0 AS cluster_id")
     # A seed picks starting points by their position, so positions are made to depend on the values alone.
     points = rows.selectExpr("*", f"{point} AS _point").repartition(math.ceil(count / _POINTS_PER_TASK), "_point")
     points = materialize(points.sortWithinPartitions("_point").withColumn("_point", array_to_vector(F.col("_point"))))
-    kmeans = KMeans(featuresCol="_point", predictionCol="cluster_id", k=clusters, initSteps=clusters, tol=_SETTLED)
+    kmeans = KMeans(featuresCol="_point", predictionCol="cluster_id", k=clusters, initSteps=clusters, tol=tolerance)
+    kmeans.setMaxIter(max_iterations)
     runs = (partial(kmeans.fit, points, {kmeans.seed: seed}) for seed in range(restarts))
     models = run_together(rows.sparkSession, *runs)
     best = min(models, key=lambda model: round(model.summary.trainingCost / count, _DIGITS))
+    require_converged(best.summary.numIter, max_iterations)
     return best.transform(points).drop("_point")
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from skystrata.models import route_clusters
 from skystrata.models.ingest_volume import flag_implausible_days
-from skystrata.models.outcomes import CANCELLATION, LATE_DEPARTURE, StoredModel
+from skystrata.models.outcomes import CANCELLATION, LATE_DEPARTURE, StoredModel, fit
+from skystrata.operators.convergence import ConvergenceError
 from skystrata.operators.kmeans import with_clusters
 from skystrata.schema import BUSINESS_KEY
 from skystrata.sources.datasets import SILVER_FLIGHTS
@@ -64,6 +65,16 @@ def test_an_outcome_that_never_happened_still_has_a_chance_for_any_flight(spark,
     assert [0 < chance < 0.2 for (chance,) in rows_of(scored, "cancel_probability")] == [True, True]
 
 
+def test_fits_end_by_converging_and_never_silently_at_their_limit(flights):
+    known = flights.where(CANCELLATION.known)
+    *_, before_last, last = fit(known, CANCELLATION).stages[-1].summary.objectiveHistory
+    assert last == pytest.approx(before_last, rel=1e-5)
+    with pytest.raises(ConvergenceError):
+        fit(known, CANCELLATION, max_iterations=3)
+    with pytest.raises(ConvergenceError):
+        with_clusters(route_clusters.route_features(flights), route_clusters.FEATURES, 4, restarts=1, max_iterations=1)
+
+
 def spread_within_clusters(points, labels):
     return sum(((points[labels == label] - points[labels == label].mean(axis=0)) ** 2).sum() for label in set(labels))
 
