@@ -1,104 +1,55 @@
-"""Values that spread along the edges of a graph until nothing changes.
+"""Values that spread along the edges of a graph until nothing changes, by joins and aggregates at any size."""
 
-One Spark job per hop would spend nearly all its time on scheduling. Instead, nodes are hashed into blocks of a
-bounded number of edges. In each sweep every block settles its inner edges in memory, and a join carries values over
-the edges between blocks (block Jacobi iteration). The larger the graph, the more blocks; a graph of one block needs
-one sweep.
-"""
+from itertools import count
 
-import math
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skystrata.functions.sql import named
 from skystrata.operators.joins import Lookup
-from skystrata.runtime.scratch import materialize
-from skystrata.runtime.settings import GRAPH_BLOCK_EDGES
-
-Settle = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+from skystrata.runtime.scratch import measured
 
 
-def walk_shares(nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-11) -> DataFrame:
+def walk_shares(
+    nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-10, steps_per_checkpoint: int = 8
+) -> DataFrame:
     """Add to each ``node`` its long-run ``share`` of a random walk with jumps (PageRank).
 
     An edge has a ``source``, a ``target`` and the ``weight`` with which the source chooses it. Jumps are uniform,
     also from nodes without edges, so the shares are proportional to the solution of visits = 1 + damping *
-    inflow(visits).
+    inflow(visits). Power iteration goes on until one step moves no value by more than the share ``tolerance``.
     """
-
-    def settle(start, source, target, weight):
-        visits = start
-        while True:
-            updated = start + np.bincount(target, visits[source] * weight, len(start))
-            if np.allclose(updated, visits, rtol=tolerance / 100, atol=0):
-                return updated
-            visits = updated
-
-    seeded = nodes.selectExpr("node", "1D AS value")
-    damped = edges.selectExpr("source", "target", f"weight * {damping}D AS weight")
-    visits = _spread(seeded, damped, "value * weight", "sum", settle, tolerance)
-    shares = visits.withColumn("total", visits.agg(F.sum("value")).scalar())
-    return _attach(nodes, shares, "value / total AS share")
+    # A loop of no weight keeps a node without inflow in the table, and hands each node its own earlier value.
+    loops = nodes.selectExpr("node", "node AS target", "double(NULL) AS weight")
+    moves = Lookup(edges.selectExpr("source AS node", "target", "double(weight)").union(loops), ["node"])
+    update = named(
+        visits=f"1 + {damping}D * coalesce(sum(visits * weight), 0)", earlier="max(if(weight IS NULL, visits, NULL))"
+    )
+    values = nodes.selectExpr("node", f"{1 / (1 - damping)}D AS visits")
+    while True:
+        for _ in range(steps_per_checkpoint):
+            values = moves.join(values).groupBy(*named(node="target")).agg(*update)
+        values, figures = measured(
+            values,
+            unsettled=f"count_if(abs(visits - earlier) > {tolerance}D * visits)",
+            total="coalesce(sum(visits), 1)",
+            # The total converges more slowly than anything else. This factor would have left it unchanged by the step.
+            correction="try_divide(count(*), count(*) + sum(earlier - visits))",
+        )
+        if not figures["unsettled"]:
+            return nodes.join(values.selectExpr("node", f"visits / {figures['total']}D AS share"), "node")
+        values = values.selectExpr("node", f"1 + (visits - 1) * {figures['correction']}D AS visits")
 
 
 def hop_counts(nodes: DataFrame, edges: DataFrame, is_start: str) -> DataFrame:
-    """Add to each ``node`` the fewest ``hops`` from a start node, null if there is no path."""
-
-    def settle(start, source, target, weight):
-        hops = start.copy()
-        while (shorter := hops[source] + weight < hops[target]).any():
-            np.minimum.at(hops, target[shorter], hops[source[shorter]] + weight[shorter])
-        return hops
-
-    seeded = nodes.selectExpr("node", f"if({is_start}, 0D, double('inf')) AS value")
-    steps = edges.selectExpr("source", "target", "1D AS weight")
-    hops = _spread(seeded, steps, "value + weight", "min", settle, tolerance=0.0)
-    return _attach(nodes, hops, "try_cast(value AS INT) AS hops")
-
-
-def _spread(
-    nodes: DataFrame, edges: DataFrame, message: str, combine: str, settle: Settle, tolerance: float
-) -> DataFrame:
-    """The ``value`` per node ``label`` at which combining its seed and its messages changes nothing."""
-    blocks = max(1, math.ceil(edges.count() / GRAPH_BLOCK_EDGES.value(edges.sparkSession)))
+    """Add to each ``node`` the fewest ``hops`` from a start node, null if there is no path.
 
-    def block_of(label: str) -> str:
-        return f"pmod(xxhash64({label}), {blocks})"
-
-    def settle_block(starts: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
-        position = pd.Index(starts["label"]).get_indexer
-        source, target = position(links["source"]), position(links["target"])
-        values = settle(starts["value"].to_numpy(), source, target, links["weight"].to_numpy(float))
-        return starts.assign(value=values)
-
-    seeds = nodes.selectExpr(f"{_label('node')} AS label", "value")
-    edges = edges.selectExpr(f"{_label('source')} AS source", f"{_label('target')} AS target", "weight")
-    inner = edges.where(f"{block_of('source')} = {block_of('target')}")
-    crossing = edges.where(f"{block_of('source')} != {block_of('target')}")
-
-    def sweep(starts: DataFrame) -> DataFrame:
-        paired = starts.groupBy(F.expr(block_of("label"))).cogroup(inner.groupBy(F.expr(block_of("target"))))
-        return materialize(paired.applyInPandas(settle_block, "label string, value double"))
-
-    values = sweep(seeds)
-    settled = blocks == 1
-    while not settled:
-        inflow = Lookup(values, ["label"]).join(crossing, on=["source"]).selectExpr("target", message)
-        starts = seeds.union(inflow).groupBy("label").agg(*named(value=f"{combine}(value)"))
-        earlier, values = values, sweep(starts)
-        moved = f"value != earlier AND abs(value - earlier) > {tolerance}D * value"
-        settled = values.join(earlier.toDF("label", "earlier"), "label").where(moved).isEmpty()
-    return values
-
-
-def _label(node: str) -> str:
-    """A node of any type as text, which pandas can index."""
-    return f"to_json(array({node}))"
-
-
-def _attach(nodes: DataFrame, values: DataFrame, result: str) -> DataFrame:
-    return nodes.join(values, F.expr(f"{_label('node')} = label")).selectExpr(*nodes.columns, result)
+    A breadth-first search follows only the edges that leave its frontier, until the frontier is empty.
+    """
+    moves = Lookup(edges.selectExpr("source AS node", "target"), ["node"])
+    reached = nodes.where(is_start).selectExpr("node", "0 AS hops")
+    for hops in count(1):
+        beyond = moves.join(reached.where(f"hops = {hops - 1}")).selectExpr("target", "hops + 1")
+        nearest = reached.union(beyond).groupBy("node").agg(*named(hops="min(hops)"))
+        reached, figures = measured(nearest, frontier=f"count_if(hops = {hops})")
+        if not figures["frontier"]:
+            return nodes.join(reached, "node", "left")

@@ -3,14 +3,14 @@
 import math
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from skystrata.functions.sql import hash_of, listed, named
+from skystrata.functions.sql import hash_of, listed
 from skystrata.functions.times import utc_day_number
 from skystrata.operators.skew import find_hot_keys
-from skystrata.runtime.scratch import materialize
+from skystrata.runtime.scratch import measured
 from skystrata.runtime.settings import BROADCAST_BYTES
 
 _WIDE_KEY_COLUMNS = 4
@@ -20,9 +20,14 @@ _ROW_OVERHEAD_BYTES = 32
 _SPAN_BUCKETS = 512
 
 
+def row_bytes(columns: Iterable[StructField]) -> str:
+    """Roughly the memory that these columns of a row take."""
+    return " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *map(_bytes_of, columns)])
+
+
 def total_bytes(columns: Iterable[StructField]) -> str:
-    """Aggregate: roughly the memory that these columns of all rows take."""
-    return f"coalesce(sum({' + '.join([f'{_ROW_OVERHEAD_BYTES}L', *map(_bytes_of, columns)])}), 0)"
+    """Aggregate: the ``row_bytes`` of all rows."""
+    return f"coalesce(sum({row_bytes(columns)}), 0)"
 
 
 def sized(rows: DataFrame, measured_bytes: int) -> DataFrame:
@@ -50,10 +55,9 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]):
-        size = Observation()
-        self.table = materialize(table.observe(size, *named(bytes=total_bytes(table.schema))))
+        self.table, size = measured(table, bytes=total_bytes(table.schema))
         self._key = key
-        self._fits = size.get["bytes"] <= BROADCAST_BYTES.value(table.sparkSession)
+        self._fits = size["bytes"] <= BROADCAST_BYTES.value(table.sparkSession)
 
     def join(
         self, rows: DataFrame, how: str = "inner", on: Sequence[str] | None = None, condition: str = "true"

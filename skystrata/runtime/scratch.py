@@ -5,8 +5,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from skystrata.functions.sql import named
 from skystrata.runtime.filesystem import Location
 
 
@@ -21,6 +22,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured(rows: DataFrame, /, **figures: str) -> tuple[DataFrame, dict]:
+    """``materialize`` the rows, and return with them the named aggregates from the same pass."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *named(**figures))), observation.get
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but as compressed Parquet: for wide rows of which some readers need only a few columns."""
     spark = rows.sparkSession

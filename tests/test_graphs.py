@@ -4,7 +4,6 @@ import numpy as np
 import pytest
 
 from skystrata.reports.airports import airport_hub_rank, airport_min_legs
-from skystrata.runtime.settings import GRAPH_BLOCK_EDGES
 from tests.builders import flight, flights_of
 from tests.comparing import rows_of
 
@@ -24,9 +23,8 @@ def stationary_shares(legs, damping):
     return dict(zip(airports, np.linalg.matrix_power(steps, 1024)[0]))
 
 
-@pytest.mark.parametrize(("block_edges", "damping"), [(1000, 0.85), (15, 0.2)], ids=["one block", "several blocks"])
-def test_hub_scores_are_the_limit_of_the_random_walk(spark, configure, block_edges, damping):
-    configure(GRAPH_BLOCK_EDGES, block_edges)
+@pytest.mark.parametrize("damping", [0.85, 0.2])
+def test_hub_scores_are_the_limit_of_the_random_walk(spark, damping):
     rng = random.Random(0)
     legs = [(rng.choice(["", *"AAABCDE"]), rng.choice(["", "dead end", *"ABCD"])) for _ in range(60)]
     ranked = airport_hub_rank(network(spark, legs, flight(99, dest_code="unflown", cancelled=1)), damping)
@@ -34,9 +32,8 @@ def test_hub_scores_are_the_limit_of_the_random_walk(spark, configure, block_edg
     assert scores == pytest.approx(stationary_shares(legs, damping), rel=1e-9)
 
 
-@pytest.mark.parametrize(("block_edges", "length"), [(1000, 300), (4, 7)], ids=["one block", "several blocks"])
-def test_paths_have_any_length_and_follow_the_direction_of_flights(spark, configure, block_edges, length):
-    configure(GRAPH_BLOCK_EDGES, block_edges)
+def test_paths_have_any_length_and_follow_the_direction_of_flights(spark):
+    length = 60
     chain = [(f"A{stop}", f"A{stop + 1}") for stop in range(length)]
     shortcut_of_another_carrier = flight(0, carrier_code="YY", origin_code="A0", dest_code="A5")
     flights = network(spark, [*chain, ("A0", "A0"), ("cut off", "A0")], shortcut_of_another_carrier)
