@@ -11,10 +11,12 @@ from skystrata.plans.gold import cluster_fact, publish_reports, refresh_route_ma
 from skystrata.plans.lakehouse import Lakehouse
 from skystrata.plans.publish import REJECT_SCHEMA, Exports
 from skystrata.plans.publish import publish as publish_exports
+from skystrata.plans.silver import compact as compact_silver
+from skystrata.plans.trace import load_and_trace
 from skystrata.reports.star import FACT
 from skystrata.schema import TASK_LIMIT_SECONDS
 from skystrata.sources.exports import read_export_lines
-from skystrata.sources.hub import open_hub
+from skystrata.sources.hub import FolderHub, open_hub
 from skystrata.streaming import flights, resends, traffic
 from skystrata.tables.append import AppendTable
 from skystrata.tables.versioned import TableSet
@@ -61,6 +63,12 @@ def publish(spark: SparkSession, root: str, exports: str, hub: str, hub_options:
     logger.info("%s", publish_exports(records, open_hub(spark, hub, hub_options), rejects))
 
 
+@commands.add(ROOT, _EXPORTS, option("--hub", "a hub folder", required=True))
+def load(spark: SparkSession, root: str, exports: str, hub: str) -> None:
+    """Carry the CSV exports to Silver, and write to ROOT/trace where each record ended up."""
+    load_and_trace(exports, FolderHub(spark, hub), Lakehouse(spark, root)).groupBy("fate").count().show()
+
+
 @commands.add(
     ROOT,
     HUB,
@@ -121,10 +129,12 @@ def cluster(spark: SparkSession, root: str, columns: Sequence[str], files: int)
     cluster_fact(star.table(FACT), star, columns, files).orderBy("file_no").show(files)
 
 
-@commands.add(ROOT)
-def compact(spark: SparkSession, root: str) -> None:
-    """Rewrite Silver without its superseded rows now, rather than during a later merge."""
-    Lakehouse(spark, root).silver.compact()
+@commands.add(
+    ROOT, option("--min-bytes", "leave out the months with fewer bytes of superseded keys", type=int, default=0)
+)
+def compact(spark: SparkSession, root: str, min_bytes: int) -> None:
+    """Rewrite the months of Silver that merges have added to, without their superseded rows."""
+    logger.info("%s", compact_silver(Lakehouse(spark, root).silver, min_bytes))
 
 
 @commands.add(option("view", "the view to update", choices=_LIVE_VIEWS), ROOT, HUB, HUB_OPTIONS, OUTPUT)

@@ -7,14 +7,27 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from skystrata.cli.options import HUB, HUB_OPTIONS, ROOT, Commands, deliver, moment, option
+from skystrata.operators.expectations import Expectations
 from skystrata.plans import drills, evolution, silver
+from skystrata.plans.gate import DriftGate
 from skystrata.plans.lakehouse import Lakehouse
 from skystrata.plans.repair import airport_codes, repair_quarantine
-from skystrata.schema import FIELD_TYPES, Field
+from skystrata.plans.tightening import adopt_expectations
+from skystrata.runtime.streams import drain
+from skystrata.schema import FIELD_TYPES, MESSAGE_SCHEMA, Field
 from skystrata.sources.hub import open_hub
 from skystrata.tables.versioned import TableSet, VersionedTable
 
 _SINCE = option("--since", "leave out the messages enqueued before this time", type=moment)
+_RENAME = option("--rename", "a field and its new name", nargs=2, metavar=("FIELD", "NEW"), action="append", default=[])
+_SPELLING = option(
+    "--spelling",
+    "a field, a text that is now sent, and the text that it means",
+    nargs=3,
+    metavar=("FIELD", "SENT", "MEANT"),
+    action="append",
+    default=[],
+)
 
 commands = Commands()
 logger = logging.getLogger(__name__)
@@ -53,17 +66,35 @@ def repair(spark: SparkSession, root: str) -> None:
     outcomes.groupBy("outcome").count().show()
 
 
-@commands.add(ROOT, _SINCE)
-def gate(spark: SparkSession, root: str, since: datetime) -> int:
-    """In place of 'merge': merge only the days before the first breaking schema drift, and fail if there is one.
+@commands.add(ROOT)
+def gate(spark: SparkSession, root: str) -> int:
+    """In place of 'merge': merge new messages only up to the first breaking schema drift, and fail while there is one.
 
-    Observed schemas, alerts and held messages are stored in ROOT/drift. Run it again after 'remap'.
+    Observed schemas, alerts and held messages are stored in ROOT/drift. 'replay' lets the held days through.
     """
     lakehouse = Lakehouse(spark, root)
-    messages = lakehouse.messages(since)
-    verdicts = evolution.gate(messages, lakehouse.silver, TableSet(spark, f"{root}/drift"))
-    deliver(verdicts.orderBy("enqueue_date", ascending=False), output=None)
-    return int(not verdicts.where("NOT propagated").isEmpty())
+    drift_gate = DriftGate(lakehouse.silver, f"{root}/drift")
+    drain(lakehouse.raw.stream().select(*MESSAGE_SCHEMA.names), f"{root}/checkpoints/gate", drift_gate.admit)
+    if (verdicts := drift_gate.records.read().get("verdicts")) is not None:
+        deliver(verdicts.orderBy("enqueue_date", ascending=False), output=None)
+    return int(drift_gate.held_from is not None)
+
+
+@commands.add(ROOT, _RENAME, _SPELLING)
+def replay(spark: SparkSession, root: str, rename: list[list[str]], spelling: list[list[str]]) -> int:
+    """Fix the mapping and pass the days that the gate holds through it again; fail if some are still breaking."""
+    lakehouse = Lakehouse(spark, root)
+    drift_gate = DriftGate(lakehouse.silver, f"{root}/drift")
+    logger.info("%s", drift_gate.replay(dict(rename), _by_field(spelling), lakehouse.gold))
+    return int(drift_gate.held_from is not None)
+
+
+@commands.add(option("name", "the expectation's name"), option("condition", "SQL on Bronze's columns"), ROOT)
+def adopt_expectation(spark: SparkSession, name: str, condition: str, root: str) -> None:
+    """Demand a further condition of valid events, and withdraw the loaded ones that fail it from all later layers."""
+    lakehouse = Lakehouse(spark, root)
+    added = Expectations({name: condition}, reason=f"Failed bronze validation: {name} or an earlier expectation")
+    adopt_expectations(added, lakehouse.router, lakehouse.silver, lakehouse.gold).groupBy("outcome").count().show()
 
 
 @commands.add(
@@ -80,24 +111,17 @@ def adopt_field(spark: SparkSession, member: str, column: str, data_type: str, r
     logger.info("%s", evolution.adopt_field(messages, field, lakehouse.silver, lakehouse.gold, fill_stored=True))
 
 
-@commands.add(
-    ROOT,
-    _SINCE,
-    option("--rename", "a field and its new name", nargs=2, metavar=("FIELD", "NAME"), action="append", default=[]),
-    option(
-        "--spelling",
-        "a field, a text that is now sent, and the text that it means",
-        nargs=3,
-        metavar=("FIELD", "SENT", "MEANT"),
-        action="append",
-        default=[],
-    ),
-)
+@commands.add(ROOT, _SINCE, _RENAME, _SPELLING)
 def remap(spark: SparkSession, root: str, since: datetime, rename: list[list[str]], spelling: list[list[str]]) -> None:
     """Follow a renamed field or a changed type: correct Silver and Gold, and keep the new mapping."""
-    lakehouse, spellings = Lakehouse(spark, root), defaultdict(dict)
-    for source, sent, meant in spelling:
-        spellings[source][sent] = meant
-    fields = evolution.remap(lakehouse.silver.fields, dict(rename), spellings)
+    lakehouse = Lakehouse(spark, root)
+    fields = evolution.remap(lakehouse.silver.fields, dict(rename), _by_field(spelling))
     messages = lakehouse.messages(since)
     logger.info("%s", evolution.reprocess(messages, fields, lakehouse.silver, lakehouse.gold))
+
+
+def _by_field(spelling: list[list[str]]) -> dict[str, dict[str, str]]:
+    spellings = defaultdict(dict)
+    for source, sent, meant in spelling:
+        spellings[source][sent] = meant
+    return spellings

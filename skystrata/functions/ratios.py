@@ -26,16 +26,6 @@ def rounded_percent(part: str, whole: str) -> str:
     return rounded_ratio(f"{exact(part)} * 100", whole)
 
 
-def mean_hundredths(value: str) -> str:
-    """Aggregate: the mean of the non-null whole numbers, in hundredths."""
-    return hundredths(f"sum({value})", f"count({value})")
-
-
-def rounded_mean(value: str) -> str:
-    """Aggregate: the mean of the non-null whole numbers, to two decimals."""
-    return f"({mean_hundredths(value)} / 100)"
-
-
 def percent(part: str, whole: str) -> str:
     """``part`` as an unrounded percentage of ``whole``; null if ``whole`` is zero."""
     return f"try_divide(({part}) * 100D, {whole})"

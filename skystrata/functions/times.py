@@ -27,6 +27,11 @@ def utc_date(timestamp: str) -> str:
     return f"date_from_unix_date({utc_day_number(timestamp)})"
 
 
+def utc_month_and_day(timestamp: str) -> list[str]:
+    """The columns ``month_num`` and ``day_of_month`` of a timestamp's UTC date."""
+    return [f"month({utc_date(timestamp)}) AS month_num", f"day({utc_date(timestamp)}) AS day_of_month"]
+
+
 def seconds_between(start: str, end: str) -> str:
     """``end`` minus ``start`` in seconds, with fractions."""
     return f"((unix_micros({end}) - unix_micros({start})) / 1000000)"

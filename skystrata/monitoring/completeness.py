@@ -135,15 +135,27 @@ def late_arrival_profile(events: DataFrame, silver: DataFrame, year: int) -> Dat
     )
 
 
-def late_data_restatement(events: DataFrame, published_at: datetime) -> DataFrame:
-    """How each carrier's monthly figures have moved since they were published from what Bronze held then.
+def late_data_restatement(events: DataFrame, flights: DataFrame, published_at: datetime) -> DataFrame:
+    """How each carrier's monthly figures have moved since they were published.
 
-    Flights that were first reported later raise ``flights_now``; ``corrected_flights`` were known, and have since
-    changed their departure delay or cancellation.
+    Both states are Silver's ``flights`` with Bronze merged into them: then, only as far as known at ``published_at``,
+    and now. Flights that were first reported later raise ``flights_now``; ``corrected_flights`` were known, and have
+    since changed their departure delay or cancellation.
     """
-    fields = fields_named(*BUSINESS_KEY, "dep_delay_minutes", "cancelled")
+    columns, moment = [*BUSINESS_KEY, "dep_delay_minutes", "cancelled"], instant(published_at)
+    captured = usable_flights(events, fields_named(*columns), keep=BRONZE_RECENCY)
+    versions = captured.unionByName(flights.select(*columns, *RECENCY), allowMissingColumns=True)
     outcome = f"struct(dep_delay_minutes, cancelled, {FLOWN_DELAY} AS flown_delay)"
-    newest = f"max_by({outcome}, struct({listed(BRONZE_RECENCY)}))"
+    # Silver's row has no time of capture, and wins a tie as it does in a merge.
+    newest = f"max(struct(struct({listed(RECENCY)}) AS recency, ingest_ts IS NULL, ingest_ts, {outcome} AS outcome))"
+    candidates = named(
+        latest=f"{newest}.outcome",
+        stored=f"{newest} FILTER (WHERE ingest_ts IS NULL AND eh_enqueued_time < {moment})",
+        early=f"{newest} FILTER (WHERE ingest_ts < {moment})",
+        late=f"{newest} FILTER (WHERE ingest_ts >= {moment})",
+    )
+    # Silver may hold a message that was enqueued in time but captured too late.
+    published = "greatest(early, if(stored.recency = late.recency, NULL, stored)).outcome AS published"
     figures = named(
         flights_then="count(published)",
         flights_now="count(*)",
@@ -151,12 +163,8 @@ def late_data_restatement(events: DataFrame, published_at: datetime) -> DataFram
         avg_delay_then="avg(published.flown_delay)",
         avg_delay_now="avg(latest.flown_delay)",
     )
-    return (
-        group_by_key(usable_flights(events, fields, keep=BRONZE_RECENCY), BUSINESS_KEY)
-        .agg(*named(latest=newest, published=f"{newest} FILTER (WHERE ingest_ts < {instant(published_at)})"))
-        .groupBy("carrier_code", "month_num")
-        .agg(*figures)
-    )
+    states = group_by_key(versions, BUSINESS_KEY).agg(*candidates).selectExpr("*", published)
+    return states.groupBy("carrier_code", "month_num").agg(*figures)
 
 
 def _offset_words(messages: DataFrame, *key: str) -> DataFrame:

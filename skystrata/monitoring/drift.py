@@ -174,6 +174,13 @@ def daily_schema(messages: DataFrame, fields: Sequence[Field] = SOURCE_FIELDS) -
     )
 
 
+def combined_schemas(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The ``daily_schema`` of two sets of messages together."""
+    counts = {name: f"sum({name})" for name in ("carrying", "lacking", "typed_values", "mismatches")}
+    both = one.unionByName(other).groupBy("enqueue_date", "field_name")
+    return both.agg(*named(expected="bool_or(expected)", **counts))
+
+
 def daily_verdicts(observed: DataFrame) -> DataFrame:
     """Judge a ``daily_schema``: new names are additive; a vanished or retyped field is breaking.
 

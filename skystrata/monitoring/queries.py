@@ -4,7 +4,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skystrata.monitoring import capacity, completeness, drift, duplicates, health, quality, runs
+from skystrata.monitoring import capacity, completeness, drift, duplicates, health, plausibility, quality, runs
 from skystrata.runtime.scratch import scratch_folder
 from skystrata.sources.datasets import BRONZE_EVENTS, CSV_LINES, HUB_LINEAGE, HUB_MESSAGES, SILVER_FLIGHTS, TASK_RUNS
 from skystrata.tables.versioned import VersionedTable
@@ -90,7 +90,8 @@ def late_data_restatement(
     spark: SparkSession, data_dir: str, published_at: datetime = datetime(2025, 10, 1, tzinfo=UTC)
 ) -> DataFrame:
     """How late reports and corrections have moved the monthly figures since they were published."""
-    return completeness.late_data_restatement(BRONZE_EVENTS.read(spark, data_dir), published_at)
+    events, flights = BRONZE_EVENTS.read(spark, data_dir), SILVER_FLIGHTS.read(spark, data_dir)
+    return completeness.late_data_restatement(events, flights, published_at)
 
 
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,3 +154,13 @@ def daily_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
     report = VersionedTable(spark, scratch_folder(spark))
     health.check(BRONZE_EVENTS.read(spark, data_dir), TASK_RUNS.read(spark, data_dir), report)
     return report.read().drop("failed_checks")
+
+
+def refresh_count_plausibility(
+    spark: SparkSession, data_dir: str, rule: plausibility.GrowthRule = plausibility.GrowthRule()
+) -> DataFrame:
+    """Write for every run whether each layer grew about as much as it usually does, with the expected range."""
+    log, events, flights = (table.read(spark, data_dir) for table in (TASK_RUNS, BRONZE_EVENTS, SILVER_FLIGHTS))
+    report = VersionedTable(spark, scratch_folder(spark))
+    report.replace(plausibility.counts_after_runs(log, events, flights, rule))
+    return report.read().drop("fewest_expected", "most_expected")

@@ -1,7 +1,11 @@
 WITH earlier AS (
-    SELECT * FROM usable_bronze_events
-    WHERE event.ingest_ts < TIMESTAMPTZ '2025-10-01 00:00:00+00'
-    QUALIFY row_number() OVER (PARTITION BY flight ORDER BY recency DESC, event.ingest_ts DESC) = 1
+    SELECT * FROM (
+        SELECT *, NULL AS captured_at FROM stored_flights WHERE eh_enqueued_time < TIMESTAMPTZ '2025-10-01 00:00:00+00'
+        UNION ALL
+        SELECT * EXCLUDE (event), event.ingest_ts FROM usable_bronze_events
+        WHERE event.ingest_ts < TIMESTAMPTZ '2025-10-01 00:00:00+00'
+    )
+    QUALIFY row_number() OVER (PARTITION BY flight ORDER BY recency DESC, captured_at DESC NULLS FIRST) = 1
 )
 SELECT
     latest.carrier_code,
@@ -14,5 +18,5 @@ SELECT
     ) AS corrected_flights,
     avg(earlier.dep_delay_minutes) FILTER (earlier.cancelled = 0) AS avg_delay_then,
     avg(latest.dep_delay_minutes) FILTER (latest.cancelled = 0) AS avg_delay_now
-FROM newest_in_bronze AS latest LEFT JOIN earlier ON earlier.flight IS NOT DISTINCT FROM latest.flight
+FROM merged_newest_in_bronze AS latest LEFT JOIN earlier ON earlier.flight IS NOT DISTINCT FROM latest.flight
 GROUP BY ALL

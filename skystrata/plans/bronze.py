@@ -1,6 +1,7 @@
 """Bronze: capture every message, then route it to the valid table or to quarantine."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from skystrata.runtime.session import run_together
 from skystrata.runtime.streams import drain
 from skystrata.schema import BIGINT, EVENT_FIELDS, TEXT, TIMESTAMP, Field, schema_of
 from skystrata.tables.append import AppendTable, Journal
-from skystrata.tables.versioned import VersionedTable
+from skystrata.tables.versioned import TableSet, VersionedTable
 
 ALL_RULES = "all_rules"
 _METRIC_SCHEMA = schema_of(batch_name=TEXT, rule_name=TEXT, passed=BIGINT, failed=BIGINT)
@@ -36,8 +37,12 @@ def ingest(messages: DataFrame, bronze: AppendTable, checkpoint: str) -> None:
     drain(capture(messages), checkpoint, bronze.append)
 
 
-def resume(messages: DataFrame, bronze: AppendTable, checkpoint: str) -> None:
-    """Ingest into a Bronze table that this checkpoint did not fill, above the greatest offsets it holds."""
+def resume(open_stream: Callable[[], DataFrame], bronze: AppendTable, checkpoint: str) -> None:
+    """Ingest into a Bronze table that this checkpoint did not fill, above the greatest offsets it holds.
+
+    The source is opened first, so nothing is written while it cannot be reached.
+    """
+    messages = open_stream()
     positions = ResumePositions(bronze.spark, f"{checkpoint}/positions")
     positions.take_from(bronze)
     ingest(positions.skip_captured(messages), bronze, f"{checkpoint}/stream")
@@ -78,6 +83,25 @@ class Router:
         self.quarantine = AppendTable(spark, f"{path}/quarantine", quarantine_schema)
         self.metrics = Journal(spark, f"{path}/expectation_metrics", _METRIC_SCHEMA)
         self._expectations = expectations
+        self._adoptions = TableSet(spark, f"{path}/adopted_expectations")
+        self._enforce_adopted()
+
+    def adopt(self, added: Expectations) -> None:
+        """Move the valid rows that fail these rules to quarantine, and route all later batches by them too.
+
+        The reason of ``added`` takes the place of the earlier one. Repeating this changes nothing.
+        """
+        adopted = self._adoptions.version().notes.get("rules", {})
+        if added.rules.items() <= self._expectations.rules.items():
+            return
+        if changed := [name for name, rule in self._expectations.rules.items() if added.rules.get(name, rule) != rule]:
+            raise ValueError(f"the expectations {changed} exist with another condition")
+        batch_name = f"withdrawn-{uuid.uuid5(uuid.NAMESPACE_OID, added.all_met())}"
+        with self._adoptions.release(rules=adopted | dict(added.rules), reason=added.reason):
+            newly_failing = added.quarantined(self.valid.read())
+            all_columns = self.quarantine.read().limit(0).unionByName(newly_failing, allowMissingColumns=True)
+            self.quarantine.append(all_columns, batch_name)
+        self._enforce_adopted()
 
     def route_stream(self, bronze_rows: DataFrame, checkpoint: str) -> None:
         drain(bronze_rows, checkpoint, self.route_batch)
@@ -111,3 +135,8 @@ class Router:
         valid = self.valid.read().withColumn("routed_to", F.lit("valid"))
         quarantine = self.quarantine.read().withColumn("routed_to", F.lit("quarantine"))
         return valid.unionByName(quarantine, allowMissingColumns=True)
+
+    def _enforce_adopted(self) -> None:
+        if saved := self._adoptions.version().notes:
+            self.valid.retained = Expectations(**saved).all_met()
+            self._expectations = Expectations({**self._expectations.rules, **saved["rules"]}, saved["reason"])

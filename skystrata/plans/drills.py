@@ -6,7 +6,6 @@ production on the same storage.
 
 import json
 from collections.abc import Callable
-from contextlib import suppress
 from copy import copy
 from datetime import datetime
 from functools import reduce
@@ -54,6 +53,10 @@ class InducedFailure(Exception):
     """The fault that a drill causes on purpose."""
 
 
+class DrillError(Exception):
+    """The platform did not react to a fault as it must."""
+
+
 def crash() -> None:
     """As a table's ``before_commit``: die at the worst moment, with the files written and nothing published."""
     raise InducedFailure("stopped before committing")
@@ -119,6 +122,7 @@ def double_send(exports: Exports, spark: SparkSession, root: str) -> DataFrame:
         lakehouse.refresh(hub.stream)
         return lakehouse.gold.table(FACT)
 
+    exports.encode_once()
     first, second = send_and_refresh(), send_and_refresh()
     if not _same_rows(first, second):
         raise ReconciliationError("sending the same exports again changed the fact")
@@ -130,20 +134,34 @@ def double_send(exports: Exports, spark: SparkSession, root: str) -> DataFrame:
 def source_outage(
     spark: SparkSession, bronze_path: str, open_stream: Callable[[], DataFrame], root: str
 ) -> AppendTable:
-    """Resume the Bronze data at ``bronze_path`` three times: without a source, dying, and for good."""
-    table = AppendTable(spark, f"{root}/bronze", BRONZE_SCHEMA)
+    """Resume the Bronze data at ``bronze_path`` three times: without a source, dying, and for good.
+
+    Raises ``DrillError`` if one of the first two attempts changes Bronze, or if it passes although it had to fail.
+    """
+    table, checkpoint = AppendTable(spark, f"{root}/bronze", BRONZE_SCHEMA), f"{root}/checkpoint"
     table.start_from(bronze_path)
-    checkpoint = f"{root}/checkpoint"
-    with suppress(FileNotFoundError):
-        bronze.resume(FolderHub(spark, f"{root}/unreachable").stream(), table, checkpoint)
-    dying = copy(table)
+    rows_before = table.read().count()
+
+    def fails(attempt: Callable[[], None], cause: type[Exception]) -> bool:
+        failed = False
+        try:
+            attempt()
+        except (cause, StreamingQueryException) as error:
+            if not isinstance(error, cause) and cause.__name__ not in str(error):
+                raise
+            failed = True
+        if table.read().count() != rows_before:
+            raise DrillError(f"Bronze changed in the attempt that was to end with {cause.__name__}")
+        return failed
+
+    unreachable, dying = FolderHub(spark, f"{root}/unreachable"), copy(table)
     dying.before_commit = crash
-    try:
-        bronze.resume(open_stream(), dying, checkpoint)
-    except StreamingQueryException as error:
-        if InducedFailure.__name__ not in str(error):
-            raise
-    bronze.resume(open_stream(), table, checkpoint)
+    if not fails(lambda: bronze.resume(unreachable.stream, table, checkpoint), FileNotFoundError):
+        raise DrillError("an unreachable source went unnoticed")
+    died = fails(lambda: bronze.resume(open_stream, dying, checkpoint), InducedFailure)
+    bronze.resume(open_stream, table, checkpoint)
+    if not died and table.read().count() != rows_before:
+        raise DrillError("the attempt that was to die passed, although there were messages to capture")
     return table
 
 

@@ -1,4 +1,4 @@
-"""Responses to schema drift: hold breaking changes back, adopt a field, remap and reprocess."""
+"""Responses to schema drift: adopt a field, remap and reprocess."""
 
 import logging
 from collections.abc import Mapping, Sequence
@@ -8,13 +8,9 @@ from pyspark.sql import DataFrame
 
 from skystrata.functions.numerals import typed
 from skystrata.functions.sql import quoted
-from skystrata.functions.times import ENQUEUE_DATE
-from skystrata.monitoring import drift
 from skystrata.operators.events import field_text, message_flights, with_members
 from skystrata.plans.gold import refresh_star
 from skystrata.plans.silver import SilverTable
-from skystrata.runtime.scratch import materialize
-from skystrata.runtime.session import run_together
 from skystrata.schema import RECENCY, REQUIRED_FIELDS, Field, silver_schema
 from skystrata.tables.keyed import MergeReport
 from skystrata.tables.versioned import TableSet
@@ -22,31 +18,6 @@ from skystrata.tables.versioned import TableSet
 logger = logging.getLogger(__name__)
 
 
-def gate(messages: DataFrame, silver: SilverTable, records: TableSet) -> DataFrame:
-    """Merge the messages enqueued before the first day of breaking drift; return the daily verdicts.
-
-    ``records`` receives the tables 'observed_schema', 'verdicts', 'alerts' and 'held_messages'. Once the mapping is
-    fixed, the held messages can be passed through the gate again.
-    """
-    observed = materialize(drift.daily_schema(messages, silver.fields))
-    verdicts = materialize(drift.daily_verdicts(observed))
-    breaking = verdicts.where(f"verdict = '{drift.BREAKING}'").orderBy("enqueue_date").first()
-    is_held = f"{ENQUEUE_DATE} >= DATE '{breaking.enqueue_date}'" if breaking else "false"
-    if breaking:
-        logger.warning("breaking drift; holding back all messages from this day on: %s", breaking.asDict())
-    alerts = verdicts.where(f"verdict != '{drift.NO_DRIFT}'").selectExpr("*", "current_timestamp() AS raised_at")
-    with records.release() as write:
-        run_together(
-            silver.spark,
-            lambda: write("observed_schema", observed),
-            lambda: write("verdicts", verdicts),
-            lambda: write("alerts", alerts),
-            lambda: write("held_messages", messages.where(is_held)),
-            lambda: silver.merge_messages(messages.where(f"NOT ({is_held})")),
-        )
-    return records.table("verdicts")
-
-
 def is_carried(messages: DataFrame, field: Field) -> bool:
     """Whether any message has a value for the field. Only payloads that may spell its name are parsed."""
     may_name_it = " OR ".join(f"contains(payload, {quoted(text)})" for text in (*field.member_names, "\\"))
@@ -109,10 +80,14 @@ def reprocess(messages: DataFrame, fields: Sequence[Field], silver: SilverTable,
     return report
 
 
-def _checked_changes(silver: SilverTable, fields: Sequence[Field]) -> list[tuple[Field, Field]]:
-    """Pairs of old and new field where they differ, provided that a correction in place is sound."""
+def require_same_schema(silver: SilverTable, fields: Sequence[Field]) -> None:
     if silver_schema(fields) != silver_schema(silver.fields):
         raise ValueError("the updated mapping changes the Silver schema")
+
+
+def _checked_changes(silver: SilverTable, fields: Sequence[Field]) -> list[tuple[Field, Field]]:
+    """Pairs of old and new field where they differ, provided that a correction in place is sound."""
+    require_same_schema(silver, fields)
     changes = [(old, new) for old, new in zip(silver.fields, fields) if old != new]
     decisive = {*silver.key, *(field.silver for field in REQUIRED_FIELDS)}
     if moved := [new.source for _, new in changes if new.silver in decisive]:

@@ -6,17 +6,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from skystrata.operators import layout
-from skystrata.reports.pack import REPORT_PACK
-from skystrata.reports.star import (
-    DATE,
-    FACT,
-    ROUTE_DAY,
-    daily_route_totals,
-    dim_airport,
-    dim_carrier,
-    dim_date,
-    fact_flights,
-)
+from skystrata.reports.pack import REPORT_PACK, report_inputs
+from skystrata.reports.star import AIRPORT_DETAILS, DATE, DIMENSIONS, FACT, ROUTE_DAY, daily_route_totals, fact_flights
+from skystrata.runtime.scratch import staged
 from skystrata.runtime.session import run_together
 from skystrata.schema import BIGINT, BUSINESS_KEY, ROUTE, SILVER_SCHEMA, schema_of
 from skystrata.tables.keyed import KeyedTable, refresh_aggregate
@@ -24,19 +16,26 @@ from skystrata.tables.versioned import TableSet
 
 
 def refresh_star(silver: KeyedTable, gold: TableSet) -> None:
-    """Rebuild the fact and its dimensions from one version of Silver, publish them together and name them for SQL."""
-    source = silver.version()
+    """Rebuild the fact and its dimensions from one version of Silver, publish them together and name them for SQL.
+
+    Silver is read once: the dimensions come from the fact's files, which hold what they need beside the fact's own
+    columns. A fact that was clustered keeps that layout.
+    """
+    source, arrangement = silver.version(), gold.version().notes.get("layout")
     flights = silver.read(source)
-    with gold.release(silver_version=source.number) as write:
+    fact = flights.select(*fact_flights(flights).columns, *AIRPORT_DETAILS)
+    if arrangement:
+        fact = layout.cluster(staged(fact), key=BUSINESS_KEY, **arrangement)
+    with gold.release(silver_version=source.number, layout=arrangement) as write:
+        stored = write(FACT, fact, unlisted=AIRPORT_DETAILS)
+        run_together(gold.spark, *(partial(write, name, build(stored)) for name, build in DIMENSIONS.items()))
+    gold.register_views()
 
-        def write_fact_and_derived() -> None:
-            fact = write(FACT, fact_flights(flights))
-            run_together(
-                gold.spark, lambda: write("dim_carrier", dim_carrier(fact)), lambda: write("dim_date", dim_date(fact))
-            )
 
-        run_together(gold.spark, write_fact_and_derived, lambda: write("dim_airport", dim_airport(flights)))
-    gold.register_views()
+def is_current(gold: TableSet, silver: KeyedTable) -> bool:
+    """Whether the star shows the flights that Silver holds now. A compaction of Silver does not outdate it."""
+    built_from = gold.version().notes.get("silver_version")
+    return built_from is not None and built_from >= silver.version().changed_in
 
 
 def route_mart(spark: SparkSession, path: str) -> KeyedTable:
@@ -53,7 +52,8 @@ def refresh_route_mart(silver: KeyedTable, mart: KeyedTable) -> None:
 
 def publish_reports(fact: DataFrame, target: TableSet) -> DataFrame:
     """Replace the ten stored reports together; return each one's row count and headline figure."""
-    target.build({name: partial(report.build, fact) for name, report in REPORT_PACK.items()})
+    inputs = report_inputs(fact)
+    target.build({name: partial(report.build, inputs[report.source]) for name, report in REPORT_PACK.items()})
     summaries = [
         rows.selectExpr(
             f"'{name}' AS report_name",
@@ -68,9 +68,9 @@ def publish_reports(fact: DataFrame, target: TableSet) -> DataFrame:
 def cluster_fact(fact: DataFrame, gold: TableSet, columns: Sequence[str], files: int) -> DataFrame:
     """Republish Gold with ``fact`` in ``files`` files clustered by ``columns``; return each file's ranges.
 
-    Readers keep the old layout until the new one is complete.
+    Readers keep the old layout until the new one is complete, and later refreshes keep the new one.
     """
     tables = gold.read() | {FACT: layout.cluster(fact, columns, files, BUSINESS_KEY)}
-    with gold.release(**gold.version().notes) as write:
+    with gold.release(**gold.version().notes | {"layout": {"columns": list(columns), "files": files}}) as write:
         run_together(gold.spark, *(partial(write, name, rows) for name, rows in tables.items()))
     return layout.file_ranges(gold.table(FACT), columns)

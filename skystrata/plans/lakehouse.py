@@ -1,7 +1,7 @@
 """All layers under one folder, and the refresh that carries new messages through them."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from functools import reduce
@@ -12,15 +12,17 @@ from pyspark.sql import functions as F
 from skystrata.functions.flights import IS_CANCELLED
 from skystrata.functions.sql import named
 from skystrata.functions.times import instant
+from skystrata.monitoring.plausibility import TOO_FEW, TOO_MANY, GrowthRule, latest_counts
 from skystrata.operators.events import parse_messages
 from skystrata.plans.bronze import ResumePositions, Router, capture
-from skystrata.plans.gold import refresh_star
+from skystrata.plans.gold import is_current, refresh_star
 from skystrata.plans.silver import SilverTable, merge_stream
 from skystrata.plans.workflow import Workflow
 from skystrata.reports.star import FACT
 from skystrata.runtime.scratch import materialize
 from skystrata.runtime.streams import drain
 from skystrata.schema import (
+    BIGINT,
     BRONZE_LINEAGE,
     BRONZE_TASK,
     GOLD_TASK,
@@ -29,13 +31,18 @@ from skystrata.schema import (
     SILVER_TASK,
     SUCCESS,
     TASK_LIMIT_SECONDS,
+    TEXT,
+    TIMESTAMP,
     Field,
     event_schema,
     raw_bronze_schema,
+    schema_of,
 )
-from skystrata.tables.append import AppendTable
+from skystrata.tables.append import AppendTable, Journal
 from skystrata.tables.versioned import TableSet
 
+_COUNT_SCHEMA = schema_of(layer_name=TEXT, checked_at=TIMESTAMP, row_count=BIGINT)
+
 logger = logging.getLogger(__name__)
 
 
@@ -123,7 +130,7 @@ class Lakehouse:
 
     def refresh_gold(self) -> None:
         """Rebuild the star, unless it already reflects the current Silver."""
-        if not self._gold_is_current():
+        if not is_current(self.gold, self.silver):
             refresh_star(self.silver, self.gold)
 
     def tasks(self, open_stream: Callable[[], DataFrame]) -> dict[str, Callable[[], None]]:
@@ -144,33 +151,45 @@ class Lakehouse:
             alert = self.workflow.alerts.read().orderBy(F.desc("run_id")).first()
             raise RefreshError(f"{alert.task_name} failed: {alert.error_message}")
 
-    def validate(self, max_age: timedelta = timedelta(hours=24)) -> Validation:
-        """Check after a refresh that the layers are filled, add up and are fresh."""
+    def validate(
+        self, max_age: timedelta = timedelta(hours=24), growth: GrowthRule = GrowthRule(), now: datetime | None = None
+    ) -> Validation:
+        """Check after a refresh that the layers are filled, add up, are fresh and have grown by a plausible amount.
+
+        The counts are logged, and ``growth`` is judged against those of earlier validations.
+        """
+        now = now or datetime.now(UTC)
         tables = self.tables()
         totals = [table_totals(rows).selectExpr(f"'{name}' AS table_name", "*") for name, rows in tables.items()]
         counts = materialize(reduce(DataFrame.unionByName, totals))
         size = dict(map(tuple, counts.select("table_name", "row_count").collect()))
-        recent = tables["bronze_raw"].where(f"ingest_ts >= {instant(datetime.now(UTC) - max_age)}")
+        recent = tables["bronze_raw"].where(f"ingest_ts >= {instant(now - max_age)}")
         faults = {
             "a layer is empty": not (size["bronze_raw"] and size["silver"] and size.get(FACT)),
             "valid and quarantined rows do not add up to raw": (
                 size["bronze_valid"] + size["quarantine"] != size["bronze_raw"]
             ),
             "the fact and Silver differ in size": size.get(FACT) != size["silver"],
-            "Gold is older than Silver": not self._gold_is_current(),
+            "Gold is older than Silver": not is_current(self.gold, self.silver),
             f"nothing was ingested within {max_age}": recent.isEmpty(),
         }
-        problems = [problem for problem, found in faults.items() if found]
+        problems = [problem for problem, found in faults.items() if found] + self._implausible(size, now, growth)
         if problems:
             logger.warning("the refresh left problems: %s", "; ".join(problems))
         return Validation(counts, problems)
 
+    def _implausible(self, size: Mapping[str, int], now: datetime, growth: GrowthRule) -> list[str]:
+        log = Journal(self.spark, f"{self.root}/workflow/layer_counts", _COUNT_SCHEMA)
+        counts = {"bronze": size["bronze_raw"], "silver": size["silver"], "gold": size.get(FACT, 0)}
+        log.record({"layer_name": layer, "checked_at": now, "row_count": rows} for layer, rows in counts.items())
+        return [
+            f"{row.layer_name} grew by {row.rows_added} rows, not by {row.fewest_expected:g} to {row.most_expected:g}"
+            for row in latest_counts(log.read(), growth).where(f"verdict IN ('{TOO_FEW}', '{TOO_MANY}')").collect()
+        ]
+
     def _event_fields(self) -> tuple[Field, ...]:
         return (*self.silver.fields, ROW_NUMBER)
 
-    def _gold_is_current(self) -> bool:
-        return self.gold.version().notes.get("silver_version") == self.silver.version().number
-
 
 def table_totals(rows: DataFrame) -> DataFrame:
     """A table's row count and, if it holds flights, their delay minutes and cancellations."""

@@ -33,7 +33,7 @@ def monitoring_reports(lakehouse: Lakehouse, as_of: datetime, year: int) -> dict
         "layer_count_reconciliation": partial(completeness.layer_count_reconciliation, events, flights),
         "offset_gap_audit": partial(completeness.offset_gaps, events),
         "late_arrival_profile": partial(completeness.late_arrival_profile, events, flights, year),
-        "late_data_restatement": partial(completeness.late_data_restatement, events, published_at=month_start),
+        "late_data_restatement": partial(completeness.late_data_restatement, events, flights, published_at=month_start),
         "duplicate_profile": partial(duplicates.duplicate_profile, events),
         "flight_version_history": partial(duplicates.flight_version_history, events),
         "distinct_flights_approx": partial(duplicates.estimated_flights, events),

@@ -1,15 +1,15 @@
 """The producer: CSV exports become JSON events on the hub."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from skystrata.functions.csv_cells import event_bytes_at_most, event_json, json_cells, member_names
 from skystrata.functions.sql import named
 from skystrata.operators.columns import with_computed_once
 from skystrata.operators.joins import Lookup
 from skystrata.operators.ordered import OrderedGroups, filled_forward, previous, running_sum
-from skystrata.runtime.scratch import materialize
+from skystrata.runtime.scratch import materialize, measured
 from skystrata.runtime.session import run_together
 from skystrata.schema import BIGINT, TEXT, schema_of
 from skystrata.sources.hub import Hub
@@ -25,8 +25,11 @@ _EVENT_BYTES = "octet_length(payload)"
 
 @dataclass(frozen=True)
 class PublishReport:
+    """How many records were sent and how many were not; ``rejected`` lists the latter as stored."""
+
     published: int
     failed: int
+    rejected: DataFrame | None = field(default=None, compare=False, repr=False)
 
 
 class Exports:
@@ -40,20 +43,25 @@ class Exports:
         file_path = "file_path" if "file_path" in lines.columns else "string(NULL) AS file_path"
         lines = lines.selectExpr("file_id", file_path, f"line_no DIV {block_lines} AS block", "line_no", "line_text")
         self._lines = lines.drop("file_path")
-        totals = Observation()
-        blocks = _describe_blocks(lines).observe(totals, *named(records="coalesce(sum(records), 0)"))
-        self._blocks = materialize(blocks)
-        self.record_count: int = totals.get["records"]
+        self._blocks, totals = measured(_describe_blocks(lines), records="coalesce(sum(records), 0)")
+        self._encoded: DataFrame | None = None
+        self.record_count: int = totals["records"]
+
+    def encode_once(self) -> None:
+        """Keep the events in scratch storage, for exports that are going to be sent several times."""
+        self._encoded = materialize(self.events())
 
     def events(self) -> DataFrame:
         """One event per record: ``file_id``, ``file_path``, ``row_num``, ``sequence`` and ``payload``.
 
         ``row_num`` is 2 for a file's first record. ``sequence`` numbers all files' records from 1.
         """
-        return self._events_of(self._lines)
+        return self._events_of(self._lines) if self._encoded is None else self._encoded
 
     def events_larger_than(self, size: int) -> DataFrame:
         """The events of more than ``size`` bytes; blocks that cannot hold one are not encoded."""
+        if self._encoded is not None:
+            return self._encoded.where(f"{_EVENT_BYTES} > {size}")
         bound = event_bytes_at_most("longest_line_bytes", "header_bytes")
         suspects = Lookup(self._blocks.where(f"{bound} > {size}").select(*_BLOCK), _BLOCK)
         return self._events_of(suspects.join(self._lines, "semi")).where(f"{_EVENT_BYTES} > {size}")
@@ -82,8 +90,9 @@ def publish(exports: Exports, hub: Hub, rejects: AppendTable, max_event_bytes: i
     reason = f"format_string('event of %d bytes exceeds the limit of {max_event_bytes}', {_EVENT_BYTES})"
     oversized = exports.events_larger_than(max_event_bytes).selectExpr("*", f"{reason} AS reason")
     sendable = exports.events().where(f"{_EVENT_BYTES} <= {max_event_bytes}")
-    failed, _ = run_together(rejects.spark, lambda: rejects.append(oversized).count(), lambda: hub.send(sendable))
-    return PublishReport(published=exports.record_count - failed, failed=failed)
+    rejected, _ = run_together(rejects.spark, lambda: rejects.append(oversized), lambda: hub.send(sendable))
+    failed = rejected.count()
+    return PublishReport(exports.record_count - failed, failed, rejected)
 
 
 def _describe_blocks(lines: DataFrame) -> DataFrame:

@@ -7,20 +7,26 @@ afterwards. The data folder is never changed.
 import logging
 import math
 from collections.abc import Callable
+from dataclasses import asdict
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skystrata.operators.expectations import BRONZE_EXPECTATIONS
+from skystrata.operators.expectations import BRONZE_EXPECTATIONS, PROPOSED_EXPECTATIONS
+from skystrata.operators.joins import Lookup
 from skystrata.operators.layout import FILE_NUMBER
 from skystrata.plans import bronze, drills, evolution, gold, repair
+from skystrata.plans.gate import DriftGate
 from skystrata.plans.lakehouse import Lakehouse
 from skystrata.plans.publish import REJECT_SCHEMA, Exports, publish
-from skystrata.plans.silver import SilverTable, backfill, merge_stream, rebuild
+from skystrata.plans.silver import SilverTable, backfill, compact, merge_by_week, merge_stream, rebuild
+from skystrata.plans.tightening import KEPT, REMOVED, adopt_expectations
+from skystrata.plans.trace import load_and_trace
 from skystrata.reports.star import FACT, described_flights, dim_airport, dim_carrier, dim_date, fact_flights
 from skystrata.runtime.scratch import scratch_folder
 from skystrata.schema import BIGINT, BRONZE_SCHEMA, BUSINESS_KEY, INT, LINEAGE, Field, raw_bronze_schema
 from skystrata.sources.datasets import BRONZE_EVENTS, CSV_LINES, HUB_MESSAGES, SILVER_FLIGHTS
+from skystrata.sources.exports import CRLF, read_export_lines, write_export_files
 from skystrata.sources.hub import FolderHub
 from skystrata.tables.append import AppendTable
 from skystrata.tables.keyed import WRITTEN_IN
@@ -28,6 +34,9 @@ from skystrata.tables.versioned import TableSet, VersionedTable
 
 YEAR = Field("YEAR", "flight_year", INT)
 
+# How the producers' events have changed: the delay has a new name, and CANCELLED has become a boolean.
+_RENAMES = {"DEP_DELAY_NEW": "DEP_DELAY_MINUTES"}
+_SPELLINGS = {"CANCELLED": {"true": "1", "false": "0"}}
 _MIN_FACT_FILES = 16
 _FACT_ROWS_PER_FILE = 20_000_000
 
@@ -38,7 +47,7 @@ def publish_csv_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the CSV exports; one row per record, describing its event as the hub holds it."""
     hub = FolderHub(spark, scratch_folder(spark))
     rejects = AppendTable(spark, scratch_folder(spark), REJECT_SCHEMA)
-    logger.info("%s", publish(Exports(CSV_LINES.read(spark, data_dir)), hub, rejects))
+    logger.info("%s", publish(Exports(read_export_lines(spark, _export_files(spark, data_dir), CRLF)), hub, rejects))
 
     events = hub.table.read().selectExpr("*", "from_json(payload, 'map<string,string>') AS members")
     published = events.selectExpr(
@@ -120,6 +129,14 @@ def silver_backfill_window(
     )
 
 
+def silver_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge Bronze into Silver week by week and compact it; the flights, with the table's files before and after."""
+    silver = _existing_silver(spark, data_dir)
+    merge_by_week(BRONZE_EVENTS.read(spark, data_dir), silver)
+    figures = asdict(compact(silver))
+    return silver.read().selectExpr("*", *(f"{count}L AS {name}" for name, count in figures.items()))
+
+
 def gold_star_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star schema, and read the fact back through its dimensions."""
     star = TableSet(spark, scratch_folder(spark))
@@ -187,10 +204,17 @@ def workflow_restart_after_failure(
 
 def csv_to_gold_double_send(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the CSV exports to Gold twice, and show that the fact holds each flight once."""
-    exports = Exports(CSV_LINES.read(spark, data_dir))
+    exports = Exports(read_export_lines(spark, _export_files(spark, data_dir), CRLF))
     return drills.double_send(exports, spark, scratch_folder(spark))
 
 
+def csv_record_trace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV exports into the existing Silver, and show where each record ended up."""
+    lakehouse = Lakehouse(spark, scratch_folder(spark))
+    lakehouse.silver.start_from(SILVER_FLIGHTS.path(data_dir))
+    return load_and_trace(_export_files(spark, data_dir), FolderHub(spark, scratch_folder(spark)), lakehouse, CRLF)
+
+
 def quarantine_fault_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send four traceable bad events with the traffic, and count where everything was routed."""
     hub = FolderHub(spark, scratch_folder(spark))
@@ -209,8 +233,33 @@ def quarantine_repair_and_merge(spark: SparkSession, data_dir: str) -> DataFrame
 
 def schema_drift_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each day's schema, and merge only the days before the first breaking drift."""
-    silver, records = SilverTable(spark, scratch_folder(spark)), TableSet(spark, scratch_folder(spark))
-    return evolution.gate(HUB_MESSAGES.read(spark, data_dir), silver, records)
+    gate = DriftGate(SilverTable(spark, scratch_folder(spark)), scratch_folder(spark))
+    gate.admit(HUB_MESSAGES.read(spark, data_dir))
+    return gate.records.table("verdicts")
+
+
+def drift_replay_held_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate the messages, fix the mapping and replay the held days; Silver, with the flights that came by replay."""
+    silver = SilverTable(spark, scratch_folder(spark))
+    gate = DriftGate(silver, scratch_folder(spark))
+    gate.admit(HUB_MESSAGES.read(spark, data_dir))
+    report = gate.replay(_RENAMES, _SPELLINGS, TableSet(spark, scratch_folder(spark)))
+    replayed = f"{WRITTEN_IN} > {report.version_before} AS replayed"
+    return silver.read(written_in=INT).selectExpr("*", replayed).drop(WRITTEN_IN)
+
+
+def silver_adopt_day_expectation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load Bronze, then demand a day of month of all events; what became of each flight that had been loaded."""
+    router = bronze.Router(spark, scratch_folder(spark), BRONZE_SCHEMA)
+    silver, star = SilverTable(spark, scratch_folder(spark)), TableSet(spark, scratch_folder(spark))
+    router.route_batch(BRONZE_EVENTS.read(spark, data_dir), "first-load")
+    silver.merge_events(router.valid.read())
+    gold.refresh_star(silver, star)
+
+    affected = adopt_expectations(PROPOSED_EXPECTATIONS, router, silver, star)
+    flights = silver.read().select(*BUSINESS_KEY, "dep_delay_minutes", "cancelled", *LINEAGE)
+    remaining = Lookup(affected, BUSINESS_KEY).join(flights, "left").fillna({"withdrawn_events": 0, "outcome": KEPT})
+    return remaining.unionByName(affected.where(f"outcome = '{REMOVED}'"), allowMissingColumns=True)
 
 
 def silver_adopt_year_field(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -224,16 +273,19 @@ def silver_recover_breaking_drift(spark: SparkSession, data_dir: str) -> DataFra
     """Correct Silver after producers renamed the delay and began to send CANCELLED as a boolean."""
     messages, silver = HUB_MESSAGES.read(spark, data_dir), SilverTable(spark, scratch_folder(spark))
     silver.merge_messages(messages)
-    fields = evolution.remap(
-        silver.fields,
-        renames={"DEP_DELAY_NEW": "DEP_DELAY_MINUTES"},
-        spellings={"CANCELLED": {"true": "1", "false": "0"}},
-    )
+    fields = evolution.remap(silver.fields, _RENAMES, _SPELLINGS)
     report = evolution.reprocess(messages, fields, silver, TableSet(spark, scratch_folder(spark)))
     repaired = f"{WRITTEN_IN} > {report.version_before} AS repaired"
     return silver.read(written_in=INT).selectExpr(*BUSINESS_KEY, "dep_delay_minutes", "cancelled", *LINEAGE, repaired)
 
 
+def _export_files(spark: SparkSession, data_dir: str) -> str:
+    """A scratch folder with the CSV files that the table of lines stands for."""
+    folder = scratch_folder(spark)
+    write_export_files(CSV_LINES.read(spark, data_dir), folder)
+    return folder
+
+
 def _existing_silver(spark: SparkSession, data_dir: str) -> SilverTable:
     silver = SilverTable(spark, scratch_folder(spark))
     silver.start_from(SILVER_FLIGHTS.path(data_dir))

@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skystrata.functions.times import instant
+from skystrata.functions.times import ENQUEUE_DATE, instant
 from skystrata.operators.events import message_flights, usable_flights
 from skystrata.operators.newest import newest_per_key
 from skystrata.runtime.session import run_together
@@ -72,6 +72,16 @@ class RebuildReport:
     written: int
 
 
+@dataclass(frozen=True)
+class CompactionReport:
+    """The data files that a full read needs, and the rows in them that readers do not see."""
+
+    files_before: int
+    files_after: int
+    superseded_before: int
+    superseded_after: int
+
+
 def merge_stream(events: DataFrame, silver: SilverTable, checkpoint: str) -> None:
     """Merge each new batch of a Bronze stream. A replayed batch changes nothing."""
     drain(events, checkpoint, lambda batch, _name: silver.merge_events(batch))
@@ -97,6 +107,22 @@ def rebuild(events: DataFrame, silver: SilverTable) -> RebuildReport:
     return RebuildReport(read, rejected=read - usable, superseded=usable - written, written=written)
 
 
+def merge_by_week(events: DataFrame, silver: SilverTable) -> None:
+    """Catch up on a long stretch of Bronze in one merge for each UTC week, Monday to Sunday, that has events."""
+    monday = f"string(trunc({ENQUEUE_DATE}, 'week'))"
+    for (day,) in sorted(events.selectExpr(monday).distinct().collect()):
+        start = datetime.fromisoformat(day).replace(tzinfo=UTC)
+        backfill(events, silver, start, start + timedelta(weeks=1))
+
+
+def compact(silver: SilverTable, min_superseded_bytes: int = 0) -> CompactionReport:
+    """Fold the merged batches into one set of files per month. Readers see the same flights throughout."""
+    before = silver.footprint()
+    silver.compact(min_superseded_bytes)
+    after = silver.footprint()
+    return CompactionReport(before.files, after.files, before.superseded, after.superseded)
+
+
 def _check_names(names: Sequence[str]) -> None:
     if unusable := [name for name in names if not (name.isascii() and name.isidentifier())]:
         raise ValueError(f"{unusable} cannot be column names")

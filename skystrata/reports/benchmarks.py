@@ -7,10 +7,11 @@ it, so routes are never gathered in one task.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skystrata.functions.flights import FLOWN_DELAY, HAS_KNOWN_DELAY, ROUTE_LABEL
-from skystrata.functions.ratios import exact, hundredths, mean_hundredths, rounded_ratio
+from skystrata.functions.flights import HAS_KNOWN_DELAY, IS_FLOWN, ROUTE_LABEL
+from skystrata.functions.ratios import exact, hundredths, rounded_ratio
 from skystrata.functions.sql import listed, named
 from skystrata.reports import cancellations
+from skystrata.reports.tallies import CANCELLATION_RATE, MEAN_HUNDREDTHS, tally
 from skystrata.runtime.scratch import materialize
 from skystrata.schema import ROUTE
 
@@ -66,7 +67,7 @@ def route_median_benchmark(flights: DataFrame, min_flights: int = MIN_FLIGHTS) -
 
 def route_outlier_impact(flights: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataFrame:
     """Whether a route is worse than the typical route only because of its one worst flight."""
-    routes = _route_delays(flights, min_flights).selectExpr(
+    routes = _route_delays(flights, min_flights, worst_delay_minutes="max(dep_delay_minutes)").selectExpr(
         *ROUTE,
         "total_flights",
         "worst_delay_minutes",
@@ -84,11 +85,11 @@ def route_outlier_impact(flights: DataFrame, min_flights: int = MIN_FLIGHTS) ->
 def problem_route_scorecard(flights: DataFrame, top: int = 10) -> DataFrame:
     """The routes that stand out by volume, cancellation rate or delay; all three mark a problem."""
     figures = named(
-        total_flights="count(*)",
-        cancellation_rate_pct=cancellations.CANCELLATION_RATE,
-        mean_hundredths=f"if(count({FLOWN_DELAY}) >= {MIN_FLIGHTS}, {mean_hundredths(FLOWN_DELAY)}, NULL)",
+        total_flights="flights",
+        cancellation_rate_pct=CANCELLATION_RATE,
+        mean_hundredths=f"if(known_delays >= {MIN_FLIGHTS}, {MEAN_HUNDREDTHS}, NULL)",
     )
-    routes = materialize(flights.groupBy(*ROUTE).agg(*figures))
+    routes = materialize(tally(flights, *ROUTE).select(*ROUTE, *figures))
     frequent = routes.where(f"total_flights >= {cancellations.MIN_FLIGHTS}")
     flags = {
         "high_volume": _is_among_top(routes, "total_flights", top),
@@ -116,15 +117,11 @@ def route_delay_percentiles(flights: DataFrame, rank_error: float = 0.001) -> Da
     return flights.where(HAS_KNOWN_DELAY).groupBy(*ROUTE).agg(*figures)
 
 
-def _route_delays(flights: DataFrame, min_flights: int = 1) -> DataFrame:
-    figures = named(
-        total_flights="count(*)",
-        delay_minutes="sum(dep_delay_minutes)",
-        worst_delay_minutes="max(dep_delay_minutes)",
-        mean_hundredths=mean_hundredths("dep_delay_minutes"),
-    )
-    routes = flights.where(HAS_KNOWN_DELAY).groupBy(*ROUTE).agg(*figures)
-    return materialize(routes.where(f"total_flights >= {min_flights}"))
+def _route_delays(flights: DataFrame, min_flights: int = 1, **more_figures: str) -> DataFrame:
+    """The routes with enough flown flights of known delay, which are their ``total_flights``."""
+    routes = tally(flights.where(IS_FLOWN), *ROUTE, **more_figures).where(f"known_delays >= {max(min_flights, 1)}")
+    figures = named(total_flights="known_delays", mean_hundredths=MEAN_HUNDREDTHS)
+    return materialize(routes.select(*ROUTE, "delay_minutes", *figures, *more_figures))
 
 
 def _with_network(routes: DataFrame, /, **figures: str) -> DataFrame:

@@ -8,25 +8,23 @@ from pyspark.sql import functions as F
 from skystrata.functions.flights import IS_CANCELLED, ROUTE_LABEL
 from skystrata.functions.ratios import rounded_percent
 from skystrata.functions.sql import listed, named, quoted
+from skystrata.reports.tallies import CANCELLATION_RATE, tally
 from skystrata.schema import ROUTE
 
 MIN_FLIGHTS = 20
 CANCELLATION_CODES = {"by_carrier": "A", "by_weather": "B", "by_nas": "C", "by_security": "D"}
 
-_CANCELLATIONS = f"count_if({IS_CANCELLED})"
-CANCELLATION_RATE = rounded_percent(_CANCELLATIONS, "count(*)")
-
 
 def top_routes_by_volume(flights: DataFrame, top: int = 10) -> DataFrame:
     """The routes with the most flights, cancelled or not."""
-    volumes = flights.groupBy(*ROUTE).agg(*named(flight_count="count(*)"))
+    volumes = tally(flights, *ROUTE).selectExpr(*ROUTE, "flights AS flight_count")
     return top_routes(volumes, "flight_count", top).selectExpr(f"{ROUTE_LABEL} AS route", "*")
 
 
 def route_cancellation_rates(flights: DataFrame, min_flights: int = MIN_FLIGHTS, top: int = 10) -> DataFrame:
     """The routes with the highest cancellation rate, leaving out those too rare to judge."""
-    figures = named(total_flights="count(*)", cancelled_flights=_CANCELLATIONS, cancellation_rate_pct=CANCELLATION_RATE)
-    rates = flights.groupBy(*ROUTE).agg(*figures).where(f"total_flights >= {min_flights}")
+    figures = ["flights AS total_flights", "cancelled_flights", f"{CANCELLATION_RATE} AS cancellation_rate_pct"]
+    rates = tally(flights, *ROUTE).where(f"flights >= {min_flights}").selectExpr(*ROUTE, *figures)
     return top_routes(rates, "cancellation_rate_pct", top).selectExpr(f"{ROUTE_LABEL} AS route", "*")
 
 
@@ -50,8 +48,8 @@ def route_running_cancellations(
     so_far = f"OVER (PARTITION BY origin_code, dest_code ORDER BY {listed(day)})"
     rate = rounded_percent("cumulative_cancelled", "cumulative_flights")
     return (
-        chosen.groupBy(*ROUTE, *day)
-        .agg(*named(daily_flights="count(*)", daily_cancelled=_CANCELLATIONS))
+        tally(chosen, *ROUTE, *day)
+        .selectExpr(*ROUTE, *day, "flights AS daily_flights", "cancelled_flights AS daily_cancelled")
         .selectExpr(
             f"{ROUTE_LABEL} AS route",
             "*",
@@ -65,7 +63,7 @@ def route_running_cancellations(
 
 def route_cancellation_causes(flights: DataFrame, min_flights: int = MIN_FLIGHTS) -> DataFrame:
     """Each route's cancellations by cause, and how many of them fell on its worst day."""
-    counts = {"total_flights": "count(*)", "cancelled_flights": _CANCELLATIONS}
+    counts = {"total_flights": "count(*)", "cancelled_flights": f"count_if({IS_CANCELLED})"}
     for name, code in CANCELLATION_CODES.items():
         counts[name] = f"count_if({IS_CANCELLED} AND cancellation_code = '{code}')"
     totals = named(

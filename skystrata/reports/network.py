@@ -5,11 +5,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skystrata.functions.flights import FLOWN_DELAY, IS_CANCELLED, IS_FLOWN, IS_LATE, IS_ON_TIME, LATE_MINUTES
-from skystrata.functions.ratios import percent, rounded_mean, rounded_percent
+from skystrata.functions.flights import FLOWN_DELAY, IS_CANCELLED, IS_FLOWN, IS_LATE, LATE_MINUTES
+from skystrata.functions.ratios import percent, rounded_percent
 from skystrata.functions.sql import named, text_array
 from skystrata.functions.times import day_name
 from skystrata.operators.joins import Lookup
+from skystrata.reports.tallies import CANCELLATION_RATE, MEAN_DELAY, tally
 from skystrata.schema import DELAY_CAUSES
 
 CONTROLLABLE_CAUSES = ("carrier", "late_aircraft")
@@ -25,23 +26,15 @@ HAULS = (
 
 def top_carriers_by_delay(flights: DataFrame, top: int = 5) -> DataFrame:
     """The carriers whose flown flights have the worst mean departure delay."""
-    return (
-        flights.where(IS_FLOWN)
-        .groupBy("carrier_code")
-        .agg(*named(avg_delay_minutes=rounded_mean("dep_delay_minutes"), total_flights="count(*)"))
-        .orderBy(F.desc("avg_delay_minutes"), "carrier_code")
-        .limit(top)
-    )
+    carriers = tally(flights.where(IS_FLOWN), "carrier_code")
+    figures = named(avg_delay_minutes=MEAN_DELAY, total_flights="flights")
+    return carriers.select("carrier_code", *figures).orderBy(F.desc("avg_delay_minutes"), "carrier_code").limit(top)
 
 
 def weekday_delay_pattern(flights: DataFrame) -> DataFrame:
     """The mean departure delay of flown flights per stored weekday, worst first."""
-    figures = named(
-        day_name=day_name("day_of_week"),
-        avg_dep_delay_minutes=rounded_mean("dep_delay_minutes"),
-        flight_count="count(*)",
-    )
-    weekdays = flights.where(IS_FLOWN).groupBy("day_of_week").agg(*figures)
+    figures = named(day_name=day_name("day_of_week"), avg_dep_delay_minutes=MEAN_DELAY, flight_count="flights")
+    weekdays = tally(flights.where(IS_FLOWN), "day_of_week").select("day_of_week", *figures)
     return weekdays.orderBy(F.desc("avg_dep_delay_minutes"), "day_of_week")
 
 
@@ -85,13 +78,13 @@ def distance_cohorts(flights: DataFrame, hauls: Sequence[tuple[str, int | None]]
     haul = " + ".join(["0", *(f"int(distance_miles >= {limit})" for limit in limits[:-1])])
     figures = named(
         distance_bucket=f"{text_array(labels)}[haul]",
-        total_flights="count(*)",
-        avg_delay_minutes=rounded_mean(FLOWN_DELAY),
-        on_time_rate_pct=rounded_percent(f"count_if({IS_ON_TIME})", f"count_if({IS_FLOWN})"),
-        cancellation_rate_pct=rounded_percent(f"count_if({IS_CANCELLED})", "count(*)"),
+        total_flights="flights",
+        avg_delay_minutes=MEAN_DELAY,
+        on_time_rate_pct=rounded_percent("on_time_flights", "flown_flights"),
+        cancellation_rate_pct=CANCELLATION_RATE,
     )
     measured = flights.where("distance_miles IS NOT NULL").selectExpr("*", f"{haul} AS haul")
-    return measured.groupBy("haul").agg(*figures).orderBy("haul").drop("haul")
+    return tally(measured, "haul").orderBy("haul").select(*figures)
 
 
 def distance_performance_correlation(flights: DataFrame) -> DataFrame:
@@ -119,22 +112,13 @@ def star_kpi_rollup(fact: DataFrame, dim_airport: DataFrame) -> DataFrame:
     ``detail_level`` counts the columns that a row is grouped by, and so tells subtotals from real nulls. The fact
     is summed up before it meets the dimension.
     """
-    by_airport = fact.groupBy("origin_code", "carrier_code", "month_num").agg(
-        *named(
-            flights="count(*)",
-            flown=f"count_if({IS_FLOWN})",
-            on_time=f"count_if({IS_ON_TIME})",
-            cancellations=f"count_if({IS_CANCELLED})",
-            delays=f"count({FLOWN_DELAY})",
-            delay_minutes=f"sum({FLOWN_DELAY})",
-        )
-    )
+    by_airport = tally(fact, "origin_code", "carrier_code", "month_num")
     levels = ["city_name", "carrier_code", "month_num"]
     figures = {
         "total_flights": "sum(flights)",
-        "avg_delay_minutes": "try_divide(sum(delay_minutes), sum(delays))",
-        "on_time_rate_pct": percent("sum(on_time)", "sum(flown)"),
-        "cancellation_rate_pct": percent("sum(cancellations)", "sum(flights)"),
+        "avg_delay_minutes": "try_divide(sum(delay_minutes), sum(known_delays))",
+        "on_time_rate_pct": percent("sum(on_time_flights)", "sum(flown_flights)"),
+        "cancellation_rate_pct": percent("sum(cancelled_flights)", "sum(flights)"),
     }
     return (
         Lookup(dim_airport.select("airport_code", "city_name"), ["airport_code"])

@@ -1,32 +1,56 @@
 """The ten business reports that are stored together after a Gold refresh."""
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from skystrata.functions.flights import IS_LATE
 from skystrata.reports import benchmarks, cancellations, network, problem_flights, trends
+from skystrata.reports.tallies import tally
+from skystrata.runtime.scratch import materialize
+from skystrata.runtime.session import run_together
+from skystrata.schema import DELAY_CAUSES, ROUTE
+
+_FACT, _BY_ROUTE, _BY_NETWORK = "fact", "by route", "by network"
 
 
 class Report(NamedTuple):
-    """How to build a report from the fact, and the column whose greatest value sums it up."""
+    """How to build a report, from which of the ``report_inputs``, and the column whose greatest value sums it up."""
 
     build: Callable[[DataFrame], DataFrame]
+    source: str
     headline: str
 
 
 REPORT_PACK = {
     report.build.__name__: report
     for report in (
-        Report(network.top_carriers_by_delay, "avg_delay_minutes"),
-        Report(cancellations.top_routes_by_volume, "flight_count"),
-        Report(network.weekday_delay_pattern, "avg_dep_delay_minutes"),
-        Report(cancellations.route_cancellation_rates, "cancellation_rate_pct"),
-        Report(cancellations.route_running_cancellations, "cumulative_cancelled"),
-        Report(network.delay_cause_shares, "pct_of_total_delay"),
-        Report(problem_flights.route_top_delay_tiers, "dep_delay_minutes"),
-        Report(trends.route_delay_jumps, "delay_change"),
-        Report(benchmarks.routes_worse_than_network, "minutes_worse_than_network"),
-        Report(network.distance_cohorts, "on_time_rate_pct"),
+        Report(network.top_carriers_by_delay, _BY_NETWORK, "avg_delay_minutes"),
+        Report(cancellations.top_routes_by_volume, _BY_ROUTE, "flight_count"),
+        Report(network.weekday_delay_pattern, _BY_NETWORK, "avg_dep_delay_minutes"),
+        Report(cancellations.route_cancellation_rates, _BY_ROUTE, "cancellation_rate_pct"),
+        Report(cancellations.route_running_cancellations, _BY_ROUTE, "cumulative_cancelled"),
+        Report(network.delay_cause_shares, _BY_NETWORK, "pct_of_total_delay"),
+        Report(problem_flights.route_top_delay_tiers, _FACT, "dep_delay_minutes"),
+        Report(trends.route_delay_jumps, _BY_ROUTE, "delay_change"),
+        Report(benchmarks.routes_worse_than_network, _BY_ROUTE, "minutes_worse_than_network"),
+        Report(network.distance_cohorts, _BY_NETWORK, "on_time_rate_pct"),
     )
 }
+
+
+def report_inputs(fact: DataFrame) -> dict[str, DataFrame]:
+    """The fact and two tallies of it, which spare nine of the reports a scan of their own."""
+    by_route = tally(fact, *ROUTE, "day_of_month", "cancelled")
+    # A group's flights are all late or none, so to the report on causes it looks like one flight with their minutes.
+    causes = {minutes: f"sum(greatest({minutes}, 0))" for minutes in DELAY_CAUSES.values()}
+    by_network = tally(
+        fact.selectExpr("*", f"{IS_LATE} AS is_late"),
+        *("carrier_code", "day_of_week", "distance_miles", "cancelled", "is_late"),
+        dep_delay_minutes="min(dep_delay_minutes)",
+        **causes,
+    )
+    tallies = run_together(fact.sparkSession, partial(materialize, by_route), partial(materialize, by_network))
+    return dict(zip((_FACT, _BY_ROUTE, _BY_NETWORK), (fact, *tallies)))

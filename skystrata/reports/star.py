@@ -10,13 +10,15 @@ from skystrata.functions.sql import listed, named
 from skystrata.functions.times import day_name
 from skystrata.operators.joins import Lookup
 from skystrata.operators.newest import most_frequent
-from skystrata.schema import FACT_COLUMNS, ROUTE, SILVER_SCHEMA
+from skystrata.schema import FACT_COLUMNS, LINEAGE, ROUTE, SILVER_SCHEMA
 
 FACT = "fact_flights"
 DATE = ("month_num", "day_of_month")
 ROUTE_DAY = (*ROUTE, *DATE)
 
 _BOTH_AIRPORTS = [f"{end}_{part}" for end in ("origin", "dest") for part in ("code", "airport_id", "city_name")]
+# What the airport dimension needs beyond the fact's columns.
+AIRPORT_DETAILS = (*(name for name in _BOTH_AIRPORTS if name not in ROUTE), *LINEAGE)
 
 
 def fact_flights(flights: DataFrame) -> DataFrame:
@@ -63,6 +65,9 @@ def dim_date(flights: DataFrame) -> DataFrame:
     )
 
 
+DIMENSIONS = {build.__name__: build for build in (dim_carrier, dim_airport, dim_date)}
+
+
 def described_flights(star: Mapping[str, DataFrame]) -> DataFrame:
     """The fact with ``origin_city``, ``dest_city`` and ``day_name`` from its dimensions."""
     cities = Lookup(star["dim_airport"].select("airport_code", "city_name"), ["airport_code"])

@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skystrata.functions.flights import HAS_KNOWN_DELAY, ROUTE_LABEL
-from skystrata.functions.ratios import mean_hundredths
+from skystrata.functions.flights import IS_FLOWN, ROUTE_LABEL
 from skystrata.functions.sql import named
 from skystrata.functions.times import scheduled_date
 from skystrata.operators.days import with_every_day
+from skystrata.reports.tallies import MEAN_HUNDREDTHS, tally
 from skystrata.schema import ROUTE
 
 
@@ -49,12 +49,13 @@ def route_delay_jumps_min_volume(flights: DataFrame, min_flights: int = 3, top:
     )
 
 
-def route_calendar_delay_change(flights: DataFrame, year: int) -> DataFrame:
-    """Each route's mean delay against the true day before; days without flights appear as gaps."""
+def route_calendar_delay_change(flights: DataFrame, year: int, gaps_as_zero: bool = False) -> DataFrame:
+    """Each route's mean delay against the true day before. A day without flights has none, or 0 if ``gaps_as_zero``."""
     daily = _daily_delays(flights, ["month_num", "day_of_month"])
     dated = daily.selectExpr(*ROUTE, f"{scheduled_date(year)} AS flight_date", "flights", "mean")
     yesterday = "lag(mean) OVER (PARTITION BY origin_code, dest_code ORDER BY flight_date)"
-    return with_every_day(dated, ROUTE, "flight_date").selectExpr(
+    every_day = with_every_day(dated, ROUTE, "flight_date")
+    return (every_day.fillna({"mean": 0}) if gaps_as_zero else every_day).selectExpr(
         *ROUTE,
         "flight_date",
         "coalesce(flights, 0) AS flights",
@@ -66,8 +67,5 @@ def route_calendar_delay_change(flights: DataFrame, year: int) -> DataFrame:
 
 def _daily_delays(flights: DataFrame, day: Sequence[str]) -> DataFrame:
     """Per route and day, the flown flights with a known delay and their mean in hundredths."""
-    return (
-        flights.where(f"{HAS_KNOWN_DELAY} AND day_of_month IS NOT NULL")
-        .groupBy(*ROUTE, *day)
-        .agg(*named(flights="count(*)", mean=mean_hundredths("dep_delay_minutes")))
-    )
+    days = tally(flights.where(f"{IS_FLOWN} AND day_of_month IS NOT NULL"), *ROUTE, *day).where("known_delays > 0")
+    return days.select(*ROUTE, *day, *named(flights="known_delays", mean=MEAN_HUNDREDTHS))

@@ -18,12 +18,8 @@ class Setting:
 BROADCAST_BYTES = Setting("spark.skystrata.broadcastBytes", 64 * 1024**2)
 # The number of rows from which a key is shared among several tasks.
 HOT_KEY_ROWS = Setting("spark.skystrata.hotKeyRows", 100_000)
-# The number of graph edges that one task works on in memory.
-GRAPH_BLOCK_EDGES = Setting("spark.skystrata.graphBlockEdges", 500_000)
 # The stored input per core that a file stream takes into one micro-batch. The default is a few minutes of work, so a
 # task that is stopped at its time limit has still saved some progress.
 BATCH_BYTES_PER_CORE = Setting("spark.skystrata.batchBytesPerCore", 128 * 1024**2)
 # The partitions of a stream's state, which are fixed at its first run; 0 stands for one per core.
 STATE_PARTITIONS = Setting("spark.skystrata.statePartitions", 0)
-# The number of merged batches after which a keyed table is compacted.
-BATCHES_PER_COMPACTION = Setting("spark.skystrata.batchesPerCompaction", 32)

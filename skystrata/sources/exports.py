@@ -1,23 +1,29 @@
-"""CSV export files as a table of lines."""
+"""CSV export files as a table of lines, and the other way round."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skystrata.functions.sql import quoted
 from skystrata.operators.joins import Lookup
 from skystrata.operators.ordered import OrderedGroups, running_sum
 from skystrata.runtime.scratch import materialize
 
+CRLF = "\r\n"
+
 # Spark numbers the rows of a task in the low 33 bits of monotonically_increasing_id.
 _ROWS_PER_TASK = 2**33
+_NUMBERED_FOLDER = quoted(r"/file_id=(-?\d+)/[^/]+$")
 
 
-def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_id``, ``line_no`` and ``line_text`` of the files at ``path``, with their ``file_path``.
+def read_export_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """``file_id``, ``line_no`` and ``line_text`` of the files at or below ``path``, with their ``file_path``.
 
-    Files are numbered in order of path. Large files are read by many tasks, so ``line_no`` keeps the order of a
-    file's lines but has gaps.
+    Files are numbered in order of path, unless they lie in folders named ``file_id=N``: the files of such a folder
+    are, in order of name, the parts of export N. Large files are read by many tasks, so ``line_no`` keeps the order
+    of an export's lines but has gaps. Without a ``line_end``, any of CR, LF and CRLF ends a line.
     """
     lines = materialize(
-        spark.read.text(path).selectExpr(
+        spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).selectExpr(
             "_metadata.file_path",
             "_metadata.file_block_start AS split_start",
             f"monotonically_increasing_id() % {_ROWS_PER_TASK} AS place",
@@ -26,6 +32,18 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     split = ["file_path", "split_start"]
     splits = OrderedGroups.of_all(lines.select(*split).distinct(), split)
-    numbered = splits.scan(file_id=running_sum("int(split_start = 0)"), split_no=running_sum("1")).rows()
+    numbered = splits.scan(file_no=running_sum("int(split_start = 0)"), split_no=running_sum("1")).with_columns(
+        file_id=f"coalesce(try_cast(regexp_extract(file_path, {_NUMBERED_FOLDER}) AS BIGINT), file_no)"
+    )
     line_no = f"split_no * {_ROWS_PER_TASK} + place AS line_no"
-    return Lookup(numbered, split).join(lines).selectExpr("file_id", line_no, "line_text", "file_path")
+    return Lookup(numbered.rows(), split).join(lines).selectExpr("file_id", line_no, "line_text", "file_path")
+
+
+def write_export_files(lines: DataFrame, path: str, part_lines: int = 1_000_000) -> None:
+    """Lay a table of lines out as CSV files with CRLF line ends, in a new folder that ``read_export_lines`` reads.
+
+    An export is one file. Only one whose line numbers pass ``part_lines`` may be written in parts, by several tasks.
+    """
+    in_ranges = lines.repartitionByRange("file_id", F.expr(f"line_no DIV {part_lines}"))
+    in_order = in_ranges.sortWithinPartitions("file_id", "line_no").select("file_id", "line_text")
+    in_order.write.partitionBy("file_id").text(path, lineSep=CRLF)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skystrata.functions.sql import by_name, named
 from skystrata.runtime.parquet import spread
-from skystrata.schema import BIGINT, MESSAGE_SCHEMA, schema_of
+from skystrata.schema import BIGINT, LINEAGE, MESSAGE_SCHEMA, schema_of
 from skystrata.tables.append import AppendTable
 
 _SENT_SCHEMA = schema_of(MESSAGE_SCHEMA, file_id=BIGINT, row_num=BIGINT)
@@ -34,6 +34,7 @@ class FolderHub:
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = AppendTable(spark, path, _SENT_SCHEMA)
+        self._passed_micros = 0
 
     def stream(self) -> DataFrame:
         """Fails at once if the folder is not there, rather than passing a wrong path off as a quiet hub."""
@@ -43,22 +44,32 @@ class FolderHub:
 
     def send(self, events: DataFrame) -> None:
         """Enqueue events behind all earlier messages, each newer than the one before it."""
-        latest = named(
-            offset=f"coalesce(max(eh_offset) FILTER (WHERE eh_partition_id = {_SENDING_PARTITION}), -1)",
-            micros="coalesce(unix_micros(max(eh_enqueued_time)), 0)",
-        )
-        last_offset, last_micros = self.table.read().agg(*latest).first()
+        last_offset, last_micros = self._end_of(self.table.read())
         lineage = by_name(
             eh_offset=f"sequence + {last_offset}L",
             eh_partition_id=f"{_SENDING_PARTITION}L",
-            eh_enqueued_time=f"timestamp_micros({max(time.time_ns() // 1000, last_micros + 1)})",
+            eh_enqueued_time=f"timestamp_micros({max(time.time_ns() // 1000, last_micros, self._passed_micros) + 1})",
         )
         self.table.append(events.withColumns(lineage))
 
+    def skip_past(self, stored: DataFrame) -> str:
+        """Make later sends newer than all ``stored`` rows too, and return the condition that only they will meet."""
+        _, self._passed_micros = self._end_of(self.table.read().select(*LINEAGE).union(stored.select(*LINEAGE)))
+        return f"eh_enqueued_time > timestamp_micros({self._passed_micros})"
+
     def deliver(self, messages: DataFrame) -> None:
         """Add messages that already have their lineage, such as those held back for replay."""
         self.table.append(messages.withColumns(by_name(file_id="bigint(NULL)", row_num="bigint(NULL)")))
 
+    @staticmethod
+    def _end_of(messages: DataFrame) -> tuple[int, int]:
+        """The last offset of the sending partition, and the last enqueue time in microseconds."""
+        latest = named(
+            offset=f"coalesce(max(eh_offset) FILTER (WHERE eh_partition_id = {_SENDING_PARTITION}), -1)",
+            micros="coalesce(unix_micros(max(eh_enqueued_time)), 0)",
+        )
+        return tuple(messages.agg(*latest).first())
+
 
 class KafkaHub:
     """A topic on any Kafka-protocol broker. Needs the ``spark-sql-kafka`` connector.

@@ -6,6 +6,7 @@ from skystrata.functions.flights import FLOWN_DELAY, HAS_KNOWN_DELAY, IS_CANCELL
 from skystrata.functions.sql import named
 from skystrata.operators.events import message_flights
 from skystrata.operators.joins import Lookup
+from skystrata.reports.star import DATE
 from skystrata.runtime.streams import drain
 from skystrata.schema import BUSINESS_KEY, LINEAGE, MESSAGE_ID, RECENCY, ROUTE, fields_named
 from skystrata.streaming.state import emit_when_newer
@@ -14,7 +15,6 @@ from skystrata.tables.keyed import KeyedTable, refresh_aggregate
 
 _STATE_COLUMNS = (*BUSINESS_KEY, "tail_num", "dep_delay_minutes", "arr_delay_minutes", "cancelled")
 _ALERT_COLUMNS = ("carrier_code", "flight_num", *ROUTE, "dep_delay_minutes")
-_CARRIER_DAY = ("carrier_code", "month_num", "day_of_month")
 
 
 def track_flight_states(messages: DataFrame, path: str) -> AppendTable:
@@ -28,7 +28,7 @@ def track_flight_states(messages: DataFrame, path: str) -> AppendTable:
 
 def carrier_daily_figures(flights: DataFrame) -> DataFrame:
     """Volume, cancellations, punctuality and mean delay per carrier and day."""
-    return flights.groupBy(*_CARRIER_DAY).agg(
+    return flights.groupBy("carrier_code", *DATE).agg(
         *named(
             flights="count(*)",
             cancelled_flights=f"count_if({IS_CANCELLED})",
@@ -48,7 +48,7 @@ def track_carrier_figures(messages: DataFrame, path: str) -> KeyedTable:
     spark = messages.sparkSession
     events = message_flights(messages, fields_named(*BUSINESS_KEY, "dep_delay_minutes", "cancelled"))
     flights = KeyedTable(spark, f"{path}/flights", BUSINESS_KEY, events.schema)
-    figures = KeyedTable(spark, f"{path}/figures", _CARRIER_DAY, carrier_daily_figures(events).schema)
+    figures = KeyedTable(spark, f"{path}/figures", [*DATE, "carrier_code"], carrier_daily_figures(events).schema)
 
     def update(batch: DataFrame, _name: str) -> None:
         flights.merge(batch, RECENCY)

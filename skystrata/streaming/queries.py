@@ -6,6 +6,7 @@ Each streams the folder's messages into new scratch storage and returns the view
 from pyspark.sql import DataFrame, SparkSession
 
 from skystrata.operators.newest import newest_per_key
+from skystrata.reports.star import DATE
 from skystrata.runtime.scratch import scratch_folder
 from skystrata.schema import BUSINESS_KEY, RECENCY
 from skystrata.sources.datasets import HUB_LINEAGE, HUB_MESSAGES, SILVER_FLIGHTS
@@ -34,7 +35,7 @@ def stream_delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, parse failures and quarantined rows per partition and hour."""
     messages = HUB_MESSAGES.stream(spark, data_dir)
-    return traffic.track_hourly_quality(messages, scratch_folder(spark)).read()
+    return traffic.track_hourly_quality(messages, scratch_folder(spark)).read().drop(*DATE)
 
 
 def stream_send_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,4 +53,4 @@ def stream_busy_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_quarantine_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invalid message with the corrected resend that followed within a day, if any."""
     messages = HUB_MESSAGES.stream(spark, data_dir)
-    return resends.track_resends(messages, scratch_folder(spark)).read()
+    return resends.track_resends(messages, scratch_folder(spark)).read().drop(*DATE)

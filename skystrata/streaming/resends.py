@@ -4,14 +4,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from skystrata.functions.times import micros
+from skystrata.functions.sql import named
+from skystrata.functions.times import micros, utc_month_and_day
 from skystrata.operators.events import parse_messages
 from skystrata.operators.expectations import IS_VALID
 from skystrata.operators.joins import Lookup
 from skystrata.operators.ordered import OrderedGroups, following
+from skystrata.reports.star import DATE
 from skystrata.runtime.scratch import materialize
 from skystrata.runtime.streams import drain
-from skystrata.schema import BIGINT, MESSAGE_ID, REQUIRED_FIELDS, TIMESTAMP, fields_named, schema_of
+from skystrata.schema import BIGINT, INT, MESSAGE_ID, REQUIRED_FIELDS, TIMESTAMP, fields_named, schema_of
 from skystrata.tables.append import AppendTable
 from skystrata.tables.keyed import KeyedTable
 
@@ -20,7 +22,9 @@ _RECORD_FIELDS = fields_named("row_num", "carrier_code", "flight_num")
 _RECORD = [field.bronze for field in _RECORD_FIELDS]
 
 _MATCH_SCHEMA = schema_of(
-    eh_partition_id=BIGINT, eh_offset=BIGINT, resend_partition_id=BIGINT, resend_offset=BIGINT, resent_at=TIMESTAMP
+    **dict.fromkeys([*MESSAGE_ID, "resend_partition_id", "resend_offset"], BIGINT),
+    resent_at=TIMESTAMP,
+    **dict.fromkeys(DATE, INT),
 )
 
 
@@ -28,8 +32,8 @@ def track_resends(messages: DataFrame, path: str, patience: timedelta = timedelt
     """Keep one row per invalid message, with its earliest resend within ``patience``, if any.
 
     A stream-stream join would need a watermark, and either side may arrive arbitrarily late. So a narrow trace of
-    the messages is stored, and each batch decides anew only the invalid messages that were enqueued close enough to
-    it to be affected.
+    the messages is stored, and each batch looks up the traces of its own records and writes only the matches that it
+    changes. They are kept by the ``month_num`` and ``day_of_month`` of enqueueing.
     """
     spark, reach = messages.sparkSession, micros(patience)
     is_identified = " AND ".join(f"{name} IS NOT NULL" for name in _RECORD)
@@ -41,35 +45,37 @@ def track_resends(messages: DataFrame, path: str, patience: timedelta = timedelt
         .where(f"invalid OR {is_identified}")
     )
     seen = AppendTable(spark, f"{path}/traces", traces.schema)
-    matches = KeyedTable(spark, f"{path}/matches", ["eh_offset", "eh_partition_id"], _MATCH_SCHEMA)
+    matches = KeyedTable(spark, f"{path}/matches", [*DATE, *MESSAGE_ID], _MATCH_SCHEMA)
 
     def update(batch: DataFrame, name: str) -> None:
-        first, last = seen.append(batch, name).selectExpr("min(enqueued_micros)", "max(enqueued_micros)").first()
+        earlier, arrived = seen.read().where(is_identified), seen.append(batch, name)
+        first, last = arrived.selectExpr("min(enqueued_micros)", "max(enqueued_micros)").first()
         if first is None:
             return
-        nearby = seen.read().where(f"enqueued_micros BETWEEN {first - reach} AND {last + reach}")
-        affected = nearby.where(f"invalid AND enqueued_micros <= {last}")
-        matches.upsert(earliest_resends(affected, nearby.where("NOT invalid"), reach))
+        nearby = earlier.where(f"enqueued_micros BETWEEN {first - reach} AND {last + reach}")
+        related = Lookup(arrived.select(*_RECORD).distinct(), _RECORD).join(nearby, "semi")
+        both = arrived.selectExpr("*", "true AS is_new").union(related.selectExpr("*", "false"))
+        matches.upsert(changed_matches(both.groupBy(*traces.columns).agg(*named(is_new="bool_or(is_new)")), reach))
 
     drain(traces, f"{path}/checkpoint", update)
     return matches
 
 
-def earliest_resends(invalid: DataFrame, valid: DataFrame, reach_micros: int) -> DataFrame:
-    """An as-of join: each invalid trace with the next valid one of its record, never all pairs."""
-    candidates = Lookup(invalid.select(*_RECORD).distinct(), _RECORD).join(valid, "semi")
-    traces = materialize(invalid.unionByName(candidates).distinct())
+def changed_matches(traces: DataFrame, reach_micros: int) -> DataFrame:
+    """An as-of join of each invalid trace with the next valid one of its record, where either of them ``is_new``."""
     # At equal times valid traces sort first, so only strictly later ones follow an invalid one.
-    timeline = OrderedGroups.of(traces, _RECORD, ["enqueued_micros", "invalid", *MESSAGE_ID])
+    timeline = OrderedGroups.of(materialize(traces), _RECORD, ["enqueued_micros", "invalid", *MESSAGE_ID])
+    valid_trace = "if(invalid, NULL, struct(enqueued_micros, eh_partition_id, eh_offset, is_new))"
     return (
-        timeline.scan(next_valid=following("if(invalid, NULL, struct(enqueued_micros, eh_partition_id, eh_offset))"))
+        timeline.scan(next_valid=following(valid_trace))
         .with_columns(resend=f"if(next_valid.enqueued_micros - enqueued_micros <= {reach_micros}, next_valid, NULL)")
         .rows()
-        .where("invalid")
+        .where("invalid AND (is_new OR resend.is_new)")
         .selectExpr(
             *MESSAGE_ID,
             "resend.eh_partition_id AS resend_partition_id",
             "resend.eh_offset AS resend_offset",
             "timestamp_micros(resend.enqueued_micros) AS resent_at",
+            *utc_month_and_day("timestamp_micros(enqueued_micros)"),
         )
     )

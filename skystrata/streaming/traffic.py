@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skystrata.functions.sql import named
-from skystrata.functions.times import micros
+from skystrata.functions.times import micros, utc_month_and_day
 from skystrata.operators.events import parse_messages
 from skystrata.operators.expectations import IS_VALID
 from skystrata.operators.heavy_hitters import add_to_summary
+from skystrata.reports.star import DATE
 from skystrata.runtime.scratch import cached
 from skystrata.runtime.streams import drain
 from skystrata.schema import BIGINT, REQUIRED_FIELDS, ROUTE, schema_of
@@ -33,9 +34,10 @@ def track_hourly_quality(messages: DataFrame, path: str) -> KeyedTable:
         parse_messages(messages, REQUIRED_FIELDS)
         .groupBy("eh_partition_id", F.window("eh_enqueued_time", "1 hour"))
         .agg(*named(**counts))
-        .selectExpr("eh_partition_id", "window.start AS window_start", *counts)
+        .selectExpr("eh_partition_id", "window.start AS window_start", *counts, *utc_month_and_day("window.start"))
     )
-    metrics = KeyedTable(messages.sparkSession, f"{path}/metrics", ["eh_partition_id", "window_start"], windows.schema)
+    key = [*DATE, "window_start", "eh_partition_id"]
+    metrics = KeyedTable(messages.sparkSession, f"{path}/metrics", key, windows.schema)
     drain(windows, f"{path}/checkpoint", lambda changed_hours, _name: metrics.upsert(changed_hours), "update")
     return metrics
 

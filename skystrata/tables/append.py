@@ -19,13 +19,15 @@ class AppendTable:
 
     A batch is written aside and then renamed into the table under its name. A name is accepted only once, which
     makes a stream that replays a micro-batch after a restart exactly-once. ``before_commit`` runs when a batch's
-    files are complete; if it raises, the batch does not appear.
+    files are complete; if it raises, the batch does not appear. Readers see only the rows that meet the condition
+    ``retained``, so rows can be withdrawn without rewriting a file.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, retained: str | None = None):
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.retained = retained
         self.before_commit: Callable[[], None] = lambda: None
         self._root = Location(spark, path)
         self._batches = self._root / "batches"
@@ -54,7 +56,8 @@ class AppendTable:
     def stream(self) -> DataFrame:
         self._batches.make_folder()
         folders = [*self._snapshot_paths(), self._batches.path]
-        return reduce(DataFrame.unionByName, (stream_parquet(self.spark, path, self.schema) for path in folders))
+        streams = (stream_parquet(self.spark, path, self.schema) for path in folders)
+        return self._visible(reduce(DataFrame.unionByName, streams))
 
     def append(self, rows: DataFrame, name: str | None = None) -> DataFrame:
         """Add the table's columns of ``rows`` as one batch, and return that batch as stored.
@@ -78,7 +81,10 @@ class AppendTable:
         return [self._batches.path] if self._batches.exists() else []
 
     def _read(self, *paths: str) -> DataFrame:
-        return read_parquet(self.spark, self.schema, *paths)
+        return self._visible(read_parquet(self.spark, self.schema, *paths))
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where(self.retained) if self.retained else rows
 
 
 class Journal:

@@ -1,49 +1,76 @@
 """Upserts and incremental aggregates on Parquet, which has no MERGE.
 
-Corrections arrive months late, so nearly every batch touches every part of a table, and rewriting what it touches
+Corrections arrive months late, so nearly every batch touches every month of a table, and rewriting what it touches
 would mean rewriting everything. A merge therefore writes only its own batch, plus the keys of the rows that lost to
-another version. Readers leave those out with an anti-join, which needs no shuffle while the list is small enough to
-broadcast. After a number of batches the table is compacted and the list starts anew.
+another version, both divided by month. Readers leave those rows out with an anti-join, which shuffles only the months
+whose list is too long to broadcast. Compaction, a job of its own, folds the lists in month by month.
 """
 
-from collections.abc import Callable, Sequence
+import math
+import threading
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from skystrata.functions.sql import listed
-from skystrata.operators.joins import Lookup, null_safe_join, sized, total_bytes
+from skystrata.operators.joins import Lookup, null_safe_join, row_bytes, sized, total_bytes
 from skystrata.operators.newest import newest_per_key
 from skystrata.runtime.filesystem import Location
-from skystrata.runtime.settings import BATCHES_PER_COMPACTION
+from skystrata.runtime.session import run_together
+from skystrata.runtime.settings import BROADCAST_BYTES
 from skystrata.schema import INT, schema_of
+from skystrata.tables.calendar import ALL_PARTS, Calendar
 from skystrata.tables.versioned import Versioned
 
 INSERTED, UPDATED, KEPT, UNTOUCHED = "inserted", "updated", "kept", "untouched"
 # Stored with every row: the number of the version that brought it.
 WRITTEN_IN = "written_in"
 
+_PART = "table_part"
+
+
+class Piece(NamedTuple):
+    """The folder that version ``number`` wrote for one part. For a list of keys, ``size`` is its bytes in memory."""
+
+    number: int
+    part: int
+    folder: str
+    size: int = 0
+    is_compact: bool = False
+
 
 @dataclass(frozen=True)
 class KeyedVersion:
     """One state of a keyed table: the rows of ``snapshot`` and ``batches`` that ``superseded`` does not list.
 
-    ``batches`` are pairs of the version that wrote a folder and that folder. ``rebuilt_in`` is the last version
-    that replaced all content. ``notes`` are the writers' bookkeeping, committed with the data.
+    ``folded`` are the parts of the snapshot that compaction has rewritten. ``rebuilt_in`` is the last version that
+    may have removed keys, and ``compactions`` are the latest versions that only rearranged rows. ``notes`` are the
+    writers' bookkeeping, committed with the data.
     """
 
     number: int = 0
     key: list[str] | None = None
     schema: dict | None = None
     snapshot: str | None = None
-    batches: Sequence[tuple[int, str]] = ()
-    superseded: Sequence[str] = ()
-    superseded_bytes: int = 0
+    folded: Sequence[int] = ()
+    batches: Sequence[Piece] = ()
+    superseded: Sequence[Piece] = ()
     rebuilt_in: int = 0
+    compactions: Sequence[int] = ()
     notes: dict = field(default_factory=dict)
 
+    @property
+    def changed_in(self) -> int:
+        """The last version that changed what readers see."""
+        return min(self.compactions) - 1 if self.number in self.compactions else self.number
+
 
 @dataclass(frozen=True)
 class MergeReport:
@@ -56,14 +83,20 @@ class MergeReport:
     updated: int = 0
     kept: int = 0
     version_before: int = field(default=0, compare=False, repr=False)
-    losers: Sequence[str] = field(default=(), compare=False, repr=False)
-    losers_bytes: int = field(default=0, compare=False, repr=False)
+    losers: Sequence[Piece] = field(default=(), compare=False, repr=False)
+
+
+class Footprint(NamedTuple):
+    """The data files that a full read needs, and the rows in them that readers do not see."""
+
+    files: int
+    superseded: int
 
 
 class KeyedTable(Versioned[KeyedVersion]):
     """A table with one row per key, null equal to null. It starts empty, with the columns of ``schema``.
 
-    Files are skipped by the first key column, so that one should follow time.
+    The key should begin with a ``Calendar``, by which the table is divided and merges skip what they cannot touch.
     """
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType):
@@ -72,12 +105,15 @@ class KeyedTable(Versioned[KeyedVersion]):
             raise ValueError(f"the key names columns that the table lacks: {unknown}")
         self.key = list(key)
         self._declared = schema
+        self._calendar = Calendar.of(key, schema)
 
     def version(self) -> KeyedVersion:
         version = super().version()
         if version.key not in (None, self.key):
             raise ValueError(f"{self.path} is keyed by {version.key}, not by {self.key}")
-        return replace(version, key=self.key, schema=version.schema or self._declared.jsonValue())
+        batches, superseded = ([Piece(*saved) for saved in pieces] for pieces in (version.batches, version.superseded))
+        schema = version.schema or self._declared.jsonValue()
+        return replace(version, key=self.key, schema=schema, batches=batches, superseded=superseded)
 
     def start_from(self, snapshot_path: str) -> None:
         """Begin with existing Parquet data of one row per key, which is neither copied nor changed."""
@@ -86,26 +122,32 @@ class KeyedTable(Versioned[KeyedVersion]):
 
     def read(self, version: KeyedVersion | None = None, **audit_columns: DataType) -> DataFrame:
         """The rows of a version. ``audit_columns`` are those stored beside the table's own, such as ``written_in``."""
-        version = version or self.version()
-        rows = self._live(self._stored(version, **audit_columns), version)
+        rows = self._live(version or self.version(), **audit_columns)
         return rows if WRITTEN_IN in audit_columns else rows.drop(WRITTEN_IN)
 
     def read_changes(self, since: int, version: KeyedVersion | None = None) -> DataFrame:
         """The rows that were inserted or replaced after version ``since``; older folders are not opened."""
         version = version or self.version()
-        recent = [(number, folder) for number, folder in version.batches if number > since]
-        stored = self._stored(replace(version, batches=recent, snapshot=None if since else version.snapshot))
-        return self._live(stored.where(f"{WRITTEN_IN} > {since}"), version).drop(WRITTEN_IN)
+        recent = replace(
+            version,
+            snapshot=None if since else version.snapshot,
+            batches=[piece for piece in version.batches if piece.number > since],
+            superseded=[piece for piece in version.superseded if piece.number > since],
+        )
+        return self._live(recent).where(f"{WRITTEN_IN} > {since}").drop(WRITTEN_IN)
 
     def read_groups(self, groups: DataFrame, version: KeyedVersion) -> DataFrame:
-        """The rows that agree with a row of ``groups``, whose columns are key columns, the first among them."""
+        """The rows that agree with a row of ``groups``, whose columns are key columns. Only their dates are read."""
         wanted = Lookup(groups.distinct(), groups.columns)
-        nearby = self._in_range(*wanted.table.selectExpr(f"min({self.key[0]})", f"max({self.key[0]})").first())
-        return self._live(wanted.join(self._stored(version).where(nearby), "semi"), version).drop(WRITTEN_IN)
+        calendar = Calendar([name for name in self._calendar.columns if name in groups.columns])
+        [dates] = wanted.table.selectExpr(calendar.all_dates).first()
+        parts = {date[0] for date in dates} if self.key[0] in groups.columns else ALL_PARTS
+        found = wanted.join(self._stored(version, parts).where(calendar.on_dates(dates)), "semi")
+        return self._without(_within(version.superseded, parts), found).drop(WRITTEN_IN)
 
     def read_outcomes(self, merge: MergeReport) -> DataFrame:
         """All rows, with the ``outcome`` that the latest merge had for each."""
-        contested = self._losers(merge.losers, merge.losers_bytes).selectExpr(*self.key, "true AS contested")
+        contested = self._keys(merge.losers).selectExpr(*self.key, "true AS contested")
         outcome = f"""CASE
             WHEN {WRITTEN_IN} > {merge.version_before} THEN if(contested, '{UPDATED}', '{INSERTED}')
             ELSE if(contested, '{KEPT}', '{UNTOUCHED}')
@@ -113,6 +155,14 @@ class KeyedTable(Versioned[KeyedVersion]):
         rows = null_safe_join(self.read(written_in=INT), contested, self.key, "left")
         return rows.selectExpr("*", outcome).drop(WRITTEN_IN, "contested")
 
+    def footprint(self) -> Footprint:
+        """Measured on the stored files, of which only key columns are read."""
+        version = self.version()
+        per_file = self._stored(version).selectExpr("input_file_name() AS file").groupBy("file").count()
+        totals = per_file.selectExpr("count(*)", "coalesce(sum(count), 0)")
+        (files, stored_rows), live_rows = run_together(self.spark, totals.first, self._live(version).count)
+        return Footprint(files, stored_rows - live_rows)
+
     def merge(
         self, rows: DataFrame, order: Sequence[str], tiebreak: Sequence[str] = (), ties_replace: bool = False
     ) -> MergeReport:
@@ -123,104 +173,136 @@ class KeyedTable(Versioned[KeyedVersion]):
         """
         return self._apply(newest_per_key(rows, self.key, [*order, *tiebreak]), order, ties_replace, notes={})
 
-    def upsert(self, rows: DataFrame, **notes: object) -> MergeReport:
-        """Insert ``rows``, which have distinct keys, in place of any stored rows with those keys."""
-        return self._apply(rows, order=[], ties_replace=True, notes=notes)
+    def upsert(self, rows: DataFrame, removed: str | None = None, **notes: object) -> MergeReport:
+        """Insert ``rows``, which have distinct keys, in place of any stored rows with those keys.
+
+        A row that meets the condition ``removed`` only removes its key.
+        """
+        return self._apply(rows, order=[], ties_replace=True, notes=notes, removed=removed)
 
     def rebuild(self, rows: DataFrame, **notes: object) -> KeyedVersion:
         """Make ``rows``, which have distinct keys, the whole content. Further columns are kept as audit columns."""
         base = self.version()
-        stamped = rows.selectExpr("*", f"{base.number + 1} AS {WRITTEN_IN}")
-        return self._rewrite(stamped, replace(base, rebuilt_in=base.number + 1, notes=base.notes | notes))
+        number = base.number + 1
+        pieces, _ = self._write_pieces(rows.selectExpr("*", f"{number} AS {WRITTEN_IN}"), number)
+        emptied = KeyedVersion(number, base.key, base.schema, rebuilt_in=number, notes=base.notes | notes)
+        return self._commit(replace(emptied, batches=pieces))
 
-    def compact(self) -> KeyedVersion:
-        """Rewrite the current rows in key order, without the superseded ones."""
-        base = self.version()
-        rows = self.read(base, written_in=INT)
-        return self._rewrite(rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key), base)
-
-    def _rewrite(self, rows: DataFrame, base: KeyedVersion) -> KeyedVersion:
-        number, folder = base.number + 1, self._new_folder()
-        self._write_folder(rows, folder)
-        return self._commit(
-            replace(base, number=number, snapshot=None, batches=[(number, folder)], superseded=(), superseded_bytes=0)
-        )
+    def compact(self, min_superseded_bytes: int = 0, rows_per_file: int = 5_000_000) -> None:
+        """Rewrite in key order, and without superseded rows, the parts that merges have added to.
 
-    def _apply(self, rows: DataFrame, order: Sequence[str], ties_replace: bool, notes: dict) -> MergeReport:
+        Each part is committed on its own, so a failed run keeps its progress. ``min_superseded_bytes`` leaves out
+        the parts whose list of superseded keys is still shorter than that.
+        """
+        base, committing = self.version(), threading.Lock()
+
+        def rewrite(part: int) -> None:
+            stored = self._stored(base, [part])
+            rows = self._without(_within(base.superseded, [part]), stored)
+            files = math.ceil(stored.count() / rows_per_file)
+            pieces, _ = self._write_pieces(rows.repartitionByRange(files, *self.key), base.number)
+            with committing:
+                self._commit(_with_part_rewritten(self.version(), base, part, pieces))
+
+        list_bytes = _bytes_by_part(base.superseded)
+        changed = sorted({piece.part for piece in base.batches if not piece.is_compact})
+        due = (part for part in changed if list_bytes[part] >= min_superseded_bytes)
+        run_together(self.spark, *(partial(rewrite, part) for part in due))
+
+    def _apply(
+        self, rows: DataFrame, order: Sequence[str], ties_replace: bool, notes: dict, removed: str | None = None
+    ) -> MergeReport:
         base = self.version()
-        number, folder, columns = base.number + 1, self._new_folder(), StructType.fromJson(base.schema)
-        batch = self._write_folder(
+        number, columns = base.number + 1, StructType.fromJson(base.schema)
+        pieces, batch = self._write_pieces(
             rows.selectExpr(*columns.names, f"{number} AS {WRITTEN_IN}"),
-            folder,
+            number,
             keys="count(*)",
             key_bytes=total_bytes(columns[name] for name in (*self.key, *order)),
-            low=f"min({self.key[0]})",
-            high=f"max({self.key[0]})",
         )
-        report = MergeReport(inserted=batch["keys"], version_before=base.number)
-        if batch["keys"] and (base.snapshot or base.batches):
-            offered = sized(self._read_folders(columns, folder), batch["key_bytes"])
-            stored = self._stored(base).where(self._in_range(batch["low"], batch["high"]))
-            report = self._record_losers(self._contests(offered, stored, order, base), ties_replace, report)
-        if report.inserted or report.updated or notes:
-            merged = replace(
-                base,
-                number=number,
-                batches=[*base.batches, (number, folder)],
-                superseded=[*base.superseded, *report.losers],
-                superseded_bytes=base.superseded_bytes + report.losers_bytes,
-                notes=base.notes | notes,
+        report, parts = MergeReport(batch["keys"], version_before=base.number), [piece.part for piece in pieces]
+        if pieces and (removed or base.snapshot or _within(base.batches, parts)):
+            offered = self._read_pieces(columns, pieces)
+            stored = self._stored(base, parts).where(self._calendar.on_dates(batch["dates"]))
+            contests = self._contests(sized(offered, batch["key_bytes"]), stored, order, ties_replace)
+            losers = self._without(_within(base.superseded, parts), contests).selectExpr(
+                *self.key, f"if(offer_wins, {WRITTEN_IN}, {number}) AS {WRITTEN_IN}", "offer_wins"
             )
-            if len(self._commit(merged).batches) > BATCHES_PER_COMPACTION.value(self.spark):
-                self.compact()
+            if removed:
+                losers = losers.union(offered.where(removed).selectExpr(*self.key, str(number), "boolean(NULL)"))
+            report = self._record_losers(losers, parts, report)
+        if report.inserted or report.updated or notes:
+            batches, superseded = [*base.batches, *pieces], [*base.superseded, *report.losers]
+            merged = replace(base, number=number, batches=batches, superseded=superseded, notes=base.notes | notes)
+            self._commit(replace(merged, rebuilt_in=number) if removed else merged)
         return report
 
-    def _contests(self, offered: DataFrame, stored: DataFrame, order: Sequence[str], base: KeyedVersion) -> DataFrame:
-        """The keys that are on both sides, with each side's rank. No other column is read."""
+    def _contests(self, offered: DataFrame, stored: DataFrame, order: Sequence[str], ties_replace: bool) -> DataFrame:
+        """The keys that are on both sides, and whether the ``offer_wins``. No other columns than these are read."""
         rank = f"struct({listed(['0', *order])})"
         offered = offered.selectExpr(*self.key, f"{rank} AS offered")
         stored = stored.selectExpr(*self.key, f"{rank} AS stored", WRITTEN_IN)
-        return self._live(null_safe_join(offered, stored, self.key), base)
-
-    def _record_losers(self, contests: DataFrame, ties_replace: bool, report: MergeReport) -> MergeReport:
-        number, folder = report.version_before + 1, self._new_folder()
         offer_wins = "offered >= stored" if ties_replace else "offered > stored"
-        counts = self._write_folder(
-            contests.selectExpr(*self.key, f"if({offer_wins}, {WRITTEN_IN}, {number}) AS {WRITTEN_IN}"),
-            folder,
-            updated=f"count_if({WRITTEN_IN} < {number})",
-            kept=f"count_if({WRITTEN_IN} = {number})",
-            losers_bytes=total_bytes(self._identity()),
+        return null_safe_join(offered, stored, self.key).selectExpr("*", f"{offer_wins} AS offer_wins")
+
+    def _record_losers(self, losers: DataFrame, parts: Sequence[int], report: MergeReport) -> MergeReport:
+        sizes = (f"sum(if({self._calendar.part} = {part}, {row_bytes(self._identity())}, 0))" for part in parts)
+        pieces, counts = self._write_pieces(
+            losers,
+            report.version_before + 1,
+            updated="count_if(offer_wins)",
+            kept="count_if(NOT offer_wins)",
+            sizes=f"array({listed(sizes)})",
         )
-        return replace(report, inserted=report.inserted - counts["updated"] - counts["kept"], losers=[folder], **counts)
-
-    def _stored(self, version: KeyedVersion, **audit_columns: DataType) -> DataFrame:
-        """All rows in a version's folders, superseded or not."""
+        updated, kept, size_of = counts["updated"], counts["kept"], dict(zip(parts, counts["sizes"]))
+        measured = [piece._replace(size=size_of[piece.part]) for piece in pieces]
+        return replace(report, inserted=report.inserted - updated - kept, updated=updated, kept=kept, losers=measured)
+
+    def _write_pieces(self, rows: DataFrame, number: int, /, **figures: str) -> tuple[list[Piece], dict]:
+        """Write one folder per part, sorted by key; return them, and the figures with the rows' ``dates``."""
+        folder = self._new_folder()
+        placed = rows.selectExpr("*", f"{self._calendar.part} AS {_PART}").sortWithinPartitions(_PART, *self.key)
+        measured = self._write_folder(placed, folder, _PART, dates=self._calendar.all_dates, **figures)
+        parts = sorted({date[0] for date in measured["dates"]})
+        return [Piece(number, part, f"{folder}/{_PART}={part}") for part in parts], measured
+
+    def _stored(
+        self, version: KeyedVersion, parts: Collection[int] = ALL_PARTS, **audit_columns: DataType
+    ) -> DataFrame:
+        """All rows of these parts, superseded or not."""
         columns = schema_of(StructType.fromJson(version.schema), **audit_columns | {WRITTEN_IN: INT})
-        rows = self._read_folders(columns, *(folder for _, folder in version.batches))
+        rows = self._read_pieces(columns, _within(version.batches, parts))
         if version.snapshot is None:
             return rows
         snapshot = self.spark.read.schema(columns).parquet(version.snapshot).withColumn(WRITTEN_IN, F.lit(1))
+        if (unfolded := set(parts) - set(version.folded)) != ALL_PARTS:
+            snapshot = snapshot.where(self._calendar.in_parts(unfolded))
         return snapshot.unionByName(rows) if version.batches else snapshot
 
-    def _live(self, stored: DataFrame, version: KeyedVersion) -> DataFrame:
-        if not version.superseded_bytes:
-            return stored
-        superseded = self._losers(version.superseded, version.superseded_bytes)
-        return null_safe_join(stored, superseded, superseded.columns, "anti")
+    def _live(self, version: KeyedVersion, **audit_columns: DataType) -> DataFrame:
+        """The rows that readers see. The shortest lists are broadcast together; only the other parts are shuffled."""
+
+        def read(parts: Collection[int]) -> DataFrame:
+            return self._without(_within(version.superseded, parts), self._stored(version, parts, **audit_columns))
+
+        by_size = _bytes_by_part(version.superseded).most_common()[::-1]
+        totals, limit = accumulate(size for _, size in by_size), BROADCAST_BYTES.value(self.spark)
+        heavy = {part for (part, _), total in zip(by_size, totals) if total > limit}
+        return read(ALL_PARTS - heavy).unionByName(read(heavy)) if heavy else read(ALL_PARTS)
+
+    def _without(self, superseded: Sequence[Piece], rows: DataFrame) -> DataFrame:
+        return null_safe_join(rows, self._keys(superseded), self._identity().names, "anti") if superseded else rows
 
-    def _losers(self, folders: Sequence[str], measured_bytes: int) -> DataFrame:
-        return sized(self._read_folders(self._identity(), *folders), measured_bytes)
+    def _keys(self, lists: Sequence[Piece]) -> DataFrame:
+        return sized(self._read_pieces(self._identity(), lists), sum(piece.size for piece in lists))
+
+    def _read_pieces(self, columns: StructType, pieces: Iterable[Piece]) -> DataFrame:
+        return self._read_folders(columns, *(piece.folder for piece in pieces))
 
     def _identity(self) -> StructType:
         """The columns that tell one stored row from all others."""
         return schema_of((self._declared[name] for name in self.key), **{WRITTEN_IN: INT})
 
-    def _in_range(self, low: object, high: object) -> Column:
-        """A filter on the first key column that reaches the Parquet reader."""
-        leading = F.col(self.key[0])
-        return leading.isNull() | leading.between(low, high)
-
 
 def stored_key(spark: SparkSession, path: str) -> list[str] | None:
     """The key of the keyed table at ``path``, if there is one."""
@@ -236,10 +318,34 @@ def refresh_aggregate(target: KeyedTable, source: KeyedTable, aggregate: Callabl
     if source.key[0] not in target.key or not set(target.key) <= set(source.key):
         raise ValueError(f"the groups must be made of the key columns {source.key}, the first among them")
     current, reflected = source.version(), target.version().notes.get("source_version", 0)
-    if reflected == current.number:
+    if reflected >= current.changed_in:
         return
     if not reflected or reflected < current.rebuilt_in:
         target.rebuild(aggregate(source.read(current)), source_version=current.number)
         return
     changed = source.read_changes(reflected, current).select(*target.key)
     target.upsert(aggregate(source.read_groups(changed, current)), source_version=current.number)
+
+
+def _within(pieces: Iterable[Piece], parts: Collection[int]) -> list[Piece]:
+    return [piece for piece in pieces if piece.part in parts]
+
+
+def _bytes_by_part(lists: Iterable[Piece]) -> Counter[int]:
+    return sum((Counter({piece.part: piece.size}) for piece in lists), Counter())
+
+
+def _with_part_rewritten(current: KeyedVersion, read: KeyedVersion, part: int, pieces: Sequence[Piece]) -> KeyedVersion:
+    """The next version, with ``pieces`` in the place of what the version that was ``read`` held of a part."""
+    if current.rebuilt_in > read.number:
+        raise RuntimeError("the table was rebuilt during its compaction")
+    replaced = set(_within([*read.batches, *read.superseded], [part]))
+    compacted = [piece._replace(is_compact=True) for piece in pieces]
+    return replace(
+        current,
+        number=current.number + 1,
+        compactions=list(range(current.changed_in + 1, current.number + 2)),
+        folded=sorted({*current.folded, part}),
+        batches=[piece for piece in current.batches if piece not in replaced] + compacted,
+        superseded=[piece for piece in current.superseded if piece not in replaced],
+    )

@@ -7,7 +7,7 @@ keeps reading the version it started with.
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial
@@ -56,13 +56,13 @@ class Versioned(Generic[State]):
     def _read_folders(self, schema: StructType, *folders: str) -> DataFrame:
         return read_parquet(self.spark, schema, *((self._root / folder).path for folder in folders))
 
-    def _write_folder(self, rows: DataFrame, folder: str, /, **figures: str) -> dict:
+    def _write_folder(self, rows: DataFrame, folder: str, /, *divided_by: str, **figures: str) -> dict:
         """Write Parquet, and return the named aggregates over the rows from the same pass."""
         path, observation = (self._root / folder).path, Observation()
         if not figures:
-            rows.write.parquet(path)
+            rows.write.parquet(path, partitionBy=list(divided_by))
             return {}
-        rows.observe(observation, *named(**figures)).write.parquet(path)
+        rows.observe(observation, *named(**figures)).write.parquet(path, partitionBy=list(divided_by))
         return observation.get
 
 
@@ -105,13 +105,16 @@ class TableSet(Versioned[Version]):
         super().__init__(spark, path, Version)
 
     @contextmanager
-    def release(self, **notes: object) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
-        """Give a function that writes one table and reads it back; publish them all if the block succeeds."""
+    def release(self, **notes: object) -> Iterator[Callable[..., DataFrame]]:
+        """Give a function that writes one table and reads it back; publish them all if the block succeeds.
+
+        Columns that it is told to keep ``unlisted`` are read back for the writer, but are no part of the table.
+        """
         number, folder, schemas = self.version().number + 1, self._new_folder(), {}
 
-        def write(name: str, rows: DataFrame) -> DataFrame:
+        def write(name: str, rows: DataFrame, unlisted: Sequence[str] = ()) -> DataFrame:
             self._write_folder(rows, f"{folder}/{name}")
-            schemas[name] = rows.schema.jsonValue()
+            schemas[name] = rows.drop(*unlisted).schema.jsonValue()
             return self._read_folders(rows.schema, f"{folder}/{name}")
 
         yield write

@@ -29,6 +29,24 @@ def plan_of(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+class CountedReads:
+    """The ``rows`` of a DataFrame, and how many of them all jobs together have read so far."""
+
+    def __init__(self, frame: DataFrame):
+        self._counter = counter = frame.sparkSession.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                counter.add(len(batch))
+                yield batch
+
+        self.rows = frame.mapInArrow(count, frame.schema)
+
+    @property
+    def rows_read(self) -> int:
+        return self._counter.value
+
+
 def in_order(rows) -> list[tuple]:
     """Rows sorted with nulls first. Floats decide last, since they may differ in their last digits."""
 

@@ -1,7 +1,9 @@
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from skystrata.plans import bronze
+from skystrata.plans import bronze, drills
 from skystrata.plans.drills import crash
 from skystrata.runtime.parquet import stream_parquet
 from skystrata.runtime.settings import BATCH_BYTES_PER_CORE
@@ -47,7 +49,8 @@ def test_resuming_keeps_its_starting_positions_when_stopped_midway(spark, tmp_pa
     table.start_from(add_file(tmp_path / "existing", [bronze_row(5)], BRONZE_SCHEMA))
 
     def resume():
-        bronze.resume(stream_parquet(spark, str(tmp_path / "hub"), MESSAGE_SCHEMA), table, str(tmp_path / "progress"))
+        open_stream = partial(stream_parquet, spark, str(tmp_path / "hub"), MESSAGE_SCHEMA)
+        bronze.resume(open_stream, table, str(tmp_path / "progress"))
 
     with pytest.raises(FileNotFoundError):
         resume()
@@ -65,6 +68,14 @@ def test_resuming_keeps_its_starting_positions_when_stopped_midway(spark, tmp_pa
     assert rows_of(table.read_with_origin(), "eh_offset", "appended") == [(1, True), (5, False), (7, True), (9, True)]
 
 
+def test_the_outage_drill_notices_if_its_fault_does_not_bite(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(drills, "crash", lambda: None)
+    existing = add_file(tmp_path / "existing", [bronze_row(5)], BRONZE_SCHEMA)
+    open_stream = partial(stream_parquet, spark, add_file(tmp_path / "hub", [message(6)]), MESSAGE_SCHEMA)
+    with pytest.raises(drills.DrillError, match="Bronze changed"):
+        drills.source_outage(spark, existing, open_stream, str(tmp_path / "drill"))
+
+
 def test_routing_recovers_when_only_one_of_the_two_tables_was_written(spark, tmp_path):
     rows = [bronze_row(0), bronze_row(1, ORIGIN=""), bronze_row(2, MONTH=None, DEST=None)]
     source = add_file(tmp_path / "raw", rows, BRONZE_SCHEMA)

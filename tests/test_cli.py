@@ -9,6 +9,7 @@ from skystrata.cli import main
 from skystrata.plans.gold import route_mart
 from skystrata.schema import SILVER_SCHEMA
 from skystrata.sources.hub import FolderHub
+from skystrata.tables.versioned import VersionedTable
 from tests.builders import ABSENT, add_file, event, flight, message, messages_of
 from tests.comparing import rows_of
 
@@ -62,6 +63,12 @@ def test_from_an_export_to_reports_and_checks(console):
     assert console.ask("SELECT count(*) AS flights FROM fact_flights") == [(3,)]
     console.run("health {root}", status=1)
 
+    console.run("adopt-expectation short_delay 'dep_delay_new < \"25\"' {root}")
+    console.run(f"load {{root}} {{hub}} --exports {export}")
+    trace = VersionedTable(console.spark, f"{console.root}/trace").read()
+    assert rows_of(trace, "row_num", "fate") == [(2, "updated"), (3, "updated"), (4, "quarantined")]
+    assert console.ask("SELECT flight_num FROM fact_flights") == [(1,), (2,)]
+
 
 def test_a_changed_mapping_lasts_through_later_refreshes_and_replays(console):
     def drifted(offset):
@@ -73,8 +80,10 @@ def test_a_changed_mapping_lasts_through_later_refreshes_and_replays(console):
     console.run("gate {root}", status=1)
     assert console.ask("SELECT * FROM silver") == []
 
-    console.run("remap {root} --rename DEP_DELAY_NEW DELAY --spelling CANCELLED false 0")
-    console.run("gate {root} --since 2025-11-01")
+    console.run("replay {root} --rename DEP_DELAY_NEW DELAY", status=1)
+    console.run("remap {root} --spelling CANCELLED false 0 --since 2025-11-01")
+    console.run("replay {root}")
+    console.run("gate {root}")
     console.run("adopt-field YEAR flight_year int {root}")
     console.deliver(drifted(2))
     console.run("refresh {root} {hub}")

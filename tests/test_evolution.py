@@ -3,9 +3,11 @@ from dataclasses import replace
 import pytest
 
 from skystrata.plans import evolution
+from skystrata.plans.gate import DriftGate
 from skystrata.plans.silver import SilverTable
 from skystrata.reports.star import FACT
 from skystrata.schema import INT, SOURCE_FIELDS, TEXT, Field
+from skystrata.tables.keyed import MergeReport
 from skystrata.tables.versioned import TableSet
 from tests.builders import ABSENT, message, messages_of
 from tests.comparing import rows_of
@@ -28,21 +30,36 @@ def on_day(day, **members):
     return message(day, minute=day * 24 * 60, OP_CARRIER_FL_NUM=str(day), **members)
 
 
-def test_breaking_drift_is_held_back_until_the_mapping_is_fixed(spark, tmp_path, silver):
-    records = TableSet(spark, str(tmp_path / "drift"))
-    messages = messages_of(spark, on_day(0), on_day(1, YEAR=2025), on_day(2, **RENAMED), on_day(3))
+def test_breaking_drift_is_held_back_until_the_mapping_is_fixed(spark, tmp_path, silver, gold):
+    gate = DriftGate(silver, str(tmp_path / "drift"))
+    gate.admit(messages_of(spark, on_day(0), on_day(1, YEAR=2025), on_day(2, **RENAMED)), "first")
+    for _ in range(2):
+        DriftGate(silver, gate.records.path).admit(messages_of(spark, on_day(3)), "second")
 
-    verdicts = evolution.gate(messages, silver, records).orderBy("enqueue_date").collect()
+    verdicts = gate.records.table("verdicts").orderBy("enqueue_date").collect()
     assert [row.verdict for row in verdicts] == ["none", "additive", "breaking", "none"]
-    assert [row.propagated for row in verdicts] == [True, True, False, False]
-    alerts = rows_of(records.table("alerts"), "new_fields", "missing_fields")
+    assert [(row.messages, row.propagated) for row in verdicts] == [(1, True), (1, True), (1, False), (1, False)]
+    alerts = rows_of(gate.records.table("alerts"), "new_fields", "missing_fields")
     assert alerts == [("DELAY", "DEP_DELAY_NEW"), ("YEAR", "")]
     assert rows_of(silver.read(), "flight_num") == [(0,), (1,)]
-
-    silver.set_fields(evolution.remap(silver.fields, {"DEP_DELAY_NEW": "DELAY"}, {}))
-    evolution.gate(records.table("held_messages"), silver, records)
-    assert rows_of(silver.read(), "flight_num", "dep_delay_minutes") == [(0, 0), (1, 0), (2, 30), (3, 0)]
-    assert records.table("held_messages").isEmpty()
+    assert rows_of(gate.held_messages(), "eh_offset") == [(2,), (3,)]
+
+    assert gate.replay({"DEP_DELAY_NEW": "DELAY"}, {}, gold) == MergeReport(inserted=2)
+    assert rows_of(gold.table(FACT), "flight_num", "dep_delay_minutes") == [(0, 0), (1, 0), (2, 30), (3, 0)]
+    assert rows_of(gate.records.table("alerts"), "new_fields", "missing_fields") == alerts
+    assert gate.held_messages().isEmpty()
+
+
+def test_a_replay_stops_at_a_day_that_is_still_breaking(spark, tmp_path, silver, gold):
+    gate = DriftGate(silver, str(tmp_path / "drift"))
+    gate.admit(messages_of(spark, on_day(0, **RENAMED), on_day(1, DISTANCE="308 mi"), on_day(2)))
+    gate.replay({"DEP_DELAY_NEW": "DELAY"}, {}, gold)
+    replays = rows_of(gate.records.table("replays"), "enqueue_date", "released")
+    assert [(day.day, released) for day, released in replays] == [(1, True), (2, False), (3, False)]
+    assert rows_of(gate.held_messages(), "eh_offset") == [(1,), (2,)]
+    versions = silver.version(), gold.version()
+    assert gate.replay({"DEP_DELAY_NEW": "DELAY"}, {}, gold) == MergeReport()
+    assert (silver.version(), gold.version()) == versions
 
 
 @pytest.mark.parametrize(("fill_stored", "stored_year"), [(False, None), (True, 2024)])

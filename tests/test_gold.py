@@ -1,13 +1,15 @@
 import pytest
 
+from skystrata.operators.layout import file_ranges
 from skystrata.plans import gold
 from skystrata.plans.silver import SilverTable
 from skystrata.reports.pack import REPORT_PACK
-from skystrata.reports.star import dim_airport, dim_date, fact_flights
+from skystrata.reports.star import FACT, dim_airport, dim_date, fact_flights
+from skystrata.schema import FACT_COLUMNS
 from skystrata.sources.datasets import SILVER_FLIGHTS
 from skystrata.tables.versioned import TableSet
 from tests.builders import flight, flights_of, lineage
-from tests.comparing import rows_of
+from tests.comparing import CountedReads, rows_of
 
 
 def test_an_airport_takes_its_newest_id_and_name_from_either_end(spark):
@@ -58,6 +60,27 @@ def test_nothing_of_an_earlier_star_survives_and_the_tables_have_names(spark, tm
     assert rows_of(spark.sql(joined)) == [(1, "Friday", 20), (2, "Friday", 20)]
 
 
+def test_a_refresh_reads_silver_once_and_keeps_the_clustering(spark, tmp_path):
+    silver, star = SilverTable(spark, str(tmp_path / "silver")), TableSet(spark, str(tmp_path / "gold"))
+    silver.rebuild(flights_of(spark, *(flight(number, month_num=1 + number % 4) for number in range(200))))
+    counted = CountedReads(silver.read())
+    silver.read = lambda _version: counted.rows
+    gold.refresh_star(silver, star)
+    gold.cluster_fact(star.table(FACT), star, ["month_num"], 4)
+    gold.refresh_star(silver, star)
+
+    assert counted.rows_read == 2 * 200
+    assert star.table(FACT).columns == list(FACT_COLUMNS)
+    ranges = file_ranges(star.table(FACT), ["month_num"])
+    assert rows_of(ranges, "min_month_num", "max_month_num") == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
+def test_the_report_pack_reads_the_fact_four_times(spark, tmp_path):
+    counted = CountedReads(fact_flights(flights_of(spark, *map(flight, range(50)))))
+    gold.publish_reports(counted.rows, TableSet(spark, str(tmp_path)))
+    assert counted.rows_read == 4 * 50
+
+
 def test_empty_reports_are_stored_too(spark, tmp_path):
     stored = TableSet(spark, str(tmp_path))
     summary = gold.publish_reports(fact_flights(flights_of(spark, flight())), stored)

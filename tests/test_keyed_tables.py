@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skystrata.plans.drills import InducedFailure, crash
-from skystrata.runtime.settings import BATCHES_PER_COMPACTION, BROADCAST_BYTES
+from skystrata.runtime.settings import BROADCAST_BYTES
 from skystrata.schema import BIGINT, INT, TEXT, schema_of
 from skystrata.tables.keyed import KeyedTable, MergeReport, refresh_aggregate
 from tests.builders import add_file, frame
@@ -27,10 +27,9 @@ def merge(table, *rows, **options):
 @pytest.mark.parametrize("broadcast_bytes", [0, 1_000_000])
 def test_any_series_of_merges_and_compactions_behaves_like_a_dictionary(configure, table, broadcast_bytes):
     configure(BROADCAST_BYTES, broadcast_bytes)
-    configure(BATCHES_PER_COMPACTION, 3)
     rng, expected = random.Random(1), {}
     for batch_no in range(6):
-        days = [None, batch_no, batch_no + 1, 0]
+        days = [None, batch_no, batch_no + 1, 0, 1000]
         rows = [(rng.choice(days), rng.choice(["a", "A", "", None]), rng.randrange(6), batch_no) for _ in range(15)]
         outcomes = dict.fromkeys(expected, "untouched")
         for key, row in {row[:2]: row for row in sorted(rows, key=lambda row: row[2])}.items():
@@ -41,7 +40,10 @@ def test_any_series_of_merges_and_compactions_behaves_like_a_dictionary(configur
         report, counts = merge(table, *rows), Counter(outcomes.values())
         assert report == MergeReport(counts["inserted"], counts["updated"], counts["kept"])
         assert rows_of(table.read_outcomes(report)) == in_order((*row, outcomes[key]) for key, row in expected.items())
-    assert len(table.version().batches) <= 3
+        if batch_no % 3 == 2:
+            table.compact()
+            assert not table.version().superseded
+    assert rows_of(table.read()) == in_order(expected.values())
 
 
 def test_a_replayed_batch_commits_nothing(table):
@@ -62,12 +64,57 @@ def test_a_merge_writes_its_batch_and_not_the_table(spark, tmp_path, table):
     table.start_from(add_file(tmp_path / "snapshot", [(day, "a", 1, 0) for day in range(1000)], COLUMNS))
     merge(table, (3, "a", 2, 7), (2000, "a", 1, 7))
     version = table.version()
-    assert spark.read.parquet(*(f"{table.path}/{folder}" for _, folder in version.batches)).count() == 2
-    assert spark.read.parquet(*(f"{table.path}/{folder}" for folder in version.superseded)).count() == 1
+    assert spark.read.parquet(*(f"{table.path}/{piece.folder}" for piece in version.batches)).count() == 2
+    assert spark.read.parquet(*(f"{table.path}/{piece.folder}" for piece in version.superseded)).count() == 1
     assert rows_of(table.read().selectExpr("count(*)", "sum(value)")) == [(1001, 14)]
     assert "hashpartitioning" not in plan_of(table.read())
 
 
+def test_a_merge_opens_no_file_of_the_parts_between_its_own(tmp_path, table):
+    merge(table, *((day, "a", 1, 0) for day in range(1, 11)))
+    for file in tmp_path.glob("table/*/*=[2-9]/*.parquet"):
+        file.write_bytes(b"deliberately corrupted for the test")
+    assert merge(table, (1, "a", 2, 7), (10, "a", 0, 7), (10, "b", 1, 7)) == MergeReport(1, 1, 1)
+
+
+def test_a_long_list_of_superseded_keys_shuffles_only_its_own_part(configure, table):
+    configure(BROADCAST_BYTES, 1000)
+    for stamp in (1, 2):
+        merge(table, (1, "a", stamp, 0), (2, "a", stamp, 0), *((3, str(code), stamp, 0) for code in range(100)))
+    assert rows_of(table.read().groupBy("stamp").count()) == [(2, 102)]
+    broadcast_branch, shuffled_branch = plan_of(table.read()).split(") BroadcastHashJoin")
+    assert "hashpartitioning" not in broadcast_branch and "=3" not in broadcast_branch.replace("plan_id=3", "")
+    assert "hashpartitioning" in shuffled_branch and "table_part=1" not in shuffled_branch
+
+
+def test_compaction_commits_part_by_part_and_rewrites_nothing_twice(tmp_path, table):
+    table.start_from(add_file(tmp_path / "snapshot", [(day, "a", 1, 0) for day in (1, 2, 3)], COLUMNS))
+    merge(table, (1, "a", 2, 7), (2, "a", 2, 7))
+    merge(table, (1, "b", 1, 7), (2, "a", 0, 9))
+    expected, attempts = rows_of(table.read()), iter([lambda: None, crash])
+    assert table.footprint() == (5, 3)
+
+    table.before_commit = lambda: next(attempts)()
+    with pytest.raises(InducedFailure):
+        table.compact()
+    assert len(table.version().folded) == 1 and rows_of(table.read()) == expected
+    table.before_commit = lambda: None
+    table.compact()
+    compacted = table.version()
+    assert table.footprint() == (3, 0) and rows_of(table.read()) == expected
+    table.compact()
+    assert merge(table, (1, "a", 2, 7)) == MergeReport(kept=1)
+    assert table.version() == compacted and compacted.changed_in == 3
+
+
+def test_an_upsert_can_remove_keys_in_the_same_commit(spark, table):
+    merge(table, (1, "a", 5, 10), (1, "b", 5, 10), (2, "a", 5, 10))
+    rows = [(1, "a", 1, 20), (1, "b", None, None), (3, "never stored", None, None)]
+    table.upsert(frame(spark, rows, COLUMNS), removed="stamp IS NULL")
+    assert rows_of(table.read()) == [(1, "a", 1, 20), (2, "a", 5, 10)]
+    assert merge(table, (1, "b", 0, 30)) == MergeReport(inserted=1)
+
+
 def test_a_failed_merge_changes_nothing(table):
     merge(table, (1, "a", 1, 10))
     table.before_commit = crash

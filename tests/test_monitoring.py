@@ -2,10 +2,22 @@
 
 from datetime import date
 
-from skystrata.monitoring import capacity, completeness, drift, duplicates, health, runs
+from skystrata.monitoring import capacity, completeness, drift, duplicates, health, plausibility, quality, runs
 from skystrata.schema import EXPORT_LINE_SCHEMA, TASK_RUN_SCHEMA, TASKS
 from skystrata.tables.versioned import VersionedTable
-from tests.builders import ABSENT, at, bronze_of, bronze_row, export_lines, frame, lineage, message, messages_of
+from tests.builders import (
+    ABSENT,
+    at,
+    bronze_of,
+    bronze_row,
+    export_lines,
+    flight,
+    flights_of,
+    frame,
+    lineage,
+    message,
+    messages_of,
+)
 from tests.comparing import rows_of
 
 DAY = 24 * 60
@@ -90,3 +102,76 @@ def test_capacity_follows_the_busiest_second(spark):
     burst = [message(offset, minute=0.001 * offset) for offset in range(5)]
     peaks = capacity.hub_capacity_peaks(messages_of(spark, *burst, *burst, message(9)), unit_messages=2)
     assert rows_of(peaks, "messages", "peak_messages_per_second", "capacity_units") == [(6, 5, 3)]
+
+
+def test_each_kind_of_late_data_moves_only_its_own_figure(spark):
+    stored = [flight(month_num=month, dep_delay_minutes=10, **lineage(5)) for month in (1, 2, 3, 4)]
+    correction = bronze_row(500, MONTH=1, DEP_DELAY_NEW=30)
+    first_report = bronze_row(501, MONTH=2, OP_CARRIER_FL_NUM=2, DEP_DELAY_NEW=20)
+    older_version = bronze_row(1, MONTH=3, DEP_DELAY_NEW=99) | {"ingest_ts": at(600)}
+    captured_too_late = bronze_row(399, MONTH=5)
+    events = bronze_of(spark, correction, first_report, older_version, captured_too_late)
+    silver = flights_of(spark, *stored, flight(month_num=5, **lineage(399)))
+    assert rows_of(completeness.late_data_restatement(events, silver, at(400)).drop("carrier_code")) == [
+        (1, 1, 1, 1, 10, 30),
+        (2, 1, 2, 0, 10, 15),
+        (3, 1, 1, 0, 10, 10),
+        (4, 1, 1, 0, 10, 10),
+        (5, 0, 1, 0, None, 0),
+    ]
+
+
+def test_each_impossible_value_fails_exactly_its_own_rule(spark):
+    faults = {
+        "real_date": {"day_of_month": 32},
+        "weekday_matches_date": {"day_of_week": 9},
+        "well_formed_airports": {"origin_code": "aaa "},
+        "flown_or_cancelled": {"cancelled": None},
+        "delay_known_if_flown": {"dep_delay_minutes": None},
+        "no_delay_if_cancelled": {"cancelled": 1},
+        "delay_within_a_day": {"dep_delay_minutes": 1440},
+        "causes_add_up": {"arr_delay_minutes": 20, "nas_delay_minutes": 19},
+    }
+    rows = [flight(**fault) for times, fault in enumerate(faults.values(), 1) for _ in range(times)]
+    audit = quality.silver_value_audit(flights_of(spark, flight(), *rows), 2025)
+    assert dict(rows_of(audit, "rule_name", "failed")) == {rule: times for times, rule in enumerate(faults, 1)}
+
+
+def test_retention_risk_goes_by_the_first_capture(spark):
+    hours_waited = [(0, 12), (0, 99), (1, 13), (2, 24), (3, 25)]
+    rows = (bronze_row(offset, minute=0) | {"ingest_ts": at(60 * hours)} for offset, hours in hours_waited)
+    assert rows_of(capacity.hub_retention_risk(bronze_of(spark, *rows))) == [(date(2025, 11, 1), 4, 25 * 3600, 2, 1)]
+
+
+def test_task_time_is_split_into_failed_idle_and_useful(spark):
+    useful, idle = ([(run, task, 60 * run + step, "SUCCESS") for step, task in enumerate(TASKS)] for run in (1, 2))
+    log = log_of(spark, *useful, *idle, (3, TASKS[0], 180, "FAILED"), (3, TASKS[1], 181, "SKIPPED"))
+    costs = capacity.workflow_compute_costs(log, bronze_of(spark, bronze_row(0, minute=0.5), bronze_row(1, minute=0.5)))
+    assert rows_of(costs) == [(date(2025, 11, 1), 7, 420, 60, 180, 2, 210_000)]
+
+
+def test_a_message_reaches_gold_with_the_first_refresh_after_the_first_merge_since_its_capture(spark):
+    merges = [(1, TASKS[1], 59, "SUCCESS"), (2, TASKS[1], 70, "FAILED"), (3, TASKS[1], 80, "SUCCESS")]
+    refreshes = [(1, TASKS[2], 65, "SUCCESS"), (3, TASKS[2], 80.5, "SUCCESS"), (4, TASKS[2], 99, "SUCCESS")]
+    events = bronze_of(spark, bronze_row(0), bronze_row(10), bronze_row(11, DEST=None), bronze_row(30))
+    latency = runs.event_to_gold_latency(log_of(spark, *merges, *refreshes), events)
+    assert rows_of(latency) == [(date(2025, 11, 1), 3, 1, 95 * 60, 100 * 60)]
+
+
+def test_growth_is_judged_against_the_median_of_earlier_days(spark):
+    volumes = [4, 6, 2, 11]
+    log = log_of(spark, *((day, TASKS[step], day * DAY + 61 + step, "SUCCESS") for day in range(4) for step in (0, 1)))
+    rows = [
+        bronze_row(0, minute=day * DAY, DAY_OF_MONTH=day, OP_CARRIER_FL_NUM=number // 2)
+        for day, volume in enumerate(volumes)
+        for number in range(volume)
+    ]
+    report = plausibility.counts_after_runs(log, bronze_of(spark, *rows), flights_of(spark, flight())).cache()
+    assert rows_of(report.where("layer_name = 'bronze'"), "row_count", "rows_added", "usual_added", "verdict") == [
+        (4, 4, None, "no_history"),
+        (10, 6, 4, "plausible"),
+        (12, 2, 5, "too_few"),
+        (23, 11, 4, "too_many"),
+    ]
+    assert rows_of(report.where("layer_name = 'silver'"), "row_count") == [(3,), (6,), (7,), (13,)]
+    assert rows_of(report.where("layer_name = 'gold'"), "verdict") == [("empty",)] * 4

@@ -6,7 +6,7 @@ import random
 import pytest
 
 from skystrata.plans.publish import REJECT_SCHEMA, Exports, PublishReport, publish
-from skystrata.sources.exports import read_export_lines
+from skystrata.sources.exports import CRLF, read_export_lines, write_export_files
 from skystrata.sources.hub import FolderHub, KafkaHub, kafka_messages, open_hub
 from skystrata.tables.append import AppendTable
 from tests.builders import at, export_lines, frame
@@ -108,3 +108,16 @@ def test_hub_addresses(spark, tmp_path):
 def test_kafka_records_keep_their_lineage(spark):
     records = frame(spark, [(b"{}", 3, 41, at(0))], "value binary, partition int, offset bigint, timestamp timestamp")
     assert rows_of(kafka_messages(records)) == [(41, 3, at(0), "{}")]
+
+
+def test_a_table_of_lines_gives_the_same_events_as_its_files(spark, tmp_path):
+    rows = [
+        *export_lines(-3, "A,B", "1,2", "", "x" * 1_200_000, "é,lone\rreturn"),
+        *export_lines(2, "only,a,header"),
+        *export_lines(10, "B,A", *(f"{number},y" for number in range(300))),
+    ]
+    lines = frame(spark, rows, LINES).repartition(3)
+    write_export_files(lines, str(tmp_path / "exports"), part_lines=50)
+    from_files = Exports(read_export_lines(spark, str(tmp_path / "exports"), CRLF))
+    assert rows_of(from_files.events().drop("file_path")) == rows_of(Exports(lines).events().drop("file_path"))
+    assert [file.read_bytes() for file in tmp_path.glob("exports/file_id=2/part*")] == [b"only,a,header\r\n"]

@@ -2,7 +2,10 @@
 
 from datetime import date
 
+import pytest
+
 from skystrata.reports import benchmarks, cancellations, network, problem_flights, trends
+from skystrata.reports.star import dim_airport
 from skystrata.schema import ROUTE
 from skystrata.sources.datasets import SILVER_FLIGHTS
 from tests.builders import flight, flights_of
@@ -117,3 +120,49 @@ def test_a_cascade_ends_where_the_aircraft_did_not_come_from_the_previous_flight
     cascades = problem_flights.delay_cascade_roots(flights_of(spark, *rows))
     found = rows_of(cascades, "flight_num", "root_flight_num", "cascade_depth", "cascade_minutes")
     assert found == [(1, 0, 1, 10), (2, 0, 2, 30), (4, 3, 1, 80)]
+
+
+def test_days_without_flights_can_count_as_no_delay(spark):
+    flights = flights_of(spark, *delayed(10, day_of_month=1), *delayed(4, day_of_month=3))
+    changes = trends.route_calendar_delay_change(flights, 2025, gaps_as_zero=True)
+    days = rows_of(changes, "flight_date", "flights", "delay_change")
+    assert [row[1:] for row in days] == [(1, None), (0, -10), (1, 4)]
+
+
+def test_subtotals_join_the_airports_of_a_city_and_differ_from_null_carriers(spark):
+    flights = flights_of(
+        spark,
+        *delayed(0, 30, origin_city_name="Alby"),
+        *delayed(None, origin_code="AAB", origin_city_name="Alby", cancelled=1),
+        *delayed(None, origin_city_name="Alby", carrier_code=None),
+    )
+    rollup = network.star_kpi_rollup(flights, dim_airport(flights)).where("detail_level BETWEEN 1 AND 2")
+    assert rows_of(rollup.drop("month_num")) == [
+        (1, "Alby", None, 4, 15, 100 / 3, 25),
+        (2, "Alby", None, 1, None, 0, 0),
+        (2, "Alby", "ZZ", 3, 15, 50, 100 / 3),
+    ]
+
+
+def test_the_scorecard_flags_volume_cancellations_and_delay_apart(spark):
+    flights = flights_of(
+        spark,
+        *delayed(*[0] * 50, dest_code="BUSY"),
+        *delayed(*[40] * 30, dest_code="BAD"),
+        *delayed(*[None] * 10, dest_code="BAD", cancelled=1),
+        *delayed(*[5] * 30, dest_code="FINE"),
+        *delayed(*[None] * 19, dest_code="RARE", cancelled=1),
+    )
+    assert rows_of(benchmarks.problem_route_scorecard(flights, top=1).drop("origin_code")) == [
+        ("BAD", 40, 25, 40, False, True, True, 2),
+        ("BUSY", 50, 0, 0, True, False, False, 1),
+    ]
+
+
+def test_correlations_use_flown_flights_for_delay_and_are_null_for_constants(spark):
+    rising = [flight(distance_miles=miles, dep_delay_minutes=miles // 10) for miles in (100, 300)]
+    cancelled = [flight(distance_miles=miles, cancelled=1) for miles in (100, 300)]
+    flights = flights_of(spark, *rising, *cancelled, *delayed(1, 2, carrier_code="YY"), flight(distance_miles=None))
+    constant, varying = rows_of(network.distance_performance_correlation(flights))
+    assert constant == ("YY", 2, 2, None, None, None)
+    assert varying == pytest.approx(("ZZ", 4, 2, 1, 100, 0))

@@ -103,6 +103,12 @@ def test_a_resend_is_found_whichever_side_arrives_first(follow):
     assert rows_of(matches.read(), "eh_offset", "resend_offset") == [(1, 11), (2, 12), (3, 23), (4, None), (5, None)]
 
 
+def test_one_very_late_message_changes_only_its_own_records_match(follow):
+    broken = [message(day, minute=day * DAY, _row_num=day, ORIGIN=None) for day in range(5)]
+    matches = follow(resends.track_resends, broken, [message(9, minute=1, _row_num=0), message(10, minute=9 * DAY)])
+    assert rows_of(matches.read_changes(matches.version().number - 1), "eh_offset", "resend_offset") == [(0, 9)]
+
+
 def test_busy_routes_are_estimated_within_the_bound_of_a_small_summary(follow):
     rng, counters = random.Random(0), 20
     rare = [f"R{number}" for number in range(300)]

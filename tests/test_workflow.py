@@ -3,15 +3,18 @@ from datetime import timedelta
 
 import pytest
 
-from skystrata.plans.drills import crash
+from skystrata.operators.expectations import PROPOSED_EXPECTATIONS
+from skystrata.plans.drills import InducedFailure, crash
 from skystrata.plans.lakehouse import Lakehouse, RefreshError
+from skystrata.plans.tightening import adopt_expectations
 from skystrata.plans.workflow import Workflow
+from skystrata.reports.star import FACT
 from skystrata.runtime.parquet import stream_parquet
 from skystrata.runtime.session import run_together, time_limit
 from skystrata.runtime.streams import drain
 from skystrata.schema import MESSAGE_SCHEMA
 from skystrata.sources.hub import FolderHub
-from tests.builders import add_file, message, messages_of
+from tests.builders import add_file, at, message, messages_of
 from tests.comparing import rows_of
 
 
@@ -94,3 +97,41 @@ def test_an_unreachable_hub_fails_fast_and_skips_the_rest(spark, tmp_path):
         lakehouse.refresh(FolderHub(spark, str(tmp_path / "nowhere")).stream)
     assert [state for *_, state in attempts(lakehouse.workflow)] == ["FAILED", "FAILED", "SKIPPED", "SKIPPED"]
     assert [path.name for path in tmp_path.iterdir()] == ["workflow"]
+
+
+def test_a_shrunken_feed_is_a_problem_and_a_failed_compaction_is_not(spark, tmp_path):
+    hub, lakehouse = FolderHub(spark, str(tmp_path / "hub")), Lakehouse(spark, str(tmp_path))
+
+    def problems_after(day, numbers):
+        hub.deliver(messages_of(spark, *(message(number, OP_CARRIER_FL_NUM=number) for number in numbers)))
+        lakehouse.refresh(hub.stream)
+        return lakehouse.validate(now=at(day * 24 * 60)).problems
+
+    assert problems_after(0, range(500)) == []
+    broken = Lakehouse(spark, str(tmp_path)).silver
+    broken.before_commit = crash
+    with pytest.raises(InducedFailure):
+        broken.compact()
+    assert problems_after(1, range(500, 600)) == []
+    expected = [f"{layer} grew by 1 rows, not by 50 to 200" for layer in ("bronze", "gold", "silver")]
+    assert sorted(problems_after(2, [600])) == expected
+
+
+def test_an_adopted_expectation_withdraws_loaded_rows_once(spark, tmp_path):
+    hub, lakehouse = FolderHub(spark, str(tmp_path / "hub")), Lakehouse(spark, str(tmp_path))
+    sent = [(1, None), (1, ""), (2, ""), (2, None), (3, None), (3, None), (4, "14")]
+    rows = (message(offset, OP_CARRIER_FL_NUM=number, DAY_OF_MONTH=day) for offset, (number, day) in enumerate(sent))
+    hub.deliver(messages_of(spark, *rows))
+    lakehouse.refresh(hub.stream)
+
+    def adopt():
+        outcomes = adopt_expectations(PROPOSED_EXPECTATIONS, lakehouse.router, lakehouse.silver, lakehouse.gold)
+        return rows_of(outcomes, "flight_num", "withdrawn_events", "outcome")
+
+    assert adopt() == [(1, 1, "kept"), (2, 1, "reverted"), (3, 2, "removed")]
+    versions = lakehouse.silver.version(), lakehouse.gold.version()
+    assert adopt() == [] and (lakehouse.silver.version(), lakehouse.gold.version()) == versions
+    tables = lakehouse.tables()
+    assert rows_of(tables["silver"], "eh_offset") == rows_of(tables["bronze_valid"], "eh_offset") == [(1,), (2,), (6,)]
+    assert rows_of(tables["quarantine"], "eh_offset") == [(0,), (3,), (4,), (5,)]
+    assert (tables["bronze_raw"].count(), tables[FACT].count()) == (7, 3)
