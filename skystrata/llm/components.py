@@ -1,10 +1,10 @@
 """Connected components of links between documents."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from skystrata.functions.sql import named
 from skystrata.operators.joins import Lookup
-from skystrata.runtime.scratch import materialize
+from skystrata.runtime.scratch import measured
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -33,8 +33,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
 def _distinct_edges(links: DataFrame) -> tuple[DataFrame, int]:
     """Each link once, from a ``node`` to a smaller ``neighbour``, and how many of them have just moved."""
-    progress = Observation()
     ends = named(node="greatest(one, other)", neighbour="least(one, other)")
     edges = links.where("one != other").groupBy(*ends).agg(*named(moved="bool_or(moved)"))
-    edges = materialize(edges.observe(progress, *named(moved="count_if(moved)")).drop("moved"))
-    return edges, progress.get["moved"]
+    edges, progress = measured(edges, moved="count_if(moved)")
+    return edges.drop("moved"), progress["moved"]

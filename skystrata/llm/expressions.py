@@ -1,27 +1,10 @@
-"""SQL building blocks for the operators that stay in the JVM."""
+"""SQL over arrays of spans, each with a ``kind``, a ``start`` and an ``end``."""
 
 from collections.abc import Sequence
 
 from skystrata.functions.sql import text_array
 
 
-def let(body: str, /, **values: str) -> str:
-    """``body`` with names bound to values, each computed once per row and visible to those after it.
-
-    Catalyst would otherwise copy a value into the lambdas that use it, and compute it again for every element.
-    """
-    for name, value in reversed(values.items()):
-        body = f"transform(array({value}), {name} -> {body})[0]"
-    return body
-
-
-def running_totals(numbers: str) -> str:
-    """The prefix sums of an array. Strides double, because growing an array in ``aggregate`` takes quadratic time."""
-    passes = "sequence(0, int(log2(greatest(size(_terms), 1))))"
-    add_stride = "transform(_sums, (_sum, _at) -> _sum + coalesce(get(_sums, _at - shiftleft(1, _pass)), 0))"
-    return let(f"aggregate({passes}, _terms, (_sums, _pass) -> {add_stride})", _terms=f"{numbers}::ARRAY<BIGINT>")
-
-
 def spans_of_kinds(spans: str, kinds: Sequence[str]) -> str:
     return f"filter({spans}, _span -> array_contains({text_array(kinds)}, _span.kind))"
 

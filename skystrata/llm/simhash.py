@@ -15,14 +15,14 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skystrata.functions.sql import named
 from skystrata.llm.batches import per_partition, per_text
 from skystrata.llm.components import smallest_reachable
 from skystrata.operators.joins import Lookup, sized, total_bytes
-from skystrata.runtime.scratch import materialize
+from skystrata.runtime.scratch import materialize, measured
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
@@ -84,16 +84,15 @@ def drop_near_duplicates(
     """
     grouped = with_components(fingerprints(docs, shingle_words), max_distance).groupBy("doc_id")
     verdicts = grouped.agg(*named(stays="bool_or(doc_id <=> component_id)", n_rows="count(*)"))
-    figures = Observation()
-    measures = named(bytes=total_bytes(verdicts.schema), repeated="count_if(stays)")
-    affected = materialize(verdicts.where("NOT stays OR n_rows > 1").observe(figures, *measures))
+    affected = verdicts.where("NOT stays OR n_rows > 1")
+    affected, figures = measured(affected, bytes=total_bytes(affected.schema), repeated="count_if(stays)")
 
     def matching(ids: DataFrame, how: str) -> DataFrame:
-        ids = sized(ids, figures.get["bytes"]).alias("ids")
+        ids = sized(ids, figures["bytes"]).alias("ids")
         return docs.alias("docs").join(ids, F.expr("docs.doc_id <=> ids.doc_id"), how)
 
     unaffected = matching(affected, "anti")
-    if not figures.get["repeated"]:
+    if not figures["repeated"]:
         return unaffected
     return unaffected.union(matching(affected.where("stays"), "semi").dropDuplicates(["doc_id", "text"]))
 

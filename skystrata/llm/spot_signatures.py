@@ -11,9 +11,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from skystrata.functions.arrays import let
 from skystrata.functions.sql import listed, named, quoted
 from skystrata.llm.components import smallest_reachable
-from skystrata.llm.expressions import let
 from skystrata.llm.words import COMMON_WORDS
 from skystrata.operators.joins import Lookup
 from skystrata.runtime.scratch import materialize, staged

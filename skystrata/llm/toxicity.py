@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skystrata.functions.sql import named
@@ -22,7 +22,7 @@ from skystrata.llm.factorization import FactorizationMachine, SparseRows
 from skystrata.llm.hashed_terms import count_terms
 from skystrata.llm.labels import MAX_EXAMPLES, sample_examples
 from skystrata.llm.optimize import sigmoid
-from skystrata.runtime.scratch import materialize
+from skystrata.runtime.scratch import measured
 
 TOXIC_SCORE = 0.5
 
@@ -53,11 +53,11 @@ class TermFeatures:
         """
         partial = per_partition(examples.selectExpr("label", f"{TEXT} AS text"), _count_mentions, _MENTIONS)
         sums = named(toxic="sum(toxic)", clean="sum(clean)", docs="sum(docs)")
-        totals = Observation()
-        toxic_share = named(share="coalesce((sum(toxic) + 1) / (sum(toxic + clean) + 2), 0.5D)")
-        mentions = materialize(partial.groupBy("bucket").agg(*sums).observe(totals, *toxic_share).where("docs > 1"))
+        toxic_share = "coalesce((sum(toxic) + 1) / (sum(toxic + clean) + 2), 0.5D)"
+        mentions, totals = measured(partial.groupBy("bucket").agg(*sums), share=toxic_share)
+        mentions = mentions.where("docs > 1")
 
-        usual = {"toxic": f"{totals.get['share']}D", "clean": f"{1 - totals.get['share']}D"}
+        usual = {"toxic": f"{totals['share']}D", "clean": f"{1 - totals['share']}D"}
         surprises = (f"coalesce({side} * ln({side} / (toxic + clean) / {part}), 0)" for side, part in usual.items())
         log_odds = " - ".join(f"ln({side} / {part} + {_PRIOR_MENTIONS})" for side, part in usual.items())
         tested = mentions.selectExpr("*", f"round(2 * ({' + '.join(surprises)}), 6) AS g")
