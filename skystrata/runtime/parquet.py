@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from skystrata.runtime.filesystem import Location
 from skystrata.runtime.settings import BATCH_BYTES_PER_CORE
 
+_SMALLEST_SPLIT_BYTES = 4 * 1024**2
 _COSTLY_BYTES_PER_TASK = 256 * 1024
 
 
@@ -31,10 +32,10 @@ def spread(rows: DataFrame, *paths: str) -> DataFrame:
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    splits = read_parquet(spark, rows.schema, *paths).rdd.getNumPartitions()
-    if splits >= cores:
-        return rows
     stored_bytes = sum(Location(spark, path).size() for path in paths)
+    if stored_bytes >= cores * _SMALLEST_SPLIT_BYTES:
+        return rows
+    splits = max(len(read_parquet(spark, rows.schema, *paths).inputFiles()), 1)
     tasks = min(math.ceil(stored_bytes / _COSTLY_BYTES_PER_TASK), cores)
     return rows.repartition(tasks) if tasks > splits else rows
 
