@@ -10,7 +10,7 @@ their buckets, never all pairs.
 
 from collections.abc import Iterator
 from functools import partial, reduce
-from itertools import islice, repeat
+from itertools import cycle, islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skystrata.functions.sql import named
+from skystrata.functions.sql import listed, named
 from skystrata.llm.batches import per_partition, per_text
 from skystrata.llm.components import smallest_reachable
 from skystrata.operators.joins import Lookup, sized, total_bytes
@@ -97,37 +97,40 @@ def drop_near_duplicates(
     return unaffected.union(matching(affected.where("stays"), "semi").dropDuplicates(["doc_id", "text"]))
 
 
-def covering_masks(free_bits: str, max_distance: int) -> str:
-    """SQL for an array of masks within ``free_bits``, of which one avoids any ``max_distance`` given bits.
+def covering_masks(free_bits: int, max_distance: int) -> list[int]:
+    """Signed 64-bit masks within ``free_bits``, of which one avoids any ``max_distance`` given bits.
 
     The free bits are labelled in turn with the non-zero vectors of ``max_distance + 1`` dimensions over GF(2). Mask
     v keeps the bits whose label has an odd product with v. So few labels cannot span the space, so some v is
     orthogonal to all of them.
     """
-    vectors = (2 << max_distance) - 1
-    label = f"bit_count({free_bits} & ~shiftleft(-1L, place)) % {vectors} + 1"
-    kept = f"if(bit_count(({label}) & vector) % 2 = 1, {free_bits} & shiftleft(1L, place), 0L)"
-    mask = f"aggregate(sequence(0, {_BITS - 1}), 0L, (so_far, place) -> so_far | {kept})"
-    return f"transform(sequence(1, {vectors}), vector -> {mask})"
+    vectors = range(1, 2 << max_distance)
+    bits = [bit for bit in (np.int64(1) << np.arange(_BITS)).tolist() if free_bits & bit]
+    labelled = list(zip(bits, cycle(vectors)))
+    return [sum(bit for bit, label in labelled if (label & vector).bit_count() % 2) for vector in vectors]
 
 
 def _buckets(nodes: DataFrame, max_distance: int, bucket_size: int) -> DataFrame:
     """Arrays of ``members`` such that any two fingerprints within the distance share one."""
-    spark, key = nodes.sparkSession, ["mask", "masked"]
+    key = ["mask", "masked"]
     # With fewer free bits than labels, a mask could come out empty; such a bucket is bounded by its free bits.
     divisible = f"bit_count(~mask) >= {(2 << max_distance) - 1}"
-    members, masks, levels = nodes.selectExpr("*", "0L AS mask"), spark.range(1).toDF("mask"), []
+    members, masks, levels = nodes.selectExpr("*", "0L AS mask"), [0], []
     while True:
-        finer = masks.selectExpr("mask", f"explode({covering_masks('~mask', max_distance)}) AS added")
-        members = Lookup(finer, ["mask"]).join(members)
-        members = members.selectExpr("fingerprint", "node", "mask | added AS mask")
-        members = members.selectExpr("*", "fingerprint & mask AS masked")
+        finer = listed(f"{mask}L, {_long_array(covering_masks(~mask, max_distance))}" for mask in masks)
+        members = members.selectExpr("*", f"explode(map({finer})[mask]) AS added").select(
+            "fingerprint", "node", *named(mask="mask | added", masked="fingerprint & (mask | added)")
+        )
         crowded = Lookup(members.groupBy(key).count().where(f"count > {bucket_size} AND {divisible}").select(key), key)
         settled = crowded.join(members, "anti").groupBy(key)
         levels.append(settled.agg(*named(members="collect_list(struct(fingerprint, node))")))
-        if crowded.table.isEmpty():
+        if not (masks := [mask for (mask,) in crowded.table.select("mask").distinct().collect()]):
             return reduce(DataFrame.union, levels).where("size(members) > 1").select("members")
-        members, masks = materialize(crowded.join(members, "semi")), crowded.table.select("mask").distinct()
+        members = materialize(crowded.join(members, "semi"))
+
+
+def _long_array(numbers: list[int]) -> str:
+    return f"array({listed(f'{number}L' for number in numbers)})"
 
 
 def _link(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

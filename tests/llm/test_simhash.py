@@ -34,8 +34,8 @@ def unsigned(frame):
 
 
 @pytest.mark.parametrize("free_bits, distance", [(-1, 3), (0x0F0F_3333_5555_0101, 3), (-1, 1), (-1, 0)])
-def test_some_mask_hides_any_bits_within_the_distance(spark, free_bits, distance):
-    masks = np.array(spark.range(1).selectExpr(simhash.covering_masks(f"{free_bits}L", distance)).first()[0])
+def test_some_mask_hides_any_bits_within_the_distance(free_bits, distance):
+    masks = np.array(simhash.covering_masks(free_bits, distance), np.int64)
     assert masks.all() and not (masks & ~free_bits).any()
     differences = np.array([sum(1 << bit for bit in bits) for bits in combinations(range(64), distance)], np.uint64)
     assert (differences[:, None] & masks.view(np.uint64) == 0).any(axis=1).all()
