@@ -10,7 +10,6 @@ from collections.abc import Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skystrata.functions.sql import by_name, named
 from skystrata.llm import configuration_lp
@@ -85,9 +84,10 @@ def _with_rank(rows: DataFrame) -> DataFrame:
     """Number the rows of each length from 0: within their salt, after the counts of all smaller salts."""
     salted = ["length", "salt"]
     before = "sum(count) OVER (PARTITION BY length ORDER BY salt) - count AS before"
-    salts = Lookup(rows.groupBy(salted).count().selectExpr(*salted, before), salted)
+    salts = rows.groupBy(salted).count().selectExpr(*salted, before)
     rank = by_name(rank="before + row_number() OVER (PARTITION BY length, salt ORDER BY row_hash) - 1")
-    return salts.join(rows).withColumns(rank)
+    # The window shuffles by the same key as the join, so a broadcast would save nothing.
+    return rows.join(salts.hint("merge"), salted).withColumns(rank)
 
 
 def _slots(patterns: Mapping[configuration_lp.Pattern, int]) -> pa.Table:
