@@ -3,7 +3,7 @@
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain, product
+from itertools import batched, chain, product
 from pathlib import Path
 from typing import NamedTuple
 
@@ -19,11 +19,12 @@ from skystrata.llm.words import BETWEEN_SPACES, Words
 TOKEN_ID = np.dtype("<u4")
 
 _DEFAULT_FILE = "word_bpe_49k.json"
-_SLICE_BYTES = 4 * 1024**2
+_SLICE_BYTES = 5 * 1024**2
 _CACHE_BYTES = 64 * 1024**2
-# The library takes about a hundred bytes per token that it returns.
-_BYTES_PER_CALL = 64 * 1024
-_PROBE_WORDS = ("One", "word,", "l'été", "42", "(x)")
+_ID_LISTS = pa.list_(pa.uint32())
+_SEPARATOR = "~"
+_WORDS_PER_CALL = 256
+_PROBE_WORDS = ("One", "word,", "l'été", "42", _SEPARATOR, "(x)")
 _PROBE_GAPS = (" ", "  ", "\t", "\n", "\v", "\f", "\r\n")
 
 
@@ -65,15 +66,16 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._ignores_white_space()
+        self._separator_ids = self._ids(_SEPARATOR)
+        self._by_word = len(self._separator_ids) == 1 and self._ignores_white_space()
         self._known_words = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], pa.list_(pa.uint32()))
+        self._known_ids = pa.array([], _ID_LISTS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their number per text."""
         if not self._by_word:
-            ids = self._call_library(texts)
-            return ids.flatten().to_numpy(), ids.value_lengths().to_numpy().astype(np.int64)
+            ids = [np.array(self._ids(text), TOKEN_ID) for text in texts.to_pylist()]
+            return np.concatenate(ids), np.array(list(map(len, ids)))
         words = Words.of(texts, BETWEEN_SPACES)
         ids = self._ids_of_words(words.vocabulary).take(words.codes)
         return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[words.bounds]).astype(np.int64)
@@ -89,24 +91,29 @@ class _Encoder:
         missing = np.flatnonzero(places < 0)
         places[missing] = len(self._known_words) + np.arange(len(missing))
         new_words = vocabulary.take(missing)
+        new_ids = map(self._encode_words, batched(new_words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
         self._known_words, self._known_ids = (
             pa.concat_arrays([self._known_words, new_words]),
-            pa.concat_arrays([self._known_ids, self._call_library(new_words)]),
+            pa.concat_arrays([self._known_ids, *new_ids]),
         )
         return self._known_ids.take(places)
 
-    def _call_library(self, texts: pa.Array) -> pa.ListArray:
-        id_lists = pa.list_(pa.uint32())
-        parts = [pa.array(self._ids(texts[rows].to_pylist()), id_lists) for rows in slices(texts, _BYTES_PER_CALL)]
-        return pa.chunked_array(parts, id_lists).combine_chunks()
+    def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
+        """One call for all words, with separators, costs half as much as one each; but a word may hold a separator."""
+        ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words, ""])), TOKEN_ID)
+        ends = np.flatnonzero(ids == self._separator_ids)
+        if len(ends) != len(words):
+            return pa.array(map(self._ids, words), _ID_LISTS)
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _ignores_white_space(self) -> bool:
-        word_by_word = list(chain.from_iterable(self._ids(list(_PROBE_WORDS))))
-        texts = [margin + gap.join(_PROBE_WORDS) + margin for gap, margin in product(_PROBE_GAPS, ("", " \n"))]
-        return all(ids == word_by_word for ids in self._ids(texts))
+        word_by_word = list(chain.from_iterable(map(self._ids, _PROBE_WORDS)))
+        texts = (margin + gap.join(_PROBE_WORDS) + margin for gap, margin in product(_PROBE_GAPS, ("", " \n")))
+        return all(self._ids(text) == word_by_word for text in texts)
 
 
 @lru_cache(maxsize=1)
