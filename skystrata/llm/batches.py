@@ -20,6 +20,9 @@ from skystrata.runtime.scratch import scratch_folder
 SLICE_BYTES = 2 * 1024**2
 
 TEXT = "make_valid_utf8(coalesce(string(text), ''))"
+# A task holds several batches at once, outside the heap on both sides. A batch ends with the row that passes this
+# size, and so is nearly always one slice.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", SLICE_BYTES * 7 // 8
 _PACKAGE = Path(__file__).parents[1]
 
 
@@ -35,11 +38,13 @@ def per_text(
     ``compute`` takes a slice of non-null texts and the same rows of ``others``, and returns one sequence for each
     field of ``schema``.
     """
-    _ship_package(spark)
+    _prepare(spark)
 
     def over_batch(texts: pa.Array, *beside: pa.Array) -> pa.Array:
         parts = (compute(texts[rows], *(column[rows] for column in beside)) for rows in slices(texts, slice_bytes))
-        return pa.concat_arrays([record_batch(columns, schema).to_struct_array() for columns in parts])
+        results = pa.concat_arrays([record_batch(columns, schema).to_struct_array() for columns in parts])
+        _release_memory()
+        return results
 
     return F.arrow_udf(over_batch, from_arrow_schema(schema))(F.expr(TEXT), *others)
 
@@ -48,10 +53,12 @@ def per_partition(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], schema: pa.Schema
 ) -> DataFrame:
     """Any number of rows per partition: ``compute`` yields, again and again, one sequence for each field."""
-    _ship_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (record_batch(columns, schema) for columns in compute(batches))
+        for columns in compute(batches):
+            yield record_batch(columns, schema)
+            _release_memory()
 
     return rows.mapInArrow(over_partition, from_arrow_schema(schema))
 
@@ -65,6 +72,19 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return runs_within(pc.binary_length(texts).to_numpy(), slice_bytes)
 
 
+def regrouped(batches: Iterator[pa.RecordBatch], text_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that each just reach ``text_bytes``, whatever size they come in."""
+    held = []
+    for batch in batches:
+        for rows in slices(batch["text"]):
+            held.append(batch[rows])
+            if sum(part["text"].nbytes for part in held) >= text_bytes:
+                yield pa.concat_batches(held)
+                held = []
+    if held:
+        yield pa.concat_batches(held)
+
+
 def runs_within(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Runs of items whose sizes add up to at most ``limit``; a larger item is a run of its own."""
     bounds, first = offsets_of(sizes), 0
@@ -89,9 +109,17 @@ def expand_ranges(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np
     return owners, np.arange(len(owners)) + (starts - offsets_of(sizes)[:-1])[owners]
 
 
+def _release_memory() -> None:
+    """Arrow's and NumPy's allocators each keep what they once needed, and in a reused worker those peaks add up."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 @lru_cache(maxsize=1)
-def _ship_package(spark: SparkSession) -> None:
-    """Let executors import this library even where it is not installed."""
+def _prepare(spark: SparkSession) -> None:
+    """Let executors import this library even where it is not installed, and size their batches unless the user has."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as modules:
         for module in _PACKAGE.rglob("*.py"):

@@ -12,16 +12,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from skystrata.llm.batches import offsets_of, slices
+from skystrata.llm.batches import offsets_of, regrouped
 from skystrata.llm.words import BETWEEN_SPACES, Words
 
 # Columns of ids are binary, because that is what trainers map into memory: ``np.frombuffer(ids, TOKEN_ID)``.
 TOKEN_ID = np.dtype("<u4")
 
 _DEFAULT_FILE = "word_bpe_49k.json"
-_SLICE_BYTES = 5 * 1024**2
-_CACHE_BYTES = 64 * 1024**2
+_BYTES_PER_LOOKUP = 3 * 1024**2
+_CACHE_BYTES = 48 * 1024**2
 _ID_LISTS = pa.list_(pa.uint32())
+_CACHE = pa.schema({"word": pa.string(), "ids": _ID_LISTS})
 _SEPARATOR = "~"
 _WORDS_PER_CALL = 256
 _PROBE_WORDS = ("One", "word,", "l'été", "42", _SEPARATOR, "(x)")
@@ -44,12 +45,9 @@ def read_tokenizer(path: str | None = None) -> str:
 def encode_documents(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[Encoded]:
     """Encode batches of ``doc_id`` and ``text`` without special tokens, and end each document with ``end_id``."""
     encoder = _encoder(definition)
-    for batch in batches:
-        for rows in slices(batch["text"], _SLICE_BYTES):
-            ids, lengths = encoder.encode(batch["text"][rows])
-            # A view of the batch would keep its texts in memory, so the document ids are copied.
-            doc_ids = pa.concat_arrays([batch["doc_id"][rows]])
-            yield Encoded(doc_ids, lengths + 1, np.insert(ids, lengths.cumsum(), end_id))
+    for batch in regrouped(batches, _BYTES_PER_LOOKUP):
+        ids, lengths = encoder.encode(batch["text"])
+        yield Encoded(batch["doc_id"], lengths + 1, np.insert(ids, lengths.cumsum(), end_id))
 
 
 def id_column(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -68,8 +66,7 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._separator_ids = self._ids(_SEPARATOR)
         self._by_word = len(self._separator_ids) == 1 and self._ignores_white_space()
-        self._known_words = pa.array([], pa.large_string())
-        self._known_ids = pa.array([], _ID_LISTS)
+        self._cache = _CACHE.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their number per text."""
@@ -77,26 +74,23 @@ class _Encoder:
             ids = [np.array(self._ids(text), TOKEN_ID) for text in texts.to_pylist()]
             return np.concatenate(ids), np.array(list(map(len, ids)))
         words = Words.of(texts, BETWEEN_SPACES)
-        ids = self._ids_of_words(words.vocabulary).take(words.codes)
+        ids = self._ids_of_words(words.vocabulary.cast(pa.string())).take(words.codes)
         return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[words.bounds]).astype(np.int64)
 
     def _ids_of_words(self, vocabulary: pa.Array) -> pa.ListArray:
-        if self._known_words.nbytes + self._known_ids.nbytes > _CACHE_BYTES:
+        """The cache grows by a chunk at a time and is only ever scanned, so there is never a second copy of it."""
+        if self._cache.nbytes > _CACHE_BYTES:
             # Frequent words are met first, so the older half is the one worth keeping.
-            half = len(self._known_words) // 2
-            self._known_words, self._known_ids = self._known_words[:half], self._known_ids[:half]
-        wanted_as = pc.index_in(self._known_words, vocabulary)
-        places = np.full(len(vocabulary), -1)
-        places[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()
-        missing = np.flatnonzero(places < 0)
-        places[missing] = len(self._known_words) + np.arange(len(missing))
+            self._cache = self._cache.slice(0, len(self._cache) // 2)
+        places = pc.index_in(self._cache["word"], vocabulary)
+        known_ids, known = self._cache["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(vocabulary)), known)
         new_words = vocabulary.take(missing)
-        new_ids = map(self._encode_words, batched(new_words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
-        self._known_words, self._known_ids = (
-            pa.concat_arrays([self._known_words, new_words]),
-            pa.concat_arrays([self._known_ids, *new_ids]),
-        )
-        return self._known_ids.take(places)
+        runs = batched(new_words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+        new_ids = pa.chunked_array(list(map(self._encode_words, runs)), _ID_LISTS).combine_chunks()
+        if len(missing):
+            self._cache = pa.concat_tables([self._cache, pa.table([new_words, new_ids], schema=_CACHE)])
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.argsort(np.append(known, missing)))
 
     def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
         """One call for all words, with separators, costs half as much as one each; but a word may hold a separator."""

@@ -40,8 +40,9 @@ def all_ids():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_equals_the_library_even_when_the_cache_overflows(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHE_BYTES", 2000)
+    monkeypatch.setattr(tokenizing, "_BYTES_PER_LOOKUP", 0)
     definition = read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/{name}")
-    texts = [text or "" for _, text in ROWS] + ["it's <|endoftext|>x ́ J̌ 'll b\x85c"]
+    texts = [text or "" for _, text in ROWS] + ["a~b ~ ~~ c", "it's <|endoftext|>x ́ J̌ 'll b\x85c"]
     batches = (pa.record_batch({"doc_id": [0], "text": [text]}) for text in texts)
     assert [part.ids.tolist() for part in encode_documents(batches, definition, 1)] == plain_ids(texts, 1, definition)
 
