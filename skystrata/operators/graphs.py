@@ -1,13 +1,18 @@
 """Values that spread along the edges of a graph until nothing changes, by joins and aggregates at any size."""
 
-from itertools import count
+import math
+from collections.abc import Sequence
+from itertools import count, pairwise
 
+import numpy as np
 from pyspark.sql import DataFrame
 
-from skystrata.functions.sql import named
+from skystrata.functions.sql import listed, named
 from skystrata.operators.joins import Lookup
 from skystrata.runtime.scratch import measured
 
+_RIDGE = 1e-14
+
 
 def walk_shares(
     nodes: DataFrame, edges: DataFrame, damping: float, tolerance: float = 1e-10, steps_per_checkpoint: int = 8
@@ -17,27 +22,34 @@ def walk_shares(
     An edge has a ``source``, a ``target`` and the ``weight`` with which the source chooses it. Jumps are uniform,
     also from nodes without edges, so the shares are proportional to the solution of visits = 1 + damping *
     inflow(visits). Power iteration goes on until one step moves no value by more than the share ``tolerance``.
+
+    A walk between hubs and spokes settles slowly, so each checkpoint extrapolates from the steps before it, for as
+    long as that shrinks the movement at least as fast as plain steps are bound to.
     """
-    # A loop of no weight keeps a node without inflow in the table, and hands each node its own earlier value.
+    # A loop of no weight keeps a node without inflow in the table, and hands each node its own earlier values.
     loops = nodes.selectExpr("node", "node AS target", "double(NULL) AS weight")
     moves = Lookup(edges.selectExpr("source AS node", "target", "double(weight)").union(loops), ["node"])
-    update = named(
-        visits=f"1 + {damping}D * coalesce(sum(visits * weight), 0)", earlier="max(if(weight IS NULL, visits, NULL))"
-    )
-    values = nodes.selectExpr("node", f"{1 / (1 - damping)}D AS visits")
+    visits = [f"visits_{step}" for step in range(steps_per_checkpoint + 1)]
+    changes, latest = [f"({after} - {before})" for before, after in pairwise(visits)], visits[-1]
+    values = nodes.selectExpr("node", f"{1 / (1 - damping)}D AS {visits[0]}")
+    movement, extrapolating = math.inf, True
     while True:
-        for _ in range(steps_per_checkpoint):
-            values = moves.join(values).groupBy(*named(node="target")).agg(*update)
+        for step in range(1, len(visits)):
+            earlier = {name: f"max(if(weight IS NULL, {name}, NULL))" for name in visits[:step]}
+            updated = {visits[step]: f"1 + {damping}D * coalesce(sum({visits[step - 1]} * weight), 0)"}
+            values = moves.join(values).groupBy(*named(node="target")).agg(*named(**earlier, **updated))
         values, figures = measured(
             values,
-            unsettled=f"count_if(abs(visits - earlier) > {tolerance}D * visits)",
-            total="coalesce(sum(visits), 1)",
-            # The total converges more slowly than anything else. This factor would have left it unchanged by the step.
-            correction="try_divide(count(*), count(*) + sum(earlier - visits))",
+            unsettled=f"count_if(abs({changes[-1]}) > {tolerance}D * {latest})",
+            total=f"coalesce(sum({latest}), 1)",
+            movement=f"sum(abs({changes[-1]}))",
+            products=f"array({listed(f'sum({one} * {other} / {latest})' for one in changes for other in changes)})",
         )
         if not figures["unsettled"]:
-            return nodes.join(values.selectExpr("node", f"visits / {figures['total']}D AS share"), "node")
-        values = values.selectExpr("node", f"1 + (visits - 1) * {figures['correction']}D AS visits")
+            return nodes.join(values.selectExpr("node", f"{latest} / {figures['total']}D AS share"), "node")
+        extrapolating &= figures["movement"] <= movement * damping**steps_per_checkpoint
+        start = _extrapolated(visits[1:], figures["products"]) if extrapolating else latest
+        values, movement = values.selectExpr("node", f"{start} AS {visits[0]}"), figures["movement"]
 
 
 def hop_counts(nodes: DataFrame, edges: DataFrame, is_start: str) -> DataFrame:
@@ -53,3 +65,11 @@ def hop_counts(nodes: DataFrame, edges: DataFrame, is_start: str) -> DataFrame:
         reached, figures = measured(nearest, frontier=f"count_if(hops = {hops})")
         if not figures["frontier"]:
             return nodes.join(reached, "node", "left")
+
+
+def _extrapolated(iterates: Sequence[str], products: Sequence[float]) -> str:
+    """The weighted mean of the iterates whose changes cancel best, given the products of those changes."""
+    gram = np.reshape(products, (len(iterates), -1))
+    weights = np.linalg.solve(gram / gram.trace() + _RIDGE * np.eye(len(gram)), np.ones(len(gram)))
+    terms = (f"{weight}D * {name}" for weight, name in zip(weights / weights.sum(), iterates))
+    return f"greatest({' + '.join(terms)}, 1)"
