@@ -33,7 +33,9 @@ SELECT
     run_id, layer_name, checked_at,
     counts[1] AS row_count,
     counts[1] - counts[2] AS rows_added,
-    list_median([counts[step] - counts[step + 1] FOR step IN range(2, 9) IF counts[step] > counts[step + 1]]) AS usual_added,
+    list_median([
+        counts[step] - counts[step + 1] FOR step IN range(2, 9) IF counts[step] > counts[step + 1]
+    ]) AS usual_added,
     CASE
         WHEN row_count = 0 THEN 'empty'
         WHEN usual_added IS NULL THEN 'no_history'

@@ -22,10 +22,19 @@ def cluster(rows: DataFrame, columns: Sequence[str], files: int, key: Sequence[s
     """
     *banded, last = columns
     bands = max(1, round(files ** (1 / len(columns))))
-    tile = [rank_among(F.col(name), edges) for name, edges in _band_edges(rows, banded, bands).items()]
+    tile = [_rank_among(F.col(name), edges) for name, edges in _band_edges(rows, banded, bands).items()]
     return rows.repartitionByRange(files, *tile, last, F.xxhash64(*key)).sortWithinPartitions(last, *banded)
 
 
+def gather(rows: DataFrame, column: str) -> DataFrame:
+    """Bring the rows of each value together, so that a rare value does not get a tiny file from every task.
+
+    Adaptive execution splits a frequent value up again. Without it the rows stay where they are.
+    """
+    is_adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true"
+    return rows.hint("rebalance", column) if is_adaptive else rows
+
+
 def file_ranges(stored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each file's row count and its least and greatest value of every column."""
     bounds = {f"{bound}_{name}": f"{bound}({name})" for name in columns for bound in ("min", "max")}
@@ -45,10 +54,10 @@ def _band_edges(rows: DataFrame, columns: Sequence[str], bands: int) -> dict[str
     return {name: sorted(set(edges[name]) - {None}) for name in columns}
 
 
-def rank_among(value: Column, edges: list, below: int = 0) -> Column:
+def _rank_among(value: Column, edges: list, below: int = 0) -> Column:
     """How many of the sorted edges lie at or below the value, by binary search; none for null."""
     if not edges:
         return F.lit(below)
     middle = len(edges) // 2
-    upper = rank_among(value, edges[middle + 1 :], below + middle + 1)
-    return F.when(value >= edges[middle], upper).otherwise(rank_among(value, edges[:middle], below))
+    upper = _rank_among(value, edges[middle + 1 :], below + middle + 1)
+    return F.when(value >= edges[middle], upper).otherwise(_rank_among(value, edges[:middle], below))

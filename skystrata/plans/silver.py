@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from skystrata.functions.times import ENQUEUE_DATE, instant
 from skystrata.operators.events import message_flights, usable_flights
 from skystrata.operators.newest import newest_per_key
+from skystrata.runtime.scratch import staged
 from skystrata.runtime.session import run_together
 from skystrata.runtime.streams import drain
 from skystrata.schema import (
@@ -108,11 +109,14 @@ def rebuild(events: DataFrame, silver: SilverTable) -> RebuildReport:
 
 
 def merge_by_week(events: DataFrame, silver: SilverTable) -> None:
-    """Catch up on a long stretch of Bronze in one merge for each UTC week, Monday to Sunday, that has events."""
-    monday = f"string(trunc({ENQUEUE_DATE}, 'week'))"
-    for (day,) in sorted(events.selectExpr(monday).distinct().collect()):
-        start = datetime.fromisoformat(day).replace(tzinfo=UTC)
-        backfill(events, silver, start, start + timedelta(weeks=1))
+    """Catch up on a long stretch of Bronze in one merge for each UTC week, Monday to Sunday, that has usable events.
+
+    Bronze is read and typed once for all weeks.
+    """
+    dated = silver.flights_of(events).selectExpr("*", f"string(trunc({ENQUEUE_DATE}, 'week')) AS monday")
+    newest = staged(newest_per_key(dated, ["monday", *silver.key], BRONZE_RECENCY).sortWithinPartitions("monday"))
+    for (monday,) in sorted(newest.select("monday").distinct().collect()):
+        silver.merge_distinct(newest.where(f"monday = '{monday}'"), RECENCY)
 
 
 def compact(silver: SilverTable, min_superseded_bytes: int = 0) -> CompactionReport:

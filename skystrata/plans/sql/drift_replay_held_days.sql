@@ -1,7 +1,8 @@
 WITH first_break AS (
     SELECT coalesce(min(enqueue_date), DATE '9999-01-01') AS day FROM schema_drift_gate WHERE verdict = 'breaking'
 ), held AS (
-    SELECT DISTINCT eh_partition_id, eh_offset, timezone('UTC', eh_enqueued_time)::DATE AS day, document, dep_delay_new, cancelled
+    SELECT DISTINCT
+        eh_partition_id, eh_offset, timezone('UTC', eh_enqueued_time)::DATE AS day, document, dep_delay_new, cancelled
     FROM remapped_events
     WHERE readable AND timezone('UTC', eh_enqueued_time)::DATE >= (SELECT day FROM first_break)
 ), contents AS (

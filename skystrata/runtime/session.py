@@ -28,6 +28,8 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
         # A stream that hangs on its source must not also hang the task that stops it.
         .config("spark.sql.streaming.stopTimeout", "60s")
+        # A keyed table has a folder per batch and month, and so few are listed faster without starting a job.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "128")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # A refresh generates more classes than the default cache holds, and every micro-batch needs them again.
         .config("spark.sql.codegen.cache.maxEntries", "2000")

@@ -21,6 +21,7 @@ from pyspark.sql.types import DataType, StructType
 
 from skystrata.functions.sql import listed
 from skystrata.operators.joins import Lookup, null_safe_join, row_bytes, sized, total_bytes
+from skystrata.operators.layout import gather
 from skystrata.operators.newest import newest_per_key
 from skystrata.runtime.filesystem import Location
 from skystrata.runtime.session import run_together
@@ -171,7 +172,11 @@ class KeyedTable(Versioned[KeyedVersion]):
         In a tie that is the stored row, unless ``ties_replace``. The ``tiebreak`` columns decide between tied
         incoming rows and are not stored. Merging is therefore idempotent and indifferent to batching.
         """
-        return self._apply(newest_per_key(rows, self.key, [*order, *tiebreak]), order, ties_replace, notes={})
+        return self.merge_distinct(newest_per_key(rows, self.key, [*order, *tiebreak]), order, ties_replace)
+
+    def merge_distinct(self, rows: DataFrame, order: Sequence[str], ties_replace: bool = False) -> MergeReport:
+        """``merge`` for rows whose keys are distinct already."""
+        return self._apply(rows, order, ties_replace, notes={})
 
     def upsert(self, rows: DataFrame, removed: str | None = None, **notes: object) -> MergeReport:
         """Insert ``rows``, which have distinct keys, in place of any stored rows with those keys.
@@ -195,19 +200,18 @@ class KeyedTable(Versioned[KeyedVersion]):
         the parts whose list of superseded keys is still shorter than that.
         """
         base, committing = self.version(), threading.Lock()
+        list_bytes = _bytes_by_part(base.superseded)
+        changed = {piece.part for piece in base.batches if not piece.is_compact}
+        due = [part for part in changed if list_bytes[part] >= min_superseded_bytes]
 
-        def rewrite(part: int) -> None:
-            stored = self._stored(base, [part])
-            rows = self._without(_within(base.superseded, [part]), stored)
-            files = math.ceil(stored.count() / rows_per_file)
-            pieces, _ = self._write_pieces(rows.repartitionByRange(files, *self.key), base.number)
+        def rewrite(part: int, stored_rows: int) -> None:
+            rows = self._without(_within(base.superseded, [part]), self._stored(base, [part]))
+            pieces, _ = self._write_pieces(rows, base.number, math.ceil(stored_rows / rows_per_file))
             with committing:
                 self._commit(_with_part_rewritten(self.version(), base, part, pieces))
 
-        list_bytes = _bytes_by_part(base.superseded)
-        changed = sorted({piece.part for piece in base.batches if not piece.is_compact})
-        due = (part for part in changed if list_bytes[part] >= min_superseded_bytes)
-        run_together(self.spark, *(partial(rewrite, part) for part in due))
+        sizes = self._stored(base, due).selectExpr(f"{self._calendar.part} AS {_PART}").groupBy(_PART).count()
+        run_together(self.spark, *(partial(rewrite, *size) for size in sizes.collect()))
 
     def _apply(
         self, rows: DataFrame, order: Sequence[str], ties_replace: bool, notes: dict, removed: str | None = None
@@ -258,11 +262,15 @@ class KeyedTable(Versioned[KeyedVersion]):
         measured = [piece._replace(size=size_of[piece.part]) for piece in pieces]
         return replace(report, inserted=report.inserted - updated - kept, updated=updated, kept=kept, losers=measured)
 
-    def _write_pieces(self, rows: DataFrame, number: int, /, **figures: str) -> tuple[list[Piece], dict]:
-        """Write one folder per part, sorted by key; return them, and the figures with the rows' ``dates``."""
-        folder = self._new_folder()
-        placed = rows.selectExpr("*", f"{self._calendar.part} AS {_PART}").sortWithinPartitions(_PART, *self.key)
-        measured = self._write_folder(placed, folder, _PART, dates=self._calendar.all_dates, **figures)
+    def _write_pieces(self, rows: DataFrame, number: int, files: int = 0, **figures: str) -> tuple[list[Piece], dict]:
+        """Write one folder per part, sorted by key; return them, and the figures with the rows' ``dates``.
+
+        If a number of ``files`` is given, each holds a range of keys of its own.
+        """
+        folder, placed = self._new_folder(), rows.selectExpr("*", f"{self._calendar.part} AS {_PART}")
+        placed = placed.repartitionByRange(files, *self.key) if files else gather(placed, _PART)
+        in_order = placed.sortWithinPartitions(_PART, *self.key)
+        measured = self._write_folder(in_order, folder, _PART, dates=self._calendar.all_dates, **figures)
         parts = sorted({date[0] for date in measured["dates"]})
         return [Piece(number, part, f"{folder}/{_PART}={part}") for part in parts], measured
 
