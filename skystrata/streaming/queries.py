@@ -41,7 +41,7 @@ def stream_ingest_quality_windows(spark: SparkSession, data_dir: str) -> DataFra
 def stream_send_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each partition's sending sessions, which a pause of over 30 minutes separates."""
     messages = HUB_LINEAGE.stream(spark, data_dir)
-    return traffic.track_send_sessions(messages, scratch_folder(spark)).read()
+    return traffic.track_send_sessions(messages, scratch_folder(spark)).read().drop(*DATE)
 
 
 def stream_busy_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:

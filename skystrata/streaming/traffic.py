@@ -9,15 +9,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skystrata.functions.sql import named
+from skystrata.functions.sql import by_name, named
 from skystrata.functions.times import micros, utc_month_and_day
 from skystrata.operators.events import parse_messages
 from skystrata.operators.expectations import IS_VALID
 from skystrata.operators.heavy_hitters import add_to_summary
 from skystrata.reports.star import DATE
-from skystrata.runtime.scratch import cached
+from skystrata.runtime.scratch import cached, measured
 from skystrata.runtime.streams import drain
-from skystrata.schema import BIGINT, REQUIRED_FIELDS, ROUTE, schema_of
+from skystrata.schema import BIGINT, LINEAGE, REQUIRED_FIELDS, ROUTE, schema_of
 from skystrata.tables.keyed import KeyedTable
 from skystrata.tables.versioned import VersionedTable
 
@@ -42,29 +42,29 @@ def track_hourly_quality(messages: DataFrame, path: str) -> KeyedTable:
     return metrics
 
 
-def track_send_sessions(messages: DataFrame, path: str, pause: timedelta = timedelta(minutes=30)) -> VersionedTable:
+def track_send_sessions(messages: DataFrame, path: str, pause: timedelta = timedelta(minutes=30)) -> KeyedTable:
     """Keep each partition's sessions: stretches of traffic with no gap longer than ``pause``.
 
-    Spark's session windows would sort a whole partition in one task. Instead the stream is summed up in fixed slots
-    as long as the pause. No session can end inside a slot, so joining neighbouring slots gives the exact sessions,
-    also when a late message unites two.
+    Spark's session windows would sort a whole partition in one task. Instead a batch is summed up in fixed slots
+    as long as the pause. No session can end inside a slot, so joining the slots with each other and with the stored
+    sessions gives the exact sessions, also when a late message unites two. Only the sessions that a batch touches
+    are written, together with its name, so a replayed batch is not counted twice.
     """
-    slot = F.window("eh_enqueued_time", f"{micros(pause)} microseconds")
-    slots = messages.groupBy("eh_partition_id", slot).agg(
-        *named(
-            session_start="min(eh_enqueued_time)",
-            session_end="max(eh_enqueued_time)",
-            first_offset="min(eh_offset)",
-            last_offset="max(eh_offset)",
-            delivered_rows="count(*)",
-        )
-    )
-    sessions = VersionedTable(messages.sparkSession, f"{path}/sessions", slots.drop("window").schema)
+    key = [*DATE, "session_start", "eh_partition_id"]
+    sessions = KeyedTable(messages.sparkSession, f"{path}/sessions", key, _slots(messages, pause).schema)
 
-    def update(all_slots: DataFrame, _name: str) -> None:
-        sessions.replace(_join_slots(all_slots, pause))
+    def update(batch: DataFrame, name: str) -> None:
+        version = sessions.version()
+        if version.notes.get("last_batch") == name:
+            return
+        slots, span = measured(_slots(batch, pause), start="unix_micros(min(session_start))")
+        if span["start"] is None:
+            return
+        in_reach = sessions.read(version).where(f"session_end >= timestamp_micros({span['start'] - micros(pause)})")
+        absorbed = "delivered_rows = 0" if version.number else None
+        sessions.upsert(_touched_sessions(in_reach, slots, pause), removed=absorbed, last_batch=name)
 
-    drain(slots, f"{path}/checkpoint", update, "complete")
+    drain(messages.select(*LINEAGE), f"{path}/checkpoint", update)
     return sessions
 
 
@@ -101,20 +101,36 @@ def busy_routes(summary: VersionedTable, min_share: float = 0.0075) -> DataFrame
     return estimates.where(f"estimated_rows >= total_rows * {min_share}")
 
 
-def _join_slots(slots: DataFrame, pause: timedelta) -> DataFrame:
-    in_time = "OVER (PARTITION BY eh_partition_id ORDER BY session_start)"
+def _slots(messages: DataFrame, pause: timedelta) -> DataFrame:
+    totals = named(
+        session_start="min(eh_enqueued_time)",
+        session_end="max(eh_enqueued_time)",
+        first_offset="min(eh_offset)",
+        last_offset="max(eh_offset)",
+        delivered_rows="count(*)",
+    )
+    slots = messages.groupBy("eh_partition_id", F.window("eh_enqueued_time", f"{micros(pause)} microseconds"))
+    return slots.agg(*totals).drop("window").selectExpr("*", *utc_month_and_day("session_start"))
+
+
+def _touched_sessions(stored: DataFrame, slots: DataFrame, pause: timedelta) -> DataFrame:
+    """The sessions that hold a new slot and, with no ``delivered_rows``, the stored ones that they have absorbed."""
+    in_time = "PARTITION BY eh_partition_id ORDER BY session_start, is_new"
+    last_heard = f"max(session_end) OVER ({in_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    opens = f"coalesce(unix_micros(session_start) - unix_micros({last_heard}) > {micros(pause)}, true)"
+    in_session = "OVER (PARTITION BY eh_partition_id, session_no)"
+    totals = by_name(
+        session_end=f"max(session_end) {in_session}",
+        first_offset=f"min(first_offset) {in_session}",
+        last_offset=f"max(last_offset) {in_session}",
+        delivered_rows=f"if(opens, sum(delivered_rows) {in_session}, 0)",
+        is_touched=f"bool_or(is_new) {in_session}",
+    )
     return (
-        slots.selectExpr("*", f"unix_micros(session_start) - unix_micros(lag(session_end) {in_time}) AS silence")
-        .selectExpr("*", f"count_if(silence > {micros(pause)}) {in_time} AS session_no")
-        .groupBy("eh_partition_id", "session_no")
-        .agg(
-            *named(
-                session_start="min(session_start)",
-                session_end="max(session_end)",
-                first_offset="min(first_offset)",
-                last_offset="max(last_offset)",
-                delivered_rows="sum(delivered_rows)",
-            )
-        )
-        .drop("session_no")
+        stored.selectExpr("*", "false AS is_new")
+        .unionByName(slots.selectExpr("*", "true AS is_new"))
+        .selectExpr("*", f"{opens} AS opens")
+        .selectExpr("*", f"count_if(opens) OVER ({in_time}) AS session_no")
+        .withColumns(totals)
+        .where("is_touched AND (opens OR NOT is_new)")
     )

@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from skystrata.reports.star import DATE
 from skystrata.runtime.parquet import stream_parquet
 from skystrata.schema import MESSAGE_SCHEMA
 from skystrata.streaming import flights, resends, traffic
@@ -81,7 +82,7 @@ def test_a_late_message_unites_two_sessions(follow):
         [message(0), message(60), message(91, minute=90.001), message(1, partition=1), message(99, minute=90 * DAY)],
         [message(30), message(30)],
     )
-    assert rows_of(sessions.read()) == [
+    assert rows_of(sessions.read().drop(*DATE)) == [
         (0, at(0), at(60), 0, 60, 4),
         (0, at(90.001), at(90.001), 91, 91, 1),
         (0, at(90 * DAY), at(90 * DAY), 99, 99, 1),
@@ -89,6 +90,29 @@ def test_a_late_message_unites_two_sessions(follow):
     ]
 
 
+def test_a_batch_writes_only_the_sessions_that_it_touches(follow):
+    sessions = follow(
+        traffic.track_send_sessions,
+        [message(20), message(40), message(200), message(400), message(20, partition=1)],
+        [message(10), message(400)],
+    )
+    changed = rows_of(sessions.read_changes(since=1).drop(*DATE))
+    assert changed == [(0, at(10), at(40), 10, 40, 3), (0, at(400), at(400), 400, 400, 2)]
+    assert sessions.read().count() == 4
+
+
+def test_sessions_do_not_depend_on_batching(follow):
+    minutes = random.Random(0).choices(range(0, 1800, 10), k=90)
+    expected = []
+    for minute in sorted(minutes):
+        if not expected or minute - expected[-1][-1] > 30:
+            expected.append([])
+        expected[-1].append(minute)
+    deliveries = ([message(minute) for minute in minutes[first::3]] for first in range(3))
+    sessions = follow(traffic.track_send_sessions, *deliveries).read().drop(*DATE)
+    assert rows_of(sessions) == [(0, at(run[0]), at(run[-1]), run[0], run[-1], len(run)) for run in expected]
+
+
 def test_a_resend_is_found_whichever_side_arrives_first(follow):
     def broken(offset, record):
         return message(offset, minute=0, _row_num=record, ORIGIN=None)
