@@ -94,7 +94,8 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor(),
     placeholders, and ``n_tokens`` after expansion.
 
     Turns come by number, those without one last, and then by role and content. Repeated rows are repeated turns.
-    A null role or content is empty. All turns without a ``conv_id`` are one conversation.
+    A null role or content is empty. All turns without a ``conv_id`` are one conversation. Other columns are ignored,
+    and an empty table gives no segments.
     """
     visited = f"transform(coalesce(parts, array()), part -> {visitor.visit('part')}) AS parts"
     numbered = _numbered(turns.selectExpr("conv_id", "turn", "coalesce(role, '') AS role", visited))

@@ -51,6 +51,9 @@ class Decontaminator:
 
         ``spans`` are the maximal runs of hit words, in words and in code points, ends exclusive. ``item_ids`` are
         the distinct ids of the items that occur, as sorted strings; an item without an id hits but is not listed.
+
+        A null or empty text has no words, and a long one is a shard of its own. Every row is reported, also a repeated
+        one or one without an id. Other columns are ignored. No documents give no rows, and no items no hits.
         """
         docs, found = self._search(docs.select("doc_id", "text"))
         n_hit = "aggregate(found.spans, 0L, (total, span) -> total + span.end_word - span.first_word) AS n_hit"

@@ -34,7 +34,8 @@ def cut_pieces(
     """Each document's ids and ``end_id``, in pieces of ``sequence_tokens`` of which only the last may be shorter.
 
     A piece has its ``doc_id``, its number ``piece``, its ``start`` in the document, its ``length`` and its ``ids``
-    as ``TOKEN_ID`` bytes. A null or empty text is one piece of one token.
+    as ``TOKEN_ID`` bytes. A null or empty text is one piece of one token. Every row is cut, also a repeated one or one
+    without an id. Other columns are ignored, and an empty table gives no pieces.
     """
     definition = read_tokenizer(tokenizer_path)
 

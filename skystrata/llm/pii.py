@@ -56,7 +56,11 @@ class PiiTagger:
         return cls(SemiCrf.fit(batches, len(kinds)), kinds)
 
     def find(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``spans``, by start and then kind; none for a null or empty text."""
+        """``doc_id`` and ``spans``, by start and then kind.
+
+        A null or empty text has no spans, and a long one is searched whole. Every row is reported, also a repeated one
+        or one without an id. Other columns are ignored, and an empty table gives no rows.
+        """
         return docs.select("doc_id", self._findings(docs.sparkSession)["spans"].alias("spans"))
 
     def redact(self, docs: DataFrame) -> DataFrame:

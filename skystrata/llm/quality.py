@@ -63,7 +63,11 @@ class QualityRanker:
         return per_text(spark, weigh, pa.schema({"strength": pa.float64()}))["strength"]
 
     def score(self, docs: DataFrame, reject_share: float | None = None) -> DataFrame:
-        """``doc_id``, ``strength``, a ``score`` that is ``ACCEPTED_SCORE`` at the threshold, and ``accepted``."""
+        """``doc_id``, ``strength``, a ``score`` that is ``ACCEPTED_SCORE`` at the threshold, and ``accepted``.
+
+        A null text is scored as an empty one and a long one whole. Equal strengths share one verdict. Every row is
+        scored, also a repeated one or one without an id. Other columns are ignored, and an empty table gives no rows.
+        """
         strengths = materialize(docs.select("doc_id", self.strength(docs.sparkSession).alias("strength")))
         score = _score(F.col("strength"), self.threshold(strengths, reject_share))
         return strengths.withColumns({"score": score, "accepted": score >= ACCEPTED_SCORE})

@@ -84,6 +84,9 @@ def scan(docs: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, index: DataFram
 
     Places are code points, ends exclusive; a null or empty text has no spans. ``index`` is a stored
     ``trigram_index`` of these documents, and is built if not given.
+
+    A long text is searched whole. Every row is reported, also a repeated one or one without an id. Other columns are
+    ignored, and an empty table gives no rows.
     """
     if index is None:
         index = trigram_index(docs, _trigrams_of(rules))

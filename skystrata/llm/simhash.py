@@ -48,7 +48,11 @@ def fingerprint_of(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Each document's ``doc_id`` and 64-bit ``fingerprint``."""
+    """Each document's ``doc_id`` and 64-bit ``fingerprint``.
+
+    A null or empty text has fingerprint 0, a long one is hashed whole, and a tied vote leaves its bit unset. Repeated
+    rows stay repeated, other columns are ignored, and an empty table gives no rows.
+    """
 
     def hash_texts(texts: pa.Array) -> list:
         return [[fingerprint_of(text, shingle_words) for text in texts.cast(pa.large_binary()).to_pylist()]]

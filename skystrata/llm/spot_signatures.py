@@ -72,6 +72,9 @@ class SpotSigs:
         No link is lost. Equal sets are folded first. In each posting list, all members are compared with one
         leader, which joins a large group of near copies in linear time; only members that this leaves in different
         classes are compared with each other. A row without an id links nothing and has no class.
+
+        Null and empty texts are one class, and a long text is compared whole. Repeated rows stay repeated, other
+        columns are ignored, and an empty table gives no rows.
         """
         sets = staged(docs.selectExpr("doc_id", f"{self.signatures('text')} AS signatures"))
         sets = sets.selectExpr("*", "unhex(sha2(string(signatures), 256)) AS digest")

@@ -117,7 +117,11 @@ class ToxicityModel:
         return cls(features, FactorizationMachine.fit(inputs, table["label"].to_numpy() == 1, rank, ridge))
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and a ``score`` between 0 and 1. A text without known terms has that of the bias alone."""
+        """``doc_id`` and a ``score`` between 0 and 1, from the whole text however long it is.
+
+        A null or empty text, like any without known terms, has the score of the bias alone. Every row is scored, also
+        a repeated one or one without an id. Other columns are ignored, and an empty table gives no rows.
+        """
 
         def score_texts(texts: pa.Array) -> list[np.ndarray]:
             return [sigmoid(self.machine.logits(self.features.of(texts)))]
