@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from skystrata.functions.arrays import let
-from skystrata.functions.sql import listed, named, quoted
+from skystrata.functions.sql import by_name, listed, named, quoted
 from skystrata.llm.components import smallest_reachable
 from skystrata.llm.words import COMMON_WORDS
 from skystrata.operators.joins import Lookup
@@ -71,7 +71,8 @@ class SpotSigs:
 
         No link is lost. Equal sets are folded first. In each posting list, all members are compared with one
         leader, which joins a large group of near copies in linear time; only members that this leaves in different
-        classes are compared with each other. A row without an id links nothing and has no class.
+        classes are compared with each other. Pages that share a template, but have too much text of their own to be
+        near duplicates, are not compared at all. A row without an id links nothing and has no class.
 
         Null and empty texts are one class, and a long text is compared whole. Repeated rows stay repeated, other
         columns are ignored, and an empty table gives no rows.
@@ -80,11 +81,10 @@ class SpotSigs:
         sets = sets.selectExpr("*", "unhex(sha2(string(signatures), 256)) AS digest")
         copies = sets.where("doc_id IS NOT NULL").groupBy("digest")
         distinct = staged(copies.agg(*named(node="min(doc_id)", signatures="first(signatures)")))
-        postings = materialize(self._postings(distinct))
+        postings = materialize(_with_leaders(materialize(self._postings(distinct))))
         by_node = Lookup(distinct.select("node", "signatures"), ["node"])
 
-        leaders = Lookup(postings.groupBy("list").agg(*named(other="min(node)")), ["list"])
-        first_roots = smallest_reachable(self._verify(leaders.join(postings), by_node))
+        first_roots = smallest_reachable(self._verify(postings.selectExpr("node", "leader AS other"), by_node))
         other_links = self._verify(_pairs_across_classes(postings, first_roots), by_node)
         roots = Lookup(smallest_reachable(first_roots.union(other_links)), ["node"])
         by_digest = Lookup(roots.join(distinct.select("digest", "node"), "left"), ["digest"])
@@ -101,14 +101,19 @@ class SpotSigs:
 
         Two such sets must share one of the rarest signatures of each, so only those are posted, and of them only
         the ones that occur elsewhere at all. A set is posted in its own partition and the next.
+
+        If a signature is the rarest that two sets share, they can share only those from it on. That bounds the size
+        of the other set to a posting's ``reach`` (the positional filter of Xiao, Wang, Lin and Yu, 2008).
         """
         entries = sets.selectExpr("node", "size(signatures) AS size", "explode(signatures) AS signature")
         shared = Lookup(entries.groupBy("signature").count().where("count > 1"), ["signature"]).join(entries)
         ranked = shared.groupBy("node", "size").agg(*named(shared="sort_array(collect_list(struct(count, signature)))"))
         prefix = f"greatest(size(shared) - int(ceil(size * {self.threshold - _SLACK}D)) + 1, 0)"
-        rarest = ranked.selectExpr("node", "size", f"explode(slice(shared.signature, 1, {prefix})) AS signature")
+        posted = f"posexplode(slice(shared.signature, 1, {prefix})) AS (place, signature)"
+        rarest = ranked.selectExpr("node", "size", "size(shared) AS n_shared", posted)
+        reach = f"floor((n_shared - place) * {1 + 1 / (self.threshold - _SLACK)}D) - size AS reach"
         lists = listed(f"xxhash64(signature, {self.size_partition('size')} + {step})" for step in (0, 1))
-        return rarest.selectExpr("node", f"explode(array({lists})) AS list")
+        return rarest.selectExpr("node", "size", reach, f"explode(array({lists})) AS list")
 
     def _verify(self, pairs: DataFrame, by_node: Lookup) -> DataFrame:
         distinct = pairs.where("node != other").selectExpr("least(node, other)", "greatest(node, other)").distinct()
@@ -121,11 +126,28 @@ def jaccard(one: str, other: str) -> str:
     return let(f"_both / (size({one}) + size({other}) - _both)", _both=f"size(array_intersect({one}, {other}))")
 
 
+def _with_leaders(postings: DataFrame) -> DataFrame:
+    """The postings that could match a *host* of their list, each with the smallest host as its ``leader``.
+
+    A host reaches its own size. Near duplicates reach each other's, so the smaller of them is always a host.
+    """
+    marked = postings.selectExpr("*", "size <= reach AS is_host")
+    bounds = named(leader="min_by(node, struct(size, node))", least_size="min(size)", most_reach="max(reach)")
+    led = Lookup(marked.where("is_host").groupBy("list").agg(*bounds), ["list"]).join(marked)
+    return led.where("least_size <= reach AND size <= most_reach").drop("least_size", "most_reach")
+
+
 def _pairs_across_classes(postings: DataFrame, roots: DataFrame) -> DataFrame:
-    """The members of a list that are not in one class yet. Its largest class is never paired with itself."""
-    classed = Lookup(roots, ["node"]).join(postings, "left").selectExpr("list", "node", "coalesce(root, node) AS root")
+    """The members of a list that reach each other and are not in one class yet.
+
+    Its largest class is never paired with itself, and a member that is no host meets only hosts.
+    """
+    classed = Lookup(roots, ["node"]).join(postings, "left").withColumns(by_name(root="coalesce(root, node)"))
     sizes = classed.groupBy("list", "root").count().groupBy("list")
     mixed = sizes.agg(*named(largest="max_by(root, struct(count, root))", classes="count(*)")).where("classes > 1")
     members = materialize(Lookup(mixed.drop("classes"), ["list"]).join(classed))
-    outsiders = members.where("root != largest").selectExpr("list", "node AS other", "root AS other_root")
-    return Lookup(outsiders, ["list"]).join(members, condition="root = largest OR root < other_root")
+    as_other = named(other="node", other_root="root", other_size="size", other_reach="reach")
+    met = named(is_host="explode(if(is_host, array(true, false), array(true)))")
+    outsiders = Lookup(members.where("root != largest").select("list", *as_other, *met), ["list", "is_host"])
+    in_reach = "size <= other_reach AND other_size <= reach"
+    return outsiders.join(members, condition=f"{in_reach} AND (root = largest OR root < other_root)")

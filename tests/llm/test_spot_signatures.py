@@ -26,6 +26,12 @@ def likeness(one, other):
     return len(one & other) / len(one | other)
 
 
+def plain_classes(rows, threshold=0.8):
+    sets = [(doc_id, plain_signatures(text)) for doc_id, text in rows if doc_id is not None]
+    roots = roots_of((a, b) for (a, one), (b, other) in combinations(sets, 2) if likeness(one, other) >= threshold)
+    return in_order((doc_id, roots.get(doc_id, doc_id)) for doc_id, _ in rows)
+
+
 def edited(text, changes, seed):
     chance, words = random.Random(seed), text.split()
     for place in chance.sample(range(len(words)), changes):
@@ -51,11 +57,33 @@ def test_classes_equal_those_of_all_pairs(spark):
     texts = [edited(prose(seed % 4, 200), seed % 11, seed) + shared_passage for seed in range(90)]
     texts += [" ".join(prose(60, 400).split()[:words]) for words in range(100, 400, 25)]
     rows = [*enumerate(random.Random(0).sample(texts, len(texts))), *odd_rows()]
-    sets = [(doc_id, plain_signatures(text)) for doc_id, text in rows if doc_id is not None]
-    roots = roots_of((a, b) for (a, one), (b, other) in combinations(sets, 2) if likeness(one, other) >= 0.8)
-    expected = in_order((doc_id, roots.get(doc_id, doc_id)) for doc_id, _ in rows)
+    assert rows_of(SpotSigs().classes(documents(spark, rows))) == plain_classes(rows)
+
+
+def test_pruning_loses_no_link_between_small_sets_at_the_threshold(spark):
+    chance, spots = random.Random(1), [f"the a{no} b{no} c{no} d{no}" for no in range(16)]
+    rows = [(doc_id, " ".join(chance.sample(spots, chance.randint(3, 10)))) for doc_id in range(400)]
+    expected = plain_classes(rows)
+    assert 100 < len({class_id for _, class_id in expected}) < 380
     assert rows_of(SpotSigs().classes(documents(spark, rows))) == expected
 
 
+def test_pages_of_one_template_are_not_compared_in_all_pairs(spark, monkeypatch):
+    def spots(name, count):
+        return " ".join(f"the {name} a{no} b{no} c{no}" for no in range(count))
+
+    own_spots = [15] * 300 + [8] * 50 + [11] * 50
+    rows = [(page, f"{spots('template', 85)} {spots(f'page{page}', own)}") for page, own in enumerate(own_spots)]
+    compared, verify = [], SpotSigs._verify
+
+    def counting(method, pairs, by_node):
+        compared.append(pairs.select("node", "other").distinct().count())
+        return verify(method, pairs, by_node)
+
+    monkeypatch.setattr(SpotSigs, "_verify", counting)
+    assert rows_of(SpotSigs().classes(documents(spark, rows))) == plain_classes(rows)
+    assert sum(compared) <= len(rows)
+
+
 def test_an_empty_table(spark):
     assert SpotSigs().classes(documents(spark, [])).isEmpty()
