@@ -11,7 +11,7 @@ from skystrata.plans.gold import cluster_fact, publish_reports, refresh_route_ma
 from skystrata.plans.lakehouse import Lakehouse
 from skystrata.plans.publish import REJECT_SCHEMA, Exports
 from skystrata.plans.publish import publish as publish_exports
-from skystrata.plans.silver import compact as compact_silver
+from skystrata.plans.silver import compact as compact_table
 from skystrata.plans.trace import load_and_trace
 from skystrata.reports.star import FACT
 from skystrata.schema import TASK_LIMIT_SECONDS
@@ -19,6 +19,7 @@ from skystrata.sources.exports import read_export_lines
 from skystrata.sources.hub import FolderHub, open_hub
 from skystrata.streaming import flights, resends, traffic
 from skystrata.tables.append import AppendTable
+from skystrata.tables.keyed import open_keyed
 from skystrata.tables.versioned import TableSet
 
 _EXPORTS = option("--exports", "a CSV file, a folder of them or a glob", required=True)
@@ -33,6 +34,15 @@ _LIVE_VIEWS = {
     "resends": lambda messages, path, _: resends.track_resends(messages, path).read(),
     "delay-alerts": lambda messages, path, history: flights.raise_delay_alerts(messages, history, path).read(),
 }
+# The tables below the root that, like Silver, gain files and superseded rows with every update.
+_DERIVED_TABLES = (
+    "route_mart",
+    "live/carrier-figures/flights",
+    "live/carrier-figures/figures",
+    "live/hourly-quality/metrics",
+    "live/send-sessions/sessions",
+    "live/resends/matches",
+)
 
 commands = Commands()
 logger = logging.getLogger(__name__)
@@ -133,8 +143,11 @@ def cluster(spark: SparkSession, root: str, columns: Sequence[str], files: int)
     ROOT, option("--min-bytes", "leave out the months with fewer bytes of superseded keys", type=int, default=0)
 )
 def compact(spark: SparkSession, root: str, min_bytes: int) -> None:
-    """Rewrite the months of Silver that merges have added to, without their superseded rows."""
-    logger.info("%s", compact_silver(Lakehouse(spark, root).silver, min_bytes))
+    """Rewrite the changed months of Silver, the mart and the live views, without their superseded rows."""
+    logger.info("silver: %s", compact_table(Lakehouse(spark, root).silver, min_bytes))
+    for name in _DERIVED_TABLES:
+        if table := open_keyed(spark, f"{root}/{name}"):
+            logger.info("%s: %s", name, compact_table(table, min_bytes))
 
 
 @commands.add(option("view", "the view to update", choices=_LIVE_VIEWS), ROOT, HUB, HUB_OPTIONS, OUTPUT)

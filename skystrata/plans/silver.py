@@ -119,11 +119,11 @@ def merge_by_week(events: DataFrame, silver: SilverTable) -> None:
         silver.merge_distinct(newest.where(f"monday = '{monday}'"), RECENCY)
 
 
-def compact(silver: SilverTable, min_superseded_bytes: int = 0) -> CompactionReport:
-    """Fold the merged batches into one set of files per month. Readers see the same flights throughout."""
-    before = silver.footprint()
-    silver.compact(min_superseded_bytes)
-    after = silver.footprint()
+def compact(table: KeyedTable, min_superseded_bytes: int = 0) -> CompactionReport:
+    """Fold the merged batches into one set of files per month. Readers see the same rows throughout."""
+    before = table.footprint()
+    table.compact(min_superseded_bytes)
+    after = table.footprint()
     return CompactionReport(before.files, after.files, before.superseded, after.superseded)
 
 

@@ -317,6 +317,12 @@ def stored_key(spark: SparkSession, path: str) -> list[str] | None:
     return Versioned(spark, path, KeyedVersion).version().key
 
 
+def open_keyed(spark: SparkSession, path: str) -> KeyedTable | None:
+    """The keyed table at ``path`` with the key and columns that it was written with, if there is one."""
+    version = Versioned(spark, path, KeyedVersion).version()
+    return KeyedTable(spark, path, version.key, StructType.fromJson(version.schema)) if version.number else None
+
+
 def refresh_aggregate(target: KeyedTable, source: KeyedTable, aggregate: Callable[[DataFrame], DataFrame]) -> None:
     """Bring ``target`` up to ``aggregate(source)`` by computing and writing only the groups that changed.
 

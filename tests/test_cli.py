@@ -9,6 +9,7 @@ from skystrata.cli import main
 from skystrata.plans.gold import route_mart
 from skystrata.schema import SILVER_SCHEMA
 from skystrata.sources.hub import FolderHub
+from skystrata.tables.keyed import open_keyed
 from skystrata.tables.versioned import VersionedTable
 from tests.builders import ABSENT, add_file, event, flight, message, messages_of
 from tests.comparing import rows_of
@@ -120,6 +121,29 @@ def test_resuming_without_the_checkpoint_captures_nothing_twice(console):
     assert console.ask("SELECT eh_offset FROM bronze_raw") == [(0,), (1,), (2,), (3,)]
 
 
+@pytest.mark.parametrize("view", ["carrier-figures", "hourly-quality", "send-sessions", "resends"])
+def test_a_compacted_live_view_keeps_its_rows_and_takes_further_messages(console, view):
+    def update(*messages):
+        console.deliver(*messages)
+        console.run(f"live {view} {{root}} {{hub}}")
+
+    update(message(0), message(1, DEST=None, _row_num=7))
+    update(message(2, _row_num=7))
+    tables = [open_keyed(console.spark, str(log.parent)) for log in console.root.glob("live/*/*/versions")]
+    before = [rows_of(table.read()) for table in tables]
+    assert tables and all(table.version().superseded for table in tables)
+
+    console.run("compact {root}")
+    assert not any(table.version().superseded for table in tables)
+    assert [rows_of(table.read()) for table in tables] == before
+
+    update(message(3, DEP_DELAY_NEW=99), message(4, DEST=None))
+    for table, earlier in zip(tables, before):
+        keys = rows_of(table.read(), *table.key)
+        assert len(set(keys)) == len(keys)
+        assert rows_of(table.read()) != earlier
+
+
 def test_live_views_and_named_queries_show_their_rows(console, data_root, capsys):
     console.deliver(message(0))
     console.run("live busy-routes {root} {hub}")
