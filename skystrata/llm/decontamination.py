@@ -1,7 +1,8 @@
 """Finding and removing benchmark passages with an FM-index per training shard.
 
 Each task cuts its documents into shards, indexes a shard's words and searches it for every window of the benchmark,
-so the corpus is never shuffled. The benchmark reaches the tasks in blocks of bounded size, one pass per block.
+so searching needs no shuffle. The benchmark reaches the tasks in blocks of bounded size, one pass per block. Passes
+before the last store only their hits, which the last one looks up; the corpus is never copied.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case. A *window* is
 ``window_words`` consecutive words of an item, or all words of a shorter one. An item without words matches nothing.
@@ -9,6 +10,7 @@ Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skystrata.llm.batches import SLICE_BYTES, expand_ranges, per_text
+from skystrata.functions.sql import named
+from skystrata.llm.batches import SLICE_BYTES, TEXT, expand_ranges, per_text
 from skystrata.llm.editing import replace_spans, with_edited_text
 from skystrata.llm.fm_index import FmIndex
 from skystrata.llm.words import ALPHANUMERIC, Words
+from skystrata.operators.joins import Lookup
 from skystrata.runtime.scratch import staged
 
 # Being a word, it keeps the two sides of a cut from joining into another window.
@@ -27,6 +31,7 @@ REMOVAL_MARKER = "[REMOVED]"
 
 _SEPARATOR, _FIRST_WORD_SYMBOL = 1, 2
 _ITEM_OVERHEAD_BYTES = 32
+_DIGEST = f"unhex(sha2({TEXT}, 256))"
 _SPAN = pa.struct({name: pa.int64() for name in ("first_word", "end_word", "start", "end")})
 _FINDINGS = pa.schema(
     {"n_words": pa.int64(), "spans": pa.list_(_SPAN), "item_ids": pa.list_(pa.string()), "edited": pa.string()}
@@ -66,16 +71,16 @@ class Decontaminator:
         return with_edited_text(searched, found["edited"]).drop(*searched.columns[len(docs.columns) :])
 
     def _search(self, docs: DataFrame) -> tuple[DataFrame, Column]:
-        """The findings over all blocks, and the rows to compute them on, which store those of the earlier blocks."""
+        """The findings over all blocks, and the rows to compute them on, which carry those of the earlier blocks."""
+        blocks, hits = self._blocks(), []
+        items = next(blocks)
+        for following in blocks:
+            hits.append(staged(_hits_by_text(docs, self._search_block(items))))
+            items = following
+        if not hits:
+            return docs, self._search_block(items)
         carried = "_" * max(map(len, docs.columns)) + "found"
-        found = None
-        for items in self._blocks():
-            if found is None:
-                found = self._search_block(items)
-            else:
-                docs = staged(docs.withColumn(carried, found.dropFields("edited")))
-                found = self._search_block(items, F.col(carried))
-        return docs, found
+        return _with_hits(docs, reduce(DataFrame.union, hits), carried), self._search_block(items, F.col(carried))
 
     def _search_block(self, items: Sequence[tuple[str | None, str]], *earlier: Column) -> Column:
         spark = self.benchmark.sparkSession
@@ -99,6 +104,21 @@ class Decontaminator:
         yield block
 
 
+def _hits_by_text(docs: DataFrame, found: Column) -> DataFrame:
+    """The ``spans`` and ``item_ids`` of the texts that have any, by ``digest``, so that all copies are one row."""
+    hit = docs.select(*named(digest=_DIGEST), F.inline(F.array(found))).where("size(spans) > 0")
+    return hit.select("digest", "spans", "item_ids").dropDuplicates(["digest"])
+
+
+def _with_hits(docs: DataFrame, hits: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name``: a struct of all that ``hits`` lists for a document's text."""
+    gathered = named(spans="flatten(collect_list(spans))", item_ids="flatten(collect_list(item_ids))")
+    by_text = Lookup(hits.groupBy("digest").agg(*gathered), ["digest"])
+    joined = by_text.join(docs.select(*named(doc="struct(*)", digest=_DIGEST)), "left")
+    known = "struct(coalesce(spans, array()) AS spans, coalesce(item_ids, array()) AS item_ids)"
+    return joined.select("doc.*", F.expr(known).alias(name))
+
+
 @dataclass(frozen=True)
 class _Windows:
     """Window ``i`` is ``lengths[i]`` codes from ``starts[i]`` on, and belongs to ``item_ids[items[i]]``."""

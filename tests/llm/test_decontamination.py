@@ -5,9 +5,11 @@ import string
 import pyarrow as pa
 import pytest
 
-from skystrata.llm import queries
+from skystrata.llm import decontamination, queries
 from skystrata.llm.corpus import read_table
 from skystrata.llm.decontamination import Decontaminator
+from skystrata.runtime.scratch import staged
+from skystrata.runtime.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.comparing import in_order, plan_of, rows_of
 from tests.llm.corpora import documents, odd_rows, prose, table
 
@@ -78,7 +80,34 @@ def test_removal_cuts_merged_spans_and_leaves_all_else(spark, block_bytes):
     ]
 
 
+def test_earlier_blocks_store_one_row_for_each_distinct_text_that_they_hit(spark, monkeypatch):
+    stored = []
+
+    def recording(rows):
+        stored.append(staged(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "staged", recording)
+    items = [(1, "red fox"), (2, "blue hen"), (3, "fox trot")]
+    rows = list(enumerate(["a red fox trot"] * 30 + [prose(seed) for seed in range(30)]))
+    found = Decontaminator(benchmark(spark, items), block_bytes=1).find(documents(spark, rows))
+    assert rows_of(found.drop("spans")) == in_order(brute_force(rows, items))
+    assert [hits.count() for hits in stored] == [1, 0]
+
+
+def test_hits_too_many_to_broadcast_reach_a_hot_group_of_copies(spark, configure):
+    configure(BROADCAST_BYTES, 0)
+    configure(HOT_KEY_ROWS, 10)
+    rows = [*enumerate(["a red fox trot"] * 60), (None, "red fox"), (60, "clean"), (61, None)]
+    docs = documents(spark, rows).selectExpr("*", "1 AS doc", "2 AS digest", "3 AS _salt", "4 AS item_ids")
+    cleaned = Decontaminator(benchmark(spark, [(1, "red fox"), (2, "fox trot")]), block_bytes=1).remove(docs)
+    assert cleaned.dtypes == docs.dtypes
+    expected = [*enumerate(["a [REMOVED]"] * 60), (None, "[REMOVED]"), (60, "clean"), (61, None)]
+    assert rows_of(cleaned, "doc_id", "text") == in_order(expected)
+
+
 def test_empty_tables(spark):
+    assert Decontaminator(benchmark(spark), block_bytes=400).find(documents(spark, [])).isEmpty()
     assert Decontaminator(benchmark(spark)).find(documents(spark, [])).isEmpty()
     assert rows_of(Decontaminator(benchmark(spark, [])).find(documents(spark, [(1, "a b")]))) == [(1, 2, 0, [], [])]
 
