@@ -82,7 +82,8 @@ class SpotSigs:
         copies = sets.where("doc_id IS NOT NULL").groupBy("digest")
         distinct = staged(copies.agg(*named(node="min(doc_id)", signatures="first(signatures)")))
         postings = materialize(_with_leaders(materialize(self._postings(distinct))))
-        by_node = Lookup(distinct.select("node", "signatures"), ["node"])
+        posted = Lookup(postings.select("node").distinct(), ["node"])
+        by_node = Lookup(posted.join(distinct.select("node", "signatures"), "semi"), ["node"])
 
         first_roots = smallest_reachable(self._verify(postings.selectExpr("node", "leader AS other"), by_node))
         other_links = self._verify(_pairs_across_classes(postings, first_roots), by_node)
