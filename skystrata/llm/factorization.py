@@ -1,6 +1,8 @@
 """A second-order factorization machine for binary labels (Rendle, "Factorization machines", 2010)."""
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -12,22 +14,51 @@ _START_SPREAD = 0.05
 _BIAS_RIDGE = 0.01
 
 
-class SparseRows(NamedTuple):
-    """A matrix of the given ``shape``, by the places and values of its entries."""
+@dataclass(frozen=True)
+class SparseRows:
+    """A matrix of the given ``shape``, by the places and values of its entries, row after row."""
 
     rows: np.ndarray
     columns: np.ndarray
     values: np.ndarray
     shape: tuple[int, int]
 
-    def times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.rows, self.values * vector[self.columns], self.shape[0])
+    def times(self, vector: np.ndarray, squared: bool = False) -> np.ndarray:
+        """The product of the matrix, or of its ``squared`` entries, with one number per column."""
+        products = vector.take(self.columns) * (self._squares if squared else self.values)
+        totals, filled = np.zeros(self.shape[0]), np.flatnonzero(np.diff(self._bounds))
+        totals[filled] = np.add.reduceat(products, self._bounds[filled])
+        return totals
+
+    def add_transposed(self, totals: np.ndarray, vector: np.ndarray, squared: bool = False) -> None:
+        """Add to ``totals`` the same product of the transposed matrix with one number per row."""
+        products = np.repeat(vector.astype(totals.dtype), np.diff(self._bounds))
+        products *= self._squares if squared else self.values
+        np.add.at(totals, self.columns, products)
+
+    @cached_property
+    def _bounds(self) -> np.ndarray:
+        return np.searchsorted(self.rows, np.arange(self.shape[0] + 1, dtype=self.rows.dtype))
+
+    @cached_property
+    def _squares(self) -> np.ndarray:
+        return self.values**2
+
+
+class Examples(NamedTuple):
+    """Rows of ``inputs`` with their ``labels``, and how much each weighs in the loss."""
+
+    inputs: SparseRows
+    labels: np.ndarray
+    importance: np.ndarray
 
-    def transposed(self) -> "SparseRows":
-        return SparseRows(self.columns, self.rows, self.values, self.shape[::-1])
 
-    def squared(self) -> "SparseRows":
-        return self._replace(values=self.values**2)
+class Scales(NamedTuple):
+    """All ``columns`` that occur in any example, and the units in which their weights and factors are penalized."""
+
+    columns: np.ndarray
+    weights: np.ndarray
+    factors: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -39,37 +70,77 @@ class FactorizationMachine:
     factors: np.ndarray
 
     @classmethod
+    def blank(cls, width: int) -> "FactorizationMachine":
+        return cls(0.0, np.zeros(width, np.float32), np.zeros((0, width), np.float32))
+
     def fit(
-        cls, inputs: SparseRows, labels: np.ndarray, rank: int, ridge: float, tolerance: float = 1e-4
+        self,
+        losses: Callable[["FactorizationMachine"], Iterable[tuple[float, np.ndarray]]],
+        scales: Scales,
+        rank: int,
+        ridge: float,
+        tolerance: float = 1e-4,
     ) -> "FactorizationMachine":
-        """Minimize the logistic loss, with both classes weighing alike, plus a ``ridge`` penalty.
+        """Minimize the sum of ``losses``, which gives a machine's ``loss`` on each part of the data, plus a ``ridge``.
 
-        ``rank`` is the number of factors per feature; 0 gives logistic regression.
+        The search starts from this machine's bias and weights. ``rank`` is the number of factors per feature; 0 gives
+        logistic regression. Features that occur in no example bear only the penalty, which is least at zero.
         """
-        importance = np.where(labels, (np.sum(~labels) + 1) / (np.sum(labels) + 1), 1)
-        width, by_feature = inputs.shape[1], inputs.transposed()
-        squares, penalties = by_feature.squared(), np.append(_BIAS_RIDGE, np.full((rank + 1) * width, ridge))
+        used = len(scales.columns)
+        units = np.concatenate([[1], scales.weights, np.tile(scales.factors, rank)], dtype=np.float32)
+        penalties = np.insert(np.full((rank + 1) * used, ridge, np.float32), 0, _BIAS_RIDGE)
 
         def unpack(point: np.ndarray) -> "FactorizationMachine":
-            return cls(point[0], point[1 : width + 1], point[width + 1 :].reshape(rank, width))
+            table = np.zeros((rank + 1, len(self.weights)), np.float32)
+            for row, values in zip(table, (point * units)[1:].reshape(rank + 1, used)):
+                row[scales.columns] = values
+            return FactorizationMachine(float(point[0]), table[0], table[1:])
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-            machine = unpack(point)
-            logits, sums = machine._forward(inputs)
-            loss, errors = logistic_loss(logits, labels, importance)
-            own_part = squares.times(errors)
-            by_factor = (by_feature.times(errors * total) - row * own_part for total, row in zip(sums, machine.factors))
-            gradient = np.concatenate([[errors.sum()], by_feature.times(errors), *by_factor])
-            return loss + penalties @ point**2 / 2, gradient + penalties * point
+            parts, pull = list(losses(unpack(point))), penalties * point
+            loss = float(pull @ point) / 2 + sum(loss for loss, _ in parts)
+            return loss, pull + units * sum(gradient for _, gradient in parts)
 
-        factors = np.random.default_rng(0).normal(0, _START_SPREAD, rank * width)
-        return unpack(minimize(objective, np.append(np.zeros(width + 1), factors), tolerance))
+        weights = self.weights[scales.columns] / scales.weights
+        factors = np.random.default_rng(0).normal(0, _START_SPREAD, rank * used)
+        return unpack(minimize(objective, np.concatenate([[self.bias], weights, factors], dtype=np.float32), tolerance))
 
     def logits(self, inputs: SparseRows) -> np.ndarray:
         return self._forward(inputs)[0]
 
+    def loss(self, blocks: Iterable[Examples], columns: np.ndarray) -> tuple[float, np.ndarray]:
+        """The logistic loss of all blocks, and its gradient by the bias and the weights and factors of ``columns``."""
+        loss, by_bias = 0.0, 0.0
+        by_weight, own_part = np.zeros((2, len(self.weights)), np.float32)
+        by_factor = np.zeros(self.factors.shape, np.float32)
+        for inputs, labels, importance in blocks:
+            inputs = replace(inputs, columns=inputs.columns.astype(np.intp))
+            logits, sums = self._forward(inputs)
+            block_loss, errors = logistic_loss(logits, labels, importance)
+            loss, by_bias = loss + block_loss, by_bias + errors.sum()
+            inputs.add_transposed(by_weight, errors)
+            if sums:
+                inputs.add_transposed(own_part, errors, squared=True)
+            for row, total in zip(by_factor, sums):
+                inputs.add_transposed(row, errors * total)
+        by_feature = np.vstack([by_weight, by_factor - self.factors * own_part])
+        return loss, np.insert(by_feature.take(columns, axis=1), 0, by_bias)
+
+    def misses(self, blocks: Iterable[Examples]) -> tuple[list[float], np.ndarray]:
+        """The size of each example's error, and for each feature its sum over the examples that have the feature."""
+        sizes, by_feature = [], np.zeros(len(self.weights))
+        for inputs, labels, importance in blocks:
+            errors = abs(logistic_loss(self.logits(inputs), labels, importance)[1])
+            np.add.at(by_feature, inputs.columns, errors[inputs.rows])
+            sizes += errors.tolist()
+        return sizes, by_feature
+
     def _forward(self, inputs: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
         """The logits, and each factor's sums. All pairs cost linear time, as a square of sums less a sum of squares."""
         sums = [inputs.times(row) for row in self.factors]
-        pairs = sum(total**2 for total in sums) - inputs.squared().times((self.factors**2).sum(axis=0))
+        pairs = sum(total**2 for total in sums) - inputs.times(self._square_norms, squared=True)
         return self.bias + inputs.times(self.weights) + pairs / 2, sums
+
+    @cached_property
+    def _square_norms(self) -> np.ndarray:
+        return (self.factors**2).sum(axis=0)

@@ -1,6 +1,5 @@
 """The terms of texts as hash buckets: lower-cased words, and their first letters, which inflected forms share."""
 
-from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -10,7 +9,7 @@ import pyarrow.compute as pc
 from skystrata.llm.batches import expand_ranges, offsets_of
 from skystrata.llm.words import ALPHANUMERIC, Words
 
-BUCKET_BITS = 24
+BUCKET_BITS = 18
 
 _STEM_LENGTHS = (3, 4, 5, 6)
 _PUNCTUATION_BEYOND_ASCII = r"[^\x00-\x7F\pL\pM\pN]"
@@ -26,11 +25,11 @@ class TermCounts(NamedTuple):
     words: np.ndarray
 
 
-def count_terms(texts: pa.Array, renumber: Callable[[np.ndarray], np.ndarray] = np.asarray) -> TermCounts:
-    """Count the buckets of each text. ``renumber`` may give buckets other numbers, or -1 to leave them out."""
+def count_terms(texts: pa.Array) -> TermCounts:
+    """Count the buckets of each text."""
     words = Words.of(pc.replace_substring_regex(texts, _PUNCTUATION_BEYOND_ASCII, " "), ALPHANUMERIC)
     entries = []
-    for term_of_word in renumber(_buckets(pc.utf8_lower(words.vocabulary))):
+    for term_of_word in _buckets(pc.utf8_lower(words.vocabulary)):
         having = np.flatnonzero((term_of_word >= 0)[words.codes])
         entries.append(words.owners[having] << BUCKET_BITS | term_of_word[words.codes[having]])
     entries, counts = np.unique(np.concatenate(entries), return_counts=True)

@@ -3,29 +3,32 @@
 Beside a weight, each term has a few factors, whose products score pairs of terms. So the model can learn that an
 insult is toxic together with the mention of a group although neither is on its own.
 
-Spark ranks all hash buckets by evidence and by frequency. Only the leading ones, and only for a bounded sample of
-labelled documents, reach the optimizer. Scoring needs no shuffle.
+Every hash bucket takes part in fitting and in scoring. The labelled sample stays on the executors, which return one
+gradient per task for each step of the optimizer. Scoring needs no shuffle.
 """
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skystrata.functions.sql import named
 from skystrata.llm.batches import TEXT, per_partition, per_text, slices
-from skystrata.llm.factorization import FactorizationMachine, SparseRows
-from skystrata.llm.hashed_terms import count_terms
+from skystrata.llm.factorization import Examples, FactorizationMachine, Scales, SparseRows
+from skystrata.llm.hashed_terms import BUCKET_BITS, count_terms
 from skystrata.llm.labels import MAX_EXAMPLES, sample_examples
 from skystrata.llm.optimize import sigmoid
-from skystrata.runtime.scratch import measured
 
 TOXIC_SCORE = 0.5
 
+_BUCKETS = 1 << BUCKET_BITS
 # Texts count as this many words longer than they are, so that one term in a tiny text is not overwhelming.
 _PRIOR_WORDS = 100
 # However often one document repeats a term, it counts as no more than this many documents.
@@ -33,88 +36,40 @@ _MOST_MENTIONS = 3
 _PRIOR_MENTIONS = 2
 # The G statistic at which a term's log odds ratio is trusted by half.
 _HALF_TRUST = 15
+# The scale of factors. Its square is halved for a term in so few documents, or with so many mentions per document.
+_USUAL_SCALE, _RARE_DOCS, _COMMON_MENTIONS = 0.25, 20, 0.1
+# Their scale where weights alone clearly fail, and the squared z-score of that failure which earns half of it.
+_PAIR_SCALE, _HALF_PAIR_TRUST = 2, 100
+_ROUGH_TOLERANCE = 1e-2
+# The sample is split into parts of about this much text; into larger ones if their gradients would be too many.
+_PART_BYTES, _MOST_PARTS = 8 * 1024**2, 32
+_BLOCK_BYTES = 512 * 1024
 _MENTIONS = pa.schema({"bucket": pa.int32(), "toxic": pa.float32(), "clean": pa.float32(), "docs": pa.int32()})
-_ENTRIES = pa.schema({"columns": pa.list_(pa.int32()), "values": pa.list_(pa.float32())})
-
-
-@dataclass(frozen=True)
-class TermFeatures:
-    """The ``buckets`` that serve as features, and the ``scales`` by which they enter."""
-
-    buckets: np.ndarray
-    scales: np.ndarray
-
-    @classmethod
-    def select(cls, examples: DataFrame, max_terms: int, context_terms: int) -> "TermFeatures":
-        """The ``max_terms`` buckets that differ most between the labels by a G-test, and the most frequent ones.
-
-        The former are scaled by their trusted log odds ratio. The ``context_terms`` may say nothing alone and yet
-        count in a pair; they are scaled so that together they weigh in a typical document as much as one term.
-        """
-        partial = per_partition(examples.selectExpr("label", f"{TEXT} AS text"), _count_mentions, _MENTIONS)
-        sums = named(toxic="sum(toxic)", clean="sum(clean)", docs="sum(docs)")
-        toxic_share = "coalesce((sum(toxic) + 1) / (sum(toxic + clean) + 2), 0.5D)"
-        mentions, totals = measured(partial.groupBy("bucket").agg(*sums), share=toxic_share)
-        mentions = mentions.where("docs > 1")
-
-        usual = {"toxic": f"{totals['share']}D", "clean": f"{1 - totals['share']}D"}
-        surprises = (f"coalesce({side} * ln({side} / (toxic + clean) / {part}), 0)" for side, part in usual.items())
-        log_odds = " - ".join(f"ln({side} / {part} + {_PRIOR_MENTIONS})" for side, part in usual.items())
-        tested = mentions.selectExpr("*", f"round(2 * ({' + '.join(surprises)}), 6) AS g")
-        telling = tested.orderBy(F.desc("g"), "bucket").limit(max_terms)
-        scales = dict(map(tuple, telling.selectExpr("bucket", f"abs({log_odds}) * g / (g + {_HALF_TRUST})").collect()))
-
-        frequent = mentions.orderBy(F.desc("docs"), "bucket").limit(context_terms).collect()
-        floor = (examples.count() / max(sum(term.docs for term in frequent), 1)) ** 0.5
-        scales |= {term.bucket: max(scales.get(term.bucket, 0), floor) for term in frequent}
-        return cls(np.array(list(scales), np.int64), np.array(list(scales.values()), float))
-
-    def of(self, texts: pa.Array) -> SparseRows:
-        """One row per text, with the root of each term's frequency times its scale."""
-        found = count_terms(texts, self._columns)
-        frequencies = found.counts * _PRIOR_WORDS / (found.words[found.texts] + _PRIOR_WORDS)
-        values = np.sqrt(frequencies) * self.scales[found.terms]
-        return SparseRows(found.texts, found.terms, values, (len(texts), len(self.buckets)))
-
-    def _columns(self, buckets: np.ndarray) -> np.ndarray:
-        columns = pc.index_in(buckets.ravel(), pa.array(self.buckets, pa.int64())).fill_null(-1)
-        return columns.to_numpy().reshape(buckets.shape)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    features: TermFeatures
     machine: FactorizationMachine
 
     @classmethod
     def fit(
-        cls,
-        docs: DataFrame,
-        labels: DataFrame,
-        max_examples: int = MAX_EXAMPLES,
-        max_terms: int = 2048,
-        context_terms: int = 128,
-        rank: int = 4,
-        ridge: float = 2.0,
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES, rank: int = 4, ridge: float = 2.0
     ) -> "ToxicityModel":
         """Learn from at most ``max_examples`` documents with a ``label``, which is 1 for toxic ones.
 
         Without examples every score is 0.5; with only one label, every score leans to it.
         """
-        examples = sample_examples(docs, labels, F.struct("text"), max_examples)
-        features = TermFeatures.select(examples, max_terms, context_terms)
-
-        def entries_of(texts: pa.Array) -> list[pa.ListArray]:
-            rows, columns, values, _ = features.of(texts)
-            offsets = np.searchsorted(rows, np.arange(len(texts) + 1)).astype(np.int32)
-            return [pa.ListArray.from_arrays(offsets, entries) for entries in (columns, values.astype(np.float32))]
-
-        entries = per_text(docs.sparkSession, entries_of, _ENTRIES).alias("entries")
-        table = examples.select("doc_id", "label", entries).toArrow().sort_by("doc_id").flatten()
-        columns, values = (table[f"entries.{name}"].combine_chunks() for name in _ENTRIES.names)
-        arrays = (columns.value_parent_indices(), columns.flatten().cast(pa.int64()), values.flatten())
-        inputs = SparseRows(*(array.to_numpy() for array in arrays), (len(table), len(features.buckets)))
-        return cls(features, FactorizationMachine.fit(inputs, table["label"].to_numpy() == 1, rank, ridge))
+        sample = sample_examples(docs, labels, F.struct("text"), max_examples)
+        examples = sample.selectExpr("doc_id", "label", f"{TEXT} AS text")
+        sizes = named(toxic="count_if(label = 1)", clean="count_if(label = 0)", size="sum(octet_length(text))")
+        toxic, clean, text_bytes = examples.agg(*sizes).first()
+        if not toxic + clean:
+            return cls(FactorizationMachine.blank(_BUCKETS))
+        blocks = _blocks(examples, text_bytes, (clean + 1) / (toxic + 1)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return cls(_fitted(partial(_per_task, blocks), _mentions(examples, toxic + clean), rank, ridge))
+        finally:
+            blocks.unpersist()
 
     def score(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and a ``score`` between 0 and 1, from the whole text however long it is.
@@ -122,14 +77,99 @@ class ToxicityModel:
         A null or empty text, like any without known terms, has the score of the bias alone. Every row is scored, also
         a repeated one or one without an id. Other columns are ignored, and an empty table gives no rows.
         """
+        machine = docs.sparkSession.sparkContext.broadcast(self.machine)
 
         def score_texts(texts: pa.Array) -> list[np.ndarray]:
-            return [sigmoid(self.machine.logits(self.features.of(texts)))]
+            return [sigmoid(machine.value.logits(_features(texts)))]
 
         scored = per_text(docs.sparkSession, score_texts, pa.schema({"score": pa.float64()}))
         return docs.select("doc_id", scored["score"].alias("score"))
 
 
+def _features(texts: pa.Array) -> SparseRows:
+    """One row per text, with the root of each bucket's frequency."""
+    found = count_terms(texts)
+    values = np.sqrt(found.counts * (_PRIOR_WORDS / (found.words + _PRIOR_WORDS))[found.texts], dtype=np.float32)
+    rows = found.texts.astype(np.min_scalar_type(len(texts)))
+    return SparseRows(rows, found.terms.astype(np.int32), values, (len(texts), _BUCKETS))
+
+
+def _blocks(examples: DataFrame, text_bytes: int, toxic_importance: float) -> RDD:
+    """The ``Examples``, in an order that follows from their ids and in at most one partition per core."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for rows in slices(batch["text"], _BLOCK_BYTES):
+                labels = batch["label"][rows].to_numpy() == 1
+                block = Examples(_features(batch["text"][rows]), labels, np.where(labels, toxic_importance, 1))
+                yield ([pickle.dumps(block)],)
+
+    parts = examples.repartition(min(text_bytes // _PART_BYTES + 1, _MOST_PARTS), "doc_id")
+    encoded = per_partition(parts.sortWithinPartitions("doc_id"), encode, pa.schema({"block": pa.binary()}))
+    by_core = encoded.coalesce(examples.sparkSession.sparkContext.defaultParallelism)
+    return by_core.rdd.map(lambda row: pickle.loads(row.block))
+
+
+def _per_task(blocks: RDD, compute: Callable[[Iterator[Examples]], tuple]) -> list[tuple]:
+    shared = blocks.context.broadcast(compute)
+    try:
+        return blocks.mapPartitions(lambda part: [shared.value(part)]).collect()
+    finally:
+        shared.destroy()
+
+
+class _Mentions(NamedTuple):
+    """For all ``buckets`` that occur in the ``examples``: their mentions by label, and how many ``docs`` have them."""
+
+    buckets: np.ndarray
+    toxic: np.ndarray
+    clean: np.ndarray
+    docs: np.ndarray
+    examples: int
+
+
+def _fitted(per_task: Callable[[Callable], list], mentions: _Mentions, rank: int, ridge: float) -> FactorizationMachine:
+    """Fit the weights roughly, to see what they alone cannot explain, and then weights and factors together."""
+
+    def losses(machine: FactorizationMachine) -> list[tuple[float, np.ndarray]]:
+        return per_task(partial(machine.loss, columns=mentions.buckets))
+
+    scales = Scales(mentions.buckets, _weight_scales(mentions), np.ones(len(mentions.buckets)))
+    additive = FactorizationMachine.blank(_BUCKETS).fit(losses, scales, 0, ridge, _ROUGH_TOLERANCE)
+    errors, by_bucket = zip(*per_task(additive.misses))
+    factors = _factor_scales(mentions, np.concatenate(errors), sum(by_bucket)[mentions.buckets])
+    return additive.fit(losses, scales._replace(factors=factors), rank, ridge)
+
+
+def _weight_scales(mentions: _Mentions) -> np.ndarray:
+    """The log odds ratio, trusted by a G-test; at least so much that all terms of a typical document weigh as one."""
+    _, toxic, clean, docs, examples = mentions
+    share = (toxic.sum() + 1) / (toxic.sum() + clean.sum() + 2)
+    sides = ((toxic, share), (clean, 1 - share))
+    g = 2 * sum(side * np.log(np.where(side > 0, side / (toxic + clean) / part, 1)) for side, part in sides)
+    log_odds = np.log((toxic / share + _PRIOR_MENTIONS) / (clean / (1 - share) + _PRIOR_MENTIONS))
+    return np.maximum(abs(log_odds) * g / (g + _HALF_TRUST), np.sqrt(examples / max(docs.sum(), 1)))
+
+
+def _factor_scales(mentions: _Mentions, errors: np.ndarray, errors_by_bucket: np.ndarray) -> np.ndarray:
+    """A positive scale for every bucket, whatever it says alone.
+
+    Weights err on the documents of a term that tells only in pairs, so a term's scale grows with the excess of their
+    ``errors``. Without one it is lower for rare terms, which single out documents, and for ubiquitous ones.
+    """
+    _, toxic, clean, docs, examples = mentions
+    usual = _USUAL_SCALE / np.sqrt((1 + _RARE_DOCS / docs) * (1 + (toxic + clean) / (_COMMON_MENTIONS * examples)))
+    excess = (errors_by_bucket - docs * errors.mean()).clip(0)
+    evidence = excess**2 / ((docs + _RARE_DOCS) * max(errors.var(), 1e-12))
+    return np.maximum(usual, _PAIR_SCALE * evidence / (evidence + _HALF_PAIR_TRUST))
+
+
+def _mentions(examples: DataFrame, count: int) -> _Mentions:
+    sums = named(toxic="sum(toxic)", clean="sum(clean)", docs="sum(docs)")
+    totals = per_partition(examples, _count_mentions, _MENTIONS).groupBy("bucket").agg(*sums)
+    return _Mentions(*(column.to_numpy() for column in totals.toArrow().sort_by("bucket").columns), count)
+
+
 def _count_mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     """Per slice of examples and bucket: its mentions in toxic and in clean documents, and how many have it."""
     for batch in batches:

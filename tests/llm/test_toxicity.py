@@ -6,7 +6,7 @@ import pytest
 
 from skystrata.llm import queries
 from skystrata.llm.corpus import read_table
-from skystrata.llm.factorization import FactorizationMachine, SparseRows
+from skystrata.llm.factorization import Examples, FactorizationMachine, SparseRows
 from skystrata.llm.hashed_terms import count_terms
 from skystrata.llm.toxicity import ToxicityModel
 from tests.comparing import rows_of
@@ -59,6 +59,48 @@ def test_pairs_are_learned_that_linear_weights_miss(spark, model):
     assert accuracy(spark, fitted(spark, rank=0)) <= 0.8
 
 
+def test_neutral_words_in_few_long_documents_are_learned_as_pairs(spark):
+    # Each paired word is in a twentieth of the texts, far from its partner. A made-up insult marks half of the rest.
+    pairs = [(*phrase.split(), label) for phrase, label in PHRASES.items()]
+    kinds = pairs + [("", "", 0), ("", "dolt", 1)] * 18
+
+    def corpus(seeds, choices):
+        chosen = [(seed, *choices[seed % len(choices)]) for seed in seeds]
+        rows = [(seed, f"{first} {prose(seed, 300)} {last}") for seed, first, last, _ in chosen]
+        return documents(spark, rows), [(seed, label) for seed, *_, label in chosen]
+
+    docs, stated = corpus(range(2400), kinds)
+    unseen, truth = corpus(range(5000, 5200), pairs)
+    scores = rows_of(ToxicityModel.fit(docs, labels(spark, stated)).score(unseen))
+    assert np.mean([(score >= 0.5) == label for (_, score), (_, label) in zip(scores, truth)]) >= 0.95
+
+
+def test_every_term_of_the_examples_has_a_weight_and_factors(model):
+    rows, _ = planted(range(1000, 1400))
+    terms = np.unique(count_terms(pa.array([text for _, text in rows])).terms)
+    assert len(terms) > 4000 and model.machine.weights[terms].all()
+    assert model.machine.factors[:, terms].any(axis=0).all()
+
+
+def test_the_gradient_is_the_slope_of_the_loss():
+    chance = np.random.default_rng(0)
+    dense = chance.normal(size=(6, 5)) * (chance.random((6, 5)) < 0.6) * (np.arange(6) % 5 > 0)[:, None]
+    blocks = [Examples(SparseRows(*dense.nonzero(), dense[dense != 0], dense.shape), np.arange(6) % 2, np.ones(6))] * 2
+
+    def loss(point):
+        return FactorizationMachine(point[0], point[1:6], point[6:].reshape(2, 5)).loss(blocks, np.arange(5))
+
+    point = chance.normal(size=16)
+    slopes = [(loss(point + step)[0] - loss(point - step)[0]) / 2e-5 for step in 1e-5 * np.eye(16)]
+    assert loss(point)[1] == pytest.approx(slopes, abs=1e-4)
+
+
+def test_examples_without_words_teach_only_the_bias(spark):
+    docs = documents(spark, [(1, None), (2, "!!!")])
+    scores = rows_of(ToxicityModel.fit(docs, labels(spark, [(1, 1), (2, 1)])).score(docs))
+    assert [score > 0.5 for _, score in scores] == [True, True]
+
+
 def test_odd_rows_get_scores_and_equal_texts_the_same(spark, model):
     scored = rows_of(model.score(documents(spark, odd_rows())))
     assert len(scored) == len(odd_rows()) and all(0 <= score <= 1 for _, score in scored)
