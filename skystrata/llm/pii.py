@@ -5,25 +5,25 @@ reported (``PATTERN_KINDS``). The model adds what has no fixed form or misses it
 addresses, local numbers, account numbers, identity numbers, dates of birth, names and streets.
 """
 
+import warnings
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import batched
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skystrata.llm.batches import per_text
+from skystrata.llm.batches import per_text, runs_within
 from skystrata.llm.editing import replace_spans, with_edited_text
-from skystrata.llm.pii_examples import MODEL_KINDS, made_up_examples
+from skystrata.llm.pii_examples import MODEL_KINDS, among_plain_text, made_up_examples
 from skystrata.llm.pii_patterns import Span, pattern_spans
-from skystrata.llm.pii_segments import CUE, Window, candidates_of, cue_windows
+from skystrata.llm.pii_segments import MAX_ENTITY_TOKENS, Tokens
 from skystrata.llm.semi_crf import Candidates, Entity, SemiCrf
 
 _MADE_UP_EXAMPLES = 5000
-_TRAINING_WINDOWS, _DECODING_WINDOWS = 32, 128
+# A training step takes so many texts, or fewer if they are long.
+_STEP_TEXTS, _STEP_CHARACTERS = 32, 16_384
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _FINDINGS = pa.schema({"spans": pa.list_(_SPAN), "edited": pa.string()})
 
@@ -39,7 +39,7 @@ class PiiTagger:
     @cache
     def default(cls) -> "PiiTagger":
         """A tagger of ``MODEL_KINDS``, trained in a few seconds on made-up snippets."""
-        return cls.from_examples(made_up_examples(_MADE_UP_EXAMPLES), MODEL_KINDS)
+        return cls.from_examples(among_plain_text(made_up_examples(_MADE_UP_EXAMPLES)), MODEL_KINDS)
 
     @classmethod
     def fit(cls, annotated: DataFrame, max_examples: int = 5000, epochs: int = 5) -> "PiiTagger":
@@ -50,9 +50,10 @@ class PiiTagger:
 
     @classmethod
     def from_examples(cls, examples: Iterable[tuple[str, list[Span]]], kinds: Sequence[str]) -> "PiiTagger":
-        """Learn in one pass. Spans that are no candidate segments teach nothing."""
-        windows = ((window, spans) for text, spans in examples for window in cue_windows(text))
-        batches = (_with_truth(batch, kinds) for batch in batched(windows, _TRAINING_WINDOWS))
+        """Learn in one pass; warns of spans that split a token or have more than ``MAX_ENTITY_TOKENS``."""
+        examples = list(examples)
+        sizes = [max(len(text), _STEP_CHARACTERS // _STEP_TEXTS) for text, _ in examples]
+        batches = (_with_truth(examples[step], kinds) for step in runs_within(sizes, _STEP_CHARACTERS))
         return cls(SemiCrf.fit(batches, len(kinds)), kinds)
 
     def find(self, docs: DataFrame) -> DataFrame:
@@ -75,19 +76,16 @@ class PiiTagger:
         return [_combined(pattern_spans(text), own, len(text)) for text, own in zip(texts, entities)]
 
     def _entities(self, texts: Sequence[str]) -> Iterator[tuple[int, Span]]:
-        numbered = ((number, window) for number, text in enumerate(texts) for window in cue_windows(text))
-        for batch in batched(numbered, _DECODING_WINDOWS):
-            for entity in self.model.decode(candidates_of([window for _, window in batch])):
-                number, window = batch[entity.sequence]
-                if entity.first in window.core:
-                    yield number, Span(self.kinds[entity.label - 1], *window.span(entity.first, entity.end))
+        if texts:
+            tokens = Tokens.of(texts)
+            for first, end, label in self.model.decode_sparse(tokens.contenders(self.model)):
+                yield int(tokens.owners(first)), Span(self.kinds[label - 1], *tokens.span(first, end))
 
     def _findings(self, spark: SparkSession) -> Column:
         def search(texts: pa.Array) -> tuple[list, list]:
             spans, edited = [[]] * len(texts), [None] * len(texts)
-            with_cue = pc.indices_nonzero(pc.match_substring_regex(texts, CUE))
-            searched = texts.take(with_cue).to_pylist()
-            for place, text, found in zip(with_cue.to_pylist(), searched, self.spans_of(searched)):
+            searched = texts.to_pylist()
+            for place, (text, found) in enumerate(zip(searched, self.spans_of(searched))):
                 if found:
                     markers = ((start, end, f"[{kind.upper()}]") for kind, start, end in found)
                     spans[place], edited[place] = found, replace_spans(text, markers)
@@ -104,13 +102,13 @@ def _combined(matches: list[Span], entities: list[Span], text_length: int) -> li
     return sorted(matches + added, key=lambda span: span.start)
 
 
-def _with_truth(batch: Sequence[tuple[Window, list[Span]]], kinds: Sequence[str]) -> tuple[Candidates, list[Entity]]:
-    """The candidates of annotated windows, and those of them that are entities."""
-    candidates, entities = candidates_of([window for window, _ in batch]), []
-    for number, (window, spans) in enumerate(batch):
-        for kind, start, stop in (span for span in spans if span.end in window.ends):
-            end = window.ends.index(stop) + 1
-            sizes = candidates.size[(candidates.sequence == number) & (candidates.end == end)]
-            firsts = (first for first in (end - sizes).tolist() if window.span(first, end)[0] == start)
-            entities += [Entity(number, first, end, kinds.index(kind) + 1) for first in firsts]
-    return candidates, entities
+def _with_truth(batch: Sequence[tuple[str, list[Span]]], kinds: Sequence[str]) -> tuple[Candidates, list[Entity]]:
+    """The candidates of annotated texts, and those of them that are entities."""
+    tokens, entities = Tokens.of([text for text, _ in batch]), []
+    for number, (_, spans) in enumerate(batch):
+        for kind, start, stop in spans:
+            if found := tokens.candidate_at(number, start, stop):
+                entities.append(Entity(number, *found, kinds.index(kind) + 1))
+            else:
+                warnings.warn(f"skipped a {kind} span that is not 1 to {MAX_ENTITY_TOKENS} whole tokens", stacklevel=2)
+    return tokens.candidates(), entities

@@ -6,7 +6,8 @@ Names and filler are random syllables, so the model must go by the shape of a sp
 import random
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched
 
 from skystrata.llm.pii_patterns import Span
 from skystrata.llm.pii_segments import TITLES
@@ -53,6 +54,10 @@ _LOOKALIKES = (
 )
 MODEL_KINDS = tuple(_ENTITIES)
 
+# What sentences, headings, menus and lists without personal data are made of.
+_PLAIN_WORDS = ("~", "~", "~ ~ ~", "^", "^", "^ ~ ~", "^ ^", "!!!!", "~-~", "~'~")
+_PLAIN_GAPS = (" ", " ", ", ", ", ", ". ", ".\n", "\n", ": ", "; ", "! ", "? ", " | ", " - ")
+
 _ENTITY_SHARE = 0.45
 _SYLLABLES = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiou"]
 
@@ -75,6 +80,19 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span
         yield text, spans
 
 
+def among_plain_text(examples: Iterable[tuple[str, list[Span]]], seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
+    """The examples, and after every third a snippet of words and marks, as most of a corpus holds nothing else."""
+    chance = random.Random(seed)
+    for some in batched(examples, 3):
+        yield from some
+        forms, gaps = (chance.choices(options, k=chance.randint(1, 3)) for options in (_PLAIN_WORDS, _PLAIN_GAPS))
+        words = [_fill(chance.choice(forms), chance) for _ in range(chance.randint(1, 8))]
+        words += chance.choices(COMMON_WORDS, k=chance.randint(0, 2))
+        words += [chance.choice(string.punctuation) * chance.randint(1, 4) for _ in range(chance.randint(0, 2))]
+        chance.shuffle(words)
+        yield "".join(word + chance.choice(gaps) for word in words), []
+
+
 def _filler(chance: random.Random) -> str:
     forms = (" ~", " ~", f" {chance.choice(COMMON_WORDS)}", f" {chance.choice(COMMON_WORDS)}", ", ~", ". ^", " | ~")
     return _fill("".join(chance.choices(forms, k=chance.randint(0, 3))), chance)

@@ -37,10 +37,14 @@ _RULES: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
     "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda text: 10 <= len(_digits(text)) <= 15),
 }
 PATTERN_KINDS = tuple(_RULES)
+# Every match of a pattern holds one of these.
+_MARKS = "@0123456789"
 
 
 def pattern_spans(text: str) -> list[Span]:
     """Kind by kind, the leftmost non-overlapping matches that pass their kind's check."""
+    if not any(mark in text for mark in _MARKS):
+        return []
     return [
         Span(kind, *match.span())
         for kind, (pattern, is_valid) in _RULES.items()

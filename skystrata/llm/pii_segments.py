@@ -1,131 +1,186 @@
-"""The segments of a text that may be personal data, and their whole-span features.
+"""The segments of texts that may be personal data, and their whole-span features.
 
-A candidate has at most ``MAX_ENTITY_TOKENS`` tokens, and holds a *cue* or closely follows one: a digit, an at sign,
-a title or a word that announces a name. Tokens far from every cue can only lie outside entities, so the model need
-not visit them.
+Every run of at most ``MAX_ENTITY_TOKENS`` tokens of a text is a candidate, whatever it holds or follows.
 """
 
 import re
 import zlib
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from skystrata.llm.batches import offsets_of
-from skystrata.llm.semi_crf import FEATURE_BITS, Candidates
+from skystrata.llm.semi_crf import FEATURE_BITS, Candidates, Segments, SemiCrf
 
 MAX_ENTITY_TOKENS = 10
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Madame", "Monsieur", "Señor", "Señora")
-NAME_WORDS = ("name", "dear", "signed", "regards")
-CUE = rf"(?i)[0-9@]|[\[(]at[\])]|\b(?:{'|'.join(TITLES + NAME_WORDS)})\b"
 
-_CUES = re.compile(CUE, re.ASCII)
 # A token comes with the white space before it.
 _TOKENS = re.compile(r"\s*+(?:\w++(?:[-.@/+%:']\w++)*+|\S)")
 # In an outline, mixtures of letters and digits look alike, and so do all groups between colons.
 _CODES = re.compile(r"[a0]{2,}|(?<=:)[a0]|[a0](?=:)")
-_CUE_REACH = 3
 _CONTEXT = 3
-_MARGIN = MAX_ENTITY_TOKENS + _CUE_REACH + _CONTEXT
-_WINDOW_CORE = 96
+# So many tokens are scored at a time, which keeps their arrays in the processor's cache.
+_RUN_TOKENS = 8192
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
-class Window(NamedTuple):
-    """Consecutive ``tokens`` and where each ends in its text. It answers for the entities that begin in ``core``."""
-
-    tokens: list[str]
-    ends: list[int]
-    core: range
+@dataclass(frozen=True)
+class Tokens:
+    """The tokens of several texts in one row, with empty ones between the texts.
+
+    Text ``i`` has the places ``firsts[i]:ends[i]``. Each place has one of the ``codes`` into the columns of ``traits``
+    and into ``vocabulary``, and begins at one of the ``offsets``, in code points.
+    """
+
+    vocabulary: list[str]
+    traits: np.ndarray
+    codes: np.ndarray
+    offsets: np.ndarray
+    firsts: np.ndarray
+    ends: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Sequence[str]) -> "Tokens":
+        tokens, firsts, ends = [], [], []
+        for text in texts:
+            tokens += [""] * _CONTEXT
+            firsts.append(len(tokens))
+            tokens += _TOKENS.findall(text.rstrip())
+            ends.append(len(tokens))
+        row = pa.array(tokens + [""] * (MAX_ENTITY_TOKENS + 1), pa.large_string())
+        encoded = row.dictionary_encode()
+        vocabulary = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        traits = np.array(list(zip(*map(_traits_of, vocabulary))), np.uint64)
+        offsets = offsets_of(pc.utf8_length(row).to_numpy())
+        return cls(vocabulary, traits, encoded.indices.to_numpy(), offsets, np.array(firsts), np.array(ends))
+
+    def owners(self, places: np.ndarray | int) -> np.ndarray:
+        """The number of the text at or before each place."""
+        return np.searchsorted(self.firsts, places, "right") - 1
 
     def span(self, first: int, end: int) -> tuple[int, int]:
-        return self.ends[first] - len(self.tokens[first].lstrip()), self.ends[end - 1]
-
-
-def whole_window(text: str) -> Window:
-    tokens = _TOKENS.findall(text.rstrip())
-    return Window(tokens, offsets_of(list(map(len, tokens)))[1:].tolist(), range(len(tokens)))
-
-
-def cue_windows(text: str) -> Iterator[Window]:
-    """Windows of bounded size, whose cores hold the first token of every candidate exactly once."""
-    tokens, ends, _ = whole_window(text)
-    cues = np.unique(np.searchsorted(ends, [match.start() for match in _CUES.finditer(text)], "right"))
-    for cluster in filter(len, np.split(cues, np.flatnonzero(np.diff(cues) > 2 * _MARGIN) + 1)):
-        low, high = max(int(cluster[0]) - _MARGIN, 0), min(int(cluster[-1]) + _MARGIN, len(tokens))
-        for core in range(low, high, _WINDOW_CORE):
-            first, end = max(core - _MARGIN, low), min(core + _WINDOW_CORE + _MARGIN, high)
-            yield Window(tokens[first:end], ends[first:end], range(core - first, core - first + _WINDOW_CORE))
-
-
-def candidates_of(windows: Sequence[Window]) -> Candidates:
-    """The candidates of the windows, with hashed features of each span and of the tokens around it."""
-    lengths = np.array([len(window.tokens) for window in windows])
-    longest = int(lengths.max())
-    traits = np.zeros((len(windows), longest + 2 * _CONTEXT + MAX_ENTITY_TOKENS, len(_Traits._fields)), np.uint64)
-    for row, window in zip(traits, windows):
-        row[_CONTEXT : _CONTEXT + len(window.tokens)] = list(map(_traits_of, window.tokens))
-    word, shape, outline, digits, is_cue = np.moveaxis(traits, -1, 0)
-
-    firsts, sizes = np.arange(longest)[:, None], np.arange(1, MAX_ENTITY_TOKENS + 1)
-    cues_before = is_cue.cumsum(axis=1) - is_cue
-    near_cue = cues_before[:, _CONTEXT + firsts + sizes] > cues_before[:, _CONTEXT - _CUE_REACH + firsts]
-    sequence, first, extra = np.nonzero(near_cue & (firsts + sizes <= lengths[:, None, None]))
-
-    def at(trait: np.ndarray, shift: np.ndarray | int) -> np.ndarray:
-        return trait[sequence, _CONTEXT + first + shift]
-
-    def over_span(trait: np.ndarray, combine: np.ufunc) -> np.ndarray:
-        by_size = [trait[:, _CONTEXT : _CONTEXT + longest]]
-        for shift in range(_CONTEXT + 1, _CONTEXT + MAX_ENTITY_TOKENS):
-            by_size.append(combine(by_size[-1], trait[:, shift : shift + longest]))
-        return np.stack(by_size, axis=-1)[sequence, first, extra]
-
-    span_outline, span_digits = over_span(outline, _mix), over_span(digits, np.add)
-    features = [
-        extra.astype(np.uint64),
-        span_outline,
-        span_digits,
-        over_span(shape, _mix),
-        _mix(span_outline, span_digits),
-        _mix(span_outline, at(word, -1)),
-        _mix(span_outline, at(word, -2)),
+        """Where the places ``first:end`` start and end in their own text."""
+        origin, word = self.offsets[self.firsts[self.owners(first)]], self.vocabulary[self.codes[first]].lstrip()
+        return int(self.offsets[first + 1] - origin) - len(word), int(self.offsets[end] - origin)
+
+    def candidate_at(self, text: int, start: int, stop: int) -> tuple[int, int] | None:
+        """The first and end token, counted within the text, of the candidate with these code points."""
+        origin = int(self.firsts[text])
+        end = min(int(np.searchsorted(self.offsets, self.offsets[origin] + stop)), int(self.ends[text]))
+        for first in range(max(end - MAX_ENTITY_TOKENS, origin), end):
+            if self.span(first, end) == (start, stop):
+                return first - origin, end - origin
+        return None
+
+    def candidates(self) -> Candidates:
+        """All segments with their features, each text being one sequence."""
+        parts = []
+        for first, room, opening, closing, by_size in self._runs():
+            for size, spanning in enumerate(by_size, 1):
+                last = [feature[size - 1 :][: len(first)] for feature in closing]
+                features, fits = np.stack([*opening, *last, *spanning], axis=1, dtype=np.int32), room >= size
+                parts.append((first[fits], np.full(fits.sum(), size), features[fits]))
+        first, size, features = map(np.concatenate, zip(*parts))
+        sequence, shape = self.owners(first), (len(self.ends), int((self.ends - self.firsts).max()), MAX_ENTITY_TOKENS)
+        return Candidates(sequence, first + size - self.firsts[sequence], size, features, shape)
+
+    def contenders(self, model: SemiCrf) -> Segments:
+        """Score all segments, and keep those that reach the score without which none is in a best segmentation."""
+        parts, floors = [], model.score_floors(MAX_ENTITY_TOKENS)
+        for first, room, opening, closing, by_size in self._runs():
+            opened, closed = model.label_scores(opening), model.label_scores(closing)
+            for size, spanning in enumerate(by_size, 1):
+                scores = model.label_scores(spanning)
+                scores += opened
+                scores += closed[size - 1 :][: len(first)]
+                kept = np.unique(np.flatnonzero(scores >= floors[size - 1]) // max(scores.shape[1], 1))
+                kept = kept[room[kept] >= size]
+                parts.append((first[kept], np.full(len(kept), size), scores[kept]))
+        return Segments(*map(np.concatenate, zip(*parts)))
+
+    def _runs(self) -> Iterator[tuple]:
+        """Runs of places, the tokens left in the text from each, and the ``_features`` of the segments from there."""
+        for low in range(_CONTEXT, self.ends[-1] + 1, _RUN_TOKENS):
+            first = np.arange(low, min(low + _RUN_TOKENS, self.ends[-1] + 1))
+            codes = self.codes[low - _CONTEXT : low + len(first) + MAX_ENTITY_TOKENS]
+            yield first, self.ends[self.owners(first)] - first, *_features(self.traits.take(codes, axis=1), len(first))
+
+
+def _features(traits: np.ndarray, places: int) -> tuple[list, list, Iterator[list]]:
+    """Hashed features by a segment's first token, by its last, and for each size by its first token again."""
+    word, shape, outline, digits = traits
+
+    def at(trait: np.ndarray, shift: int) -> np.ndarray:
+        return trait[_CONTEXT + shift :][:places]
+
+    before = _mix(at(outline, -2), at(outline, -1))
+    opening = [
         _mix(at(word, -2), at(word, -1)),
         _mix(at(outline, -1), at(outline, 0)),
-        _mix(_mix(at(outline, -2), at(outline, -1)), at(outline, 0)),
-        _mix(_mix(at(outline, -2), at(outline, -1)), span_outline),
-        _mix(at(outline, extra), at(outline, extra + 1)),
-        *(at(shape, shift) for shift in (0, extra)),
-        *(at(word, shift) for shift in (-3, -2, -1, 0, extra)),
+        _mix(before, at(outline, 0)),
+        at(shape, 0),
+        *(at(word, shift) for shift in (-3, -2, -1, 0)),
     ]
-    hashed = _mix(np.column_stack(features), np.arange(len(features), dtype=np.uint64)) >> (64 - FEATURE_BITS)
-    bounds = (len(windows), longest, MAX_ENTITY_TOKENS)
-    return Candidates(sequence, first + extra + 1, extra + 1, hashed.astype(np.int32), bounds)
+    closing = [_mix(outline[_CONTEXT:-1], outline[_CONTEXT + 1 :]), shape[_CONTEXT:-1], word[_CONTEXT:-1]]
+
+    def by_size() -> Iterator[list[np.ndarray]]:
+        span_outline, span_shape, span_digits = at(outline, 0), at(shape, 0), at(digits, 0)
+        for size in range(1, MAX_ENTITY_TOKENS + 1):
+            stirred = _mix(span_outline, 0)
+            paired = (stirred + other for other in (span_digits, at(word, -1), at(word, -2), before))
+            spanning = [np.full(places, size, np.uint64), span_outline, span_digits, span_shape, *paired]
+            yield _hashed(spanning, len(opening) + len(closing))
+            span_outline, span_shape = _mix(span_outline, at(outline, size)), _mix(span_shape, at(shape, size))
+            span_digits = span_digits + at(digits, size)
+
+    return _hashed(opening, 0), _hashed(closing, len(opening)), by_size()
+
+
+def _hashed(features: list[np.ndarray], first_number: int) -> list[np.ndarray]:
+    salted = (feature ^ np.uint64(number << 32) for number, feature in enumerate(features, first_number))
+    return [(feature * _MIXER >> (64 - FEATURE_BITS)).view(np.int64) for feature in salted]
 
 
 class _Traits(NamedTuple):
-    """Hashes of a token in lower case, of its ``shape`` (Aa-000) and of its ``outline`` (Aa-0); and two counts."""
+    """Hashes of a token in lower case, of its ``shape`` (Aa-000) and of its ``outline`` (Aa-0); and its digits."""
 
     word: int
     shape: int
     outline: int
     digits: int
-    is_cue: bool
+
+
+class _CharacterClasses(dict):
+    """A table for ``str.translate`` that fills itself."""
+
+    def __missing__(self, code: int) -> str:
+        c = chr(code)
+        return self.setdefault(code, "0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c)
+
+
+_CLASSES = _CharacterClasses()
 
 
 @lru_cache(maxsize=1 << 16)
 def _traits_of(token: str) -> _Traits:
     word = token.lstrip()
-    classes = "".join("0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else c for c in word)
-    shape = "title" if word in TITLES else re.sub(r"([aA])\1+", r"\1", classes)
+    classes = "title" if word in TITLES else word.translate(_CLASSES)
+    return _Traits(zlib.crc32(word.lower().encode()), *_forms_of(classes))
+
+
+@lru_cache(maxsize=1 << 12)
+def _forms_of(classes: str) -> tuple[int, int, int]:
+    shape = re.sub(r"([aA])\1+", r"\1", classes)
     outline = _CODES.sub("x", re.sub("0+", "0", shape))
-    hashes = (zlib.crc32(form.encode()) for form in (word.lower(), shape, outline))
-    # An "at" with no space before it stands in brackets.
-    return _Traits(*hashes, classes.count("0"), token.lower() == "at" or bool(_CUES.search(word)))
+    return zlib.crc32(shape.encode()), zlib.crc32(outline.encode()), classes.count("0")
 
 
-def _mix(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+def _mix(one: np.ndarray, other: np.ndarray | int) -> np.ndarray:
     mixed = one * _MIXER
     return ((mixed ^ mixed >> 32) + other) * _MIXER

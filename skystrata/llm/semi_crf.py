@@ -4,7 +4,7 @@ A segmentation cuts a sequence into typed entities of bounded size, and single t
 score adds up the weights of each entity's whole-span features and of each pair of neighbouring labels.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,6 +13,8 @@ import numpy as np
 FEATURE_BITS = 16
 
 _IMPOSSIBLE = -1e6
+_ROUNDING = 1e-3
+_DECODED_TOKENS = 16_384
 
 
 class Candidates(NamedTuple):
@@ -28,6 +30,14 @@ class Candidates(NamedTuple):
     shape: tuple[int, int, int]
 
 
+class Segments(NamedTuple):
+    """Segments of one long sequence: ``size`` tokens from ``first`` on, with a row of ``scores`` by entity label."""
+
+    first: np.ndarray
+    size: np.ndarray
+    scores: np.ndarray
+
+
 class Entity(NamedTuple):
     sequence: int
     first: int
@@ -73,12 +83,48 @@ class SemiCrf:
                     yield Entity(sequence, first, end, label)
                 end, label = first, int(earlier_label[first, sequence, label])
 
+    def decode_sparse(self, segments: Segments) -> Iterator[tuple[int, int, int]]:
+        """The first token, end and label of each entity in the best segmentation that ``segments`` allow.
+
+        A token that no segment holds has label 0, so the stretches between such tokens are decoded apart, in batches
+        of similar length.
+        """
+        order = np.argsort(segments.first, kind="stable")
+        first, size, scores = (field[order] for field in segments)
+        reach = np.maximum.accumulate(first + size)
+        opens = first > np.append(-1, reach)[:-1]
+        origins, stretch = first[opens], opens.cumsum() - 1
+        lengths = reach[np.roll(opens, -1)] - origins
+        scored, magnitudes = SemiCrf(scores, self.transitions), np.ceil(np.log2(lengths)).astype(int)
+        for magnitude in np.unique(magnitudes):
+            alike, per_batch = np.flatnonzero(magnitudes == magnitude), max(_DECODED_TOKENS >> magnitude, 1)
+            for batch in np.split(alike, range(per_batch, len(alike), per_batch)):
+                own = np.flatnonzero(np.isin(stretch, batch))
+                sequence, end = np.searchsorted(batch, stretch[own]), first[own] + size[own] - origins[stretch[own]]
+                shape = (len(batch), int(lengths[batch].max()), int(size[own].max()))
+                for entity in scored.decode(Candidates(sequence, end, size[own], own[:, None], shape)):
+                    origin = int(origins[batch[entity.sequence]])
+                    yield origin + entity.first, origin + entity.end, entity.label
+
+    def score_floors(self, max_size: int) -> np.ndarray:
+        """By size less one and entity label: below this score, plain tokens beat an entity between any neighbours."""
+        moves = self.transitions
+        most_gained = (moves[:, 1:] - moves[:, :1]).max(axis=0) + (moves[1:] - moves[0]).max(axis=1)
+        return np.arange(max_size, dtype=moves.dtype)[:, None] * moves[0, 0] - most_gained - _ROUNDING
+
+    def label_scores(self, features: Sequence[np.ndarray]) -> np.ndarray:
+        """By segment and entity label, the sum of the weights of ``features``, each with an entry per segment."""
+        scores = self.weights.take(features[0], axis=0)
+        for feature in features[1:]:
+            scores += self.weights.take(feature, axis=0)
+        return scores
+
     def segment_scores(self, candidates: Candidates) -> np.ndarray:
         """Scores by end, size less one, sequence and label. Sequences are padded with at least one plain token."""
         sequences, tokens, max_size = candidates.shape
         scores = np.full((tokens + 2, max_size, sequences, len(self.transitions)), _IMPOSSIBLE, np.float32)
         scores[:, 0, :, 0] = 0
-        by_label = sum(self.weights[feature] for feature in candidates.features.T)
+        by_label = self.label_scores(candidates.features.T)
         scores[candidates.end, candidates.size - 1, candidates.sequence, 1:] = by_label
         return scores
 

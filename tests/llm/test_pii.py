@@ -13,7 +13,8 @@ from skystrata.llm import queries
 from skystrata.llm.corpus import read_table
 from skystrata.llm.pii import PiiTagger
 from skystrata.llm.pii_examples import made_up_examples
-from skystrata.llm.pii_patterns import pattern_spans
+from skystrata.llm.pii_patterns import Span, pattern_spans
+from skystrata.llm.pii_segments import Tokens
 from skystrata.llm.semi_crf import Candidates, SemiCrf
 from tests.comparing import rows_of
 from tests.llm.corpora import documents, odd_rows, prose
@@ -116,6 +117,32 @@ def test_a_new_kind_is_learned_from_annotated_rows(spark):
     assert found_in("in room 512 badge Q-777 seen", PiiTagger.fit(annotated)) == [("badge", "Q-777")]
 
 
+def test_entities_without_digits_signs_or_titles_are_learned_and_redacted(spark):
+    examples = []
+    for seed in range(400):
+        one, other, *_ = (word for word in re.findall("[a-z]+", prose(seed, 20).lower()) if len(word) == 6)
+        name, address = f"{one} {other}".title(), f"{one} at {other} dot org"
+        examples += [(f"{name} wrote", [Span("person", 0, len(name))]), (prose(seed, 12), [])]
+        examples.append((f"ask {address}", [Span("mailbox", 4, 4 + len(address))]))
+    tagger = PiiTagger.from_examples(examples, ["person", "mailbox"])
+    docs = documents(spark, [(1, "Ana Lopez wrote"), (2, "ask jo at example dot org"), (3, prose(999))])
+    expected = [(1, "[PERSON] wrote"), (2, "ask [MAILBOX]"), (3, prose(999))]
+    assert rows_of(tagger.redact(docs), "doc_id", "text") == expected
+
+
+def test_pruning_by_score_changes_no_entity():
+    texts = [text for text, _ in made_up_examples(300, seed=2)] + ["", prose(1), "415-555-0132 " * 40]
+    model, tokens = PiiTagger.default().model, Tokens.of(texts)
+    unpruned = model.decode(tokens.candidates())
+    expected = [(tokens.firsts[text] + first, tokens.firsts[text] + end, label) for text, first, end, label in unpruned]
+    assert len(expected) > 100 and sorted(model.decode_sparse(tokens.contenders(model))) == sorted(expected)
+
+
+def test_a_span_that_cannot_be_learned_is_reported():
+    with pytest.warns(UserWarning, match="whole tokens"):
+        PiiTagger.from_examples([("Ana Lopez wrote", [Span("person", 1, 9)])], ["person"])
+
+
 def test_redaction_changes_only_documents_with_personal_data(spark):
     docs = documents(spark, [(1, "😀 jo@example.org at 192.0.2.1"), (2, prose(2)), *odd_rows()])
     redacted = PiiTagger.default().redact(docs).cache()
