@@ -4,6 +4,7 @@ A *pattern* is a multiset of lengths that fits one bin. The program asks for the
 of patterns, that cover the count of every length. Its size depends on the capacity alone, not on the items.
 """
 
+import warnings
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Mapping
@@ -16,6 +17,8 @@ Pattern = tuple[int, ...]
 
 _UPDATES_PER_PRICING = 100
 _LEARNING_RATE = 0.2
+# The search has stalled when so many pricings narrow the gap by less than this share of the gap that is allowed.
+_STALL_PRICINGS, _STALL_SHARE = 100, 0.1
 # As shares of the count of a pattern's scarcest length.
 _ENTERING_SHARE, _LEAVING_SHARE = 0.01, 0.002
 
@@ -29,33 +32,54 @@ class FractionalPacking:
 
 
 def solve(
-    histogram: Mapping[int, int], capacity: int, tolerance: float = 1e-3, max_pricings: int = 100
+    histogram: Mapping[int, int], capacity: int, tolerance: float = 1e-3, max_pricings: int | None = None
 ) -> FractionalPacking:
     """Solve the program by multiplicative weights, to within ``tolerance`` or one bin of its lower bound.
 
     Each length has a weight, which is multiplied up while the length is short of cover and down while it has too
     much. Each pattern's copies are multiplied by the weight of its content, so only patterns worth a whole bin
     last. In between, a knapsack over the weights brings in new patterns and proves a lower bound. The first
-    patterns are those of best fit. Stopping at ``max_pricings`` can cost bins, but never leaves an item out.
+    patterns are those of best fit.
+
+    Pricing goes on for as long as it narrows the gap. If it stalls first, or reaches a given ``max_pricings``, a
+    warning states the gap and the best cover so far is returned. That can cost bins, but never leaves an item out.
     """
     demand = np.zeros(capacity + 1)
     demand[list(histogram)] = list(histogram.values())
     weights = (demand > 0) * np.arange(capacity + 1) / capacity
     pool, lower_bound = best_fit(histogram, capacity, {}), float(weights @ demand)
-    for _ in range(max_pricings if histogram else 0):
+    best, fewest, best_fit_bins = pool, np.inf, sum(pool.values())
+    earlier_gap, recent_weights = np.inf, np.zeros_like(weights)
+
+    def allowed_gap() -> float:
+        return max(1, lower_bound * tolerance)
+
+    pricings, stalled = 0, False
+    while min(fewest, best_fit_bins) - lower_bound > allowed_gap():
+        if stalled or pricings == max_pricings:
+            state = f"{min(fewest, best_fit_bins):.1f} bins against a lower bound of {lower_bound:.1f}"
+            warnings.warn(f"the gap was still open after {pricings} pricings: {state}", stacklevel=2)
+            break
         offers, best_worth = _price(weights)
         lower_bound = max(lower_bound, float(weights @ demand) / best_worth)
         entering = {pattern: _ENTERING_SHARE * _available(pattern, histogram) for pattern in offers}
         pool, weights, bins = _reweigh(entering | pool, weights, demand)
-        if bins <= max(lower_bound + 1, lower_bound * (1 + tolerance)):
-            break
-    return FractionalPacking(pool, lower_bound)
+        if bins < fewest:
+            best, fewest = pool, bins
+        pricings, recent_weights = pricings + 1, recent_weights + weights / _STALL_PRICINGS
+        if pricings % _STALL_PRICINGS == 0:
+            # Weights may circle around their optimum, and then their mean proves a better bound than any of them.
+            lower_bound = max(lower_bound, float(recent_weights @ demand) / _price(recent_weights)[1])
+            stalled = fewest - lower_bound >= earlier_gap - _STALL_SHARE * allowed_gap()
+            earlier_gap, recent_weights = fewest - lower_bound, np.zeros_like(weights)
+    return FractionalPacking(best, lower_bound)
 
 
 def rounded(packing: FractionalPacking, histogram: Mapping[int, int], capacity: int) -> dict[Pattern, int]:
     """Whole copies of patterns that hold exactly the histogram.
 
-    Copies are rounded as far as items remain. Those left over go into gaps and new bins by best fit.
+    Copies are rounded as far as items remain. Those left over go into gaps and new bins by best fit. Should
+    best fit alone need fewer bins, its packing is returned.
     """
     left, bins = Counter(histogram), {}
     for pattern, copies in sorted(packing.copies.items(), key=lambda entry: -entry[1]):
@@ -63,7 +87,8 @@ def rounded(packing: FractionalPacking, histogram: Mapping[int, int], capacity:
             bins[pattern] = whole
             for length in pattern:
                 left[length] -= whole
-    return best_fit(+left, capacity, bins)
+    packings = best_fit(+left, capacity, bins), best_fit(histogram, capacity, {})
+    return min(packings, key=lambda patterns: sum(patterns.values()))
 
 
 def best_fit(histogram: Mapping[int, int], capacity: int, bins: Mapping[Pattern, int]) -> dict[Pattern, int]:

@@ -57,6 +57,25 @@ def test_rounding_stays_within_a_percent_of_the_lower_bound(shortest, longest):
     assert bins_for(histogram, 256) <= 1.01 * configuration_lp.solve(histogram, 256).lower_bound
 
 
+def test_a_slowly_converging_histogram_is_priced_for_as_long_as_that_helps():
+    chance = random.Random(1)
+    histogram = Counter(chance.randint(400, 899) for _ in range(20_000))
+    assert bins_for(histogram, 2048) <= 1.005 * sum(histogram.elements()) / 2048
+
+
+def test_stopping_with_an_open_gap_warns():
+    chance = random.Random(80)
+    with pytest.warns(UserWarning, match="still open after 2 pricings"):
+        configuration_lp.solve(Counter(chance.randint(80, 140) for _ in range(20_000)), 256, max_pricings=2)
+
+
+def test_rounding_never_needs_more_bins_than_best_fit():
+    histogram = {43: 10_000, 29: 1000, 28: 100, 59: 1000, 17: 10, 25: 10_000, 57: 10_000, 26: 1000}
+    assert bins_for(histogram, 100) <= sum(configuration_lp.best_fit(histogram, 100, {}).values())
+    wasteful = configuration_lp.FractionalPacking({(50,): 4.0}, lower_bound=2)
+    assert configuration_lp.rounded(wasteful, {50: 4}, 100) == {(50, 50): 2}
+
+
 def test_odd_rows_survive_a_round_trip_through_sequences(spark):
     rows = [(seed, prose(seed, 5 + 3 * seed)) for seed in range(40)] + odd_rows()
     packed = packing.pack(packing.cut_pieces(documents(spark, rows), end_id=0, sequence_tokens=128), 128).cache()
