@@ -1,14 +1,14 @@
 """Finding and removing benchmark passages with an FM-index per training shard.
 
 Each task cuts its documents into shards, indexes a shard's words and searches it for every window of the benchmark,
-so searching needs no shuffle. The benchmark reaches the tasks in blocks of bounded size, one pass per block. Passes
-before the last store only their hits, which the last one looks up; the corpus is never copied.
+so searching needs no shuffle. The executors prepare the benchmark in blocks of bounded size on shared storage, from
+where the tasks load one block per pass. Passes before the last store only their hits, which the last one looks up; the
+corpus is never copied.
 
 Words are runs of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case. A *window* is
 ``window_words`` consecutive words of an item, or all words of a shorter one. An item without words matches nothing.
 """
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from skystrata.functions.sql import named
 from skystrata.llm.batches import SLICE_BYTES, TEXT, expand_ranges, per_text
+from skystrata.llm.benchmark_blocks import Block, Windows, write_blocks
 from skystrata.llm.editing import replace_spans, with_edited_text
 from skystrata.llm.fm_index import FmIndex
 from skystrata.llm.words import ALPHANUMERIC, Words
@@ -30,7 +31,6 @@ from skystrata.runtime.scratch import staged
 REMOVAL_MARKER = "[REMOVED]"
 
 _SEPARATOR, _FIRST_WORD_SYMBOL = 1, 2
-_ITEM_OVERHEAD_BYTES = 32
 _DIGEST = f"unhex(sha2({TEXT}, 256))"
 _SPAN = pa.struct({name: pa.int64() for name in ("first_word", "end_word", "start", "end")})
 _FINDINGS = pa.schema(
@@ -42,8 +42,8 @@ _FINDINGS = pa.schema(
 class Decontaminator:
     """Holds documents against ``benchmark``, which has an ``item_id`` and a ``text``.
 
-    ``shard_bytes`` of documents make one index and ``block_bytes`` of items one broadcast; either holds at least
-    one whole text. They bound memory and do not change results.
+    ``shard_bytes`` of documents make one index and the items that start within ``block_bytes`` one block; either
+    holds at least one whole text. They bound memory and do not change results.
     """
 
     benchmark: DataFrame
@@ -72,36 +72,18 @@ class Decontaminator:
 
     def _search(self, docs: DataFrame) -> tuple[DataFrame, Column]:
         """The findings over all blocks, and the rows to compute them on, which carry those of the earlier blocks."""
-        blocks, hits = self._blocks(), []
-        items = next(blocks)
-        for following in blocks:
-            hits.append(staged(_hits_by_text(docs, self._search_block(items))))
-            items = following
+        *earlier, last = write_blocks(self.benchmark, self.window_words, self.block_bytes)
+        hits = [staged(_hits_by_text(docs, self._search_block(block))) for block in earlier]
         if not hits:
-            return docs, self._search_block(items)
+            return docs, self._search_block(last)
         carried = "_" * max(map(len, docs.columns)) + "found"
-        return _with_hits(docs, reduce(DataFrame.union, hits), carried), self._search_block(items, F.col(carried))
-
-    def _search_block(self, items: Sequence[tuple[str | None, str]], *earlier: Column) -> Column:
-        spark = self.benchmark.sparkSession
-        windows = spark.sparkContext.broadcast(_Windows.of(items, self.window_words))
+        return _with_hits(docs, reduce(DataFrame.union, hits), carried), self._search_block(last, F.col(carried))
 
+    def _search_block(self, block: Block, *earlier: Column) -> Column:
         def search_shard(texts: pa.Array, findings: pa.StructArray | None = None) -> tuple:
-            return _findings(texts, windows.value, findings)
-
-        return per_text(spark, search_shard, _FINDINGS, *earlier, slice_bytes=self.shard_bytes)
+            return _findings(texts, block.windows, findings)
 
-    def _blocks(self) -> Iterator[list[tuple[str | None, str]]]:
-        """The items in at least one block, fetched a partition at a time."""
-        items = self.benchmark.selectExpr("string(item_id)", "text", "octet_length(text)").where("text != ''")
-        block, size = [], 0
-        for item_id, text, text_bytes in items.toLocalIterator():
-            if block and size + text_bytes > self.block_bytes:
-                yield block
-                block, size = [], 0
-            block.append((item_id, text))
-            size += text_bytes + _ITEM_OVERHEAD_BYTES
-        yield block
+        return per_text(self.benchmark.sparkSession, search_shard, _FINDINGS, *earlier, slice_bytes=self.shard_bytes)
 
 
 def _hits_by_text(docs: DataFrame, found: Column) -> DataFrame:
@@ -119,26 +101,7 @@ def _with_hits(docs: DataFrame, hits: DataFrame, name: str) -> DataFrame:
     return joined.select("doc.*", F.expr(known).alias(name))
 
 
-@dataclass(frozen=True)
-class _Windows:
-    """Window ``i`` is ``lengths[i]`` codes from ``starts[i]`` on, and belongs to ``item_ids[items[i]]``."""
-
-    vocabulary: pa.Array
-    codes: np.ndarray
-    starts: np.ndarray
-    lengths: np.ndarray
-    items: np.ndarray
-    item_ids: list[str | None]
-
-    @classmethod
-    def of(cls, items: Sequence[tuple[str | None, str]], window_words: int) -> "_Windows":
-        words = Words.of(pa.array([text for _, text in items], pa.large_string()), ALPHANUMERIC)
-        lengths = np.minimum(words.counts, window_words)
-        owners, starts = expand_ranges(words.bounds[:-1], np.where(lengths, words.counts - lengths + 1, 0))
-        return cls(words.vocabulary, words.codes, starts, lengths[owners], owners, [item_id for item_id, _ in items])
-
-
-def _findings(texts: pa.Array, windows: _Windows, earlier: pa.StructArray | None) -> tuple:
+def _findings(texts: pa.Array, windows: Windows, earlier: pa.StructArray | None) -> tuple:
     """Search one shard, and merge what occurs with the ``earlier`` findings."""
     words = Words.of(texts, ALPHANUMERIC)
     first, end, item_ids = _occurrences(words, windows)
@@ -156,7 +119,7 @@ def _findings(texts: pa.Array, windows: _Windows, earlier: pa.StructArray | None
     return words.counts, spans, [sorted(ids - {None}) for ids in item_ids], edited
 
 
-def _occurrences(words: Words, windows: _Windows) -> tuple[np.ndarray, np.ndarray, list[set]]:
+def _occurrences(words: Words, windows: Windows) -> tuple[np.ndarray, np.ndarray, list[set]]:
     """The first and end word of every occurrence of a window, and the ids of the items found in each text."""
     index = FmIndex(np.insert(words.codes + _FIRST_WORD_SYMBOL, words.bounds[1:], _SEPARATOR))
     symbols = pc.add(pc.index_in(windows.vocabulary, words.vocabulary), _FIRST_WORD_SYMBOL).fill_null(-1).to_numpy()

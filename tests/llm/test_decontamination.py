@@ -8,6 +8,7 @@ import pytest
 from skystrata.llm import decontamination, queries
 from skystrata.llm.corpus import read_table
 from skystrata.llm.decontamination import Decontaminator
+from skystrata.llm.words import Words
 from skystrata.runtime.scratch import staged
 from skystrata.runtime.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.comparing import in_order, plan_of, rows_of
@@ -106,6 +107,20 @@ def test_hits_too_many_to_broadcast_reach_a_hot_group_of_copies(spark, configure
     assert rows_of(cleaned, "doc_id", "text") == in_order(expected)
 
 
+def test_only_executors_split_the_benchmark_into_words(spark, monkeypatch):
+    # The executors' Python processes import the class afresh.
+    monkeypatch.delattr(Words, "of")
+    found = Decontaminator(benchmark(spark).repartition(3), block_bytes=400).find(documents(spark, ROWS))
+    assert rows_of(found.drop("spans")) == in_order(brute_force(ROWS, ITEMS))
+
+
+def test_blocks_are_loaded_from_a_store_that_only_spark_reads(spark, tmp_path, monkeypatch):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.blocks.link./shared", tmp_path.as_uri())
+    monkeypatch.setattr("skystrata.llm.benchmark_blocks.scratch_folder", lambda _: "viewfs://blocks/shared/new blocks")
+    found = Decontaminator(benchmark(spark)).find(documents(spark, ROWS))
+    assert rows_of(found.drop("spans")) == in_order(brute_force(ROWS, ITEMS))
+
+
 def test_empty_tables(spark):
     assert Decontaminator(benchmark(spark), block_bytes=400).find(documents(spark, [])).isEmpty()
     assert Decontaminator(benchmark(spark)).find(documents(spark, [])).isEmpty()
