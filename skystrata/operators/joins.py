@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
-from skystrata.functions.sql import hash_of, listed
+from skystrata.functions.sql import hash_of, listed, named
 from skystrata.functions.times import utc_day_number
 from skystrata.operators.skew import find_hot_keys
 from skystrata.runtime.scratch import measured
@@ -18,6 +18,8 @@ _MAX_SALTS = 4_096
 _STREAM_SALTS = 32
 _ROW_OVERHEAD_BYTES = 32
 _SPAN_BUCKETS = 512
+# A block of a Bloom filter. With at most this many keys in it, about one row in a thousand passes by chance.
+_BLOCK_WORDS, _BLOCK_KEYS = 8, 32
 
 
 def row_bytes(columns: Iterable[StructField]) -> str:
@@ -47,6 +49,26 @@ def null_safe_join(
     return joined.drop(*twins.values())
 
 
+def likely_matches(rows: DataFrame, keys: DataFrame, on: Sequence[str], key_count: int) -> DataFrame:
+    """All the ``rows`` that ``null_safe_join`` would pair with ``keys``, and a few more. They are not shuffled.
+
+    The keys are broadcast as a Bloom filter of a few bytes each: a key sets one bit in every word of one block. The
+    filter stays within the broadcast limit, so with too many keys it lets more rows pass, but never loses one.
+    """
+    fitting = BROADCAST_BYTES.value(rows.sparkSession) // (_ROW_OVERHEAD_BYTES + 8 + 8 * _BLOCK_WORDS)
+    blocks = 2 ** int(math.log2(max(min(2 * key_count // _BLOCK_KEYS, fitting), 1)))
+    bits = {f"_word_{n}": f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))" for n in range(_BLOCK_WORDS)}
+
+    def placed(side: DataFrame) -> DataFrame:
+        hashed = side.selectExpr("*", f"{hash_of(on)} AS _hash")
+        return hashed.selectExpr("*", f"xxhash64(_hash) & {blocks - 1} AS _block")
+
+    words = named(**{word: f"bit_or({bit})" for word, bit in bits.items()})
+    bloom = placed(keys).repartition("_block").groupBy("_block").agg(*words)
+    all_set = " AND ".join(f"({word} & {bit}) != 0" for word, bit in bits.items())
+    return placed(rows).join(F.broadcast(bloom), "_block").where(all_set).select(*rows.columns)
+
+
 class Lookup:
     """A table to be joined to many rows, of which a large share may have the same key.
 

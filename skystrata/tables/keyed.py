@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from skystrata.functions.sql import listed
-from skystrata.operators.joins import Lookup, null_safe_join, row_bytes, sized, total_bytes
+from skystrata.operators.joins import Lookup, likely_matches, null_safe_join, row_bytes, sized, total_bytes
 from skystrata.operators.layout import gather
 from skystrata.operators.newest import newest_per_key
 from skystrata.runtime.filesystem import Location
+from skystrata.runtime.scratch import measured
 from skystrata.runtime.session import run_together
 from skystrata.runtime.settings import BROADCAST_BYTES
 from skystrata.schema import INT, schema_of
@@ -193,11 +194,16 @@ class KeyedTable(Versioned[KeyedVersion]):
         emptied = KeyedVersion(number, base.key, base.schema, rebuilt_in=number, notes=base.notes | notes)
         return self._commit(replace(emptied, batches=pieces))
 
-    def compact(self, min_superseded_bytes: int = 0, rows_per_file: int = 5_000_000) -> None:
+    def compact(
+        self, min_superseded_bytes: int = 0, rows_per_file: int = 5_000_000, rows_per_sort: int = 1_000_000
+    ) -> None:
         """Rewrite in key order, and without superseded rows, the parts that merges have added to.
 
         Each part is committed on its own, so a failed run keeps its progress. ``min_superseded_bytes`` leaves out
         the parts whose list of superseded keys is still shorter than that.
+
+        One task sorts each file. So that it need not spill, a part is cut into files of ``rows_per_sort`` rows, as
+        far as that leaves no more files than the part had of its own.
         """
         base, committing = self.version(), threading.Lock()
         list_bytes = _bytes_by_part(base.superseded)
@@ -206,7 +212,9 @@ class KeyedTable(Versioned[KeyedVersion]):
 
         def rewrite(part: int, stored_rows: int) -> None:
             rows = self._without(_within(base.superseded, [part]), self._stored(base, [part]))
-            pieces, _ = self._write_pieces(rows, base.number, math.ceil(stored_rows / rows_per_file))
+            own_files = len(self._read_pieces(self._identity(), _within(base.batches, [part])).inputFiles())
+            files = max(math.ceil(stored_rows / rows_per_file), min(math.ceil(stored_rows / rows_per_sort), own_files))
+            pieces, _ = self._write_pieces(rows, base.number, files)
             with committing:
                 self._commit(_with_part_rewritten(self.version(), base, part, pieces))
 
@@ -228,7 +236,7 @@ class KeyedTable(Versioned[KeyedVersion]):
         if pieces and (removed or base.snapshot or _within(base.batches, parts)):
             offered = self._read_pieces(columns, pieces)
             stored = self._stored(base, parts).where(self._calendar.on_dates(batch["dates"]))
-            contests = self._contests(sized(offered, batch["key_bytes"]), stored, order, ties_replace)
+            contests = self._contests(offered, batch, stored, order, ties_replace)
             losers = self._without(_within(base.superseded, parts), contests).selectExpr(
                 *self.key, f"if(offer_wins, {WRITTEN_IN}, {number}) AS {WRITTEN_IN}", "offer_wins"
             )
@@ -241,8 +249,21 @@ class KeyedTable(Versioned[KeyedVersion]):
             self._commit(replace(merged, rebuilt_in=number) if removed else merged)
         return report
 
-    def _contests(self, offered: DataFrame, stored: DataFrame, order: Sequence[str], ties_replace: bool) -> DataFrame:
-        """The keys that are on both sides, and whether the ``offer_wins``. No other columns than these are read."""
+    def _contests(
+        self, offered: DataFrame, batch: dict, stored: DataFrame, order: Sequence[str], ties_replace: bool
+    ) -> DataFrame:
+        """The keys that are on both sides, and whether the ``offer_wins``. No other columns than these are read.
+
+        If the figures of the ``batch`` forbid broadcasting it, the stored rows are first narrowed down to its likely
+        matches, so that what is moved still follows the batch and not the table.
+        """
+        if batch["key_bytes"] <= BROADCAST_BYTES.value(self.spark):
+            offered = F.broadcast(offered)
+        else:
+            compared = stored.select(*dict.fromkeys([*self.key, *order, WRITTEN_IN]))
+            likely = likely_matches(compared, offered, self.key, batch["keys"])
+            stored, size = measured(likely, bytes=total_bytes(likely.schema))
+            stored = sized(stored, size["bytes"])
         rank = f"struct({listed(['0', *order])})"
         offered = offered.selectExpr(*self.key, f"{rank} AS offered")
         stored = stored.selectExpr(*self.key, f"{rank} AS stored", WRITTEN_IN)
@@ -259,8 +280,8 @@ class KeyedTable(Versioned[KeyedVersion]):
             sizes=f"array({listed(sizes)})",
         )
         updated, kept, size_of = counts["updated"], counts["kept"], dict(zip(parts, counts["sizes"]))
-        measured = [piece._replace(size=size_of[piece.part]) for piece in pieces]
-        return replace(report, inserted=report.inserted - updated - kept, updated=updated, kept=kept, losers=measured)
+        lists = [piece._replace(size=size_of[piece.part]) for piece in pieces]
+        return replace(report, inserted=report.inserted - updated - kept, updated=updated, kept=kept, losers=lists)
 
     def _write_pieces(self, rows: DataFrame, number: int, files: int = 0, **figures: str) -> tuple[list[Piece], dict]:
         """Write one folder per part, sorted by key; return them, and the figures with the rows' ``dates``.
@@ -270,9 +291,9 @@ class KeyedTable(Versioned[KeyedVersion]):
         folder, placed = self._new_folder(), rows.selectExpr("*", f"{self._calendar.part} AS {_PART}")
         placed = placed.repartitionByRange(files, *self.key) if files else gather(placed, _PART)
         in_order = placed.sortWithinPartitions(_PART, *self.key)
-        measured = self._write_folder(in_order, folder, _PART, dates=self._calendar.all_dates, **figures)
-        parts = sorted({date[0] for date in measured["dates"]})
-        return [Piece(number, part, f"{folder}/{_PART}={part}") for part in parts], measured
+        written = self._write_folder(in_order, folder, _PART, dates=self._calendar.all_dates, **figures)
+        parts = sorted({date[0] for date in written["dates"]})
+        return [Piece(number, part, f"{folder}/{_PART}={part}") for part in parts], written
 
     def _stored(
         self, version: KeyedVersion, parts: Collection[int] = ALL_PARTS, **audit_columns: DataType

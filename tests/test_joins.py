@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from skystrata.operators.joins import Lookup, null_safe_join, span_join
+from skystrata.operators.joins import Lookup, likely_matches, null_safe_join, span_join
 from skystrata.operators.skew import find_hot_keys
 from skystrata.runtime.settings import BROADCAST_BYTES, HOT_KEY_ROWS
 from tests.builders import at, frame
@@ -33,6 +33,16 @@ def test_long_values_count_against_the_broadcast_limit(spark, configure, skewed)
     assert "Broadcast" not in plan_of(Lookup(table, ["key"]).join(skewed))
 
 
+@pytest.mark.parametrize(("limit", "most_passing"), [(0, 20_000), (1_000_000, 1100)])
+def test_likely_matches_lose_no_match_however_small_the_filter(spark, configure, limit, most_passing):
+    configure(BROADCAST_BYTES, limit)
+    rows = spark.range(20_000).selectExpr("id", "nullif(id, 0) AS no", "if(id % 3 = 0, NULL, string(id)) AS code")
+    keys = rows.where("id % 20 = 0")
+    passing = rows_of(likely_matches(rows, keys, ["no", "code"], key_count=1000))
+    assert set(rows_of(keys)) <= set(passing)
+    assert len(set(passing)) == len(passing) <= most_passing
+
+
 def test_only_keys_above_the_threshold_are_hot(configure, skewed):
     assert not find_hot_keys(skewed, ["key"])
     configure(HOT_KEY_ROWS, 200)

@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from skystrata.operators.joins import null_safe_join
 from skystrata.plans.drills import InducedFailure, crash
 from skystrata.runtime.settings import BROADCAST_BYTES
 from skystrata.schema import BIGINT, INT, TEXT, schema_of
@@ -70,6 +71,23 @@ def test_a_merge_writes_its_batch_and_not_the_table(spark, tmp_path, table):
     assert "hashpartitioning" not in plan_of(table.read())
 
 
+def test_a_batch_too_large_to_broadcast_is_not_joined_with_the_whole_table(configure, monkeypatch, tmp_path, table):
+    configure(BROADCAST_BYTES, 5000)
+    stored = [(day, str(code), 1, 0) for day in (None, 1) for code in range(5000)]
+    table.start_from(add_file(tmp_path / "snapshot", stored, COLUMNS))
+    joined_rows = []
+
+    def counting_join(left, right, *how):
+        joined_rows.extend([left.count(), right.count()])
+        return null_safe_join(left, right, *how)
+
+    monkeypatch.setattr("skystrata.tables.keyed.null_safe_join", counting_join)
+    batch = [(day, str(code), code % 2 * 2, 1) for day in (None, 1) for code in range(4980, 5080)]
+    assert merge(table, *batch) == MergeReport(inserted=160, updated=20, kept=20)
+    assert max(joined_rows) == len(batch)
+    assert rows_of(table.read().selectExpr("count(*)", "sum(value)")) == [(10_160, 180)]
+
+
 def test_a_merge_opens_no_file_of_the_parts_between_its_own(tmp_path, table):
     merge(table, *((day, "a", 1, 0) for day in range(1, 11)))
     for file in tmp_path.glob("table/*/*=[2-9]/*.parquet"):
@@ -107,6 +125,19 @@ def test_compaction_commits_part_by_part_and_rewrites_nothing_twice(tmp_path, ta
     assert table.version() == compacted and compacted.changed_in == 3
 
 
+@pytest.mark.parametrize(("rows_per_sort", "files"), [(90, 1), (45, 2), (5, 3)])
+def test_compaction_sorts_a_large_part_in_several_files_but_adds_none(table, rows_per_sort, files):
+    rows = [(1, f"{code:02d}", 1, 0) for code in range(90)]
+    for first in range(3):
+        merge(table, *rows[first::3])
+    assert table.footprint() == (3, 0)
+    table.compact(rows_per_sort=rows_per_sort)
+    assert table.footprint() == (files, 0) and rows_of(table.read()) == rows
+    ranges = table.read().groupBy(F.input_file_name()).agg(F.min("code").alias("low"), F.max("code").alias("high"))
+    step = len(rows) // files
+    assert rows_of(ranges, "low", "high") == [(f"{low:02d}", f"{low + step - 1:02d}") for low in range(0, 90, step)]
+
+
 def test_an_upsert_can_remove_keys_in_the_same_commit(spark, table):
     merge(table, (1, "a", 5, 10), (1, "b", 5, 10), (2, "a", 5, 10))
     rows = [(1, "a", 1, 20), (1, "b", None, None), (3, "never stored", None, None)]
