@@ -2,8 +2,8 @@
 
 A plain window sends each group to one task. Here, groups found to be hot are range-partitioned into blocks of
 consecutive rows instead. Each block gets its own window, plus one carried value that sums up the other blocks of
-its group. All other groups take the plain window. Results are exact either way; the sample that finds hot groups
-only chooses the plan.
+its group. All other groups take the plain window, in as many tasks as their rows fill. Results are exact either
+way; the sample that finds hot groups and counts the others only chooses the plan.
 
     OrderedGroups.of(legs, key=["tail_num"], order=["crs_dep_time"]).scan(leg_no=running_sum("1")).rows()
 """
@@ -23,6 +23,7 @@ from skystrata.runtime.scratch import materialize
 
 _BLOCK = "_block"
 _EVERY_ROW = "_every_row"
+_GROUP_HASH = "_group_hash"
 _MAX_BLOCKS = 50_000
 
 
@@ -87,14 +88,17 @@ class OrderedGroups:
         ``order`` must tell the rows of a group apart. Exact copies cannot be split into blocks, so a caller to whom
         they make no difference sets ``ignore_copies``, and hot groups lose them.
         """
-        hot = None
-        if hot_keys := find_hot_keys(rows, key):
+        hot, hot_keys = None, find_hot_keys(rows, key)
+        if hot_keys:
             hot, rows = rows.where(hot_keys.include(key)), rows.where(f"NOT {hot_keys.include(key)}")
             blocks = min(math.ceil(2 * sum(hot_keys.tasks.values())), _MAX_BLOCKS)
             hot = (hot.distinct() if ignore_copies else hot).repartitionByRange(blocks, *key, *order)
             # The ranges come from a sample, so they are fixed by a checkpoint before anything relies on them.
             hot = materialize(hot.withColumn(_BLOCK, F.spark_partition_id())).repartitionById(blocks, _BLOCK)
-        return cls(key, order, rows.repartition(*key), hot)
+        # Sorting by a hash first settles nearly every comparison with one number. As a column, it lets all scans
+        # share one sort.
+        ordinary = _partitioned(rows, key, hot_keys.other_tasks).withColumn(_GROUP_HASH, F.expr(hash_of(key)))
+        return cls(key, order, ordinary, hot)
 
     @classmethod
     def of_all(cls, rows: DataFrame, order: Sequence[str]) -> Self:
@@ -103,7 +107,8 @@ class OrderedGroups:
 
     def rows(self) -> DataFrame:
         """All rows with the columns added so far, in no particular order."""
-        rows = self._ordinary if self._hot is None else self._ordinary.unionByName(self._hot.drop(_BLOCK))
+        ordinary = self._ordinary.drop(_GROUP_HASH)
+        rows = ordinary if self._hot is None else ordinary.unionByName(self._hot.drop(_BLOCK))
         return rows.drop(_EVERY_ROW)
 
     def with_columns(self, **values: str) -> Self:
@@ -115,8 +120,7 @@ class OrderedGroups:
     def scan(self, **scans: Scan) -> Self:
         """Add the result of each scan under its name. They share one pass, so none can use another's result."""
         groups = self.with_columns(**{name: scan.value for name, scan in scans.items()})
-        # Sorting by a hash first settles nearly every comparison with one number.
-        window = _window([hash_of(self.key), *self.key], self.order)
+        window = _window([_GROUP_HASH, *self.key], self.order)
         results = {name: scan.within.format(value=name, window=window) for name, scan in scans.items()}
         hot = None if self._hot is None else groups._scan_blocks(scans)
         return replace(self, _ordinary=groups._ordinary.withColumns(by_name(**results)), _hot=hot)
@@ -136,5 +140,18 @@ class OrderedGroups:
         return Lookup(carried, block).join(self._hot).withColumns(by_name(**results)).drop(*carries)
 
 
+def _partitioned(rows: DataFrame, key: Sequence[str], tasks: float) -> DataFrame:
+    """Bring each group together, in at least ``tasks`` partitions if that is more than can run at once.
+
+    Left alone, Spark sizes partitions by compressed bytes, a small fraction of the memory that sorting them takes,
+    and never makes more than the session's number.
+    """
+    spark = rows.sparkSession
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= min(spark.sparkContext.defaultParallelism, configured):
+        return rows.repartition(*key)
+    return rows.repartition(max(min(math.ceil(tasks), _MAX_BLOCKS), configured), *key)
+
+
 def _window(key: Sequence[str], order: Sequence[str]) -> str:
     return f"PARTITION BY {listed(key)} ORDER BY {listed(order)}"

@@ -16,9 +16,13 @@ _MAX_HOT_KEYS = 2_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the hot keys, each with the number of tasks that its rows would fill."""
+    """The hashes of the hot keys, each with the number of tasks that its rows would fill.
+
+    ``other_tasks`` is that number for the rows of all other keys together.
+    """
 
     tasks: dict[int, float]
+    other_tasks: float = 0
 
     def __bool__(self) -> bool:
         return bool(self.tasks)
@@ -32,7 +36,10 @@ def find_hot_keys(rows: DataFrame, key: Sequence[str]) -> HotKeys:
     """Estimate the hot keys from a sample. Callers use them to choose a plan, never to compute a result."""
     hot_rows = HOT_KEY_ROWS.value(rows.sparkSession)
     fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_rows)
-    sampled = rows.selectExpr(f"{hash_of(key)} AS key_hash").sample(fraction, seed=1).groupBy("key_hash").count()
+    sampled = rows.selectExpr(f"{hash_of(key)} AS key_hash").sample(fraction, seed=1).rollup("key_hash").count()
     sized = sampled.selectExpr("key_hash", f"count / {hot_rows * fraction}D AS tasks")
-    largest = sized.where("tasks >= 1").orderBy(F.desc("tasks")).limit(_MAX_HOT_KEYS)
-    return HotKeys(dict(map(tuple, largest.collect())))
+    largest = sized.where("tasks >= 1").orderBy(F.desc("tasks")).limit(_MAX_HOT_KEYS + 1)
+    tasks = dict(map(tuple, largest.collect()))
+    # No hash is null, so that row is the total.
+    all_tasks = tasks.pop(None, 0)
+    return HotKeys(tasks, all_tasks - sum(tasks.values()))

@@ -1,4 +1,5 @@
 import random
+import re
 from datetime import date
 
 import pytest
@@ -7,7 +8,7 @@ from skystrata.operators.days import with_every_day
 from skystrata.operators.ordered import OrderedGroups, filled_forward, following, previous, running_sum
 from skystrata.runtime.settings import HOT_KEY_ROWS
 from tests.builders import frame
-from tests.comparing import in_order, rows_of
+from tests.comparing import in_order, plan_of, rows_of
 
 
 def scanned_one_by_one(rows):
@@ -38,6 +39,22 @@ def test_filtering_between_scans_renumbers_a_split_group(spark, configure):
     assert rows_of(numbered) == [(0, 1), (1, 2), (2, 3), (198, 4), (199, 5)]
 
 
+@pytest.mark.parametrize("count", [1000, 5000])
+def test_more_small_groups_make_more_tasks_and_not_larger_ones(spark, configure, count):
+    configure(HOT_KEY_ROWS, 100)
+    rows = spark.range(count).selectExpr("id", "id DIV 2 AS key")
+    numbered = OrderedGroups.of(rows, ["key"], ["id"]).scan(no=running_sum("1")).rows()
+    per_task = numbered.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(rows_of(per_task, "count")) < (200,)
+    assert rows_of(numbered) == in_order((no, no // 2, no % 2 + 1) for no in range(count))
+
+
+def test_successive_scans_share_one_sort(spark):
+    groups = OrderedGroups.of(spark.range(20).selectExpr("id", "id % 3 AS key"), ["key"], ["id"])
+    scanned = groups.scan(total=running_sum("id")).where("total > 2").scan(before=previous("total")).rows()
+    assert len(re.findall(r"^\(\d+\) Sort", plan_of(scanned), re.MULTILINE)) == 1
+
+
 def test_missing_days_are_filled_across_a_month_end(spark):
     rows = [("a", date(2025, 2, 27), 1), ("a", date(2025, 3, 1), 2), (None, date(2025, 1, 1), 3), ("a", None, 4)]
     filled = with_every_day(frame(spark, rows, "key string, day date, value int"), ["key"], "day")
